@@ -1,0 +1,22 @@
+"""Laying numbered sets of inserts, updates and deletes over a keyed table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from blotter.operators.joins import join_lookup
+
+DELETED = "_deleted"
+CHANGE_NO = "_change_no"
+
+
+def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The table after its changes: for each changed key, the change with the highest number counts.
+
+    A key occurs at most once per change number, so no window is larger than the number of sets.
+    """
+    newest_first = Window.partitionBy(*key).orderBy(F.desc(CHANGE_NO))
+    current = changes.withColumn("_age", F.row_number().over(newest_first)).where(f"_age = 1 AND NOT {DELETED}")
+    untouched = join_lookup(rows, changes.select(*key), key, "left_anti")
+    return current.select(*rows.columns).unionByName(untouched)
