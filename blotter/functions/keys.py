@@ -8,7 +8,7 @@ from blotter.functions.columns import ColumnOrName, as_column
 
 def composite_key(prefix: ColumnOrName, identifier: ColumnOrName) -> Column:
     """The digits of two integers in a row, unpadded: 2016 and 7 give 20167. Null if that is no bigint."""
-    return F.concat_ws("", prefix, identifier).try_cast("bigint")
+    return F.concat(*(as_column(part).cast("string") for part in (prefix, identifier))).try_cast("bigint")
 
 
 def content_digest(*values: ColumnOrName) -> Column:

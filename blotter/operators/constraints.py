@@ -1,16 +1,25 @@
-"""Keys and required columns. Parquet enforces none of them, so they are audited before a table is published."""
+"""Keys and required columns. Parquet enforces none of them, so they are audited before a table is published.
 
-from collections.abc import Mapping, Sequence
+Every constraint comes down to one rule: a value may be *used* no more often than it is *allowed*.
+A primary key allows each value once, a parent row allows its key any number of times, and nothing
+allows a null in a required column. So one scan of each table and one aggregation audit them all.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.reshape import row_per, union_all
+from blotter.operators.reshape import union_all
+
+_UNLIMITED = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class ForeignKey:
+    """A column whose non-null values must occur in a column of a parent table."""
+
     column: str
     parent: str
     parent_column: str
@@ -25,39 +34,56 @@ class Constraints:
     foreign_keys: Sequence[ForeignKey] = ()
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that more than one row has, with their ``row_count``."""
-    return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
+@dataclass(frozen=True)
+class _Tally:
+    """What each row of a table adds to a constraint's account of a value. ``value`` is SQL; null adds nothing."""
 
+    table: str
+    constraint: str
+    value: str
+    used: int = 1
+    allowed: int = 0
+
+
+def _tallies(table: str, constraints: Constraints, tables: Mapping[str, DataFrame]) -> Iterator[_Tally]:
+    key = ", ".join(constraints.primary_key)
+    yield _Tally(table, f"{table}: unique {key}", f"concat_ws(', ', {key})", allowed=1)
+    for column in (*constraints.primary_key, *constraints.required):
+        yield _Tally(table, f"{table}: {column} not null", f"IF({column} IS NULL, 'null', NULL)")
+    for link in constraints.foreign_keys:
+        if link.parent in tables:
+            name = f"{table}: {link.column} in {link.parent}"
+            yield _Tally(table, name, f"string({link.column})")
+            yield _Tally(link.parent, name, f"string({link.parent_column})", used=0, allowed=_UNLIMITED)
 
-def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """The non-null values of a column that its parent table lacks, with their ``row_count``.
 
-    The child is reduced to one row per value first, so a hot value cannot skew the join.
+def violations(tables: Mapping[str, DataFrame], constraints: Mapping[str, Constraints]) -> DataFrame:
+    """One row per broken ``constraint`` and offending ``value``, with its ``row_count``. Sound tables give none.
+
+    A foreign key is audited if its parent is among ``tables``. Values are counted before they are
+    shuffled and nothing is joined, so a hot value costs no more than any other.
     """
-    used = child.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
-    return used.join(parent.selectExpr(f"{parent_column} AS {column}"), column, "left_anti")
+    tallies = [tally for table, rules in constraints.items() for tally in _tallies(table, rules, tables)]
+    names = list(dict.fromkeys(tally.constraint for tally in tallies))
+    entries = []
+    for table, rows in tables.items():
+        own = [
+            f"{names.index(tally.constraint)}, {tally.value}, {tally.used}, {tally.allowed}L"
+            for tally in tallies
+            if tally.table == table
+        ]
+        if own:
+            entries.append(rows.selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (number, value, used, allowed)"))
+    return (
+        union_all(entries)
+        .where("value IS NOT NULL")
+        .groupBy("value", "number")
+        .agg(F.sum("used").alias("row_count"), F.max("allowed").alias("allowed"))
+        .where("row_count > allowed")
+        .select(F.get(F.lit(names), "number").alias("constraint"), "value", "row_count")
+    )
 
 
 def missing_columns(is_missing: Mapping[str, Column]) -> Column:
     """The names whose condition holds for a row, joined by commas; empty text for a complete row."""
     return F.concat_ws(",", *(F.when(condition, name) for name, condition in is_missing.items()))
-
-
-def violations(rows: DataFrame, constraints: Constraints, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per broken ``constraint``, with the ``row_count`` of offenders. Sound tables give none.
-
-    Foreign keys are followed to the tables in ``parents``; those to other tables are not checked.
-    """
-    required = [*constraints.primary_key, *constraints.required]
-    null_counts = rows.selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in required))
-    offenders = {f"unique {', '.join(constraints.primary_key)}": repeated_keys(rows, constraints.primary_key)}
-    for link in constraints.foreign_keys:
-        if link.parent in parents:
-            orphans = orphan_keys(rows, link.column, parents[link.parent], link.parent_column)
-            offenders[f"{link.column} in {link.parent}"] = orphans
-    counts = [
-        null_counts.select(row_per({"constraint": f"{name} not null", "row_count": F.col(name)} for name in required)),
-        *(found.select(F.lit(name).alias("constraint"), "row_count") for name, found in offenders.items()),
-    ]
-    return union_all(counts).groupBy("constraint").agg(F.sum("row_count").alias("row_count")).where("row_count > 0")

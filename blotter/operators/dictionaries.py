@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.text import fold
 from blotter.operators.incidents import NO_OUTCOME
 from blotter.operators.joins import join_lookup
-from blotter.operators.reshape import literal_rows, union_all, unpivot_filled
+from blotter.operators.reshape import literal_rows, union_all
 
 # Each kind of label is named after the timeline column that holds it.
 CRIME_TYPE = "crime_type"
@@ -26,7 +26,7 @@ def reserved_entries(spark: SparkSession) -> DataFrame:
 
 def labels_of(timeline: DataFrame, *kept: str) -> DataFrame:
     """One row of ``label_kind`` and ``label`` for each label that a timeline row carries."""
-    return unpivot_filled(timeline, kept, {kind: kind for kind in LABEL_KINDS}, "label_kind", "label")
+    return timeline.unpivot(list(kept), list(LABEL_KINDS), "label_kind", "label").where("label IS NOT NULL")
 
 
 def extend_dictionaries(stored: DataFrame, timeline: DataFrame) -> DataFrame:

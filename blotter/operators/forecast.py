@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blotter.functions.measures import RESIDENTS_PER_RATE, relative_change
 from blotter.functions.months import month_gap
 from blotter.operators.categories import CATEGORY_COLUMNS
-from blotter.operators.reshape import row_per, unpivot_filled, with_groups
+from blotter.operators.reshape import row_per, with_groups
 
 BASE_MONTH = 201606
 TARGET_MONTH = 201607
@@ -97,8 +97,7 @@ def count_changes(forecast: DataFrame) -> DataFrame:
 
 def changes_long(changes: DataFrame) -> DataFrame:
     """``count_changes`` with one row per borough and non-null change."""
-    names = {f"{column}_change": f"{column}_change" for column in _COLUMNS}
-    return unpivot_filled(changes, ["borough_name"], names, "change_type", "change_count")
+    return changes.unpivot("borough_name", None, "change_type", "change_count").where("change_count IS NOT NULL")
 
 
 def change_range(changes: DataFrame) -> DataFrame:

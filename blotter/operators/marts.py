@@ -11,7 +11,7 @@ from blotter.functions.measures import per_thousand, total
 from blotter.functions.months import month_of
 from blotter.operators.categories import CATEGORY_COLUMNS, PENALTY, WARNING
 from blotter.operators.facts import with_population, with_weather
-from blotter.operators.reshape import fill_months, unpivot_filled
+from blotter.operators.reshape import fill_months, to_long
 from blotter.operators.weather import MEASURES
 
 BOROUGH_MONTH = ("borough_id", "borough_name", "grid_id", "crime_date")
@@ -66,7 +66,7 @@ def monthly_category_counts(facts: DataFrame, months: Column) -> DataFrame:
     counts = facts.groupBy(*borough, F.col("crime_date").alias("date_key")).agg(*category_totals())
     filled = fill_months(counts, borough, columns, months).withColumn("all_facts", F.expr(" + ".join(columns)))
     categories = {column: category for category, column in CATEGORY_COLUMNS.items()}
-    return unpivot_filled(filled, [*borough, "date_key", "all_facts"], categories, "category", "facts")
+    return to_long(filled, [*borough, "date_key", "all_facts"], categories, "category", "facts")
 
 
 def to_panel(counts: DataFrame, population: DataFrame, weather: DataFrame) -> DataFrame:
@@ -95,11 +95,11 @@ def trend_mart(category_panel: DataFrame) -> DataFrame:
 def rates_by_category(trend: DataFrame) -> DataFrame:
     """Turn the four rate columns into four rows of ``category`` and ``rate``, keeping all other columns."""
     others = [column for column in trend.columns if column not in RATE_CATEGORIES]
-    return unpivot_filled(trend, others, RATE_CATEGORIES, "category", "rate")
+    return to_long(trend, others, RATE_CATEGORIES, "category", "rate")
 
 
 def trend_long(trend: DataFrame) -> DataFrame:
     """The trend mart with one row per rate, named in ``cat`` by its dashboard header in lower case."""
     labels = {column: header.lower() for column, header in TREND_HEADERS.items()}
-    rates = unpivot_filled(trend, [*MART_KEY, *MEASURES], labels, "cat", "rate")
+    rates = to_long(trend, [*MART_KEY, *MEASURES], labels, "cat", "rate")
     return rates.selectExpr(*MART_KEY, "cat", "rate", *MEASURES)

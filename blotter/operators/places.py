@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.keys import composite_key
 from blotter.functions.text import fold, trimmed_length
 from blotter.operators.joins import join_lookup
-from blotter.operators.reshape import unpivot_filled
+from blotter.operators.reshape import to_long
 
 BOROUGH_NAME_WIDTH = 22
 
@@ -51,7 +51,7 @@ def population_figures(sheet: DataFrame, boroughs: DataFrame) -> DataFrame:
     }
     resolved = resolve_borough(sheet, F.trim("bor_name"), boroughs)
     return (
-        unpivot_filled(resolved, ["borough_id"], years, "year", "population")
+        to_long(resolved, ["borough_id"], years, "year", "population")
         .where("population > 0")
         .groupBy(F.expr("CAST(year AS int) AS year"), "borough_id")
         .agg(F.min("population").alias("lowest"), F.max("population").alias("highest"))

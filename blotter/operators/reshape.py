@@ -38,10 +38,10 @@ def with_groups(frame: DataFrame, groups: Iterable[Mapping[str, object]]) -> Dat
     return union_all([frame, literal_rows(frame.sparkSession, groups)])
 
 
-def unpivot_filled(frame: DataFrame, ids: Sequence[str], columns: Mapping[str, str], name: str, value: str) -> DataFrame:
-    """Wide to long, where a null cell gives no row. ``columns`` maps each column to its text in ``name``."""
+def to_long(frame: DataFrame, ids: Sequence[str], columns: Mapping[str, str], name: str, value: str) -> DataFrame:
+    """One row per cell of some columns, null cells included. ``columns`` maps each to its text in ``name``."""
     values = [F.col(column).alias(label) for column, label in columns.items()]
-    return frame.unpivot(list(ids), values, name, value).where(F.isnotnull(value))
+    return frame.unpivot(list(ids), values, name, value)
 
 
 def fill_months(counts: DataFrame, keys: Sequence[str], measures: Sequence[str], months: Column) -> DataFrame:

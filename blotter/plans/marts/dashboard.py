@@ -27,7 +27,7 @@ from blotter.plans.warehouse.model import DerivedWarehouse, stored_warehouse
 from blotter.session import run_together
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
-from blotter.sources.store import FORMAT_OPTIONS, TableStore
+from blotter.sources.store import WRITE_OPTIONS, TableStore
 
 
 def _column_counts(name: str, export: DataFrame) -> DataFrame:
@@ -63,8 +63,8 @@ def dashboard_export(
     the long trend, the four seasonal variations and the forecast's range. If ``folder`` already is a
     warehouse it is used as it stands. The result counts the rows and nulls of each exported column.
     """
-    if file_format not in FORMAT_OPTIONS:
-        raise ValueError(f"file_format must be one of {', '.join(FORMAT_OPTIONS)}.")
+    if file_format not in WRITE_OPTIONS:
+        raise ValueError(f"file_format must be one of {', '.join(WRITE_OPTIONS)}.")
     store = TableStore(spark, output_dir)
     warehouse = stored_warehouse(TableStore(spark, folder))
     if warehouse is None:

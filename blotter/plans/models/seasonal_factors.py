@@ -2,69 +2,88 @@
 
 import logging
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.measures import total
 from blotter.operators.marts import BOROUGH_MONTH, MART_KEY
 from blotter.plans.warehouse.model import open_warehouse
-from blotter.sources.scratch import passing_snapshots
-from blotter.sources.store import TableStore
+from blotter.sources.scratch import snapshot
 
 log = logging.getLogger(__name__)
 
-SEASONAL_FIT = "seasonal_factor_fit"
-
 # The fit has converged when every margin's fitted total is this close to its facts, relatively.
-MARGIN_TOLERANCE = 1e-8
+MARGIN_TOLERANCE = 1e-9
+MAX_SCALING_PASSES = 100
 
-# Too small to move the fit, but enough to settle factors that the gaps in a panel leave undetermined.
+# Just enough to settle the factors that the gaps in a panel leave undetermined.
 _RIDGE = 1e-13
 
 
-def fit_factors(cells: DataFrame) -> DataFrame:
-    """Add ``fitted``: each cell's population times a factor for its borough, one for its year and one for its month.
-
-    A Poisson regression on the three has exactly the wanted solution, in which fitted and actual
-    totals agree on every margin. It gets there in a few passes even where proportional scaling
-    would need hundreds. ``cells`` is read once per pass, so it should be stored.
-    """
-    if cells.isEmpty():
-        return cells.withColumn("fitted", F.col("facts").cast("double"))
-    indexer = StringIndexer(inputCols=list(MART_KEY), outputCols=[f"{margin}_no" for margin in MART_KEY]).fit(cells)
-    varying = [column for column, levels in zip(indexer.getOutputCols(), indexer.labelsArray) if len(levels) > 1]
+def _poisson_fit(cells: DataFrame) -> DataFrame:
+    """Add the ``fitted`` counts of a Poisson regression on borough, year and month, with population as exposure."""
+    levels, numbers = ([f"{margin}_{suffix}" for margin in MART_KEY] for suffix in ("level", "number"))
+    # Stating a cell as `facts` observations of 1 has the same solution, and a start that a flooded cell cannot derail.
+    observed = cells.selectExpr(
+        "*",
+        "1 AS label",
+        "ln(population / facts) AS offset",
+        *(f"concat('{margin} ', {margin}) AS {level}" for margin, level in zip(MART_KEY, levels)),
+    )
+    indexer = StringIndexer(inputCols=levels, outputCols=numbers).fit(observed)
+    varying = [column for column, found in zip(numbers, indexer.labelsArray) if len(found) > 1]
     if not varying:
         return cells.withColumn("fitted", F.col("facts").cast("double"))
-    indexed = indexer.transform(cells).withColumn("offset", F.log("population"))
-    encoder = OneHotEncoder(inputCols=varying, outputCols=[f"{column}_flags" for column in varying]).fit(indexed)
-    design = VectorAssembler(inputCols=encoder.getOutputCols(), outputCol="features").transform(encoder.transform(indexed))
-    regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="facts", offsetCol="offset", predictionCol="fitted", regParam=_RIDGE, maxIter=50
-    )
-    return regression.fit(design).transform(design).select(*cells.columns, "fitted")
+    encoder = OneHotEncoder(inputCols=varying, outputCols=[f"{column}_flags" for column in varying])
+    assembler = VectorAssembler(inputCols=encoder.getOutputCols(), outputCol="features")
+    regression = GeneralizedLinearRegression(family="poisson", weightCol="facts", offsetCol="offset", regParam=_RIDGE)
+    indexed = indexer.transform(observed)
+    model = Pipeline(stages=[encoder, assembler, regression]).fit(indexed)
+    return model.transform(indexed).selectExpr(*cells.columns, "prediction * facts AS fitted")
 
 
-def largest_margin_gap(fit: DataFrame) -> float:
-    """The largest relative difference between fitted and actual totals over all boroughs, years and months."""
+def _scale_to_margins(fit: DataFrame) -> DataFrame:
+    """One pass of iterative proportional fitting, which keeps ``fitted`` a product of the three factors."""
+    for margin in MART_KEY:
+        within = Window.partitionBy(margin)
+        fit = fit.withColumn("fitted", F.col("fitted") * F.sum("facts").over(within) / F.sum("fitted").over(within))
+    return fit
+
+
+def _largest_margin_gap(fit: DataFrame) -> float:
     margins = fit.groupingSets([[margin] for margin in MART_KEY], *MART_KEY)
     gaps = margins.agg(F.abs(F.sum("fitted") / F.sum("facts") - 1).alias("gap"))
     return gaps.agg(F.max("gap")).first()[0] or 0.0
 
 
-def seasonal_factor_fit(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """Store how busy each borough-month was against what its borough, year and season lead one to expect.
+def fit_factors(cells: DataFrame) -> tuple[DataFrame, float]:
+    """Add ``fitted``: each cell's population times a factor for its borough, one for its year and one for its month.
+
+    The factors make fitted and actual totals agree on every margin; the largest relative gap that
+    remains is returned too. A regression gets there in a few passes even where proportional
+    scaling would need hundreds, so scaling only removes what rounding leaves. ``cells`` should be stored.
+    """
+    fit = snapshot(_poisson_fit(cells))
+    gap, passes = _largest_margin_gap(fit), 0
+    while gap > MARGIN_TOLERANCE and passes < MAX_SCALING_PASSES:
+        fit = snapshot(_scale_to_margins(fit))
+        gap, passes = _largest_margin_gap(fit), passes + 1
+    return fit, gap
+
+
+def seasonal_factor_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """How busy each borough-month was against what its borough, year and season lead one to expect.
 
-    Whether the fit converged is logged and noted in the store.
+    Whether the fit converged is logged, as a warning if it did not.
     """
     warehouse = open_warehouse(spark, folder)
     counts = warehouse.facts().groupBy(*BOROUGH_MONTH).agg(total("incidents").alias("facts"))
-    with TableStore(spark, output_dir).transaction() as transaction, passing_snapshots(spark) as snapshot:
-        fit = fit_factors(snapshot(warehouse.panel(counts).selectExpr(*MART_KEY, "facts", "population")))
-        stored = transaction.replace(SEASONAL_FIT, fit.drop("population").withColumn("excess_ratio", F.expr("facts / fitted")))
-        gap = largest_margin_gap(stored)
-        transaction.note(SEASONAL_FIT, converged=gap <= MARGIN_TOLERANCE, largest_margin_gap=gap)
-    if gap > MARGIN_TOLERANCE:
-        log.warning("The seasonal fit has not converged: a margin is off by %g", gap)
-    return stored
+    fit, gap = fit_factors(snapshot(warehouse.panel(counts).selectExpr(*MART_KEY, "facts", "population")))
+    if gap <= MARGIN_TOLERANCE:
+        log.info("The seasonal fit converged: no margin is off by more than %g", gap)
+    else:
+        log.warning("The seasonal fit did not converge: a margin is off by %g", gap)
+    return fit.selectExpr(*MART_KEY, "facts", "fitted", "facts / fitted AS excess_ratio")

@@ -16,7 +16,7 @@ from blotter.plans.warehouse.tables import DIM_BOROUGH, DIM_DATE, DIM_GEOGRAPHY,
 from blotter.session import run_together
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
-from blotter.sources.store import TableStore
+from blotter.sources.store import TableStore, Transaction
 
 POPULATION_CONFLICTS = "population_conflicts"
 WEATHER_CONFLICTS = "weather_conflicts"
@@ -46,13 +46,18 @@ DIMENSION_TABLES: Mapping[str, Callable[[DerivedWarehouse], DataFrame]] = {
 }
 
 
+def write_dimension(transaction: Transaction, source: DerivedWarehouse, name: str) -> DataFrame:
+    """Write one of the ``DIMENSION_TABLES``, and return its stored rows."""
+    return transaction.replace(name, DIMENSION_TABLES[name](source))
+
+
 def _load(
     source: DerivedWarehouse, output_dir: str | None, name: str, *reports: str, **parents: DataFrame
 ) -> DataFrame:
     """Write a dimension and its reports, and publish them if the dimension keeps its constraints."""
     spark = source.feeds.spark
     with TableStore(spark, output_dir).transaction() as transaction:
-        writes = [partial(transaction.replace, table, DIMENSION_TABLES[table](source)) for table in (name, *reports)]
+        writes = [partial(write_dimension, transaction, source, table) for table in (name, *reports)]
         stored = run_together(spark, writes)[0]
         check_tables({name: stored, **parents}, [name])
     return stored

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
+from blotter.operators.dictionaries import encode_labels
 from blotter.operators.incidents import (
     INCIDENT_COLUMNS,
     TIMELINE_COLUMNS,
@@ -20,8 +21,8 @@ from blotter.operators.incidents import (
 from blotter.operators.outcomes import final_outcomes
 from blotter.operators.reshape import union_all
 from blotter.plans.staging.cleaning import CLEAN_INCIDENTS, CLEAN_OUTCOMES, UNLOCATED_INCIDENTS
-from blotter.plans.warehouse.dimensions import DIMENSION_TABLES, add_street_rows
-from blotter.plans.warehouse.incidents import incident_tables
+from blotter.plans.warehouse.dimensions import DIMENSION_TABLES, add_street_rows, write_dimension
+from blotter.plans.warehouse.incidents import write_dim_crime, write_facts
 from blotter.plans.warehouse.labels import merge_labels
 from blotter.plans.warehouse.model import DerivedWarehouse, StoredWarehouse, note_settings, stored_warehouse
 from blotter.plans.warehouse.tables import (
@@ -31,6 +32,7 @@ from blotter.plans.warehouse.tables import (
     DIM_DATE,
     FACT_CRIME,
     FACT_PARTITIONING,
+    QUARANTINED_FACT_COLUMNS,
     QUARANTINED_FACTS,
     STORED_FACT_COLUMNS,
     TIMELINE,
@@ -53,7 +55,7 @@ def _create_incident_tables(transaction: Transaction) -> None:
     transaction.create(UNLOCATED_INCIDENTS, declared_schema(INCIDENT_COLUMNS))
     transaction.create(DIM_CRIME, declared_schema(DIM_CRIME_COLUMNS))
     transaction.create(FACT_CRIME, declared_schema(STORED_FACT_COLUMNS), FACT_PARTITIONING)
-    transaction.create(QUARANTINED_FACTS, declared_schema([*STORED_FACT_COLUMNS, "reason"]))
+    transaction.create(QUARANTINED_FACTS, declared_schema(QUARANTINED_FACT_COLUMNS), FACT_PARTITIONING)
 
 
 def _stage_incidents(transaction: Transaction, street: DataFrame, name: str) -> DataFrame:
@@ -83,22 +85,29 @@ def append_force(store: TableStore, folder: str, force: str, calendar: Calendar
     origin = existing or DerivedWarehouse(feeds, calendar)
     with store.transaction() as transaction:
         if existing:
-            dimensions = {DIM_DATE: add_street_rows(transaction.read(DIM_DATE), feeds.street())}
+            months = add_street_rows(transaction.read(DIM_DATE), feeds.street())
+            dimensions = [partial(transaction.replace, DIM_DATE, months)]
         else:
-            dimensions = {name: rows(origin) for name, rows in DIMENSION_TABLES.items()}
+            dimensions = [partial(write_dimension, transaction, origin, name) for name in DIMENSION_TABLES]
             _create_incident_tables(transaction)
         incidents, outcomes, *_ = run_together(
             store.spark,
             [
                 partial(_stage_incidents, transaction, feeds.street(), f"{force}_{CLEAN_INCIDENTS}"),
                 partial(transaction.replace, f"{force}_{CLEAN_OUTCOMES}", final_outcomes(feeds.outcomes())),
-                *(partial(transaction.replace, name, rows) for name, rows in dimensions.items()),
+                *dimensions,
             ],
         )
         timeline = transaction.append(TIMELINE, attach_outcomes(incidents, outcomes))
-        merge_labels(transaction, timeline)
-        additions = incident_tables(timeline, StoredWarehouse(transaction.read, origin.feeds, origin.calendar))
-        run_together(store.spark, [partial(transaction.append, name, rows) for name, rows in additions.items()])
+        encoded = encode_labels(timeline, merge_labels(transaction, timeline))
+        loaded = StoredWarehouse(transaction.read, origin.feeds, origin.calendar)
+        run_together(
+            store.spark,
+            [
+                partial(write_dim_crime, transaction, encoded, append=True),
+                partial(write_facts, transaction, encoded, loaded, append=True),
+            ],
+        )
         check_tables({name: transaction.read(name) for name in CONSTRAINTS}, [DIM_CRIME, FACT_CRIME] if existing else None)
         note_settings(transaction, origin, [*earlier_forces, force])
 

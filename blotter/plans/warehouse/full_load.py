@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter import __version__
 from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
-from blotter.operators.dictionaries import build_dictionaries
+from blotter.operators.dictionaries import build_dictionaries, encode_labels
 from blotter.operators.incidents import (
     INCIDENT_COLUMNS,
     TIMELINE_COLUMNS,
@@ -23,8 +23,8 @@ from blotter.operators.incidents import (
 )
 from blotter.operators.reshape import union_all, with_groups
 from blotter.plans.staging.cleaning import UNLOCATED_INCIDENTS
-from blotter.plans.warehouse.dimensions import DIMENSION_TABLES
-from blotter.plans.warehouse.incidents import incident_tables
+from blotter.plans.warehouse.dimensions import DIMENSION_TABLES, write_dimension
+from blotter.plans.warehouse.incidents import write_dim_crime, write_facts
 from blotter.plans.warehouse.labels import write_dictionaries
 from blotter.plans.warehouse.model import DerivedWarehouse, StoredWarehouse, note_settings
 from blotter.plans.warehouse.tables import (
@@ -32,7 +32,6 @@ from blotter.plans.warehouse.tables import (
     DICTIONARIES,
     DIM_CRIME,
     FACT_CRIME,
-    FACT_PARTITIONING,
     QUARANTINED_FACTS,
     TIMELINE,
     check_tables,
@@ -64,7 +63,7 @@ def _cleaning_steps(transaction: Transaction, source: DerivedWarehouse) -> list[
             {TIMELINE: TIMELINE_COLUMNS, UNLOCATED_INCIDENTS: INCIDENT_COLUMNS},
         )
 
-    dimensions = [_Step([name], partial(transaction.replace, name, rows(source))) for name, rows in DIMENSION_TABLES.items()]
+    dimensions = [_Step([name], partial(write_dimension, transaction, source, name)) for name in DIMENSION_TABLES]
     return [*dimensions, _Step([TIMELINE, UNLOCATED_INCIDENTS], write_timeline)]
 
 
@@ -75,9 +74,10 @@ def _dictionary_steps(transaction: Transaction, source: DerivedWarehouse) -> lis
 
 def _incident_steps(transaction: Transaction, source: DerivedWarehouse) -> list[_Step]:
     loaded = StoredWarehouse(transaction.read, source.feeds, source.calendar)
+    encoded = encode_labels(transaction.read(TIMELINE), loaded.dictionaries)
     return [
-        _Step([name], partial(transaction.replace, name, rows, FACT_PARTITIONING if name == FACT_CRIME else ()))
-        for name, rows in incident_tables(transaction.read(TIMELINE), loaded).items()
+        _Step([DIM_CRIME], partial(write_dim_crime, transaction, encoded)),
+        _Step([FACT_CRIME, QUARANTINED_FACTS], partial(write_facts, transaction, encoded, loaded)),
     ]
 
 
@@ -115,14 +115,16 @@ def build_warehouse(
     forces: Sequence[str] = DEFAULT_FORCES,
     start: date = DEFAULT_START,
     as_of: date = DEFAULT_AS_OF,
+    stop_after: str | None = None,
 ) -> DataFrame:
     """Build, check and publish the ten warehouse tables, and count the rows stored in and kept out of each.
 
-    Nothing is published if a key is broken. A rerun replaces the tables, and a run that was cut
-    short carries on from its last finished table. ``output_dir`` can then be the ``folder`` of any report.
+    Nothing is published if a key is broken. A rerun replaces the tables, and a run that failed,
+    or was told to ``stop_after`` a table, carries on from its last finished one. ``output_dir`` can
+    then be the ``folder`` of any report.
     """
     store = TableStore(spark, output_dir)
-    load_warehouse(DerivedWarehouse(Feeds(spark, folder, forces), Calendar(start, as_of)), store)
+    load_warehouse(DerivedWarehouse(Feeds(spark, folder, forces), Calendar(start, as_of)), store, stop_after)
     rows = [store.read(name).selectExpr(f"'{name}' AS table_name", "true AS is_stored") for name in CONSTRAINTS]
     rows.append(store.read(QUARANTINED_FACTS).selectExpr(f"'{FACT_CRIME}' AS table_name", "false AS is_stored"))
     return (

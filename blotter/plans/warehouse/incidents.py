@@ -19,6 +19,7 @@ from blotter.plans.warehouse.tables import (
     DIM_CRIME_COLUMNS,
     FACT_CRIME,
     FACT_PARTITIONING,
+    QUARANTINED_FACT_COLUMNS,
     QUARANTINED_FACTS,
     STORED_FACT_COLUMNS,
     check_tables,
@@ -26,7 +27,7 @@ from blotter.plans.warehouse.tables import (
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
 from blotter.sources.scratch import passing_snapshots
-from blotter.sources.store import TableStore
+from blotter.sources.store import TableStore, Transaction
 
 
 def _by_month(facts: DataFrame) -> DataFrame:
@@ -34,20 +35,26 @@ def _by_month(facts: DataFrame) -> DataFrame:
     return facts.hint("rebalance", *FACT_PARTITIONING)
 
 
-def incident_tables(timeline: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The rows that a timeline adds to the incident dimension, to the facts and to the quarantine.
+def write_dim_crime(transaction: Transaction, encoded: DataFrame, append: bool = False) -> DataFrame:
+    """Write the incident dimension of an encoded timeline, and return the written rows."""
+    write = transaction.append if append else transaction.replace
+    return write(DIM_CRIME, encoded.selectExpr(*DIM_CRIME_COLUMNS))
 
-    A fact without weather or population would break a foreign key, so it is set aside with the ``reason``.
+
+def write_facts(transaction: Transaction, encoded: DataFrame, warehouse: Warehouse, append: bool = False) -> None:
+    """Write the facts of an encoded timeline.
+
+    A fact without weather or population would break a foreign key, so it is quarantined with the ``reason``.
     """
-    encoded = encode_labels(timeline, warehouse.dictionaries)
     reason = missing_columns({"no_weather": ~F.col("has_weather"), "no_population": ~F.col("has_population")})
     facts = with_weather(with_population(warehouse.facts_among(encoded), warehouse.population), warehouse.weather)
-    judged = facts.withColumn("reason", reason).selectExpr(*STORED_FACT_COLUMNS, "reason")
-    return {
-        DIM_CRIME: encoded.selectExpr(*DIM_CRIME_COLUMNS),
-        FACT_CRIME: _by_month(judged.where("reason = ''").drop("reason")),
-        QUARANTINED_FACTS: judged.where("reason != ''"),
-    }
+    transaction.split(
+        _by_month(facts.withColumn("reason", reason).selectExpr(*QUARANTINED_FACT_COLUMNS)),
+        F.when(F.col("reason") == "", FACT_CRIME).otherwise(QUARANTINED_FACTS),
+        {FACT_CRIME: STORED_FACT_COLUMNS, QUARANTINED_FACTS: QUARANTINED_FACT_COLUMNS},
+        FACT_PARTITIONING,
+        append,
+    )
 
 
 def dim_crime(
@@ -58,8 +65,7 @@ def dim_crime(
     with TableStore(spark, output_dir).transaction() as transaction, passing_snapshots(spark) as snapshot:
         labelled = snapshot(timeline.selectExpr("crime_id", "source_id", "force_name", "generated", "incidents", *LABEL_KINDS))
         dictionaries = write_dictionaries(transaction, build_dictionaries(labelled))
-        encoded = encode_labels(itemise(labelled), dictionaries)
-        stored = transaction.replace(DIM_CRIME, encoded.selectExpr(*DIM_CRIME_COLUMNS))
+        stored = write_dim_crime(transaction, encode_labels(itemise(labelled), dictionaries))
         check_tables({name: transaction.read(name) for name in (DIM_CRIME, *DICTIONARIES.values())}, [DIM_CRIME])
     return stored.drop("force_name")
 

@@ -3,12 +3,12 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.operators.constraints import Constraints, ForeignKey, violations
 from blotter.operators.dictionaries import LABEL_KINDS
 from blotter.operators.facts import FACT_COLUMNS
-from blotter.session import run_together
 
 DIM_BOROUGH = "dim_borough"
 DIM_GEOGRAPHY = "dim_geography"
@@ -28,6 +28,7 @@ DIM_CRIME_COLUMNS = ("crime_id", "source_id", "force_name", *LABEL_IDS)
 
 # The fact repeats the label ids of its incident, so that no report has to join the two large tables.
 STORED_FACT_COLUMNS = (*FACT_COLUMNS, "force_name", *LABEL_IDS, "outcome_date")
+QUARANTINED_FACT_COLUMNS = (*STORED_FACT_COLUMNS, "reason")
 FACT_PARTITIONING = ("crime_date",)
 
 # The types of the incident tables' columns that are not text.
@@ -81,13 +82,7 @@ def check_tables(tables: Mapping[str, DataFrame], names: Iterable[str] | None =
     A foreign key is checked if its parent is among ``tables``. Raised inside a transaction, the
     error keeps every table of that transaction from being published.
     """
-    audits = {name: violations(tables[name], CONSTRAINTS[name], tables) for name in names or tables}
-    spark = next(iter(tables.values())).sparkSession
-    findings = run_together(spark, [audit.collect for audit in audits.values()])
-    broken = [
-        f"{name}: {found.constraint} ({found.row_count} rows)"
-        for name, finding in zip(audits, findings)
-        for found in finding
-    ]
+    offenders = violations(tables, {name: CONSTRAINTS[name] for name in names or tables})
+    broken = offenders.groupBy("constraint").agg(F.sum("row_count"), F.min("value")).collect()
     if broken:
-        raise ConstraintError("Broken constraints: " + "; ".join(sorted(broken)))
+        raise ConstraintError("; ".join(f"{name} fails for {rows} rows, such as {value}" for name, rows, value in sorted(broken)))

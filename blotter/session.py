@@ -12,8 +12,12 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles several hundred classes, and the jobs share most of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a table's month folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A lookup too large to broadcast meets the busiest area in a shuffle join, which must be split.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

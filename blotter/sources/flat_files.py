@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark's defaults would escape quotes with backslashes, trim values on writing, end a record at a
-# quoted line break and accept any header. Empty text and null cannot be told apart: both read as null.
+# Spark's defaults would escape quotes with backslashes, drop NUL characters near them, trim values on
+# writing, end a record at a quoted line break and accept any header. Empty text reads back as null.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "quoteAll": "true",
     "multiLine": "true",
     "lineSep": "\n",
@@ -17,6 +18,11 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# Exports do keep the two apart: a null is written as nothing and empty text as a pair of quotes. On
+# reading, that takes a null marker other than the default, which is empty text; the marker is never written.
+EXPORT_WRITE_OPTIONS = {**CSV_OPTIONS, "quoteAll": "false"}
+EXPORT_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\uffff"}
+
 
 def read_csv(spark: SparkSession, path: str, schema: str, crlf: bool = False) -> DataFrame:
     """A CSV file, or a folder of them, under a declared schema.

@@ -23,12 +23,13 @@ from pyspark.sql.types import StructType
 from blotter.operators.changes import CHANGE_NO, DELETED, apply_changes
 from blotter.operators.reshape import no_rows, union_all
 from blotter.sources.filesystem import Location
-from blotter.sources.flat_files import CSV_OPTIONS
+from blotter.sources.flat_files import EXPORT_READ_OPTIONS, EXPORT_WRITE_OPTIONS
 from blotter.sources.scratch import fresh_folder
 
 log = logging.getLogger(__name__)
 
-FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+WRITE_OPTIONS = {"parquet": {}, "csv": EXPORT_WRITE_OPTIONS}
+READ_OPTIONS = {"parquet": {}, "csv": EXPORT_READ_OPTIONS}
 
 # A merged table is rewritten as one folder once this many sets of changes have piled up on it.
 MAX_CHANGE_SETS = 8
@@ -72,19 +73,23 @@ class TableStore:
         self.spark = spark
         self.folder = str(folder or fresh_folder(spark, "tables")).rstrip("/")
         self._commits = Location(spark, f"{self.folder}/_commits")
+        self._last_seen = Commit()
+        self._scans: dict[str, DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self.latest().tables
 
     def latest(self) -> Commit:
         """The newest commit. Commits are numbered without gaps, so it is found without listing them."""
-        number, stride = 0, 1
+        number, stride = self._last_seen.number, 1
         while stride:
             if (self._commits / _commit_name(number + stride)).exists():
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
-        return Commit.from_json((self._commits / _commit_name(number)).read_text()) if number else Commit()
+        if number != self._last_seen.number:
+            self._last_seen = Commit.from_json((self._commits / _commit_name(number)).read_text())
+        return self._last_seen
 
     def read(self, name: str) -> DataFrame:
         """A published table as it is now. The frame stays valid when later versions are published."""
@@ -117,22 +122,25 @@ class TableStore:
 
         A transaction starts with the tables that an unfinished one of the same ``resume_key`` saved.
         """
+        self._scans.clear()
         transaction = Transaction(self, resume_key)
         yield transaction
         transaction.publish()
 
     def scan(self, files: TableFiles) -> DataFrame:
-        """The rows in a table's folders, with its pending changes applied."""
-        schema = StructType.fromJson(files.schema)
-        rows = self._load(files, files.folders, schema)
-        if not files.change_folders:
-            return rows
-        change_schema = StructType.fromJson(files.schema).add(DELETED, "boolean").add(CHANGE_NO, "integer")
-        return apply_changes(rows, self._load(files, files.change_folders, change_schema), files.key)
+        """The rows in a table's folders, with its changes applied. Folders never change, so each is listed once."""
+        if repr(files) not in self._scans:
+            rows = self._load(files, files.folders, StructType.fromJson(files.schema))
+            if files.change_folders:
+                schema = StructType.fromJson(files.schema).add(DELETED, "boolean").add(CHANGE_NO, "integer")
+                rows = apply_changes(rows, self._load(files, files.change_folders, schema), files.key)
+            self._scans[repr(files)] = rows
+        return self._scans[repr(files)]
 
     def write_commit(self, commit: Commit) -> None:
         """Record a commit. Raises ``FileExistsError`` if another job has taken its number."""
         self._commits.create_file(_commit_name(commit.number), json.dumps(asdict(commit)))
+        self._last_seen = commit
 
     def _published(self, name: str) -> TableFiles:
         tables = self.latest().tables
@@ -144,7 +152,7 @@ class TableStore:
         if not folders:
             return no_rows(self.spark, schema)
         paths = [f"{self.folder}/{folder}" for folder in folders]
-        reader = self.spark.read.format(files.file_format).options(**FORMAT_OPTIONS[files.file_format]).schema(schema)
+        reader = self.spark.read.format(files.file_format).options(**READ_OPTIONS[files.file_format]).schema(schema)
         if not files.partition_by:
             return reader.load(paths)
         # Spark discovers partitions below one root at a time, and moves their columns to the end.
@@ -193,25 +201,27 @@ class Transaction:
             return self.replace(name, frame)
         files = self._files(name)
         conformed = frame.to(StructType.fromJson(files.schema).toNullable())
-        folder = self._write(name, conformed, files.partition_by, files.file_format)
-        return self._add(name, replace(files, folders=[folder], change_folders=()))
+        return self._add(name, [self._write(name, conformed, files.partition_by, files.file_format)])
 
     def split(
-        self, frame: DataFrame, table: Column, columns: Mapping[str, Sequence[str]], append: bool = False
+        self,
+        frame: DataFrame,
+        table: Column,
+        columns: Mapping[str, Sequence[str]],
+        partition_by: Sequence[str] = (),
+        append: bool = False,
     ) -> dict[str, DataFrame]:
         """Send each row to the table that ``table`` names, in one pass, such as good rows and quarantined ones.
 
         ``columns`` lists the columns of each table. Returns the rows written to each.
         """
-        folder = self._write(next(iter(columns)), frame.withColumn("_table", table), ["_table"])
+        folder = self._write(next(iter(columns)), frame.withColumn("_table", table), ["_table", *partition_by])
         filled = Location(frame.sparkSession, f"{self.store.folder}/{folder}").children()
         written = {}
         for name, names in columns.items():
-            schema = StructType([frame.schema[column] for column in names])
             if not (append and name in self):
-                self.create(name, schema)
-            folders = [f"{folder}/{part}" for part in filled if part == f"_table={name}"]
-            written[name] = self._add(name, TableFiles(folders, schema.jsonValue()))
+                self.create(name, StructType([frame.schema[column] for column in names]), partition_by)
+            written[name] = self._add(name, [f"{folder}/{part}" for part in filled if part == f"_table={name}"])
         return written
 
     def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
@@ -274,14 +284,14 @@ class Transaction:
     def _files(self, name: str) -> TableFiles:
         return self._written.get(name) or self._base.tables[name]
 
-    def _add(self, name: str, added: TableFiles) -> DataFrame:
+    def _add(self, name: str, folders: Sequence[str]) -> DataFrame:
         files = self._files(name)
-        self._written[name] = replace(files, folders=[*files.folders, *added.folders])
-        return self.store.scan(added)
+        self._written[name] = replace(files, folders=[*files.folders, *folders])
+        return self.store.scan(replace(files, folders=folders, change_folders=()))
 
     def _write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> str:
         folder = _new_folder(name)
-        writer = frame.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
+        writer = frame.write.format(file_format).options(**WRITE_OPTIONS[file_format])
         writer.partitionBy(*partition_by).save(f"{self.store.folder}/{folder}")
         return folder
 

@@ -1,7 +1,8 @@
 """Running SQL on DuckDB, and comparing results as unordered bags of rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -62,3 +63,15 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind, *_ in connection.execute(f"DESCRIBE {sql}").fetchall()]
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
     assert_rows(frame, connection.execute(sql).fetchall())
+
+
+def run_ahead(checks: Mapping[Hashable, Callable[[], object]]) -> Iterator[dict[Hashable, Future]]:
+    """For a fixture: start independent checks on a few threads, as small Spark jobs mostly wait."""
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {key: pool.submit(check) for key, check in checks.items()}
+    pool.shutdown(cancel_futures=True)
+
+
+def selected_parameters(request, test_name: str) -> list[dict]:
+    """The parameters of those cases of a test that this session is going to run."""
+    return [item.callspec.params for item in request.session.items if item.originalname == test_name]
