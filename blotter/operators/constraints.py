@@ -1,11 +1,11 @@
 """Keys and required columns. Parquet enforces none of them, so they are audited before a table is published.
 
-Every constraint comes down to one rule: a value may be *used* no more often than it is *allowed*.
-A primary key allows each value once, a parent row allows its key any number of times, and nothing
-allows a null in a required column. So one scan of each table and one aggregation audit them all.
+Every constraint is a statement about how often a value occurs, in one column or in a column and
+its parent. So one scan of each table and one aggregation of value counts audit them all.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from blotter.operators.reshape import union_all
 
-_UNLIMITED = 2**63 - 1
+# Some values to count: a table, and SQL for the text that each of its rows contributes, if not null.
+_Values = tuple[str, str]
 
 
 @dataclass(frozen=True)
@@ -35,26 +36,27 @@ class Constraints:
 
 
 @dataclass(frozen=True)
-class _Tally:
-    """What each row of a table adds to a constraint's account of a value. ``value`` is SQL; null adds nothing."""
+class _Check:
+    """Each of ``values`` must occur among ``parent`` or, without one, at most ``limit`` times."""
 
-    table: str
-    constraint: str
-    value: str
-    used: int = 1
-    allowed: int = 0
+    name: str
+    values: _Values
+    parent: _Values | None = None
+    limit: int = 0
 
 
-def _tallies(table: str, constraints: Constraints, tables: Mapping[str, DataFrame]) -> Iterator[_Tally]:
-    key = ", ".join(constraints.primary_key)
-    yield _Tally(table, f"{table}: unique {key}", f"concat_ws(', ', {key})", allowed=1)
-    for column in (*constraints.primary_key, *constraints.required):
-        yield _Tally(table, f"{table}: {column} not null", f"IF({column} IS NULL, 'null', NULL)")
+def _checks(table: str, constraints: Constraints, parents: Container[str]) -> Iterator[_Check]:
+    def text(owner: str, *columns: str) -> _Values:
+        return owner, " || ', ' || ".join(f"string({column})" for column in columns)
+
+    key = constraints.primary_key
+    yield _Check(f"{table}: unique {', '.join(key)}", text(table, *key), limit=1)
+    for column in (*key, *constraints.required):
+        yield _Check(f"{table}: {column} not null", (table, f"IF({column} IS NULL, 'null', NULL)"))
     for link in constraints.foreign_keys:
-        if link.parent in tables:
+        if link.parent in parents:
             name = f"{table}: {link.column} in {link.parent}"
-            yield _Tally(table, name, f"string({link.column})")
-            yield _Tally(link.parent, name, f"string({link.parent_column})", used=0, allowed=_UNLIMITED)
+            yield _Check(name, text(table, link.column), text(link.parent, link.parent_column))
 
 
 def violations(tables: Mapping[str, DataFrame], constraints: Mapping[str, Constraints]) -> DataFrame:
@@ -63,25 +65,49 @@ def violations(tables: Mapping[str, DataFrame], constraints: Mapping[str, Constr
     A foreign key is audited if its parent is among ``tables``. Values are counted before they are
     shuffled and nothing is joined, so a hot value costs no more than any other.
     """
-    tallies = [tally for table, rules in constraints.items() for tally in _tallies(table, rules, tables)]
-    names = list(dict.fromkeys(tally.constraint for tally in tallies))
-    entries = []
-    for table, rows in tables.items():
-        own = [
-            f"{names.index(tally.constraint)}, {tally.value}, {tally.used}, {tally.allowed}L"
-            for tally in tallies
-            if tally.table == table
-        ]
-        if own:
-            entries.append(rows.selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (number, value, used, allowed)"))
+    checks = [check for table, rules in constraints.items() for check in _checks(table, rules, tables)]
+    families = _families(checks)
+    conditions, findings = [], []
+    for check in checks:
+        family, members = next(
+            (number, members)
+            for number, members in enumerate(families)
+            if check.values in members and check.parent in (None, members[0])
+        )
+        count = f"count_{members.index(check.values)}"
+        conditions.append(f"family = {family} AND {count} > {check.limit}" + (" AND count_0 = 0" if check.parent else ""))
+        findings.append(f"'{check.name}', value, IF({conditions[-1]}, {count}, 0)")
     return (
-        union_all(entries)
-        .where("value IS NOT NULL")
-        .groupBy("value", "number")
-        .agg(F.sum("used").alias("row_count"), F.max("allowed").alias("allowed"))
-        .where("row_count > allowed")
-        .select(F.get(F.lit(names), "number").alias("constraint"), "value", "row_count")
+        _count_values(tables, families)
+        .where(" OR ".join(conditions))
+        .selectExpr(f"stack({len(findings)}, {', '.join(findings)}) AS (`constraint`, value, row_count)")
+        .where("row_count > 0")
+    )
+
+
+def _families(checks: Sequence[_Check]) -> list[list[_Values]]:
+    """The values that are counted side by side: each parent followed by its children, and any others alone."""
+    families: dict[_Values, list[_Values]] = {}
+    for check in checks:
+        if check.parent:
+            families.setdefault(check.parent, [check.parent]).append(check.values)
+    related = {member for members in families.values() for member in members}
+    families.update({check.values: [check.values] for check in checks if check.values not in related})
+    return list(families.values())
+
+
+def _count_values(tables: Mapping[str, DataFrame], families: Sequence[Sequence[_Values]]) -> DataFrame:
+    """One row per ``family`` number and ``value``, with a ``count_<n>`` for the family's n-th member."""
+    entries = defaultdict(list)
+    for family, members in enumerate(families):
+        for member, (table, value) in enumerate(members):
+            entries[table].append(f"{family}, {member}, {value}")
+    values = union_all(
+        tables[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (family, member, value)")
+        for table, own in entries.items()
     )
+    counts = [F.expr(f"count_if(member = {member}) AS count_{member}") for member in range(max(map(len, families)))]
+    return values.where("value IS NOT NULL").groupBy("value", "family").agg(*counts)
 
 
 def missing_columns(is_missing: Mapping[str, Column]) -> Column:

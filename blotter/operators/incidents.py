@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from blotter.functions.keys import content_digest
 from blotter.functions.months import month_gap, parse_month
 from blotter.functions.text import fold
-from blotter.operators.joins import rows_with_keys
 from blotter.operators.outcomes import OUTCOME_KEY, ranked_outcome, unrank_outcome
 from blotter.sources.schemas import STREET
 
@@ -118,9 +117,7 @@ def revise_cases(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
     ``before`` holds the stored ``report``, ``report_rows`` and ``outcomes``, and is null for a new case.
     """
-    before = rows_with_keys(stored, arrived, ["crime_id"]).selectExpr(
-        "crime_id", "struct(report, report_rows, outcomes) AS before"
-    )
+    before = stored.selectExpr("crime_id", "struct(report, report_rows, outcomes) AS before")
     merged_outcomes = F.map_zip_with("before.outcomes", "outcomes", lambda force, old, new: F.least(old, new))
     return arrived.join(before, "crime_id", "left").withColumns(
         {

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from blotter.functions.columns import ColumnOrName, as_column
 from blotter.functions.months import parse_month
 from blotter.functions.text import fold
-from blotter.operators.joins import rows_with_keys
 
 OUTCOME_KEY = ("force_name", "crime_id")
 OUTCOME_COLUMNS = (*OUTCOME_KEY, "outcome_date", "outcome_type", "report_count")
@@ -56,9 +55,7 @@ def revise_outcomes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     Both inputs are ``final_outcomes``. ``action`` is ``insert``, ``update``, or null if the outcome
     stands; ``old_outcome_date`` and ``old_outcome_type`` are the stored values.
     """
-    before = rows_with_keys(stored, arrived, OUTCOME_KEY).withColumnsRenamed(
-        {name: f"old_{name}" for name in OUTCOME_COLUMNS if name not in OUTCOME_KEY}
-    )
+    before = stored.withColumnsRenamed({name: f"old_{name}" for name in OUTCOME_COLUMNS if name not in OUTCOME_KEY})
     is_new = F.isnull("old_report_count")
     old = F.when(~is_new, ranked_outcome("old_outcome_date", "old_outcome_type"))
     new = ranked_outcome("outcome_date", "outcome_type")

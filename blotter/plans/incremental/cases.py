@@ -19,6 +19,7 @@ def merged_cases(transaction: Transaction, table: str, rows: DataFrame, forces:
         yield revise_cases(stored.limit(0), stored)
         return
     with passing_snapshots(rows.sparkSession) as snapshot:
-        revised = snapshot(revise_cases(transaction.read(table), snapshot(arrived)))
+        arrived = snapshot(arrived)
+        revised = snapshot(revise_cases(transaction.read_for(table, arrived, ["crime_id"]), arrived))
         transaction.merge(table, revised.drop("before"), ["crime_id"])
         yield revised

@@ -25,7 +25,8 @@ def merge_outcomes(transaction: Transaction, outcome_rows: DataFrame) -> None:
         transaction.replace(CURRENT_OUTCOMES, arrived)
         return
     with passing_snapshots(arrived.sparkSession) as snapshot:
-        revised = revise_outcomes(transaction.read(CURRENT_OUTCOMES), snapshot(arrived))
+        arrived = snapshot(arrived)
+        revised = revise_outcomes(transaction.read_for(CURRENT_OUTCOMES, arrived, OUTCOME_KEY), arrived)
         revisions = transaction.replace(OUTCOME_REVISIONS, revised)
     transaction.merge(CURRENT_OUTCOMES, revisions.selectExpr(*OUTCOME_COLUMNS), OUTCOME_KEY)
 

@@ -24,7 +24,8 @@ WEATHER_CONFLICTS = "weather_conflicts"
 
 def add_street_rows(months: DataFrame, street: DataFrame) -> DataFrame:
     """Raise each calendar month's ``street_rows`` by the delivered rows that fall in it."""
-    delivered = street.groupBy(parse_month("month_text").alias("date_key")).count()
+    spellings = street.groupBy("month_text").count()
+    delivered = spellings.groupBy(parse_month("month_text").alias("date_key")).agg(F.sum("count").alias("count"))
     counted = months.join(delivered, "date_key", "left")
     return counted.withColumn("street_rows", F.expr("street_rows + coalesce(count, 0)")).drop("count")
 

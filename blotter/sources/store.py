@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.operators.changes import CHANGE_NO, DELETED, apply_changes
+from blotter.operators.joins import rows_with_keys
 from blotter.operators.reshape import no_rows, union_all
 from blotter.sources.filesystem import Location
 from blotter.sources.flat_files import EXPORT_READ_OPTIONS, EXPORT_WRITE_OPTIONS
@@ -74,7 +75,7 @@ class TableStore:
         self.folder = str(folder or fresh_folder(spark, "tables")).rstrip("/")
         self._commits = Location(spark, f"{self.folder}/_commits")
         self._last_seen = Commit()
-        self._scans: dict[str, DataFrame] = {}
+        self._listed: dict[tuple[str, ...], DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self.latest().tables
@@ -122,20 +123,18 @@ class TableStore:
 
         A transaction starts with the tables that an unfinished one of the same ``resume_key`` saved.
         """
-        self._scans.clear()
+        self._listed.clear()
         transaction = Transaction(self, resume_key)
         yield transaction
         transaction.publish()
 
-    def scan(self, files: TableFiles) -> DataFrame:
-        """The rows in a table's folders, with its changes applied. Folders never change, so each is listed once."""
-        if repr(files) not in self._scans:
-            rows = self._load(files, files.folders, StructType.fromJson(files.schema))
-            if files.change_folders:
-                schema = StructType.fromJson(files.schema).add(DELETED, "boolean").add(CHANGE_NO, "integer")
-                rows = apply_changes(rows, self._load(files, files.change_folders, schema), files.key)
-            self._scans[repr(files)] = rows
-        return self._scans[repr(files)]
+    def scan(self, files: TableFiles, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows in a table's folders with its changes applied, after ``narrow`` has filtered both by key."""
+        rows = narrow(self._load(files, files.folders, StructType.fromJson(files.schema)))
+        if not files.change_folders:
+            return rows
+        schema = StructType.fromJson(files.schema).add(DELETED, "boolean").add(CHANGE_NO, "integer")
+        return apply_changes(rows, narrow(self._load(files, files.change_folders, schema)), files.key)
 
     def write_commit(self, commit: Commit) -> None:
         """Record a commit. Raises ``FileExistsError`` if another job has taken its number."""
@@ -149,14 +148,18 @@ class TableStore:
         return tables[name]
 
     def _load(self, files: TableFiles, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """Written folders never change, so their files are listed only once."""
         if not folders:
             return no_rows(self.spark, schema)
-        paths = [f"{self.folder}/{folder}" for folder in folders]
-        reader = self.spark.read.format(files.file_format).options(**READ_OPTIONS[files.file_format]).schema(schema)
-        if not files.partition_by:
-            return reader.load(paths)
-        # Spark discovers partitions below one root at a time, and moves their columns to the end.
-        return union_all(reader.load(path) for path in paths).select(*schema.names)
+        paths = tuple(f"{self.folder}/{folder}" for folder in folders)
+        if paths not in self._listed:
+            reader = self.spark.read.format(files.file_format).options(**READ_OPTIONS[files.file_format]).schema(schema)
+            if files.partition_by:
+                # Spark discovers partitions below one root at a time, and moves their columns to the end.
+                self._listed[paths] = union_all(map(reader.load, paths)).select(*schema.names)
+            else:
+                self._listed[paths] = reader.load(list(paths))
+        return self._listed[paths]
 
 
 class Transaction:
@@ -183,6 +186,10 @@ class Transaction:
         """A table as it will be once this transaction is published."""
         return self.store.scan(self._files(name))
 
+    def read_for(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """At least those rows of a table whose key occurs in a stored batch, found without shuffling the table."""
+        return self.store.scan(self._files(name), lambda rows: rows_with_keys(rows, batch, key))
+
     def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Declare an empty table. Rows appended later are conformed to its schema."""
         self._written[name] = TableFiles((), schema.jsonValue(), partition_by=partition_by)

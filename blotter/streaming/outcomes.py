@@ -1,5 +1,7 @@
 """Following outcomes as they arrive: the final one of each incident, and each one reached within a year."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,12 +10,18 @@ from blotter.functions.months import month_gap, parse_month
 from blotter.functions.text import fold
 from blotter.operators.incidents import NO_OUTCOME
 from blotter.operators.outcomes import OUTCOME_KEY, final_outcomes
-from blotter.sources.store import TableStore
+from blotter.session import run_together
+from blotter.sources.schemas import OUTCOME
+from blotter.sources.scratch import passing_snapshots
+from blotter.sources.store import TableStore, Transaction
 from blotter.streaming.inbox import Inbox
 
 LIVE_OUTCOMES = "live_outcomes"
 OUTCOME_MATCHES = "outcome_matches"
 
+# The distinct dated reports and outcomes that have arrived so far.
+_SIGHTINGS = "match_sightings"
+
 
 def start_latest_outcomes(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Keep ``live_outcomes`` equal to the final outcomes of all rows so far. A batch upserts only the ids it touched."""
@@ -26,41 +34,45 @@ def start_latest_outcomes(inbox: Inbox, store: TableStore) -> StreamingQuery:
     )
 
 
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct complete row of a stream, once.
-
-    Streaming deduplication does not combine rows before its shuffle. So copies are first dropped
-    within each input partition, which spreads a flood of one row over all tasks, and then across them.
-    """
-    salted = rows.dropna().withColumn("salt", F.spark_partition_id())
-    return salted.dropDuplicates().drop("salt").dropDuplicates()
+def _sightings(rows: DataFrame) -> DataFrame:
+    """The distinct months in which each id was reported, and its distinct dated outcomes. A report has a null ``outcome``."""
+    label = F.when(F.col("feed") == OUTCOME, fold(F.coalesce("outcome", F.lit(NO_OUTCOME))))
+    dated = rows.select(*OUTCOME_KEY, parse_month("month_text").alias("date_key"), label.alias("outcome"))
+    return dated.where("crime_id IS NOT NULL AND date_key IS NOT NULL").distinct()
 
 
-def match_outcomes(street: DataFrame, outcomes: DataFrame, max_months: int = 12) -> DataFrame:
-    """Each distinct outcome dated 0 to ``max_months`` months after a report of its incident, on streams or tables.
+def _new_matches(sightings: DataFrame, max_months: int) -> DataFrame:
+    """The matches of which the report or the outcome ``is_new``: exactly those not announced before.
 
-    Both sides are made distinct before the join, so a match comes out once however often its rows repeat.
+    However many rows an id has, its sightings are bounded by the distinct months and labels.
     """
-    reported = street.select(*OUTCOME_KEY, parse_month("month_text").alias("crime_date"))
-    reached = outcomes.select(
-        *OUTCOME_KEY,
-        parse_month("month_text").alias("outcome_date"),
-        fold(F.coalesce("outcome", F.lit(NO_OUTCOME))).alias("outcome"),
-    )
+    reports = sightings.where("outcome IS NULL").selectExpr(*OUTCOME_KEY, "date_key AS crime_date", "is_new AS new_report")
+    outcomes = sightings.where("outcome IS NOT NULL").withColumnRenamed("date_key", "outcome_date")
     return (
-        _first_sightings(reported)
-        .join(_first_sightings(reached), list(OUTCOME_KEY))
+        reports.join(outcomes, list(OUTCOME_KEY))
         .withColumn("months_between", month_gap("crime_date", "outcome_date"))
-        .where(F.col("months_between").between(0, max_months))
+        .where(F.col("months_between").between(0, max_months) & F.expr("new_report OR is_new"))
+        .selectExpr(*OUTCOME_KEY, "crime_date", "outcome_date", "outcome", "months_between")
     )
 
 
+def merge_matches(transaction: Transaction, rows: DataFrame, max_months: int = 12) -> None:
+    """Append the matches that newly delivered rows complete, among themselves or with earlier rows."""
+    with passing_snapshots(rows.sparkSession) as snapshot:
+        arrived = snapshot(_sightings(rows))
+        touched = arrived.withColumn("is_new", F.lit(True))
+        if _SIGHTINGS in transaction:
+            known = transaction.read_for(_SIGHTINGS, arrived, OUTCOME_KEY).withColumn("is_new", F.lit(False))
+            touched = snapshot(touched.unionByName(known).groupBy(*arrived.columns).agg(F.min("is_new").alias("is_new")))
+        additions = {_SIGHTINGS: touched.where("is_new").drop("is_new"), OUTCOME_MATCHES: _new_matches(touched, max_months)}
+        run_together(rows.sparkSession, [partial(transaction.append, *addition) for addition in additions.items()])
+
+
 def start_outcome_match(inbox: Inbox, store: TableStore, max_months: int = 12) -> StreamingQuery:
-    """Append each outcome reached within ``max_months`` of its incident to ``outcome_matches``, whichever row comes first."""
-    return inbox.start(
-        OUTCOME_MATCHES,
-        match_outcomes(inbox.street(), inbox.outcomes(), max_months),
-        "append",
-        store,
-        lambda transaction, matches: transaction.append(OUTCOME_MATCHES, matches),
-    )
+    """Append each distinct outcome dated 0 to ``max_months`` after a report of its incident to ``outcome_matches``, once.
+
+    Either row may come first, however late, so nothing can be forgotten. Spark's own stream join
+    would keep every repeated row and send a hot id's rows to one task; the distinct sightings are
+    kept in the store instead.
+    """
+    return inbox.start(OUTCOME_MATCHES, inbox.rows(), "append", store, partial(merge_matches, max_months=max_months))

@@ -72,6 +72,14 @@ def test_a_flood_of_one_report_is_numbered_by_many_tasks(town, monkeypatch):
     assert max(per_task) < 20_000 / 4
 
 
+@pytest.mark.parametrize(("words", "most_rows"), [(2**21, 1010), (1, 100_000)], ids=["roomy", "saturated"])
+def test_a_merge_finds_its_stored_rows_without_shuffling_them(large, monkeypatch, words, most_rows):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+    found = joins.rows_with_keys(large.range(100_000), large.range(0, 100_000, 100), ["id"])
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(found)) == ["_groupingexpression"]
+    assert found.where("id % 100 = 0").count() == 1000 and found.count() <= most_rows
+
+
 def test_a_lookup_beyond_the_limit_is_shuffled_and_gives_the_same_rows(large, messy, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     detail = incident_detail(large, messy)
