@@ -1,5 +1,7 @@
 """Comparing, measuring and reading hand-typed text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,8 @@ def parse_number(text: ColumnOrName) -> Column:
     number = text.try_cast("double")
     # Adding zero turns -0.0 into 0.0.
     return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number + 0.0)
+
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names whose condition holds, joined by commas; empty text if none does."""
+    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))

@@ -18,15 +18,17 @@ def with_borough(rows: DataFrame, boroughs: DataFrame) -> DataFrame:
 
 
 def place_incidents(incidents: DataFrame, areas: DataFrame, calendar: Calendar) -> DataFrame:
-    """Add each incident's borough, its weather and population keys, and whether it ``is_fact``.
+    """Add each incident's borough and ``year``, its weather and population keys, and whether it ``is_fact``.
 
     ``areas`` is the geography ``with_borough``. The two keys are computed, not looked up, so they
     are there whether or not the weather and the population are.
     """
+    year = year_of("crime_date")
     return join_lookup(incidents, areas, "lsoa_code", "left").withColumns(
         {
+            "year": year,
             "weather_id": composite_key("crime_date", "grid_id"),
-            "pop_id": composite_key(year_of("crime_date"), "borough_id"),
+            "pop_id": composite_key(year, "borough_id"),
             "is_fact": F.expr("crime_type IS NOT NULL AND borough_id IS NOT NULL AND crime_date IS NOT NULL")
             & calendar.covers("crime_date"),
         }
@@ -38,10 +40,14 @@ def select_facts(incidents: DataFrame, areas: DataFrame, calendar: Calendar) ->
     return place_incidents(incidents, areas, calendar).where("is_fact").drop("is_fact")
 
 
+def in_months(rows: DataFrame, *months: int) -> DataFrame:
+    """The facts or counts of some month keys. Their years are named too, because stored facts are partitioned by year."""
+    return rows.where(F.col("year").isin({month // 100 for month in months}) & F.col("crime_date").isin(*months))
+
+
 def with_population(rows: DataFrame, population: DataFrame) -> DataFrame:
-    """Add the ``year`` of ``crime_date``, the borough's ``population`` then, and whether it ``has_population``."""
-    known = population.selectExpr("borough_id", "year", "population")
-    joined = join_lookup(rows.withColumn("year", year_of("crime_date")), known, ["borough_id", "year"], "left")
+    """Add the ``population`` of ``borough_id`` in ``year``, and whether it ``has_population``."""
+    joined = join_lookup(rows, population.drop("pop_id"), ["borough_id", "year"], "left")
     return joined.withColumn("has_population", F.isnotnull("population"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from blotter.functions.measures import RESIDENTS_PER_RATE, relative_change
 from blotter.functions.months import month_gap
 from blotter.operators.categories import CATEGORY_COLUMNS
+from blotter.operators.facts import in_months
 from blotter.operators.reshape import row_per, with_groups
 
 BASE_MONTH = 201606
@@ -37,7 +38,7 @@ def pair_months(panel: DataFrame, base_month: int, target_month: int) -> DataFra
     months = {"base": base_month, "target": target_month}
     sides = [F.max(F.when(F.col("crime_date") == month, F.col("cell"))).alias(side) for side, month in months.items()]
     return (
-        panel.where(F.col("crime_date").isin(base_month, target_month))
+        in_months(panel, base_month, target_month)
         .withColumn("cell", F.struct("*"))
         .groupBy("borough_name")
         .agg(*sides)

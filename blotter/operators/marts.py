@@ -14,7 +14,7 @@ from blotter.operators.facts import with_population, with_weather
 from blotter.operators.reshape import fill_months, to_long
 from blotter.operators.weather import MEASURES
 
-BOROUGH_MONTH = ("borough_id", "borough_name", "grid_id", "crime_date")
+BOROUGH_MONTH = ("borough_id", "borough_name", "grid_id", "year", "crime_date")
 MART_KEY = ("borough_name", "year", "month")
 OUTCOME_COUNTS = ("facts", "warnings", "penalties")
 
@@ -70,7 +70,7 @@ def monthly_category_counts(facts: DataFrame, months: Column) -> DataFrame:
 
 
 def to_panel(counts: DataFrame, population: DataFrame, weather: DataFrame) -> DataFrame:
-    """Borough-month counts with their year, month, population and weather. Cells lacking either are left out."""
+    """Borough-month counts with their month, population and weather. Cells lacking either are left out."""
     covered = with_weather(with_population(counts, population), weather).where("has_population AND has_weather")
     return covered.withColumn("month", month_of("crime_date")).drop("has_population", "has_weather")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.measures import total
-from blotter.functions.months import month_gap, month_number, year_of
+from blotter.functions.months import month_gap, month_number
 from blotter.operators.categories import CATEGORY_COLUMNS
 from blotter.operators.marts import category_totals
 from blotter.plans.warehouse.model import open_warehouse
@@ -18,7 +18,7 @@ def area_hotspots(spark: SparkSession, folder: str, places: int = 10) -> DataFra
     return (
         open_warehouse(spark, folder)
         .categorised_facts()
-        .groupBy("borough_name", year_of("crime_date").alias("year"), "lsoa_code")
+        .groupBy("borough_name", "year", "lsoa_code")
         .agg(total("incidents").alias("facts"), *category_totals())
         .select(
             "borough_name",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.measures import relative_change, total
-from blotter.functions.months import month_gap, season_of, year_of
+from blotter.functions.months import month_gap, season_of
 from blotter.functions.text import fold
 from blotter.operators.categories import with_crime_category
 from blotter.operators.marts import OUTCOME_COUNTS, monthly_category_counts, outcome_totals, rates_by_category
@@ -21,7 +21,7 @@ def borough_league_table(spark: SparkSession, folder: str) -> DataFrame:
     return (
         open_warehouse(spark, folder)
         .decided_facts()
-        .groupBy("borough_name", year_of("crime_date").alias("year"))
+        .groupBy("borough_name", "year")
         .agg(*outcome_totals())
         .selectExpr("borough_name", "year", "facts", "warnings + penalties AS successes")
         .withColumn("success_ratio", F.expr("successes / facts"))
@@ -39,7 +39,7 @@ def mix_adjusted_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     return (
         open_warehouse(spark, folder)
         .decided_facts()
-        .groupBy("borough_name", year_of("crime_date").alias("year"), fold("crime_type").alias("type_key"))
+        .groupBy("borough_name", "year", fold("crime_type").alias("type_key"))
         .agg(*outcome_totals())
         .withColumn("successes", F.expr("warnings + penalties"))
         .withColumn("norm", F.sum("successes").over(of_type) / F.sum("facts").over(of_type))
@@ -66,7 +66,7 @@ def season_cube(spark: SparkSession, folder: str) -> DataFrame:
     sums = [F.sum(count).alias(count) for count in OUTCOME_COUNTS]
     return (
         with_crime_category(warehouse.decided_facts(), warehouse.rules)
-        .withColumns({"year": year_of("crime_date"), "season": season_of("crime_date")})
+        .withColumn("season", season_of("crime_date"))
         .groupBy(*area, *slices)
         .agg(*outcome_totals())
         .groupingSets(subtotals, *area, *slices)

@@ -45,6 +45,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         labels.label_dictionaries,
         labels.dictionary_extend,
         labels.label_categories,
+        labels.label_rule_audit,
         labels.categories_by_id_lists,
         incidents.dim_crime,
         incidents.fact_crime,
@@ -78,6 +79,8 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         feeds.not_null_audit,
         feeds.primary_key_audit,
         feeds.idless_combinations,
+        feeds.repeat_conflicts,
+        feeds.delivery_completeness,
         fanout.join_fanout_audit,
         fanout.join_row_balance,
         fanout.incident_lookup,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.measures import root_mean_square
 from blotter.operators.categories import CATEGORY_COLUMNS
+from blotter.operators.facts import in_months
 from blotter.operators.forecast import (
     BASE_MONTH,
     DASHBOARD_WEIGHTS,
@@ -28,9 +29,7 @@ def category_matrix(
 ) -> DataFrame:
     """Each borough's actual facts in the two months, one column per category; null where there were none."""
     return (
-        open_warehouse(spark, folder)
-        .categorised_facts()
-        .where(F.col("crime_date").isin(base_month, target_month))
+        in_months(open_warehouse(spark, folder).categorised_facts(), base_month, target_month)
         .groupBy("borough_name", "crime_date")
         .pivot("category", list(CATEGORY_COLUMNS))
         .agg(F.sum("incidents"))

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from blotter.functions.measures import total
-from blotter.functions.text import trimmed_length
-from blotter.operators.constraints import missing_columns
+from blotter.functions.months import month_gap, month_key, parse_month
+from blotter.functions.text import fold, names_where, trimmed_length
 from blotter.operators.incidents import is_antisocial, is_identifiable
 from blotter.operators.profiles import profile_columns
 from blotter.operators.reshape import row_per
@@ -42,7 +42,7 @@ def feed_profile(spark: SparkSession, folder: str, forces: Sequence[str] = DEFAU
 def not_null_audit(spark: SparkSession, folder: str, forces: Sequence[str] = DEFAULT_FORCES) -> DataFrame:
     """Every delivered row that lacks a value the load needs, with the names of its ``missing_columns``."""
     is_report = F.col("feed") == STREET
-    missing = missing_columns(
+    missing = names_where(
         {
             "crime_id": ~is_identifiable(),
             "crime_month": is_report & F.isnull("month_text"),
@@ -104,3 +104,48 @@ def idless_combinations(spark: SparkSession, folder: str, forces: Sequence[str]
         .groupBy("force_name", is_antisocial().alias("antisocial"), "group_size")
         .agg(F.count("*").alias("combinations"), F.sum("group_size").alias("row_count"))
     )
+
+
+def repeat_conflicts(spark: SparkSession, folder: str, forces: Sequence[str] = DEFAULT_FORCES) -> DataFrame:
+    """How much rests on the choice of a surviving report: the repeated street ids by what their rows disagree on.
+
+    ``disputed`` lists the values that differ, labels being compared folded, and is empty for plain
+    repeats. A dispute over the month, area or type decides in which dashboard figure an incident counts.
+    """
+    values = {
+        "force_name": F.col("force_name"),
+        "crime_date": parse_month("month_text"),
+        "lsoa_code": F.col("lsoa_code"),
+        "crime_type": fold("crime_type"),
+        "last_outcome": fold("outcome"),
+    }
+    differs = {name: F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))") for name in values}
+    return (
+        Feeds(spark, folder, forces)
+        .street()
+        .where("crime_id IS NOT NULL")
+        .withColumns(values)
+        .groupBy("crime_id")
+        .agg(F.count("*").alias("reports"), names_where(differs).alias("disputed"))
+        .where("reports > 1")
+        .groupBy("disputed")
+        .agg(F.count("*").alias("ids"), F.sum("reports").alias("row_count"), F.max("reports").alias("most_rows"))
+    )
+
+
+def delivery_completeness(spark: SparkSession, folder: str, forces: Sequence[str] = DEFAULT_FORCES) -> DataFrame:
+    """When a month's figures can be trusted: the share of each feed's rows that had come by each lag.
+
+    ``lag_months`` runs from a row's own month to that of its delivery. Rows without a readable month are left out.
+    """
+    of_feed = Window.partitionBy("table_name")
+    arrived = F.sum("row_count").over(of_feed.orderBy("lag_months")) / F.sum("row_count").over(of_feed)
+    return (
+        Feeds(spark, folder, forces)
+        .rows()
+        .withColumn("date_key", parse_month("month_text"))
+        .groupBy("table_name", month_gap("date_key", month_key("delivered_on")).alias("lag_months"))
+        .agg(F.count("date_key").alias("row_count"))
+        .where("row_count > 0")
+        .withColumn("share_arrived", arrived)
+    )

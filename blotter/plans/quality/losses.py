@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.measures import total
+from blotter.functions.months import year_of
 from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar, month_range
 from blotter.operators.facts import place_incidents, with_population, with_weather
 from blotter.operators.incidents import case_files, is_identifiable, is_located, itemise, surviving_reports
@@ -122,6 +123,7 @@ def panel_completeness(spark: SparkSession, folder: str, first_month: int = 2012
     counts = warehouse.facts().groupBy("borough_id", "crime_date").agg(total("incidents").alias("fact_count"))
     return (
         warehouse.boroughs.withColumn("crime_date", F.explode(month_range(first_month, last_month)))
+        .withColumn("year", year_of("crime_date"))
         .transform(with_population, warehouse.population)
         .transform(with_weather, warehouse.weather)
         .join(counts, ["borough_id", "crime_date"], "left")

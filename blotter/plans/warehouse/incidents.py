@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.text import names_where
 from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
-from blotter.operators.constraints import missing_columns
 from blotter.operators.dictionaries import LABEL_KINDS, build_dictionaries, encode_labels
 from blotter.operators.facts import FACT_COLUMNS, with_population, with_weather
 from blotter.operators.incidents import itemise
@@ -30,11 +30,6 @@ from blotter.sources.scratch import passing_snapshots
 from blotter.sources.store import TableStore, Transaction
 
 
-def _by_month(facts: DataFrame) -> DataFrame:
-    """Gather each month's facts into few, full files. A month too large for one task is split."""
-    return facts.hint("rebalance", *FACT_PARTITIONING)
-
-
 def write_dim_crime(transaction: Transaction, encoded: DataFrame, append: bool = False) -> DataFrame:
     """Write the incident dimension of an encoded timeline, and return the written rows."""
     write = transaction.append if append else transaction.replace
@@ -46,10 +41,10 @@ def write_facts(transaction: Transaction, encoded: DataFrame, warehouse: Warehou
 
     A fact without weather or population would break a foreign key, so it is quarantined with the ``reason``.
     """
-    reason = missing_columns({"no_weather": ~F.col("has_weather"), "no_population": ~F.col("has_population")})
+    reason = names_where({"no_weather": ~F.col("has_weather"), "no_population": ~F.col("has_population")})
     facts = with_weather(with_population(warehouse.facts_among(encoded), warehouse.population), warehouse.weather)
     transaction.split(
-        _by_month(facts.withColumn("reason", reason).selectExpr(*QUARANTINED_FACT_COLUMNS)),
+        facts.withColumn("reason", reason).selectExpr(*QUARANTINED_FACT_COLUMNS),
         F.when(F.col("reason") == "", FACT_CRIME).otherwise(QUARANTINED_FACTS),
         {FACT_CRIME: STORED_FACT_COLUMNS, QUARANTINED_FACTS: QUARANTINED_FACT_COLUMNS},
         FACT_PARTITIONING,
@@ -81,6 +76,6 @@ def fact_crime(
     """Load the incidents inside the known geography and calendar, keyed to their weather and population."""
     facts = DerivedWarehouse(Feeds(spark, folder, forces), Calendar(start, as_of)).facts(itemised=True)
     with TableStore(spark, output_dir).transaction() as transaction:
-        stored = transaction.replace(FACT_CRIME, _by_month(facts.selectExpr(*FACT_COLUMNS)), FACT_PARTITIONING)
+        stored = transaction.replace(FACT_CRIME, facts.selectExpr(*FACT_COLUMNS, *FACT_PARTITIONING), FACT_PARTITIONING)
         check_tables({FACT_CRIME: stored})
-    return stored
+    return stored.drop(*FACT_PARTITIONING)

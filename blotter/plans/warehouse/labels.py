@@ -15,6 +15,7 @@ from blotter.operators.dictionaries import (
     labels_of,
     reserved_entries,
 )
+from blotter.operators.joins import join_lookup
 from blotter.operators.reshape import union_all
 from blotter.plans.warehouse.model import DerivedWarehouse, open_warehouse, read_dictionaries
 from blotter.plans.warehouse.tables import DICTIONARIES
@@ -70,18 +71,40 @@ def dictionary_extend(
     return after.join(known, ["label_kind", "label_id"], "left").fillna(True, "is_new")
 
 
+def _label_usage(timeline: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``incidents`` behind each folded label that the timeline carries or that is otherwise ``known``."""
+    labels = union_all([labels_of(timeline, "incidents"), known])
+    return labels.groupBy("label_kind", fold("label").alias("label_key")).agg(total("incidents").alias("incidents"))
+
+
 def label_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The category that the analyst's rules give each label, and the number of incidents that carry it."""
     warehouse = open_warehouse(spark, folder)
-    usage = (
-        union_all([labels_of(warehouse.timeline, "incidents"), reserved_entries(spark)])
-        .groupBy("label_kind", fold("label").alias("label_key"))
-        .agg(total("incidents").alias("incidents"))
-    )
-    categorised = categorise_labels(usage, warehouse.rules)
+    categorised = categorise_labels(_label_usage(warehouse.timeline, reserved_entries(spark)), warehouse.rules)
     return categorised.select("label_kind", "label_key", category_id().alias("category_id"), "category", "incidents")
 
 
+def label_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of the analyst's rules does, and how many incidents carry its label.
+
+    A rule is ``invalid`` if it names an unknown kind or category, ``overridden`` if its label ends
+    up in another category, ``unused`` if no incident carries the label, and otherwise ``applied``.
+    A misspelt rule is easy to miss, because the label it meant silently takes the default category.
+    """
+    warehouse = open_warehouse(spark, folder)
+    written = warehouse.feeds.table("label_rules")
+    usage = _label_usage(warehouse.timeline, written.selectExpr("label_kind", "label_text AS label"))
+    in_effect = categorise_labels(usage, warehouse.rules).withColumnRenamed("category", "in_effect")
+    status = (
+        F.when(~F.col("label_kind").isin(*LABEL_KINDS) | (category_id() == 0), "invalid")
+        .when(F.expr("category != in_effect"), "overridden")
+        .when(F.expr("incidents = 0"), "unused")
+        .otherwise("applied")
+    )
+    rules = join_lookup(in_effect, written.withColumn("label_key", fold("label_text")), ["label_kind", "label_key"])
+    return rules.select("label_kind", "label_text", "category", status.alias("status"), "incidents")
+
+
 def categories_by_id_lists(spark: SparkSession, folder: str, id_lists: IdLists = LEGACY_ID_LISTS) -> DataFrame:
     """Classify dictionary entries by fixed lists of ids, and show whether the rules by label agree.
 

@@ -27,9 +27,11 @@ LABEL_IDS = tuple(f"{kind}_id" for kind in LABEL_KINDS)
 DIM_CRIME_COLUMNS = ("crime_id", "source_id", "force_name", *LABEL_IDS)
 
 # The fact repeats the label ids of its incident, so that no report has to join the two large tables.
-STORED_FACT_COLUMNS = (*FACT_COLUMNS, "force_name", *LABEL_IDS, "outcome_date")
+STORED_FACT_COLUMNS = (*FACT_COLUMNS, "year", "force_name", *LABEL_IDS, "outcome_date")
 QUARANTINED_FACT_COLUMNS = (*STORED_FACT_COLUMNS, "reason")
-FACT_PARTITIONING = ("crime_date",)
+
+# Years are few enough for every task to write a file of each. Months would take a shuffle of all facts.
+FACT_PARTITIONING = ("year",)
 
 # The types of the incident tables' columns that are not text.
 _COLUMN_TYPES = {

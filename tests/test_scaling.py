@@ -54,9 +54,10 @@ def test_marts_of_a_stored_warehouse_shuffle_no_incidents(large, messy_warehouse
 
 
 @pytest.mark.parametrize("job", [category_matrix, forecast_backtest])
-def test_a_backtest_reads_only_its_two_months_of_a_stored_warehouse(large, messy_warehouse, job):
+def test_a_backtest_prunes_a_stored_warehouse_to_its_two_months(large, messy_warehouse, job):
     scans = [line for line in plan_of(job(large, messy_warehouse)).splitlines() if "data/fact_crime" in line]
-    assert scans and all(re.search(r"PartitionFilters: \[[^]]*IN \(201606,201607\)", scan) for scan in scans)
+    assert scans and all(re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2016", scan) for scan in scans)
+    assert all("In(crime_date, [201606,201607])" in scan for scan in scans)
 
 
 def test_a_lookup_by_id_reaches_the_scans(large, sample):
