@@ -10,7 +10,10 @@ from types import UnionType
 from typing import get_args, get_origin
 
 from blotter.plans.catalog import JOBS, Job
+from blotter.plans.warehouse.full_load import LoadStopped
+from blotter.plans.warehouse.tables import ConstraintError
 from blotter.session import get_session
+from blotter.sources.schemas import SchemaError
 from blotter.streaming.runner import follow_inbox
 
 
@@ -66,7 +69,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("blotter").setLevel(logging.INFO)
     spark = get_session()
-    result = job(spark, **options)
+    try:
+        result = job(spark, **options)
+    except (ConstraintError, LoadStopped, SchemaError) as error:
+        raise SystemExit(f"Nothing was published. {error}") from error
     if save_path:
         result.write.parquet(save_path)
         result = spark.read.schema(result.schema).parquet(save_path)

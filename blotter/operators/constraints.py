@@ -75,7 +75,9 @@ def violations(tables: Mapping[str, DataFrame], constraints: Mapping[str, Constr
             if check.values in members and check.parent in (None, members[0])
         )
         count = f"count_{members.index(check.values)}"
-        conditions.append(f"family = {family} AND {count} > {check.limit}" + (" AND count_0 = 0" if check.parent else ""))
+        conditions.append(
+            f"family = {family} AND {count} > {check.limit}" + (" AND count_0 = 0" if check.parent else "")
+        )
         findings.append(f"'{check.name}', value, IF({conditions[-1]}, {count}, 0)")
     return (
         _count_values(tables, families)

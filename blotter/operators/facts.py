@@ -41,7 +41,7 @@ def select_facts(incidents: DataFrame, areas: DataFrame, calendar: Calendar) ->
 
 
 def in_months(rows: DataFrame, *months: int) -> DataFrame:
-    """The facts or counts of some month keys. Their years are named too, because stored facts are partitioned by year."""
+    """The facts or counts of some month keys. Their years are named too, to prune the stored partitions."""
     return rows.where(F.col("year").isin({month // 100 for month in months}) & F.col("crime_date").isin(*months))
 
 

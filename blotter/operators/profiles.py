@@ -16,6 +16,8 @@ def profile_columns(
     Each table is scanned once, and only one row per task is shuffled.
     """
     return union_all(
-        table.select(row_per({"table_name": name, "column_name": field.name, **statistics(field)} for field in table.schema))
+        table.select(
+            row_per({"table_name": name, "column_name": field.name, **statistics(field)} for field in table.schema)
+        )
         for name, table in tables.items()
     )

@@ -1,6 +1,7 @@
 -- uses: categorised_facts
 WITH areas AS (
-    SELECT borough_name, year, lsoa_code, CAST(sum(n) AS BIGINT) AS facts, first(category ORDER BY n DESC, category) AS main_category
+    SELECT borough_name, year, lsoa_code, CAST(sum(n) AS BIGINT) AS facts,
+           first(category ORDER BY n DESC, category) AS main_category
     FROM (SELECT borough_name, year, lsoa_code, category, count(*) AS n FROM categorised_facts GROUP BY ALL)
     GROUP BY borough_name, year, lsoa_code
 )

@@ -4,7 +4,8 @@ WITH monthly AS (
 ), compared AS (
     SELECT m.*, CAST(coalesce(sum(p.facts), 0) AS BIGINT) AS prior_facts
     FROM monthly m
-    LEFT JOIN monthly p ON p.lsoa_code = m.lsoa_code AND p.crime_date >= m.crime_date - 100 AND p.crime_date < m.crime_date
+    LEFT JOIN monthly p
+        ON p.lsoa_code = m.lsoa_code AND p.crime_date >= m.crime_date - 100 AND p.crime_date < m.crime_date
     GROUP BY ALL
 )
 SELECT *, 12 * facts / nullif(prior_facts, 0) AS lift

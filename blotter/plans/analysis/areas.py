@@ -14,7 +14,9 @@ def area_hotspots(spark: SparkSession, folder: str, places: int = 10) -> DataFra
     """The busiest areas of each borough and year, with their share of its facts and their main crime category."""
     borough_year = Window.partitionBy("borough_name", "year")
     most = F.greatest(*CATEGORY_COLUMNS.values())
-    main_category = F.coalesce(*(F.when(F.col(column) == most, name) for name, column in sorted(CATEGORY_COLUMNS.items())))
+    main_category = F.coalesce(
+        *(F.when(F.col(column) == most, name) for name, column in sorted(CATEGORY_COLUMNS.items()))
+    )
     return (
         open_warehouse(spark, folder)
         .categorised_facts()

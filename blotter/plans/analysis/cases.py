@@ -47,7 +47,9 @@ def time_to_outcome(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("borough_name", "category", F.col("months_between").alias("gap"))
         .agg(total("incidents").alias("facts"))
         .withColumn("timed", F.when(gap >= 0, F.col("facts")).otherwise(0))
-        .withColumns({"timed_so_far": F.sum("timed").over(group.orderBy("gap")), "all_timed": F.sum("timed").over(group)})
+        .withColumns(
+            {"timed_so_far": F.sum("timed").over(group.orderBy("gap")), "all_timed": F.sum("timed").over(group)}
+        )
         .groupBy("borough_name", "category")
         .agg(
             total("facts").alias("facts"),

@@ -12,13 +12,13 @@ from blotter.sources.store import Transaction
 
 @contextmanager
 def merged_cases(transaction: Transaction, table: str, rows: DataFrame, forces: Sequence[str]) -> Iterator[DataFrame]:
-    """Merge delivered rows into the case files stored as ``table``, and give the touched cases with their ``before``."""
+    """Merge delivered rows into the case files stored as ``table``, and give the ``revise_cases`` result."""
     arrived = case_files(rows, forces)
     if table not in transaction:
         stored = transaction.replace(table, arrived)
         yield revise_cases(stored.limit(0), stored)
         return
-    with passing_snapshots(rows.sparkSession) as snapshot:
+    with passing_snapshots(transaction.store.spark) as snapshot:
         arrived = snapshot(arrived)
         revised = snapshot(revise_cases(transaction.read_for(table, arrived, ["crime_id"]), arrived))
         transaction.merge(table, revised.drop("before"), ["crime_id"])

@@ -11,7 +11,7 @@ from blotter.operators.categories import with_outcome_categories
 from blotter.operators.incidents import located_incidents, with_own_outcome
 from blotter.operators.marts import BOROUGH_MONTH, MART_KEY, OUTCOME_COUNTS, efficiency_mart, outcome_totals
 from blotter.plans.incremental.cases import merged_cases
-from blotter.plans.incremental.deliveries import apply_once, split_deliveries
+from blotter.plans.incremental.deliveries import apply_once, pending_deliveries
 from blotter.plans.warehouse.model import DerivedWarehouse
 from blotter.session import run_together
 from blotter.sources.feeds import Feeds
@@ -20,7 +20,7 @@ from blotter.sources.store import TableStore, Transaction
 
 CURRENT_EFFICIENCY = "current_efficiency"
 
-# The borough-months whose counts the latest refresh changed.
+# The borough-months whose counts the latest refresh changed. The first load restates nothing.
 RESTATEMENTS = "efficiency_restatements"
 
 _CASES = "efficiency_cases"
@@ -64,27 +64,29 @@ def restated_months(old_panel: DataFrame, new_panel: DataFrame) -> DataFrame:
 
 
 def refresh_efficiency(
-    transaction: Transaction, rows: DataFrame, source: DerivedWarehouse, forces: Sequence[str] = DEFAULT_FORCES
+    transaction: Transaction, rows: DataFrame, folder: str, forces: Sequence[str] = DEFAULT_FORCES
 ) -> None:
-    """Bring the stored mart up to date with newly delivered rows; ``source`` supplies the dimensions and rules.
+    """Bring the stored mart up to date with newly delivered rows; ``folder`` holds the lookups and rules.
 
     Only the touched cases are counted, so a late outcome restates its incident's month and a
     correction can move an incident to another. If a dimension or a rule has changed since the last
     refresh, the stored counts no longer hold, and all stored cases are counted afresh.
     """
+    source = DerivedWarehouse(Feeds(transaction.store.spark, folder, forces))
     lookups = {"fingerprint": source.feeds.fingerprint([*DIMENSION_SCHEMAS, "label_rules"])}
     old_panel = transaction.read(_PANEL) if _PANEL in transaction else None
-    with merged_cases(transaction, _CASES, rows, forces) as revised:
+    with merged_cases(transaction, _CASES, rows, source.feeds.forces) as revised:
         if transaction.noted(_PANEL) == lookups:
             counts = _adjust(old_panel, revised, source)
         else:
             counts = _count(transaction.read(_CASES).withColumn("sign", F.lit(1)), source)
         panel = transaction.replace(_PANEL, source.panel(counts))
     transaction.note(_PANEL, **lookups)
-    tables = {
-        CURRENT_EFFICIENCY: efficiency_mart(panel),
-        RESTATEMENTS: restated_months(panel.limit(0) if old_panel is None else old_panel, panel),
-    }
+    tables = {CURRENT_EFFICIENCY: efficiency_mart(panel)}
+    if old_panel is None:
+        transaction.create(RESTATEMENTS, restated_months(panel, panel).schema)
+    else:
+        tables[RESTATEMENTS] = restated_months(old_panel, panel)
     run_together(source.feeds.spark, [partial(transaction.replace, name, table) for name, table in tables.items()])
 
 
@@ -95,8 +97,8 @@ def efficiency_mart_refresh(
     forces: Sequence[str] = DEFAULT_FORCES,
     cutoff: date = date(2016, 7, 1),
 ) -> DataFrame:
-    """Store the efficiency mart as of ``cutoff``, refresh it with the later rows, and list the restated borough-months."""
-    source, store = DerivedWarehouse(Feeds(spark, folder, forces)), TableStore(spark, output_dir)
-    for delivery in split_deliveries(source.feeds.rows(), CURRENT_EFFICIENCY, [cutoff]):
-        apply_once(store, delivery, partial(refresh_efficiency, source=source, forces=source.feeds.forces))
+    """Store the efficiency mart as of ``cutoff``, refresh it with the later rows, and list what was restated."""
+    store = TableStore(spark, output_dir)
+    for delivery in pending_deliveries(store, CURRENT_EFFICIENCY, Feeds(spark, folder, forces).rows(), [cutoff]):
+        apply_once(store, delivery, partial(refresh_efficiency, folder=folder, forces=forces))
     return store.read(RESTATEMENTS)

@@ -10,4 +10,5 @@ SELECT n.force_name, n.crime_id, CASE WHEN e.crime_id IS NULL THEN 'insert' ELSE
        e.outcome_date AS old_outcome_date, e.outcome_type AS old_outcome_type, n.outcome_date, n.outcome_type
 FROM clean_outcomes n
 LEFT JOIN earlier e ON e.force_name = n.force_name AND e.crime_id = n.crime_id
-WHERE e.crime_id IS NULL OR e.outcome_date IS DISTINCT FROM n.outcome_date OR e.outcome_type IS DISTINCT FROM n.outcome_type
+WHERE e.crime_id IS NULL OR e.outcome_date IS DISTINCT FROM n.outcome_date OR e.outcome_type IS DISTINCT
+FROM n.outcome_type

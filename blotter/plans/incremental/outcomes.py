@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.outcomes import OUTCOME_COLUMNS, OUTCOME_KEY, final_outcomes, revise_outcomes
-from blotter.plans.incremental.deliveries import apply_once, split_deliveries
+from blotter.plans.incremental.deliveries import apply_once, pending_deliveries
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
 from blotter.sources.scratch import passing_snapshots
@@ -14,7 +14,7 @@ from blotter.sources.store import TableStore, Transaction
 
 CURRENT_OUTCOMES = "current_outcomes"
 
-# Every id that the latest merge touched, with its outcome before and after.
+# Every id that the latest merge touched, with its outcome before and after. The first load revises nothing.
 OUTCOME_REVISIONS = "outcome_revisions"
 
 
@@ -22,9 +22,10 @@ def merge_outcomes(transaction: Transaction, outcome_rows: DataFrame) -> None:
     """Upsert newly delivered outcome rows. A late row about an earlier month never displaces a later outcome."""
     arrived = final_outcomes(outcome_rows)
     if CURRENT_OUTCOMES not in transaction:
-        transaction.replace(CURRENT_OUTCOMES, arrived)
+        stored = transaction.replace(CURRENT_OUTCOMES, arrived)
+        transaction.create(OUTCOME_REVISIONS, revise_outcomes(stored, stored).schema)
         return
-    with passing_snapshots(arrived.sparkSession) as snapshot:
+    with passing_snapshots(transaction.store.spark) as snapshot:
         arrived = snapshot(arrived)
         revised = revise_outcomes(transaction.read_for(CURRENT_OUTCOMES, arrived, OUTCOME_KEY), arrived)
         revisions = transaction.replace(OUTCOME_REVISIONS, revised)
@@ -38,9 +39,9 @@ def late_outcome_merge(
     forces: Sequence[str] = DEFAULT_FORCES,
     cutoff: date = date(2016, 1, 1),
 ) -> DataFrame:
-    """Store the final outcomes delivered before ``cutoff``, merge in the rest, and list what that inserted or changed."""
+    """Store the final outcomes delivered before ``cutoff``, merge in the rest, and list the inserts and updates."""
     store = TableStore(spark, output_dir)
-    for delivery in split_deliveries(Feeds(spark, folder, forces).outcomes(), CURRENT_OUTCOMES, [cutoff]):
+    for delivery in pending_deliveries(store, CURRENT_OUTCOMES, Feeds(spark, folder, forces).outcomes(), [cutoff]):
         apply_once(store, delivery, merge_outcomes)
     return (
         store.read(OUTCOME_REVISIONS)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators.changes import DELETED
 from blotter.operators.incidents import TIMELINE_COLUMNS, is_located, itemise, surviving_reports, with_own_outcome
 from blotter.plans.incremental.cases import merged_cases
-from blotter.plans.incremental.deliveries import apply_once, split_deliveries
+from blotter.plans.incremental.deliveries import apply_once, pending_deliveries
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
 from blotter.sources.store import TableStore, Transaction
@@ -37,13 +37,14 @@ def delivery_merge(
     forces: Sequence[str] = DEFAULT_FORCES,
     cutoffs: Sequence[date] = (date(2015, 1, 1), date(2016, 7, 1)),
 ) -> DataFrame:
-    """Build the stored timeline by merging the feeds delivery by delivery, with their late rows and corrections.
+    """Bring the stored timeline up to date with the deliveries it lacks, with their late rows and corrections.
 
-    The last delivery is offered twice, as after a lost acknowledgement, and counts once. The table
-    ends up equal to the timeline of the whole feeds, generated ids included.
+    Each of ``cutoffs`` starts a further batch. The last batch is offered twice, as after a lost
+    acknowledgement, and counts once. The table ends up equal to the timeline of the whole feeds,
+    generated ids included.
     """
     feeds, store = Feeds(spark, folder, forces), TableStore(spark, output_dir)
-    deliveries = split_deliveries(feeds.rows(), CURRENT_TIMELINE, cutoffs)
+    deliveries = pending_deliveries(store, CURRENT_TIMELINE, feeds.rows(), cutoffs)
     for delivery in (*deliveries, deliveries[-1]):
         apply_once(store, delivery, partial(merge_timeline, forces=feeds.forces))
     return store.read(CURRENT_TIMELINE)

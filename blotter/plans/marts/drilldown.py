@@ -50,10 +50,9 @@ def incident_group_totals(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = open_warehouse(spark, folder)
     cell = ["borough_id", "crime_date", "lsoa_code", "category"]
     facts = snapshot(with_crime_category(warehouse.facts(itemised=True), warehouse.rules).select("source_id", *cell))
-    within = {"month_total": [], "category_total": ["category"], "area_total": ["lsoa_code"]}
-    totals = {
-        name: F.sum("count").over(Window.partitionBy("borough_id", "crime_date", *keys)) for name, keys in within.items()
-    }
+    month = cell[:2]
+    within = {"month_total": month, "category_total": [*month, "category"], "area_total": [*month, "lsoa_code"]}
+    totals = {name: F.sum("count").over(Window.partitionBy(*keys)) for name, keys in within.items()}
     cells = snapshot(facts.groupBy(*cell).count().withColumns(totals).drop("count"))
     return join_lookup(facts, cells, cell).selectExpr(
         "source_id", *cell, *totals, "category_total / month_total AS category_share"

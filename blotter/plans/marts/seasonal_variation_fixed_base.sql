@@ -13,6 +13,7 @@ WITH rate_baselines(category, baseline) AS (
     JOIN rate_baselines b ON b.category = m.category
     LEFT JOIN seasonal_means p ON p.category = m.category AND p.place + 1 = m.place
 )
-SELECT category, month, (rate - old_rate) / old_rate AS rate_diff, (rainfall - old_rainfall) / old_rainfall AS rain_diff,
+SELECT category, month, (rate - old_rate) / old_rate AS rate_diff,
+       (rainfall - old_rainfall) / old_rainfall AS rain_diff,
        (temp - old_temp) / old_temp AS temp_diff, (sun_hours - old_sun_hours) / old_sun_hours AS sun_diff
 FROM compared

@@ -30,10 +30,20 @@ def cluster_areas(areas: DataFrame, clusters: int = 4) -> DataFrame:
     mixes = snapshot(areas.groupBy(mix.alias("mix")).count().sortWithinPartitions("mix"))
     few = sorted(row.mix for row in mixes.take(clusters + 1))
     if len(few) <= clusters:
-        return areas.withColumn("cluster_id", F.array_position(F.lit(few).cast("array<array<double>>"), mix).cast("int") - 1)
+        return areas.withColumn(
+            "cluster_id", F.array_position(F.lit(few).cast("array<array<double>>"), mix).cast("int") - 1
+        )
     points = mixes.withColumn("features", array_to_vector("mix"))
     estimators = [
-        KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_id", initMode="random", tol=0.0, maxIter=300)
+        KMeans(
+            k=clusters,
+            seed=seed,
+            weightCol="count",
+            predictionCol="cluster_id",
+            initMode="random",
+            tol=0.0,
+            maxIter=300,
+        )
         for seed in _SEEDS
     ]
     models = run_together(areas.sparkSession, [partial(estimator.fit, points) for estimator in estimators])

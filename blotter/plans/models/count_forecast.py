@@ -8,7 +8,7 @@ import math
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.measures import total
@@ -34,22 +34,26 @@ _LEVEL_FLOOR = 0.02
 _PRIOR_INCIDENTS = 20.0
 
 
+def _believed(count: Column) -> Column:
+    median = F.col("median")
+    return F.when(count > 3 * median + 10, median).otherwise(count)
+
+
 def forecast_features(series: DataFrame, weather: DataFrame) -> DataFrame:
     """Add ``previous``, and the model's ``features``, ``offset`` and ``label``, to ``monthly_category_counts``.
 
     Features look only at earlier counts, and at weather up to the month itself. For learning, a
-    count is held to a ceiling set by its year's median, so that one bulk delivery does not pass for a trend.
+    count far above the past year's median is replaced by it, so that a bulk delivery does not pass for a trend.
     """
     through_time = Window.partitionBy("borough_name", "category").orderBy("date_key")
-    earlier_years = (
-        Window.partitionBy("borough_name", "category", "month").orderBy("date_key").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    same_month = Window.partitionBy("borough_name", "category", "month").orderBy("date_key")
+    earlier_years = same_month.rowsBetween(Window.unboundedPreceding, -1)
     angle = F.col("month") * (2 * math.pi / 12)
     signals = [
         F.lit(1.0),
         *(wave(angle * harmonic) for harmonic in (1, 2) for wave in (F.sin, F.cos)),
         *(F.tanh((F.col(name) - F.avg(name).over(earlier_years)) / scale) for name, scale in _WEATHER_SCALES.items()),
-        F.expr("ln((least(previous, ceiling) + 1) / (level + 1))"),
+        F.log((_believed(F.col("previous")) + 1) / (F.col("level") + 1)),
     ]
     silence = F.array_repeat(F.lit(0.0), len(signals))
     per_category = [F.when(F.col("category") == name, F.col("signals")).otherwise(silence) for name in CRIME_CATEGORIES]
@@ -62,9 +66,9 @@ def forecast_features(series: DataFrame, weather: DataFrame) -> DataFrame:
                 "past_year": F.collect_list("facts").over(through_time.rowsBetween(-12, -1)),
             }
         )
-        .withColumn("ceiling", F.expr("3 * get(array_sort(past_year), CAST(size(past_year) / 2 AS int)) + 10"))
-        .withColumn("held_total", F.expr("aggregate(past_year, 0L, (sum, count) -> sum + least(count, ceiling))"))
-        .withColumn("level", F.try_divide("held_total", F.size("past_year")))
+        .withColumn("median", F.expr("get(array_sort(past_year), int(size(past_year) / 2))"))
+        .withColumn("past_total", F.aggregate("past_year", F.lit(0.0), lambda so_far, count: so_far + _believed(count)))
+        .withColumn("level", F.try_divide("past_total", F.size("past_year")))
         .withColumn("signals", F.array(*(F.coalesce(signal, F.lit(0.0)) for signal in signals)))
         .select(
             "borough_name",
@@ -74,7 +78,7 @@ def forecast_features(series: DataFrame, weather: DataFrame) -> DataFrame:
             "previous",
             array_to_vector(F.concat(*per_category)).alias("features"),
             F.log(F.col("level") + _LEVEL_FLOOR).alias("offset"),
-            F.least("facts", "ceiling").cast("double").alias("label"),
+            _believed(F.col("facts")).cast("double").alias("label"),
         )
     )
 
@@ -107,5 +111,7 @@ def learned_count_forecast(
 ) -> DataFrame:
     """Forecast each borough's category counts one month ahead through the test months, beside what happened."""
     warehouse = open_warehouse(spark, folder)
-    series = monthly_category_counts(warehouse.categorised_facts(), month_range(warehouse.calendar.first, last_test_month))
+    series = monthly_category_counts(
+        warehouse.categorised_facts(), month_range(warehouse.calendar.first, last_test_month)
+    )
     return forecast_counts(series, warehouse.weather, TableStore(spark, output_dir), first_test_month)

@@ -6,7 +6,8 @@ WITH fitted AS (
     WHERE target_date < 201601
     GROUP BY category
 )
-SELECT category, count(*) FILTER (target_date < 201601) AS train_cases, count(*) FILTER (target_date >= 201601) AS test_cases,
+SELECT category, count(*) FILTER (target_date < 201601) AS train_cases,
+       count(*) FILTER (target_date >= 201601) AS test_cases,
        coefficient,
        sqrt(avg(pow(base_count * (1 + coefficient * shift) - actual, 2)) FILTER (target_date >= 201601)) AS test_rmse,
        sqrt(avg(pow(base_count * (1 + 0.7530688 * shift) - actual, 2)) FILTER (target_date >= 201601)) AS preset_rmse

@@ -1,16 +1,17 @@
 """The chance that an incident ends in a penalty, from what is known when it is reported.
 
 The model is a table that an analyst can read: a penalty share for each crime type, and factors by
-which a force, a borough and an area multiply the odds. Thin evidence is pulled towards no effect.
+which the borough and the month of the year multiply the odds. Thin evidence is pulled towards no effect.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.months import month_of
 from blotter.functions.text import fold
 from blotter.operators.categories import PENALTY
 from blotter.operators.joins import join_lookup
-from blotter.operators.reshape import row_per, with_groups
+from blotter.operators.reshape import literal_rows, row_per, union_all
 from blotter.plans.models.holdout import FIRST_TEST_MONTH
 from blotter.plans.warehouse.model import open_warehouse
 from blotter.sources.scratch import snapshot
@@ -18,8 +19,7 @@ from blotter.sources.store import TableStore
 
 PENALTY_MODEL = "penalty_model"
 
-# Each of these explains what those before it have left unexplained.
-_ODDS_FACTORS = ("force_name", "borough_name", "lsoa_code")
+_ODDS_FACTORS = ("borough_name", "month")
 
 # Before any evidence, a factor's log odds have a standard deviation of 0.2.
 _PRIOR_PRECISION = 1 / 0.2**2
@@ -27,16 +27,12 @@ _PRIOR_PRECISION = 1 / 0.2**2
 _OVERALL = "overall"
 
 
-def _scale_odds(probability: Column, factor: Column) -> Column:
-    return probability * factor / (1 - probability + probability * factor)
-
-
-def _type_prior(cases: DataFrame) -> tuple[float, float]:
+def _type_prior(cells: DataFrame) -> tuple[float, float]:
     """The overall penalty share, and how many cases it should weigh as against a type's own share.
 
     The weight is the variance within types over that between them (Bühlmann's credibility).
     """
-    types = cases.groupBy("type_key").agg(F.count("*").alias("cases"), F.count_if("penalised").alias("penalties"))
+    types = cells.groupBy("type_key").agg(F.sum("cases").alias("cases"), F.sum("penalties").alias("penalties"))
     share, mean_square = types.selectExpr(
         "sum(penalties) / sum(cases)", "sum(penalties / cases * penalties) / sum(cases)"
     ).first()
@@ -45,34 +41,58 @@ def _type_prior(cases: DataFrame) -> tuple[float, float]:
     return share, max(share - mean_square, 0.0) / max(mean_square - share**2, 1e-12)
 
 
+def _odds_factors(cells: DataFrame) -> DataFrame:
+    """By how much each borough and month multiplies the odds that its cells' ``type_share`` gives.
+
+    A factor is trusted only as far as the effects learnt from even years hold in odd years and vice
+    versa, so neither noise nor cases that are copies of one another pass for an effect.
+    """
+    levels = row_per({"factor": factor, "level": F.col(factor)} for factor in _ODDS_FACTORS)
+    halves = (
+        cells.select("*", levels)
+        .withColumn("half", F.expr("IF(year % 2 = 0, 'even', 'odd')"))
+        .groupBy("factor", "level")
+        .pivot("half", ["even", "odd"])
+        .agg(
+            F.sum(F.expr("penalties - cases * type_share")).alias("surplus"),
+            F.sum(F.expr("cases * type_share * (1 - type_share)")).alias("evidence"),
+        )
+        .fillna(0.0)
+    )
+
+    def effect(*parts: str) -> Column:
+        surplus, evidence = (sum(F.col(f"{part}_{name}") for part in parts) for name in ("surplus", "evidence"))
+        return surplus / (evidence + _PRIOR_PRECISION)
+
+    crossed = [(effect("even"), "odd"), (effect("odd"), "even")]
+    found = F.sum(sum(learnt * F.col(f"{other}_surplus") for learnt, other in crossed))
+    promised = F.sum(sum(learnt**2 * F.col(f"{other}_evidence") for learnt, other in crossed))
+    of_factor = Window.partitionBy("factor")
+    trust = F.least(F.greatest(F.try_divide(found.over(of_factor), promised.over(of_factor)), F.lit(0.0)), F.lit(1.0))
+    # The effect is one Newton step in log odds, which tanh keeps from overshooting where it is extreme.
+    return halves.select("factor", "level", F.exp(2 * F.tanh(trust * effect("even", "odd") / 2)).alias("value"))
+
+
 def train_penalty_model(cases: DataFrame) -> DataFrame:
     """The model of some decided cases, as rows of ``factor``, ``level`` and ``value``.
 
-    Cases are counted per type, force and area first; the fit works on those cells.
+    Cases are counted per type, borough, year and month first; the fit works on those cells.
     """
-    share, weight = _type_prior(cases)
+    cells = cases.groupBy("type_key", "year", *_ODDS_FACTORS).agg(
+        F.count("*").alias("cases"), F.count_if("penalised").alias("penalties")
+    )
+    cells = snapshot(cells)
+    share, weight = _type_prior(cells)
     of_type = Window.partitionBy("type_key")
     type_share = (F.sum("penalties").over(of_type) + weight * share) / (F.sum("cases").over(of_type) + weight)
-    cells = (
-        cases.groupBy("type_key", *_ODDS_FACTORS)
-        .agg(F.count("*").alias("cases"), F.count_if("penalised").alias("penalties"))
-        .withColumns({"type_key_value": type_share, "probability": type_share})
-    )
-    for factor in _ODDS_FACTORS:
-        of_level = Window.partitionBy(factor)
-        surplus = F.sum(F.expr("penalties - cases * probability")).over(of_level)
-        evidence = F.sum(F.expr("cases * probability * (1 - probability)")).over(of_level)
-        # One Newton step, which tanh keeps from overshooting where the surplus is extreme.
-        cells = cells.withColumn(f"{factor}_value", F.exp(2 * F.tanh(surplus / (evidence + _PRIOR_PRECISION) / 2)))
-        cells = cells.withColumn("probability", _scale_odds(F.col("probability"), F.col(f"{factor}_value")))
-    entries = row_per(
-        {"factor": factor, "level": F.col(factor), "value": F.col(f"{factor}_value")} for factor in ("type_key", *_ODDS_FACTORS)
-    )
-    return with_groups(cells.select(entries), [{"factor": _OVERALL, "value": share}]).distinct()
+    cells = cells.withColumn("type_share", type_share)
+    types = cells.selectExpr("'type_key' AS factor", "type_key AS level", "type_share AS value").distinct()
+    overall = literal_rows(cases.sparkSession, [{"factor": _OVERALL, "value": share}])
+    return union_all([types, _odds_factors(cells), overall])
 
 
 def score_penalties(cases: DataFrame, model: DataFrame) -> DataFrame:
-    """Add each case's ``probability``. An unseen type takes the overall share, and an unseen place has no effect."""
+    """Add each case's ``probability``. An unseen type takes the overall share, and an unseen borough has no effect."""
 
     def with_value(rows: DataFrame, factor: str) -> DataFrame:
         values = model.where(F.col("factor") == factor).selectExpr(f"level AS {factor}", "value")
@@ -80,22 +100,23 @@ def score_penalties(cases: DataFrame, model: DataFrame) -> DataFrame:
 
     overall = model.where(F.col("factor") == _OVERALL).first().value
     scored = with_value(cases, "type_key").withColumn("probability", F.coalesce("value", F.lit(overall)))
+    with_odds_scaled = F.expr("coalesce(probability * value / (1 - probability + probability * value), probability)")
     for factor in _ODDS_FACTORS:
-        adjusted = _scale_odds(F.col("probability"), F.coalesce("value", F.lit(1.0)))
-        scored = with_value(scored, factor).withColumn("probability", adjusted)
+        scored = with_value(scored, factor).withColumn("probability", with_odds_scaled)
     return scored.drop("value")
 
 
 def penalty_propensity(
     spark: SparkSession, folder: str, output_dir: str | None = None, first_test_month: int = FIRST_TEST_MONTH
 ) -> DataFrame:
-    """Learn from the cases before ``first_test_month``, store the model, and score the later ones from the stored copy."""
+    """Learn from the cases before ``first_test_month``, store the model, and score the later ones with it."""
     cases = snapshot(
         open_warehouse(spark, folder)
         .decided_facts()
         .where("source_id IS NOT NULL")
         .withColumns({"type_key": fold("crime_type"), "penalised": F.col("deciding_category") == PENALTY})
-        .selectExpr("source_id", "crime_date", "type_key", *_ODDS_FACTORS, "penalised")
+        .withColumn("month", month_of("crime_date").cast("string"))
+        .selectExpr("source_id", "crime_date", "year", "type_key", *_ODDS_FACTORS, "penalised")
     )
     trains = F.col("crime_date") < first_test_month
     model = TableStore(spark, output_dir).publish(PENALTY_MODEL, train_penalty_model(cases.where(trains)))

@@ -20,7 +20,7 @@ _MIN_INDEPENDENCE = 1e-12
 
 
 def fit_coefficient(cases: DataFrame, first_test_month: int = FIRST_TEST_MONTH) -> DataFrame:
-    """Per category, the coefficient with the least squared error on the earlier ``backtest_cases``, and its test error."""
+    """Per category, the least-squares coefficient of the earlier ``backtest_cases``, and its test error."""
     trains = F.col("target_date") < first_test_month
     of_category = Window.partitionBy("category")
     push = F.when(trains, F.expr("base_count * shift"))

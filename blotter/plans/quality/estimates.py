@@ -53,7 +53,9 @@ def approx_feed_overlap(spark: SparkSession, folder: str, forces: Sequence[str]
         .groupBy("table_name")
         .agg(F.theta_sketch_agg(_id_hash(), _SKETCH_BITS).alias("ids"))
         .agg(F.map_from_entries(F.collect_list(F.struct("table_name", "ids"))).alias("sketches"))
-        .select("sketches", row_per({"left_table": one, "right_table": other} for one, other in combinations(tables, 2)))
+        .select(
+            "sketches", row_per({"left_table": one, "right_table": other} for one, other in combinations(tables, 2))
+        )
         .select("left_table", "right_table", union_ids.alias("union_ids"), shared_ids.alias("shared_ids"))
     )
 

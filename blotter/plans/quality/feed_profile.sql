@@ -14,7 +14,9 @@ WITH text_columns(table_name, column_names) AS (
 SELECT table_name, column_name, count(present) AS row_count, count(present) - count(cell) AS null_count,
        (count(present) - count(cell)) / nullif(count(present), 0) AS null_share,
        CAST(max(length(rtrim(cell, ' '))) AS INTEGER) AS max_length
-FROM (SELECT table_name, generate_subscripts(column_names, 1) AS place, unnest(column_names) AS column_name FROM text_columns)
-LEFT JOIN (SELECT table_name, generate_subscripts(texts, 1) AS place, unnest(texts) AS cell, true AS present FROM records)
+FROM (SELECT table_name, generate_subscripts(column_names, 1) AS place, unnest(column_names) AS column_name
+      FROM text_columns)
+LEFT JOIN (SELECT table_name, generate_subscripts(texts, 1) AS place, unnest(texts) AS cell, true AS present
+           FROM records)
     USING (table_name, place)
 GROUP BY table_name, column_name

@@ -56,7 +56,9 @@ def not_null_audit(spark: SparkSession, folder: str, forces: Sequence[str] = DEF
         .rows()
         .withColumn("missing_columns", missing)
         .where("missing_columns != ''")
-        .selectExpr("table_name", "crime_id", "month_text", "lsoa_code", "crime_type", "delivered_on", "missing_columns")
+        .selectExpr(
+            "table_name", "crime_id", "month_text", "lsoa_code", "crime_type", "delivered_on", "missing_columns"
+        )
     )
 
 
@@ -87,7 +89,12 @@ def primary_key_audit(spark: SparkSession, folder: str, forces: Sequence[str] =
     is_broken = {table: F.col(column) > has_id.cast("int") for table, column in rows_in.items()}
     is_broken["both_forces"] = has_id & (reporting_forces > 1)
     findings = row_per(
-        {"scope": scope, "row_count": F.col(column), "versions": F.col(f"versions_{column}"), "broken": is_broken[scope]}
+        {
+            "scope": scope,
+            "row_count": F.col(column),
+            "versions": F.col(f"versions_{column}"),
+            "broken": is_broken[scope],
+        }
         for scope, column in scopes.items()
     )
     return per_id.select("crime_id", findings).where("broken").selectExpr("scope", "crime_id", "row_count", "versions")

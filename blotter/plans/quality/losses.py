@@ -66,7 +66,9 @@ def reconcile_counts(
         remaining.append(total("incidents", passed).alias(stage))
     counts = union_all(
         [
-            street.groupBy("force_name").agg(F.count("*").alias("street"), F.count_if(is_identifiable()).alias("identified")),
+            street.groupBy("force_name").agg(
+                F.count("*").alias("street"), F.count_if(is_identifiable()).alias("identified")
+            ),
             _traced(surviving_reports(case_files(street)), source).groupBy("force_name").agg(*remaining),
             feeds.outcomes()
             .groupBy("force_name")
@@ -91,7 +93,7 @@ def foreign_key_audit(
     start: date = DEFAULT_START,
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """The months, areas, weather and population keys and outcome ids that have no parent, and the rows that use each."""
+    """The months, areas, weather and population keys and outcome ids without a parent, and the rows behind each."""
     source = DerivedWarehouse(Feeds(spark, folder, forces), Calendar(start, as_of))
     is_orphan = {
         "crime_date": ~source.calendar.covers("crime_date"),
@@ -117,7 +119,9 @@ def foreign_key_audit(
     )
 
 
-def panel_completeness(spark: SparkSession, folder: str, first_month: int = 201201, last_month: int = 201612) -> DataFrame:
+def panel_completeness(
+    spark: SparkSession, folder: str, first_month: int = 201201, last_month: int = 201612
+) -> DataFrame:
     """The borough-months that the marts lack, and whether facts, population or weather are to blame."""
     warehouse = open_warehouse(spark, folder)
     counts = warehouse.facts().groupBy("borough_id", "crime_date").agg(total("incidents").alias("fact_count"))
@@ -129,5 +133,7 @@ def panel_completeness(spark: SparkSession, folder: str, first_month: int = 2012
         .join(counts, ["borough_id", "crime_date"], "left")
         .fillna(0, "fact_count")
         .where("fact_count = 0 OR NOT has_population OR NOT has_weather")
-        .selectExpr("borough_id", "crime_date AS date_key", "borough_name", "fact_count", "has_population", "has_weather")
+        .selectExpr(
+            "borough_id", "crime_date AS date_key", "borough_name", "fact_count", "has_population", "has_weather"
+        )
     )

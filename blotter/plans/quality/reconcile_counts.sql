@@ -6,7 +6,8 @@ WITH reached(force_name, stage) AS (
     UNION ALL SELECT force_name, 'deduplicated' FROM surviving_reports
     UNION ALL SELECT force_name, 'located' FROM clean_incidents
     UNION ALL SELECT force_name, 'typed' FROM clean_incidents WHERE crime_type IS NOT NULL
-    UNION ALL SELECT force_name, 'in_area' FROM clean_incidents JOIN dim_geography USING (lsoa_code) WHERE crime_type IS NOT NULL
+    UNION ALL SELECT force_name, 'in_area' FROM clean_incidents JOIN dim_geography USING (lsoa_code)
+    WHERE crime_type IS NOT NULL
     UNION ALL SELECT force_name, 'in_calendar' FROM placed_facts
     UNION ALL SELECT force_name, 'in_mart' FROM stored_facts
     UNION ALL SELECT force_name, 'outcome' FROM outcome_rows

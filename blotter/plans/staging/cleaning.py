@@ -62,7 +62,8 @@ def clean_outcomes(
     spark: SparkSession, folder: str, output_dir: str | None = None, forces: Sequence[str] = DEFAULT_FORCES
 ) -> DataFrame:
     """Stage the final outcome of each incident id of each force: the one with the latest month."""
-    return TableStore(spark, output_dir).publish(CLEAN_OUTCOMES, final_outcomes(Feeds(spark, folder, forces).outcomes()))
+    outcomes = final_outcomes(Feeds(spark, folder, forces).outcomes())
+    return TableStore(spark, output_dir).publish(CLEAN_OUTCOMES, outcomes)
 
 
 def incident_timeline(spark: SparkSession, folder: str, forces: Sequence[str] = DEFAULT_FORCES) -> DataFrame:

@@ -69,5 +69,7 @@ def stage_street_csv(spark: SparkSession, folder: str, output_dir: str | None =
                 "quarantined_lines": ("file_name", "line_no", "line_text"),
             },
         ).values()
-    lines = union_all([records.withColumn("status", F.lit(WELL_FORMED)), rejected.withColumn("status", F.lit(MALFORMED))])
+    lines = union_all(
+        [records.withColumn("status", F.lit(WELL_FORMED)), rejected.withColumn("status", F.lit(MALFORMED))]
+    )
     return lines.selectExpr("file_name", "line_no", "status", *STREET_FIELDS)

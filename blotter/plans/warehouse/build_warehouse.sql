@@ -1,6 +1,7 @@
 -- uses: dim_borough, dim_geography, dim_date, dim_population, dim_weather
 -- uses: label_dictionaries, dim_crime, fact_crime, stored_facts
-SELECT 'fact_crime' AS table_name, count(*) AS stored_rows, (SELECT count(*) FROM fact_crime) - count(*) AS quarantined_rows
+SELECT 'fact_crime' AS table_name, count(*) AS stored_rows,
+       (SELECT count(*) FROM fact_crime) - count(*) AS quarantined_rows
 FROM stored_facts
 UNION ALL SELECT 'dim_crime', count(*), 0 FROM dim_crime
 UNION ALL SELECT 'dim_borough', count(*), 0 FROM dim_borough

@@ -11,12 +11,19 @@ from blotter.functions.months import parse_month
 from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
 from blotter.operators.places import conflicting_populations
 from blotter.operators.weather import conflicting_readings
-from blotter.plans.warehouse.model import DerivedWarehouse
-from blotter.plans.warehouse.tables import DIM_BOROUGH, DIM_DATE, DIM_GEOGRAPHY, DIM_POPULATION, DIM_WEATHER, check_tables
+from blotter.plans.warehouse.model import DerivedWarehouse, store_for_single_table
+from blotter.plans.warehouse.tables import (
+    DIM_BOROUGH,
+    DIM_DATE,
+    DIM_GEOGRAPHY,
+    DIM_POPULATION,
+    DIM_WEATHER,
+    check_tables,
+)
 from blotter.session import run_together
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
-from blotter.sources.store import TableStore, Transaction
+from blotter.sources.store import Transaction
 
 POPULATION_CONFLICTS = "population_conflicts"
 WEATHER_CONFLICTS = "weather_conflicts"
@@ -57,7 +64,7 @@ def _load(
 ) -> DataFrame:
     """Write a dimension and its reports, and publish them if the dimension keeps its constraints."""
     spark = source.feeds.spark
-    with TableStore(spark, output_dir).transaction() as transaction:
+    with store_for_single_table(spark, output_dir).transaction() as transaction:
         writes = [partial(write_dimension, transaction, source, table) for table in (name, *reports)]
         stored = run_together(spark, writes)[0]
         check_tables({name: stored, **parents}, [name])

@@ -63,10 +63,10 @@ def _stage_incidents(transaction: Transaction, street: DataFrame, name: str) ->
     taken = union_all(
         transaction.read(table).selectExpr("crime_id", "true AS is_taken") for table in (TIMELINE, UNLOCATED_INCIDENTS)
     )
-    incidents = itemise(surviving_reports(case_files(street))).selectExpr(*INCIDENT_COLUMNS).join(taken, "crime_id", "left")
+    incidents = itemise(surviving_reports(case_files(street))).selectExpr(*INCIDENT_COLUMNS)
     table = F.when(F.col("is_taken"), REJECTED_INCIDENTS).when(is_located(), name).otherwise(UNLOCATED_INCIDENTS)
     columns = dict.fromkeys((name, UNLOCATED_INCIDENTS, REJECTED_INCIDENTS), INCIDENT_COLUMNS)
-    return transaction.split(incidents, table, columns, append=True)[name]
+    return transaction.split(incidents.join(taken, "crime_id", "left"), table, columns, append=True)[name]
 
 
 def append_force(store: TableStore, folder: str, force: str, calendar: Calendar = Calendar()) -> None:
@@ -108,7 +108,9 @@ def append_force(store: TableStore, folder: str, force: str, calendar: Calendar
                 partial(write_facts, transaction, encoded, loaded, append=True),
             ],
         )
-        check_tables({name: transaction.read(name) for name in CONSTRAINTS}, [DIM_CRIME, FACT_CRIME] if existing else None)
+        check_tables(
+            {name: transaction.read(name) for name in CONSTRAINTS}, [DIM_CRIME, FACT_CRIME] if existing else None
+        )
         note_settings(transaction, origin, [*earlier_forces, force])
 
 

@@ -88,6 +88,8 @@ def load_warehouse(source: DerivedWarehouse, store: TableStore, stop_after: str
     calendar keeps those tables and writes only the others; with other input it starts afresh.
     ``stop_after`` names a table after which to raise ``LoadStopped``, such as at the end of a night's window.
     """
+    if stop_after not in (None, TIMELINE, *CONSTRAINTS):
+        raise ValueError(f"stop_after must be one of {', '.join([TIMELINE, *CONSTRAINTS])}.")
     feeds = source.feeds
     inputs = warehouse_inputs(feeds.forces)
     feeds.check_schemas(inputs)

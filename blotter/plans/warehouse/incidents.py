@@ -12,7 +12,7 @@ from blotter.operators.dictionaries import LABEL_KINDS, build_dictionaries, enco
 from blotter.operators.facts import FACT_COLUMNS, with_population, with_weather
 from blotter.operators.incidents import itemise
 from blotter.plans.warehouse.labels import write_dictionaries
-from blotter.plans.warehouse.model import DerivedWarehouse, Warehouse
+from blotter.plans.warehouse.model import DerivedWarehouse, Warehouse, store_for_single_table
 from blotter.plans.warehouse.tables import (
     DICTIONARIES,
     DIM_CRIME,
@@ -27,7 +27,7 @@ from blotter.plans.warehouse.tables import (
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
 from blotter.sources.scratch import passing_snapshots
-from blotter.sources.store import TableStore, Transaction
+from blotter.sources.store import Transaction
 
 
 def write_dim_crime(transaction: Transaction, encoded: DataFrame, append: bool = False) -> DataFrame:
@@ -57,8 +57,10 @@ def dim_crime(
 ) -> DataFrame:
     """Load every incident that has a type, with its type and outcomes as ids, and the dictionaries of those ids."""
     timeline = DerivedWarehouse(Feeds(spark, folder, forces)).timeline
-    with TableStore(spark, output_dir).transaction() as transaction, passing_snapshots(spark) as snapshot:
-        labelled = snapshot(timeline.selectExpr("crime_id", "source_id", "force_name", "generated", "incidents", *LABEL_KINDS))
+    with store_for_single_table(spark, output_dir).transaction() as transaction, passing_snapshots(spark) as snapshot:
+        labelled = snapshot(
+            timeline.selectExpr("crime_id", "source_id", "force_name", "generated", "incidents", *LABEL_KINDS)
+        )
         dictionaries = write_dictionaries(transaction, build_dictionaries(labelled))
         stored = write_dim_crime(transaction, encode_labels(itemise(labelled), dictionaries))
         check_tables({name: transaction.read(name) for name in (DIM_CRIME, *DICTIONARIES.values())}, [DIM_CRIME])
@@ -75,7 +77,7 @@ def fact_crime(
 ) -> DataFrame:
     """Load the incidents inside the known geography and calendar, keyed to their weather and population."""
     facts = DerivedWarehouse(Feeds(spark, folder, forces), Calendar(start, as_of)).facts(itemised=True)
-    with TableStore(spark, output_dir).transaction() as transaction:
+    with store_for_single_table(spark, output_dir).transaction() as transaction:
         stored = transaction.replace(FACT_CRIME, facts.selectExpr(*FACT_COLUMNS, *FACT_PARTITIONING), FACT_PARTITIONING)
         check_tables({FACT_CRIME: stored})
     return stored.drop(*FACT_PARTITIONING)

@@ -6,7 +6,8 @@ WITH entries AS (
                      ELSE coalesce(ruled_id, 2) END AS INTEGER) AS category_id
     FROM (SELECT label_kind, lower(rtrim(label, ' ')) AS label_key FROM label_dictionaries)
     LEFT JOIN ruled_labels USING (label_kind, label_key)
-    LEFT JOIN (SELECT label_kind, label_key, count(*) AS incidents FROM label_uses GROUP BY ALL) USING (label_kind, label_key)
+    LEFT JOIN (SELECT label_kind, label_key, count(*) AS incidents FROM label_uses GROUP BY ALL)
+        USING (label_kind, label_key)
 )
 SELECT label_kind, label_key, category_id,
        CASE WHEN label_kind = 'crime_type' THEN ['Theft', 'Violent', 'Antisocial', 'Other'][category_id]

@@ -17,12 +17,12 @@ from blotter.operators.dictionaries import (
 )
 from blotter.operators.joins import join_lookup
 from blotter.operators.reshape import union_all
-from blotter.plans.warehouse.model import DerivedWarehouse, open_warehouse, read_dictionaries
+from blotter.plans.warehouse.model import DerivedWarehouse, open_warehouse, read_dictionaries, store_for_single_table
 from blotter.plans.warehouse.tables import DICTIONARIES
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
 from blotter.sources.scratch import passing_snapshots
-from blotter.sources.store import TableStore, Transaction
+from blotter.sources.store import Transaction
 
 
 def write_dictionaries(transaction: Transaction, entries: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def label_dictionaries(
     spark: SparkSession, folder: str, output_dir: str | None = None, forces: Sequence[str] = DEFAULT_FORCES
 ) -> DataFrame:
     """Load the dictionaries of crime types, first outcomes and final outcomes over all forces."""
-    with TableStore(spark, output_dir).transaction() as transaction:
+    with store_for_single_table(spark, output_dir).transaction() as transaction:
         return write_dictionaries(transaction, DerivedWarehouse(Feeds(spark, folder, forces)).dictionaries)
 
 
@@ -58,7 +58,7 @@ def dictionary_extend(
 
     ``is_new`` marks the entries that the new force added in this run.
     """
-    store = TableStore(spark, output_dir)
+    store = store_for_single_table(spark, output_dir)
     timeline = DerivedWarehouse(Feeds(spark, folder, (first_force, new_force))).timeline
     versions = []
     with passing_snapshots(spark) as snapshot:

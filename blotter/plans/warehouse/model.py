@@ -199,7 +199,9 @@ class StoredWarehouse(Warehouse):
 
 def read_dictionaries(read: Callable[[str], DataFrame]) -> DataFrame:
     """The three stored dictionaries as one frame of ``label_kind``, ``label_id`` and ``label``."""
-    return union_all(read(table).select(F.lit(kind).alias("label_kind"), "*") for kind, table in tables.DICTIONARIES.items())
+    return union_all(
+        read(table).select(F.lit(kind).alias("label_kind"), "*") for kind, table in tables.DICTIONARIES.items()
+    )
 
 
 def note_settings(transaction: Transaction, warehouse: Warehouse, forces: Sequence[str]) -> None:
@@ -224,6 +226,14 @@ def stored_warehouse(store: TableStore) -> StoredWarehouse | None:
     return StoredWarehouse(lambda name: store.scan(commit.tables[name]), feeds, calendar)
 
 
+def store_for_single_table(spark: SparkSession, output_dir: str | None) -> TableStore:
+    """Where a job may publish one warehouse table by itself: anywhere but in a warehouse, whose keys it could break."""
+    store = TableStore(spark, output_dir)
+    if stored_warehouse(store):
+        raise ValueError(f"{store.folder} holds a warehouse, whose tables are only replaced together.")
+    return store
+
+
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse stored in a folder or, if the folder holds raw tables, the one derived from them."""
     return stored_warehouse(TableStore(spark, folder)) or DerivedWarehouse(Feeds(spark, folder))

@@ -87,4 +87,6 @@ def check_tables(tables: Mapping[str, DataFrame], names: Iterable[str] | None =
     offenders = violations(tables, {name: CONSTRAINTS[name] for name in names or tables})
     broken = offenders.groupBy("constraint").agg(F.sum("row_count"), F.min("value")).collect()
     if broken:
-        raise ConstraintError("; ".join(f"{name} fails for {rows} rows, such as {value}" for name, rows, value in sorted(broken)))
+        raise ConstraintError(
+            "; ".join(f"{name} fails for {rows} rows, such as {value}" for name, rows, value in sorted(broken))
+        )

@@ -31,19 +31,22 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def snapshot(frame: DataFrame, parent: str | None = None) -> DataFrame:
+def _write_and_read(spark: SparkSession, folder: str, frame: DataFrame) -> DataFrame:
+    path = f"{folder}/snapshot-{uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def snapshot(frame: DataFrame) -> DataFrame:
     """Write a frame and read it back, so that several readers share one computation.
 
     Unlike a cache, the copy survives lost executors, prunes columns, and has a known size.
     """
-    spark = frame.sparkSession
-    path = f"{parent or shared_folder(spark)}/snapshot-{uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write_and_read(frame.sparkSession, shared_folder(frame.sparkSession), frame)
 
 
 @contextmanager
 def passing_snapshots(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a ``snapshot`` function whose copies last only until the block ends."""
     with OwnFolder(Location(spark, shared_folder(spark))) as folder:
-        yield partial(snapshot, parent=folder.path)
+        yield partial(_write_and_read, spark, folder.path)

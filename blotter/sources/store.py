@@ -102,7 +102,8 @@ class TableStore:
 
     def has_applied(self, source: str, batch: int = 0) -> bool:
         """Whether a batch of a delivery or stream is already contained in the published tables."""
-        return self.latest().applied.get(source, -1) >= batch
+        applied = self.latest().applied
+        return source in applied and applied[source] >= batch
 
     def superseded_paths(self) -> list[str]:
         """Folders that the latest commit does not need, for a retention job to expire while no job writes."""
@@ -296,7 +297,9 @@ class Transaction:
         self._written[name] = replace(files, folders=[*files.folders, *folders])
         return self.store.scan(replace(files, folders=folders, change_folders=()))
 
-    def _write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> str:
+    def _write(
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
+    ) -> str:
         folder = _new_folder(name)
         writer = frame.write.format(file_format).options(**WRITE_OPTIONS[file_format])
         writer.partitionBy(*partition_by).save(f"{self.store.folder}/{folder}")

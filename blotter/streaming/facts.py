@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.changes import DELETED
@@ -12,6 +11,7 @@ from blotter.operators.incidents import case_files, itemise, surviving_reports
 from blotter.plans.incremental.efficiency import CURRENT_EFFICIENCY, refresh_efficiency
 from blotter.plans.warehouse.model import DerivedWarehouse
 from blotter.session import run_together
+from blotter.sources.feeds import Feeds
 from blotter.sources.scratch import passing_snapshots
 from blotter.sources.store import TableStore, Transaction
 from blotter.streaming.inbox import Inbox
@@ -35,21 +35,21 @@ def _merge_facts(transaction: Transaction, cases: DataFrame, dimensions: Derived
         run_together(spark, [partial(transaction.merge, name, rows, ["crime_id"]) for name, rows in merges.items()])
 
 
-def start_fact_load(inbox: Inbox, store: TableStore, dimensions: DerivedWarehouse) -> StreamingQuery:
-    """Keep ``live_facts`` equal to the facts of all street rows so far; ``dimensions`` supplies the geography.
+def start_fact_load(inbox: Inbox, store: TableStore, folder: str) -> StreamingQuery:
+    """Keep ``live_facts`` equal to the facts of all rows so far; ``folder`` holds the geography, which is fixed.
 
     Spark's state holds the surviving report of each id. A later report takes over only if it sorts
     first, and then replaces or removes the stored fact. Generated ids never change once written.
     """
-    merge = partial(_merge_facts, dimensions=dimensions)
+    merge = partial(_merge_facts, dimensions=DerivedWarehouse(Feeds(inbox.spark, folder)))
     return inbox.start(LIVE_FACTS, case_files(inbox.street()), "update", store, merge)
 
 
-def start_police_efficiency(inbox: Inbox, store: TableStore, dimensions: DerivedWarehouse) -> StreamingQuery:
+def start_police_efficiency(inbox: Inbox, store: TableStore, folder: str) -> StreamingQuery:
     """Keep ``current_efficiency`` equal to the efficiency mart of all rows so far, restating past months as needed.
 
-    A restatement needs what a case counted for before the batch, which Spark's state does not
-    hand out, so the cases are kept in the store, as by the batch refresh.
+    ``folder`` holds the lookups and rules. A restatement needs what a case counted for before the
+    batch, which Spark's state does not hand out, so the cases are kept in the store, as by the batch refresh.
     """
-    merge = partial(refresh_efficiency, source=dimensions, forces=inbox.forces)
+    merge = partial(refresh_efficiency, folder=folder, forces=inbox.forces)
     return inbox.start(CURRENT_EFFICIENCY, inbox.rows(), "append", store, merge)

@@ -24,7 +24,7 @@ _SIGHTINGS = "match_sightings"
 
 
 def start_latest_outcomes(inbox: Inbox, store: TableStore) -> StreamingQuery:
-    """Keep ``live_outcomes`` equal to the final outcomes of all rows so far. A batch upserts only the ids it touched."""
+    """Keep ``live_outcomes`` equal to the final outcomes of all rows so far. A batch upserts only its own ids."""
     return inbox.start(
         LIVE_OUTCOMES,
         final_outcomes(inbox.outcomes()),
@@ -35,7 +35,7 @@ def start_latest_outcomes(inbox: Inbox, store: TableStore) -> StreamingQuery:
 
 
 def _sightings(rows: DataFrame) -> DataFrame:
-    """The distinct months in which each id was reported, and its distinct dated outcomes. A report has a null ``outcome``."""
+    """The distinct dated reports and outcomes of each id. A report has a null ``outcome``."""
     label = F.when(F.col("feed") == OUTCOME, fold(F.coalesce("outcome", F.lit(NO_OUTCOME))))
     dated = rows.select(*OUTCOME_KEY, parse_month("month_text").alias("date_key"), label.alias("outcome"))
     return dated.where("crime_id IS NOT NULL AND date_key IS NOT NULL").distinct()
@@ -46,7 +46,9 @@ def _new_matches(sightings: DataFrame, max_months: int) -> DataFrame:
 
     However many rows an id has, its sightings are bounded by the distinct months and labels.
     """
-    reports = sightings.where("outcome IS NULL").selectExpr(*OUTCOME_KEY, "date_key AS crime_date", "is_new AS new_report")
+    reports = sightings.where("outcome IS NULL").selectExpr(
+        *OUTCOME_KEY, "date_key AS crime_date", "is_new AS new_report"
+    )
     outcomes = sightings.where("outcome IS NOT NULL").withColumnRenamed("date_key", "outcome_date")
     return (
         reports.join(outcomes, list(OUTCOME_KEY))
@@ -58,18 +60,24 @@ def _new_matches(sightings: DataFrame, max_months: int) -> DataFrame:
 
 def merge_matches(transaction: Transaction, rows: DataFrame, max_months: int = 12) -> None:
     """Append the matches that newly delivered rows complete, among themselves or with earlier rows."""
-    with passing_snapshots(rows.sparkSession) as snapshot:
+    spark = transaction.store.spark
+    with passing_snapshots(spark) as snapshot:
         arrived = snapshot(_sightings(rows))
         touched = arrived.withColumn("is_new", F.lit(True))
         if _SIGHTINGS in transaction:
             known = transaction.read_for(_SIGHTINGS, arrived, OUTCOME_KEY).withColumn("is_new", F.lit(False))
-            touched = snapshot(touched.unionByName(known).groupBy(*arrived.columns).agg(F.min("is_new").alias("is_new")))
-        additions = {_SIGHTINGS: touched.where("is_new").drop("is_new"), OUTCOME_MATCHES: _new_matches(touched, max_months)}
-        run_together(rows.sparkSession, [partial(transaction.append, *addition) for addition in additions.items()])
+            touched = snapshot(
+                touched.unionByName(known).groupBy(*arrived.columns).agg(F.min("is_new").alias("is_new"))
+            )
+        additions = {
+            _SIGHTINGS: touched.where("is_new").drop("is_new"),
+            OUTCOME_MATCHES: _new_matches(touched, max_months),
+        }
+        run_together(spark, [partial(transaction.append, *addition) for addition in additions.items()])
 
 
 def start_outcome_match(inbox: Inbox, store: TableStore, max_months: int = 12) -> StreamingQuery:
-    """Append each distinct outcome dated 0 to ``max_months`` after a report of its incident to ``outcome_matches``, once.
+    """Append to ``outcome_matches``, once, each outcome dated 0 to ``max_months`` after a report of its incident.
 
     Either row may come first, however late, so nothing can be forgotten. Spark's own stream join
     would keep every repeated row and send a hot id's rows to one task; the distinct sightings are

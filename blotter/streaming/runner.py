@@ -6,8 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans.incremental.efficiency import CURRENT_EFFICIENCY
-from blotter.plans.warehouse.model import DerivedWarehouse
-from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
 from blotter.sources.store import TableStore
 from blotter.streaming.facts import LIVE_FACTS, start_fact_load, start_police_efficiency
@@ -32,12 +30,11 @@ def follow_inbox(
     and ``folder`` holds the lookups. Without an ``interval`` the job returns the table once it has
     caught up; run again, it carries on from there. With one it runs until it is stopped.
     """
-    dimensions = DerivedWarehouse(Feeds(spark, folder, forces))
     starters = {
-        LIVE_FACTS: partial(start_fact_load, dimensions=dimensions),
+        LIVE_FACTS: partial(start_fact_load, folder=folder),
         LIVE_OUTCOMES: start_latest_outcomes,
         OUTCOME_MATCHES: start_outcome_match,
-        CURRENT_EFFICIENCY: partial(start_police_efficiency, dimensions=dimensions),
+        CURRENT_EFFICIENCY: partial(start_police_efficiency, folder=folder),
         DELIVERY_HEALTH: start_delivery_monitor,
     }
     if table not in starters:

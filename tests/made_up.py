@@ -21,7 +21,9 @@ _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(),
 def write_table(path: Path, name: str, rows: Sequence[tuple]) -> None:
     """Write rows as a Parquet file with the declared schema of the named table."""
     fields = [field.split() for field in schema_of(name).split(",")]
-    columns = {column: pa.array([row[at] for row in rows], _ARROW_TYPES[kind]) for at, (column, kind) in enumerate(fields)}
+    columns = {
+        column: pa.array([row[at] for row in rows], _ARROW_TYPES[kind]) for at, (column, kind) in enumerate(fields)
+    }
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(columns), path)
 
@@ -111,7 +113,21 @@ _POPULATIONS = [
 ]
 _TYPES = [ASB, ASB, "ANTI-SOCIAL BEHAVIOUR  ", f" {ASB}", "Burglary", "burglary ", "Burglary\t", "Assault", "ASSAULT"]
 _TYPES += ["Fraud", "Fraud", "Émeute", "émeute", "None", "", "ｚ", "🙂", None]
-_OUTCOMES = ["Fined", "FINED ", "Cautioned", "cautioned", "Dropped", "Dropped ", "Écroué", "None", "NONE ", "", " ", None, None]
+_OUTCOMES = [
+    "Fined",
+    "FINED ",
+    "Cautioned",
+    "cautioned",
+    "Dropped",
+    "Dropped ",
+    "Écroué",
+    "None",
+    "NONE ",
+    "",
+    " ",
+    None,
+    None,
+]
 _RULES = [
     ("crime_type", "anti-social behaviour ", "Antisocial"),
     ("crime_type", "Assault", "Other"),
@@ -180,7 +196,9 @@ def messy_tables(seed: int = 1, rows: int = 1500) -> Tables:
             report(crime_id(), month(), draw.choice(areas), draw.choice(_TYPES), draw.choice(_OUTCOMES), delivered())
             for _ in range(count)
         ]
-        return with_repeats(varied + [report(None, "2016-06", "A1", ASB, None, delivered()) for _ in range(count // 20)])
+        return with_repeats(
+            varied + [report(None, "2016-06", "A1", ASB, None, delivered()) for _ in range(count // 20)]
+        )
 
     def outcomes(count: int) -> list[tuple]:
         return with_repeats([outcome(crime_id(), month(), draw.choice(_OUTCOMES), delivered()) for _ in range(count)])
@@ -190,7 +208,13 @@ def messy_tables(seed: int = 1, rows: int = 1500) -> Tables:
         for grid in (101, 102, 103, 105, -8, 2**62, 109, 555):
             for period in ("2011-12", *months, "2019-01"):
                 value = round(draw.uniform(low, high), 1)
-                choices = [[f"{value}"], [f"{value}", f" {value}0"], [f"{value}", "3"], [draw.choice(_ODD_READINGS)], []]
+                choices = [
+                    [f"{value}"],
+                    [f"{value}", f" {value}0"],
+                    [f"{value}", "3"],
+                    [draw.choice(_ODD_READINGS)],
+                    [],
+                ]
                 readings = draw.choices(choices, [80, 8, 3, 6, 3])[0]
                 table += [(period + draw.choice(["", "-01", "-01 00:00"]), grid, reading) for reading in readings]
         return table

@@ -60,7 +60,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     """The same column names, types and rows as a DuckDB query over the folder's tables."""
     connection = connect(folder)
-    columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind, *_ in connection.execute(f"DESCRIBE {sql}").fetchall()]
+    columns = [
+        (name, _SPARK_TYPES.get(kind, kind)) for name, kind, *_ in connection.execute(f"DESCRIBE {sql}").fetchall()
+    ]
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
     assert_rows(frame, connection.execute(sql).fetchall())
 

@@ -109,16 +109,24 @@ def test_a_spell_lasts_until_the_outcome_changes(town):
 
 
 def test_unusable_weather_rows_are_quarantined(spark, town, tmp_path):
-    source = town(weather_temp=[("June", 100, "1"), ("2016-06", None, "1"), ("2016-06", 100, "12,5"), ("2016-06", 100, "2")])
+    source = town(
+        weather_temp=[("June", 100, "1"), ("2016-06", None, "1"), ("2016-06", 100, "12,5"), ("2016-06", 100, "2")]
+    )
     weather_series(spark, source.feeds.folder, str(tmp_path))
     assert_rows(
         TableStore(spark, tmp_path).read("quarantined_readings").select("period_text", "reading", "reason"),
-        [("June", "1", "unreadable_month"), ("2016-06", "1", "missing_grid"), ("2016-06", "12,5", "unreadable_reading")],
+        [
+            ("June", "1", "unreadable_month"),
+            ("2016-06", "1", "missing_grid"),
+            ("2016-06", "12,5", "unreadable_reading"),
+        ],
     )
 
 
 def test_an_id_that_would_multiply_is_found_and_can_be_looked_up(spark, town):
-    folder = town(city_street=[report("a"), report("b"), report(None), report(None)], city_outcome=[outcome("a")] * 3).feeds.folder
+    folder = town(
+        city_street=[report("a"), report("b"), report(None), report(None)], city_outcome=[outcome("a")] * 3
+    ).feeds.folder
     assert_rows(join_fanout_audit(spark, folder).select("crime_id", "joined_count"), [("a", 3), (None, 0)])
     assert_rows(incident_lookup(spark, folder, "b").select("crime_id", "feed"), [("b", "street")])
     assert incident_lookup(spark, folder).count() == 4

@@ -16,8 +16,12 @@ def test_the_help_lists_every_job():
 
 def test_options_are_read_as_the_jobs_parameters_are_typed():
     parse = build_parser().parse_args
-    backtest = parse(["forecast_backtest", "raw", "--base-month", "201501", "--coefficient", "0.5", "--weights", '{"Theft": 1}'])
-    assert (backtest.base_month, backtest.target_month, backtest.coefficient, backtest.weights) == (201501, 201607, 0.5, {"Theft": 1})
+    backtest = parse(
+        ["forecast_backtest", "raw", "--base-month", "201501", "--coefficient", "0.5", "--weights", '{"Theft": 1}']
+    )
+    assert (
+        backtest.base_month, backtest.target_month, backtest.coefficient, backtest.weights
+    ) == (201501, 201607, 0.5, {"Theft": 1})
     build = parse(["build_warehouse", "raw", "--forces", "river", "city", "--as-of", "2017-01-31"])
     assert (build.forces, build.as_of, build.output_dir) == (["river", "city"], date(2017, 1, 31), None)
     with pytest.raises(SystemExit):
@@ -25,7 +29,8 @@ def test_options_are_read_as_the_jobs_parameters_are_typed():
 
 
 def test_a_job_publishes_shows_and_saves_its_result(spark, messy, tmp_path, capsys):
-    main(["dim_date", messy, "--as-of", "2012-03-15", "--output-dir", str(tmp_path / "tables"), "--save", str(tmp_path / "result")])
+    folders = ["--output-dir", str(tmp_path / "tables"), "--save", str(tmp_path / "result")]
+    main(["dim_date", messy, "--as-of", "2012-03-15", *folders])
     assert "201203" in capsys.readouterr().out
     assert TableStore(spark, tmp_path / "tables").read("dim_date").count() == 3
     assert spark.read.parquet(str(tmp_path / "result")).count() == 3

@@ -17,7 +17,13 @@ LABELS = "crime_type string, first_outcome string, final_outcome string"
 
 @pytest.mark.parametrize(
     ("as_of", "months"),
-    [(date(2018, 12, 15), 84), (date(2012, 3, 1), 2), (date(2012, 3, 2), 3), (date(2012, 1, 1), 1), (date(1999, 1, 1), 1)],
+    [
+        (date(2018, 12, 15), 84),
+        (date(2012, 3, 1), 2),
+        (date(2012, 3, 2), 3),
+        (date(2012, 1, 1), 1),
+        (date(1999, 1, 1), 1),
+    ],
 )
 def test_the_calendar_ends_before_its_as_of_date_but_always_has_its_start(spark, as_of, months):
     calendar = Calendar(date(2012, 1, 1), as_of)
@@ -26,7 +32,14 @@ def test_the_calendar_ends_before_its_as_of_date_but_always_has_its_start(spark,
 
 
 def test_an_area_belongs_to_the_borough_left_when_its_suffix_is_deleted(town):
-    names = ["North Vale 001A", "NORTH VALE  001A", "North Vale 001A 001A", " North Vale 001A", "North Vale", "Else 002B"]
+    names = [
+        "North Vale 001A",
+        "NORTH VALE  001A",
+        "North Vale 001A 001A",
+        " North Vale 001A",
+        "North Vale",
+        "Else 002B",
+    ]
     source = town(
         boroughs=[(9, "north vale ", 100), (7, "North Vale", 100)],
         area_lookup=[(str(number), name) for number, name in enumerate([*names, None])],
@@ -36,7 +49,9 @@ def test_an_area_belongs_to_the_borough_left_when_its_suffix_is_deleted(town):
 
 def test_conflicting_populations_are_reported_instead_of_loaded(spark, town, tmp_path):
     source = town(borough_pop=[(" North Vale ", 1000, None, 0, 5, 8), ("NORTH VALE", 1000, None, -1, 6, None)])
-    assert_rows(dim_population(spark, source.feeds.folder, str(tmp_path)), [(20127, 2012, 7, 1000), (20167, 2016, 7, 8)])
+    assert_rows(
+        dim_population(spark, source.feeds.folder, str(tmp_path)), [(20127, 2012, 7, 1000), (20167, 2016, 7, 8)]
+    )
     assert_rows(TableStore(spark, tmp_path).read("population_conflicts"), [(2015, 7, 5, 6)])
 
 
@@ -61,14 +76,18 @@ def test_dictionary_ids_follow_the_folded_labels_and_never_change(spark):
 
 def test_an_unknown_type_drops_an_incident_and_an_unknown_outcome_is_zero(spark):
     dictionaries = build_dictionaries(spark.createDataFrame([("Theft", "Fined", "Fined")], LABELS))
-    timeline = spark.createDataFrame([("THEFT ", "fined", "Jailed"), ("Fraud", "Fined", "Fined"), (None, "", "")], LABELS)
+    timeline = spark.createDataFrame(
+        [("THEFT ", "fined", "Jailed"), ("Fraud", "Fined", "Fined"), (None, "", "")], LABELS
+    )
     assert_rows(encode_labels(timeline, dictionaries).drop(*timeline.columns), [(1, 1, 0)])
 
 
 def test_the_audit_finds_every_planted_fault(spark):
     tables = {
         "parent": spark.createDataFrame([(1,), (1,), (2,)], "id int"),
-        "child": spark.createDataFrame([("a", 1, 1), ("a", 2, None), ("b", 1, 3), ("b", 1, 3), (None, 1, 2)], "x string, y int, id int"),
+        "child": spark.createDataFrame(
+            [("a", 1, 1), ("a", 2, None), ("b", 1, 3), ("b", 1, 3), (None, 1, 2)], "x string, y int, id int"
+        ),
     }
     found = violations(tables, {"child": Constraints(["x", "y"], ["id"], [ForeignKey("id", "parent", "id")])})
     assert_rows(

@@ -51,24 +51,36 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
     rows = [(text, None, text) for text in texts] * 2
     schema = "first string, number bigint, last string"
     write_csv(spark.createDataFrame(rows, schema), str(tmp_path / "texts"))
-    assert_rows(read_csv(spark, str(tmp_path / "texts"), schema), [(text or None, None, text or None) for text, _, _ in rows])
+    assert_rows(
+        read_csv(spark, str(tmp_path / "texts"), schema), [(text or None, None, text or None) for text, _, _ in rows]
+    )
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_staged_tables_equal_the_delivered_ones_and_a_rerun_replaces_them(spark, tmp_path, line_end):
-    tables = small_town(city_street=[("a", " 2016-06 ", None, "NULL", "c:\\", 'said "no",\r\nthen\nleft\r', DELIVERED)] * 2)
+    tables = small_town(
+        city_street=[("a", " 2016-06 ", None, "NULL", "c:\\", 'said "no",\r\nthen\nleft\r', DELIVERED)] * 2
+    )
     folder, staging = deliver(tmp_path / "in", tables, line_end), str(tmp_path / "staging")
     for _ in range(2):
         counts = stage_feeds(spark, folder, staging, crlf=line_end == "\r\n")
     for name in ("city_street", "borough_pop", "label_rules", "metro_outcome"):
         assert_rows(Feeds(spark, staging).table(name), tables.get(name, []))
-    of_street = counts.where("table_name = 'city_street' AND column_name IN ('crime_month', 'lsoa_code', 'delivered_on')")
-    assert_rows(of_street.drop("table_name"), [("crime_month", 2, 0, 18), ("lsoa_code", 2, 2, 0), ("delivered_on", 2, 0, None)])
+    of_street = counts.where(
+        "table_name = 'city_street' AND column_name IN ('crime_month', 'lsoa_code', 'delivered_on')"
+    )
+    assert_rows(
+        of_street.drop("table_name"), [("crime_month", 2, 0, 18), ("lsoa_code", 2, 2, 0), ("delivered_on", 2, 0, None)]
+    )
 
 
 @pytest.mark.parametrize(
     "text",
-    ["borough_id,grid_id,borough_name\n1,2,3\n", "borough_id,borough_name,grid_id\nseven,Vale,1\n", "borough_id,borough_name,grid_id\n7,Vale\n"],
+    [
+        "borough_id,grid_id,borough_name\n1,2,3\n",
+        "borough_id,borough_name,grid_id\nseven,Vale,1\n",
+        "borough_id,borough_name,grid_id\n7,Vale\n",
+    ],
     ids=["swapped header", "text for a number", "short record"],
 )
 def test_a_file_that_does_not_fit_its_schema_fails_the_whole_import(spark, tmp_path, text):
@@ -81,7 +93,18 @@ def test_a_file_that_does_not_fit_its_schema_fails_the_whole_import(spark, tmp_p
 
 def test_lines_are_parsed_as_a_strict_reader_would(spark):
     draw = random.Random(3)
-    fields = ["", "a", '""', '"a,b"', '"a""b"', '""""', " é\\", "\r", "\n", '"\n"'] * 5 + ['"', 'a"', '"a"b', '"""', ","]
+    fields = [
+        "",
+        "a",
+        '""',
+        '"a,b"',
+        '"a""b"',
+        '""""',
+        " é\\",
+        "\r",
+        "\n",
+        '"\n"',
+    ] * 5 + ['"', 'a"', '"a"b', '"""', ","]
     lines = [",".join(draw.choices(fields, k=draw.choice([5, 6, 6, 6, 6, 7]))) for _ in range(3000)]
     numbered = list(enumerate(lines, start=2))
     parsed = parse_street_lines(spark.createDataFrame(numbered, "line_no bigint, line_text string"))
@@ -96,4 +119,7 @@ def test_lines_are_parsed_as_a_strict_reader_would(spark):
 def test_a_quarantined_line_keeps_its_place_and_raw_text(spark, messy, tmp_path):
     stage_street_csv(spark, messy, str(tmp_path))
     lines = Feeds(spark, messy).table("street_lines").where("line_no > 1").collect()
-    assert_rows(TableStore(spark, tmp_path).read("quarantined_lines"), [line for line in lines if not split_record(line.line_text)])
+    assert_rows(
+        TableStore(spark, tmp_path).read("quarantined_lines"),
+        [line for line in lines if not split_record(line.line_text)],
+    )

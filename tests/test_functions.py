@@ -55,11 +55,14 @@ def test_composite_keys_are_unpadded_and_null_when_too_large(spark):
 
 def test_digests_tell_nulls_empty_text_and_shifted_separators_apart(spark):
     rows = [(None, ""), ("", None), ("", ""), (None, None), ("a|1:b", None), ("a", "b"), ("a|", "b"), ("a", "|b")]
-    assert spark.createDataFrame(rows, "a string, b string").select(content_digest("a", "b")).distinct().count() == len(rows)
+    digests = spark.createDataFrame(rows, "a string, b string").select(content_digest("a", "b"))
+    assert digests.distinct().count() == len(rows)
 
 
 def test_division_by_zero_gives_null(spark):
-    check(spark, "a double, b double", relative_change("a", "b"), {(3.0, 2.0): 0.5, (1.0, -2.0): -1.5, (1.0, 0.0): None})
+    check(
+        spark, "a double, b double", relative_change("a", "b"), {(3.0, 2.0): 0.5, (1.0, -2.0): -1.5, (1.0, 0.0): None}
+    )
     check(spark, "a int, b int", per_thousand("a", "b"), {(9, 3000): 3.0, (1, 0): None})
 
 

@@ -1,24 +1,31 @@
 """Merging deliveries: corrections, replays and failures."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 import pytest
 
 from blotter.plans.incremental.deliveries import Delivery, apply_once
-from blotter.plans.incremental.efficiency import CURRENT_EFFICIENCY, RESTATEMENTS, efficiency_mart_refresh, refresh_efficiency
+from blotter.plans.incremental.efficiency import (
+    CURRENT_EFFICIENCY,
+    RESTATEMENTS,
+    efficiency_mart_refresh,
+    refresh_efficiency,
+)
 from blotter.plans.incremental.outcomes import CURRENT_OUTCOMES, late_outcome_merge
-from blotter.plans.incremental.timeline import CURRENT_TIMELINE, merge_timeline
+from blotter.plans.incremental.timeline import CURRENT_TIMELINE, delivery_merge, merge_timeline
 from blotter.plans.specs import spec_sql
 from blotter.sources.schemas import DEFAULT_FORCES, feed_tables
 from blotter.sources.store import TableStore
-from tests.made_up import ASB, messy_tables, outcome, report, write_tables
+from tests.made_up import ASB, DELIVERED, messy_tables, outcome, report, write_tables
 from tests.support import assert_matches_sql, assert_rows, rows_of, sql_rows
 
 
 def test_a_delivery_adds_corrects_and_removes_incidents_exactly_once(spark, town, tmp_path):
     idless = report(None, crime_type=ASB)
-    first = town(metro_street=[report("moved"), report("removed"), report("kept"), idless], metro_outcome=[outcome("early")])
+    first = town(
+        metro_street=[report("moved"), report("removed"), report("kept"), idless], metro_outcome=[outcome("early")]
+    )
     second = town(
         city_street=[report("moved", area="S1")],
         metro_street=[report("removed", "2016-01", None), report("kept", "2016-09"), report("early"), idless, idless],
@@ -34,7 +41,9 @@ def test_a_delivery_adds_corrects_and_removes_incidents_exactly_once(spark, town
     with pytest.raises(OSError):
         apply_once(store, Delivery("second", second.feeds.rows()), merge_and_fail)
     assert_rows(store.read(CURRENT_TIMELINE), before)
-    assert [apply_once(store, Delivery("second", second.feeds.rows()), merge_timeline) for _ in range(2)] == [True, False]
+    assert [
+        apply_once(store, Delivery("second", second.feeds.rows()), merge_timeline) for _ in range(2)
+    ] == [True, False]
     after = store.read(CURRENT_TIMELINE)
     assert_rows(
         after.select("source_id", "crime_date", "lsoa_code", "final_outcome"),
@@ -45,6 +54,22 @@ def test_a_delivery_adds_corrects_and_removes_incidents_exactly_once(spark, town
     assert len(generated) == 3 and {row[0] for row in before if row[1] is None} < generated
 
 
+def test_later_runs_take_in_only_what_is_new_whatever_their_cutoffs(spark, town, tmp_path):
+    days = [date(2016, 8, 1), date(2016, 8, 2), date(2016, 9, 1)]
+    street = [report(None, crime_type=ASB, delivered=day) for day in days]
+    runs = [([], [], 0), (street[:1], [], 1), (street, days, 3), (street, days[1:2], 3)]
+    for rows, cutoffs, incidents in runs:
+        folder = town(city_street=rows).feeds.folder
+        assert delivery_merge(spark, folder, str(tmp_path), cutoffs=cutoffs).count() == incidents
+
+
+@pytest.mark.parametrize(("cutoff", "changes"), [(DELIVERED, 1), (DELIVERED + timedelta(days=1), 0)])
+def test_only_rows_from_the_cutoff_on_count_as_changes(spark, town, cutoff, changes):
+    folder = town(city_street=[report("a")], city_outcome=[outcome("a")]).feeds.folder
+    assert late_outcome_merge(spark, folder, cutoff=cutoff).count() == changes
+    assert efficiency_mart_refresh(spark, folder, cutoff=cutoff).count() == changes
+
+
 def test_merged_outcomes_equal_those_of_the_whole_feeds_however_often_they_are_merged(spark, messy, tmp_path):
     changes = rows_of(late_outcome_merge(spark, messy, str(tmp_path)))
     assert_rows(late_outcome_merge(spark, messy, str(tmp_path)), changes)
@@ -61,7 +86,12 @@ def test_a_refresh_lists_the_difference_between_two_full_computations(spark, mes
     )
     absent = (None, None, None)
     expected = [
-        (*key, "insert" if key not in old else "delete" if key not in new else "update", *old.get(key, absent), *new.get(key, absent))
+        (
+            *key,
+            "insert" if key not in old else "delete" if key not in new else "update",
+            *old.get(key, absent),
+            *new.get(key, absent),
+        )
         for key in old.keys() | new.keys()
         if old.get(key) != new.get(key)
     ]
@@ -83,7 +113,10 @@ def test_a_changed_rule_restates_cases_that_the_delivery_does_not_touch(spark, t
     }
     store = TableStore(spark, tmp_path)
     for name, source in deliveries.items():
-        apply_once(store, Delivery(name, source.feeds.rows()), partial(refresh_efficiency, source=source))
+        apply_once(store, Delivery(name, source.feeds.rows()), partial(refresh_efficiency, folder=source.feeds.folder))
     assert_rows(
-        store.read(RESTATEMENTS).drop("borough_name", "year"), [(6, "update", 1, 0, 1, 1, 1, 0), (7, "insert", None, None, None, 1, 0, 0)]
+        store.read(RESTATEMENTS).drop("borough_name", "year"), [
+            (6, "update", 1, 0, 1, 1, 1, 0),
+            (7, "insert", None, None, None, 1, 0, 0),
+        ]
     )

@@ -22,7 +22,9 @@ PROFILE = (
 
 def reports(month, theft, violent, antisocial, other):
     counts = {"Burglary": theft, "Assault": violent, ASB: antisocial, "Fraud": other}
-    return [report(f"{month} {label} {n}", month, crime_type=label) for label, count in counts.items() for n in range(count)]
+    return [
+        report(f"{month} {label} {n}", month, crime_type=label) for label, count in counts.items() for n in range(count)
+    ]
 
 
 def theft_changes(changes):
@@ -49,7 +51,9 @@ def test_january_follows_december(spark):
 
 
 def test_a_baseline_stands_in_for_a_missing_or_zero_month_but_not_for_a_null(spark):
-    profile = spark.createDataFrame([(month, *[mean] * 7) for month, mean in [(2, 0.0), (5, 3.0), (6, None), (7, 1.0)]], PROFILE)
+    profile = spark.createDataFrame(
+        [(month, *[mean] * 7) for month, mean in [(2, 0.0), (5, 3.0), (6, None), (7, 1.0)]], PROFILE
+    )
     changes = changes_from_baselines(profile, {**FIXED_BASELINES, "Theft": 2.0})
     assert theft_changes(changes) == {2: -1.0, 5: 0.5, 6: None, 7: None}
 
@@ -86,5 +90,7 @@ def test_a_dry_base_month_gives_no_forecast(town):
         weather_rain=[("2016-06", 100, "0"), ("2016-07", 100, "40")],
     )
     panel = snapshot(source.category_panel())
-    assert_rows(count_changes(with_forecast(pair_months(panel, 201606, 201607))), [("North Vale", None, None, None, None)])
+    assert_rows(
+        count_changes(with_forecast(pair_months(panel, 201606, 201607))), [("North Vale", None, None, None, None)]
+    )
     assert backtest_cases(panel).isEmpty()

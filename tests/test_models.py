@@ -12,7 +12,7 @@ from blotter.operators.categories import CRIME_CATEGORIES
 from blotter.plans.models.area_clusters import SHARES, area_crime_clusters, cluster_areas
 from blotter.plans.models.count_forecast import COUNT_MODEL, forecast_counts, learned_count_forecast
 from blotter.plans.models.outcome_chains import ending_chances, outcome_chain_endings
-from blotter.plans.models.penalties import penalty_propensity
+from blotter.plans.models.penalties import penalty_propensity, train_penalty_model
 from blotter.plans.models.seasonal_factors import fit_factors, seasonal_factor_fit
 from blotter.plans.models.weather_effects import regress_rates, weather_rate_regression
 from blotter.plans.specs import spec_sql
@@ -65,7 +65,9 @@ def chain_endings_solve_the_linear_system(spark, folder):
         else:
             moves[labels.index(label), labels.index(following)] += 1 / counts[label]
     chances = np.linalg.solve(np.eye(len(labels)) - moves, stops)
-    assert_rows(outcome_chain_endings(spark, folder), [(label, counts[label], *row) for label, row in zip(labels, chances)])
+    assert_rows(
+        outcome_chain_endings(spark, folder), [(label, counts[label], *row) for label, row in zip(labels, chances)]
+    )
 
 
 def count_forecast_beats_the_month_before(spark, folder):
@@ -73,7 +75,13 @@ def count_forecast_beats_the_month_before(spark, folder):
     counts = facts.groupby(["borough_name", "category", "crime_date"]).size().to_dict()
     months = [201512, *range(201601, 201613)]
     expected = [
-        (borough, category, month, counts.get((borough, category, month), 0), counts.get((borough, category, before), 0))
+        (
+            borough,
+            category,
+            month,
+            counts.get((borough, category, month), 0),
+            counts.get((borough, category, before), 0),
+        )
         for borough in set(facts.borough_name[facts.crime_date < 201601])
         for category in CRIME_CATEGORIES
         for before, month in zip(months, months[1:])
@@ -82,7 +90,9 @@ def count_forecast_beats_the_month_before(spark, folder):
     assert_rows([row[:5] for row in rows], expected)
     assert all(0 <= row.predicted < float("inf") for row in rows)
     if (facts.crime_date < 201601).sum() >= 1000:
-        assert sum((row.predicted - row.actual) ** 2 for row in rows) <= 0.9 * sum((row.previous - row.actual) ** 2 for row in rows)
+        assert sum(
+            (row.predicted - row.actual) ** 2 for row in rows
+        ) <= 0.9 * sum((row.previous - row.actual) ** 2 for row in rows)
 
 
 def penalty_model_is_no_worse_than_type_shares(spark, folder):
@@ -90,16 +100,23 @@ def penalty_model_is_no_worse_than_type_shares(spark, folder):
     cases["penalised"] = cases.deciding_category == "Penalty Issued"
     training, testing = cases[cases.crime_date < 201601], cases[cases.crime_date >= 201601]
     rows = penalty_propensity(spark, folder).collect()
-    assert_rows([row[:4] for row in rows], testing[["source_id", "crime_date", "borough_name", "penalised"]].itertuples(index=False))
+    assert_rows(
+        [row[:4] for row in rows],
+        testing[["source_id", "crime_date", "borough_name", "penalised"]].itertuples(index=False),
+    )
     assert all(0 <= row.probability <= 1 for row in rows)
     if min(len(training), len(testing)) >= 1000:
         baseline = testing.type_key.map(training.groupby("type_key").penalised.mean()).fillna(training.penalised.mean())
-        assert np.mean([(row.probability - row.penalised) ** 2 for row in rows]) <= 1.02 * np.mean((baseline - testing.penalised) ** 2)
+        assert np.mean(
+            [(row.probability - row.penalised) ** 2 for row in rows]
+        ) <= 1.02 * np.mean((baseline - testing.penalised) ** 2)
 
 
 def clusters_are_tight_and_stable(spark, folder):
     facts = exact(folder, "categorised_facts")
-    areas = pd.DataFrame(area_crime_clusters(spark, folder).collect(), columns=["lsoa_code", "facts", *SHARES, "cluster_id"])
+    areas = pd.DataFrame(
+        area_crime_clusters(spark, folder).collect(), columns=["lsoa_code", "facts", *SHARES, "cluster_id"]
+    )
     expected = [
         (code, len(rows), *((rows.category == category).mean() for category in CRIME_CATEGORIES))
         for code, rows in facts.groupby("lsoa_code")
@@ -137,10 +154,18 @@ def test_model(checked, check, tables):
     checked[check, tables].result()
 
 
-@pytest.mark.parametrize("sun_hours", ["0.1 * temp + 0.3 * rainfall + id % 2", "0.7 + id % 2"], ids=["dependent", "constant"])
+@pytest.mark.parametrize(
+    "sun_hours", ["0.1 * temp + 0.3 * rainfall + id % 2", "0.7 + id % 2"], ids=["dependent", "constant"]
+)
 def test_slopes_are_null_when_the_weather_does_not_determine_them(spark, sun_hours):
     rates = [f"sqrt(id) AS {category.lower()}_rate" for category in CRIME_CATEGORIES]
-    trend = spark.range(40).selectExpr("string(id % 2) AS borough_name", "sin(id) AS temp", "cos(3 * id) AS rainfall", f"double({sun_hours}) AS sun_hours", *rates)
+    trend = spark.range(40).selectExpr(
+        "string(id % 2) AS borough_name",
+        "sin(id) AS temp",
+        "cos(3 * id) AS rainfall",
+        f"double({sun_hours}) AS sun_hours",
+        *rates,
+    )
     assert_rows(regress_rates(trend), [(category, 40, None, None, None, None) for category in CRIME_CATEGORIES])
 
 
@@ -152,7 +177,11 @@ def test_slopes_are_null_when_the_weather_does_not_determine_them(spark, sun_hou
         [("a", 2012, 1, 5, 100), ("b", 2013, 2, 900, 7)],
         [("a", 2012, 1, 1, 9), ("a", 2012, 2, 7, 9), ("b", 2012, 1, 4, 8), ("b", 2012, 2, 2, 8), ("c", 2013, 3, 6, 5)],
         [(str(link), 2012, link + step, 1 + (7 * link + step) % 5, 100) for link in range(1, 11) for step in range(3)],
-        [(borough, 2012, month, 10**9 if borough + str(month) == "a1" else month, 50) for borough in "abc" for month in (1, 2, 3)],
+        [
+            (borough, 2012, month, 10**9 if borough + str(month) == "a1" else month, 50)
+            for borough in "abc"
+            for month in (1, 2, 3)
+        ],
     ],
     ids=["one cell", "flat", "no overlap", "two islands", "long chain", "one flooded cell"],
 )
@@ -197,12 +226,16 @@ def test_a_forecast_ignores_the_future_and_is_not_thrown_by_a_bulk_delivery(spar
         for category in CRIME_CATEGORIES
         for month in months
     ]
-    series = spark.createDataFrame(rows, "borough_name string, grid_id bigint, date_key int, all_facts bigint, category string, facts bigint")
+    series = spark.createDataFrame(
+        rows, "borough_name string, grid_id bigint, date_key int, all_facts bigint, category string, facts bigint"
+    )
     altered = series.withColumn("facts", F.expr("IF(date_key >= 201607, facts * 9, facts)"))
     store, weather = TableStore(spark), town().weather
     forecast, other = (forecast_counts(counts, weather, store, 201601) for counts in (series, altered))
     assert_rows(*(rows.where("date_key <= 201607").drop("actual") for rows in (forecast, other)))
-    error, naive_error = forecast.selectExpr("sum(pow(predicted - actual, 2))", "sum(pow(previous - actual, 2))").first()
+    error, naive_error = forecast.selectExpr(
+        "sum(pow(predicted - actual, 2))", "sum(pow(previous - actual, 2))"
+    ).first()
     assert error <= 0.9 * naive_error and COUNT_MODEL in store
 
 
@@ -213,6 +246,18 @@ def test_penalty_chances_ignore_the_scored_outcomes_and_cover_unseen_types(spark
     assert_rows(chances.select("source_id", "probability"), [("fined", 0.25), ("open", 0.25), ("unseen", 0.25)])
 
 
+def test_a_borough_effect_counts_only_if_it_holds_from_year_to_year(spark):
+    def factors(is_strict):
+        columns = ["'theft' AS type_key", "'1' AS month", "string(id % 2) AS borough_name", "id DIV 2 % 2 AS year"]
+        cases = spark.range(4000).selectExpr(*columns, f"id DIV 4 % 10 < IF({is_strict}, 4, 2) AS penalised")
+        return {row.level: row.value for row in train_penalty_model(cases).where("factor = 'borough_name'").collect()}
+
+    lasting = factors("borough_name = '1'")
+    assert lasting["0"] < 0.7 and lasting["1"] > 1.4
+    reversing = factors("borough_name = '1' AND year = 0 OR borough_name = '0' AND year = 1 AND id < 2000")
+    assert reversing == {"0": 1, "1": 1}
+
+
 @pytest.mark.parametrize("mixes", [1, 3, 4, 5])
 def test_few_distinct_mixes_still_fill_as_many_groups_as_they_can(spark, mixes):
     theft = F.col("id") % mixes / mixes

@@ -26,7 +26,9 @@ def test_readers_see_a_transaction_whole_or_not_at_all(spark, store):
         assert (transaction.read("numbers").count(), store.read("numbers").count()) == (5, 2)
         raise RuntimeError
     reopened = TableStore(spark, store.folder)
-    assert (reopened.read("numbers").count(), "others" in reopened, reopened.has_applied("delivery")) == (2, False, False)
+    assert (
+        reopened.read("numbers").count(), "others" in reopened, reopened.has_applied("delivery")
+    ) == (2, False, False)
     store.publish("numbers", spark.range(3))
     assert (reopened.read("numbers").count(), before.count()) == (3, 2)
     assert len(store.superseded_paths()) == 3 and not set(store.superseded_paths()) & set(store.paths("numbers"))
@@ -52,14 +54,20 @@ def test_appended_rows_are_conformed_to_the_declared_schema(spark, store):
         transaction.create("table", spark.createDataFrame([], "month int, amount bigint").schema, ["month"])
         assert transaction.read("table").isEmpty()
         for month in (1, 2):
-            transaction.append("table", spark.createDataFrame([("extra", 5, month)], "other string, amount int, month int"))
+            transaction.append(
+                "table", spark.createDataFrame([("extra", 5, month)], "other string, amount int, month int")
+            )
     assert store.read("table").dtypes == [("month", "int"), ("amount", "bigint")]
     assert_rows(store.read("table"), [(1, 5), (2, 5)])
 
 
 def test_a_split_also_publishes_the_tables_that_get_no_rows(spark, store):
     with store.transaction() as transaction:
-        transaction.split(spark.range(3), F.when(F.col("id") < 2, "low").otherwise("high"), dict.fromkeys(["low", "high", "none"], ["id"]))
+        transaction.split(
+            spark.range(3),
+            F.when(F.col("id") < 2, "low").otherwise("high"),
+            dict.fromkeys(["low", "high", "none"], ["id"]),
+        )
     assert [store.read(name).count() for name in ("low", "high", "none")] == [2, 1, 0]
 
 
@@ -70,7 +78,9 @@ def test_merges_insert_update_delete_and_are_compacted(spark, store, monkeypatch
     for batch in batches:
         changes = [(key, value, value is None) for key, value in batch.items()]
         with store.transaction() as transaction:
-            transaction.merge("table", spark.createDataFrame(changes, "key string, value int, _deleted boolean"), ["key"])
+            transaction.merge(
+                "table", spark.createDataFrame(changes, "key string, value int, _deleted boolean"), ["key"]
+            )
         expected = {key: value for key, value in {**expected, **batch}.items() if value is not None}
         assert_rows(store.read("table"), expected.items())
     assert len(store.latest().tables["table"].change_folders) == 1

@@ -23,7 +23,9 @@ def every_match(folder):
     reported = defaultdict(set)
     for *case, month in sql_rows(folder, f"SELECT force_name, crime_id, crime_date FROM ({spec_sql('street_rows')})"):
         reported[tuple(case)].add(month)
-    outcomes = sql_rows(folder, f"SELECT force_name, crime_id, outcome_date, outcome_type FROM ({spec_sql('outcome_rows')})")
+    outcomes = sql_rows(
+        folder, f"SELECT force_name, crime_id, outcome_date, outcome_type FROM ({spec_sql('outcome_rows')})"
+    )
     return {
         (force, crime_id, start, end, "none" if label is None else label.rstrip(" ").lower(), months_apart(start, end))
         for force, crime_id, end, label in outcomes
@@ -35,12 +37,14 @@ def every_match(folder):
 def every_delivery(folder):
     deliveries = defaultdict(list)
     for feed, month in (("street_rows", "crime_date"), ("outcome_rows", "outcome_date")):
-        for table, day, crime_id, key in sql_rows(folder, f"SELECT table_name, delivered_on, crime_id, {month} FROM ({spec_sql(feed)})"):
+        for table, day, crime_id, key in sql_rows(
+            folder, f"SELECT table_name, delivered_on, crime_id, {month} FROM ({spec_sql(feed)})"
+        ):
             deliveries[table, day].append((crime_id, key and months_apart(key, day.year * 100 + day.month)))
     for delivery, rows in deliveries.items():
         lags = [lag for _, lag in rows if lag is not None]
-        null_ids = sum(crime_id is None for crime_id, _ in rows)
-        yield *delivery, len(rows), null_ids, len(rows) - len(lags), sum(lag > 1 for lag in lags), max(lags, default=None)
+        null_ids, late = sum(crime_id is None for crime_id, _ in rows), sum(lag > 1 for lag in lags)
+        yield *delivery, len(rows), null_ids, len(rows) - len(lags), late, max(lags, default=None)
 
 
 EXPECTED = {
@@ -80,11 +84,16 @@ def followed(request, spark, messy, tmp_path_factory):
         if crash:
             raise OSError(f"crashed {crash} the commit")
 
-    tables = [case["table"] for case in selected_parameters(request, "test_a_stream_equals_its_batch_job_after_every_restart")]
+    tables = [
+        case["table"] for case in selected_parameters(request, "test_a_stream_equals_its_batch_job_after_every_restart")
+    ]
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(TableStore, "write_commit", unreliable_commit)
         yield from run_ahead(
-            {table: partial(follow_through_crashes, spark, messy, table, tmp_path_factory.mktemp(table), crashes) for table in tables}
+            {
+                table: partial(follow_through_crashes, spark, messy, table, tmp_path_factory.mktemp(table), crashes)
+                for table in tables
+            }
         )
 
 
@@ -97,7 +106,9 @@ def test_one_run_can_take_several_batches_and_leaves_the_session_as_it_was(spark
     rows, settings = messy_tables()["metro_outcome"], spark.conf.getAll
     for half in (0, 1):
         write_table(tmp_path / "inbox" / "metro_outcome" / f"{half}.parquet", "metro_outcome", rows[half::2])
-    result = follow_inbox(spark, messy, str(tmp_path / "inbox"), str(tmp_path / "tables"), "live_outcomes", files_per_batch=1)
+    result = follow_inbox(
+        spark, messy, str(tmp_path / "inbox"), str(tmp_path / "tables"), "live_outcomes", files_per_batch=1
+    )
     assert_rows(result, [row for row in EXPECTED["live_outcomes"](messy) if row[0] == "metro"])
     assert TableStore(spark, tmp_path / "tables").latest().number == 2
     assert spark.conf.getAll == settings

@@ -49,7 +49,9 @@ def stored_reports(request, spark, messy, messy_warehouse):
     def compare(name):
         assert_matches_sql(JOBS[name](spark, messy_warehouse), messy, spec_sql(name))
 
-    names = [case["name"] for case in selected_parameters(request, "test_a_report_is_the_same_from_the_stored_warehouse")]
+    names = [
+        case["name"] for case in selected_parameters(request, "test_a_report_is_the_same_from_the_stored_warehouse")
+    ]
     yield from run_ahead({name: partial(compare, name) for name in names})
 
 
@@ -63,7 +65,10 @@ def test_the_stored_tables_hold_the_stated_rows(spark, messy, messy_warehouse):
     for name in ("dim_borough", "dim_geography", "dim_date", "dim_population", "dim_weather", "incident_timeline"):
         assert_matches_sql(store.read(name), messy, spec_sql(name))
     assert_matches_sql(store.read("dim_crime").drop("force_name"), messy, spec_sql("dim_crime"))
-    assert_rows(store.read("fact_crime").select("crime_id"), sql_rows(messy, f"SELECT crime_id FROM ({spec_sql('stored_facts')})"))
+    assert_rows(
+        store.read("fact_crime").select("crime_id"),
+        sql_rows(messy, f"SELECT crime_id FROM ({spec_sql('stored_facts')})"),
+    )
     reasons = store.read("quarantined_facts").select("reason").distinct()
     assert_rows(reasons, [("no_weather",), ("no_population",), ("no_weather,no_population",)])
 
@@ -71,7 +76,9 @@ def test_the_stored_tables_hold_the_stated_rows(spark, messy, messy_warehouse):
 def test_a_rerun_replaces_the_tables_unless_a_check_fails(spark, town, tmp_path):
     folder, store = town(city_street=STREET).feeds.folder, TableStore(spark, tmp_path)
     build_warehouse(spark, folder, store.folder)
-    counts = dict(rows_of(build_warehouse(spark, folder, store.folder, ["city"], as_of=date(2016, 7, 1)).drop("quarantined_rows")))
+    counts = dict(
+        rows_of(build_warehouse(spark, folder, store.folder, ["city"], as_of=date(2016, 7, 1)).drop("quarantined_rows"))
+    )
     assert (counts["dim_crime"], counts["fact_crime"], counts["dim_date"]) == (4, 3, 54)
     published = store.latest().tables
     broken = town(city_street=STREET, area_lookup=[("N1", "North Vale 001A"), ("N1", "South Vale 001A")])
@@ -80,10 +87,21 @@ def test_a_rerun_replaces_the_tables_unless_a_check_fails(spark, town, tmp_path)
     assert store.latest().tables == published
 
 
+@pytest.mark.parametrize("name", ["dim_borough", "label_dictionaries", "fact_crime"])
+def test_one_table_cannot_be_replaced_inside_a_warehouse(spark, empty, messy_warehouse, name):
+    with pytest.raises(ValueError, match="holds a warehouse"):
+        JOBS[name](spark, empty, messy_warehouse)
+
+
+def test_a_load_cannot_be_told_to_stop_after_an_unknown_table(spark, empty):
+    with pytest.raises(ValueError, match="stop_after"):
+        build_warehouse(spark, empty, stop_after="facts")
+
+
 def test_inputs_are_checked_against_their_declared_schemas(spark, town, tmp_path):
     folder = town().feeds.folder
     pq.write_table(pa.table({"borough_id": ["7"], "borough_name": ["North Vale"]}), f"{folder}/boroughs.parquet")
-    faults = "river_street is missing.*borough_id should be bigint but is string.*grid_id should be bigint but is missing"
+    faults = "river_street is missing.*borough_id should be bigint but is string.*grid_id .* but is missing"
     with pytest.raises(SchemaError, match=faults):
         build_warehouse(spark, folder, str(tmp_path), ["city", "river"])
 
@@ -114,7 +132,9 @@ def test_a_restart_on_changed_feeds_starts_afresh(spark, town, tmp_path):
 def test_a_further_force_is_appended_once_and_cannot_take_an_id(spark, town, tmp_path, monkeypatch):
     source = town(
         metro_street=[report("held"), report("held unlocated", area=None)],
-        river_street=[report("held"), report("held unlocated"), report("new", crime_type="Assault"), report("old", "2013-01")],
+        river_street=[
+            report("held"), report("held unlocated"), report("new", crime_type="Assault"), report("old", "2013-01")
+        ],
         river_outcome=[outcome("new")],
     )
     folder, store = source.feeds.folder, TableStore(spark, tmp_path)
@@ -129,11 +149,17 @@ def test_a_further_force_is_appended_once_and_cannot_take_an_id(spark, town, tmp
     assert store.latest().number == first.number + 1
     assert set(first.tables["fact_crime"].folders) < set(store.latest().tables["fact_crime"].folders)
     assert_rows(
-        store.read("dim_crime").drop("source_id"), [("held", "metro", 1, 0, 0), ("new", "river", 2, 0, 1), ("old", "river", 1, 0, 0)]
+        store.read("dim_crime").drop("source_id"), [
+            ("held", "metro", 1, 0, 0),
+            ("new", "river", 2, 0, 1),
+            ("old", "river", 1, 0, 0),
+        ]
     )
     assert_rows(store.read("rejected_incidents").select("crime_id"), [("held",), ("held unlocated",)])
     assert_rows(store.read("quarantined_facts").select("crime_id", "reason"), [("old", "no_weather,no_population")])
-    assert_rows(store.read("dim_date").where("street_rows > 0").select("date_key", "street_rows"), [(201606, 5), (201301, 1)])
+    assert_rows(
+        store.read("dim_date").where("street_rows > 0").select("date_key", "street_rows"), [(201606, 5), (201301, 1)]
+    )
 
 
 def test_the_dashboard_gets_readable_csv_files_and_six_views(spark, messy, messy_warehouse, tmp_path):
@@ -148,5 +174,7 @@ def test_the_dashboard_gets_readable_csv_files_and_six_views(spark, messy, messy
     assert "Çatal Mere" in {row["Borough"] for row in rows} and "Temp (C)" in rows[0]
     for view in ("weather_trend_long", "forecast_change_range"):
         assert_matches_sql(spark.table(view), messy, spec_sql(view))
-    seasons = " UNION ALL ".join(f"TABLE seasonal_variation_{name}" for name in ("theft", "violent", "antisocial", "other"))
+    seasons = " UNION ALL ".join(
+        f"TABLE seasonal_variation_{name}" for name in ("theft", "violent", "antisocial", "other")
+    )
     assert_matches_sql(spark.sql(seasons), messy, spec_sql("seasonal_variation"))
