@@ -50,10 +50,10 @@ def resolve_rules(label_rules: DataFrame) -> DataFrame:
     )
 
 
-def _category(kind: Column) -> Column:
+def _category(is_crime_type: Column) -> Column:
     """The category of ``label_key``, given its ``ruled_category`` if it has one."""
     return (
-        F.when(kind == CRIME_TYPE, F.coalesce("ruled_category", F.lit(THEFT)))
+        F.when(is_crime_type, F.coalesce("ruled_category", F.lit(THEFT)))
         .when(F.col("label_key") == NO_OUTCOME.lower(), NO_CONSEQUENCE)
         .otherwise(F.coalesce("ruled_category", F.lit(PENALTY)))
     )
@@ -65,13 +65,13 @@ def categorise_labels(labels: DataFrame, rules: DataFrame) -> DataFrame:
     Without a rule a crime type is theft and an outcome a penalty. No outcome is always no consequence.
     """
     ruled = join_lookup(labels, rules, ["label_kind", "label_key"], "left")
-    return ruled.withColumn("category", _category(F.col("label_kind")))
+    return ruled.withColumn("category", _category(F.col("label_kind") == CRIME_TYPE))
 
 
 def _with_category(rows: DataFrame, rules: DataFrame, kind: str, name: str) -> DataFrame:
     own_rules = rules.where(F.col("label_kind") == kind).drop("label_kind")
     ruled = join_lookup(rows.withColumn("label_key", fold(kind)), own_rules, "label_key", "left")
-    return ruled.withColumn(name, _category(F.lit(kind))).drop("label_key", "ruled_category")
+    return ruled.withColumn(name, _category(F.lit(kind == CRIME_TYPE))).drop("label_key", "ruled_category")
 
 
 def with_crime_category(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def follow_inbox(
 
     ``table`` is live_facts, live_outcomes, outcome_matches, current_efficiency or delivery_health,
     and ``folder`` holds the lookups. Without an ``interval`` the job returns the table once it has
-    caught up; run again, it carries on from there. With one it runs until it is stopped.
+    caught up, or an empty frame if no file has come yet; run again, it carries on from there. With
+    one it runs until it is stopped.
     """
     starters = {
         LIVE_FACTS: partial(start_fact_load, folder=folder),
@@ -41,4 +42,4 @@ def follow_inbox(
         raise ValueError(f"table must be one of {', '.join(starters)}.")
     store = TableStore(spark, output_dir)
     starters[table](Inbox(spark, inbox, forces, files_per_batch, interval), store).awaitTermination()
-    return store.read(table)
+    return store.read(table) if table in store else spark.range(0).select()

@@ -114,6 +114,10 @@ def test_one_run_can_take_several_batches_and_leaves_the_session_as_it_was(spark
     assert spark.conf.getAll == settings
 
 
+def test_an_inbox_without_files_is_no_error(spark, messy, tmp_path):
+    assert follow_inbox(spark, messy, str(tmp_path / "inbox"), str(tmp_path / "tables"), "delivery_health").isEmpty()
+
+
 def test_an_unknown_table_is_refused(spark, messy, tmp_path):
     with pytest.raises(ValueError, match="live_facts"):
         follow_inbox(spark, messy, str(tmp_path / "inbox"), str(tmp_path / "tables"), "facts")
