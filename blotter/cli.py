@@ -17,6 +17,10 @@ from blotter.sources.schemas import SchemaError
 from blotter.streaming.runner import follow_inbox
 
 
+def _day(text: str) -> date:
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
 def _how_to_read(annotation) -> dict:
     """The argparse settings for a parameter of this type."""
     origin, arguments = get_origin(annotation), get_args(annotation)
@@ -27,7 +31,7 @@ def _how_to_read(annotation) -> dict:
     if origin is Mapping:
         return {"type": json.loads, "metavar": "JSON"}
     if annotation is date:
-        return {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+        return {"type": _day, "metavar": "YYYY-MM-DD|today"}
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
     return {"type": annotation}

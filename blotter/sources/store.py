@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -224,12 +225,15 @@ class Transaction:
         ``columns`` lists the columns of each table. Returns the rows written to each.
         """
         folder = self._write(next(iter(columns)), frame.withColumn("_table", table), ["_table", *partition_by])
-        filled = Location(frame.sparkSession, f"{self.store.folder}/{folder}").children()
+        parts = Location(self.store.spark, f"{self.store.folder}/{folder}").children()
+        filled = {unquote(part.partition("=")[2]): [f"{folder}/{part}"] for part in parts if part.startswith("_table=")}
+        if not filled.keys() <= columns.keys():
+            raise ValueError(f"Some rows were sent to none of the tables {', '.join(columns)}.")
         written = {}
         for name, names in columns.items():
             if not (append and name in self):
                 self.create(name, StructType([frame.schema[column] for column in names]), partition_by)
-            written[name] = self._add(name, [f"{folder}/{part}" for part in filled if part == f"_table={name}"])
+            written[name] = self._add(name, filled.get(name, []))
         return written
 
     def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
@@ -294,8 +298,10 @@ class Transaction:
 
     def _add(self, name: str, folders: Sequence[str]) -> DataFrame:
         files = self._files(name)
+        if files.change_folders:
+            raise ValueError(f"{name} is kept by merges, whose earlier changes would hide appended rows.")
         self._written[name] = replace(files, folders=[*files.folders, *folders])
-        return self.store.scan(replace(files, folders=folders, change_folders=()))
+        return self.store.scan(replace(files, folders=folders))
 
     def _write(
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"

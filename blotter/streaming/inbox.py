@@ -55,15 +55,18 @@ class Inbox(Feeds):
         The checkpoint lies inside the store. A batch that Spark replays after a failure is
         recognised by its number and skipped, so a restart neither loses nor doubles a row.
         """
+        source, checkpoint = f"stream {name}", Location(self.spark, f"{store.folder}/_checkpoints/{name}")
+        if store.has_applied(source) and not checkpoint.exists():
+            raise FileNotFoundError(f"{checkpoint.path} is gone, so new batches would be mistaken for applied ones.")
 
         def write_batch(rows: DataFrame, number: int) -> None:
-            if not apply_once(store, Delivery(f"stream {name}", rows, number), merge):
+            if not apply_once(store, Delivery(source, rows, number), merge):
                 # The batch must still run, or its state would not be saved.
                 rows.write.format("noop").mode("append").save()
 
         writer = results.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**self.trigger)
         with _unless_set(self.spark, STATE_SETTINGS):
-            return writer.option("checkpointLocation", f"{store.folder}/_checkpoints/{name}").start()
+            return writer.option("checkpointLocation", checkpoint.path).start()
 
 
 @contextmanager

@@ -71,6 +71,14 @@ def test_a_split_also_publishes_the_tables_that_get_no_rows(spark, store):
     assert [store.read(name).count() for name in ("low", "high", "none")] == [2, 1, 0]
 
 
+def test_a_split_loses_no_row_to_an_odd_or_unlisted_table_name(spark, store):
+    with store.transaction() as transaction:
+        transaction.split(spark.range(3), F.lit("st mary's"), {"st mary's": ["id"]})
+        with pytest.raises(ValueError, match="none of the tables"):
+            transaction.split(spark.range(3), F.when(F.col("id") < 2, "low"), {"low": ["id"]})
+    assert store.read("st mary's").count() == 3
+
+
 def test_merges_insert_update_delete_and_are_compacted(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 3)
     batches = [{"a": 1, "b": 1, "c": None}, {"a": 2, "d": 2}, {"a": None, "b": 3}, {"a": 4, "x": None}, {"d": None}]
@@ -84,6 +92,8 @@ def test_merges_insert_update_delete_and_are_compacted(spark, store, monkeypatch
         expected = {key: value for key, value in {**expected, **batch}.items() if value is not None}
         assert_rows(store.read("table"), expected.items())
     assert len(store.latest().tables["table"].change_folders) == 1
+    with pytest.raises(ValueError, match="kept by merges"), store.transaction() as transaction:
+        transaction.append("table", store.read("table"))
 
 
 def test_an_unpublished_table_is_named_in_the_error(store):

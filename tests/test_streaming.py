@@ -1,5 +1,7 @@
 """The streaming jobs end where the batch jobs do, whatever the batches, restarts and replays."""
 
+import os
+import time
 from collections import defaultdict
 from functools import partial
 from pathlib import Path
@@ -10,8 +12,10 @@ from pyspark.errors import StreamingQueryException
 from blotter.plans.specs import spec_sql
 from blotter.sources.schemas import DEFAULT_FORCES, feed_tables
 from blotter.sources.store import TableStore
+from blotter.streaming.inbox import Inbox
+from blotter.streaming.outcomes import start_latest_outcomes
 from blotter.streaming.runner import follow_inbox
-from tests.made_up import messy_tables, write_table, write_tables
+from tests.made_up import messy_tables, outcome, write_table, write_tables
 from tests.support import assert_rows, run_ahead, selected_parameters, sql_rows
 
 
@@ -118,6 +122,30 @@ def test_an_inbox_without_files_is_no_error(spark, messy, tmp_path):
     assert follow_inbox(spark, messy, str(tmp_path / "inbox"), str(tmp_path / "tables"), "delivery_health").isEmpty()
 
 
+def test_a_running_stream_takes_in_files_as_they_come_even_old_ones(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "tables")
+    query = start_latest_outcomes(Inbox(spark, tmp_path / "inbox", ["city"], interval="100 milliseconds"), store)
+    try:
+        for count, modified in ((1, time.time()), (2, 10**9)):
+            upload = tmp_path / f"{count}.parquet"
+            write_table(upload, "city_outcome", [outcome("a")])
+            os.utime(upload, (modified, modified))
+            upload.rename(tmp_path / "inbox" / "city_outcome" / upload.name)
+            deadline = time.monotonic() + 120
+            while store.latest().number < count and query.isActive and time.monotonic() < deadline:
+                time.sleep(0.1)
+            assert_rows(store.read("live_outcomes"), [("city", "a", 201607, "Fined", count)])
+    finally:
+        query.stop()
+
+
+def test_a_stream_does_not_restart_without_its_checkpoint(spark, messy, tmp_path):
+    with TableStore(spark, tmp_path / "tables").transaction() as transaction:
+        transaction.mark_applied("stream live_outcomes")
+    with pytest.raises(FileNotFoundError, match="_checkpoints"):
+        follow_inbox(spark, messy, str(tmp_path / "inbox"), str(tmp_path / "tables"), "live_outcomes")
+
+
 def test_an_unknown_table_is_refused(spark, messy, tmp_path):
     with pytest.raises(ValueError, match="live_facts"):
         follow_inbox(spark, messy, str(tmp_path / "inbox"), str(tmp_path / "tables"), "facts")
