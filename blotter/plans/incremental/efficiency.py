@@ -68,9 +68,9 @@ def refresh_efficiency(
 ) -> None:
     """Bring the stored mart up to date with newly delivered rows; ``folder`` holds the lookups and rules.
 
-    Only the touched cases are counted, so a late outcome restates its incident's month and a
-    correction can move an incident to another. If a dimension or a rule has changed since the last
-    refresh, the stored counts no longer hold, and all stored cases are counted afresh.
+    Only the touched cases are counted, and the difference is merged into the stored borough-months.
+    So a late outcome restates its incident's month, and a correction can move an incident to another.
+    If a lookup or a rule has changed since the last refresh, all stored cases are counted afresh.
     """
     source = DerivedWarehouse(Feeds(transaction.store.spark, folder, forces))
     lookups = {"fingerprint": source.feeds.fingerprint([*DIMENSION_SCHEMAS, "label_rules"])}
@@ -99,6 +99,6 @@ def efficiency_mart_refresh(
 ) -> DataFrame:
     """Store the efficiency mart as of ``cutoff``, refresh it with the later rows, and list what was restated."""
     store = TableStore(spark, output_dir)
-    for delivery in pending_deliveries(store, CURRENT_EFFICIENCY, Feeds(spark, folder, forces).rows(), [cutoff]):
+    for delivery in pending_deliveries(store, CURRENT_EFFICIENCY, Feeds(spark, folder, forces), [cutoff]):
         apply_once(store, delivery, partial(refresh_efficiency, folder=folder, forces=forces))
     return store.read(RESTATEMENTS)

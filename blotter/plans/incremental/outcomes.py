@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators.outcomes import OUTCOME_COLUMNS, OUTCOME_KEY, final_outcomes, revise_outcomes
 from blotter.plans.incremental.deliveries import apply_once, pending_deliveries
 from blotter.sources.feeds import Feeds
-from blotter.sources.schemas import DEFAULT_FORCES
+from blotter.sources.schemas import DEFAULT_FORCES, OUTCOME
 from blotter.sources.scratch import passing_snapshots
 from blotter.sources.store import TableStore, Transaction
 
@@ -41,7 +41,7 @@ def late_outcome_merge(
 ) -> DataFrame:
     """Store the final outcomes delivered before ``cutoff``, merge in the rest, and list the inserts and updates."""
     store = TableStore(spark, output_dir)
-    for delivery in pending_deliveries(store, CURRENT_OUTCOMES, Feeds(spark, folder, forces).outcomes(), [cutoff]):
+    for delivery in pending_deliveries(store, CURRENT_OUTCOMES, Feeds(spark, folder, forces), [cutoff], [OUTCOME]):
         apply_once(store, delivery, merge_outcomes)
     return (
         store.read(OUTCOME_REVISIONS)

@@ -44,7 +44,7 @@ def delivery_merge(
     generated ids included.
     """
     feeds, store = Feeds(spark, folder, forces), TableStore(spark, output_dir)
-    deliveries = pending_deliveries(store, CURRENT_TIMELINE, feeds.rows(), cutoffs)
+    deliveries = pending_deliveries(store, CURRENT_TIMELINE, feeds, cutoffs)
     for delivery in (*deliveries, deliveries[-1]):
         apply_once(store, delivery, partial(merge_timeline, forces=feeds.forces))
     return store.read(CURRENT_TIMELINE)

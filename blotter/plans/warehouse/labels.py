@@ -109,7 +109,8 @@ def categories_by_id_lists(spark: SparkSession, folder: str, id_lists: IdLists =
     """Classify dictionary entries by fixed lists of ids, and show whether the rules by label agree.
 
     Such lists hold only for the dictionary they were written against, so this is the check to run
-    before trusting a dashboard that still uses them.
+    before trusting a dashboard that still uses them. To have the marts follow the lists, keep the
+    result's kinds, labels and categories as the ``label_rules``.
     """
     warehouse = open_warehouse(spark, folder)
     entries = categorise_labels(warehouse.dictionaries.withColumn("label_key", fold("label")), warehouse.rules)

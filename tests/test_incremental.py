@@ -61,6 +61,8 @@ def test_later_runs_take_in_only_what_is_new_whatever_their_cutoffs(spark, town,
     for rows, cutoffs, incidents in runs:
         folder = town(city_street=rows).feeds.folder
         assert delivery_merge(spark, folder, str(tmp_path), cutoffs=cutoffs).count() == incidents
+    with pytest.raises(ValueError, match="other forces"):
+        delivery_merge(spark, folder, str(tmp_path), forces=["city"])
 
 
 @pytest.mark.parametrize(("cutoff", "changes"), [(DELIVERED, 1), (DELIVERED + timedelta(days=1), 0)])

@@ -17,7 +17,7 @@ from blotter.plans.models.seasonal_factors import fit_factors, seasonal_factor_f
 from blotter.plans.models.weather_effects import regress_rates, weather_rate_regression
 from blotter.plans.specs import spec_sql
 from blotter.sources.store import TableStore
-from tests.made_up import report
+from tests.made_up import messy_tables, report, write_tables
 from tests.support import assert_rows, connect, run_ahead, selected_parameters
 
 MEASURES = ["temp", "rainfall", "sun_hours"]
@@ -31,10 +31,10 @@ def regression_equals_least_squares_with_borough_dummies(spark, folder):
     rates, expected = exact(folder, "category_rates").dropna(subset=MEASURES), []
     for category in CRIME_CATEGORIES:
         rows = rates[rates.category == category]
-        if rows.empty:
-            expected.append((category, 0, None, None, None, None))
-            continue
         design = np.hstack([rows[MEASURES], pd.get_dummies(rows.borough_name)]).astype(float)
+        if rows.empty or np.linalg.matrix_rank(design) < design.shape[1]:
+            expected.append((category, len(rows), None, None, None, None))
+            continue
         solution = np.linalg.lstsq(design, rows.rate, rcond=None)[0]
         rmse = np.sqrt(np.mean((design @ solution - rows.rate) ** 2))
         expected.append((category, len(rows), *solution[:3], rmse))
@@ -124,7 +124,7 @@ def clusters_are_tight_and_stable(spark, folder):
     assert_rows(areas.drop(columns="cluster_id").itertuples(index=False), expected)
     if expected:
         points, means = areas[list(SHARES)].to_numpy(), areas.groupby("cluster_id")[list(SHARES)].mean()
-        assert list(means.index) == [0, 1, 2, 3]
+        assert list(means.index) == list(range(min(4, len(np.unique(points, axis=0)))))
         distances = ((points[:, None] - means.to_numpy()) ** 2).sum(axis=2)
         own = distances[np.arange(len(points)), areas.cluster_id]
         assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.99
@@ -142,13 +142,14 @@ PROPERTIES = [
 
 
 @pytest.fixture(scope="module")
-def checked(request, spark, sample_data, sample, messy, empty):
+def checked(request, spark, sample_data, sample, messy, empty, tmp_path_factory):
     folders = {"sparse sample": str(sample_data / "sf0.001"), "sample": sample, "messy": messy, "empty": empty}
+    folders["a handful"] = write_tables(tmp_path_factory.mktemp("handful"), messy_tables(seed=2, rows=12))
     cases = [(case["check"], case["tables"]) for case in selected_parameters(request, "test_model")]
     yield from run_ahead({(check, tables): partial(check, spark, folders[tables]) for check, tables in cases})
 
 
-@pytest.mark.parametrize("tables", ["sparse sample", "sample", "messy", "empty"])
+@pytest.mark.parametrize("tables", ["sparse sample", "sample", "messy", "a handful", "empty"])
 @pytest.mark.parametrize("check", PROPERTIES)
 def test_model(checked, check, tables):
     checked[check, tables].result()
