@@ -9,6 +9,7 @@ from datetime import date
 from types import UnionType
 from typing import get_args, get_origin
 
+from blotter.plans.ad_hoc import run_sql
 from blotter.plans.catalog import JOBS, Job
 from blotter.plans.warehouse.full_load import LoadStopped
 from blotter.plans.warehouse.tables import ConstraintError
@@ -58,10 +59,10 @@ def _add_job(commands, job: Job) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command per batch job, and ``follow_inbox`` for the streaming jobs."""
+    """One command per batch job, ``follow_inbox`` for the streaming jobs, and ``run_sql``."""
     parser = argparse.ArgumentParser(prog="blotter", description="A police incident warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (*JOBS.values(), follow_inbox):
+    for job in (*JOBS.values(), follow_inbox, run_sql):
         _add_job(commands, job)
     return parser
 

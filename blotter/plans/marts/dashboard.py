@@ -29,6 +29,17 @@ from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
 from blotter.sources.store import WRITE_OPTIONS, TableStore
 
+# The counts, rates and weather of every borough-month, from which the exports and views are drawn.
+BOROUGH_MONTHS = "borough_months"
+
+
+def publish_dashboard_views(store: TableStore) -> None:
+    """Publish the six dashboard views over a store's exports. Views last as long as the session."""
+    panel = store.read(BOROUGH_MONTHS)
+    publish_trend_view(panel)
+    publish_seasonal_views(panel)
+    publish_range_view(store.read(f"export_{COUNT_CHANGE_FORECAST}"))
+
 
 def _column_counts(name: str, export: DataFrame) -> DataFrame:
     return export.select(
@@ -71,7 +82,7 @@ def dashboard_export(
         load_warehouse(DerivedWarehouse(Feeds(spark, folder, forces), Calendar(start, as_of)), store)
         warehouse = stored_warehouse(store)
     with store.transaction() as transaction:
-        panel = transaction.replace("borough_months", warehouse.full_panel())
+        panel = transaction.replace(BOROUGH_MONTHS, warehouse.full_panel())
         forecast = with_forecast(pair_months(panel, base_month, target_month), coefficient)
         tables = {
             POLICE_EFFICIENCY: efficiency_mart(panel).withColumnsRenamed(EFFICIENCY_HEADERS),
@@ -81,7 +92,5 @@ def dashboard_export(
         }
         export = partial(transaction.replace, file_format=file_format)
         exports = run_together(spark, [partial(export, f"export_{name}", table) for name, table in tables.items()])
-    publish_trend_view(panel)
-    publish_seasonal_views(panel)
-    publish_range_view(tables[COUNT_CHANGE_FORECAST])
+    publish_dashboard_views(store)
     return union_all(_column_counts(name, rows) for name, rows in zip(tables, exports))

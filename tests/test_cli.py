@@ -11,7 +11,7 @@ from blotter.sources.store import TableStore
 
 def test_the_help_lists_every_job():
     text = build_parser().format_help()
-    assert all(name in text for name in (*JOBS, "follow_inbox"))
+    assert all(name in text for name in (*JOBS, "follow_inbox", "run_sql"))
 
 
 def test_options_are_read_as_the_jobs_parameters_are_typed():
@@ -34,3 +34,14 @@ def test_a_job_publishes_shows_and_saves_its_result(spark, messy, tmp_path, caps
     assert "201203" in capsys.readouterr().out
     assert TableStore(spark, tmp_path / "tables").read("dim_date").count() == 3
     assert spark.read.parquet(str(tmp_path / "result")).count() == 3
+
+
+def test_stored_tables_can_be_queried_in_sql(spark, messy_warehouse, capsys):
+    statement = "SELECT DISTINCT borough_name FROM fact_crime JOIN dim_borough USING (borough_id)"
+    main(["run_sql", messy_warehouse, statement])
+    assert "Alder Vale" in capsys.readouterr().out
+
+
+def test_a_failed_check_ends_with_a_message_instead_of_a_traceback(spark, tmp_path):
+    with pytest.raises(SystemExit, match="Nothing was published. city_street is missing"):
+        main(["build_warehouse", str(tmp_path)])

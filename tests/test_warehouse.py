@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from blotter.plans.ad_hoc import run_sql
 from blotter.plans.catalog import JOBS
 from blotter.plans.marts.dashboard import dashboard_export
 from blotter.plans.specs import spec_sql
@@ -177,4 +178,5 @@ def test_the_dashboard_gets_readable_csv_files_and_six_views(spark, messy, messy
     seasons = " UNION ALL ".join(
         f"TABLE seasonal_variation_{name}" for name in ("theft", "violent", "antisocial", "other")
     )
-    assert_matches_sql(spark.sql(seasons), messy, spec_sql("seasonal_variation"))
+    for rows in (spark.sql(seasons), run_sql(spark.newSession(), store.folder, seasons)):
+        assert_matches_sql(rows, messy, spec_sql("seasonal_variation"))
