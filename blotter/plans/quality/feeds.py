@@ -86,7 +86,8 @@ def primary_key_audit(spark: SparkSession, folder: str, forces: Sequence[str] =
     )
     has_id = F.isnotnull("crime_id")
     reporting_forces = sum((F.col(rows_in[f"{force}_{STREET}"]) > 0).cast("int") for force in feeds.forces)
-    is_broken = {table: F.col(column) > has_id.cast("int") for table, column in rows_in.items()}
+    rows_allowed = F.when(has_id, 1).otherwise(0)
+    is_broken = {table: F.col(column) > rows_allowed for table, column in rows_in.items()}
     is_broken["both_forces"] = has_id & (reporting_forces > 1)
     findings = row_per(
         {

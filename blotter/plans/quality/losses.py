@@ -48,7 +48,11 @@ def reconcile_counts(
     start: date = DEFAULT_START,
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """How many rows of each force enter, leave and are lost at every stage from raw feed to mart."""
+    """How many rows of each force enter, leave and are lost at every stage from raw feed to mart.
+
+    Street rows pass through ``identified``, ``deduplicated``, ``located``, ``typed``, ``in_area``,
+    ``in_calendar`` and ``in_mart`` in turn. The stage ``outcomes`` reduces outcome rows to one per id.
+    """
     feeds = Feeds(spark, folder, forces)
     source = DerivedWarehouse(feeds, Calendar(start, as_of))
     street = feeds.street()
@@ -64,17 +68,12 @@ def reconcile_counts(
     for stage, hurdle in hurdles.items():
         passed &= hurdle
         remaining.append(total("incidents", passed).alias(stage))
-    counts = union_all(
-        [
-            street.groupBy("force_name").agg(
-                F.count("*").alias("street"), F.count_if(is_identifiable()).alias("identified")
-            ),
-            _traced(surviving_reports(case_files(street)), source).groupBy("force_name").agg(*remaining),
-            feeds.outcomes()
-            .groupBy("force_name")
-            .agg(F.count("*").alias("outcome"), F.count_distinct("crime_id").alias("outcomes")),
-        ]
-    )
+    tallies = [
+        (street, [F.count("*").alias("street"), F.count_if(is_identifiable()).alias("identified")]),
+        (_traced(surviving_reports(case_files(street)), source), remaining),
+        (feeds.outcomes(), [F.count("*").alias("outcome"), F.count_distinct("crime_id").alias("outcomes")]),
+    ]
+    counts = union_all(rows.groupBy("force_name").agg(*columns) for rows, columns in tallies)
     steps = [*pairwise(["street", "identified", *hurdles]), ("outcome", "outcomes")]
     stages = row_per({"stage": stage, "rows_in": F.col(before), "rows_out": F.col(stage)} for before, stage in steps)
     return (

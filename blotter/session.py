@@ -16,8 +16,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load compiles several hundred classes, and the jobs share most of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A task writes to a few tables and years at once; with a writer open for each it need not sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A lookup too large to broadcast meets the busiest area in a shuffle join, which must be split.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

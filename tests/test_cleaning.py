@@ -124,9 +124,8 @@ def test_unusable_weather_rows_are_quarantined(spark, town, tmp_path):
 
 
 def test_an_id_that_would_multiply_is_found_and_can_be_looked_up(spark, town):
-    folder = town(
-        city_street=[report("a"), report("b"), report(None), report(None)], city_outcome=[outcome("a")] * 3
-    ).feeds.folder
+    street = [report("a"), report("b"), report(None), report(None)]
+    folder = town(city_street=street, city_outcome=[outcome("a")] * 3).feeds.folder
     assert_rows(join_fanout_audit(spark, folder).select("crime_id", "joined_count"), [("a", 3), (None, 0)])
     assert_rows(incident_lookup(spark, folder, "b").select("crime_id", "feed"), [("b", "street")])
     assert incident_lookup(spark, folder).count() == 4

@@ -19,9 +19,8 @@ def test_options_are_read_as_the_jobs_parameters_are_typed():
     backtest = parse(
         ["forecast_backtest", "raw", "--base-month", "201501", "--coefficient", "0.5", "--weights", '{"Theft": 1}']
     )
-    assert (
-        backtest.base_month, backtest.target_month, backtest.coefficient, backtest.weights
-    ) == (201501, 201607, 0.5, {"Theft": 1})
+    assert (backtest.base_month, backtest.target_month) == (201501, 201607)
+    assert (backtest.coefficient, backtest.weights) == (0.5, {"Theft": 1})
     build = parse(["build_warehouse", "raw", "--forces", "river", "city", "--as-of", "2017-01-31"])
     assert (build.forces, build.as_of, build.output_dir) == (["river", "city"], date(2017, 1, 31), None)
     with pytest.raises(SystemExit):

@@ -41,9 +41,8 @@ def test_a_delivery_adds_corrects_and_removes_incidents_exactly_once(spark, town
     with pytest.raises(OSError):
         apply_once(store, Delivery("second", second.feeds.rows()), merge_and_fail)
     assert_rows(store.read(CURRENT_TIMELINE), before)
-    assert [
-        apply_once(store, Delivery("second", second.feeds.rows()), merge_timeline) for _ in range(2)
-    ] == [True, False]
+    assert apply_once(store, Delivery("second", second.feeds.rows()), merge_timeline)
+    assert not apply_once(store, Delivery("second", second.feeds.rows()), merge_timeline)
     after = store.read(CURRENT_TIMELINE)
     assert_rows(
         after.select("source_id", "crime_date", "lsoa_code", "final_outcome"),

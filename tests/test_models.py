@@ -90,9 +90,8 @@ def count_forecast_beats_the_month_before(spark, folder):
     assert_rows([row[:5] for row in rows], expected)
     assert all(0 <= row.predicted < float("inf") for row in rows)
     if (facts.crime_date < 201601).sum() >= 1000:
-        assert sum(
-            (row.predicted - row.actual) ** 2 for row in rows
-        ) <= 0.9 * sum((row.previous - row.actual) ** 2 for row in rows)
+        error = sum((row.predicted - row.actual) ** 2 for row in rows)
+        assert error <= 0.9 * sum((row.previous - row.actual) ** 2 for row in rows)
 
 
 def penalty_model_is_no_worse_than_type_shares(spark, folder):
@@ -107,9 +106,8 @@ def penalty_model_is_no_worse_than_type_shares(spark, folder):
     assert all(0 <= row.probability <= 1 for row in rows)
     if min(len(training), len(testing)) >= 1000:
         baseline = testing.type_key.map(training.groupby("type_key").penalised.mean()).fillna(training.penalised.mean())
-        assert np.mean(
-            [(row.probability - row.penalised) ** 2 for row in rows]
-        ) <= 1.02 * np.mean((baseline - testing.penalised) ** 2)
+        error = np.mean([(row.probability - row.penalised) ** 2 for row in rows])
+        assert error <= 1.02 * np.mean((baseline - testing.penalised) ** 2)
 
 
 def clusters_are_tight_and_stable(spark, folder):

@@ -26,9 +26,8 @@ def test_readers_see_a_transaction_whole_or_not_at_all(spark, store):
         assert (transaction.read("numbers").count(), store.read("numbers").count()) == (5, 2)
         raise RuntimeError
     reopened = TableStore(spark, store.folder)
-    assert (
-        reopened.read("numbers").count(), "others" in reopened, reopened.has_applied("delivery")
-    ) == (2, False, False)
+    assert reopened.read("numbers").count() == 2
+    assert "others" not in reopened and not reopened.has_applied("delivery")
     store.publish("numbers", spark.range(3))
     assert (reopened.read("numbers").count(), before.count()) == (3, 2)
     assert len(store.superseded_paths()) == 3 and not set(store.superseded_paths()) & set(store.paths("numbers"))
