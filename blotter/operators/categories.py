@@ -1,13 +1,13 @@
 """Sorting crime types into four categories and outcomes into three."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.measures import classify
 from blotter.functions.text import fold
-from blotter.operators.dictionaries import CRIME_TYPE
+from blotter.operators.dictionaries import CRIME_TYPE, LABEL_KINDS
 from blotter.operators.incidents import NO_OUTCOME
 from blotter.operators.joins import join_lookup
 
@@ -18,6 +18,9 @@ OUTCOME_CATEGORIES = NO_CONSEQUENCE, PENALTY, WARNING = "No Consequence", "Penal
 # The name under which each crime category appears in column names.
 CATEGORY_COLUMNS = {category: category.lower() for category in CRIME_CATEGORIES}
 
+# The column that holds the category of each kind of label.
+_CATEGORY_OF = {"crime_type": "category", "first_outcome": "first_category", "final_outcome": "final_category"}
+
 IdLists = Mapping[str, Mapping[str, Collection[int]]]
 
 # The dictionary ids that older dashboards list under each category. Other ids take the default.
@@ -68,24 +71,23 @@ def categorise_labels(labels: DataFrame, rules: DataFrame) -> DataFrame:
     return ruled.withColumn("category", _category(F.col("label_kind") == CRIME_TYPE))
 
 
-def _with_category(rows: DataFrame, rules: DataFrame, kind: str, name: str) -> DataFrame:
-    own_rules = rules.where(F.col("label_kind") == kind).drop("label_kind")
-    ruled = join_lookup(rows.withColumn("label_key", fold(kind)), own_rules, "label_key", "left")
-    return ruled.withColumn(name, _category(F.lit(kind == CRIME_TYPE))).drop("label_key", "ruled_category")
-
-
-def with_crime_category(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the ``category`` of each row's ``crime_type``."""
-    return _with_category(rows, rules, CRIME_TYPE, "category")
+def with_categories(rows: DataFrame, rules: DataFrame, kinds: Iterable[str] = LABEL_KINDS) -> DataFrame:
+    """Add the categories of these kinds of label: ``category``, ``first_category`` and ``final_category``."""
+    for kind in kinds:
+        own_rules = rules.where(F.col("label_kind") == kind).drop("label_kind")
+        rows = (
+            join_lookup(rows.withColumn("label_key", fold(kind)), own_rules, "label_key", "left")
+            .withColumn(_CATEGORY_OF[kind], _category(F.lit(kind == CRIME_TYPE)))
+            .drop("label_key", "ruled_category")
+        )
+    return rows
 
 
-def with_outcome_categories(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``first_category``, ``final_category`` and ``deciding_category``.
+def with_deciding_category(rows: DataFrame) -> DataFrame:
+    """Add ``deciding_category`` to rows that have the categories of both outcomes.
 
     The first outcome decides unless it had no consequence, so no incident is both a warning and a penalty.
     """
-    rows = _with_category(rows, rules, "first_outcome", "first_category")
-    rows = _with_category(rows, rules, "final_outcome", "final_category")
     first, final = F.col("first_category"), F.col("final_category")
     return rows.withColumn("deciding_category", F.when(first == NO_CONSEQUENCE, final).otherwise(first))
 

@@ -1,7 +1,5 @@
 """Integer ids for crime types and outcomes. Spellings that fold alike are one label."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,12 +66,9 @@ def encode_labels(timeline: DataFrame, dictionaries: DataFrame) -> DataFrame:
     return timeline.fillna(NO_OUTCOME_ID, [f"{kind}_id" for kind in OUTCOME_KINDS])
 
 
-def decode_labels(encoded: DataFrame, dictionaries: DataFrame, kinds: Iterable[str] = LABEL_KINDS) -> DataFrame:
-    """Add the labels behind ``<kind>_id``, in the dictionaries' spelling."""
-    for kind in kinds:
-        labels = _entries(dictionaries, kind).selectExpr(f"{kind}_id", f"label AS {kind}")
-        encoded = join_lookup(encoded, labels, f"{kind}_id")
-    return encoded
+def labels_by_id(dictionaries: DataFrame, kind: str) -> DataFrame:
+    """One dictionary as ``<kind>_id`` and ``<kind>``, to be joined to encoded rows."""
+    return _entries(dictionaries, kind).selectExpr(f"{kind}_id", f"label AS {kind}")
 
 
 def respell_labels(timeline: DataFrame, dictionaries: DataFrame) -> DataFrame:

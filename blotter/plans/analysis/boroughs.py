@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.measures import relative_change, total
 from blotter.functions.months import month_gap, season_of
 from blotter.functions.text import fold
-from blotter.operators.categories import with_crime_category
+from blotter.operators.dictionaries import LABEL_KINDS
 from blotter.operators.marts import OUTCOME_COUNTS, monthly_category_counts, outcome_totals, rates_by_category
 from blotter.operators.reshape import row_per
 from blotter.operators.weather import MEASURES
@@ -65,7 +65,7 @@ def season_cube(spark: SparkSession, folder: str) -> DataFrame:
     subtotals = [[*area, *kept] for size in range(len(slices) + 1) for kept in combinations(slices, size)]
     sums = [F.sum(count).alias(count) for count in OUTCOME_COUNTS]
     return (
-        with_crime_category(warehouse.decided_facts(), warehouse.rules)
+        warehouse.decided_facts(LABEL_KINDS)
         .withColumn("season", season_of("crime_date"))
         .groupBy(*area, *slices)
         .agg(*outcome_totals())

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.measures import total
 from blotter.functions.text import fold
-from blotter.operators.categories import with_crime_category, with_outcome_categories
+from blotter.operators.categories import with_categories
+from blotter.operators.dictionaries import CRIME_TYPE
 from blotter.operators.reshape import fill_months, row_per
 from blotter.plans.warehouse.model import open_warehouse
 
@@ -19,8 +20,7 @@ def outcome_category_flow(spark: SparkSession, folder: str) -> DataFrame:
     start = ("force_name", "crime_category", "first_category")
     return (
         warehouse.timeline.where("crime_type IS NOT NULL")
-        .transform(with_crime_category, warehouse.rules)
-        .transform(with_outcome_categories, warehouse.rules)
+        .transform(with_categories, warehouse.rules)
         .withColumnRenamed("category", "crime_category")
         .groupBy(*start, "final_category")
         .agg(total("incidents").alias("incidents"))
@@ -43,7 +43,7 @@ def time_to_outcome(spark: SparkSession, folder: str) -> DataFrame:
     group = Window.partitionBy("borough_name", "category")
     gap = F.col("gap")
     return (
-        with_crime_category(warehouse.facts_with_outcomes(), warehouse.rules)
+        warehouse.facts_with_outcomes([CRIME_TYPE])
         .groupBy("borough_name", "category", F.col("months_between").alias("gap"))
         .agg(total("incidents").alias("facts"))
         .withColumn("timed", F.when(gap >= 0, F.col("facts")).otherwise(0))

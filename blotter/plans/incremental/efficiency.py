@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.categories import with_outcome_categories
+from blotter.operators.categories import with_categories, with_deciding_category
+from blotter.operators.dictionaries import OUTCOME_KINDS
 from blotter.operators.incidents import located_incidents, with_own_outcome
 from blotter.operators.marts import BOROUGH_MONTH, MART_KEY, OUTCOME_COUNTS, efficiency_mart, outcome_totals
 from blotter.plans.incremental.cases import merged_cases
@@ -30,7 +31,7 @@ _PANEL = "efficiency_panel"
 def _count(cases: DataFrame, source: DerivedWarehouse) -> DataFrame:
     """Borough-month counts of case files, each added or taken away according to its ``sign``."""
     incidents = with_own_outcome(located_incidents(cases)).withColumn("incidents", F.expr("incidents * sign"))
-    facts = with_outcome_categories(source.facts_among(incidents), source.rules)
+    facts = with_deciding_category(with_categories(source.facts_among(incidents), source.rules, OUTCOME_KINDS))
     return facts.groupBy(*BOROUGH_MONTH).agg(*outcome_totals())
 
 

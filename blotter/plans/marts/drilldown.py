@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.months import season_of
-from blotter.operators.categories import with_crime_category, with_outcome_categories
+from blotter.operators.categories import with_deciding_category
+from blotter.operators.dictionaries import CRIME_TYPE
 from blotter.operators.facts import with_population, with_weather
 from blotter.operators.joins import join_lookup
 from blotter.operators.weather import MEASURES
@@ -20,8 +21,7 @@ def incident_detail(spark: SparkSession, folder: str) -> DataFrame:
         .transform(with_population, warehouse.population)
         .transform(with_weather, warehouse.weather)
         .where("has_population AND has_weather")
-        .transform(with_crime_category, warehouse.rules)
-        .transform(with_outcome_categories, warehouse.rules)
+        .transform(with_deciding_category)
         .withColumn("season", season_of("crime_date"))
         .selectExpr(
             "crime_id",
@@ -49,7 +49,7 @@ def incident_group_totals(spark: SparkSession, folder: str) -> DataFrame:
     """
     warehouse = open_warehouse(spark, folder)
     cell = ["borough_id", "crime_date", "lsoa_code", "category"]
-    facts = snapshot(with_crime_category(warehouse.facts(itemised=True), warehouse.rules).select("source_id", *cell))
+    facts = snapshot(warehouse.facts([CRIME_TYPE], itemised=True).select("source_id", *cell))
     month = cell[:2]
     within = {"month_total": month, "category_total": [*month, "category"], "area_total": [*month, "lsoa_code"]}
     totals = {name: F.sum("count").over(Window.partitionBy(*keys)) for name, keys in within.items()}

@@ -12,10 +12,18 @@ from pyspark.sql import functions as F
 
 from blotter.functions.months import month_gap
 from blotter.operators.calendar import Calendar
-from blotter.operators.categories import resolve_rules, with_crime_category, with_outcome_categories
-from blotter.operators.dictionaries import CRIME_TYPE, build_dictionaries, decode_labels, respell_labels
+from blotter.operators.categories import resolve_rules, with_categories, with_deciding_category
+from blotter.operators.dictionaries import (
+    CRIME_TYPE,
+    LABEL_KINDS,
+    OUTCOME_KINDS,
+    build_dictionaries,
+    labels_by_id,
+    respell_labels,
+)
 from blotter.operators.facts import select_facts, with_borough
 from blotter.operators.incidents import TIMELINE_COLUMNS, case_files, itemise, located_incidents, with_own_outcome
+from blotter.operators.joins import join_lookup
 from blotter.operators.marts import BOROUGH_MONTH, category_totals, outcome_totals, to_panel, with_rates
 from blotter.operators.places import borough_dimension, geography_dimension, population_dimension, population_figures
 from blotter.operators.reshape import union_all
@@ -43,16 +51,19 @@ class Warehouse(ABC):
     timeline: DataFrame
 
     @abstractmethod
-    def facts(self, itemised: bool = False) -> DataFrame:
-        """The facts with their borough and ``crime_type``; if ``itemised``, strictly one row each."""
+    def facts(self, categorise: Sequence[str] = (), itemised: bool = False) -> DataFrame:
+        """The facts with their borough and ``crime_type``; if ``itemised``, strictly one row each.
+
+        ``categorise`` names the kinds of label whose category is wanted too.
+        """
 
     @abstractmethod
-    def facts_with_outcomes(self) -> DataFrame:
+    def facts_with_outcomes(self, categorise: Sequence[str] = ()) -> DataFrame:
         """``facts`` with ``first_outcome``, ``final_outcome``, ``outcome_date`` and ``months_between``."""
 
     @abstractmethod
     def labelled_facts(self) -> DataFrame:
-        """``facts_with_outcomes``, one row each, with labels in the spelling of the dictionaries."""
+        """``facts_with_outcomes``, one row each, with all categories and in the dictionaries' spelling."""
 
     @cached_property
     def areas(self) -> DataFrame:
@@ -70,11 +81,11 @@ class Warehouse(ABC):
 
     def categorised_facts(self) -> DataFrame:
         """``facts`` with the ``category`` of their crime type."""
-        return with_crime_category(self.facts(), self.rules)
+        return self.facts([CRIME_TYPE])
 
-    def decided_facts(self) -> DataFrame:
+    def decided_facts(self, categorise: Sequence[str] = OUTCOME_KINDS) -> DataFrame:
         """``facts_with_outcomes`` with their ``deciding_category``."""
-        return with_outcome_categories(self.facts_with_outcomes(), self.rules)
+        return with_deciding_category(self.facts_with_outcomes(categorise))
 
     def panel(self, counts: DataFrame) -> DataFrame:
         """Borough-month counts with their population and weather."""
@@ -90,9 +101,13 @@ class Warehouse(ABC):
 
     def full_panel(self) -> DataFrame:
         """The columns of both panels, from one pass over the facts."""
-        facts = with_crime_category(self.decided_facts(), self.rules)
+        facts = self.decided_facts(LABEL_KINDS)
         return with_rates(self.panel(facts.groupBy(*BOROUGH_MONTH).agg(*outcome_totals(), *category_totals())))
 
+    def _categorised(self, rows: DataFrame, kinds: Sequence[str]) -> DataFrame:
+        """The rules are opened only if they are needed, as a folder may have none."""
+        return with_categories(rows, self.rules, kinds) if kinds else rows
+
 
 class DerivedWarehouse(Warehouse):
     """The warehouse that the raw feeds give, computed whenever it is read."""
@@ -138,15 +153,17 @@ class DerivedWarehouse(Warehouse):
     def timeline(self) -> DataFrame:
         return with_own_outcome(located_incidents(case_files(self.feeds.rows(), self.feeds.forces)))
 
-    def facts(self, itemised: bool = False) -> DataFrame:
-        return self.facts_among(itemise(self.incidents) if itemised else self.incidents)
+    def facts(self, categorise: Sequence[str] = (), itemised: bool = False) -> DataFrame:
+        incidents = itemise(self.incidents) if itemised else self.incidents
+        return self._categorised(self.facts_among(incidents), categorise)
 
-    def facts_with_outcomes(self) -> DataFrame:
-        return self.facts_among(self.timeline)
+    def facts_with_outcomes(self, categorise: Sequence[str] = ()) -> DataFrame:
+        return self._categorised(self.facts_among(self.timeline), categorise)
 
     def labelled_facts(self) -> DataFrame:
         timeline = snapshot(self.timeline.selectExpr(*TIMELINE_COLUMNS, "generated", "incidents"))
-        return respell_labels(self.facts_among(itemise(timeline)), snapshot(build_dictionaries(timeline)))
+        facts = respell_labels(self.facts_among(itemise(timeline)), snapshot(build_dictionaries(timeline)))
+        return self._categorised(facts, LABEL_KINDS)
 
 
 class StoredWarehouse(Warehouse):
@@ -181,20 +198,26 @@ class StoredWarehouse(Warehouse):
     def timeline(self) -> DataFrame:
         return self.read(tables.TIMELINE).withColumn("incidents", F.lit(1))
 
-    def facts(self, itemised: bool = False) -> DataFrame:
-        return decode_labels(self._encoded_facts(), self.dictionaries, [CRIME_TYPE])
+    def facts(self, categorise: Sequence[str] = (), itemised: bool = False) -> DataFrame:
+        return self._star([CRIME_TYPE], categorise)
 
-    def facts_with_outcomes(self) -> DataFrame:
-        facts = decode_labels(self._encoded_facts(), self.dictionaries)
-        return facts.withColumn("months_between", month_gap("crime_date", "outcome_date"))
+    def facts_with_outcomes(self, categorise: Sequence[str] = ()) -> DataFrame:
+        return self._star(LABEL_KINDS, categorise).withColumn("months_between", month_gap("crime_date", "outcome_date"))
 
     def labelled_facts(self) -> DataFrame:
-        return self.facts_with_outcomes()
-
-    def _encoded_facts(self) -> DataFrame:
-        """Quarantined facts count too: they lack only weather or population, which the panels ask for themselves."""
-        facts = self.read(tables.FACT_CRIME).unionByName(self.read(tables.QUARANTINED_FACTS).drop("reason"))
-        return with_borough(facts, self.boroughs).withColumn("incidents", F.lit(1))
+        return self.facts_with_outcomes(LABEL_KINDS)
+
+    def _star(self, kinds: Sequence[str], categorise: Sequence[str]) -> DataFrame:
+        """The facts joined to their borough and to dictionaries, whose entries are categorised beforehand.
+
+        Quarantined facts count too: they lack only weather or population, which the panels ask for themselves.
+        """
+        stored = self.read(tables.FACT_CRIME).unionByName(self.read(tables.QUARANTINED_FACTS).drop("reason"))
+        facts = with_borough(stored, self.boroughs).withColumn("incidents", F.lit(1))
+        for kind in kinds:
+            labels = self._categorised(labels_by_id(self.dictionaries, kind), [kind] if kind in categorise else [])
+            facts = join_lookup(facts, labels, f"{kind}_id")
+        return facts
 
 
 def read_dictionaries(read: Callable[[str], DataFrame]) -> DataFrame:
