@@ -1,6 +1,7 @@
 """Cleaned incidents, outcomes and weather readings."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,14 +40,13 @@ def clean_incidents(
     """
     street = Feeds(spark, folder, forces).street()
     survivors = itemise(surviving_reports(case_files(street))).selectExpr(*INCIDENT_COLUMNS)
+    table = F.when(is_located(), CLEAN_INCIDENTS).otherwise(UNLOCATED_INCIDENTS)
+    columns = dict.fromkeys((CLEAN_INCIDENTS, UNLOCATED_INCIDENTS), INCIDENT_COLUMNS)
+    delivered = street.agg(F.count("*"), F.count_if(is_identifiable()))
     with TableStore(spark, output_dir).transaction() as transaction:
-        clean, unlocated = transaction.split(
-            survivors,
-            F.when(is_located(), CLEAN_INCIDENTS).otherwise(UNLOCATED_INCIDENTS),
-            {CLEAN_INCIDENTS: INCIDENT_COLUMNS, UNLOCATED_INCIDENTS: INCIDENT_COLUMNS},
-        ).values()
-        delivered = street.agg(F.count("*"), F.count_if(is_identifiable()))
-        (rows, identified), kept, without_area = run_together(spark, [delivered.first, clean.count, unlocated.count])
+        write = partial(transaction.split, survivors, table, columns)
+        staged, (rows, identified) = run_together(spark, [write, delivered.first])
+        kept, without_area = run_together(spark, [staged[CLEAN_INCIDENTS].count, staged[UNLOCATED_INCIDENTS].count])
         transaction.note(
             CLEAN_INCIDENTS,
             delivered=rows,
@@ -55,7 +55,7 @@ def clean_incidents(
             without_area=without_area,
             kept=kept,
         )
-    return clean
+    return staged[CLEAN_INCIDENTS]
 
 
 def clean_outcomes(

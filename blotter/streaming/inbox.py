@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.plans.incremental.deliveries import Delivery, Merge, apply_once
 from blotter.sources.feeds import Feeds
 from blotter.sources.filesystem import Location
+from blotter.sources.flat_files import CSV_OPTIONS
 from blotter.sources.schemas import DEFAULT_FORCES, schema_of
 from blotter.sources.store import TableStore
 
@@ -23,7 +24,7 @@ STATE_SETTINGS = {
 
 
 class Inbox(Feeds):
-    """Feeds whose Parquet files keep arriving in one folder per table, such as ``<folder>/city_street/``.
+    """Feeds whose ``parquet`` or ``csv`` files arrive in one folder per table, such as ``<folder>/city_street/``.
 
     Without an ``interval`` a job takes in the files that are there and stops; with one, such as
     ``"5 minutes"``, it keeps running. ``files_per_batch`` limits how many files of a table a batch takes.
@@ -36,18 +37,21 @@ class Inbox(Feeds):
         forces: Sequence[str] = DEFAULT_FORCES,
         files_per_batch: int | None = None,
         interval: str | None = None,
+        file_format: str = "parquet",
     ):
         super().__init__(spark, folder, forces)
-        self.options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        self.file_format = file_format
+        # By default Spark would ignore a file whose timestamp is a week older than the newest one's.
+        self.options = {"maxFileAge": "36500d", **(CSV_OPTIONS if file_format == "csv" else {})}
+        if files_per_batch:
+            self.options["maxFilesPerTrigger"] = str(files_per_batch)
         self.trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def table(self, name: str) -> DataFrame:
         """The stream of one table's files, under its declared schema."""
         arrivals = Location(self.spark, f"{self.folder}/{name}")
         arrivals.make_folder()
-        # By default Spark would ignore a file whose timestamp is a week older than the newest one's.
-        reader = self.spark.readStream.schema(schema_of(name)).options(maxFileAge="36500d", **self.options)
-        return reader.parquet(arrivals.path)
+        return self.spark.readStream.load(arrivals.path, self.file_format, schema_of(name), **self.options)
 
     def start(self, name: str, results: DataFrame, mode: str, store: TableStore, merge: Merge) -> StreamingQuery:
         """Run a streaming frame, merging each batch of its results into the store.

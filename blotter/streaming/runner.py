@@ -23,8 +23,9 @@ def follow_inbox(
     forces: Sequence[str] = DEFAULT_FORCES,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Keep a table in ``output_dir`` current from the feed files that arrive in ``inbox``.
+    """Keep a table in ``output_dir`` current from the ``parquet`` or ``csv`` files that arrive in ``inbox``.
 
     ``table`` is live_facts, live_outcomes, outcome_matches, current_efficiency or delivery_health,
     and ``folder`` holds the lookups. Without an ``interval`` the job returns the table once it has
@@ -41,5 +42,5 @@ def follow_inbox(
     if table not in starters:
         raise ValueError(f"table must be one of {', '.join(starters)}.")
     store = TableStore(spark, output_dir)
-    starters[table](Inbox(spark, inbox, forces, files_per_batch, interval), store).awaitTermination()
+    starters[table](Inbox(spark, inbox, forces, files_per_batch, interval, file_format), store).awaitTermination()
     return store.read(table) if table in store else spark.range(0).select()

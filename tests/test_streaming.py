@@ -10,6 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from blotter.plans.specs import spec_sql
+from blotter.sources.feeds import Feeds
+from blotter.sources.flat_files import write_csv
 from blotter.sources.schemas import DEFAULT_FORCES, feed_tables
 from blotter.sources.store import TableStore
 from blotter.streaming.inbox import Inbox
@@ -118,6 +120,13 @@ def test_one_run_can_take_several_batches_and_leaves_the_session_as_it_was(spark
     assert spark.conf.getAll == settings
 
 
+def test_files_may_arrive_as_csv(spark, sample, tmp_path):
+    for name in feed_tables(DEFAULT_FORCES):
+        write_csv(Feeds(spark, sample).table(name), str(tmp_path / "inbox" / name))
+    folders = str(tmp_path / "inbox"), str(tmp_path / "tables")
+    assert_rows(follow_inbox(spark, sample, *folders, "live_facts", file_format="csv"), EXPECTED["live_facts"](sample))
+
+
 def test_an_inbox_without_files_is_no_error(spark, messy, tmp_path):
     assert follow_inbox(spark, messy, str(tmp_path / "inbox"), str(tmp_path / "tables"), "delivery_health").isEmpty()
 
