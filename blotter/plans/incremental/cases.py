@@ -1,25 +1,21 @@
 """The stored case files, which are all that a merge needs to remember of earlier deliveries."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from blotter.operators.incidents import case_files, revise_cases
+from blotter.operators.reshape import no_rows
 from blotter.sources.scratch import passing_snapshots
 from blotter.sources.store import Transaction
 
 
-@contextmanager
-def merged_cases(transaction: Transaction, table: str, rows: DataFrame, forces: Sequence[str]) -> Iterator[DataFrame]:
-    """Merge delivered rows into the case files stored as ``table``, and give the ``revise_cases`` result."""
-    arrived = case_files(rows, forces)
+def merge_cases(transaction: Transaction, table: str, rows: DataFrame, forces: Sequence[str]) -> DataFrame:
+    """Merge delivered rows into the case files stored as ``table``; return the touched ones with their ``before``."""
+    spark, arrived = transaction.store.spark, case_files(rows, forces)
     if table not in transaction:
-        stored = transaction.replace(table, arrived)
-        yield revise_cases(stored.limit(0), stored)
-        return
-    with passing_snapshots(transaction.store.spark) as snapshot:
+        return revise_cases(no_rows(spark, arrived.schema), transaction.replace(table, arrived))
+    with passing_snapshots(spark) as snapshot:
         arrived = snapshot(arrived)
-        revised = snapshot(revise_cases(transaction.read_for(table, arrived, ["crime_id"]), arrived))
-        transaction.merge(table, revised.drop("before"), ["crime_id"])
-        yield revised
+        revised = revise_cases(transaction.read_for(table, arrived, ["crime_id"]), arrived)
+        return transaction.merge(table, revised, ["crime_id"])

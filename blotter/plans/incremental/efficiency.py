@@ -11,7 +11,7 @@ from blotter.operators.categories import with_categories, with_deciding_category
 from blotter.operators.dictionaries import OUTCOME_KINDS
 from blotter.operators.incidents import located_incidents, with_own_outcome
 from blotter.operators.marts import BOROUGH_MONTH, MART_KEY, OUTCOME_COUNTS, efficiency_mart, outcome_totals
-from blotter.plans.incremental.cases import merged_cases
+from blotter.plans.incremental.cases import merge_cases
 from blotter.plans.incremental.deliveries import apply_once, pending_deliveries
 from blotter.plans.warehouse.model import DerivedWarehouse
 from blotter.session import run_together
@@ -76,12 +76,12 @@ def refresh_efficiency(
     source = DerivedWarehouse(Feeds(transaction.store.spark, folder, forces))
     lookups = {"fingerprint": source.feeds.fingerprint([*DIMENSION_SCHEMAS, "label_rules"])}
     old_panel = transaction.read(_PANEL) if _PANEL in transaction else None
-    with merged_cases(transaction, _CASES, rows, source.feeds.forces) as revised:
-        if transaction.noted(_PANEL) == lookups:
-            counts = _adjust(old_panel, revised, source)
-        else:
-            counts = _count(transaction.read(_CASES).withColumn("sign", F.lit(1)), source)
-        panel = transaction.replace(_PANEL, source.panel(counts))
+    revised = merge_cases(transaction, _CASES, rows, source.feeds.forces)
+    if transaction.noted(_PANEL) == lookups:
+        counts = _adjust(old_panel, revised, source)
+    else:
+        counts = _count(transaction.read(_CASES).withColumn("sign", F.lit(1)), source)
+    panel = transaction.replace(_PANEL, source.panel(counts))
     transaction.note(_PANEL, **lookups)
     tables = {CURRENT_EFFICIENCY: efficiency_mart(panel)}
     if old_panel is None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.changes import DELETED
 from blotter.operators.incidents import TIMELINE_COLUMNS, is_located, itemise, surviving_reports, with_own_outcome
-from blotter.plans.incremental.cases import merged_cases
+from blotter.plans.incremental.cases import merge_cases
 from blotter.plans.incremental.deliveries import apply_once, pending_deliveries
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
@@ -23,11 +23,11 @@ def merge_timeline(transaction: Transaction, rows: DataFrame, forces: Sequence[s
     Further copies of an id-less report are numbered on from the stored ones, whose ids stay. An
     incident is deleted when a report without an area takes over from one that had an area.
     """
-    with merged_cases(transaction, "timeline_cases", rows, forces) as cases:
-        affected = surviving_reports(cases).where("lsoa_code IS NOT NULL OR before.report.lsoa_code IS NOT NULL")
-        numbered = cases.where("generated").selectExpr("crime_id", "before.report_rows AS numbered").dropna()
-        changes = itemise(with_own_outcome(affected), numbered).withColumn(DELETED, ~is_located())
-        transaction.merge(CURRENT_TIMELINE, changes.selectExpr(*TIMELINE_COLUMNS, DELETED), ["crime_id"])
+    cases = merge_cases(transaction, "timeline_cases", rows, forces)
+    affected = surviving_reports(cases).where("lsoa_code IS NOT NULL OR before.report.lsoa_code IS NOT NULL")
+    numbered = cases.where("generated").selectExpr("crime_id", "before.report_rows AS numbered").dropna()
+    changes = itemise(with_own_outcome(affected), numbered).withColumn(DELETED, ~is_located())
+    transaction.merge(CURRENT_TIMELINE, changes.selectExpr(*TIMELINE_COLUMNS, DELETED), ["crime_id"])
 
 
 def delivery_merge(

@@ -153,15 +153,16 @@ class TableStore:
         """Written folders never change, so their files are listed only once."""
         if not folders:
             return no_rows(self.spark, schema)
-        paths = tuple(f"{self.folder}/{folder}" for folder in folders)
-        if paths not in self._listed:
+        paths = [f"{self.folder}/{folder}" for folder in folders]
+        request = (schema.json(), *paths)
+        if request not in self._listed:
             reader = self.spark.read.format(files.file_format).options(**READ_OPTIONS[files.file_format]).schema(schema)
             if files.partition_by:
                 # Spark discovers partitions below one root at a time, and moves their columns to the end.
-                self._listed[paths] = union_all(map(reader.load, paths)).select(*schema.names)
+                self._listed[request] = union_all(map(reader.load, paths)).select(*schema.names)
             else:
-                self._listed[paths] = reader.load(list(paths))
-        return self._listed[paths]
+                self._listed[request] = reader.load(paths)
+        return self._listed[request]
 
 
 class Transaction:
@@ -236,21 +237,21 @@ class Transaction:
             written[name] = self._add(name, filled.get(name, []))
         return written
 
-    def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
+    def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert or update one row per non-null key, or delete it where ``changes`` has a true ``_deleted`` column.
 
-        Only the changed rows are written; readers lay them over the older ones.
+        Only the changed rows are written; readers lay them over the older ones. Returns the written
+        rows, including any columns that the table itself does not have.
         """
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
+        flagged = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
         if name not in self:
-            self.replace(name, changes.where(~F.col(DELETED)).drop(DELETED))
-            return
+            return self.replace(name, flagged.where(~F.col(DELETED)).drop(DELETED))
         files = self._files(name)
-        folder = self._write(name, changes.withColumn(CHANGE_NO, F.lit(len(files.change_folders))))
+        folder = self._write(name, flagged.withColumn(CHANGE_NO, F.lit(len(files.change_folders))))
         self._written[name] = replace(files, key=key, change_folders=[*files.change_folders, folder])
         if len(self._written[name].change_folders) >= MAX_CHANGE_SETS:
             self.replace(name, self.read(name), files.partition_by, files.file_format)
+        return self.store.scan(TableFiles([folder], changes.schema.jsonValue()))
 
     def reserve(self, name: str) -> str:
         """A new path, published under this name, for something that writes itself, such as a trained model."""

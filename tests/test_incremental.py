@@ -53,6 +53,12 @@ def test_a_delivery_adds_corrects_and_removes_incidents_exactly_once(spark, town
     assert len(generated) == 3 and {row[0] for row in before if row[1] is None} < generated
 
 
+def test_a_long_run_of_merges_with_rewrites_on_the_way_ends_at_the_same_timeline(spark, messy, monkeypatch):
+    monkeypatch.setattr("blotter.sources.store.MAX_CHANGE_SETS", 3)
+    timeline = delivery_merge(spark, messy, cutoffs=[date(year, 1, 1) for year in range(2013, 2018)])
+    assert_matches_sql(timeline, messy, spec_sql("incident_timeline"))
+
+
 def test_later_runs_take_in_only_what_is_new_whatever_their_cutoffs(spark, town, tmp_path):
     days = [date(2016, 8, 1), date(2016, 8, 2), date(2016, 9, 1)]
     street = [report(None, crime_type=ASB, delivered=day) for day in days]
