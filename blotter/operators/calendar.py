@@ -28,10 +28,12 @@ class Calendar:
 
     @property
     def first(self) -> int:
+        """The key of the first month."""
         return self.start.year * 100 + self.start.month
 
     @property
     def last(self) -> int:
+        """The key of the last month, which is never before the first."""
         eve = self.as_of - timedelta(days=1)
         return max(self.first, eve.year * 100 + eve.month)
 

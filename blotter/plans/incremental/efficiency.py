@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
 from blotter.operators.categories import with_categories, with_deciding_category
 from blotter.operators.dictionaries import OUTCOME_KINDS
 from blotter.operators.incidents import located_incidents, with_own_outcome
@@ -65,16 +66,23 @@ def restated_months(old_panel: DataFrame, new_panel: DataFrame) -> DataFrame:
 
 
 def refresh_efficiency(
-    transaction: Transaction, rows: DataFrame, folder: str, forces: Sequence[str] = DEFAULT_FORCES
+    transaction: Transaction,
+    rows: DataFrame,
+    folder: str,
+    forces: Sequence[str] = DEFAULT_FORCES,
+    calendar: Calendar = Calendar(),
 ) -> None:
     """Bring the stored mart up to date with newly delivered rows; ``folder`` holds the lookups and rules.
 
     Only the touched cases are counted, and the difference is merged into the stored borough-months.
     So a late outcome restates its incident's month, and a correction can move an incident to another.
-    If a lookup or a rule has changed since the last refresh, all stored cases are counted afresh.
+    If a lookup, a rule or the calendar has changed since the last refresh, all stored cases are counted afresh.
     """
-    source = DerivedWarehouse(Feeds(transaction.store.spark, folder, forces))
-    lookups = {"fingerprint": source.feeds.fingerprint([*DIMENSION_SCHEMAS, "label_rules"])}
+    source = DerivedWarehouse(Feeds(transaction.store.spark, folder, forces), calendar)
+    lookups = {
+        "fingerprint": source.feeds.fingerprint([*DIMENSION_SCHEMAS, "label_rules"]),
+        "months": [calendar.first, calendar.last],
+    }
     old_panel = transaction.read(_PANEL) if _PANEL in transaction else None
     revised = merge_cases(transaction, _CASES, rows, source.feeds.forces)
     if transaction.noted(_PANEL) == lookups:
@@ -97,9 +105,12 @@ def efficiency_mart_refresh(
     output_dir: str | None = None,
     forces: Sequence[str] = DEFAULT_FORCES,
     cutoff: date = date(2016, 7, 1),
+    start: date = DEFAULT_START,
+    as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Store the efficiency mart as of ``cutoff``, refresh it with the later rows, and list what was restated."""
     store = TableStore(spark, output_dir)
+    refresh = partial(refresh_efficiency, folder=folder, forces=forces, calendar=Calendar(start, as_of))
     for delivery in pending_deliveries(store, CURRENT_EFFICIENCY, Feeds(spark, folder, forces), [cutoff]):
-        apply_once(store, delivery, partial(refresh_efficiency, folder=folder, forces=forces))
+        apply_once(store, delivery, refresh)
     return store.read(RESTATEMENTS)

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.operators.calendar import Calendar
 from blotter.operators.changes import DELETED
 from blotter.operators.facts import FACT_COLUMNS, place_incidents
 from blotter.operators.incidents import case_files, itemise, surviving_reports
@@ -35,21 +36,24 @@ def _merge_facts(transaction: Transaction, cases: DataFrame, dimensions: Derived
         run_together(spark, [partial(transaction.merge, name, rows, ["crime_id"]) for name, rows in merges.items()])
 
 
-def start_fact_load(inbox: Inbox, store: TableStore, folder: str) -> StreamingQuery:
-    """Keep ``live_facts`` equal to the facts of all rows so far; ``folder`` holds the geography, which is fixed.
+def start_fact_load(inbox: Inbox, store: TableStore, folder: str, calendar: Calendar = Calendar()) -> StreamingQuery:
+    """Keep ``live_facts`` equal to the facts of all street rows so far.
 
     Spark's state holds the surviving report of each id. A later report takes over only if it sorts
     first, and then replaces or removes the stored fact. Generated ids never change once written.
+    A change to the calendar, or to the geography in ``folder``, does not revisit earlier rows.
     """
-    merge = partial(_merge_facts, dimensions=DerivedWarehouse(Feeds(inbox.spark, folder)))
+    merge = partial(_merge_facts, dimensions=DerivedWarehouse(Feeds(inbox.spark, folder), calendar))
     return inbox.start(LIVE_FACTS, case_files(inbox.street()), "update", store, merge)
 
 
-def start_police_efficiency(inbox: Inbox, store: TableStore, folder: str) -> StreamingQuery:
+def start_police_efficiency(
+    inbox: Inbox, store: TableStore, folder: str, calendar: Calendar = Calendar()
+) -> StreamingQuery:
     """Keep ``current_efficiency`` equal to the efficiency mart of all rows so far, restating past months as needed.
 
     ``folder`` holds the lookups and rules. A restatement needs what a case counted for before the
     batch, which Spark's state does not hand out, so the cases are kept in the store, as by the batch refresh.
     """
-    merge = partial(refresh_efficiency, folder=folder, forces=inbox.forces)
+    merge = partial(refresh_efficiency, folder=folder, forces=inbox.forces, calendar=calendar)
     return inbox.start(CURRENT_EFFICIENCY, inbox.rows(), "append", store, merge)

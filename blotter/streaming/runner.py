@@ -1,10 +1,12 @@
 """Running a streaming job by the name of the table it keeps."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
 from blotter.plans.incremental.efficiency import CURRENT_EFFICIENCY
 from blotter.sources.schemas import DEFAULT_FORCES
 from blotter.sources.store import TableStore
@@ -24,19 +26,22 @@ def follow_inbox(
     files_per_batch: int | None = None,
     interval: str | None = None,
     file_format: str = "parquet",
+    start: date = DEFAULT_START,
+    as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Keep a table in ``output_dir`` current from the ``parquet`` or ``csv`` files that arrive in ``inbox``.
 
     ``table`` is live_facts, live_outcomes, outcome_matches, current_efficiency or delivery_health,
     and ``folder`` holds the lookups. Without an ``interval`` the job returns the table once it has
     caught up, or an empty frame if no file has come yet; run again, it carries on from there. With
-    one it runs until it is stopped.
+    one it runs until it is stopped. Set ``as_of`` beyond the last month that is to arrive.
     """
+    calendar = Calendar(start, as_of)
     starters = {
-        LIVE_FACTS: partial(start_fact_load, folder=folder),
+        LIVE_FACTS: partial(start_fact_load, folder=folder, calendar=calendar),
         LIVE_OUTCOMES: start_latest_outcomes,
         OUTCOME_MATCHES: start_outcome_match,
-        CURRENT_EFFICIENCY: partial(start_police_efficiency, folder=folder),
+        CURRENT_EFFICIENCY: partial(start_police_efficiency, folder=folder, calendar=calendar),
         DELIVERY_HEALTH: start_delivery_monitor,
     }
     if table not in starters:

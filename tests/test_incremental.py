@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -17,7 +18,7 @@ from blotter.plans.incremental.timeline import CURRENT_TIMELINE, delivery_merge,
 from blotter.plans.specs import spec_sql
 from blotter.sources.schemas import DEFAULT_FORCES, feed_tables
 from blotter.sources.store import TableStore
-from tests.made_up import ASB, DELIVERED, messy_tables, outcome, report, write_tables
+from tests.made_up import ASB, DELIVERED, messy_tables, outcome, report, write_table, write_tables
 from tests.support import assert_matches_sql, assert_rows, rows_of, sql_rows
 
 
@@ -127,3 +128,11 @@ def test_a_changed_rule_restates_cases_that_the_delivery_does_not_touch(spark, t
             (7, "insert", None, None, None, 1, 0, 0),
         ]
     )
+
+
+def test_a_longer_calendar_brings_in_stored_cases_of_its_new_months(spark, town, tmp_path):
+    folder = town(city_street=[report("june"), report("july", "2016-07")]).feeds.folder
+    efficiency_mart_refresh(spark, folder, str(tmp_path), as_of=date(2016, 7, 1))
+    write_table(Path(folder, "city_outcome.parquet"), "city_outcome", [outcome("other", delivered=date(2016, 9, 1))])
+    restated = efficiency_mart_refresh(spark, folder, str(tmp_path), as_of=date(2016, 9, 1))
+    assert_rows(restated.select("month", "action", "new_facts"), [(7, "insert", 1)])

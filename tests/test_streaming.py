@@ -3,6 +3,7 @@
 import os
 import time
 from collections import defaultdict
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from blotter.sources.store import TableStore
 from blotter.streaming.inbox import Inbox
 from blotter.streaming.outcomes import start_latest_outcomes
 from blotter.streaming.runner import follow_inbox
-from tests.made_up import messy_tables, outcome, write_table, write_tables
+from tests.made_up import messy_tables, outcome, report, write_table, write_tables
 from tests.support import assert_rows, run_ahead, selected_parameters, sql_rows
 
 
@@ -127,6 +128,12 @@ def test_files_may_arrive_as_csv(spark, sample, tmp_path):
     assert_rows(follow_inbox(spark, sample, *folders, "live_facts", file_format="csv"), EXPECTED["live_facts"](sample))
 
 
+def test_a_longer_calendar_admits_later_months(spark, town, tmp_path):
+    write_table(tmp_path / "inbox" / "city_street" / "1.parquet", "city_street", [report("a", "2031-05")])
+    folders = town().feeds.folder, str(tmp_path / "inbox"), str(tmp_path / "tables")
+    assert follow_inbox(spark, *folders, "live_facts", as_of=date(2040, 1, 1)).first().pop_id == 20317
+
+
 def test_an_inbox_without_files_is_no_error(spark, messy, tmp_path):
     assert follow_inbox(spark, messy, str(tmp_path / "inbox"), str(tmp_path / "tables"), "delivery_health").isEmpty()
 

@@ -10,9 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from blotter.plans.ad_hoc import run_sql
-from blotter.plans.catalog import JOBS
+from blotter.plans.catalog import JOBS, JOBS_BY_SUBJECT
 from blotter.plans.marts.dashboard import dashboard_export
-from blotter.plans.specs import spec_sql
+from blotter.plans.specs import spec_files, spec_sql
 from blotter.plans.warehouse import force_load, full_load
 from blotter.plans.warehouse.force_load import append_force
 from blotter.plans.warehouse.full_load import LoadStopped, build_warehouse, load_warehouse
@@ -22,20 +22,13 @@ from blotter.sources.store import TableStore
 from tests.made_up import ASB, outcome, report, write_table
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_ahead, selected_parameters, sql_rows
 
-# Between them, these use every way in which a report reads a warehouse.
+# The jobs that accept a stored warehouse in place of the raw tables.
 REPORTS = [
-    "police_efficiency",
-    "weather_trend",
-    "incident_detail",
-    "incident_group_totals",
-    "forecast_backtest",
-    "category_matrix",
+    *(job.__name__ for subject in ("marts", "forecast", "analysis", "models") for job in JOBS_BY_SUBJECT[subject]),
     "label_categories",
+    "label_rule_audit",
     "categories_by_id_lists",
     "panel_completeness",
-    "time_to_outcome",
-    "open_case_backlog",
-    "outcome_category_flow",
 ]
 
 STREET = [report("a"), report("b", "2016-07", "S1"), *[report(None, crime_type=ASB)] * 2]
@@ -48,7 +41,11 @@ def fail(*arguments, **options):
 @pytest.fixture(scope="module")
 def stored_reports(request, spark, messy, messy_warehouse):
     def compare(name):
-        assert_matches_sql(JOBS[name](spark, messy_warehouse), messy, spec_sql(name))
+        stored = JOBS[name](spark.newSession(), messy_warehouse)
+        if name in spec_files():
+            assert_matches_sql(stored, messy, spec_sql(name))
+        else:
+            assert_rows(stored, JOBS[name](spark, messy))
 
     names = [
         case["name"] for case in selected_parameters(request, "test_a_report_is_the_same_from_the_stored_warehouse")
