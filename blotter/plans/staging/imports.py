@@ -34,19 +34,24 @@ def stage_feeds(
     output_dir: str | None = None,
     forces: Sequence[str] = DEFAULT_FORCES,
     crlf: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Import the delivered ``<table>.csv`` files into typed staging tables, and count what arrived.
 
     ``label_rules.csv`` is imported too if it is there. A wrong header or a record that does not
     fit its schema fails the whole import. ``output_dir`` can then be the ``folder`` of any other
     job. The result gives each stored column's rows, nulls and characters, to compare with the sender's.
+
+    ``crlf`` is for files with Windows line ends. Without ``multi_line``, values cannot hold line
+    breaks, but a large file is read by many tasks.
     """
     delivered = Location(spark, folder)
     names = warehouse_inputs(forces) + (["label_rules"] if (delivered / "label_rules.csv").exists() else [])
     with TableStore(spark, output_dir).transaction() as transaction:
 
         def stage(name: str) -> DataFrame:
-            return transaction.replace(name, read_csv(spark, (delivered / f"{name}.csv").path, schema_of(name), crlf))
+            rows = read_csv(spark, (delivered / f"{name}.csv").path, schema_of(name), crlf, multi_line)
+            return transaction.replace(name, rows)
 
         staged = run_together(spark, [partial(stage, name) for name in names])
     return profile_columns(dict(zip(names, staged)), _import_statistics)

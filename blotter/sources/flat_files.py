@@ -24,13 +24,14 @@ EXPORT_WRITE_OPTIONS = {**CSV_OPTIONS, "quoteAll": "false"}
 EXPORT_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\uffff"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, crlf: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, crlf: bool = False, multi_line: bool = True) -> DataFrame:
     """A CSV file, or a folder of them, under a declared schema.
 
     Reading fails on a header that differs from the schema and on a record that does not fit it.
-    A record may span lines, so each file is read by one task: deliver large feeds as many files.
+    While a record may span lines, each file is read by one task. Turn ``multi_line`` off for a very
+    large file that is known to have no line breaks inside values, and Spark splits it.
     """
-    options = {**CSV_OPTIONS, "lineSep": "\r\n"} if crlf else CSV_OPTIONS
+    options = {**CSV_OPTIONS, "lineSep": "\r\n" if crlf else "\n", "multiLine": multi_line}
     return spark.read.schema(schema).options(**options).csv(path)
 
 

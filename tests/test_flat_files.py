@@ -56,6 +56,17 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_of_one_line_records_is_read_by_many_tasks(spark, tmp_path, line_end):
+    rows = [(f"A{number}", 'Vale, "north"') for number in range(2000)]
+    folder = deliver(tmp_path / "in", {"area_lookup": rows}, line_end)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    areas = read_csv(session, f"{folder}/area_lookup.csv", schema_of("area_lookup"), line_end != "\n", multi_line=False)
+    assert areas.rdd.getNumPartitions() > 10
+    assert_rows(areas, rows)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_staged_tables_equal_the_delivered_ones_and_a_rerun_replaces_them(spark, tmp_path, line_end):
     tables = small_town(
