@@ -55,12 +55,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_file(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: str | bytes) -> None:
         """Make a new file in this folder appear whole or not at all. Fails if the name is taken."""
         draft, target = self / f".{name}.{uuid4().hex}", self / name
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if target.exists() or not self._system.rename(draft._path, target._path):
