@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.sources.filesystem import Location, OwnFolder
 
+# Stores a frame for as long as the block that handed out this function lasts, and returns the stored copy.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -46,7 +49,7 @@ def snapshot(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def passing_snapshots(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def passing_snapshots(spark: SparkSession) -> Iterator[Keep]:
     """Gives a ``snapshot`` function whose copies last only until the block ends."""
     with OwnFolder(Location(spark, shared_folder(spark))) as folder:
         yield partial(_write_and_read, spark, folder.path)
