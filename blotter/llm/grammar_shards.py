@@ -152,7 +152,7 @@ def read_span(spark: SparkSession, folder: str, start: int, stop: int) -> DataFr
     """The stream's ids from ``start`` up to ``stop``, as one row of ``start`` and ``ids`` per shard touched."""
     ship_package(spark)
     parts = _parts(spark, folder)
-    first, last = parts.select(F.max(F.when(F.col("part_start") <= at, F.col("part"))) for at in (start, stop)).first()
+    first, last = parts.agg(*(F.max(F.when(F.col("part_start") <= at, F.col("part"))) for at in (start, stop))).first()
     shards = join_lookup(_shards(spark, folder).filter(F.col("part").between(first or 0, last)), parts, "part")
     position = F.col("part_start") + F.col("offset")
     touched = shards.filter(F.greatest(position, F.lit(start)) < F.least(position + F.col("n_tokens"), F.lit(stop)))
