@@ -44,7 +44,7 @@ _SETTINGS_PATHS = r"\.env|config|setting|secret|credential|deploy|prod"
 CANDIDATE = (
     "(?<![A-Za-z0-9])(?:"
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w\s+/=]{0,8000}+-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
-    r"""|(?<=[=:]|[=:][ "']|[=:] ["'])(?!//)[^\s"'=:,;@&]{6,}+={0,2}"""
+    r"""|(?<=[=:]|[=:][ "']|[=:] ["'])(?!//|Bearer )[^\s"'=:,;@&]{6,}+={0,2}"""
     r"|(?=[\w+/-]{16})(?<![_+/-])(?=AKIA|ASIA|[A-Za-z_+/-]*+\d)[\w+/-]++(?:\.[\w-]{10,}+){0,2}={0,2}"
     ")"
 )

@@ -50,7 +50,7 @@ def fit_secret_forest(
     findings: DataFrame,
     max_findings: int = 100_000,
     trees: int = 21,
-    depth: int = 8,
+    depth: int = 10,
     dictionary: Sequence[str] = DICTIONARY,
     seed: int = 0,
 ) -> SecretForest:
