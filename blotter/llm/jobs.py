@@ -78,7 +78,8 @@ def adaptive_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by the base rules and by the limits of its language and source."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     judged = judge_quality(read_table(spark, folder, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.concat_ws(",", "failed_rules").alias("failed_rules"))
+    failed_rules = F.concat_ws(",", "failed_rules").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

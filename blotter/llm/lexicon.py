@@ -18,7 +18,7 @@ from blotter.sources.scratch import Keep
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-_NON_ASCII_MARKS = "«»‹›“”„‘’…–—¡¿ "
+_NON_ASCII_MARKS = "«»‹›“”„‘’…–—¡¿\u00a0"
 _LEAST_PENALTY = 0.01
 
 

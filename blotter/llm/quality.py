@@ -120,7 +120,7 @@ def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) ->
 
     The rows can be stored, and united with those of later batches before they go to ``learn_limits``.
     """
-    sketches = (F.kll_sketch_agg_double(signal.value(), rules.sketch_size).alias(signal.name) for signal in rules.signals)
+    sketches = (F.kll_sketch_agg_double(one.value(), rules.sketch_size).alias(one.name) for one in rules.signals)
     return measured.filter(F.col("n_words") > 0).groupBy("lang", "source").agg(F.count("*").alias("rows"), *sketches)
 
 

@@ -50,7 +50,7 @@ class NetworkShape:
 
 
 class WindowNetwork:
-    """Works on a stretch of text: the ``classes`` of its tokens, and their ``inputs`` with a radius more at each end."""
+    """Works on a stretch of tokens: their ``classes``, and their ``inputs`` with a radius more at each end."""
 
     def __init__(self, shape: NetworkShape, weights: np.ndarray):
         self.shape = shape

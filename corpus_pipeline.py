@@ -31,7 +31,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row of least id of each SimHash group. Repeated rows are one group, and so are all texts without words."""
+    """Keep the row of least id of each SimHash group. Repeated rows are one group, as are all blank texts."""
     return drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
