@@ -7,4 +7,4 @@
 ``streaming``  jobs that keep tables current while files arrive
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -11,6 +11,8 @@ from typing import get_args, get_origin
 
 from blotter.plans.ad_hoc import run_sql
 from blotter.plans.catalog import JOBS, Job
+from blotter.plans.incremental.receipts import RewrittenDelivery
+from blotter.plans.models.convergence import NotConverged
 from blotter.plans.warehouse.full_load import LoadStopped
 from blotter.plans.warehouse.tables import ConstraintError
 from blotter.session import get_session
@@ -76,7 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = get_session()
     try:
         result = job(spark, **options)
-    except (ConstraintError, LoadStopped, SchemaError) as error:
+    except (ConstraintError, LoadStopped, NotConverged, RewrittenDelivery, SchemaError) as error:
         raise SystemExit(f"Nothing was published. {error}") from error
     if save_path:
         result.write.parquet(save_path)

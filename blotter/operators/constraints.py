@@ -1,21 +1,17 @@
 """Keys and required columns. Parquet enforces none of them, so they are audited before a table is published.
 
-Every constraint is a statement about how often a value occurs, in one column or in a column and
-its parent. So one scan of each table and one aggregation of value counts audit them all.
+Nulls and links to lookups are checked where the rows lie. Only primary keys are shuffled.
 """
 
-from collections import defaultdict
-from collections.abc import Container, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import join_lookup
 from blotter.operators.reshape import union_all
 
-# Some values to count: a table, and SQL for the text that each of its rows contributes, if not null.
-_Values = tuple[str, str]
-
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -28,85 +24,63 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Constraints:
-    """What must hold for one table. The columns of its primary key are required too."""
+    """What must hold for one table. The columns of its primary key are required too.
+
+    A table that ``extends`` another has the same primary key, and only keys that the other one has.
+    """
 
     primary_key: Sequence[str]
     required: Sequence[str] = ()
     foreign_keys: Sequence[ForeignKey] = ()
+    extends: str | None = None
 
 
-@dataclass(frozen=True)
-class _Check:
-    """Each of ``values`` must occur among ``parent`` or, without one, at most ``limit`` times."""
-
-    name: str
-    values: _Values
-    parent: _Values | None = None
-    limit: int = 0
-
-
-def _checks(table: str, constraints: Constraints, parents: Container[str]) -> Iterator[_Check]:
-    def text(owner: str, *columns: str) -> _Values:
-        return owner, " || ', ' || ".join(f"string({column})" for column in columns)
-
-    key = constraints.primary_key
-    yield _Check(f"{table}: unique {', '.join(key)}", text(table, *key), limit=1)
-    for column in (*key, *constraints.required):
-        yield _Check(f"{table}: {column} not null", (table, f"IF({column} IS NULL, 'null', NULL)"))
-    for link in constraints.foreign_keys:
-        if link.parent in parents:
-            name = f"{table}: {link.column} in {link.parent}"
-            yield _Check(name, text(table, link.column), text(link.parent, link.parent_column))
-
-
-def violations(tables: Mapping[str, DataFrame], constraints: Mapping[str, Constraints]) -> DataFrame:
-    """One row per broken ``constraint`` and offending ``value``, with its ``row_count``. Sound tables give none.
-
-    A foreign key is audited if its parent is among ``tables``. Values are counted before they are
-    shuffled and nothing is joined, so a hot value costs no more than any other.
-    """
-    checks = [check for table, rules in constraints.items() for check in _checks(table, rules, tables)]
-    families = _families(checks)
-    conditions, findings = [], []
-    for check in checks:
-        family, members = next(
-            (number, members)
-            for number, members in enumerate(families)
-            if check.values in members and check.parent in (None, members[0])
-        )
-        count = f"count_{members.index(check.values)}"
-        conditions.append(
-            f"family = {family} AND {count} > {check.limit}" + (" AND count_0 = 0" if check.parent else "")
-        )
-        findings.append(f"'{check.name}', value, IF({conditions[-1]}, {count}, 0)")
+def _findings(rows: DataFrame, faults: Mapping[str, tuple[str, str, str]]) -> DataFrame:
+    """``faults`` gives, for each constraint, SQL for whether a row breaks it, with what value and how often."""
+    entries = [f"'{name}', string({value}), IF({test}, {count}, 0L)" for name, (test, value, count) in faults.items()]
     return (
-        _count_values(tables, families)
-        .where(" OR ".join(conditions))
-        .selectExpr(f"stack({len(findings)}, {', '.join(findings)}) AS (`constraint`, value, row_count)")
+        rows.where(" OR ".join(test for test, _, _ in faults.values()))
+        .selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (`constraint`, value, row_count)")
         .where("row_count > 0")
     )
 
 
-def _families(checks: Sequence[_Check]) -> list[list[_Values]]:
-    """The values that are counted side by side: each parent followed by its children, and any others alone."""
-    families: dict[_Values, list[_Values]] = {}
-    for check in checks:
-        if check.parent:
-            families.setdefault(check.parent, [check.parent]).append(check.values)
-    related = {member for members in families.values() for member in members}
-    families.update({check.values: [check.values] for check in checks if check.values not in related})
-    return list(families.values())
-
-
-def _count_values(tables: Mapping[str, DataFrame], families: Sequence[Sequence[_Values]]) -> DataFrame:
-    """One row per ``family`` number and ``value``, with a ``count_<n>`` for the family's n-th member."""
-    entries = defaultdict(list)
-    for family, members in enumerate(families):
-        for member, (table, value) in enumerate(members):
-            entries[table].append(f"{family}, {member}, {value}")
+def _row_faults(table: str, rules: Constraints, tables: Mapping[str, DataFrame]) -> DataFrame:
+    rows, required = tables[table], (*rules.primary_key, *rules.required)
+    faults = {f"{table}: {column} not null": (f"{column} IS NULL", "'null'", "1") for column in required}
+    for link in rules.foreign_keys:
+        if link.parent in tables:
+            found = f"{link.column}_found"
+            parent = tables[link.parent].selectExpr(f"{link.parent_column} AS {link.column}", f"true AS {found}")
+            rows = join_lookup(rows, parent, link.column, "left")
+            is_orphan = f"{link.column} IS NOT NULL AND {found} IS NULL"
+            faults[f"{table}: {link.column} in {link.parent}"] = is_orphan, link.column, "1"
+    return _findings(rows, faults)
+
+
+def _key_faults(tables: Mapping[str, DataFrame], constraints: Mapping[str, Constraints]) -> DataFrame:
+    """Count the keys of all tables in one aggregation, those of a table beside those of the one that it extends."""
+    keys, faults = {}, {}
+    for table, rules in constraints.items():
+        columns = ", ".join(rules.primary_key)
+        family = list(tables).index(rules.extends if rules.extends in tables else table)
+        keys[table] = " || ', ' || ".join(f"string({column})" for column in rules.primary_key), family
+        faults[f"{table}: unique {columns}"] = f"{table} > 1", "value", table
+        if rules.extends in tables:
+            keys[rules.extends] = keys[table]
+            faults[f"{table}: {columns} in {rules.extends}"] = f"{table} > 0 AND {rules.extends} = 0", "value", table
     values = union_all(
-        tables[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (family, member, value)")
-        for table, own in entries.items()
+        tables[table].selectExpr(f"{text} AS value", f"{family} AS family", f"{member} AS member")
+        for member, (table, (text, family)) in enumerate(keys.items())
     )
-    counts = [F.expr(f"count_if(member = {member}) AS count_{member}") for member in range(max(map(len, families)))]
-    return values.where("value IS NOT NULL").groupBy("value", "family").agg(*counts)
+    counts = [F.expr(f"count_if(member = {member}) AS {table}") for member, table in enumerate(keys)]
+    return _findings(values.where("value IS NOT NULL").groupBy("value", "family").agg(*counts), faults)
+
+
+def violations(tables: Mapping[str, DataFrame], constraints: Mapping[str, Constraints]) -> DataFrame:
+    """Rows of a broken ``constraint``, an offending ``value`` and a ``row_count``. Sound tables give none.
+
+    A link to another table is audited if that one is among ``tables``.
+    """
+    of_rows = [_row_faults(table, rules, tables) for table, rules in constraints.items()]
+    return union_all([_key_faults(tables, constraints), *of_rows])

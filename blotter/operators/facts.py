@@ -1,6 +1,6 @@
 """Facts: the incidents that have a type and lie inside the known geography and calendar."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.keys import composite_key
@@ -17,6 +17,11 @@ def with_borough(rows: DataFrame, boroughs: DataFrame) -> DataFrame:
     return join_lookup(rows, boroughs.drop("name_length"), "borough_id")
 
 
+def is_candidate() -> Column:
+    """Whether a placed incident is a fact under a long enough calendar."""
+    return F.expr("crime_type IS NOT NULL AND borough_id IS NOT NULL AND crime_date IS NOT NULL")
+
+
 def place_incidents(incidents: DataFrame, areas: DataFrame, calendar: Calendar) -> DataFrame:
     """Add each incident's borough and ``year``, its weather and population keys, and whether it ``is_fact``.
 
@@ -29,8 +34,7 @@ def place_incidents(incidents: DataFrame, areas: DataFrame, calendar: Calendar)
             "year": year,
             "weather_id": composite_key("crime_date", "grid_id"),
             "pop_id": composite_key(year, "borough_id"),
-            "is_fact": F.expr("crime_type IS NOT NULL AND borough_id IS NOT NULL AND crime_date IS NOT NULL")
-            & calendar.covers("crime_date"),
+            "is_fact": is_candidate() & calendar.covers("crime_date"),
         }
     )
 
@@ -41,8 +45,8 @@ def select_facts(incidents: DataFrame, areas: DataFrame, calendar: Calendar) ->
 
 
 def in_months(rows: DataFrame, *months: int) -> DataFrame:
-    """The facts or counts of some month keys. Their years are named too, to prune the stored partitions."""
-    return rows.where(F.col("year").isin({month // 100 for month in months}) & F.col("crime_date").isin(*months))
+    """The facts or counts of some month keys. Of stored facts, only those months' partitions are read."""
+    return rows.where(F.col("crime_date").isin(*months))
 
 
 def with_population(rows: DataFrame, population: DataFrame) -> DataFrame:

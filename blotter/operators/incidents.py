@@ -25,6 +25,7 @@ ANTISOCIAL_TYPE = "anti-social behaviour"
 # The label of an absent outcome.
 NO_OUTCOME = "None"
 
+CASE_KEY = ("crime_id", "generated")
 INCIDENT_COLUMNS = ("crime_id", "source_id", "force_name", "crime_date", "lsoa_code", "crime_type", "last_outcome")
 TIMELINE_COLUMNS = (
     "crime_id",
@@ -80,7 +81,7 @@ def _ranked_report() -> Column:
 
 
 def case_files(rows: DataFrame, outcome_forces: Sequence[str] = ()) -> DataFrame:
-    """Everything that delivered rows say about each incident id, in one row. Also runs on a stream.
+    """Everything that delivered rows say about each incident id, in one row.
 
     ``crime_id``     the delivered id, or a digest of the report if ``generated``
     ``report``       the surviving street row: the least by force, month, area, type and outcome
@@ -107,19 +108,29 @@ def case_files(rows: DataFrame, outcome_forces: Sequence[str] = ()) -> DataFrame
         rows.where(is_identifiable())
         .withColumn("date_key", parse_month("month_text"))
         .withColumns(prepared)
-        .groupBy("crime_id", "generated")
+        .groupBy(*CASE_KEY)
         .agg(*contents)
     )
 
 
+def combine_cases(parts: DataFrame, outcome_forces: Sequence[str]) -> DataFrame:
+    """One case file per id, from the case files of several deliveries."""
+    finals = [F.min(F.try_element_at("outcomes", F.lit(force))) for force in outcome_forces]
+    return parts.groupBy(*CASE_KEY).agg(
+        F.min("report").alias("report"),
+        F.sum("report_rows").alias("report_rows"),
+        F.map_from_arrays(F.lit(list(outcome_forces)), F.array(*finals)).alias("outcomes"),
+    )
+
+
 def revise_cases(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The case files that a delivery touches, as they are with it merged in.
 
     ``before`` holds the stored ``report``, ``report_rows`` and ``outcomes``, and is null for a new case.
     """
-    before = stored.selectExpr("crime_id", "struct(report, report_rows, outcomes) AS before")
+    before = stored.selectExpr(*CASE_KEY, "struct(report, report_rows, outcomes) AS before")
     merged_outcomes = F.map_zip_with("before.outcomes", "outcomes", lambda force, old, new: F.least(old, new))
-    return arrived.join(before, "crime_id", "left").withColumns(
+    return arrived.join(before, list(CASE_KEY), "left").withColumns(
         {
             "report": F.least("before.report", "report"),
             "report_rows": F.expr("report_rows + coalesce(before.report_rows, 0)"),
@@ -128,6 +139,24 @@ def revise_cases(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
+def timeline_changes(revised: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The timeline rows that ``revise_cases`` adds, and the ``crime_id`` and ``crime_date`` of those it withdraws.
+
+    A corrected incident is in both, unless a report without an area has taken over. Further copies
+    of an id-less report are numbered on from the earlier ones, which stay as they are.
+    """
+    is_changed = F.expr(
+        "report IS DISTINCT FROM before.report OR try_element_at(outcomes, report.force_name)"
+        " IS DISTINCT FROM try_element_at(before.outcomes, report.force_name)"
+    )
+    current = with_own_outcome(located_incidents(revised.where(F.col("generated") | is_changed)))
+    withdrawn = revised.where(is_changed).where("NOT generated AND before.report.lsoa_code IS NOT NULL")
+    return (
+        itemise(current, already_numbered=F.expr("coalesce(before.report_rows, 0)")),
+        withdrawn.selectExpr("crime_id", "before.report.crime_date"),
+    )
+
+
 def surviving_reports(cases: DataFrame) -> DataFrame:
     """The case files that have a report, with its values as columns, located or not."""
     return cases.where("report IS NOT NULL").selectExpr(
@@ -168,16 +197,13 @@ def attach_outcomes(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
     return _with_timeline_columns(incidents.join(outcomes, list(reversed(OUTCOME_KEY)), "left"))
 
 
-def itemise(incidents: DataFrame, already_numbered: DataFrame | None = None) -> DataFrame:
+def itemise(incidents: DataFrame, already_numbered: Column | int = 0) -> DataFrame:
     """One row per incident, where each copy of an id-less report gets an id of its own.
 
     The id is the report's digest and the copy's number, so it depends neither on row order nor on
-    which attempt of a task made it. ``already_numbered`` gives, per ``crime_id``, how many copies
-    were ``numbered`` by an earlier run; those are left out.
+    which attempt of a task made it. The copies that an earlier run has ``already_numbered`` are left out.
     """
-    idless, first = incidents.where("generated"), F.lit(1)
-    if already_numbered is not None:
-        idless, first = idless.join(already_numbered, "crime_id", "left"), F.expr("coalesce(numbered, 0) + 1")
+    idless, first = incidents.where("generated"), F.lit(already_numbered) + 1
     # The count is explicit because the blocks are tiny: adaptive execution would pack them into one task.
     tasks = int(incidents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_end = F.least(F.col("block_start") + (COPIES_PER_BLOCK - 1), "incidents")
@@ -187,6 +213,6 @@ def itemise(incidents: DataFrame, already_numbered: DataFrame | None = None) ->
         .repartition(tasks, "crime_id", "block_start")
         .withColumn("copy_no", F.explode(F.sequence("block_start", block_end)))
         .withColumns({"crime_id": F.concat_ws("-", "crime_id", "copy_no"), "incidents": F.lit(1)})
-        .drop("numbered", "block_start", "copy_no")
+        .drop("block_start", "copy_no")
     )
     return incidents.where("NOT generated").unionByName(copies)

@@ -11,9 +11,6 @@ from blotter.sources.filesystem import Location
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 BROADCAST_LIMIT_FILES = 256
 
-# The size of a Bloom filter in 64-bit words. It passes under a tenth of other rows for up to 25 million keys.
-_FILTER_WORDS = 2**21
-
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether the files behind a frame are small. A frame that is not read from files is not vouched for."""
@@ -32,17 +29,3 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Co
     """
     condition = on if isinstance(on, (str, Column)) else list(on)
     return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, condition, how)
-
-
-def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Narrow a large table, without shuffling it, before it is joined to a batch.
-
-    The result holds every row whose key is in ``wanted``, and some others. The keys are folded into
-    a Bloom filter, whose size has a fixed bound: a larger batch only lets more other rows through.
-    """
-    digest = f"xxhash64({', '.join(key)})"
-    word = F.expr(f"pmod({digest}, {_FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (40, 46, 52)))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), may_be_wanted, "left_semi")

@@ -10,6 +10,9 @@ from blotter.functions.text import fold
 OUTCOME_KEY = ("force_name", "crime_id")
 OUTCOME_COLUMNS = (*OUTCOME_KEY, "outcome_date", "outcome_type", "report_count")
 
+# In a grouping the id comes first, because Spark's sort compares a prefix of the first key only.
+OUTCOME_GROUPING = ("crime_id", "force_name")
+
 # Month keys are negated so that later months sort first; this sorts after all of them.
 _UNDATED = 1
 
@@ -36,14 +39,18 @@ def unrank_outcome(ranked: Column) -> dict[str, Column]:
 def final_outcomes(outcome_rows: DataFrame) -> DataFrame:
     """One final outcome per force and incident id, and how many rows reported on it.
 
-    This is an aggregation, not a window: a hot id shrinks before the shuffle, and it also runs on a stream.
+    This is an aggregation, not a window, so a hot id shrinks before the shuffle.
     """
+    dated = {"outcome_date": parse_month("month_text"), "outcome_type": F.col("outcome"), "report_count": F.lit(1)}
+    return combine_outcomes(outcome_rows.where("crime_id IS NOT NULL").withColumns(dated))
+
+
+def combine_outcomes(parts: DataFrame) -> DataFrame:
+    """One final outcome per force and id, from the final outcomes of several deliveries."""
     return (
-        outcome_rows.where("crime_id IS NOT NULL")
-        .withColumn("ranked", ranked_outcome(parse_month("month_text"), "outcome"))
-        # The id comes first because Spark's sort compares a prefix of the first key only.
-        .groupBy("crime_id", "force_name")
-        .agg(F.min("ranked").alias("final"), F.count("*").alias("report_count"))
+        parts.withColumn("ranked", ranked_outcome("outcome_date", "outcome_type"))
+        .groupBy(*OUTCOME_GROUPING)
+        .agg(F.min("ranked").alias("final"), F.sum("report_count").alias("report_count"))
         .withColumns(unrank_outcome(F.col("final")))
         .select(*OUTCOME_COLUMNS)
     )

@@ -26,13 +26,13 @@ def borough_dimension(boroughs: DataFrame) -> DataFrame:
     )
 
 
-def resolve_borough(rows: DataFrame, name: Column, boroughs: DataFrame) -> DataFrame:
-    """Add the ``borough_id`` that a name stands for, and drop the rows whose name is unknown.
+def resolve_borough(rows: DataFrame, name: Column, boroughs: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the ``borough_id`` that a name stands for. An inner join drops the rows whose name is unknown.
 
     Names match folded. If several boroughs share a name, the lowest id takes it.
     """
     by_name = boroughs.groupBy(fold("borough_name").alias("name_key")).agg(F.min("borough_id").alias("borough_id"))
-    return join_lookup(rows.withColumn("name_key", fold(name)), by_name, "name_key").drop("name_key")
+    return join_lookup(rows.withColumn("name_key", fold(name)), by_name, "name_key", how).drop("name_key")
 
 
 def geography_dimension(area_lookup: DataFrame, boroughs: DataFrame) -> DataFrame:

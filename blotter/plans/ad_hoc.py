@@ -2,19 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.operators.incidents import TIMELINE_COLUMNS, itemise
 from blotter.plans.marts.dashboard import BOROUGH_MONTHS, publish_dashboard_views
+from blotter.plans.warehouse.model import stored_warehouse
 from blotter.sources.store import TableStore
 from blotter.sources.views import publish_view
 
 
 def publish_store_views(store: TableStore) -> None:
-    """Give the session a view of every table in a store and, if it holds dashboard exports, the dashboards' views."""
+    """Give the session a view of every table in a store, of a warehouse's timeline, and of any dashboard exports."""
     tables = store.latest().tables
     if not tables:
         raise LookupError(f"Nothing is published in {store.folder}.")
     for name, files in tables.items():
         if files.schema:
             publish_view(f"`{name}`", store.scan(files))
+    if warehouse := stored_warehouse(store):
+        publish_view("incident_timeline", itemise(warehouse.timeline).select(*TIMELINE_COLUMNS))
     if BOROUGH_MONTHS in tables:
         publish_dashboard_views(store)
 

@@ -21,15 +21,17 @@ from blotter.operators.forecast import (
     with_forecast,
 )
 from blotter.plans.forecast.next_month import month_pairs
-from blotter.plans.warehouse.model import open_warehouse
+from blotter.plans.warehouse.model import Warehouse
+from blotter.plans.warehouse.reports import report
 
 
+@report
 def category_matrix(
-    spark: SparkSession, folder: str, base_month: int = BASE_MONTH, target_month: int = TARGET_MONTH
+    spark: SparkSession, warehouse: Warehouse, base_month: int = BASE_MONTH, target_month: int = TARGET_MONTH
 ) -> DataFrame:
     """Each borough's actual facts in the two months, one column per category; null where there were none."""
     return (
-        in_months(open_warehouse(spark, folder).categorised_facts(), base_month, target_month)
+        in_months(warehouse.categorised_facts(), base_month, target_month)
         .groupBy("borough_name", "crime_date")
         .pivot("category", list(CATEGORY_COLUMNS))
         .agg(F.sum("incidents"))
@@ -37,9 +39,10 @@ def category_matrix(
     )
 
 
+@report
 def forecast_backtest(
     spark: SparkSession,
-    folder: str,
+    warehouse: Warehouse,
     base_month: int = BASE_MONTH,
     target_month: int = TARGET_MONTH,
     coefficient: float = WEATHER_COEFFICIENT,
@@ -49,24 +52,26 @@ def forecast_backtest(
 
     ``inaccuracy`` weighs the categories by ``weights``, and ``inaccuracy_equal`` weighs them alike.
     """
-    return backtest(with_forecast(month_pairs(spark, folder, base_month, target_month), coefficient), weights)
+    return backtest(with_forecast(month_pairs(warehouse, base_month, target_month), coefficient), weights)
 
 
+@report
 def forecast_inaccuracy(
     spark: SparkSession,
-    folder: str,
+    warehouse: Warehouse,
     base_month: int = BASE_MONTH,
     target_month: int = TARGET_MONTH,
     coefficient: float = WEATHER_COEFFICIENT,
 ) -> DataFrame:
     """By how many percent the forecast is off on average over the boroughs; negative means too low."""
-    return overall_inaccuracy(forecast_backtest(spark, folder, base_month, target_month, coefficient))
+    return overall_inaccuracy(forecast_backtest(spark, warehouse, base_month, target_month, coefficient))
 
 
-def rolling_backtest(spark: SparkSession, folder: str, coefficient: float = WEATHER_COEFFICIENT) -> DataFrame:
+@report
+def rolling_backtest(spark: SparkSession, warehouse: Warehouse, coefficient: float = WEATHER_COEFFICIENT) -> DataFrame:
     """Score the forecast on every pair of consecutive months, beside the naive forecast of no change."""
     return (
-        backtest_cases(open_warehouse(spark, folder).category_panel())
+        backtest_cases(warehouse.category_panel())
         .groupBy("target_date", "category")
         .agg(
             F.count("*").alias("cases"),
@@ -78,10 +83,13 @@ def rolling_backtest(spark: SparkSession, folder: str, coefficient: float = WEAT
     )
 
 
-def coefficient_sweep(spark: SparkSession, folder: str, last_step: int = 30, steps_per_unit: int = 20) -> DataFrame:
+@report
+def coefficient_sweep(
+    spark: SparkSession, warehouse: Warehouse, last_step: int = 30, steps_per_unit: int = 20
+) -> DataFrame:
     """Score the coefficients ``step / steps_per_unit``, from step 0 to ``last_step``, over the whole history."""
     return (
-        backtest_cases(open_warehouse(spark, folder).category_panel())
+        backtest_cases(warehouse.category_panel())
         .withColumn("step_no", F.explode(F.sequence(F.lit(0), F.lit(last_step))))
         .withColumn("coefficient", F.col("step_no") / steps_per_unit)
         .withColumn("error", case_error(F.col("coefficient")))

@@ -14,7 +14,8 @@ from blotter.operators.forecast import (
     weather_changes,
     with_forecast,
 )
-from blotter.plans.warehouse.model import open_warehouse
+from blotter.plans.warehouse.model import Warehouse
+from blotter.plans.warehouse.reports import report
 from blotter.sources.store import TableStore
 from blotter.sources.views import publish_view
 
@@ -22,53 +23,57 @@ RATE_FORECAST = "rate_forecast"
 COUNT_CHANGE_FORECAST = "count_change_forecast"
 
 
-def month_pairs(spark: SparkSession, folder: str, base_month: int, target_month: int) -> DataFrame:
+def month_pairs(warehouse: Warehouse, base_month: int, target_month: int) -> DataFrame:
     """The base and target month of each borough that is in the trend mart in both."""
-    return pair_months(open_warehouse(spark, folder).category_panel(), base_month, target_month)
+    return pair_months(warehouse.category_panel(), base_month, target_month)
 
 
+@report
 def weather_change(
-    spark: SparkSession, folder: str, base_month: int = BASE_MONTH, target_month: int = TARGET_MONTH
+    spark: SparkSession, warehouse: Warehouse, base_month: int = BASE_MONTH, target_month: int = TARGET_MONTH
 ) -> DataFrame:
     """The relative change in each borough's temperature, rain and sun, which drives the forecast."""
-    return weather_changes(month_pairs(spark, folder, base_month, target_month))
+    return weather_changes(month_pairs(warehouse, base_month, target_month))
 
 
+@report
 def rate_forecast(
     spark: SparkSession,
-    folder: str,
+    warehouse: Warehouse,
     output_dir: str | None = None,
     base_month: int = BASE_MONTH,
     target_month: int = TARGET_MONTH,
     coefficient: float = WEATHER_COEFFICIENT,
 ) -> DataFrame:
     """Store each borough's crime rates for the target month: the base month's, scaled by the change in weather."""
-    forecast = with_forecast(month_pairs(spark, folder, base_month, target_month), coefficient)
+    forecast = with_forecast(month_pairs(warehouse, base_month, target_month), coefficient)
     return TableStore(spark, output_dir).publish(RATE_FORECAST, forecast_rates(forecast))
 
 
+@report
 def count_change_forecast(
     spark: SparkSession,
-    folder: str,
+    warehouse: Warehouse,
     output_dir: str | None = None,
     base_month: int = BASE_MONTH,
     target_month: int = TARGET_MONTH,
     coefficient: float = WEATHER_COEFFICIENT,
 ) -> DataFrame:
     """Store the forecast as a change in the number of incidents per borough and category."""
-    forecast = with_forecast(month_pairs(spark, folder, base_month, target_month), coefficient)
+    forecast = with_forecast(month_pairs(warehouse, base_month, target_month), coefficient)
     return TableStore(spark, output_dir).publish(COUNT_CHANGE_FORECAST, count_changes(forecast))
 
 
+@report
 def forecast_change_long(
     spark: SparkSession,
-    folder: str,
+    warehouse: Warehouse,
     base_month: int = BASE_MONTH,
     target_month: int = TARGET_MONTH,
     coefficient: float = WEATHER_COEFFICIENT,
 ) -> DataFrame:
     """The forecast changes with one row per borough and category. Boroughs without a forecast give no row."""
-    forecast = with_forecast(month_pairs(spark, folder, base_month, target_month), coefficient)
+    forecast = with_forecast(month_pairs(warehouse, base_month, target_month), coefficient)
     return changes_long(count_changes(forecast))
 
 
@@ -77,13 +82,15 @@ def publish_range_view(changes: DataFrame) -> DataFrame:
     return publish_view("forecast_change_range", change_range(changes))
 
 
+@report
 def forecast_change_range(
     spark: SparkSession,
-    folder: str,
+    warehouse: Warehouse,
     output_dir: str | None = None,
     base_month: int = BASE_MONTH,
     target_month: int = TARGET_MONTH,
     coefficient: float = WEATHER_COEFFICIENT,
 ) -> DataFrame:
     """Store the forecast changes and publish a view of the largest and smallest, which set the dashboard's scale."""
-    return publish_range_view(count_change_forecast(spark, folder, output_dir, base_month, target_month, coefficient))
+    changes = count_change_forecast(spark, warehouse, output_dir, base_month, target_month, coefficient)
+    return publish_range_view(changes)

@@ -1,21 +1,29 @@
-"""The stored case files, which are all that a merge needs to remember of earlier deliveries."""
+"""The stored case files, which are all that a merge needs to remember of earlier deliveries.
+
+Case files combine by ``min`` and ``sum``, so each delivery just adds its own to a table bucketed by id.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from blotter.operators.incidents import case_files, revise_cases
+from blotter.operators.incidents import CASE_KEY, case_files, combine_cases, revise_cases
 from blotter.operators.reshape import no_rows
-from blotter.sources.scratch import passing_snapshots
 from blotter.sources.store import Transaction
 
 
+def add_batch(
+    transaction: Transaction, table: str, batch: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Add a batch to a bucketed table. Returns the earlier rows that share a key with it, and the stored batch."""
+    earlier = transaction.read(table) if table in transaction else None
+    added = transaction.accumulate(table, batch, key)
+    if earlier is None:
+        return no_rows(added.sparkSession, added.schema), added
+    return earlier.join(added, list(key), "left_semi"), added
+
+
 def merge_cases(transaction: Transaction, table: str, rows: DataFrame, forces: Sequence[str]) -> DataFrame:
     """Merge delivered rows into the case files stored as ``table``; return the touched ones with their ``before``."""
-    spark, arrived = transaction.store.spark, case_files(rows, forces)
-    if table not in transaction:
-        return revise_cases(no_rows(spark, arrived.schema), transaction.replace(table, arrived))
-    with passing_snapshots(spark) as snapshot:
-        arrived = snapshot(arrived)
-        revised = revise_cases(transaction.read_for(table, arrived, ["crime_id"]), arrived)
-        return transaction.merge(table, revised, ["crime_id"])
+    earlier, arrived = add_batch(transaction, table, case_files(rows, forces), CASE_KEY)
+    return revise_cases(combine_cases(earlier, forces), arrived)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
 from blotter.operators.categories import with_categories, with_deciding_category
 from blotter.operators.dictionaries import OUTCOME_KINDS
-from blotter.operators.incidents import located_incidents, with_own_outcome
+from blotter.operators.incidents import combine_cases, located_incidents, with_own_outcome
 from blotter.operators.marts import BOROUGH_MONTH, MART_KEY, OUTCOME_COUNTS, efficiency_mart, outcome_totals
 from blotter.plans.incremental.cases import merge_cases
-from blotter.plans.incremental.deliveries import apply_once, pending_deliveries
-from blotter.plans.warehouse.model import DerivedWarehouse
+from blotter.plans.incremental.deliveries import apply_once, pending_deliveries, receipts_name
+from blotter.plans.warehouse.model import DerivedWarehouse, warn_outside_calendar
 from blotter.session import run_together
-from blotter.sources.feeds import Feeds
+from blotter.sources.feeds import ChosenFiles, Feeds
 from blotter.sources.schemas import DEFAULT_FORCES, DIMENSION_SCHEMAS
 from blotter.sources.store import TableStore, Transaction
 
@@ -29,6 +29,14 @@ _CASES = "efficiency_cases"
 _PANEL = "efficiency_panel"
 
 
+def _lookups(source: DerivedWarehouse) -> dict:
+    """What the counts depend on apart from the cases."""
+    return {
+        "fingerprint": source.feeds.fingerprint([*DIMENSION_SCHEMAS, "label_rules"]),
+        "months": [source.calendar.first, source.calendar.last],
+    }
+
+
 def _count(cases: DataFrame, source: DerivedWarehouse) -> DataFrame:
     """Borough-month counts of case files, each added or taken away according to its ``sign``."""
     incidents = with_own_outcome(located_incidents(cases)).withColumn("incidents", F.expr("incidents * sign"))
@@ -79,16 +87,16 @@ def refresh_efficiency(
     If a lookup, a rule or the calendar has changed since the last refresh, all stored cases are counted afresh.
     """
     source = DerivedWarehouse(Feeds(transaction.store.spark, folder, forces), calendar)
-    lookups = {
-        "fingerprint": source.feeds.fingerprint([*DIMENSION_SCHEMAS, "label_rules"]),
-        "months": [calendar.first, calendar.last],
-    }
     old_panel = transaction.read(_PANEL) if _PANEL in transaction else None
-    revised = merge_cases(transaction, _CASES, rows, source.feeds.forces)
+    merge = partial(merge_cases, transaction, _CASES, rows, source.feeds.forces)
+    revised, lookups, _ = run_together(
+        source.feeds.spark, [merge, partial(_lookups, source), partial(warn_outside_calendar, rows, calendar)]
+    )
     if transaction.noted(_PANEL) == lookups:
         counts = _adjust(old_panel, revised, source)
     else:
-        counts = _count(transaction.read(_CASES).withColumn("sign", F.lit(1)), source)
+        cases = combine_cases(transaction.read(_CASES), source.feeds.forces)
+        counts = _count(cases.withColumn("sign", F.lit(1)), source)
     panel = transaction.replace(_PANEL, source.panel(counts))
     transaction.note(_PANEL, **lookups)
     tables = {CURRENT_EFFICIENCY: efficiency_mart(panel)}
@@ -108,9 +116,17 @@ def efficiency_mart_refresh(
     start: date = DEFAULT_START,
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Store the efficiency mart as of ``cutoff``, refresh it with the later rows, and list what was restated."""
-    store = TableStore(spark, output_dir)
-    refresh = partial(refresh_efficiency, folder=folder, forces=forces, calendar=Calendar(start, as_of))
-    for delivery in pending_deliveries(store, CURRENT_EFFICIENCY, Feeds(spark, folder, forces), [cutoff]):
+    """Store the efficiency mart as of ``cutoff``, refresh it with the later rows, and list what was restated.
+
+    A later run takes in the new files. A changed rule, lookup or calendar restates the mart even without any.
+    """
+    source = DerivedWarehouse(Feeds(spark, folder, forces), Calendar(start, as_of))
+    feeds, store = source.feeds, TableStore(spark, output_dir)
+    refresh = partial(refresh_efficiency, folder=folder, forces=forces, calendar=source.calendar)
+    deliveries = pending_deliveries(store, receipts_name(store, CURRENT_EFFICIENCY, feeds), feeds, [cutoff])
+    for delivery in deliveries:
         apply_once(store, delivery, refresh)
+    if not deliveries and store.latest().notes[_PANEL] != _lookups(source):
+        with store.transaction() as transaction:
+            refresh(transaction, ChosenFiles(feeds, {}).rows())
     return store.read(RESTATEMENTS)

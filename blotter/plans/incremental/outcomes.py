@@ -5,31 +5,37 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators.outcomes import OUTCOME_COLUMNS, OUTCOME_KEY, final_outcomes, revise_outcomes
-from blotter.plans.incremental.deliveries import apply_once, pending_deliveries
+from blotter.operators.outcomes import (
+    OUTCOME_COLUMNS,
+    OUTCOME_GROUPING,
+    OUTCOME_KEY,
+    combine_outcomes,
+    final_outcomes,
+    revise_outcomes,
+)
+from blotter.plans.incremental.cases import add_batch
+from blotter.plans.incremental.deliveries import apply_once, pending_deliveries, receipts_name
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES, OUTCOME
-from blotter.sources.scratch import passing_snapshots
 from blotter.sources.store import TableStore, Transaction
 
 CURRENT_OUTCOMES = "current_outcomes"
 
-# Every id that the latest merge touched, with its outcome before and after. The first load revises nothing.
-OUTCOME_REVISIONS = "outcome_revisions"
 
+def merge_outcomes(transaction: Transaction, outcome_rows: DataFrame, table: str = CURRENT_OUTCOMES) -> None:
+    """Upsert newly delivered outcome rows. A late row about an earlier month never displaces a later outcome.
 
-def merge_outcomes(transaction: Transaction, outcome_rows: DataFrame) -> None:
-    """Upsert newly delivered outcome rows. A late row about an earlier month never displaces a later outcome."""
-    arrived = final_outcomes(outcome_rows)
-    if CURRENT_OUTCOMES not in transaction:
-        stored = transaction.replace(CURRENT_OUTCOMES, arrived)
-        transaction.create(OUTCOME_REVISIONS, revise_outcomes(stored, stored).schema)
-        return
-    with passing_snapshots(transaction.store.spark) as snapshot:
-        arrived = snapshot(arrived)
-        revised = revise_outcomes(transaction.read_for(CURRENT_OUTCOMES, arrived, OUTCOME_KEY), arrived)
-        revisions = transaction.replace(OUTCOME_REVISIONS, revised)
-    transaction.merge(CURRENT_OUTCOMES, revisions.selectExpr(*OUTCOME_COLUMNS), OUTCOME_KEY)
+    ``<table>_revisions`` lists every id that the merge touched, with its outcome before and after.
+    The first load revises nothing.
+    """
+    earlier, arrived = add_batch(transaction, f"{table}_by_delivery", final_outcomes(outcome_rows), OUTCOME_GROUPING)
+    revisions = revise_outcomes(combine_outcomes(earlier), arrived)
+    if table in transaction:
+        revisions = transaction.replace(f"{table}_revisions", revisions)
+    else:
+        transaction.create(f"{table}_revisions", revisions.schema)
+    withdrawn = revisions.where("old_report_count > 0").selectExpr(*OUTCOME_KEY, "old_outcome_date AS outcome_date")
+    transaction.revise(table, revisions.selectExpr(*OUTCOME_COLUMNS), withdrawn, "outcome_date")
 
 
 def late_outcome_merge(
@@ -40,11 +46,12 @@ def late_outcome_merge(
     cutoff: date = date(2016, 1, 1),
 ) -> DataFrame:
     """Store the final outcomes delivered before ``cutoff``, merge in the rest, and list the inserts and updates."""
-    store = TableStore(spark, output_dir)
-    for delivery in pending_deliveries(store, CURRENT_OUTCOMES, Feeds(spark, folder, forces), [cutoff], [OUTCOME]):
+    feeds, store = Feeds(spark, folder, forces), TableStore(spark, output_dir)
+    receipts = receipts_name(store, CURRENT_OUTCOMES, feeds)
+    for delivery in pending_deliveries(store, receipts, feeds, [cutoff], [OUTCOME]):
         apply_once(store, delivery, merge_outcomes)
     return (
-        store.read(OUTCOME_REVISIONS)
+        store.read(f"{CURRENT_OUTCOMES}_revisions")
         .where("action IS NOT NULL")
         .selectExpr(*OUTCOME_KEY, "action", "old_outcome_date", "old_outcome_type", "outcome_date", "outcome_type")
     )

@@ -6,28 +6,35 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators.changes import DELETED
-from blotter.operators.incidents import TIMELINE_COLUMNS, is_located, itemise, surviving_reports, with_own_outcome
+from blotter.operators.incidents import TIMELINE_COLUMNS, timeline_changes
 from blotter.plans.incremental.cases import merge_cases
-from blotter.plans.incremental.deliveries import apply_once, pending_deliveries
+from blotter.plans.incremental.deliveries import apply_once, pending_deliveries, receipts_name
+from blotter.session import run_together
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
+from blotter.sources.scratch import passing_snapshots
 from blotter.sources.store import TableStore, Transaction
 
 CURRENT_TIMELINE = "current_timeline"
 
 
+def revise_months(transaction: Transaction, table: str, added: DataFrame, withdrawn: DataFrame) -> None:
+    """Apply ``timeline_changes`` to a table of incidents that is partitioned by month."""
+    spark = transaction.store.spark
+    with passing_snapshots(spark) as snapshot:
+        if table in transaction:
+            added, withdrawn = run_together(spark, [partial(snapshot, added), partial(snapshot, withdrawn)])
+        transaction.revise(table, added, withdrawn, "crime_date")
+
+
 def merge_timeline(transaction: Transaction, rows: DataFrame, forces: Sequence[str] = DEFAULT_FORCES) -> None:
     """Insert, update and delete the timeline rows that newly delivered rows affect.
 
     Further copies of an id-less report are numbered on from the stored ones, whose ids stay. An
     incident is deleted when a report without an area takes over from one that had an area.
     """
-    cases = merge_cases(transaction, "timeline_cases", rows, forces)
-    affected = surviving_reports(cases).where("lsoa_code IS NOT NULL OR before.report.lsoa_code IS NOT NULL")
-    numbered = cases.where("generated").selectExpr("crime_id", "before.report_rows AS numbered").dropna()
-    changes = itemise(with_own_outcome(affected), numbered).withColumn(DELETED, ~is_located())
-    transaction.merge(CURRENT_TIMELINE, changes.selectExpr(*TIMELINE_COLUMNS, DELETED), ["crime_id"])
+    added, withdrawn = timeline_changes(merge_cases(transaction, "timeline_cases", rows, forces))
+    revise_months(transaction, CURRENT_TIMELINE, added.selectExpr(*TIMELINE_COLUMNS), withdrawn)
 
 
 def delivery_merge(
@@ -44,7 +51,7 @@ def delivery_merge(
     generated ids included.
     """
     feeds, store = Feeds(spark, folder, forces), TableStore(spark, output_dir)
-    deliveries = pending_deliveries(store, CURRENT_TIMELINE, feeds, cutoffs)
-    for delivery in (*deliveries, deliveries[-1]):
+    deliveries = pending_deliveries(store, receipts_name(store, CURRENT_TIMELINE, feeds), feeds, cutoffs)
+    for delivery in deliveries + deliveries[-1:]:
         apply_once(store, delivery, partial(merge_timeline, forces=feeds.forces))
     return store.read(CURRENT_TIMELINE)

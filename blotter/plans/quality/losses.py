@@ -15,7 +15,8 @@ from blotter.operators.incidents import case_files, is_identifiable, is_located,
 from blotter.operators.joins import join_lookup
 from blotter.operators.reshape import row_per, union_all, with_groups
 from blotter.plans.quality.fanout import rows_per_id
-from blotter.plans.warehouse.model import DerivedWarehouse, open_warehouse
+from blotter.plans.warehouse.model import DerivedWarehouse, Warehouse
+from blotter.plans.warehouse.reports import report
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
 
@@ -41,6 +42,20 @@ def out_of_area_incidents(spark: SparkSession, folder: str, forces: Sequence[str
     )
 
 
+def out_of_calendar_incidents(
+    spark: SparkSession,
+    folder: str,
+    forces: Sequence[str] = DEFAULT_FORCES,
+    start: date = DEFAULT_START,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Count, per force and month, the incidents that only the calendar keeps out of the facts and reports."""
+    source = DerivedWarehouse(Feeds(spark, folder, forces), Calendar(start, as_of))
+    side = F.when(F.col("crime_date") < source.calendar.first, "before").otherwise("after")
+    outside = source.candidates_among(source.incidents).where("NOT is_fact")
+    return outside.groupBy("force_name", "crime_date", side.alias("side")).agg(total("incidents").alias("incidents"))
+
+
 def reconcile_counts(
     spark: SparkSession,
     folder: str,
@@ -118,11 +133,11 @@ def foreign_key_audit(
     )
 
 
+@report
 def panel_completeness(
-    spark: SparkSession, folder: str, first_month: int = 201201, last_month: int = 201612
+    spark: SparkSession, warehouse: Warehouse, first_month: int = 201201, last_month: int = 201612
 ) -> DataFrame:
     """The borough-months that the marts lack, and whether facts, population or weather are to blame."""
-    warehouse = open_warehouse(spark, folder)
     counts = warehouse.facts().groupBy("borough_id", "crime_date").agg(total("incidents").alias("fact_count"))
     return (
         warehouse.boroughs.withColumn("crime_date", F.explode(month_range(first_month, last_month)))

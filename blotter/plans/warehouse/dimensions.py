@@ -7,9 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.measures import total
 from blotter.functions.months import parse_month
 from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
 from blotter.operators.places import conflicting_populations
+from blotter.operators.reshape import union_all
 from blotter.operators.weather import conflicting_readings
 from blotter.plans.warehouse.model import DerivedWarehouse, store_for_single_table
 from blotter.plans.warehouse.tables import (
@@ -18,6 +20,7 @@ from blotter.plans.warehouse.tables import (
     DIM_GEOGRAPHY,
     DIM_POPULATION,
     DIM_WEATHER,
+    STREET_MONTHS,
     check_tables,
 )
 from blotter.session import run_together
@@ -29,30 +32,46 @@ POPULATION_CONFLICTS = "population_conflicts"
 WEATHER_CONFLICTS = "weather_conflicts"
 
 
-def add_street_rows(months: DataFrame, street: DataFrame) -> DataFrame:
-    """Raise each calendar month's ``street_rows`` by the delivered rows that fall in it."""
-    spellings = street.groupBy("month_text").count()
-    delivered = spellings.groupBy(parse_month("month_text").alias("date_key")).agg(F.sum("count").alias("count"))
-    counted = months.join(delivered, "date_key", "left")
-    return counted.withColumn("street_rows", F.expr("street_rows + coalesce(count, 0)")).drop("count")
+def _street_months(street: DataFrame) -> DataFrame:
+    """The delivered ``street_rows`` under each spelling of a month, with its ``date_key``."""
+    spellings = street.groupBy("month_text").agg(F.count("*").alias("street_rows"))
+    return spellings.select(parse_month("month_text").alias("date_key"), "street_rows")
 
 
-def _calendar_table(source: DerivedWarehouse) -> DataFrame:
-    months = source.calendar.dimension(source.feeds.spark).withColumn("street_rows", F.lit(0))
-    return add_street_rows(months, source.feeds.street())
+def _calendar_table(calendar: Calendar, street_months: DataFrame) -> DataFrame:
+    months = calendar.dimension(street_months.sparkSession)
+    counted = months.join(street_months, "date_key", "left")
+    return counted.groupBy(*months.columns).agg(total("street_rows").alias("street_rows"))
+
+
+def write_calendar(
+    transaction: Transaction, calendar: Calendar, new_street: DataFrame | None = None, afresh: bool = False
+) -> None:
+    """Write a warehouse's calendar, counting any new street rows on top of the earlier ones, unless ``afresh``.
+
+    The counts of all months are kept, so that a longer calendar can be filled in without the feeds.
+    """
+    if new_street is not None:
+        earlier = [] if afresh else [transaction.read(STREET_MONTHS)]
+        months = union_all([*earlier, _street_months(new_street)]).groupBy("date_key")
+        transaction.replace(STREET_MONTHS, months.agg(F.sum("street_rows").alias("street_rows")))
+    transaction.replace(DIM_DATE, _calendar_table(calendar, transaction.read(STREET_MONTHS)))
 
 
 # How each dimension, and each report on what it left out, follows from the raw tables.
 DIMENSION_TABLES: Mapping[str, Callable[[DerivedWarehouse], DataFrame]] = {
     DIM_BOROUGH: lambda source: source.boroughs,
     DIM_GEOGRAPHY: lambda source: source.geography,
-    DIM_DATE: _calendar_table,
+    DIM_DATE: lambda source: _calendar_table(source.calendar, _street_months(source.feeds.street())),
     DIM_POPULATION: lambda source: source.population,
     POPULATION_CONFLICTS: lambda source: conflicting_populations(source.population_figures),
     DIM_WEATHER: lambda source: source.weather,
     WEATHER_CONFLICTS: lambda source: conflicting_readings(source.weather_readings),
 }
 
+# Those that do not depend on the police feeds.
+LOOKUP_TABLES = [name for name in DIMENSION_TABLES if name != DIM_DATE]
+
 
 def write_dimension(transaction: Transaction, source: DerivedWarehouse, name: str) -> DataFrame:
     """Write one of the ``DIMENSION_TABLES``, and return its stored rows."""

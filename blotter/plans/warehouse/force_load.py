@@ -1,6 +1,5 @@
 """Loading the warehouse one police force at a time, without touching what earlier forces put there."""
 
-import logging
 from datetime import date
 from functools import partial
 
@@ -10,114 +9,112 @@ from pyspark.sql import functions as F
 from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
 from blotter.operators.dictionaries import encode_labels
 from blotter.operators.incidents import (
+    CASE_KEY,
     INCIDENT_COLUMNS,
-    TIMELINE_COLUMNS,
-    attach_outcomes,
     case_files,
     is_located,
     itemise,
+    located_incidents,
     surviving_reports,
+    with_own_outcome,
 )
 from blotter.operators.outcomes import final_outcomes
-from blotter.operators.reshape import union_all
+from blotter.plans.incremental.receipts import receipts_for
 from blotter.plans.staging.cleaning import CLEAN_INCIDENTS, CLEAN_OUTCOMES, UNLOCATED_INCIDENTS
-from blotter.plans.warehouse.dimensions import DIMENSION_TABLES, add_street_rows, write_dimension
-from blotter.plans.warehouse.incidents import write_dim_crime, write_facts
+from blotter.plans.warehouse.dimensions import LOOKUP_TABLES, write_calendar, write_dimension
+from blotter.plans.warehouse.further_deliveries import merge_new_files
+from blotter.plans.warehouse.incidents import FACT_TABLES, note_waiting, write_dim_crime, write_facts
 from blotter.plans.warehouse.labels import merge_labels
 from blotter.plans.warehouse.model import DerivedWarehouse, StoredWarehouse, note_settings, stored_warehouse
 from blotter.plans.warehouse.tables import (
+    CASE_FILES,
     CONSTRAINTS,
     DIM_CRIME,
     DIM_CRIME_COLUMNS,
-    DIM_DATE,
     FACT_CRIME,
-    FACT_PARTITIONING,
-    QUARANTINED_FACT_COLUMNS,
-    QUARANTINED_FACTS,
-    STORED_FACT_COLUMNS,
-    TIMELINE,
+    MONTH,
+    RECEIPTS,
     check_tables,
     declared_schema,
 )
 from blotter.session import run_together
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import feed_tables, warehouse_inputs
+from blotter.sources.scratch import passing_snapshots
 from blotter.sources.store import TableStore, Transaction
 
-log = logging.getLogger(__name__)
-
 # Incidents whose id an earlier force has already used.
 REJECTED_INCIDENTS = "rejected_incidents"
 
 
 def _create_incident_tables(transaction: Transaction) -> None:
-    transaction.create(TIMELINE, declared_schema(TIMELINE_COLUMNS))
-    transaction.create(UNLOCATED_INCIDENTS, declared_schema(INCIDENT_COLUMNS))
-    transaction.create(DIM_CRIME, declared_schema(DIM_CRIME_COLUMNS))
-    transaction.create(FACT_CRIME, declared_schema(STORED_FACT_COLUMNS), FACT_PARTITIONING)
-    transaction.create(QUARANTINED_FACTS, declared_schema(QUARANTINED_FACT_COLUMNS), FACT_PARTITIONING)
+    for name, columns in {DIM_CRIME: DIM_CRIME_COLUMNS, **FACT_TABLES}.items():
+        transaction.create(name, declared_schema(columns), [MONTH])
+
 
+def _stage_cases(transaction: Transaction, feeds: Feeds, name: str) -> DataFrame:
+    """Stage a force's clean incidents as ``name``, and store and return its case files.
 
-def _stage_incidents(transaction: Transaction, street: DataFrame, name: str) -> DataFrame:
-    """Stage a force's clean incidents. An id is taken even if the earlier force's report had no area."""
-    taken = union_all(
-        transaction.read(table).selectExpr("crime_id", "true AS is_taken") for table in (TIMELINE, UNLOCATED_INCIDENTS)
-    )
-    incidents = itemise(surviving_reports(case_files(street))).selectExpr(*INCIDENT_COLUMNS)
-    table = F.when(F.col("is_taken"), REJECTED_INCIDENTS).when(is_located(), name).otherwise(UNLOCATED_INCIDENTS)
-    columns = dict.fromkeys((name, UNLOCATED_INCIDENTS, REJECTED_INCIDENTS), INCIDENT_COLUMNS)
-    return transaction.split(incidents.join(taken, "crime_id", "left"), table, columns, append=True)[name]
+    An id is taken even if the earlier force's report had no area. The stored ids are bucketed, so
+    only the new force's are shuffled to meet them.
+    """
+    cases = case_files(feeds.rows(), feeds.forces)
+    stored = transaction.read(CASE_FILES) if CASE_FILES in transaction else cases.limit(0)
+    taken = stored.where("report_rows > 0").groupBy(*CASE_KEY).agg(F.lit(True).alias("is_taken"))
+    with passing_snapshots(feeds.spark) as snapshot:
+        cases = snapshot(cases.join(taken, list(CASE_KEY), "left"))
+        incidents = itemise(surviving_reports(cases)).selectExpr(*INCIDENT_COLUMNS, "is_taken")
+        table = F.when(F.col("is_taken"), REJECTED_INCIDENTS).when(is_located(), name).otherwise(UNLOCATED_INCIDENTS)
+        columns = dict.fromkeys((name, UNLOCATED_INCIDENTS, REJECTED_INCIDENTS), INCIDENT_COLUMNS)
+        writes = [
+            partial(transaction.accumulate, CASE_FILES, cases.where("is_taken IS NULL").drop("is_taken"), CASE_KEY),
+            partial(transaction.split, incidents, table, columns, append=columns),
+        ]
+        return run_together(feeds.spark, writes)[0]
 
 
 def append_force(store: TableStore, folder: str, force: str, calendar: Calendar = Calendar()) -> None:
     """Clean one force's feeds and add them to a warehouse, which is created if the store has none.
 
-    Stored rows and label ids never change, and a force that is already loaded is not loaded again.
-    The additions count only if all keys still hold. An existing warehouse keeps its own calendar.
+    A new force changes no stored row or label id, and counts only if the keys of its rows hold. Of a
+    force that is already loaded, any files that have come since are merged as a further delivery.
+    An existing warehouse keeps its own calendar.
     """
-    existing = stored_warehouse(store)
+    existing, feeds = stored_warehouse(store), Feeds(store.spark, folder, [force])
     earlier_forces = existing.feeds.forces if existing else ()
     if force in earlier_forces:
-        log.info("%s is already loaded in %s", force, store.folder)
+        merge_new_files(store, feeds)
         return
-    feeds = Feeds(store.spark, folder, [force])
     feeds.check_schemas(feed_tables([force]) if existing else warehouse_inputs([force]))
     origin = existing or DerivedWarehouse(feeds, calendar)
     with store.transaction() as transaction:
-        if existing:
-            months = add_street_rows(transaction.read(DIM_DATE), feeds.street())
-            dimensions = [partial(transaction.replace, DIM_DATE, months)]
-        else:
-            dimensions = [partial(write_dimension, transaction, origin, name) for name in DIMENSION_TABLES]
+        writes = [
+            partial(_stage_cases, transaction, feeds, f"{force}_{CLEAN_INCIDENTS}"),
+            partial(transaction.replace, f"{force}_{CLEAN_OUTCOMES}", final_outcomes(feeds.outcomes())),
+            partial(write_calendar, transaction, origin.calendar, feeds.street(), afresh=not existing),
+            partial(transaction.append, RECEIPTS, receipts_for(feeds)),
+        ]
+        if not existing:
+            writes += [partial(write_dimension, transaction, origin, name) for name in LOOKUP_TABLES]
             _create_incident_tables(transaction)
-        incidents, outcomes, *_ = run_together(
-            store.spark,
-            [
-                partial(_stage_incidents, transaction, feeds.street(), f"{force}_{CLEAN_INCIDENTS}"),
-                partial(transaction.replace, f"{force}_{CLEAN_OUTCOMES}", final_outcomes(feeds.outcomes())),
-                *dimensions,
-            ],
-        )
-        timeline = transaction.append(TIMELINE, attach_outcomes(incidents, outcomes))
-        encoded = encode_labels(timeline, merge_labels(transaction, timeline))
+        timeline = with_own_outcome(located_incidents(run_together(store.spark, writes)[0]))
+        encoded = encode_labels(itemise(timeline), merge_labels(transaction, timeline))
         loaded = StoredWarehouse(transaction.read, origin.feeds, origin.calendar)
-        run_together(
-            store.spark,
-            [
-                partial(write_dim_crime, transaction, encoded, append=True),
-                partial(write_facts, transaction, encoded, loaded, append=True),
-            ],
-        )
-        check_tables(
-            {name: transaction.read(name) for name in CONSTRAINTS}, [DIM_CRIME, FACT_CRIME] if existing else None
-        )
+        appends = {
+            DIM_CRIME: partial(write_dim_crime, transaction, encoded, append=True),
+            FACT_CRIME: partial(write_facts, transaction, encoded, loaded, append=True),
+        }
+        added = dict(zip(appends, run_together(store.spark, appends.values())))
+        lookups = {name: transaction.read(name) for name in CONSTRAINTS if name not in added}
+        check_tables(lookups | added, added if existing else None)
+        note_waiting(transaction, origin.calendar)
         note_settings(transaction, origin, [*earlier_forces, force])
 
 
 def loaded_incidents(store: TableStore) -> DataFrame:
     """Every row of the stored incident dimension beside its stored fact, if it has one."""
     facts = store.read(FACT_CRIME).selectExpr("crime_id", "crime_date", "lsoa_code", "weather_id", "pop_id")
-    return store.read(DIM_CRIME).join(facts, "crime_id", "left")
+    return store.read(DIM_CRIME).drop(MONTH).join(facts, "crime_id", "left")
 
 
 def load_first_force(
@@ -135,13 +132,19 @@ def load_first_force(
 
 
 def append_second_force(
-    spark: SparkSession, folder: str, output_dir: str | None = None, force: str = "metro", first_force: str = "city"
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    force: str = "metro",
+    first_force: str = "city",
+    start: date = DEFAULT_START,
+    as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Append a further force to the warehouse, loading the first force beforehand if it is not there yet.
 
     Incidents whose id an earlier force has used are set aside in ``rejected_incidents``.
     """
     store = TableStore(spark, output_dir)
-    append_force(store, folder, first_force)
+    append_force(store, folder, first_force, Calendar(start, as_of))
     append_force(store, folder, force)
     return loaded_incidents(store)

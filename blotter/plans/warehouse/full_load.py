@@ -12,28 +12,23 @@ from pyspark.sql import functions as F
 from blotter import __version__
 from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
 from blotter.operators.dictionaries import build_dictionaries, encode_labels
-from blotter.operators.incidents import (
-    INCIDENT_COLUMNS,
-    TIMELINE_COLUMNS,
-    case_files,
-    is_located,
-    itemise,
-    surviving_reports,
-    with_own_outcome,
-)
+from blotter.operators.incidents import CASE_KEY, case_files, itemise, located_incidents, with_own_outcome
 from blotter.operators.reshape import union_all, with_groups
-from blotter.plans.staging.cleaning import UNLOCATED_INCIDENTS
-from blotter.plans.warehouse.dimensions import DIMENSION_TABLES, write_dimension
-from blotter.plans.warehouse.incidents import write_dim_crime, write_facts
+from blotter.plans.incremental.receipts import receipts_for
+from blotter.plans.warehouse.dimensions import LOOKUP_TABLES, write_calendar, write_dimension
+from blotter.plans.warehouse.incidents import FACT_TABLES, note_waiting, write_dim_crime, write_facts
 from blotter.plans.warehouse.labels import write_dictionaries
 from blotter.plans.warehouse.model import DerivedWarehouse, StoredWarehouse, note_settings
 from blotter.plans.warehouse.tables import (
+    CASE_FILES,
     CONSTRAINTS,
     DICTIONARIES,
     DIM_CRIME,
+    DIM_DATE,
     FACT_CRIME,
     QUARANTINED_FACTS,
-    TIMELINE,
+    RECEIPTS,
+    STREET_MONTHS,
     check_tables,
 )
 from blotter.session import run_together
@@ -55,29 +50,39 @@ class _Step:
 
 
 def _cleaning_steps(transaction: Transaction, source: DerivedWarehouse) -> list[_Step]:
-    def write_timeline() -> None:
-        survivors = with_own_outcome(surviving_reports(case_files(source.feeds.rows(), source.feeds.forces)))
-        transaction.split(
-            itemise(survivors).selectExpr(*TIMELINE_COLUMNS, "last_outcome"),
-            F.when(is_located(), TIMELINE).otherwise(UNLOCATED_INCIDENTS),
-            {TIMELINE: TIMELINE_COLUMNS, UNLOCATED_INCIDENTS: INCIDENT_COLUMNS},
-        )
+    feeds = source.feeds
+
+    def write_cases() -> None:
+        transaction.accumulate(CASE_FILES, case_files(feeds.rows(), feeds.forces), CASE_KEY, afresh=True)
+
+    def write_months() -> None:
+        write_calendar(transaction, source.calendar, feeds.street(), afresh=True)
+
+    return [
+        _Step([CASE_FILES], write_cases),
+        _Step([DIM_DATE, STREET_MONTHS], write_months),
+        *(_Step([name], partial(write_dimension, transaction, source, name)) for name in LOOKUP_TABLES),
+    ]
+
 
-    dimensions = [_Step([name], partial(write_dimension, transaction, source, name)) for name in DIMENSION_TABLES]
-    return [*dimensions, _Step([TIMELINE, UNLOCATED_INCIDENTS], write_timeline)]
+def _timeline(transaction: Transaction) -> DataFrame:
+    return with_own_outcome(located_incidents(transaction.read(CASE_FILES)))
 
 
 def _dictionary_steps(transaction: Transaction, source: DerivedWarehouse) -> list[_Step]:
-    entries = build_dictionaries(transaction.read(TIMELINE))
-    return [_Step(list(DICTIONARIES.values()), partial(write_dictionaries, transaction, entries))]
+    entries = build_dictionaries(_timeline(transaction))
+    return [
+        _Step(list(DICTIONARIES.values()), partial(write_dictionaries, transaction, entries)),
+        _Step([RECEIPTS], lambda: transaction.replace(RECEIPTS, receipts_for(source.feeds))),
+    ]
 
 
 def _incident_steps(transaction: Transaction, source: DerivedWarehouse) -> list[_Step]:
     loaded = StoredWarehouse(transaction.read, source.feeds, source.calendar)
-    encoded = encode_labels(transaction.read(TIMELINE), loaded.dictionaries)
+    encoded = encode_labels(itemise(_timeline(transaction)), loaded.dictionaries)
     return [
         _Step([DIM_CRIME], partial(write_dim_crime, transaction, encoded)),
-        _Step([FACT_CRIME, QUARANTINED_FACTS], partial(write_facts, transaction, encoded, loaded)),
+        _Step(list(FACT_TABLES), partial(write_facts, transaction, encoded, loaded)),
     ]
 
 
@@ -88,8 +93,8 @@ def load_warehouse(source: DerivedWarehouse, store: TableStore, stop_after: str
     calendar keeps those tables and writes only the others; with other input it starts afresh.
     ``stop_after`` names a table after which to raise ``LoadStopped``, such as at the end of a night's window.
     """
-    if stop_after not in (None, TIMELINE, *CONSTRAINTS):
-        raise ValueError(f"stop_after must be one of {', '.join([TIMELINE, *CONSTRAINTS])}.")
+    if stop_after not in (None, CASE_FILES, *CONSTRAINTS):
+        raise ValueError(f"stop_after must be one of {', '.join([CASE_FILES, *CONSTRAINTS])}.")
     feeds = source.feeds
     inputs = warehouse_inputs(feeds.forces)
     feeds.check_schemas(inputs)
@@ -106,7 +111,8 @@ def load_warehouse(source: DerivedWarehouse, store: TableStore, stop_after: str
             run_together(store.spark, [partial(finish, step) for step in steps[:stop]])
             if stop:
                 raise LoadStopped(f"Stopped after {stop_after} in {store.folder}.")
-        check_tables({name: transaction.read(name) for name in CONSTRAINTS})
+        check = partial(check_tables, {name: transaction.read(name) for name in CONSTRAINTS})
+        run_together(store.spark, [check, partial(note_waiting, transaction, source.calendar)])
         note_settings(transaction, source, feeds.forces)
 
 
@@ -137,18 +143,23 @@ def build_warehouse(
 
 
 def resume_warehouse_load(
-    spark: SparkSession, folder: str, output_dir: str | None = None, forces: Sequence[str] = DEFAULT_FORCES
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    forces: Sequence[str] = DEFAULT_FORCES,
+    start: date = DEFAULT_START,
+    as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Load the warehouse in two runs, stopping after the incident dimension, and reconcile the two halves.
 
     The second run knows only the raw feeds and the store. For each force and month, the result
     counts the stored facts, their distinct and generated ids, and those found in the first run's dimension.
     """
-    store = TableStore(spark, output_dir)
+    store, calendar = TableStore(spark, output_dir), Calendar(start, as_of)
     with suppress(LoadStopped):
-        load_warehouse(DerivedWarehouse(Feeds(spark, folder, forces)), store, stop_after=DIM_CRIME)
+        load_warehouse(DerivedWarehouse(Feeds(spark, folder, forces), calendar), store, stop_after=DIM_CRIME)
     known = store.scan(store.latest().draft[DIM_CRIME]).selectExpr("crime_id", "true AS is_known")
-    load_warehouse(DerivedWarehouse(Feeds(spark, folder, forces)), TableStore(spark, store.folder))
+    load_warehouse(DerivedWarehouse(Feeds(spark, folder, forces), calendar), TableStore(spark, store.folder))
     return (
         store.read(FACT_CRIME)
         .join(known, "crime_id", "left")

@@ -1,7 +1,9 @@
 """The two large tables: the incident dimension and the facts."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,44 +14,80 @@ from blotter.operators.dictionaries import LABEL_KINDS, build_dictionaries, enco
 from blotter.operators.facts import FACT_COLUMNS, with_population, with_weather
 from blotter.operators.incidents import itemise
 from blotter.plans.warehouse.labels import write_dictionaries
-from blotter.plans.warehouse.model import DerivedWarehouse, Warehouse, store_for_single_table
+from blotter.plans.warehouse.model import DerivedWarehouse, Warehouse, store_for_single_table, warn_outside_calendar
 from blotter.plans.warehouse.tables import (
-    DICTIONARIES,
     DIM_CRIME,
     DIM_CRIME_COLUMNS,
     FACT_CRIME,
-    FACT_PARTITIONING,
-    QUARANTINED_FACT_COLUMNS,
+    HELD_FACT_COLUMNS,
+    LABEL_IDS,
+    MONTH,
     QUARANTINED_FACTS,
     STORED_FACT_COLUMNS,
+    WAITING_INCIDENTS,
+    by_month,
+    check_additions,
     check_tables,
 )
+from blotter.session import run_together
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
 from blotter.sources.scratch import passing_snapshots
 from blotter.sources.store import Transaction
 
+log = logging.getLogger(__name__)
+
+# Why an incident is held back from the fact table.
+OUTSIDE_CALENDAR, NO_WEATHER, NO_POPULATION = "outside_calendar", "no_weather", "no_population"
+
+FACT_TABLES = {
+    FACT_CRIME: STORED_FACT_COLUMNS,
+    QUARANTINED_FACTS: HELD_FACT_COLUMNS,
+    WAITING_INCIDENTS: HELD_FACT_COLUMNS,
+}
+
 
 def write_dim_crime(transaction: Transaction, encoded: DataFrame, append: bool = False) -> DataFrame:
     """Write the incident dimension of an encoded timeline, and return the written rows."""
-    write = transaction.append if append else transaction.replace
-    return write(DIM_CRIME, encoded.selectExpr(*DIM_CRIME_COLUMNS))
+    rows = by_month(encoded.selectExpr(*DIM_CRIME_COLUMNS))
+    return transaction.append(DIM_CRIME, rows) if append else transaction.replace(DIM_CRIME, rows, [MONTH])
 
 
-def write_facts(transaction: Transaction, encoded: DataFrame, warehouse: Warehouse, append: bool = False) -> None:
-    """Write the facts of an encoded timeline.
+def sort_candidates(candidates: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add to would-be facts the one of the ``FACT_TABLES`` that each belongs in, as ``table``.
 
-    A fact without weather or population would break a foreign key, so it is quarantined with the ``reason``.
+    One that would break a foreign key is held back with the ``reason``.
     """
-    reason = names_where({"no_weather": ~F.col("has_weather"), "no_population": ~F.col("has_population")})
-    facts = with_weather(with_population(warehouse.facts_among(encoded), warehouse.population), warehouse.weather)
-    transaction.split(
-        facts.withColumn("reason", reason).selectExpr(*QUARANTINED_FACT_COLUMNS),
-        F.when(F.col("reason") == "", FACT_CRIME).otherwise(QUARANTINED_FACTS),
-        {FACT_CRIME: STORED_FACT_COLUMNS, QUARANTINED_FACTS: QUARANTINED_FACT_COLUMNS},
-        FACT_PARTITIONING,
-        append,
-    )
+    in_calendar = warehouse.calendar.covers(MONTH)
+    lacks = names_where({NO_WEATHER: ~F.col("has_weather"), NO_POPULATION: ~F.col("has_population")})
+    table = F.when(~in_calendar, WAITING_INCIDENTS).when(lacks == "", FACT_CRIME).otherwise(QUARANTINED_FACTS)
+    known = with_weather(with_population(candidates, warehouse.population), warehouse.weather)
+    reason = F.when(in_calendar, lacks).otherwise(OUTSIDE_CALENDAR)
+    return known.select(*STORED_FACT_COLUMNS, reason.alias("reason"), table.alias("table"))
+
+
+def write_candidates(
+    transaction: Transaction, candidates: DataFrame, warehouse: Warehouse, append: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """Write would-be facts to the ``FACT_TABLES`` in one pass, and return the rows written to each."""
+    rows = by_month(sort_candidates(candidates, warehouse))
+    return transaction.split(rows, F.col("table"), FACT_TABLES, [MONTH], append)
+
+
+def write_facts(transaction: Transaction, encoded: DataFrame, warehouse: Warehouse, append: bool = False) -> DataFrame:
+    """Write the facts of an encoded timeline and the incidents held back, and return the written facts."""
+    candidates = warehouse.candidates_among(encoded)
+    return write_candidates(transaction, candidates, warehouse, FACT_TABLES if append else ())[FACT_CRIME]
+
+
+def note_waiting(transaction: Transaction, calendar: Calendar) -> None:
+    """Count the incidents that only the calendar keeps from being facts, in the commit and in a warning."""
+    month = F.col(MONTH)
+    counts = F.count_if(month < calendar.first), F.count_if(month > calendar.last)
+    before, after = transaction.read(WAITING_INCIDENTS).agg(*counts).first()
+    transaction.note(WAITING_INCIDENTS, before_calendar=before, after_calendar=after)
+    if before or after:
+        log.warning("%d incidents before %d and %d after %d are no facts", before, calendar.first, after, calendar.last)
 
 
 def dim_crime(
@@ -62,8 +100,9 @@ def dim_crime(
             timeline.selectExpr("crime_id", "source_id", "force_name", "generated", "incidents", *LABEL_KINDS)
         )
         dictionaries = write_dictionaries(transaction, build_dictionaries(labelled))
-        stored = write_dim_crime(transaction, encode_labels(itemise(labelled), dictionaries))
-        check_tables({name: transaction.read(name) for name in (DIM_CRIME, *DICTIONARIES.values())}, [DIM_CRIME])
+        encoded = encode_labels(itemise(labelled), dictionaries)
+        stored = transaction.replace(DIM_CRIME, encoded.selectExpr("crime_id", "source_id", "force_name", *LABEL_IDS))
+        check_additions(transaction.read, {DIM_CRIME: stored})
     return stored.drop("force_name")
 
 
@@ -76,8 +115,10 @@ def fact_crime(
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Load the incidents inside the known geography and calendar, keyed to their weather and population."""
-    facts = DerivedWarehouse(Feeds(spark, folder, forces), Calendar(start, as_of)).facts(itemised=True)
+    source = DerivedWarehouse(Feeds(spark, folder, forces), Calendar(start, as_of))
+    facts = by_month(source.facts(itemised=True).selectExpr(*FACT_COLUMNS))
     with store_for_single_table(spark, output_dir).transaction() as transaction:
-        stored = transaction.replace(FACT_CRIME, facts.selectExpr(*FACT_COLUMNS, *FACT_PARTITIONING), FACT_PARTITIONING)
+        write = partial(transaction.replace, FACT_CRIME, facts, [MONTH])
+        stored, _ = run_together(spark, [write, lambda: warn_outside_calendar(source.feeds.street(), source.calendar)])
         check_tables({FACT_CRIME: stored})
-    return stored.drop(*FACT_PARTITIONING)
+    return stored

@@ -77,21 +77,21 @@ def _label_usage(timeline: DataFrame, known: DataFrame) -> DataFrame:
     return labels.groupBy("label_kind", fold("label").alias("label_key")).agg(total("incidents").alias("incidents"))
 
 
-def label_categories(spark: SparkSession, folder: str) -> DataFrame:
+def label_categories(spark: SparkSession, folder: str, forces: Sequence[str] | None = None) -> DataFrame:
     """The category that the analyst's rules give each label, and the number of incidents that carry it."""
-    warehouse = open_warehouse(spark, folder)
+    warehouse = open_warehouse(spark, folder, forces)
     categorised = categorise_labels(_label_usage(warehouse.timeline, reserved_entries(spark)), warehouse.rules)
     return categorised.select("label_kind", "label_key", category_id().alias("category_id"), "category", "incidents")
 
 
-def label_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
+def label_rule_audit(spark: SparkSession, folder: str, forces: Sequence[str] | None = None) -> DataFrame:
     """What each of the analyst's rules does, and how many incidents carry its label.
 
     A rule is ``invalid`` if it names an unknown kind or category, ``overridden`` if its label ends
     up in another category, ``unused`` if no incident carries the label, and otherwise ``applied``.
     A misspelt rule is easy to miss, because the label it meant silently takes the default category.
     """
-    warehouse = open_warehouse(spark, folder)
+    warehouse = open_warehouse(spark, folder, forces)
     written = warehouse.feeds.table("label_rules")
     usage = _label_usage(warehouse.timeline, written.selectExpr("label_kind", "label_text AS label"))
     in_effect = categorise_labels(usage, warehouse.rules).withColumnRenamed("category", "in_effect")
@@ -105,14 +105,16 @@ def label_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
     return rules.select("label_kind", "label_text", "category", status.alias("status"), "incidents")
 
 
-def categories_by_id_lists(spark: SparkSession, folder: str, id_lists: IdLists = LEGACY_ID_LISTS) -> DataFrame:
+def categories_by_id_lists(
+    spark: SparkSession, folder: str, id_lists: IdLists = LEGACY_ID_LISTS, forces: Sequence[str] | None = None
+) -> DataFrame:
     """Classify dictionary entries by fixed lists of ids, and show whether the rules by label agree.
 
     Such lists hold only for the dictionary they were written against, so this is the check to run
     before trusting a dashboard that still uses them. To have the marts follow the lists, keep the
     result's kinds, labels and categories as the ``label_rules``.
     """
-    warehouse = open_warehouse(spark, folder)
+    warehouse = open_warehouse(spark, folder, forces)
     entries = categorise_labels(warehouse.dictionaries.withColumn("label_key", fold("label")), warehouse.rules)
     return entries.withColumn("listed", category_by_id(id_lists)).selectExpr(
         "label_kind", "label_id", "label", "listed AS category", "listed = category AS agrees"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -10,8 +11,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.months import month_gap
-from blotter.operators.calendar import Calendar
+from blotter.functions.months import month_gap, parse_month
+from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
 from blotter.operators.categories import resolve_rules, with_categories, with_deciding_category
 from blotter.operators.dictionaries import (
     CRIME_TYPE,
@@ -21,8 +22,15 @@ from blotter.operators.dictionaries import (
     labels_by_id,
     respell_labels,
 )
-from blotter.operators.facts import select_facts, with_borough
-from blotter.operators.incidents import TIMELINE_COLUMNS, case_files, itemise, located_incidents, with_own_outcome
+from blotter.operators.facts import is_candidate, place_incidents, select_facts, with_borough
+from blotter.operators.incidents import (
+    TIMELINE_COLUMNS,
+    case_files,
+    combine_cases,
+    itemise,
+    located_incidents,
+    with_own_outcome,
+)
 from blotter.operators.joins import join_lookup
 from blotter.operators.marts import BOROUGH_MONTH, category_totals, outcome_totals, to_panel, with_rates
 from blotter.operators.places import borough_dimension, geography_dimension, population_dimension, population_figures
@@ -31,9 +39,12 @@ from blotter.operators.weather import parse_readings, relevant_readings, weather
 from blotter.plans.warehouse import tables
 from blotter.sources.feeds import Feeds
 from blotter.sources.filesystem import Location
-from blotter.sources.scratch import snapshot
+from blotter.sources.schemas import DEFAULT_FORCES, STREET
+from blotter.sources.scratch import Keep
 from blotter.sources.store import TableStore, Transaction
 
+log = logging.getLogger(__name__)
+
 # The note in a store that marks it as a warehouse, and says what it was loaded from.
 SETTINGS_NOTE = "warehouse"
 
@@ -62,7 +73,7 @@ class Warehouse(ABC):
         """``facts`` with ``first_outcome``, ``final_outcome``, ``outcome_date`` and ``months_between``."""
 
     @abstractmethod
-    def labelled_facts(self) -> DataFrame:
+    def labelled_facts(self, snapshot: Keep) -> DataFrame:
         """``facts_with_outcomes``, one row each, with all categories and in the dictionaries' spelling."""
 
     @cached_property
@@ -79,6 +90,10 @@ class Warehouse(ABC):
         """Those of some incidents that are facts."""
         return select_facts(incidents, self.areas, self.calendar)
 
+    def candidates_among(self, incidents: DataFrame) -> DataFrame:
+        """Those of some incidents that are facts, or would be under a longer calendar."""
+        return place_incidents(incidents, self.areas, self.calendar).where(is_candidate())
+
     def categorised_facts(self) -> DataFrame:
         """``facts`` with the ``category`` of their crime type."""
         return self.facts([CRIME_TYPE])
@@ -160,7 +175,7 @@ class DerivedWarehouse(Warehouse):
     def facts_with_outcomes(self, categorise: Sequence[str] = ()) -> DataFrame:
         return self._categorised(self.facts_among(self.timeline), categorise)
 
-    def labelled_facts(self) -> DataFrame:
+    def labelled_facts(self, snapshot: Keep) -> DataFrame:
         timeline = snapshot(self.timeline.selectExpr(*TIMELINE_COLUMNS, "generated", "incidents"))
         facts = respell_labels(self.facts_among(itemise(timeline)), snapshot(build_dictionaries(timeline)))
         return self._categorised(facts, LABEL_KINDS)
@@ -196,7 +211,12 @@ class StoredWarehouse(Warehouse):
 
     @cached_property
     def timeline(self) -> DataFrame:
-        return self.read(tables.TIMELINE).withColumn("incidents", F.lit(1))
+        return with_own_outcome(located_incidents(self.cases))
+
+    @cached_property
+    def cases(self) -> DataFrame:
+        """The case files of all deliveries, combined bucket by bucket."""
+        return combine_cases(self.read(tables.CASE_FILES), self.feeds.forces)
 
     def facts(self, categorise: Sequence[str] = (), itemised: bool = False) -> DataFrame:
         return self._star([CRIME_TYPE], categorise)
@@ -204,7 +224,7 @@ class StoredWarehouse(Warehouse):
     def facts_with_outcomes(self, categorise: Sequence[str] = ()) -> DataFrame:
         return self._star(LABEL_KINDS, categorise).withColumn("months_between", month_gap("crime_date", "outcome_date"))
 
-    def labelled_facts(self) -> DataFrame:
+    def labelled_facts(self, snapshot: Keep) -> DataFrame:
         return self.facts_with_outcomes(LABEL_KINDS)
 
     def _star(self, kinds: Sequence[str], categorise: Sequence[str]) -> DataFrame:
@@ -249,6 +269,14 @@ def stored_warehouse(store: TableStore) -> StoredWarehouse | None:
     return StoredWarehouse(lambda name: store.scan(commit.tables[name]), feeds, calendar)
 
 
+def require_warehouse(store: TableStore) -> StoredWarehouse:
+    """The warehouse that a store has published. Raises ``LookupError`` if there is none."""
+    warehouse = stored_warehouse(store)
+    if warehouse is None:
+        raise LookupError(f"{store.folder} holds no warehouse.")
+    return warehouse
+
+
 def store_for_single_table(spark: SparkSession, output_dir: str | None) -> TableStore:
     """Where a job may publish one warehouse table by itself: anywhere but in a warehouse, whose keys it could break."""
     store = TableStore(spark, output_dir)
@@ -257,6 +285,25 @@ def store_for_single_table(spark: SparkSession, output_dir: str | None) -> Table
     return store
 
 
-def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+def open_warehouse(
+    spark: SparkSession,
+    folder: str,
+    forces: Sequence[str] | None = None,
+    start: date | None = None,
+    as_of: date | None = None,
+) -> Warehouse:
     """The warehouse stored in a folder or, if the folder holds raw tables, the one derived from them."""
-    return stored_warehouse(TableStore(spark, folder)) or DerivedWarehouse(Feeds(spark, folder))
+    stored = stored_warehouse(TableStore(spark, folder))
+    if stored and (forces or start or as_of):
+        raise ValueError(f"The warehouse in {folder} has its own forces and calendar.")
+    calendar = Calendar(start or DEFAULT_START, as_of or DEFAULT_AS_OF)
+    return stored or DerivedWarehouse(Feeds(spark, folder, forces or DEFAULT_FORCES), calendar)
+
+
+def warn_outside_calendar(rows: DataFrame, calendar: Calendar) -> None:
+    """Log how many street rows a calendar leaves out. Only the month column is read, and no row is shuffled."""
+    spellings = rows.where(F.col("feed") == STREET).groupBy("month_text").count()
+    outside = spellings.agg(F.sum(F.when(~calendar.covers(parse_month("month_text")), F.col("count")))).first()[0]
+    if outside:
+        message = "%d street rows lie outside the calendar of %d to %d; set start or as_of to admit them"
+        log.warning(message, outside, calendar.first, calendar.last)

@@ -1,6 +1,6 @@
 """The ten tables of the warehouse, their keys, and the check that guards them."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,23 +19,28 @@ DICTIONARIES = {kind: f"dict_{kind}" for kind in LABEL_KINDS}
 DIM_CRIME = "dim_crime"
 FACT_CRIME = "fact_crime"
 
-# Published beside the ten: the cleaned rows they were loaded from, and the facts that were set aside.
-TIMELINE = "incident_timeline"
+# Published beside the ten: the facts that lack weather or population, and those that lack only a calendar month.
 QUARANTINED_FACTS = "quarantined_facts"
+WAITING_INCIDENTS = "waiting_incidents"
+
+# What a warehouse remembers of its feeds, so that it never has to read them again.
+CASE_FILES = "case_files"
+STREET_MONTHS = "street_months"
+RECEIPTS = "delivery_receipts"
+
+# Every table of incidents is partitioned by this column.
+MONTH = "crime_date"
 
 LABEL_IDS = tuple(f"{kind}_id" for kind in LABEL_KINDS)
-DIM_CRIME_COLUMNS = ("crime_id", "source_id", "force_name", *LABEL_IDS)
+DIM_CRIME_COLUMNS = ("crime_id", "source_id", "force_name", *LABEL_IDS, MONTH)
 
 # The fact repeats the label ids of its incident, so that no report has to join the two large tables.
 STORED_FACT_COLUMNS = (*FACT_COLUMNS, "year", "force_name", *LABEL_IDS, "outcome_date")
-QUARANTINED_FACT_COLUMNS = (*STORED_FACT_COLUMNS, "reason")
-
-# Years are few enough for every task to write a file of each. Months would take a shuffle of all facts.
-FACT_PARTITIONING = ("year",)
+HELD_FACT_COLUMNS = (*STORED_FACT_COLUMNS, "reason")
 
 # The types of the incident tables' columns that are not text.
 _COLUMN_TYPES = {
-    **dict.fromkeys(("crime_date", "outcome_date", "months_between", *LABEL_IDS), "integer"),
+    **dict.fromkeys(("crime_date", "outcome_date", "year", *LABEL_IDS), "integer"),
     **dict.fromkeys(("borough_id", "weather_id", "pop_id"), "long"),
 }
 
@@ -56,12 +61,12 @@ CONSTRAINTS = {
         ["crime_id"],
         ["crime_date", "lsoa_code"],
         [
-            ForeignKey("crime_id", DIM_CRIME, "crime_id"),
             ForeignKey("crime_date", DIM_DATE, "date_key"),
             ForeignKey("lsoa_code", DIM_GEOGRAPHY, "lsoa_code"),
             ForeignKey("weather_id", DIM_WEATHER, "weather_id"),
             ForeignKey("pop_id", DIM_POPULATION, "pop_id"),
         ],
+        extends=DIM_CRIME,
     ),
 }
 
@@ -78,6 +83,11 @@ def declared_schema(columns: Iterable[str]) -> StructType:
     return schema
 
 
+def by_month(rows: DataFrame) -> DataFrame:
+    """Rows gathered for a write that is partitioned by month. Adaptive execution splits a month that is too large."""
+    return rows.hint("rebalance", MONTH)
+
+
 def check_tables(tables: Mapping[str, DataFrame], names: Iterable[str] | None = None) -> None:
     """Raise ``ConstraintError`` unless the named tables, or all, keep their constraints.
 
@@ -90,3 +100,9 @@ def check_tables(tables: Mapping[str, DataFrame], names: Iterable[str] | None =
         raise ConstraintError(
             "; ".join(f"{name} fails for {rows} rows, such as {value}" for name, rows, value in sorted(broken))
         )
+
+
+def check_additions(read: Callable[[str], DataFrame], added: Mapping[str, DataFrame]) -> None:
+    """Check only the rows added to some tables, against each other and against the stored lookups."""
+    parents = {link.parent for name in added for link in CONSTRAINTS[name].foreign_keys}
+    check_tables({**{name: read(name) for name in parents}, **added}, added)

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load compiles several hundred classes, and the jobs share most of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table has a folder per month. Listing a few years of them is quicker without a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A lookup too large to broadcast meets the busiest area in a shuffle join, which must be split.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -1,17 +1,25 @@
 """The raw inputs, and one common shape for the rows that police forces deliver."""
 
-import hashlib
-from collections.abc import Iterable, Sequence
-from functools import cached_property, partial
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property, lru_cache, partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.operators.reshape import union_all
+from blotter.operators.reshape import no_rows, union_all
 from blotter.session import run_together
 from blotter.sources.filesystem import Location
-from blotter.sources.schemas import DEFAULT_FORCES, OUTCOME, STREET, WEATHER_TABLES, SchemaError, schema_of
+from blotter.sources.schemas import (
+    DEFAULT_FORCES,
+    OUTCOME,
+    STREET,
+    WEATHER_TABLES,
+    SchemaError,
+    column_types,
+    schema_of,
+)
 from blotter.sources.store import TableFiles, TableStore
 
 # How each kind of feed fills the columns that street and outcome rows share.
@@ -27,6 +35,32 @@ _COMMON_SHAPE = {
 }
 
 
+@lru_cache(maxsize=1024)
+def _stored_types(spark: SparkSession, file: str, version: tuple[int, int]) -> dict[str, str]:
+    """The type of each column of a Parquet file. Its ``version`` only keeps a rewritten file out of the cache."""
+    return {name.lower(): data_type for name, data_type in spark.read.parquet(file).dtypes}
+
+
+def read_checked(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """Parquet files under a table's declared schema. Raises ``SchemaError`` if the first or last one departs from it.
+
+    Without the check, Parquet would fill a missing column with nulls and a job would lose its rows.
+    """
+    rows = spark.read.schema(schema_of(name)).parquet(*paths)
+    files = sorted(map(unquote, rows.inputFiles()))
+    layouts = [_stored_types(spark, file, Location(spark, file).version()) for file in {*files[:1], *files[-1:]}]
+    schema = schema_of(name, [column for found in layouts for column in found])
+    faults = [
+        f"{name}.{column} should be {data_type} but is {found.get(column, 'missing')}"
+        for column, data_type in column_types(schema).items()
+        for found in layouts
+        if found.get(column) != data_type
+    ]
+    if faults:
+        raise SchemaError("; ".join(dict.fromkeys(faults)))
+    return rows if schema == schema_of(name) else spark.read.schema(schema).parquet(*paths)
+
+
 class Feeds:
     """The raw tables in a folder.
 
@@ -40,12 +74,21 @@ class Feeds:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.forces = tuple(sorted(set(forces)))
+        self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """One raw table under its declared schema."""
+        """One raw table under its declared schema. Raises ``SchemaError`` if it is absent or lacks a column.
+
+        Its files are listed once, so all steps of a job see the same rows while further files arrive.
+        """
         if name in self._staged:
             return self._store.scan(self._staged[name])
-        return self.spark.read.schema(schema_of(name)).parquet(self._path(name))
+        if name not in self._opened:
+            self._opened.setdefault(name, read_checked(self.spark, name, self._paths(name)))
+        return self._opened[name]
+
+    def has_table(self, name: str) -> bool:
+        return name in self._staged or Location(self.spark, f"{self.folder}/{name}.parquet").exists()
 
     def rows(self, kinds: Iterable[str] = (STREET, OUTCOME)) -> DataFrame:
         """Every delivered row of every force, unchanged but in one shape.
@@ -76,21 +119,25 @@ class Feeds:
         )
 
     def check_schemas(self, names: Iterable[str]) -> None:
-        """Raise ``SchemaError`` if a table is absent, or lacks a declared column or its type.
+        """Raise one ``SchemaError`` with the faults of all these tables, before a long job meets the first."""
+        faults = run_together(self.spark, [partial(self._schema_faults, name) for name in names])
+        if any(faults):
+            raise SchemaError("; ".join(filter(None, faults)))
+
+    def files(self, names: Iterable[str]) -> DataFrame:
+        """Each ``file`` of these tables, its ``table_name``, and a ``version`` from its size and time. None is read."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        version = F.xxhash64("length", "modificationTime").alias("version")
+        return union_all(
+            reader.load(self._paths(name)).select(
+                F.lit(name).alias("table_name"), F.input_file_name().alias("file"), version
+            )
+            for name in names
+        )
 
-        Without this, Parquet would fill a missing column with nulls and a load would lose its rows.
-        """
-        findings = run_together(self.spark, [partial(self._schema_faults, name) for name in names])
-        faults = [fault for finding in findings for fault in finding]
-        if faults:
-            raise SchemaError("; ".join(faults))
-
-    def fingerprint(self, names: Iterable[str]) -> str:
-        """A digest of the tables' file listings, which tells whether they changed between two runs."""
-        listings = [
-            (name, self._staged.get(name) or Location(self.spark, self._path(name)).signature()) for name in names
-        ]
-        return hashlib.sha256(repr(listings).encode()).hexdigest()
+    def fingerprint(self, names: Iterable[str]) -> int:
+        """A digest of the path, size and time of every file, which tells whether the tables changed between runs."""
+        return self.files(names).agg(F.bit_xor(F.xxhash64("file", "version"))).first()[0] or 0
 
     @cached_property
     def _store(self) -> TableStore:
@@ -100,19 +147,28 @@ class Feeds:
     def _staged(self) -> dict[str, TableFiles]:
         return self._store.latest().tables
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _paths(self, name: str) -> list[str]:
+        if not self.has_table(name):
+            raise SchemaError(f"{name} is missing from {self.folder}")
+        folders = self._staged[name].folders if name in self._staged else [f"{name}.parquet"]
+        return [f"{self.folder}/{folder}" for folder in folders]
 
-    def _schema_faults(self, name: str) -> list[str]:
-        if name in self._staged:
-            found = dict(self.table(name).dtypes)
-        elif Location(self.spark, self._path(name)).exists():
-            found = dict(self.spark.read.parquet(self._path(name)).dtypes)
-        else:
-            return [f"{name} is missing from {self.folder}"]
-        declared = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema_of(name))}
-        return [
-            f"{name}.{column} should be {data_type} but is {found.get(column, 'missing')}"
-            for column, data_type in declared.items()
-            if found.get(column) != data_type
-        ]
+    def _schema_faults(self, name: str) -> str:
+        try:
+            self.table(name)
+        except SchemaError as error:
+            return str(error)
+        return ""
+
+
+class ChosenFiles(Feeds):
+    """Feeds of which only some files are read, given as URIs by table."""
+
+    def __init__(self, feeds: Feeds, files: Mapping[str, Sequence[str]]):
+        super().__init__(feeds.spark, feeds.folder, feeds.forces)
+        self._files = files
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._files:
+            return no_rows(self.spark, StructType.fromDDL(schema_of(name)))
+        return read_checked(self.spark, name, [unquote(uri) for uri in self._files[name]])

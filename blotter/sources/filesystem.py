@@ -35,10 +35,10 @@ class Location:
     def file_bytes(self) -> int:
         return self._system.getFileStatus(self._path).getLen()
 
-    def signature(self) -> tuple[int, int, int]:
-        """File count, total bytes and modification time: these change when the data is redelivered."""
-        summary = self._system.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength(), self._system.getFileStatus(self._path).getModificationTime()
+    def version(self) -> tuple[int, int]:
+        """A file's size and modification time, one of which changes when it is rewritten."""
+        status = self._system.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
 
     def children(self) -> list[str]:
         """Names of the entries in this folder; none if it does not exist."""
@@ -55,6 +55,19 @@ class Location:
         finally:
             stream.close()
 
+    def read_start(self, size: int) -> bytes:
+        """The first bytes of a file."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder another name, which must be free."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(target.path)
+
     def create_file(self, name: str, content: str | bytes) -> None:
         """Make a new file in this folder appear whole or not at all. Fails if the name is taken."""
         draft, target = self / f".{name}.{uuid4().hex}", self / name
@@ -63,8 +76,7 @@ class Location:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        if target.exists() or not self._system.rename(draft._path, target._path):
-            raise FileExistsError(target.path)
+        draft.move_to(target)
 
 
 class OwnFolder(Location):

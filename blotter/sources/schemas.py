@@ -1,5 +1,6 @@
 """Declared schemas of the raw inputs. No job infers a schema from the data."""
 
+import re
 from collections.abc import Iterable
 
 STREET, OUTCOME = "street", "outcome"
@@ -8,8 +9,10 @@ DEFAULT_FORCES = ("city", "metro")
 # The raw table behind each weather measure.
 WEATHER_TABLES = {"temp": "weather_temp", "rainfall": "weather_rain", "sun_hours": "weather_sun"}
 
-# The population sheet has one column for each of these years.
-POPULATION_YEARS = range(2012, 2017)
+# Beside its names, the population sheet has one column for each year, and gains one every year.
+POPULATION_SHEET = "borough_pop"
+_YEAR_COLUMN = re.compile("pop_[0-9]{4}")
+_FIRST_YEAR_COLUMNS = [f"pop_{year}" for year in range(2012, 2017)]
 
 # Each force delivers one table of each kind, named <force>_street and <force>_outcome.
 FEED_SCHEMAS = {
@@ -23,12 +26,13 @@ FEED_SCHEMAS = {
 DIMENSION_SCHEMAS = {
     "area_lookup": "lsoa_code string, area_name string",
     "boroughs": "borough_id bigint, borough_name string, grid_id bigint",
-    "borough_pop": "bor_name string, " + ", ".join(f"pop_{year} int" for year in POPULATION_YEARS),
+    POPULATION_SHEET: "bor_name string",
     **dict.fromkeys(WEATHER_TABLES.values(), "period_text string, grid_id bigint, reading string"),
 }
 
 _NAMED_SCHEMAS = {
     **DIMENSION_SCHEMAS,
+    "borough_budget": "bor_name string, budget_year int, amount bigint",
     "label_rules": "label_kind string, label_text string, category string",
     "street_lines": "file_name string, line_no bigint, line_text string",
 }
@@ -38,14 +42,25 @@ class SchemaError(ValueError):
     """An input does not have the columns or types declared for it."""
 
 
-def schema_of(table: str) -> str:
-    """The declared schema of a raw table, as DDL."""
+def schema_of(table: str, delivered_columns: Iterable[str] = ()) -> str:
+    """The declared schema of a raw table, as DDL.
+
+    The population sheet has every ``pop_YYYY`` among the ``delivered_columns``, or else 2012 to 2016.
+    """
     schema = _NAMED_SCHEMAS.get(table) or FEED_SCHEMAS.get(table.rpartition("_")[2])
     if schema is None:
         raise SchemaError(f"No schema is declared for a table named {table!r}.")
+    if table == POPULATION_SHEET:
+        years = sorted(set(filter(_YEAR_COLUMN.fullmatch, map(str.lower, delivered_columns))))
+        schema += "".join(f", {column} int" for column in years or _FIRST_YEAR_COLUMNS)
     return schema
 
 
+def column_types(schema: str) -> dict[str, str]:
+    """The type of each column of a declared schema."""
+    return dict(field.split() for field in schema.split(","))
+
+
 def feed_tables(forces: Iterable[str]) -> list[str]:
     """Names of the street and outcome tables of these forces."""
     return [f"{force}_{kind}" for force in forces for kind in FEED_SCHEMAS]

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
@@ -21,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.operators.changes import CHANGE_NO, DELETED, apply_changes
-from blotter.operators.joins import rows_with_keys
+from blotter.operators.joins import join_lookup
 from blotter.operators.reshape import no_rows, union_all
+from blotter.sources.buckets import Buckets
 from blotter.sources.filesystem import Location
 from blotter.sources.flat_files import EXPORT_READ_OPTIONS, EXPORT_WRITE_OPTIONS
 from blotter.sources.scratch import fresh_folder
@@ -33,20 +34,23 @@ log = logging.getLogger(__name__)
 WRITE_OPTIONS = {"parquet": {}, "csv": EXPORT_WRITE_OPTIONS}
 READ_OPTIONS = {"parquet": {}, "csv": EXPORT_READ_OPTIONS}
 
-# A merged table is rewritten as one folder once this many sets of changes have piled up on it.
-MAX_CHANGE_SETS = 8
+# How Spark names the partition of the rows whose value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's rows lie, relative to the store, and how to read them."""
+    """Where a table's rows lie, relative to the store, and how to read them. A folder may be a single partition."""
 
     folders: Sequence[str]
     schema: dict | None = None
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
-    key: Sequence[str] = ()
-    change_folders: Sequence[str] = ()
+    buckets: Buckets | None = None
+
+    @classmethod
+    def from_fields(cls, fields: dict) -> TableFiles:
+        return cls(**{**fields, "buckets": fields["buckets"] and Buckets(**fields["buckets"])})
 
 
 @dataclass
@@ -64,7 +68,7 @@ class Commit:
     def from_json(cls, text: str) -> Commit:
         fields = json.loads(text)
         for section in ("tables", "draft"):
-            fields[section] = {name: TableFiles(**files) for name, files in fields[section].items()}
+            fields[section] = {name: TableFiles.from_fields(files) for name, files in fields[section].items()}
         return cls(**fields)
 
 
@@ -76,7 +80,7 @@ class TableStore:
         self.folder = str(folder or fresh_folder(spark, "tables")).rstrip("/")
         self._commits = Location(spark, f"{self.folder}/_commits")
         self._last_seen = Commit()
-        self._listed: dict[tuple[str, ...], DataFrame] = {}
+        self._listed: dict[str, DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self.latest().tables
@@ -110,8 +114,8 @@ class TableStore:
         """Folders that the latest commit does not need, for a retention job to expire while no job writes."""
         latest = self.latest()
         tables = [*latest.tables.values(), *latest.draft.values()]
-        needed = {folder.split("/")[1] for files in tables for folder in (*files.folders, *files.change_folders)}
-        data = Location(self.spark, f"{self.folder}/data")
+        needed = {folder.split("/")[1] for files in tables for folder in files.folders}
+        data = self.locate("data")
         return [f"{data.path}/{name}" for name in data.children() if name not in needed]
 
     def publish(self, name: str, frame: DataFrame) -> DataFrame:
@@ -130,13 +134,15 @@ class TableStore:
         yield transaction
         transaction.publish()
 
-    def scan(self, files: TableFiles, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The rows in a table's folders with its changes applied, after ``narrow`` has filtered both by key."""
-        rows = narrow(self._load(files, files.folders, StructType.fromJson(files.schema)))
-        if not files.change_folders:
-            return rows
-        schema = StructType.fromJson(files.schema).add(DELETED, "boolean").add(CHANGE_NO, "integer")
-        return apply_changes(rows, narrow(self._load(files, files.change_folders, schema)), files.key)
+    def scan(self, files: TableFiles) -> DataFrame:
+        """The rows in a table's folders. What a commit lists never changes, so its files are listed only once."""
+        request = repr(files)
+        if request not in self._listed:
+            self._listed[request] = self._load(files, StructType.fromJson(files.schema))
+        return self._listed[request]
+
+    def locate(self, folder: str) -> Location:
+        return Location(self.spark, f"{self.folder}/{folder}")
 
     def write_commit(self, commit: Commit) -> None:
         """Record a commit. Raises ``FileExistsError`` if another job has taken its number."""
@@ -149,20 +155,21 @@ class TableStore:
             raise LookupError(f"No table {name!r} is published in {self.folder}.")
         return tables[name]
 
-    def _load(self, files: TableFiles, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """Written folders never change, so their files are listed only once."""
-        if not folders:
+    def _load(self, files: TableFiles, schema: StructType) -> DataFrame:
+        if not files.folders:
             return no_rows(self.spark, schema)
-        paths = [f"{self.folder}/{folder}" for folder in folders]
-        request = (schema.json(), *paths)
-        if request not in self._listed:
-            reader = self.spark.read.format(files.file_format).options(**READ_OPTIONS[files.file_format]).schema(schema)
-            if files.partition_by:
-                # Spark discovers partitions below one root at a time, and moves their columns to the end.
-                self._listed[request] = union_all(map(reader.load, paths)).select(*schema.names)
-            else:
-                self._listed[request] = reader.load(paths)
-        return self._listed[request]
+        if files.buckets:
+            return files.buckets.read(self.locate(*files.folders), schema)
+        paths = [f"{self.folder}/{folder}" for folder in files.folders]
+        reader = self.spark.read.format(files.file_format).options(**READ_OPTIONS[files.file_format]).schema(schema)
+        if not files.partition_by:
+            return reader.load(paths)
+        # Spark discovers partitions below one root at a time, and moves their columns to the end.
+        by_root = defaultdict(list)
+        for path in paths:
+            root, _, name = path.rpartition("/")
+            by_root[root if name.startswith(f"{files.partition_by[0]}=") else path].append(path)
+        return union_all(reader.load(parts, basePath=root) for root, parts in by_root.items()).select(*schema.names)
 
 
 class Transaction:
@@ -189,10 +196,6 @@ class Transaction:
         """A table as it will be once this transaction is published."""
         return self.store.scan(self._files(name))
 
-    def read_for(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-        """At least those rows of a table whose key occurs in a stored batch, found without shuffling the table."""
-        return self.store.scan(self._files(name), lambda rows: rows_with_keys(rows, batch, key))
-
     def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Declare an empty table. Rows appended later are conformed to its schema."""
         self._written[name] = TableFiles((), schema.jsonValue(), partition_by=partition_by)
@@ -219,39 +222,66 @@ class Transaction:
         table: Column,
         columns: Mapping[str, Sequence[str]],
         partition_by: Sequence[str] = (),
-        append: bool = False,
+        append: Collection[str] = (),
     ) -> dict[str, DataFrame]:
         """Send each row to the table that ``table`` names, in one pass, such as good rows and quarantined ones.
 
-        ``columns`` lists the columns of each table. Returns the rows written to each.
+        ``columns`` lists the columns of each table. Those named in ``append`` keep their earlier rows.
+        Returns the rows written to each.
         """
         folder = self._write(next(iter(columns)), frame.withColumn("_table", table), ["_table", *partition_by])
-        parts = Location(self.store.spark, f"{self.store.folder}/{folder}").children()
+        parts = self.store.locate(folder).children()
         filled = {unquote(part.partition("=")[2]): [f"{folder}/{part}"] for part in parts if part.startswith("_table=")}
         if not filled.keys() <= columns.keys():
             raise ValueError(f"Some rows were sent to none of the tables {', '.join(columns)}.")
         written = {}
         for name, names in columns.items():
-            if not (append and name in self):
+            if not (name in append and name in self):
                 self.create(name, StructType([frame.schema[column] for column in names]), partition_by)
             written[name] = self._add(name, filled.get(name, []))
         return written
 
-    def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Insert or update one row per non-null key, or delete it where ``changes`` has a true ``_deleted`` column.
+    def accumulate(self, name: str, frame: DataFrame, key: Sequence[str], afresh: bool = False) -> DataFrame:
+        """Add a batch to a table that is bucketed by ``key``, or with ``afresh`` start it anew. Returns the batch.
 
-        Only the changed rows are written; readers lay them over the older ones. Returns the written
-        rows, including any columns that the table itself does not have.
+        The stored batch can be joined on that key to the table's earlier rows without shuffling either.
+        A table keeps the number of buckets that it starts with, which is the session's shuffle partitions.
         """
-        flagged = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
+        if afresh or name not in self:
+            buckets = Buckets(list(key), int(self.store.spark.conf.get("spark.sql.shuffle.partitions")))
+            files = TableFiles([_new_folder(name)], frame.schema.jsonValue(), buckets=buckets)
+        else:
+            files = self._files(name)
+        folder, schema = self.store.locate(*files.folders), StructType.fromJson(files.schema)
+        buckets = files.buckets.add(folder, schema, frame)
+        self._written[name] = replace(files, buckets=buckets)
+        return buckets.read(folder, schema, first_batch=buckets.batches - 1)
+
+    def revise(self, name: str, added: DataFrame, removed: DataFrame, partition: str) -> None:
+        """Add and remove rows by rewriting the partitions that they lie in. The others keep their files.
+
+        ``removed`` holds the key columns and the ``partition`` of the rows to go; an update is a removal
+        and an addition. Both frames are read twice, so they should rest on stored rows.
+        """
+        # Adaptive execution gathers the rows of a partition into few files, and splits one that is too large.
+        gathered = added.hint("rebalance", partition)
         if name not in self:
-            return self.replace(name, flagged.where(~F.col(DELETED)).drop(DELETED))
+            self.replace(name, gathered, [partition])
+            return
+        touched = [row[0] for row in added.select(partition).union(removed.select(partition)).distinct().collect()]
+        if not touched:
+            return
+        is_touched = F.col(partition).isin(touched) | F.isnull(partition) & F.lit(None in touched)
+        keys = removed.drop(partition)
+        stored = self.read(name)
+        staying = join_lookup(stored.where(is_touched), keys, keys.columns, "left_anti")
+        rewritten = self._write(name, staying.unionByName(gathered.select(*stored.columns)), [partition])
+
         files = self._files(name)
-        folder = self._write(name, flagged.withColumn(CHANGE_NO, F.lit(len(files.change_folders))))
-        self._written[name] = replace(files, key=key, change_folders=[*files.change_folders, folder])
-        if len(self._written[name].change_folders) >= MAX_CHANGE_SETS:
-            self.replace(name, self.read(name), files.partition_by, files.file_format)
-        return self.store.scan(TableFiles([folder], changes.schema.jsonValue()))
+        replaced = {f"{partition}={_NULL_PARTITION if value is None else value}" for value in touched}
+        earlier = [part for folder in files.folders for part in self._partitions(folder, partition)]
+        untouched = [part for part in earlier if part.rpartition("/")[2] not in replaced]
+        self._written[name] = replace(files, folders=[*untouched, rewritten])
 
     def reserve(self, name: str) -> str:
         """A new path, published under this name, for something that writes itself, such as a trained model."""
@@ -297,10 +327,15 @@ class Transaction:
     def _files(self, name: str) -> TableFiles:
         return self._written.get(name) or self._base.tables[name]
 
+    def _partitions(self, folder: str, column: str) -> list[str]:
+        if folder.rpartition("/")[2].startswith(f"{column}="):
+            return [folder]
+        return [f"{folder}/{name}" for name in self.store.locate(folder).children() if name.startswith(f"{column}=")]
+
     def _add(self, name: str, folders: Sequence[str]) -> DataFrame:
         files = self._files(name)
-        if files.change_folders:
-            raise ValueError(f"{name} is kept by merges, whose earlier changes would hide appended rows.")
+        if files.buckets:
+            raise ValueError(f"{name} is bucketed, and grows only through accumulate.")
         self._written[name] = replace(files, folders=[*files.folders, *folders])
         return self.store.scan(replace(files, folders=folders))
 

@@ -6,45 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.calendar import Calendar
-from blotter.operators.changes import DELETED
-from blotter.operators.facts import FACT_COLUMNS, place_incidents
-from blotter.operators.incidents import case_files, itemise, surviving_reports
+from blotter.operators.facts import FACT_COLUMNS
+from blotter.operators.incidents import timeline_changes
+from blotter.plans.incremental.cases import merge_cases
 from blotter.plans.incremental.efficiency import CURRENT_EFFICIENCY, refresh_efficiency
-from blotter.plans.warehouse.model import DerivedWarehouse
-from blotter.session import run_together
+from blotter.plans.incremental.timeline import revise_months
+from blotter.plans.warehouse.model import DerivedWarehouse, warn_outside_calendar
 from blotter.sources.feeds import Feeds
-from blotter.sources.scratch import passing_snapshots
 from blotter.sources.store import TableStore, Transaction
 from blotter.streaming.inbox import Inbox
 
 LIVE_FACTS = "live_facts"
 
-# How many copies of each id-less report have been given an id so far.
-_NUMBERED_COPIES = "numbered_copies"
 
-
-def _merge_facts(transaction: Transaction, cases: DataFrame, dimensions: DerivedWarehouse) -> None:
-    """Write the facts of the case files that a batch has updated, and delete those that are facts no longer."""
-    spark = dimensions.feeds.spark
-    with passing_snapshots(spark) as snapshot:
-        placed = place_incidents(surviving_reports(cases), dimensions.areas, dimensions.calendar)
-        updated = snapshot(placed.selectExpr(*FACT_COLUMNS, "generated", "incidents", f"NOT is_fact AS {DELETED}"))
-        numbered = updated.where("generated").selectExpr("crime_id", "incidents AS numbered")
-        earlier = transaction.read(_NUMBERED_COPIES) if _NUMBERED_COPIES in transaction else numbered.limit(0)
-        changes = itemise(updated, earlier).selectExpr(*FACT_COLUMNS, DELETED)
-        merges = {LIVE_FACTS: changes, _NUMBERED_COPIES: numbered}
-        run_together(spark, [partial(transaction.merge, name, rows, ["crime_id"]) for name, rows in merges.items()])
+def _merge_facts(transaction: Transaction, street: DataFrame, dimensions: DerivedWarehouse) -> None:
+    """Write the facts that a batch of street rows adds or corrects, and delete those that are facts no longer."""
+    warn_outside_calendar(street, dimensions.calendar)
+    added, withdrawn = timeline_changes(merge_cases(transaction, "fact_cases", street, dimensions.feeds.forces))
+    revise_months(transaction, LIVE_FACTS, dimensions.facts_among(added).selectExpr(*FACT_COLUMNS), withdrawn)
 
 
 def start_fact_load(inbox: Inbox, store: TableStore, folder: str, calendar: Calendar = Calendar()) -> StreamingQuery:
     """Keep ``live_facts`` equal to the facts of all street rows so far.
 
-    Spark's state holds the surviving report of each id. A later report takes over only if it sorts
-    first, and then replaces or removes the stored fact. Generated ids never change once written.
+    A later report of an id takes over only if it sorts first, and then replaces or removes the stored
+    fact. Generated ids never change once written. Rows outside the calendar are counted in a warning.
     A change to the calendar, or to the geography in ``folder``, does not revisit earlier rows.
     """
-    merge = partial(_merge_facts, dimensions=DerivedWarehouse(Feeds(inbox.spark, folder), calendar))
-    return inbox.start(LIVE_FACTS, case_files(inbox.street()), "update", store, merge)
+    merge = partial(_merge_facts, dimensions=DerivedWarehouse(Feeds(inbox.spark, folder, inbox.forces), calendar))
+    return inbox.start(LIVE_FACTS, inbox.street(), "append", store, merge)
 
 
 def start_police_efficiency(

@@ -1,27 +1,17 @@
 """Arriving feed files as streams, and running a stream into a store exactly once."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.plans.incremental.deliveries import Delivery, Merge, apply_once
-from blotter.sources.feeds import Feeds
+from blotter.sources.feeds import Feeds, read_checked
 from blotter.sources.filesystem import Location
 from blotter.sources.flat_files import CSV_OPTIONS
 from blotter.sources.schemas import DEFAULT_FORCES, schema_of
 from blotter.sources.store import TableStore
 
-# State grows with the number of incident ids, so it is kept on disk and checkpointed as changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class Inbox(Feeds):
     """Feeds whose ``parquet`` or ``csv`` files arrive in one folder per table, such as ``<folder>/city_street/``.
@@ -48,9 +38,11 @@ class Inbox(Feeds):
         self.trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def table(self, name: str) -> DataFrame:
-        """The stream of one table's files, under its declared schema."""
+        """The stream of one table's files, under its declared schema, against which those present are checked."""
         arrivals = Location(self.spark, f"{self.folder}/{name}")
         arrivals.make_folder()
+        if self.file_format == "parquet":
+            read_checked(self.spark, name, [arrivals.path])
         return self.spark.readStream.load(arrivals.path, self.file_format, schema_of(name), **self.options)
 
     def start(self, name: str, results: DataFrame, mode: str, store: TableStore, merge: Merge) -> StreamingQuery:
@@ -69,19 +61,4 @@ class Inbox(Feeds):
                 rows.write.format("noop").mode("append").save()
 
         writer = results.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**self.trigger)
-        with _unless_set(self.spark, STATE_SETTINGS):
-            return writer.option("checkpointLocation", checkpoint.path).start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open while a query starts, which is when it copies them."""
-    chosen = spark.conf.getAll
-    defaults = {key: value for key, value in settings.items() if key not in chosen}
-    for key, value in defaults.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in defaults:
-            spark.conf.unset(key)
+        return writer.option("checkpointLocation", checkpoint.path).start()

@@ -9,29 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.functions.months import month_gap, parse_month
 from blotter.functions.text import fold
 from blotter.operators.incidents import NO_OUTCOME
-from blotter.operators.outcomes import OUTCOME_KEY, final_outcomes
-from blotter.session import run_together
+from blotter.operators.outcomes import OUTCOME_GROUPING, OUTCOME_KEY
+from blotter.plans.incremental.cases import add_batch
+from blotter.plans.incremental.outcomes import merge_outcomes
 from blotter.sources.schemas import OUTCOME
-from blotter.sources.scratch import passing_snapshots
 from blotter.sources.store import TableStore, Transaction
 from blotter.streaming.inbox import Inbox
 
 LIVE_OUTCOMES = "live_outcomes"
 OUTCOME_MATCHES = "outcome_matches"
 
-# The distinct dated reports and outcomes that have arrived so far.
+# The distinct dated reports and outcomes of every batch so far.
 _SIGHTINGS = "match_sightings"
 
 
 def start_latest_outcomes(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Keep ``live_outcomes`` equal to the final outcomes of all rows so far. A batch upserts only its own ids."""
-    return inbox.start(
-        LIVE_OUTCOMES,
-        final_outcomes(inbox.outcomes()),
-        "update",
-        store,
-        lambda transaction, updated: transaction.merge(LIVE_OUTCOMES, updated, OUTCOME_KEY),
-    )
+    return inbox.start(LIVE_OUTCOMES, inbox.outcomes(), "append", store, partial(merge_outcomes, table=LIVE_OUTCOMES))
 
 
 def _sightings(rows: DataFrame) -> DataFrame:
@@ -60,20 +54,10 @@ def _new_matches(sightings: DataFrame, max_months: int) -> DataFrame:
 
 def merge_matches(transaction: Transaction, rows: DataFrame, max_months: int = 12) -> None:
     """Append the matches that newly delivered rows complete, among themselves or with earlier rows."""
-    spark = transaction.store.spark
-    with passing_snapshots(spark) as snapshot:
-        arrived = snapshot(_sightings(rows))
-        touched = arrived.withColumn("is_new", F.lit(True))
-        if _SIGHTINGS in transaction:
-            known = transaction.read_for(_SIGHTINGS, arrived, OUTCOME_KEY).withColumn("is_new", F.lit(False))
-            touched = snapshot(
-                touched.unionByName(known).groupBy(*arrived.columns).agg(F.min("is_new").alias("is_new"))
-            )
-        additions = {
-            _SIGHTINGS: touched.where("is_new").drop("is_new"),
-            OUTCOME_MATCHES: _new_matches(touched, max_months),
-        }
-        run_together(spark, [partial(transaction.append, *addition) for addition in additions.items()])
+    known, arrived = add_batch(transaction, _SIGHTINGS, _sightings(rows), OUTCOME_GROUPING)
+    both = arrived.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    touched = both.groupBy(*arrived.columns).agg(F.min("is_new").alias("is_new"))
+    transaction.accumulate(OUTCOME_MATCHES, _new_matches(touched, max_months), OUTCOME_GROUPING)
 
 
 def start_outcome_match(inbox: Inbox, store: TableStore, max_months: int = 12) -> StreamingQuery:
