@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from blotter.functions.measures import total
 from blotter.operators.categories import CATEGORY_COLUMNS
 from blotter.operators.marts import category_totals
-from blotter.plans.warehouse.model import open_warehouse
+from blotter.plans.models.convergence import NotConverged
+from blotter.plans.warehouse.model import Warehouse
+from blotter.plans.warehouse.reports import report
 from blotter.session import run_together
 from blotter.sources.scratch import snapshot
 
@@ -19,6 +21,9 @@ SHARES = tuple(f"{column}_share" for column in CATEGORY_COLUMNS.values())
 # k-means finds a local optimum, so it is started from several seeds and the best result is kept.
 _SEEDS = (1, 2, 3)
 
+# A start that has not settled after this many passes does not count.
+MAX_PASSES = 300
+
 
 def cluster_areas(areas: DataFrame, clusters: int = 4) -> DataFrame:
     """Add a ``cluster_id`` from 0 to areas with the four category shares. ``areas`` is read several times.
@@ -41,19 +46,23 @@ def cluster_areas(areas: DataFrame, clusters: int = 4) -> DataFrame:
             weightCol="count",
             predictionCol="cluster_id",
             initMode="random",
-            tol=0.0,
-            maxIter=300,
+            tol=1e-12,
+            maxIter=MAX_PASSES,
         )
         for seed in _SEEDS
     ]
     models = run_together(areas.sparkSession, [partial(estimator.fit, points) for estimator in estimators])
-    best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
+    settled = [model for model in models if model.summary.numIter < MAX_PASSES]
+    if not settled:
+        raise NotConverged(f"The clusters were still moving after {MAX_PASSES} passes.")
+    best = min(settled, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
     return best.transform(areas.withColumn("features", array_to_vector(mix))).drop("features")
 
 
-def area_crime_clusters(spark: SparkSession, folder: str, clusters: int = 4) -> DataFrame:
+@report
+def area_crime_clusters(spark: SparkSession, warehouse: Warehouse, clusters: int = 4) -> DataFrame:
     """Group the census areas by the shares of the four crime categories, so that like can be compared with like."""
-    counts = open_warehouse(spark, folder).categorised_facts().groupBy("lsoa_code")
+    counts = warehouse.categorised_facts().groupBy("lsoa_code")
     shares = [f"{column} / facts AS {share}" for column, share in zip(CATEGORY_COLUMNS.values(), SHARES)]
     areas = counts.agg(total("incidents").alias("facts"), *category_totals()).selectExpr("lsoa_code", "facts", *shares)
     return cluster_areas(snapshot(areas), clusters)

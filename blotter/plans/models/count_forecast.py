@@ -1,10 +1,13 @@
 """A learned one-month-ahead forecast of each borough's incidents per category.
 
-A Poisson regression scales each series' level, its mean over the previous twelve months, by the
-season, by how unusual the month's weather is, and by how the last month stood against that level.
+A Poisson regression scales each series' level by the season, by how unusual the month's weather is,
+and by how the last month stood against that level. The level is a mean of the previous twelve months,
+each weighted by how well it agrees with the median of the last three. So it follows a lasting step,
+as when a force joins, but not one bulk delivery. No count is altered or capped.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -18,7 +21,8 @@ from blotter.operators.categories import CRIME_CATEGORIES
 from blotter.operators.facts import with_weather
 from blotter.operators.marts import monthly_category_counts
 from blotter.plans.models.holdout import FIRST_TEST_MONTH, LAST_TEST_MONTH
-from blotter.plans.warehouse.model import open_warehouse
+from blotter.plans.warehouse.model import Warehouse
+from blotter.plans.warehouse.reports import report
 from blotter.sources.scratch import snapshot
 from blotter.sources.store import TableStore
 
@@ -33,42 +37,82 @@ _LEVEL_FLOOR = 0.02
 # The ridge penalty weighs as much as this many incidents.
 _PRIOR_INCIDENTS = 20.0
 
+# Counts vary by about this share through the year. One this many standard deviations from the typical weighs half.
+_SEASONAL_SWING, _AGREEMENT_REACH = 0.15, 4.0
 
-def _believed(count: Column) -> Column:
-    median = F.col("median")
-    return F.when(count > 3 * median + 10, median).otherwise(count)
 
+def _agreement(count: Column, typical: Column) -> Column:
+    """Near 1 for a count that chance and the seasons could have put this far from a typical one, and else near 0."""
+    distance = (F.sqrt(count + 3 / 8) - F.sqrt(typical + 3 / 8)) * 2 / F.sqrt(1 + _SEASONAL_SWING**2 * typical)
+    return 1 / (1 + F.pow(distance / _AGREEMENT_REACH, 8))
 
-def forecast_features(series: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add ``previous``, and the model's ``features``, ``offset`` and ``label``, to ``monthly_category_counts``.
 
-    Features look only at earlier counts, and at weather up to the month itself. For learning, a
-    count far above the past year's median is replaced by it, so that a bulk delivery does not pass for a trend.
+def _with_level(series: DataFrame) -> DataFrame:
+    """Add the ``past_year`` with its ``weights``, the ``level``, and the month's own ``weight`` as an example.
+
+    Agreement is judged on the series, its borough and all boroughs, because a step shows sooner in a total.
     """
+    scales = {
+        "facts": F.col("facts"),
+        "in_borough": F.sum("facts").over(Window.partitionBy("date_key", "borough_name")),
+        "everywhere": F.sum("facts").over(Window.partitionBy("date_key")),
+    }
     through_time = Window.partitionBy("borough_name", "category").orderBy("date_key")
+    this_month = F.struct("month", *scales)
+
+    def median_of_last_three(scale: str) -> Column:
+        counts = F.array_sort(F.collect_list(scale).over(through_time.rowsBetween(-3, -1)))
+        return F.get(counts, F.floor(F.size(counts) / 2).cast("int")).alias(scale)
+
+    def weight(month: Column) -> Column:
+        return math.prod(_agreement(month[scale], F.col("typical")[scale]) for scale in scales)
+
+    return (
+        series.withColumns({"month": month_of("date_key"), **scales})
+        .withColumns(
+            {
+                "previous": F.lag("facts", 1, 0).over(through_time),
+                "past_year": F.collect_list(this_month).over(through_time.rowsBetween(-12, -1)),
+                "typical": F.struct(*map(median_of_last_three, scales)),
+            }
+        )
+        .withColumns({"weights": F.transform("past_year", weight), "weight": weight(this_month)})
+        .withColumn("level", _past_mean(lambda month: month["facts"]))
+    )
+
+
+def _past_mean(value: Callable[[Column], Column]) -> Column:
+    def added_up(terms: Column) -> Column:
+        return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+    terms = F.zip_with("past_year", "weights", lambda month, weight: value(month) * weight)
+    return F.try_divide(added_up(terms), added_up(F.col("weights")))
+
+
+def _season(wave: Callable[[Column], Column], harmonic: int) -> Column:
+    """Where the month stands on a yearly wave, against the months that its level was taken from."""
+    step = 2 * math.pi * harmonic / 12
+    return wave(F.col("month") * step) - _past_mean(lambda month: wave(month["month"] * step))
+
+
+def forecast_features(series: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add ``previous``, and the model's ``features``, ``offset`` and ``weight``, to ``monthly_category_counts``.
+
+    Features look only at earlier counts, and at weather up to the month itself. The weight only keeps
+    a step or a bulk delivery from being learned as a season.
+    """
     same_month = Window.partitionBy("borough_name", "category", "month").orderBy("date_key")
     earlier_years = same_month.rowsBetween(Window.unboundedPreceding, -1)
-    angle = F.col("month") * (2 * math.pi / 12)
     signals = [
         F.lit(1.0),
-        *(wave(angle * harmonic) for harmonic in (1, 2) for wave in (F.sin, F.cos)),
+        *(_season(wave, harmonic) for harmonic in (1, 2) for wave in (F.sin, F.cos)),
         *(F.tanh((F.col(name) - F.avg(name).over(earlier_years)) / scale) for name, scale in _WEATHER_SCALES.items()),
-        F.log((_believed(F.col("previous")) + 1) / (F.col("level") + 1)),
+        F.log((F.col("previous") + 1) / (F.col("level") + 1)) * F.try_element_at("weights", F.lit(-1)),
     ]
     silence = F.array_repeat(F.lit(0.0), len(signals))
     per_category = [F.when(F.col("category") == name, F.col("signals")).otherwise(silence) for name in CRIME_CATEGORIES]
     return (
-        with_weather(series.withColumn("crime_date", F.col("date_key")), weather)
-        .withColumns(
-            {
-                "month": month_of("date_key"),
-                "previous": F.lag("facts", 1, 0).over(through_time),
-                "past_year": F.collect_list("facts").over(through_time.rowsBetween(-12, -1)),
-            }
-        )
-        .withColumn("median", F.expr("get(array_sort(past_year), int(size(past_year) / 2))"))
-        .withColumn("past_total", F.aggregate("past_year", F.lit(0.0), lambda so_far, count: so_far + _believed(count)))
-        .withColumn("level", F.try_divide("past_total", F.size("past_year")))
+        with_weather(_with_level(series).withColumn("crime_date", F.col("date_key")), weather)
         .withColumn("signals", F.array(*(F.coalesce(signal, F.lit(0.0)) for signal in signals)))
         .select(
             "borough_name",
@@ -78,7 +122,7 @@ def forecast_features(series: DataFrame, weather: DataFrame) -> DataFrame:
             "previous",
             array_to_vector(F.concat(*per_category)).alias("features"),
             F.log(F.col("level") + _LEVEL_FLOOR).alias("offset"),
-            _believed(F.col("facts")).cast("double").alias("label"),
+            "weight",
         )
     )
 
@@ -89,10 +133,15 @@ def forecast_counts(series: DataFrame, weather: DataFrame, store: TableStore, fi
     has_history = F.bool_or(trains & (F.col("all_facts") > 0)).over(Window.partitionBy("borough_name", "category"))
     examples = snapshot(forecast_features(series.withColumn("known", has_history).where("known"), weather))
     training, testing = examples.where(trains & F.isnotnull("offset")), examples.where(~trains)
-    incidents = training.agg(total("label")).first()[0]
+    incidents = training.agg(total(F.expr("actual * weight"))).first()[0]
     if incidents:
         regression = GeneralizedLinearRegression(
-            family="poisson", offsetCol="offset", predictionCol="predicted", regParam=_PRIOR_INCIDENTS / incidents
+            family="poisson",
+            labelCol="actual",
+            offsetCol="offset",
+            weightCol="weight",
+            predictionCol="predicted",
+            regParam=_PRIOR_INCIDENTS / incidents,
         )
         with store.transaction() as transaction:
             regression.fit(training).save(transaction.reserve(COUNT_MODEL))
@@ -102,15 +151,15 @@ def forecast_counts(series: DataFrame, weather: DataFrame, store: TableStore, fi
     return predictions.selectExpr("borough_name", "category", "date_key", "actual", "previous", "predicted")
 
 
+@report
 def learned_count_forecast(
     spark: SparkSession,
-    folder: str,
+    warehouse: Warehouse,
     output_dir: str | None = None,
     first_test_month: int = FIRST_TEST_MONTH,
     last_test_month: int = LAST_TEST_MONTH,
 ) -> DataFrame:
     """Forecast each borough's category counts one month ahead through the test months, beside what happened."""
-    warehouse = open_warehouse(spark, folder)
     series = monthly_category_counts(
         warehouse.categorised_facts(), month_range(warehouse.calendar.first, last_test_month)
     )

@@ -1,21 +1,23 @@
 """Where cases end up, treating their successive outcomes as a Markov chain."""
 
-import numpy as np
-import pyarrow as pa
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.measures import total
 from blotter.operators.categories import NO_CONSEQUENCE, PENALTY, WARNING, categorise_labels
 from blotter.operators.outcomes import outcome_spells
+from blotter.plans.models.convergence import NotConverged
 from blotter.plans.warehouse.model import open_warehouse
 from blotter.sources.scratch import passing_snapshots, snapshot
 
 ENDINGS = {NO_CONSEQUENCE: "p_no_consequence", PENALTY: "p_penalty", WARNING: "p_warning"}
 
-# Up to this many labels the chain is solved as one small matrix; with more, by repeated joins.
-MAX_MATRIX_LABELS = 500
+# Each pass doubles the moves followed, so this many cover more moves than any feed can hold.
+MAX_DOUBLINGS = 64
 
-# Moves are followed until the chance that a case is still under way is below this.
+# Moves are followed until the chance that any case is still under way is below this.
 _UNFINISHED = 1e-13
 
 
@@ -30,51 +32,34 @@ def chain_moves(spells: DataFrame, rules: DataFrame) -> DataFrame:
     return categorise_labels(moves, rules).selectExpr("outcome", "next_outcome", "spells", "chance", "category")
 
 
-def _solve_as_matrix(moves: DataFrame) -> DataFrame:
-    """Double the number of moves followed at each step. Nothing is subtracted, so an unreachable ending stays 0."""
-    rows = moves.collect()
-    spells = {row.outcome: row.spells for row in sorted(rows, key=lambda row: row.outcome)}
-    position = {outcome: number for number, outcome in enumerate(spells)}
-    under_way, ended = np.zeros((len(spells), len(spells))), np.zeros((len(spells), len(ENDINGS)))
-    for row in rows:
-        if row.next_outcome is None:
-            ended[position[row.outcome], list(ENDINGS).index(row.category)] = row.chance
-        else:
-            under_way[position[row.outcome], position[row.next_outcome]] = row.chance
-    while under_way.sum() > _UNFINISHED:
-        ended, under_way = ended + under_way @ ended, under_way @ under_way
-    labels = {"outcome": pa.array(spells.keys(), pa.string()), "spells": pa.array(spells.values(), pa.int64())}
-    return moves.sparkSession.createDataFrame(pa.table({**labels, **dict(zip(ENDINGS.values(), ended.T))}))
+def _twice_as_far(routes: DataFrame) -> DataFrame:
+    """Continue each route that is still under way with every route from where it has got to."""
+    onward = routes.selectExpr("outcome AS next_outcome", "struct(next_outcome, ending, chance) AS onward")
+    return (
+        routes.join(onward, "next_outcome", "left")
+        .groupBy("outcome", "spells", "onward.next_outcome", F.coalesce("ending", "onward.ending").alias("ending"))
+        .agg(F.sum(F.expr("chance * coalesce(onward.chance, 1)")).alias("chance"))
+    )
 
 
-def _solve_by_joins(moves: DataFrame) -> DataFrame:
-    """Follow one more move at each step, writing the result so that the plan does not grow."""
-    stops_in = {name: F.isnull("next_outcome") & (F.col("category") == ending) for ending, name in ENDINGS.items()}
-    one_move_more = [
-        F.sum(F.col("chance") * F.coalesce(name, stops.cast("double"))).alias(name) for name, stops in stops_in.items()
-    ]
-    ended = moves.select("outcome", "spells", *(F.lit(0.0).alias(name) for name in stops_in)).limit(0)
-    with passing_snapshots(moves.sparkSession) as passing:
-        unfinished, before = 1.0, None
-        while unfinished > _UNFINISHED:
-            onward = ended.selectExpr("outcome AS next_outcome", *stops_in)
-            ended = passing(moves.join(onward, "next_outcome", "left").groupBy("outcome", "spells").agg(*one_move_more))
-            remainder = f"1 - ({' + '.join(stops_in)})"
-            unfinished, now = ended.selectExpr(f"max({remainder})", f"sum({remainder})").first()
-            # Rounding can keep the remainder of a very slow chain from ever reaching the threshold.
-            if before is not None and now >= before:
-                break
-            before = now
-        return snapshot(ended)
+def ending_chances(moves: DataFrame) -> DataFrame:
+    """For each outcome, its spells and its chances of finally ending in each category.
 
-
-def ending_chances(moves: DataFrame, max_matrix_labels: int = MAX_MATRIX_LABELS) -> DataFrame:
-    """For each outcome, its spells and its chances of finally ending in each category. ``moves`` should be stored."""
-    labels = moves.select("outcome").distinct().count()
-    return _solve_as_matrix(moves) if labels <= max_matrix_labels else _solve_by_joins(moves)
+    The chain is squared until no case is under way, so a slow cycle takes only a few passes more.
+    Nothing is subtracted, so an unreachable ending stays exactly 0.
+    """
+    routes = moves.withColumn("ending", F.expr("IF(next_outcome IS NULL, category, NULL)"))
+    chances = [total("chance", F.col("ending") == ending).alias(name) for ending, name in ENDINGS.items()]
+    with passing_snapshots(moves.sparkSession) as passing:
+        for _ in range(MAX_DOUBLINGS):
+            routes = passing(routes)
+            if routes.agg(total("chance", F.isnull("ending"))).first()[0] <= _UNFINISHED:
+                return snapshot(routes.groupBy("outcome", "spells").agg(*chances))
+            routes = _twice_as_far(routes)
+    raise NotConverged("Some outcomes lead only to one another, so their cases never end.")
 
 
-def outcome_chain_endings(spark: SparkSession, folder: str) -> DataFrame:
+def outcome_chain_endings(spark: SparkSession, folder: str, forces: Sequence[str] | None = None) -> DataFrame:
     """For each interim outcome, the chance that a case finally ends with no consequence, a penalty or a warning."""
-    warehouse = open_warehouse(spark, folder)
-    return ending_chances(snapshot(chain_moves(outcome_spells(warehouse.feeds.outcomes()), warehouse.rules)))
+    warehouse = open_warehouse(spark, folder, forces)
+    return ending_chances(chain_moves(outcome_spells(warehouse.feeds.outcomes()), warehouse.rules))

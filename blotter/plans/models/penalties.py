@@ -13,8 +13,9 @@ from blotter.operators.categories import PENALTY
 from blotter.operators.joins import join_lookup
 from blotter.operators.reshape import literal_rows, row_per, union_all
 from blotter.plans.models.holdout import FIRST_TEST_MONTH
-from blotter.plans.warehouse.model import open_warehouse
-from blotter.sources.scratch import snapshot
+from blotter.plans.warehouse.model import Warehouse
+from blotter.plans.warehouse.reports import report
+from blotter.sources.scratch import passing_snapshots, snapshot
 from blotter.sources.store import TableStore
 
 PENALTY_MODEL = "penalty_model"
@@ -106,19 +107,21 @@ def score_penalties(cases: DataFrame, model: DataFrame) -> DataFrame:
     return scored.drop("value")
 
 
+@report
 def penalty_propensity(
-    spark: SparkSession, folder: str, output_dir: str | None = None, first_test_month: int = FIRST_TEST_MONTH
+    spark: SparkSession, warehouse: Warehouse, output_dir: str | None = None, first_test_month: int = FIRST_TEST_MONTH
 ) -> DataFrame:
-    """Learn from the cases before ``first_test_month``, store the model, and score the later ones with it."""
-    cases = snapshot(
-        open_warehouse(spark, folder)
-        .decided_facts()
-        .where("source_id IS NOT NULL")
-        .withColumns({"type_key": fold("crime_type"), "penalised": F.col("deciding_category") == PENALTY})
-        .withColumn("month", month_of("crime_date").cast("string"))
-        .selectExpr("source_id", "crime_date", "year", "type_key", *_ODDS_FACTORS, "penalised")
-    )
+    """Learn from the cases before ``first_test_month``, and store the model and its scores for the later ones."""
     trains = F.col("crime_date") < first_test_month
-    model = TableStore(spark, output_dir).publish(PENALTY_MODEL, train_penalty_model(cases.where(trains)))
-    scored = score_penalties(cases.where(~trains), model)
-    return scored.selectExpr("source_id", "crime_date", "borough_name", "penalised", "probability")
+    with TableStore(spark, output_dir).transaction() as transaction, passing_snapshots(spark) as passing:
+        cases = passing(
+            warehouse.decided_facts()
+            .where("source_id IS NOT NULL")
+            .withColumns({"type_key": fold("crime_type"), "penalised": F.col("deciding_category") == PENALTY})
+            .withColumn("month", month_of("crime_date").cast("string"))
+            .selectExpr("source_id", "crime_date", "year", "type_key", *_ODDS_FACTORS, "penalised")
+        )
+        model = transaction.replace(PENALTY_MODEL, train_penalty_model(cases.where(trains)))
+        scored = score_penalties(cases.where(~trains), model)
+        columns = "source_id", "crime_date", "borough_name", "penalised", "probability"
+        return transaction.replace("penalty_propensity", scored.selectExpr(*columns))

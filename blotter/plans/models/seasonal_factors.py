@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions.measures import total
 from blotter.operators.marts import BOROUGH_MONTH, MART_KEY
-from blotter.plans.warehouse.model import open_warehouse
-from blotter.sources.scratch import snapshot
+from blotter.plans.models.convergence import NotConverged
+from blotter.plans.warehouse.model import Warehouse
+from blotter.plans.warehouse.reports import report
+from blotter.sources.scratch import passing_snapshots, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -66,24 +68,24 @@ def fit_factors(cells: DataFrame) -> tuple[DataFrame, float]:
     remains is returned too. A regression gets there in a few passes even where proportional
     scaling would need hundreds, so scaling only removes what rounding leaves. ``cells`` should be stored.
     """
-    fit = snapshot(_poisson_fit(cells))
-    gap, passes = _largest_margin_gap(fit), 0
-    while gap > MARGIN_TOLERANCE and passes < MAX_SCALING_PASSES:
-        fit = snapshot(_scale_to_margins(fit))
-        gap, passes = _largest_margin_gap(fit), passes + 1
-    return fit, gap
-
-
-def seasonal_factor_fit(spark: SparkSession, folder: str) -> DataFrame:
+    with passing_snapshots(cells.sparkSession) as passing:
+        fit = _poisson_fit(cells)
+        for _ in range(MAX_SCALING_PASSES + 1):
+            fit = passing(fit)
+            gap = _largest_margin_gap(fit)
+            if gap <= MARGIN_TOLERANCE:
+                return snapshot(fit), gap
+            fit = _scale_to_margins(fit)
+    raise NotConverged(f"The seasonal fit did not converge: a margin is off by {gap:g}.")
+
+
+@report
+def seasonal_factor_fit(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """How busy each borough-month was against what its borough, year and season lead one to expect.
 
-    Whether the fit converged is logged, as a warning if it did not.
+    That the fit converged is logged. If it does not, the job raises ``NotConverged``.
     """
-    warehouse = open_warehouse(spark, folder)
     counts = warehouse.facts().groupBy(*BOROUGH_MONTH).agg(total("incidents").alias("facts"))
     fit, gap = fit_factors(snapshot(warehouse.panel(counts).selectExpr(*MART_KEY, "facts", "population")))
-    if gap <= MARGIN_TOLERANCE:
-        log.info("The seasonal fit converged: no margin is off by more than %g", gap)
-    else:
-        log.warning("The seasonal fit did not converge: a margin is off by %g", gap)
+    log.info("The seasonal fit converged: no margin is off by more than %g", gap)
     return fit.selectExpr(*MART_KEY, "facts", "fitted", "facts / fitted AS excess_ratio")

@@ -13,7 +13,8 @@ from blotter.operators.marts import rates_by_category
 from blotter.operators.reshape import with_groups
 from blotter.operators.weather import MEASURES
 from blotter.plans.models.holdout import FIRST_TEST_MONTH
-from blotter.plans.warehouse.model import open_warehouse
+from blotter.plans.warehouse.model import Warehouse
+from blotter.plans.warehouse.reports import report
 
 # Below this determinant of their correlation matrix, the weather measures count as linearly dependent.
 _MIN_INDEPENDENCE = 1e-12
@@ -40,9 +41,12 @@ def fit_coefficient(cases: DataFrame, first_test_month: int = FIRST_TEST_MONTH)
     )
 
 
-def fit_forecast_coefficient(spark: SparkSession, folder: str, first_test_month: int = FIRST_TEST_MONTH) -> DataFrame:
+@report
+def fit_forecast_coefficient(
+    spark: SparkSession, warehouse: Warehouse, first_test_month: int = FIRST_TEST_MONTH
+) -> DataFrame:
     """Learn the forecast's weather coefficient per category, and test it against the hand-set one on later months."""
-    return fit_coefficient(backtest_cases(open_warehouse(spark, folder).category_panel()), first_test_month)
+    return fit_coefficient(backtest_cases(warehouse.category_panel()), first_test_month)
 
 
 def _comoment(one: str, other: str) -> str:
@@ -89,9 +93,10 @@ def regress_rates(trend: DataFrame) -> DataFrame:
     )
 
 
-def weather_rate_regression(spark: SparkSession, folder: str) -> DataFrame:
+@report
+def weather_rate_regression(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The separate effects of a degree, a millimetre of rain and an hour of sun on each category's rate.
 
     Each borough keeps its own level. The slopes are null where the data does not determine them.
     """
-    return regress_rates(open_warehouse(spark, folder).category_panel())
+    return regress_rates(warehouse.category_panel())
