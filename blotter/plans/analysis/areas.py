@@ -7,10 +7,12 @@ from blotter.functions.measures import total
 from blotter.functions.months import month_gap, month_number
 from blotter.operators.categories import CATEGORY_COLUMNS
 from blotter.operators.marts import category_totals
-from blotter.plans.warehouse.model import open_warehouse
+from blotter.plans.warehouse.model import Warehouse
+from blotter.plans.warehouse.reports import report
 
 
-def area_hotspots(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
+@report
+def area_hotspots(spark: SparkSession, warehouse: Warehouse, places: int = 10) -> DataFrame:
     """The busiest areas of each borough and year, with their share of its facts and their main crime category."""
     borough_year = Window.partitionBy("borough_name", "year")
     most = F.greatest(*CATEGORY_COLUMNS.values())
@@ -18,8 +20,7 @@ def area_hotspots(spark: SparkSession, folder: str, places: int = 10) -> DataFra
         *(F.when(F.col(column) == most, name) for name, column in sorted(CATEGORY_COLUMNS.items()))
     )
     return (
-        open_warehouse(spark, folder)
-        .categorised_facts()
+        warehouse.categorised_facts()
         .groupBy("borough_name", "year", "lsoa_code")
         .agg(total("incidents").alias("facts"), *category_totals())
         .select(
@@ -35,12 +36,12 @@ def area_hotspots(spark: SparkSession, folder: str, places: int = 10) -> DataFra
     )
 
 
-def area_spikes(spark: SparkSession, folder: str, min_facts: int = 5, min_lift: float = 3.0) -> DataFrame:
+@report
+def area_spikes(spark: SparkSession, warehouse: Warehouse, min_facts: int = 5, min_lift: float = 3.0) -> DataFrame:
     """The months in which an area had at least ``min_facts`` facts and ``min_lift`` times its mean of the year before.
 
     The calendar's first year has no year before it and is not judged.
     """
-    warehouse = open_warehouse(spark, folder)
     year_before = Window.partitionBy("lsoa_code").orderBy(month_number("crime_date")).rangeBetween(-12, -1)
     yearly_pace = 12 * F.col("facts")
     return (

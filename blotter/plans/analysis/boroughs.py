@@ -12,15 +12,16 @@ from blotter.operators.dictionaries import LABEL_KINDS
 from blotter.operators.marts import OUTCOME_COUNTS, monthly_category_counts, outcome_totals, rates_by_category
 from blotter.operators.reshape import row_per
 from blotter.operators.weather import MEASURES
-from blotter.plans.warehouse.model import open_warehouse
+from blotter.plans.warehouse.model import Warehouse
+from blotter.plans.warehouse.reports import report
 
 
-def borough_league_table(spark: SparkSession, folder: str) -> DataFrame:
+@report
+def borough_league_table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Rank the boroughs each year by the share of facts that end in a warning or penalty, and show who moved."""
     year_before = Window.partitionBy("borough_name").orderBy("year").rangeBetween(-1, -1)
     return (
-        open_warehouse(spark, folder)
-        .decided_facts()
+        warehouse.decided_facts()
         .groupBy("borough_name", "year")
         .agg(*outcome_totals())
         .selectExpr("borough_name", "year", "facts", "warnings + penalties AS successes")
@@ -30,15 +31,15 @@ def borough_league_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def mix_adjusted_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+@report
+def mix_adjusted_efficiency(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each borough's yearly warnings and penalties against those that its mix of crime types leads one to expect.
 
     A type's norm is its share of such successes over all boroughs in the year; an index above 1 beats the norm.
     """
     of_type = Window.partitionBy("year", "type_key")
     return (
-        open_warehouse(spark, folder)
-        .decided_facts()
+        warehouse.decided_facts()
         .groupBy("borough_name", "year", fold("crime_type").alias("type_key"))
         .agg(*outcome_totals())
         .withColumn("successes", F.expr("warnings + penalties"))
@@ -53,13 +54,13 @@ def mix_adjusted_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def season_cube(spark: SparkSession, folder: str) -> DataFrame:
+@report
+def season_cube(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Facts, distinct areas and outcome ratios by borough, year, season and category, with all subtotals as nulls.
 
     Facts are counted per area before the subtotals multiply them. An area lies in one borough, so
     the boroughs' distinct areas add up, and the total over boroughs is made last, from the smallest rows.
     """
-    warehouse = open_warehouse(spark, folder)
     slices = ("year", "season", "category")
     area = ("lsoa_code", "borough_name")
     subtotals = [[*area, *kept] for size in range(len(slices) + 1) for kept in combinations(slices, size)]
@@ -86,12 +87,12 @@ def season_cube(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def trailing_year_change(spark: SparkSession, folder: str) -> DataFrame:
+@report
+def trailing_year_change(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each borough's twelve-month total per category against the twelve months before, which cancels the seasons.
 
     The series run from the calendar's twelfth month to the latest month with any fact.
     """
-    warehouse = open_warehouse(spark, folder)
     through_time = Window.partitionBy("category", "borough_name").orderBy("date_key")
     has_full_year = month_gap(F.lit(warehouse.calendar.first), "date_key") >= 11
     latest_month = F.max(F.when(F.col("all_facts") > 0, F.col("date_key"))).over(Window.partitionBy("category"))
@@ -106,14 +107,15 @@ def trailing_year_change(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def weather_correlation(spark: SparkSession, folder: str) -> DataFrame:
+@report
+def weather_correlation(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """How closely each category's rate follows each weather measure in each borough; null if either never varies."""
     readings = row_per({"measure": measure, "reading": F.col(measure)} for measure in MEASURES)
     both_vary = F.expr("min(rate) < max(rate) AND min(reading) < max(reading)")
     # corr itself would fail the job with a division by zero on a constant series.
     pearson = F.try_divide(F.covar_pop("rate", "reading"), F.stddev_pop("rate") * F.stddev_pop("reading"))
     return (
-        rates_by_category(open_warehouse(spark, folder).category_panel())
+        rates_by_category(warehouse.category_panel())
         .select("borough_name", "category", "rate", readings)
         .withColumn("rate", F.when(F.isnotnull("reading"), F.col("rate")))
         .groupBy("borough_name", "category", "measure")

@@ -1,5 +1,7 @@
 """How cases end, and how long they take."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,15 +10,16 @@ from blotter.functions.text import fold
 from blotter.operators.categories import with_categories
 from blotter.operators.dictionaries import CRIME_TYPE
 from blotter.operators.reshape import fill_months, row_per
-from blotter.plans.warehouse.model import open_warehouse
+from blotter.plans.warehouse.model import Warehouse, open_warehouse
+from blotter.plans.warehouse.reports import report
 
 # An estimated percentile is off by at most one part in this many of the group's rows.
 _PERCENTILE_ACCURACY = 1000
 
 
-def outcome_category_flow(spark: SparkSession, folder: str) -> DataFrame:
+def outcome_category_flow(spark: SparkSession, folder: str, forces: Sequence[str] | None = None) -> DataFrame:
     """Where the incidents of each first outcome category finally end, per force and crime category."""
-    warehouse = open_warehouse(spark, folder)
+    warehouse = open_warehouse(spark, folder, forces)
     start = ("force_name", "crime_category", "first_category")
     return (
         warehouse.timeline.where("crime_type IS NOT NULL")
@@ -33,13 +36,13 @@ def _percentile(percent: int) -> Column:
     return F.min(F.expr(f"IF(timed > 0 AND 100 * timed_so_far >= {percent} * all_timed, gap, NULL)"))
 
 
-def time_to_outcome(spark: SparkSession, folder: str) -> DataFrame:
+@report
+def time_to_outcome(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The mean, median and 90th percentile of the months until the final outcome, per borough and category.
 
     Facts without a dated outcome, or with one dated before them, are counted apart. The percentiles
     are exact, and read from a histogram of the gaps, so no incidents are sorted.
     """
-    warehouse = open_warehouse(spark, folder)
     group = Window.partitionBy("borough_name", "category")
     gap = F.col("gap")
     return (
@@ -63,13 +66,13 @@ def time_to_outcome(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_outcome_delays(spark: SparkSession, folder: str) -> DataFrame:
+def approx_outcome_delays(spark: SparkSession, folder: str, forces: Sequence[str] | None = None) -> DataFrame:
     """Estimate the 50th, 90th and 99th percentile of the months until the final outcome, per force and crime type."""
     percents = (50, 90, 99)
     estimates = F.percentile_approx("months_between", [percent / 100 for percent in percents], _PERCENTILE_ACCURACY)
     # Only incidents with an id of their own have an outcome, so each row here is one incident.
     return (
-        open_warehouse(spark, folder)
+        open_warehouse(spark, folder, forces)
         .timeline.where("crime_type IS NOT NULL AND months_between >= 0")
         .groupBy("force_name", fold("crime_type").alias("crime_type"))
         .agg(
@@ -79,13 +82,13 @@ def approx_outcome_delays(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def open_case_backlog(spark: SparkSession, folder: str) -> DataFrame:
+@report
+def open_case_backlog(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """How many cases each borough opened, closed and still had open in every month of the calendar.
 
     A case is a fact with a delivered id. It closes in the month of its final outcome, but not before
     it opened. Each case gives just two events, and the backlog is their running sum.
     """
-    warehouse = open_warehouse(spark, folder)
     closing_month = F.when(F.isnotnull("outcome_date"), F.greatest("outcome_date", "crime_date"))
     events = row_per([{"date_key": F.col("crime_date"), "opens": True}, {"date_key": closing_month, "opens": False}])
     changes = (

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from blotter.plans.analysis import areas, boroughs, cases
+from blotter.plans.analysis import areas, boroughs, budgets, cases
 from blotter.plans.forecast import backtests, next_month
 from blotter.plans.incremental import efficiency, outcomes, timeline
 from blotter.plans.marts import dashboard, drilldown, panels, seasons
@@ -18,13 +18,14 @@ from blotter.plans.models import (
 )
 from blotter.plans.quality import estimates, fanout, feeds, losses
 from blotter.plans.staging import cleaning, imports
-from blotter.plans.warehouse import dimensions, force_load, full_load, incidents, labels
+from blotter.plans.warehouse import advance, dimensions, force_load, full_load, further_deliveries, incidents, labels
 
 Job = Callable[..., DataFrame]
 
 JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
     "staging": (
         imports.stage_feeds,
+        imports.import_sender_files,
         imports.stage_street_csv,
         cleaning.clean_incidents,
         cleaning.clean_outcomes,
@@ -37,6 +38,8 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         full_load.resume_warehouse_load,
         force_load.load_first_force,
         force_load.append_second_force,
+        further_deliveries.load_delivery,
+        advance.advance_calendar,
         dimensions.dim_borough,
         dimensions.dim_geography,
         dimensions.dim_date,
@@ -52,6 +55,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
     ),
     "marts": (
         dashboard.dashboard_export,
+        dashboard.republish_dashboard,
         panels.police_efficiency,
         panels.weather_trend,
         panels.weather_trend_long,
@@ -85,6 +89,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         fanout.join_row_balance,
         fanout.incident_lookup,
         losses.out_of_area_incidents,
+        losses.out_of_calendar_incidents,
         losses.reconcile_counts,
         losses.foreign_key_audit,
         losses.panel_completeness,
@@ -100,6 +105,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
     "analysis": (
         boroughs.borough_league_table,
         boroughs.mix_adjusted_efficiency,
+        budgets.budget_efficiency,
         boroughs.season_cube,
         boroughs.trailing_year_change,
         boroughs.weather_correlation,

@@ -17,14 +17,16 @@ from blotter.operators.forecast import (
     pair_months,
     with_forecast,
 )
-from blotter.operators.marts import EFFICIENCY_HEADERS, TREND_HEADERS, efficiency_mart, trend_mart
+from blotter.operators.marts import EFFICIENCY_HEADERS, MART_KEY, TREND_HEADERS, efficiency_mart, trend_mart
 from blotter.operators.reshape import row_per, union_all
 from blotter.plans.forecast.next_month import COUNT_CHANGE_FORECAST, RATE_FORECAST, publish_range_view
 from blotter.plans.marts.panels import POLICE_EFFICIENCY, WEATHER_TREND, publish_trend_view
 from blotter.plans.marts.seasons import publish_seasonal_views
-from blotter.plans.warehouse.full_load import load_warehouse
-from blotter.plans.warehouse.model import DerivedWarehouse, stored_warehouse
+from blotter.plans.warehouse.full_load import LoadStopped, load_warehouse
+from blotter.plans.warehouse.model import DerivedWarehouse, Warehouse, stored_warehouse
+from blotter.plans.warehouse.reports import report
 from blotter.session import run_together
+from blotter.sources.editions import export_path, new_edition, read_export, write_export
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
 from blotter.sources.store import WRITE_OPTIONS, TableStore
@@ -32,6 +34,8 @@ from blotter.sources.store import WRITE_OPTIONS, TableStore
 # The counts, rates and weather of every borough-month, from which the exports and views are drawn.
 BOROUGH_MONTHS = "borough_months"
 
+EXPORTS = (POLICE_EFFICIENCY, WEATHER_TREND, RATE_FORECAST, COUNT_CHANGE_FORECAST)
+
 
 def publish_dashboard_views(store: TableStore) -> None:
     """Publish the six dashboard views over a store's exports. Views last as long as the session."""
@@ -56,6 +60,75 @@ def _column_counts(name: str, export: DataFrame) -> DataFrame:
     )
 
 
+def _check_format(file_format: str) -> None:
+    if file_format not in WRITE_OPTIONS:
+        raise ValueError(f"file_format must be one of {', '.join(WRITE_OPTIONS)}.")
+
+
+def _publish_edition(
+    warehouse: Warehouse,
+    store: TableStore,
+    months: tuple[int, int],
+    coefficient: float,
+    file_format: str,
+    stop_after: str | None = None,
+) -> None:
+    """Publish the four exports in the store, for the views, and at their fixed addresses, for the dashboards."""
+    with new_edition(store.spark, store.folder) as edition, store.transaction() as transaction:
+        panel = transaction.replace(BOROUGH_MONTHS, warehouse.full_panel())
+        forecast = with_forecast(pair_months(panel, *months), coefficient)
+        tables = {
+            POLICE_EFFICIENCY: efficiency_mart(panel).withColumnsRenamed(EFFICIENCY_HEADERS),
+            WEATHER_TREND: trend_mart(panel).withColumnsRenamed(TREND_HEADERS),
+            RATE_FORECAST: forecast_rates(forecast),
+            COUNT_CHANGE_FORECAST: count_changes(forecast),
+        }
+
+        def export(name: str) -> None:
+            stored = transaction.replace(f"export_{name}", tables[name], file_format=file_format)
+            write_export(edition, name, stored, file_format)
+
+        wanted = EXPORTS[: EXPORTS.index(stop_after) + 1] if stop_after else EXPORTS
+        run_together(store.spark, [partial(export, name) for name in wanted])
+        if stop_after:
+            raise LoadStopped(f"Stopped after {stop_after} in {store.folder}.")
+    publish_dashboard_views(store)
+
+
+def published_values(spark: SparkSession, folder: str, base_month: int) -> DataFrame:
+    """Every figure that a dashboard now finds at the fixed addresses, by export, borough, month and header."""
+    keys = {EFFICIENCY_HEADERS[column]: column for column in MART_KEY}
+
+    def figures(name: str) -> DataFrame:
+        export = read_export(spark, export_path(folder, name)).withColumnsRenamed(keys)
+        month = F.expr("year * 100 + month") if "month" in export.columns else F.lit(base_month)
+        cells = row_per({"header": header, "value": F.col(header)} for header in export.drop(*MART_KEY).columns)
+        return export.select(F.lit(name).alias("export_name"), "borough_name", month.alias("date_key"), cells)
+
+    return union_all(map(figures, EXPORTS))
+
+
+@report
+def republish_dashboard(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    output_dir: str | None = None,
+    base_month: int = BASE_MONTH,
+    target_month: int = TARGET_MONTH,
+    coefficient: float = WEATHER_COEFFICIENT,
+    file_format: str = "parquet",
+    stop_after: str | None = None,
+) -> DataFrame:
+    """Publish a new edition of the four exports at ``<output_dir>/exports/<name>``, and list its figures.
+
+    No warehouse is built. A run that fails, or is told to ``stop_after`` an export, leaves the previous edition.
+    """
+    _check_format(file_format)
+    store = TableStore(spark, output_dir)
+    _publish_edition(warehouse, store, (base_month, target_month), coefficient, file_format, stop_after)
+    return published_values(spark, store.folder, base_month)
+
+
 def dashboard_export(
     spark: SparkSession,
     folder: str,
@@ -70,27 +143,15 @@ def dashboard_export(
 ) -> DataFrame:
     """Build the warehouse, the marts and the forecast, and export the four dashboard tables with readable headers.
 
-    The exports are published as ``export_<table>``, in ``parquet`` or ``csv``, along with six views:
+    The exports lie at ``<output_dir>/exports/<name>``, in ``parquet`` or ``csv``. Six views are published too:
     the long trend, the four seasonal variations and the forecast's range. If ``folder`` already is a
     warehouse it is used as it stands. The result counts the rows and nulls of each exported column.
     """
-    if file_format not in WRITE_OPTIONS:
-        raise ValueError(f"file_format must be one of {', '.join(WRITE_OPTIONS)}.")
+    _check_format(file_format)
     store = TableStore(spark, output_dir)
     warehouse = stored_warehouse(TableStore(spark, folder))
     if warehouse is None:
         load_warehouse(DerivedWarehouse(Feeds(spark, folder, forces), Calendar(start, as_of)), store)
         warehouse = stored_warehouse(store)
-    with store.transaction() as transaction:
-        panel = transaction.replace(BOROUGH_MONTHS, warehouse.full_panel())
-        forecast = with_forecast(pair_months(panel, base_month, target_month), coefficient)
-        tables = {
-            POLICE_EFFICIENCY: efficiency_mart(panel).withColumnsRenamed(EFFICIENCY_HEADERS),
-            WEATHER_TREND: trend_mart(panel).withColumnsRenamed(TREND_HEADERS),
-            RATE_FORECAST: forecast_rates(forecast),
-            COUNT_CHANGE_FORECAST: count_changes(forecast),
-        }
-        export = partial(transaction.replace, file_format=file_format)
-        exports = run_together(spark, [partial(export, f"export_{name}", table) for name, table in tables.items()])
-    publish_dashboard_views(store)
-    return union_all(_column_counts(name, rows) for name, rows in zip(tables, exports))
+    _publish_edition(warehouse, store, (base_month, target_month), coefficient, file_format)
+    return union_all(_column_counts(name, store.read(f"export_{name}")) for name in EXPORTS)

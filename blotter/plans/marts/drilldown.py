@@ -9,15 +9,16 @@ from blotter.operators.dictionaries import CRIME_TYPE
 from blotter.operators.facts import with_population, with_weather
 from blotter.operators.joins import join_lookup
 from blotter.operators.weather import MEASURES
-from blotter.plans.warehouse.model import open_warehouse
-from blotter.sources.scratch import snapshot
+from blotter.plans.warehouse.model import Warehouse
+from blotter.plans.warehouse.reports import report
+from blotter.sources.scratch import Keep, passing_snapshots
+from blotter.sources.store import TableStore
 
 
-def incident_detail(spark: SparkSession, folder: str) -> DataFrame:
+def detail_rows(warehouse: Warehouse, snapshot: Keep) -> DataFrame:
     """One wide row per incident behind the efficiency mart, with its labels, categories, place and weather."""
-    warehouse = open_warehouse(spark, folder)
     return (
-        warehouse.labelled_facts()
+        warehouse.labelled_facts(snapshot)
         .transform(with_population, warehouse.population)
         .transform(with_weather, warehouse.weather)
         .where("has_population AND has_weather")
@@ -41,19 +42,28 @@ def incident_detail(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def incident_group_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Every fact beside the totals of its borough-month, and of its category and its area in that month.
+@report
+def incident_detail(spark: SparkSession, warehouse: Warehouse, output_dir: str | None = None) -> DataFrame:
+    """Store one wide row per incident behind the efficiency mart, for drilling down from a dashboard figure."""
+    with passing_snapshots(spark) as snapshot:
+        return TableStore(spark, output_dir).publish("incident_detail", detail_rows(warehouse, snapshot))
+
+
+@report
+def incident_group_totals(spark: SparkSession, warehouse: Warehouse, output_dir: str | None = None) -> DataFrame:
+    """Store every fact beside the totals of its borough-month, and of its category and its area in that month.
 
     A window over the facts would put a busy borough-month into one task. So the facts are counted
     per area, month and category, the windows run over those cells, and the cells are joined back.
     """
-    warehouse = open_warehouse(spark, folder)
     cell = ["borough_id", "crime_date", "lsoa_code", "category"]
-    facts = snapshot(warehouse.facts([CRIME_TYPE], itemised=True).select("source_id", *cell))
     month = cell[:2]
     within = {"month_total": month, "category_total": [*month, "category"], "area_total": [*month, "lsoa_code"]}
     totals = {name: F.sum("count").over(Window.partitionBy(*keys)) for name, keys in within.items()}
-    cells = snapshot(facts.groupBy(*cell).count().withColumns(totals).drop("count"))
-    return join_lookup(facts, cells, cell).selectExpr(
-        "source_id", *cell, *totals, "category_total / month_total AS category_share"
-    )
+    with passing_snapshots(spark) as snapshot:
+        facts = snapshot(warehouse.facts([CRIME_TYPE], itemised=True).select("source_id", *cell))
+        cells = snapshot(facts.groupBy(*cell).count().withColumns(totals).drop("count"))
+        rows = join_lookup(facts, cells, cell).selectExpr(
+            "source_id", *cell, *totals, "category_total / month_total AS category_share"
+        )
+        return TableStore(spark, output_dir).publish("incident_group_totals", rows)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.marts import efficiency_mart, trend_long, trend_mart
-from blotter.plans.warehouse.model import Warehouse, open_warehouse
+from blotter.plans.warehouse.model import Warehouse
+from blotter.plans.warehouse.reports import report
 from blotter.session import run_together
 from blotter.sources.store import TableStore
 from blotter.sources.views import publish_view
@@ -23,19 +24,19 @@ def _publish_mart(warehouse: Warehouse, name: str, mart: DataFrame, output_dir:
     return stored
 
 
-def police_efficiency(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+@report
+def police_efficiency(spark: SparkSession, warehouse: Warehouse, output_dir: str | None = None) -> DataFrame:
     """Store the main dashboard table: warning ratio, penalty ratio, crime rate and weather per borough and month.
 
     An incident counts by its first outcome, or by its final one if the first had no consequence.
     Incidents without any outcome count in the denominators.
     """
-    warehouse = open_warehouse(spark, folder)
     return _publish_mart(warehouse, POLICE_EFFICIENCY, efficiency_mart(warehouse.outcome_panel()), output_dir)
 
 
-def weather_trend(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+@report
+def weather_trend(spark: SparkSession, warehouse: Warehouse, output_dir: str | None = None) -> DataFrame:
     """Store the rate per 1,000 residents of each crime category, and the weather, per borough and month."""
-    warehouse = open_warehouse(spark, folder)
     return _publish_mart(warehouse, WEATHER_TREND, trend_mart(warehouse.category_panel()), output_dir)
 
 
@@ -44,6 +45,7 @@ def publish_trend_view(trend: DataFrame) -> DataFrame:
     return publish_view("weather_trend_long", trend_long(trend))
 
 
-def weather_trend_long(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+@report
+def weather_trend_long(spark: SparkSession, warehouse: Warehouse, output_dir: str | None = None) -> DataFrame:
     """Store the trend mart and publish a view of it with one row per category, for dashboards to aggregate."""
-    return publish_trend_view(weather_trend(spark, folder, output_dir))
+    return publish_trend_view(weather_trend(spark, warehouse, output_dir))

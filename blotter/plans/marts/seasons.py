@@ -11,13 +11,15 @@ from blotter.operators.categories import CATEGORY_COLUMNS
 from blotter.operators.marts import MART_KEY, rates_by_category
 from blotter.operators.seasonality import FIXED_BASELINES, changes_from_baselines, cyclic_changes, typical_year
 from blotter.plans.marts.panels import weather_trend
-from blotter.plans.warehouse.model import open_warehouse
+from blotter.plans.warehouse.model import Warehouse
+from blotter.plans.warehouse.reports import report
 from blotter.sources.views import publish_view
 
 
-def seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
+@report
+def seasonal_profile(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The typical year: mean crime rates and weather for each month of the year, over all boroughs and years."""
-    return typical_year(open_warehouse(spark, folder).category_panel())
+    return typical_year(warehouse.category_panel())
 
 
 def publish_seasonal_views(trend: DataFrame) -> DataFrame:
@@ -28,16 +30,18 @@ def publish_seasonal_views(trend: DataFrame) -> DataFrame:
     return changes
 
 
-def seasonal_variation(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+@report
+def seasonal_variation(spark: SparkSession, warehouse: Warehouse, output_dir: str | None = None) -> DataFrame:
     """How each category and the weather change from month to month of the typical year; January follows December.
 
     Stores the trend mart and publishes one view per category over it.
     """
-    return publish_seasonal_views(weather_trend(spark, folder, output_dir))
+    return publish_seasonal_views(weather_trend(spark, warehouse, output_dir))
 
 
+@report
 def seasonal_variation_fixed_base(
-    spark: SparkSession, folder: str, baselines: Mapping[str, float] = FIXED_BASELINES
+    spark: SparkSession, warehouse: Warehouse, baselines: Mapping[str, float] = FIXED_BASELINES
 ) -> DataFrame:
     """Month-to-month change in the typical year, against fixed values where the month before is missing or zero.
 
@@ -46,14 +50,15 @@ def seasonal_variation_fixed_base(
     unknown = baselines.keys() - FIXED_BASELINES.keys()
     if unknown:
         raise ValueError(f"Unknown baselines {sorted(unknown)}; choose from {', '.join(FIXED_BASELINES)}.")
-    return changes_from_baselines(seasonal_profile(spark, folder), {**FIXED_BASELINES, **baselines})
+    return changes_from_baselines(seasonal_profile(spark, warehouse), {**FIXED_BASELINES, **baselines})
 
 
-def borough_month_change(spark: SparkSession, folder: str) -> DataFrame:
+@report
+def borough_month_change(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each borough's category rate against its previous recorded month, and against the norm for that time of year."""
     through_time = Window.partitionBy("borough_name", "category").orderBy("crime_date")
     previous_rate = F.lag("rate", 1, 0.0).over(through_time)
-    return rates_by_category(open_warehouse(spark, folder).category_panel()).select(
+    return rates_by_category(warehouse.category_panel()).select(
         *MART_KEY,
         "category",
         "rate",

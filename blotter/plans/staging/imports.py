@@ -1,6 +1,6 @@
 """From delivered CSV to typed staging tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +15,14 @@ from blotter.session import run_together
 from blotter.sources.feeds import Feeds
 from blotter.sources.filesystem import Location
 from blotter.sources.flat_files import read_csv
-from blotter.sources.schemas import DEFAULT_FORCES, schema_of, warehouse_inputs
+from blotter.sources.schemas import DEFAULT_FORCES, SchemaError, warehouse_inputs
+from blotter.sources.sender_files import SENDER_HEADERS, Headers, SenderFiles
 from blotter.sources.store import TableStore
 
+REJECTED_FILES = "rejected_files"
+
+_OPTIONAL = ("label_rules", "borough_budget")
+
 
 def _import_statistics(field: StructField) -> dict[str, Column]:
     is_text = isinstance(field.dataType, StringType)
@@ -28,6 +33,25 @@ def _import_statistics(field: StructField) -> dict[str, Column]:
     }
 
 
+def _delivered(
+    spark: SparkSession, folder: str, forces: Sequence[str], headers: Headers, multi_line: bool
+) -> list[SenderFiles]:
+    """The files of the warehouse's inputs, and of the rules and budgets if they were delivered too."""
+    names = warehouse_inputs(forces) + [name for name in _OPTIONAL if Location(spark, _csv(folder, name)).exists()]
+    return run_together(
+        spark, [partial(SenderFiles, spark, _csv(folder, name), name, headers, multi_line) for name in names]
+    )
+
+
+def _csv(folder: str, table: str) -> str:
+    return f"{str(folder).rstrip('/')}/{table}.csv"
+
+
+def _stage(spark: SparkSession, output_dir: str | None, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    with TableStore(spark, output_dir).transaction() as transaction:
+        return dict(zip(tables, run_together(spark, [partial(transaction.replace, *item) for item in tables.items()])))
+
+
 def stage_feeds(
     spark: SparkSession,
     folder: str,
@@ -35,26 +59,56 @@ def stage_feeds(
     forces: Sequence[str] = DEFAULT_FORCES,
     crlf: bool = False,
     multi_line: bool = True,
+    headers: Headers | None = None,
 ) -> DataFrame:
     """Import the delivered ``<table>.csv`` files into typed staging tables, and count what arrived.
 
-    ``label_rules.csv`` is imported too if it is there. A wrong header or a record that does not
+    The rules and budgets are imported too if they are there. A wrong header or a record that does not
     fit its schema fails the whole import. ``output_dir`` can then be the ``folder`` of any other
     job. The result gives each stored column's rows, nulls and characters, to compare with the sender's.
 
-    ``crlf`` is for files with Windows line ends. Without ``multi_line``, values cannot hold line
-    breaks, but a large file is read by many tasks.
+    With ``headers``, a mapping from the senders' headers to columns for each table or kind of feed,
+    columns may come in any order and others are skipped. ``crlf`` is for files with Windows line ends.
+    Without ``multi_line``, values cannot hold line breaks, but a large file is read by many tasks.
     """
-    delivered = Location(spark, folder)
-    names = warehouse_inputs(forces) + (["label_rules"] if (delivered / "label_rules.csv").exists() else [])
-    with TableStore(spark, output_dir).transaction() as transaction:
+    tables = {}
+    for files in _delivered(spark, folder, forces, headers or {}, multi_line):
+        if headers is None:
+            tables[files.table] = read_csv(spark, _csv(folder, files.table), files.schema, crlf, multi_line)
+        elif faults := files.missing_columns():
+            raise SchemaError("; ".join(f"{file} lacks {', '.join(columns)}" for file, columns in faults.items()))
+        else:
+            tables[files.table] = files.accepted()
+    return profile_columns(_stage(spark, output_dir, tables), _import_statistics)
 
-        def stage(name: str) -> DataFrame:
-            rows = read_csv(spark, (delivered / f"{name}.csv").path, schema_of(name), crlf, multi_line)
-            return transaction.replace(name, rows)
 
-        staged = run_together(spark, [partial(stage, name) for name in names])
-    return profile_columns(dict(zip(names, staged)), _import_statistics)
+def import_sender_files(
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    forces: Sequence[str] = DEFAULT_FORCES,
+    multi_line: bool = True,
+    headers: Headers = SENDER_HEADERS,
+) -> DataFrame:
+    """Import the files in each ``<table>.csv`` by their own headers, setting aside those that lack a column.
+
+    ``headers`` maps the senders' headers to columns. Case, order, line ends and further columns may
+    differ from file to file. A rejected file is listed in ``rejected_files`` with what it lacks. The result
+    is that of ``stage_feeds``, with each column's distinct values and the records rejected for want of it.
+    """
+    delivered = _delivered(spark, folder, forces, headers, multi_line)
+    tables = {files.table: files.accepted() for files in delivered}
+    staged = _stage(spark, output_dir, tables | {REJECTED_FILES: union_all(files.rejected() for files in delivered)})
+    lost = (
+        staged.pop(REJECTED_FILES)
+        .withColumn("column_name", F.explode("missing_columns"))
+        .groupBy("table_name", "column_name")
+        .agg(F.sum("records").alias("rejected_rows"))
+    )
+    counts = profile_columns(
+        staged, lambda field: _import_statistics(field) | {"distinct_values": F.count_distinct(field.name)}
+    )
+    return counts.join(lost, ["table_name", "column_name"], "left").fillna(0, "rejected_rows")
 
 
 def stage_street_csv(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
