@@ -1,7 +1,7 @@
 """Raw tables for tests. Every id, place, label and damaged value here is made up for the tests."""
 
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -30,11 +30,17 @@ def write_table(path: Path, name: str, rows: Sequence[tuple]) -> None:
 
 def write_tables(folder: Path, tables: Tables) -> str:
     """Write a full set of raw tables; those not given are empty."""
-    for name in {*warehouse_inputs(), "label_rules", "street_lines", *tables}:
+    for name in {*warehouse_inputs(), "label_rules", "borough_budget", "street_lines", *tables}:
         write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
+def rewrite_table(folder: str, name: str, change: Callable[[pa.Table], pa.Table]) -> None:
+    """Alter a raw table in ways that its declared schema does not allow."""
+    path = f"{folder}/{name}.parquet"
+    pq.write_table(change(pq.read_table(path)), path)
+
+
 def report(crime_id, month="2016-06", area="N1", crime_type="Burglary", outcome=None, delivered=DELIVERED) -> tuple:
     """A street row."""
     return crime_id, month, area, crime_type, outcome, None, delivered
@@ -111,6 +117,19 @@ _POPULATIONS = [
     ("All boroughs", 9, 9, 9, 9, 9),
     (None, None, 3, None, None, None),
 ]
+_BUDGETS = [
+    *[(" Alder Vale ", 2015, 4_000_000)] * 2,
+    ("ALDER VALE", 2015, 0),
+    ("Alder Vale", 2016, 5_000_000),
+    ("Alder Vale", 2016, 5_500_000),
+    *((name, year, 2_000_000) for name in ("bryn", "çatal mere", "Minus") for year in (2013, 2015, 2016)),
+    ("Vast", 2016, 2**63 - 1),
+    ("Vast", 2015, -1),
+    ("Vast", 2014, None),
+    ("Vast", None, 1),
+    ("All boroughs", 2016, 9),
+    (None, 2016, 9),
+]
 _TYPES = [ASB, ASB, "ANTI-SOCIAL BEHAVIOUR  ", f" {ASB}", "Burglary", "burglary ", "Burglary\t", "Assault", "ASSAULT"]
 _TYPES += ["Fraud", "Fraud", "Émeute", "émeute", "None", "", "ｚ", "🙂", None]
 _OUTCOMES = [
@@ -228,6 +247,7 @@ def messy_tables(seed: int = 1, rows: int = 1500) -> Tables:
         "area_lookup": _AREAS,
         "borough_pop": _POPULATIONS,
         "label_rules": _RULES,
+        "borough_budget": _BUDGETS,
         "weather_temp": weather(-5, 25),
         "weather_rain": weather(0, 150),
         "weather_sun": weather(10, 250),

@@ -1,5 +1,7 @@
 """Running SQL on DuckDB, and comparing results as unordered bags of rows."""
 
+import contextlib
+import io
 import math
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -34,6 +36,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Sorted by the exact columns first, so that rounding cannot pair up the wrong rows."""
 

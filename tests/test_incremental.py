@@ -1,12 +1,13 @@
 """Merging deliveries: corrections, replays and failures."""
 
+import os
 from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
 
-from blotter.plans.incremental.deliveries import Delivery, apply_once
+from blotter.plans.incremental.deliveries import Delivery, apply_once, pending_deliveries, receipts_name
 from blotter.plans.incremental.efficiency import (
     CURRENT_EFFICIENCY,
     RESTATEMENTS,
@@ -14,8 +15,10 @@ from blotter.plans.incremental.efficiency import (
     refresh_efficiency,
 )
 from blotter.plans.incremental.outcomes import CURRENT_OUTCOMES, late_outcome_merge
+from blotter.plans.incremental.receipts import RewrittenDelivery
 from blotter.plans.incremental.timeline import CURRENT_TIMELINE, delivery_merge, merge_timeline
 from blotter.plans.specs import spec_sql
+from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES, feed_tables
 from blotter.sources.store import TableStore
 from tests.made_up import ASB, DELIVERED, messy_tables, outcome, report, write_table, write_tables
@@ -54,8 +57,7 @@ def test_a_delivery_adds_corrects_and_removes_incidents_exactly_once(spark, town
     assert len(generated) == 3 and {row[0] for row in before if row[1] is None} < generated
 
 
-def test_a_long_run_of_merges_with_rewrites_on_the_way_ends_at_the_same_timeline(spark, messy, monkeypatch):
-    monkeypatch.setattr("blotter.sources.store.MAX_CHANGE_SETS", 3)
+def test_a_long_run_of_merges_ends_at_the_same_timeline(spark, messy):
     timeline = delivery_merge(spark, messy, cutoffs=[date(year, 1, 1) for year in range(2013, 2018)])
     assert_matches_sql(timeline, messy, spec_sql("incident_timeline"))
 
@@ -136,3 +138,59 @@ def test_a_longer_calendar_brings_in_stored_cases_of_its_new_months(spark, town,
     write_table(Path(folder, "city_outcome.parquet"), "city_outcome", [outcome("other", delivered=date(2016, 9, 1))])
     restated = efficiency_mart_refresh(spark, folder, str(tmp_path), as_of=date(2016, 9, 1))
     assert_rows(restated.select("month", "action", "new_facts"), [(7, "insert", 1)])
+
+
+def test_a_changed_rule_alone_restates_the_mart(spark, town, tmp_path):
+    folder = town(city_street=[report("a", outcome="Cautioned")]).feeds.folder
+    efficiency_mart_refresh(spark, folder, str(tmp_path), cutoff=date.max)
+    write_table(Path(folder, "label_rules.parquet"), "label_rules", [])
+    restated = efficiency_mart_refresh(spark, folder, str(tmp_path))
+    assert_rows(restated, [("North Vale", 2016, 6, "update", 1, 1, 0, 1, 0, 1)])
+
+
+def make_unreadable(file: Path) -> None:
+    """Damage a file for the test in a way that only reading it would reveal."""
+    status = file.stat()
+    file.write_bytes(bytes(status.st_size))
+    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
+@pytest.mark.parametrize(
+    ("merge", "table", "batch_job"),
+    [
+        (partial(delivery_merge, cutoffs=[]), CURRENT_TIMELINE, "incident_timeline"),
+        (partial(late_outcome_merge, cutoff=date.max), CURRENT_OUTCOMES, "clean_outcomes"),
+        (partial(efficiency_mart_refresh, cutoff=date.max), CURRENT_EFFICIENCY, "police_efficiency"),
+    ],
+)
+def test_days_delivered_in_two_parts_are_merged_without_rereading_the_first(
+    spark, messy, tmp_path, merge, table, batch_job
+):
+    tables, folder, store = messy_tables(), tmp_path / "raw tables", TableStore(spark, tmp_path / "store")
+    for name in tables.keys() - set(feed_tables(DEFAULT_FORCES)):
+        write_table(folder / f"{name}.parquet", name, tables[name])
+    for part in (0, 1):
+        files = {name: folder / f"{name}.parquet" / f"{part}.parquet" for name in feed_tables(DEFAULT_FORCES)}
+        for name, file in files.items():
+            write_table(file, name, tables[name][part::2])
+        merge(spark, str(folder), store.folder)
+        for file in files.values():
+            make_unreadable(file)
+    assert_matches_sql(store.read(table), messy, spec_sql(batch_job))
+
+
+def test_a_file_rewritten_with_more_rows_for_a_merged_day_is_refused(spark, town, tmp_path):
+    folder = town(city_outcome=[outcome("a")]).feeds.folder
+    late_outcome_merge(spark, folder, str(tmp_path), cutoff=date.max)
+    write_table(Path(folder, "city_outcome.parquet"), "city_outcome", [outcome("a"), outcome("b")])
+    with pytest.raises(RewrittenDelivery, match="2016-08-01 in .*city_outcome"):
+        late_outcome_merge(spark, folder, str(tmp_path))
+
+
+def test_a_run_that_ends_between_two_batches_of_one_file_is_finished_by_the_next(spark, town, tmp_path):
+    later = DELIVERED + timedelta(days=1)
+    folder = town(city_street=[report(None, crime_type=ASB, delivered=day) for day in (DELIVERED, later)]).feeds.folder
+    feeds, store = Feeds(spark, folder), TableStore(spark, tmp_path)
+    first, _ = pending_deliveries(store, receipts_name(store, CURRENT_TIMELINE, feeds), feeds, [later])
+    apply_once(store, first, merge_timeline)
+    assert delivery_merge(spark, folder, store.folder).count() == 2

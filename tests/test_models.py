@@ -1,23 +1,28 @@
 """Models against brute-force solutions, and on held-out months."""
 
+import shutil
 from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
 from blotter.operators.categories import CRIME_CATEGORIES
+from blotter.plans.models import area_clusters, outcome_chains, seasonal_factors
 from blotter.plans.models.area_clusters import SHARES, area_crime_clusters, cluster_areas
+from blotter.plans.models.convergence import NotConverged
 from blotter.plans.models.count_forecast import COUNT_MODEL, forecast_counts, learned_count_forecast
 from blotter.plans.models.outcome_chains import ending_chances, outcome_chain_endings
 from blotter.plans.models.penalties import penalty_propensity, train_penalty_model
 from blotter.plans.models.seasonal_factors import fit_factors, seasonal_factor_fit
 from blotter.plans.models.weather_effects import regress_rates, weather_rate_regression
 from blotter.plans.specs import spec_sql
+from blotter.sources.schemas import warehouse_inputs
 from blotter.sources.store import TableStore
-from tests.made_up import messy_tables, report, write_tables
+from tests.made_up import messy_tables, report, rewrite_table, write_tables
 from tests.support import assert_rows, connect, run_ahead, selected_parameters
 
 MEASURES = ["temp", "rainfall", "sun_hours"]
@@ -199,21 +204,50 @@ def test_the_seasonal_fit_says_whether_it_converged(spark, town, caplog):
     assert "The seasonal fit converged" in caplog.text
 
 
-def test_a_chain_too_large_for_a_matrix_gets_the_same_answer(spark):
+def test_a_fit_that_does_not_converge_fails(spark, town, monkeypatch):
+    monkeypatch.setattr(seasonal_factors, "MAX_SCALING_PASSES", 1)
+    monkeypatch.setattr(seasonal_factors, "MARGIN_TOLERANCE", -1.0)
+    with pytest.raises(NotConverged, match="seasonal fit"):
+        seasonal_factor_fit(spark, town(city_street=[report("a")]).feeds.folder)
+    monkeypatch.setattr(area_clusters, "MAX_PASSES", 1)
+    with pytest.raises(NotConverged, match="clusters"):
+        cluster_areas(spark.range(50).withColumns(dict.fromkeys(SHARES, F.sqrt("id"))))
+
+
+MOVES = "outcome string, next_outcome string, spells bigint, chance double, category string"
+
+
+def test_a_chain_is_solved_however_slowly_its_cycles_end(spark):
     rows = [
         ("open", "heard", 10, 0.2, "No Consequence"),
         ("open", None, 10, 0.8, "No Consequence"),
         ("heard", "open", 20, 0.05, "Penalty Issued"),
         ("heard", None, 20, 0.95, "Penalty Issued"),
         ("warned", None, 1, 1.0, "Warning"),
+        ("adjourned", "listed", 1000, 0.999, "No Consequence"),
+        ("adjourned", None, 1000, 0.001, "No Consequence"),
+        ("listed", "adjourned", 1000, 0.999, "Penalty Issued"),
+        ("listed", None, 1000, 0.001, "Penalty Issued"),
     ]
-    schema = "outcome string, next_outcome string, spells bigint, chance double, category string"
-    moves = TableStore(spark).publish("moves", spark.createDataFrame(rows, schema))
     expected = [("open", 10, 80 / 99, 19 / 99, 0.0), ("heard", 20, 4 / 99, 95 / 99, 0.0), ("warned", 1, 0.0, 0.0, 1.0)]
-    for max_matrix_labels in (3, 2):
-        chances = ending_chances(moves, max_matrix_labels)
-        assert_rows(chances, expected)
-        assert chances.where("p_warning = 0").count() == 2
+    expected += [("adjourned", 1000, 1000 / 1999, 999 / 1999, 0.0), ("listed", 1000, 999 / 1999, 1000 / 1999, 0.0)]
+    chances = ending_chances(spark.createDataFrame(rows, MOVES))
+    assert_rows(chances, expected)
+    assert chances.where("p_warning = 0").count() == 4
+
+
+def test_a_chain_that_never_ends_fails(spark, monkeypatch):
+    monkeypatch.setattr(outcome_chains, "MAX_DOUBLINGS", 2)
+    with pytest.raises(NotConverged, match="never end"):
+        ending_chances(spark.createDataFrame([("open", "open", 1, 1.0, "Warning")], MOVES))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_count_forecast_follows_a_force_that_joins_late(spark, sample_data, tmp_path, scale):
+    for name in (*warehouse_inputs(), "label_rules"):
+        shutil.copyfile(sample_data / scale / f"{name}.parquet", tmp_path / f"{name}.parquet")
+    rewrite_table(tmp_path, "metro_street", lambda street: street.filter(pc.field("crime_month") >= "2015-09"))
+    count_forecast_beats_the_month_before(spark, str(tmp_path))
 
 
 def test_a_forecast_ignores_the_future_and_is_not_thrown_by_a_bulk_delivery(spark, town):

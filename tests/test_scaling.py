@@ -1,22 +1,29 @@
 """Properties of the plans that matter on large, skewed data."""
 
-import contextlib
-import io
 import re
+import shutil
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import incidents as incident_operators
 from blotter.operators import joins
+from blotter.operators.constraints import violations
 from blotter.operators.incidents import case_files, itemise, located_incidents
 from blotter.plans.forecast.backtests import category_matrix, forecast_backtest
-from blotter.plans.marts.drilldown import incident_detail
+from blotter.plans.incremental.cases import merge_cases
+from blotter.plans.incremental.timeline import delivery_merge
+from blotter.plans.marts.drilldown import detail_rows
 from blotter.plans.quality.fanout import incident_lookup
 from blotter.plans.specs import spec_sql
 from blotter.plans.warehouse.model import open_warehouse
+from blotter.plans.warehouse.tables import CONSTRAINTS
+from blotter.sources.feeds import Feeds
+from blotter.sources.scratch import snapshot
+from blotter.sources.store import TableStore
 from tests.made_up import ASB, report
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 
 @pytest.fixture
@@ -28,12 +35,6 @@ def large(spark):
     return session
 
 
-def plan_of(frame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
-
-
 def test_the_marts_read_each_feed_once_and_shuffle_it_once(large, sample):
     plan = plan_of(open_warehouse(large, sample).full_panel())
     assert [plan.count(f"{name}.parquet") for name in ("metro_street", "metro_outcome")] == [1, 1]
@@ -54,10 +55,21 @@ def test_marts_of_a_stored_warehouse_shuffle_no_incidents(large, messy_warehouse
 
 
 @pytest.mark.parametrize("job", [category_matrix, forecast_backtest])
-def test_a_backtest_prunes_a_stored_warehouse_to_its_two_months(large, messy_warehouse, job):
-    scans = [line for line in plan_of(job(large, messy_warehouse)).splitlines() if "data/fact_crime" in line]
-    assert scans and all(re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2016", scan) for scan in scans)
-    assert all("In(crime_date, [201606,201607])" in scan for scan in scans)
+def test_a_backtest_reads_only_the_files_of_its_two_months(large, messy, messy_warehouse, tmp_path, job):
+    copy = shutil.copytree(messy_warehouse, tmp_path / "warehouse")
+    files = set(copy.glob("data/**/crime_date=*/*.parquet"))
+    others = {file for file in files if file.parent.name not in ("crime_date=201606", "crime_date=201607")}
+    for file in others:
+        file.write_text("made unreadable for the test")
+    assert len(others) > 20 * len(files - others) > 0
+    assert_matches_sql(job(large, str(copy)), messy, spec_sql(job.__name__))
+
+
+def test_the_key_check_shuffles_nothing_of_the_incidents_but_their_ids(large, messy_warehouse):
+    store = TableStore(large, messy_warehouse)
+    plan = plan_of(violations({name: store.read(name) for name in CONSTRAINTS}, CONSTRAINTS))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["value"]
+    assert len(re.findall(r"data/(?:dim|fact)_crime.*ReadSchema: struct<crime_id:string>", plan)) == 2
 
 
 def test_a_lookup_by_id_reaches_the_scans(large, sample):
@@ -73,16 +85,17 @@ def test_a_flood_of_one_report_is_numbered_by_many_tasks(town, monkeypatch):
     assert max(per_task) < 20_000 / 4
 
 
-@pytest.mark.parametrize(("words", "most_rows"), [(2**21, 1010), (1, 100_000)], ids=["roomy", "saturated"])
-def test_a_merge_finds_its_stored_rows_without_shuffling_them(large, monkeypatch, words, most_rows):
-    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
-    found = joins.rows_with_keys(large.range(100_000), large.range(0, 100_000, 100), ["id"])
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(found)) == ["_groupingexpression"]
-    assert found.where("id % 100 = 0").count() == 1000 and found.count() <= most_rows
+def test_a_merge_shuffles_no_stored_case_and_its_result_is_a_plain_scan(large, messy):
+    store, feeds = TableStore(large), Feeds(large, messy)
+    timeline = delivery_merge(large, messy, store.folder, cutoffs=[date(2016, 7, 1)])
+    assert not re.search("Exchange|Join|Window|Aggregate", plan_of(timeline))
+    with store.transaction() as transaction:
+        plan = plan_of(merge_cases(transaction, "timeline_cases", feeds.rows(), feeds.forces))
+    assert "Exchange" not in plan and plan.count("Bucketed: true") == 3
 
 
 def test_a_lookup_beyond_the_limit_is_shuffled_and_gives_the_same_rows(large, messy, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    detail = incident_detail(large, messy)
+    detail = detail_rows(open_warehouse(large, messy), snapshot)
     assert "Broadcast" not in plan_of(detail)
     assert_matches_sql(detail, messy, spec_sql("incident_detail"))

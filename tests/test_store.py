@@ -6,7 +6,6 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.sources import store as store_module
 from blotter.sources.scratch import passing_snapshots, shared_folder, snapshot
 from blotter.sources.store import TableStore
 from tests.support import assert_rows
@@ -78,21 +77,44 @@ def test_a_split_loses_no_row_to_an_odd_or_unlisted_table_name(spark, store):
     assert store.read("st mary's").count() == 3
 
 
-def test_merges_insert_update_delete_and_are_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 3)
-    batches = [{"a": 1, "b": 1, "c": None}, {"a": 2, "d": 2}, {"a": None, "b": 3}, {"a": 4, "x": None}, {"d": None}]
-    expected = {}
+def test_revisions_insert_update_and_delete_and_rewrite_only_their_partitions(spark, store):
+    batches = [{"a": 1, "b": 1, "c": None, "z": 9}, {"a": 2, "d": 0}, {"a": None, "b": 3}, {"x": None}, {"d": None}]
+    expected, untouched_files = {}, set()
+
+    def rows(months):
+        return spark.createDataFrame([(key, month or None) for key, month in months], "key string, month int")
+
     for batch in batches:
-        changes = [(key, value, value is None) for key, value in batch.items()]
+        added = [(key, month) for key, month in batch.items() if month is not None]
+        removed = [(key, expected.pop(key)) for key in batch if key in expected]
         with store.transaction() as transaction:
-            transaction.merge(
-                "table", spark.createDataFrame(changes, "key string, value int, _deleted boolean"), ["key"]
-            )
-        expected = {key: value for key, value in {**expected, **batch}.items() if value is not None}
-        assert_rows(store.read("table"), expected.items())
-    assert len(store.latest().tables["table"].change_folders) == 1
-    with pytest.raises(ValueError, match="kept by merges"), store.transaction() as transaction:
-        transaction.append("table", store.read("table"))
+            transaction.revise("table", rows(added), rows(removed), "month")
+        expected.update(added)
+        assert_rows(TableStore(spark, store.folder).read("table"), rows(expected.items()))
+        untouched_files.update(uri for uri in store.read("table").inputFiles() if "month=9" in uri)
+    assert len(untouched_files) == 1
+
+
+def test_a_bucketed_table_shows_only_the_batches_that_were_published(spark, store):
+    def add(*ids, afresh=False):
+        return transaction.accumulate("table", spark.range(*ids), ["id"], afresh)
+
+    with store.transaction() as transaction:
+        add(2)
+    first = store.read("table")
+    with pytest.raises(RuntimeError), store.transaction() as transaction:
+        add(50, 60)
+        raise RuntimeError
+    with store.transaction() as transaction:
+        assert add(0).isEmpty()
+        assert_rows(add(1, 3), [(1,), (2,)])
+    assert_rows(TableStore(spark.newSession(), store.folder).read("table"), [(0,), (1,), (1,), (2,)])
+    assert first.count() == 2 and len(store.paths("table")) == 1
+    with pytest.raises(ValueError, match="bucketed"), store.transaction() as transaction:
+        transaction.append("table", first)
+    with store.transaction() as transaction:
+        add(7, 8, afresh=True)
+    assert_rows(store.read("table"), [(7,)])
 
 
 def test_an_unpublished_table_is_named_in_the_error(store):

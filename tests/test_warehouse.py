@@ -1,6 +1,7 @@
 """Loading, resuming and extending the stored warehouse, and reporting from it."""
 
 import csv
+import os
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from blotter.plans.ad_hoc import run_sql
+from blotter.plans.ad_hoc import publish_store_views, run_sql
 from blotter.plans.catalog import JOBS, JOBS_BY_SUBJECT
 from blotter.plans.marts.dashboard import dashboard_export
 from blotter.plans.specs import spec_files, spec_sql
@@ -59,10 +60,12 @@ def test_a_report_is_the_same_from_the_stored_warehouse(stored_reports, name):
 
 
 def test_the_stored_tables_hold_the_stated_rows(spark, messy, messy_warehouse):
-    store = TableStore(spark, messy_warehouse)
+    session = spark.newSession()
+    store = TableStore(session, messy_warehouse)
+    publish_store_views(store)
     for name in ("dim_borough", "dim_geography", "dim_date", "dim_population", "dim_weather", "incident_timeline"):
-        assert_matches_sql(store.read(name), messy, spec_sql(name))
-    assert_matches_sql(store.read("dim_crime").drop("force_name"), messy, spec_sql("dim_crime"))
+        assert_matches_sql(session.table(name), messy, spec_sql(name))
+    assert_matches_sql(store.read("dim_crime").drop("force_name", "crime_date"), messy, spec_sql("dim_crime"))
     assert_rows(
         store.read("fact_crime").select("crime_id"),
         sql_rows(messy, f"SELECT crime_id FROM ({spec_sql('stored_facts')})"),
@@ -121,12 +124,26 @@ def test_a_restart_keeps_the_finished_tables_and_writes_the_rest(spark, town, tm
 def test_a_restart_on_changed_feeds_starts_afresh(spark, town, tmp_path):
     folder = town(city_street=STREET).feeds.folder
     with pytest.raises(LoadStopped):
-        build_warehouse(spark, folder, str(tmp_path), stop_after="incident_timeline")
+        build_warehouse(spark, folder, str(tmp_path), stop_after="case_files")
     write_table(Path(folder, "city_street.parquet"), "city_street", [report("corrected")])
     build_warehouse(spark, folder, str(tmp_path))
     assert_rows(TableStore(spark, tmp_path).read("fact_crime").select("crime_id"), [("corrected",)])
 
 
+def test_a_restart_notices_a_file_rewritten_at_the_same_size(spark, town, tmp_path):
+    folder = town(river_outcome=[]).feeds.folder
+    file = Path(folder, "river_street.parquet", "part.parquet")
+    write_table(file, "river_street", [report("old")])
+    with pytest.raises(LoadStopped):
+        build_warehouse(spark, folder, str(tmp_path), ["river"], stop_after="case_files")
+    size, of_folder = file.stat().st_size, file.parent.stat()
+    write_table(file, "river_street", [report("new")])
+    os.utime(file.parent, ns=(of_folder.st_atime_ns, of_folder.st_mtime_ns))
+    assert file.stat().st_size == size
+    build_warehouse(spark, folder, str(tmp_path), ["river"])
+    assert_rows(TableStore(spark, tmp_path).read("fact_crime").select("crime_id"), [("new",)])
+
+
 def test_a_further_force_is_appended_once_and_cannot_take_an_id(spark, town, tmp_path, monkeypatch):
     source = town(
         metro_street=[report("held"), report("held unlocated", area=None)],
