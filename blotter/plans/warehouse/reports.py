@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial, wraps
+from functools import partial, update_wrapper
 from inspect import Parameter, signature
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,6 @@ def report(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     three added options apply to raw tables, and the rows that their calendar leaves out are counted in a warning.
     """
 
-    @wraps(compute)
     def job(
         spark: SparkSession,
         folder: str | Warehouse,
@@ -37,8 +36,8 @@ def report(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         warning = partial(warn_outside_calendar, warehouse.feeds.street(), warehouse.calendar)
         return run_together(spark, [result, warning])[0]
 
-    shared = list(signature(job, follow_wrapped=False).parameters.values())
+    shared = list(signature(job).parameters.values())
     own = list(signature(compute).parameters.values())[2:]
     added = [parameter for parameter in shared if parameter.kind is Parameter.KEYWORD_ONLY]
     job.__signature__ = signature(compute).replace(parameters=[*shared[:2], *own, *added])
-    return job
+    return update_wrapper(job, compute)
