@@ -2,23 +2,24 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import islice, product
+from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from blotter.llm.workers import binary_rows, chunks, flat_values, ship_package
+from blotter.llm.workers import binary_rows, chunks, flat_values, hashes_of, ship_package
 
 # Ids travel and are returned as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
 EncodedRows = Iterator[tuple[int | None, np.ndarray]]
 
-_REMEMBERED_WORDS = 750_000
-_LONGEST_REMEMBERED = 48
+# A worker remembers words and their ids up to this size, and finds them through a table of this many slots.
+_REMEMBERED_BYTES, _SLOTS = 24 * 2**20, 2**22
 _WORDS_PER_CALL = 1024
 
 _STOPS, _SPACES = b".,;:!?", b" \t\r\n"
@@ -49,10 +50,10 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        trials = list(map("".join, product(_TRIAL_PARTS, repeat=3)))
+        self._words, self._ids, self._places = pa.array([""]), pa.array([b""]), np.zeros(_SLOTS, np.int32)
+        trials = pa.array(map("".join, product(_TRIAL_PARTS, repeat=3)))
         self.cuts_at_words = True
-        self.cuts_at_words = self.encode(pa.array(trials))[0].tobytes() == b"".join(self._encode_each(trials))
+        self.cuts_at_words = binary_rows(*self.encode(trials)).equals(self._encode_each(trials))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it."""
@@ -63,30 +64,31 @@ class Encoder:
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         words = binary_rows(data, edges, pa.string()).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
-        ids, word_offsets = flat_values(pa.array(distinct, pa.large_binary()).take(words.indices), ID_TYPE)
+        ids, word_offsets = flat_values(self._look_up(words.dictionary).take(words.indices), ID_TYPE)
         return ids, word_offsets[np.searchsorted(edges, offsets)]
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A remembered word is found by its hash, and trusted only if it is equal."""
+        slots = hashes_of(words) % np.uint64(len(self._places))
+        places = self._places[slots].clip(max=len(self._words) - 1)
+        missing = pc.indices_nonzero(pc.not_equal(self._words.take(places), words)).to_numpy()
+        places[missing] = self._places[slots[missing]] = len(self._words) + np.arange(len(missing))
+        self._words = pa.concat_arrays([self._words, words.take(missing)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(words.take(missing))])
+        found = self._ids.take(places)
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             # Frequent words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        new_words = words[missing].tolist()
-        for place, word, ids in zip(missing, new_words, self._encode_each(new_words)):
-            found[place] = ids
-            if len(word) <= _LONGEST_REMEMBERED:
-                self._known[word] = ids
+            self._words, self._ids = self._words[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
         return found
 
-    def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.binary())]
         for first in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[first : first + _WORDS_PER_CALL]
+            some = texts.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            edges = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize).tolist()
-            yield from [ids[start:end] for start, end in zip(edges, edges[1:])]
+            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            parts.append(binary_rows(np.array(encoding.ids, ID_TYPE), offsets))
+        return pa.concat_arrays(parts)
 
 
 @lru_cache(maxsize=1)
@@ -108,6 +110,8 @@ def row_encoder(
     def encode_rows(batches: Iterable[pa.RecordBatch]) -> EncodedRows:
         for chunk in chunks(batches):
             ids, offsets = _encoder(definition.value).encode(chunk["text"])
+            # Arrow would hold on to the memory of every earlier copy of the remembered words.
+            pa.default_memory_pool().release_unused()
             for doc_id, start, end in zip(chunk["doc_id"].to_pylist(), offsets, offsets[1:]):
                 yield doc_id, np.concatenate([ids[start:end], ending])
 

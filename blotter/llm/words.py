@@ -4,9 +4,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
-from blotter.llm.workers import binary_rows, flat_values
+from blotter.llm.workers import binary_rows, flat_values, hashes_of
 
 _SPACE, _MARK, _LETTER = range(3)
 _KIND_OF_BYTE = bytes(
@@ -31,8 +30,7 @@ class Tokens:
 
     def hashes(self) -> np.ndarray:
         """For each token, a 64-bit hash of its spelling."""
-        spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+        return hashes_of(self.distinct)[self.codes]
 
 
 def split_tokens(texts: pa.Array, with_marks: bool) -> Tokens:

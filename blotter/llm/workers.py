@@ -10,11 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from xxhash import xxh3_64_intdigest
 
 from blotter.sources.filesystem import Location
 from blotter.sources.scratch import fresh_folder
 
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**20
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "blotter_for_workers.zip"
@@ -66,3 +67,9 @@ def binary_rows(numbers: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa
     """The reverse of ``flat_values``: one binary or text value for each stretch between two offsets."""
     edges = pa.array(offsets * numbers.itemsize).cast(pa.int32())
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, edges.buffers()[1], pa.py_buffer(numbers)])
+
+
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text."""
+    spellings = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))

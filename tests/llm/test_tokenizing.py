@@ -27,7 +27,8 @@ def assert_encodes_like_the_library(file: str, cuts_at_words: bool) -> None:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_are_encoded_apart_even_when_few_are_remembered(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 20_000)
+    monkeypatch.setattr(tokenizing, "_SLOTS", 512)
     assert_encodes_like_the_library(tokenizer_file(name), cuts_at_words=True)
 
 
