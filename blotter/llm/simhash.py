@@ -152,10 +152,10 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: i
     It is the row of least ``doc_id``, with null last. Of rows with the same id and text, any one stays.
     """
     grouped = group_fingerprints(fingerprints(documents, shingle_words), radius)
-    identity = F.struct("doc_id", "text_hash")
-    leaders = grouped.filter(identity == F.col("leader").dropFields("lacks_id")).select(identity.alias("identity"))
-    own_identity = F.struct(document_id(), F.xxhash64(whole_text()).alias("text_hash"))
-    rows = documents.select(own_identity.alias("identity"), F.struct("*").alias("document"))
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    once = rows.withColumn("copy", copy).filter("copy = 1")
-    return once.join(leaders.distinct(), "identity", "left_semi").select("document.*")
+    is_leader = F.expr("doc_id <=> leader.doc_id AND text_hash = leader.text_hash")
+    id_key, key = F.coalesce(document_id(), F.lit(2**63 - 1)).alias("id_key"), ["id_key", "text_hash"]
+    leaders = grouped.filter(is_leader).select(id_key, "text_hash").distinct()
+    rows = documents.select(id_key, F.xxhash64(whole_text()).alias("text_hash"), F.struct("*").alias("document"))
+    # The window and the join share one shuffle, before which each task drops its own repeats.
+    once = rows.withColumn("copy", F.row_number().over(Window.partitionBy(*key).orderBy(*key))).filter("copy = 1")
+    return once.join(leaders, key, "left_semi").select("document.*")
