@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import join_lookup
 from blotter.sources.scratch import Keep
 
 
@@ -27,8 +28,10 @@ class Forest:
             np.minimum.at(self._parents, right, left)
 
 
-def _least_parents(edges: DataFrame, as_name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(as_name)).agg(F.min("parent").alias("least"))
+def _with_least_parent(edges: DataFrame, end: str, keep: Keep) -> DataFrame:
+    """Add the ``least`` parent of one end of each edge. It is stored, so that the join can split a hub's edges."""
+    least = keep(edges.groupBy(F.col("node").alias(end)).agg(F.min("parent").alias("least")))
+    return join_lookup(edges, least, end, "left")
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -45,9 +48,9 @@ def connect(edges: DataFrame, keep: Keep) -> DataFrame:
     """
     edges = keep(edges.distinct())
     while not _are_stars(edges):
-        lifted = edges.join(_least_parents(edges, "parent"), "parent", "left")
+        lifted = _with_least_parent(edges, "parent", keep)
         lifted = lifted.select("node", F.coalesce("least", "parent").alias("parent"))
         child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-        gathered = lifted.join(_least_parents(lifted, "node"), "node")
+        gathered = _with_least_parent(lifted, "node", keep)
         edges = keep(gathered.select(child.alias("node"), F.col("least").alias("parent")).distinct())
     return edges
