@@ -110,7 +110,8 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int, keep:
     known = labels.select(document_id(), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    labelled = ids_and_texts(documents).join(F.broadcast(chosen), "doc_id").hint("rebalance")
+    labelled = ids_and_texts(documents).join(F.broadcast(chosen), "doc_id")
+    labelled = labelled.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic"))
     marked = keep(labelled.mapInArrow(_mark_examples, "doc_id long, text string, toxic boolean, marks array<long>"))
 
     marks = marked.select("doc_id", "toxic", F.size("marks").alias("size"), F.explode("marks").alias("mark"))
@@ -152,8 +153,8 @@ def fit_toxicity(
     At most ``max_examples`` labels are used, chosen by a hash of the id. That bounds what is broadcast and collected.
     The extreme-value law and the curve are fitted to leave-one-out scores, so they hold for unseen documents.
 
-    Labels that are null or match no document are ignored, and conflicting ones count as toxic. Without any toxic
-    example every score is 0.
+    Labels that are null or match no document are ignored, and conflicting ones count as toxic. Of rows that share
+    an id, the greatest text is the example. Without any toxic example every score is 0.
     """
     ship_package(documents.sparkSession)
     with passing_snapshots(documents.sparkSession) as keep:
