@@ -26,14 +26,14 @@ _SLOT_TYPE = "<u4"
 class Training:
     """How the network is trained. Every token of the corpus is seen once per epoch.
 
-    An epoch has several ``rounds``, each over its own share of the documents. In a round every task starts from the
+    An epoch has several ``phases``, each over its own share of the documents. In a phase every task starts from the
     same weights and learns from its rows; the results are averaged, weighted by the tokens behind them.
     """
 
     shape: NetworkShape = NetworkShape()
     slots: int = 2**20
     epochs: int = 1
-    rounds: int = 3
+    phases: int = 3
     batch_tokens: int = 1024
     learning_rate: float = 0.005
     seed: int = 0
@@ -127,7 +127,7 @@ def fit_masked_model(hashed: DataFrame, training: Training = Training()) -> Mask
     vocabulary = Vocabulary.from_counts(_sum_over_tasks(hashed, training.slots, count), training.shape)
     shared = context.broadcast(vocabulary)
 
-    def after_round(rows: DataFrame, start: np.ndarray) -> np.ndarray:
+    def after_phase(rows: DataFrame, start: np.ndarray) -> np.ndarray:
         def learn(token_chunks) -> np.ndarray:
             network, seen = WindowNetwork(training.shape, start), 0
             for slots, offsets in token_chunks:
@@ -140,9 +140,9 @@ def fit_masked_model(hashed: DataFrame, training: Training = Training()) -> Mask
         return start + (total[:-1] / max(total[-1], 1)).astype(np.float32)
 
     weights = training.shape.first_weights(vocabulary.class_log_shares, training.seed)
-    share = F.pmod(F.xxhash64("doc_id", "slots", F.lit(training.seed)), training.rounds)
-    for number in range(training.epochs * training.rounds):
-        weights = after_round(hashed.filter(share == number % training.rounds), weights)
+    share = F.pmod(F.xxhash64("doc_id", "slots", F.lit(training.seed)), training.phases)
+    for number in range(training.epochs * training.phases):
+        weights = after_phase(hashed.filter(share == number % training.phases), weights)
     shared.unpersist()
     return MaskedModel(training, vocabulary, weights)
 

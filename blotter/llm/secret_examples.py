@@ -1,4 +1,4 @@
-"""Labelled findings for the secret scanner to start from, until a team has reviewed findings of its own.
+"""Labelled findings for the secret scanner to start from, until a team has labelled findings of its own.
 
 Each is a line of text around one value. The values are derived from hashes of the row number; none is a credential.
 """
@@ -18,7 +18,7 @@ _ASSIGNMENTS = (
     'export AUTH_TOKEN="%s"',
     '"client_secret": "%s",',
     "Authorization: Bearer %s",
-    "postgres://app:%s@db.internal/orders",
+    "postgres://app:%s@db.example.com/orders",
     "GET /v1/items?access_token=%s&page=2",
 )
 _ILLUSTRATIONS = ("password=%s  # dummy value", "for example token = '%s'", 'fake secret: "%s"')

@@ -54,7 +54,7 @@ def fit_secret_forest(
     dictionary: Sequence[str] = DICTIONARY,
     seed: int = 0,
 ) -> SecretForest:
-    """Train on reviewed findings: the ``text`` around a finding, the ``path`` of its file, and ``is_secret``.
+    """Train on labelled findings: the ``text`` around a finding, the ``path`` of its file, and ``is_secret``.
 
     At most ``max_findings`` are used, chosen by a hash. Rows without a label or without a candidate are ignored.
     If none is left, there is nothing to tell false alarms by, and every candidate counts as a secret.

@@ -19,7 +19,7 @@ from blotter.llm.secret_scan import fit_secret_forest, redact_secrets
 from blotter.llm.simhash import drop_near_duplicates
 from blotter.llm.toxicity import drop_toxic
 from blotter.session import get_session
-from blotter.sources.scratch import passing_snapshots, snapshot
+from blotter.sources.scratch import fresh_folder, passing_snapshots
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,14 +63,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Further columns pass through to packing; no rows give no pieces."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``, write the pieces to a new folder, and return them.
+
+    Further columns pass through as far as packing, and no rows give no pieces.
+    """
     *cleaning, (_, last_stage) = STAGES
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs, output_dir = jobs.read_table(spark, sf_dir, "documents"), output_dir or fresh_folder(spark, "sequences")
     with passing_snapshots(spark) as keep:
         for _, stage in cleaning:
             docs = keep(stage(spark, docs, sf_dir))
-        return snapshot(last_stage(spark, docs, sf_dir))
+        last_stage(spark, docs, sf_dir).write.parquet(output_dir, compression="zstd")
+    return spark.read.parquet(output_dir)
 
 
 def main() -> None:
@@ -78,7 +82,7 @@ def main() -> None:
     parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the pieces of the sequences")
     options = parser.parse_args()
-    run(get_session(), options.folder).write.parquet(options.output)
+    run(get_session(), options.folder, options.output)
 
 
 if __name__ == "__main__":

@@ -20,7 +20,7 @@ from tests.llm.made_up import VOCABULARY, documents, odd_rows
 from tests.support import assert_rows
 
 SHAPE = NetworkShape(radius=2, inputs=9, embedding=3, hidden=4, classes=5)
-SMALL = Training(NetworkShape(inputs=128, classes=40), slots=2**16, rounds=2, batch_tokens=64, learning_rate=0.01)
+SMALL = Training(NetworkShape(inputs=128, classes=40), slots=2**16, phases=2, batch_tokens=64, learning_rate=0.01)
 
 
 def random_network() -> WindowNetwork:
@@ -80,8 +80,8 @@ def test_unseen_text_beats_its_own_words_shuffled_and_scores_token_by_token(spar
 
 
 def test_odd_rows_and_empty_tables_are_scored(spark):
-    scores = score_documents(documents(spark, odd_rows()), Training(slots=2**12, rounds=1)).collect()
+    scores = score_documents(documents(spark, odd_rows()), Training(slots=2**12, phases=1)).collect()
     counts = [0, 0, 0, 1, 2, 8, 14, 6, 1, 40_000, 80, 0, 80, 80, 80, 80]
     assert_rows([row[:2] for row in scores], [(doc_id, count) for (doc_id, _), count in zip(odd_rows(), counts)])
     assert all(1 < row.perplexity < math.inf if row.n_tokens else row[2:] == (0, None) for row in scores)
-    assert score_documents(documents(spark, []), Training(slots=8, rounds=1)).isEmpty()
+    assert score_documents(documents(spark, []), Training(slots=8, phases=1)).isEmpty()
