@@ -1,6 +1,8 @@
 """One Spark session for all tests, and the folders of raw tables that they share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -11,6 +13,29 @@ from blotter.session import get_session
 from blotter.sources.feeds import Feeds
 from tests.made_up import messy_tables, small_town, write_tables
 
+# The tests run thousands of tiny jobs, whose code is not worth the JVM's optimising compiler.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m"
+
+# A test that uses one of these changes or watches the whole process, and so runs alone.
+PROCESS_WIDE_FIXTURES = {"monkeypatch", "caplog", "capsys"}
+
+
+@pytest.fixture(scope="module", autouse=True)
+def side_by_side(request, tmp_path_factory):
+    """Run a module's Spark tests on a few threads, as small jobs mostly wait. Each then reports its own outcome."""
+
+    def argument(test, name):
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        return tmp_path_factory.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        for test in request.session.items:
+            can_share = "spark" in test.fixturenames and PROCESS_WIDE_FIXTURES.isdisjoint(test.fixturenames)
+            if test.module is request.module and can_share:
+                arguments = {name: argument(test, name) for name in signature(test.obj).parameters}
+                test.runtest = pool.submit(test.obj, **arguments).result
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +43,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -59,7 +84,7 @@ def messy_warehouse(spark, messy, tmp_path_factory) -> str:
     return folder
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def town(spark, tmp_path_factory):
     """Makes the warehouse of two tidy boroughs with the given feeds or lookups."""
 

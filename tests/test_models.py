@@ -1,7 +1,6 @@
 """Models against brute-force solutions, and on held-out months."""
 
 import shutil
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -23,7 +22,7 @@ from blotter.plans.specs import spec_sql
 from blotter.sources.schemas import warehouse_inputs
 from blotter.sources.store import TableStore
 from tests.made_up import messy_tables, report, rewrite_table, write_tables
-from tests.support import assert_rows, connect, run_ahead, selected_parameters
+from tests.support import assert_rows, connect
 
 MEASURES = ["temp", "rainfall", "sun_hours"]
 
@@ -145,17 +144,16 @@ PROPERTIES = [
 
 
 @pytest.fixture(scope="module")
-def checked(request, spark, sample_data, sample, messy, empty, tmp_path_factory):
+def folders(sample_data, sample, messy, empty, tmp_path_factory):
     folders = {"sparse sample": str(sample_data / "sf0.001"), "sample": sample, "messy": messy, "empty": empty}
     folders["a handful"] = write_tables(tmp_path_factory.mktemp("handful"), messy_tables(seed=2, rows=12))
-    cases = [(case["check"], case["tables"]) for case in selected_parameters(request, "test_model")]
-    yield from run_ahead({(check, tables): partial(check, spark, folders[tables]) for check, tables in cases})
+    return folders
 
 
 @pytest.mark.parametrize("tables", ["sparse sample", "sample", "messy", "a handful", "empty"])
 @pytest.mark.parametrize("check", PROPERTIES)
-def test_model(checked, check, tables):
-    checked[check, tables].result()
+def test_model(spark, folders, check, tables):
+    check(spark, folders[tables])
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,6 @@ import time
 from collections import defaultdict
 from datetime import date
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +18,7 @@ from blotter.streaming.inbox import Inbox
 from blotter.streaming.outcomes import start_latest_outcomes
 from blotter.streaming.runner import follow_inbox
 from tests.made_up import messy_tables, outcome, report, write_table, write_tables
-from tests.support import assert_rows, run_ahead, selected_parameters, sql_rows
+from tests.support import assert_rows, sql_rows
 
 
 def months_apart(start, end):
@@ -63,50 +62,39 @@ EXPECTED = {
 }
 
 
-def follow_through_crashes(spark, messy, table, folder: Path, crashes):
-    """Deliver the messy feeds in thirds. The second third crashes before its commit, and the last just after."""
-    tables = messy_tables()
-    output_dir = str(folder / "tables")
-    follow = partial(follow_inbox, spark.newSession(), messy, str(folder / "inbox"), output_dir, table)
-    so_far = {**tables, **{name: [] for name in feed_tables(DEFAULT_FORCES)}}
-    for third, crash in enumerate([None, "before", "after"]):
-        for name in feed_tables(DEFAULT_FORCES):
-            write_table(folder / "inbox" / name / f"{third}.parquet", name, tables[name][third::3])
-            so_far[name] += tables[name][third::3]
-        if crash:
-            crashes[output_dir] = crash
-            with pytest.raises(StreamingQueryException, match=f"crashed {crash}"):
-                follow()
-        assert_rows(follow(), EXPECTED[table](write_tables(folder / f"first {third + 1}", so_far)))
-
-
 @pytest.fixture(scope="module")
-def followed(request, spark, messy, tmp_path_factory):
-    crashes, write_commit = {}, TableStore.write_commit
+def crashes():
+    """For a store's folder, whether its next commit is to crash just ``before`` or just ``after`` it is written."""
+    planned, write_commit = {}, TableStore.write_commit
 
     def unreliable_commit(store, commit):
-        crash = crashes.pop(store.folder, None)
+        crash = planned.pop(store.folder, None)
         if crash != "before":
             write_commit(store, commit)
         if crash:
             raise OSError(f"crashed {crash} the commit")
 
-    tables = [
-        case["table"] for case in selected_parameters(request, "test_a_stream_equals_its_batch_job_after_every_restart")
-    ]
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(TableStore, "write_commit", unreliable_commit)
-        yield from run_ahead(
-            {
-                table: partial(follow_through_crashes, spark, messy, table, tmp_path_factory.mktemp(table), crashes)
-                for table in tables
-            }
-        )
+        yield planned
 
 
 @pytest.mark.parametrize("table", EXPECTED)
-def test_a_stream_equals_its_batch_job_after_every_restart(followed, table):
-    followed[table].result()
+def test_a_stream_equals_its_batch_job_after_every_restart(spark, messy, crashes, tmp_path, table):
+    """Deliver the messy feeds in thirds. The second third crashes before its commit, and the last just after."""
+    tables = messy_tables()
+    output_dir = str(tmp_path / "tables")
+    follow = partial(follow_inbox, spark.newSession(), messy, str(tmp_path / "inbox"), output_dir, table)
+    so_far = {**tables, **{name: [] for name in feed_tables(DEFAULT_FORCES)}}
+    for third, crash in enumerate([None, "before", "after"]):
+        for name in feed_tables(DEFAULT_FORCES):
+            write_table(tmp_path / "inbox" / name / f"{third}.parquet", name, tables[name][third::3])
+            so_far[name] += tables[name][third::3]
+        if crash:
+            crashes[output_dir] = crash
+            with pytest.raises(StreamingQueryException, match=f"crashed {crash}"):
+                follow()
+        assert_rows(follow(), EXPECTED[table](write_tables(tmp_path / f"first {third + 1}", so_far)))
 
 
 def test_one_run_can_take_several_batches_and_leaves_the_session_as_it_was(spark, messy, tmp_path):

@@ -3,7 +3,6 @@
 import csv
 import os
 from datetime import date
-from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,7 +20,7 @@ from blotter.plans.warehouse.tables import ConstraintError
 from blotter.sources.schemas import SchemaError
 from blotter.sources.store import TableStore
 from tests.made_up import ASB, outcome, report, write_table
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_ahead, selected_parameters, sql_rows
+from tests.support import assert_matches_sql, assert_rows, rows_of, sql_rows
 
 # The jobs that accept a stored warehouse in place of the raw tables.
 REPORTS = [
@@ -39,24 +38,13 @@ def fail(*arguments, **options):
     raise OSError("the disk is full")
 
 
-@pytest.fixture(scope="module")
-def stored_reports(request, spark, messy, messy_warehouse):
-    def compare(name):
-        stored = JOBS[name](spark.newSession(), messy_warehouse)
-        if name in spec_files():
-            assert_matches_sql(stored, messy, spec_sql(name))
-        else:
-            assert_rows(stored, JOBS[name](spark, messy))
-
-    names = [
-        case["name"] for case in selected_parameters(request, "test_a_report_is_the_same_from_the_stored_warehouse")
-    ]
-    yield from run_ahead({name: partial(compare, name) for name in names})
-
-
 @pytest.mark.parametrize("name", REPORTS)
-def test_a_report_is_the_same_from_the_stored_warehouse(stored_reports, name):
-    stored_reports[name].result()
+def test_a_report_is_the_same_from_the_stored_warehouse(spark, messy, messy_warehouse, name):
+    stored = JOBS[name](spark.newSession(), messy_warehouse)
+    if name in spec_files():
+        assert_matches_sql(stored, messy, spec_sql(name))
+    else:
+        assert_rows(stored, JOBS[name](spark.newSession(), messy))
 
 
 def test_the_stored_tables_hold_the_stated_rows(spark, messy, messy_warehouse):

@@ -6,15 +6,14 @@ temperature rises by 10%, the rain falls by 20% and the sun rises by 40%, which
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
 import pytest
 
 from blotter.plans.catalog import JOBS
 from blotter.sources.store import TableStore
-from tests.made_up import ASB, DELIVERED, Tables, outcome, report, small_town, write_tables
-from tests.support import assert_rows, run_ahead, selected_parameters
+from tests.made_up import ASB, DELIVERED, Tables, outcome, report
+from tests.support import assert_rows
 
 NORTH, SOUTH = "North Vale", "South Vale"
 
@@ -337,19 +336,10 @@ ANALYSES = {
 EXAMPLES = AUDITS | MARTS_AND_FORECASTS | ANALYSES
 
 
-@pytest.fixture(scope="module")
-def worked(request, spark, tmp_path_factory):
-    def check(name, folder):
-        tables, rows, where = EXAMPLES[name]
-        assert_rows(JOBS[name](spark, write_tables(folder, small_town(**tables))).where(where), rows)
-
-    names = [case["name"] for case in selected_parameters(request, "test_a_job_gives_the_rows_worked_out_by_hand")]
-    yield from run_ahead({name: partial(check, name, tmp_path_factory.mktemp(name)) for name in names})
-
-
 @pytest.mark.parametrize("name", EXAMPLES)
-def test_a_job_gives_the_rows_worked_out_by_hand(worked, name):
-    worked[name].result()
+def test_a_job_gives_the_rows_worked_out_by_hand(spark, town, name):
+    tables, rows, where = EXAMPLES[name]
+    assert_rows(JOBS[name](spark, town(**tables).feeds.folder).where(where), rows)
 
 
 def test_budget_rows_that_cannot_count_are_reported(spark, town, tmp_path):
