@@ -18,7 +18,7 @@ BUDGET_EFFICIENCY = "budget_efficiency"
 BUDGET_PROBLEMS = "budget_problems"
 
 
-def review_budgets(sheet: DataFrame, boroughs: DataFrame) -> DataFrame:
+def vet_budgets(sheet: DataFrame, boroughs: DataFrame) -> DataFrame:
     """Each row of the budget sheet with its ``borough_id``, and its ``problem`` if it cannot count."""
     is_usable = F.expr("coalesce(budget_year IS NOT NULL AND amount > 0, false)")
     amount, of_year = F.when(is_usable, F.col("amount")), Window.partitionBy("borough_id", "budget_year")
@@ -30,8 +30,8 @@ def review_budgets(sheet: DataFrame, boroughs: DataFrame) -> DataFrame:
     return resolve_borough(sheet, F.trim("bor_name"), boroughs, "left").withColumn("problem", problem)
 
 
-def _value_for_money(warehouse: Warehouse, reviewed: DataFrame) -> DataFrame:
-    budgets = reviewed.where("problem IS NULL").selectExpr("borough_id", "budget_year AS year", "amount AS budget")
+def _value_for_money(warehouse: Warehouse, vetted: DataFrame) -> DataFrame:
+    budgets = vetted.where("problem IS NULL").selectExpr("borough_id", "budget_year AS year", "amount AS budget")
     counts = warehouse.decided_facts().groupBy("borough_id", "borough_name", "year").agg(*outcome_totals())
     successes = F.expr("warnings + penalties")
     place = F.rank().over(Window.partitionBy("year").orderBy(F.desc("successes_per_million")))
@@ -57,10 +57,10 @@ def budget_efficiency(spark: SparkSession, warehouse: Warehouse, output_dir: str
     A borough-year has a budget if its usable rows in ``borough_budget`` agree. The rows that are
     unusable, name no borough or conflict are stored in ``budget_problems``.
     """
-    reviewed = review_budgets(warehouse.feeds.table("borough_budget"), warehouse.boroughs)
+    vetted = vet_budgets(warehouse.feeds.table("borough_budget"), warehouse.boroughs)
     tables = {
-        BUDGET_EFFICIENCY: _value_for_money(warehouse, reviewed),
-        BUDGET_PROBLEMS: reviewed.where("problem IS NOT NULL"),
+        BUDGET_EFFICIENCY: _value_for_money(warehouse, vetted),
+        BUDGET_PROBLEMS: vetted.where("problem IS NOT NULL"),
     }
     with TableStore(spark, output_dir).transaction() as transaction:
         return run_together(spark, [partial(transaction.replace, *table) for table in tables.items()])[0]
