@@ -3,7 +3,7 @@
 Nulls and links to lookups are checked where the rows lie. Only primary keys are shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,15 +24,19 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Constraints:
-    """What must hold for one table. The columns of its primary key are required too.
-
-    A table that ``extends`` another has the same primary key, and only keys that the other one has.
-    """
+    """What must hold for one table. The columns of its primary key are required too."""
 
     primary_key: Sequence[str]
     required: Sequence[str] = ()
     foreign_keys: Sequence[ForeignKey] = ()
-    extends: str | None = None
+
+    def links(self, parents: Container[str], on_own_key: bool) -> list[ForeignKey]:
+        """The foreign keys to these parents that are, or are not, the primary key itself.
+
+        The parent of a primary key is at least as large as the table. Any other is taken to be a lookup.
+        """
+        present = [link for link in self.foreign_keys if link.parent in parents]
+        return [link for link in present if ([link.column] == list(self.primary_key)) == on_own_key]
 
 
 def _findings(rows: DataFrame, faults: Mapping[str, tuple[str, str, str]]) -> DataFrame:
@@ -48,39 +52,49 @@ def _findings(rows: DataFrame, faults: Mapping[str, tuple[str, str, str]]) -> Da
 def _row_faults(table: str, rules: Constraints, tables: Mapping[str, DataFrame]) -> DataFrame:
     rows, required = tables[table], (*rules.primary_key, *rules.required)
     faults = {f"{table}: {column} not null": (f"{column} IS NULL", "'null'", "1") for column in required}
-    for link in rules.foreign_keys:
-        if link.parent in tables:
-            found = f"{link.column}_found"
-            parent = tables[link.parent].selectExpr(f"{link.parent_column} AS {link.column}", f"true AS {found}")
-            rows = join_lookup(rows, parent, link.column, "left")
-            is_orphan = f"{link.column} IS NOT NULL AND {found} IS NULL"
-            faults[f"{table}: {link.column} in {link.parent}"] = is_orphan, link.column, "1"
+    for link in rules.links(tables, on_own_key=False):
+        found = f"{link.column}_found"
+        parent = tables[link.parent].selectExpr(f"{link.parent_column} AS {link.column}", f"true AS {found}")
+        rows = join_lookup(rows, parent, link.column, "left")
+        is_orphan = f"{link.column} IS NOT NULL AND {found} IS NULL"
+        faults[f"{table}: {link.column} in {link.parent}"] = is_orphan, link.column, "1"
     return _findings(rows, faults)
 
 
 def _key_faults(tables: Mapping[str, DataFrame], constraints: Mapping[str, Constraints]) -> DataFrame:
-    """Count the keys of all tables in one aggregation, those of a table beside those of the one that it extends."""
-    keys, faults = {}, {}
+    """Count the keys of all tables in one aggregation, each in one family with the parent that it must occur in."""
+    family_of: dict[tuple, tuple] = {}
+
+    def count_of(member: tuple, family: tuple) -> str:
+        family_of[member] = family
+        return f"count_{list(family_of).index(member)}"
+
+    faults = {}
     for table, rules in constraints.items():
-        columns = ", ".join(rules.primary_key)
-        family = list(tables).index(rules.extends if rules.extends in tables else table)
-        keys[table] = " || ', ' || ".join(f"string({column})" for column in rules.primary_key), family
-        faults[f"{table}: unique {columns}"] = f"{table} > 1", "value", table
-        if rules.extends in tables:
-            keys[rules.extends] = keys[table]
-            faults[f"{table}: {columns} in {rules.extends}"] = f"{table} > 0 AND {rules.extends} = 0", "value", table
-    values = union_all(
-        tables[table].selectExpr(f"{text} AS value", f"{family} AS family", f"{member} AS member")
-        for member, (table, (text, family)) in enumerate(keys.items())
-    )
-    counts = [F.expr(f"count_if(member = {member}) AS {table}") for member, table in enumerate(keys)]
-    return _findings(values.where("value IS NOT NULL").groupBy("value", "family").agg(*counts), faults)
+        own = (table, *rules.primary_key)
+        count = count_of(own, own)
+        faults[f"{table}: unique {', '.join(rules.primary_key)}"] = f"{count} > 1", "value", count
+        for link in rules.links(tables, on_own_key=True):
+            parent = link.parent, link.parent_column
+            is_orphan = f"{count_of(own, parent)} > 0 AND {count_of(parent, parent)} = 0"
+            faults[f"{table}: {link.column} in {link.parent}"] = is_orphan, "value", count
+    members = list(family_of)
+
+    def values(table: str, *columns: str) -> DataFrame:
+        text = " || ', ' || ".join(f"string({column})" for column in columns)
+        family, member = members.index(family_of[table, *columns]), members.index((table, *columns))
+        return tables[table].selectExpr(f"{text} AS value", f"{family} AS family", f"{member} AS member")
+
+    counts = [F.expr(f"count_if(member = {member}) AS count_{member}") for member in range(len(members))]
+    keys = union_all(values(*member) for member in members).where("value IS NOT NULL")
+    return _findings(keys.groupBy("value", "family").agg(*counts), faults)
 
 
 def violations(tables: Mapping[str, DataFrame], constraints: Mapping[str, Constraints]) -> DataFrame:
-    """Rows of a broken ``constraint``, an offending ``value`` and a ``row_count``. Sound tables give none.
+    """One row per broken ``constraint`` and offending ``value``, with its ``row_count``. Sound tables give none.
 
-    A link to another table is audited if that one is among ``tables``.
+    A foreign key is audited if its parent is among ``tables``.
     """
-    of_rows = [_row_faults(table, rules, tables) for table, rules in constraints.items()]
-    return union_all([_key_faults(tables, constraints), *of_rows])
+    of_rows = union_all(_row_faults(table, rules, tables) for table, rules in constraints.items())
+    counted = of_rows.groupBy("constraint", "value").agg(F.sum("row_count").alias("row_count"))
+    return _key_faults(tables, constraints).unionByName(counted)

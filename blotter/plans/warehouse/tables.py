@@ -61,12 +61,12 @@ CONSTRAINTS = {
         ["crime_id"],
         ["crime_date", "lsoa_code"],
         [
+            ForeignKey("crime_id", DIM_CRIME, "crime_id"),
             ForeignKey("crime_date", DIM_DATE, "date_key"),
             ForeignKey("lsoa_code", DIM_GEOGRAPHY, "lsoa_code"),
             ForeignKey("weather_id", DIM_WEATHER, "weather_id"),
             ForeignKey("pop_id", DIM_POPULATION, "pop_id"),
         ],
-        extends=DIM_CRIME,
     ),
 }
 
@@ -105,4 +105,4 @@ def check_tables(tables: Mapping[str, DataFrame], names: Iterable[str] | None =
 def check_additions(read: Callable[[str], DataFrame], added: Mapping[str, DataFrame]) -> None:
     """Check only the rows added to some tables, against each other and against the stored lookups."""
     parents = {link.parent for name in added for link in CONSTRAINTS[name].foreign_keys}
-    check_tables({**{name: read(name) for name in parents}, **added}, added)
+    check_tables({**{name: read(name) for name in parents - added.keys()}, **added}, added)

@@ -30,7 +30,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def write_export(edition: Location, name: str, table: DataFrame, file_format: str) -> None:
     """Write one table of an edition that is not published yet."""
-    table.write.save((edition / name).path, file_format, **WRITE_OPTIONS[file_format])
+    table.write.options(**WRITE_OPTIONS[file_format]).save((edition / name).path, file_format)
     (edition / name).create_file(_LAYOUT_FILE, json.dumps({"format": file_format, "schema": table.schema.toDDL()}))
 
 

@@ -65,10 +65,10 @@ def test_a_backtest_reads_only_the_files_of_its_two_months(large, messy, messy_w
     assert_matches_sql(job(large, str(copy)), messy, spec_sql(job.__name__))
 
 
-def test_the_key_check_shuffles_nothing_of_the_incidents_but_their_ids(large, messy_warehouse):
+def test_the_key_check_shuffles_nothing_of_the_incidents_but_ids_and_faults(large, messy_warehouse):
     store = TableStore(large, messy_warehouse)
     plan = plan_of(violations({name: store.read(name) for name in CONSTRAINTS}, CONSTRAINTS))
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["value"]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["value", "constraint"]
     assert len(re.findall(r"data/(?:dim|fact)_crime.*ReadSchema: struct<crime_id:string>", plan)) == 2
 
 

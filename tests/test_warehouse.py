@@ -17,6 +17,7 @@ from blotter.plans.warehouse import force_load, full_load
 from blotter.plans.warehouse.force_load import append_force
 from blotter.plans.warehouse.full_load import LoadStopped, build_warehouse, load_warehouse
 from blotter.plans.warehouse.tables import ConstraintError
+from blotter.sources.editions import export_path, read_export
 from blotter.sources.schemas import SchemaError
 from blotter.sources.store import TableStore
 from tests.made_up import ASB, outcome, report, write_table
@@ -153,9 +154,9 @@ def test_a_further_force_is_appended_once_and_cannot_take_an_id(spark, town, tmp
     assert set(first.tables["fact_crime"].folders) < set(store.latest().tables["fact_crime"].folders)
     assert_rows(
         store.read("dim_crime").drop("source_id"), [
-            ("held", "metro", 1, 0, 0),
-            ("new", "river", 2, 0, 1),
-            ("old", "river", 1, 0, 0),
+            ("held", "metro", 1, 0, 0, 201606),
+            ("new", "river", 2, 0, 1, 201606),
+            ("old", "river", 1, 0, 0, 201301),
         ]
     )
     assert_rows(store.read("rejected_incidents").select("crime_id"), [("held",), ("held unlocated",)])
@@ -171,6 +172,7 @@ def test_the_dashboard_gets_readable_csv_files_and_six_views(spark, messy, messy
     assert_matches_sql(counts, messy, spec_sql("dashboard_export"))
     store = TableStore(spark, tmp_path)
     for name in ("police_efficiency", "weather_trend", "rate_forecast", "count_change_forecast"):
+        assert_rows(read_export(spark, export_path(store.folder, name)), store.read(f"export_{name}"))
         assert_rows(store.read(f"export_{name}"), sql_rows(messy, spec_sql(name)))
     with open(next(Path(*store.paths("export_police_efficiency")).glob("*.csv")), encoding="utf-8") as file:
         rows = list(csv.DictReader(file))
