@@ -19,6 +19,8 @@ from blotter.session import get_session
 from blotter.sources.schemas import SchemaError
 from blotter.streaming.runner import follow_inbox
 
+COMMANDS = (*JOBS.values(), follow_inbox, run_sql)
+
 
 def _day(text: str) -> date:
     return date.today() if text == "today" else date.fromisoformat(text)
@@ -60,18 +62,18 @@ def _add_job(commands, job: Job) -> None:
     command.set_defaults(job=job)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One command per batch job, ``follow_inbox`` for the streaming jobs, and ``run_sql``."""
-    parser = argparse.ArgumentParser(prog="blotter", description="A police incident warehouse on Spark.")
+def build_parser(jobs: Sequence[Job] = COMMANDS, program: str = "blotter") -> argparse.ArgumentParser:
+    """One command per job."""
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (*JOBS.values(), follow_inbox, run_sql):
+    for job in jobs:
         _add_job(commands, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = COMMANDS, program: str = "blotter") -> None:
     """Run the job that the arguments name, and show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     job, rows_to_show, save_path = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("blotter").setLevel(logging.INFO)
