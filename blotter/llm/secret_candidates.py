@@ -40,10 +40,12 @@ _SAMPLE_WORDS = r"\b(?:example|sample|dummy|fake|placeholder|mock)\b(?!\.)"
 _SAMPLE_PATHS = "test|example|sample|fixture|mock|docs?/|readme"
 _SETTINGS_PATHS = r"\.env|config|setting|secret|credential|deploy|prod"
 
-# Every branch starts after a character that is no letter or digit, and none backtracks, so a scan is linear.
+# A key block, even if cut short; a value assigned with = or :; or a long run with a digit or a key id's prefix.
+# Every branch starts after a character that is no letter or digit, and backtracks little, so a scan is linear.
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 CANDIDATE = (
     "(?<![A-Za-z0-9])(?:"
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w\s+/=]{0,8000}+-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+    rf"-----BEGIN {_KEY_LABEL}(?:(?s:.{{0,8000}}?)-----END {_KEY_LABEL}|(?:\s++[A-Za-z0-9+/=]{{16,}}+)*+)"
     r"""|(?<=[=:]|[=:][ "']|[=:] ["'])(?!//|Bearer )[^\s"'=:,;@&]{6,}+={0,2}"""
     r"|(?=[\w+/-]{16})(?<![_+/-])(?=AKIA|ASIA|[A-Za-z_+/-]*+\d)[\w+/-]++(?:\.[\w-]{10,}+){0,2}={0,2}"
     ")"
