@@ -125,3 +125,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         F.size("passages").alias("n_passages"),
     )
+
+
+JOBS = (
+    pseudo_likelihood_scores,
+    grammar_token_shards,
+    adaptive_quality,
+    simhash_groups,
+    multiprobe_neighbours,
+    url_verdicts,
+    differencing_packing,
+    secret_findings,
+    source_mix,
+    toxicity_scores,
+)

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 from blotter.llm.columns import WORD, document_id, whole_text
 from blotter.llm.flow import route, share_out
 from blotter.operators.joins import join_lookup
-from blotter.sources.scratch import passing_snapshots, snapshot
+from blotter.sources.scratch import Keep, passing_snapshots, snapshot
 
 _DRAW_BITS, _BIN_BITS = 62, 12
 _STRETCH = pa.schema(
@@ -90,7 +90,7 @@ def _stretches(ledger: DataFrame, recipe: Recipe) -> DataFrame:
     return ledger.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _STRETCH))
 
 
-def _draws_at(cuts: DataFrame, ledger: DataFrame, keep) -> DataFrame:
+def _draws_at(cuts: DataFrame, ledger: DataFrame, keep: Keep) -> DataFrame:
     """For each ``pattern`` and ``word`` on its tape, the least ``draw`` whose document lies mostly after it."""
 
     def words_before(keys: Sequence[str], order: str) -> Column:

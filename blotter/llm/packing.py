@@ -1,7 +1,8 @@
 """Packing documents into training sequences of nearly equal, nearly full length."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
 
@@ -92,7 +93,8 @@ def _sequences(rows: EncodedRows, capacity: int, max_padding: float, pool_size:
     yield from fill_windows(pool, capacity, max_padding)
 
 
-class Packer(NamedTuple):
+@dataclass(frozen=True)
+class Packer:
     """Encodes documents, ends each with ``end_id``, and packs them into sequences of at most ``capacity`` ids.
 
     A long document first fills whole sequences. What remains of ``pool_size`` documents at a time is shared out
@@ -131,7 +133,7 @@ class Packer(NamedTuple):
 
         return self._pack(documents, describe, _SEQUENCE)
 
-    def _pack(self, documents: DataFrame, describe, schema: pa.Schema) -> DataFrame:
+    def _pack(self, documents: DataFrame, describe: Callable[..., Iterable[tuple]], schema: pa.Schema) -> DataFrame:
         encode_rows = row_encoder(documents.sparkSession, self.tokenizer_file, self.end_id)
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ lies far outside its group's quartiles, so a clean group loses nothing. A group
 against its merged language, or else against the merged corpus.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -56,7 +56,7 @@ class QualityRules:
     sketch_size: int = 8192
 
 
-def _with_twins(items: Column, key) -> Column:
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items of an array whose key another item shares."""
 
     def beside_equal(ordered: Column) -> Column:
