@@ -6,6 +6,7 @@ number of parts, however late. The checksums recognise rows that come back in a
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +23,15 @@ class RewrittenDelivery(ValueError):
 
 
 def rows_by_file(feeds: Feeds, kinds: Sequence[str]) -> DataFrame:
-    return feeds.rows(kinds).withColumn("file", F.input_file_name())
+    """Feed rows with their ``file``. One without a day counts as delivered long ago, so that it has a receipt too."""
+    day = F.coalesce("delivered_on", F.lit(date(1970, 1, 1)))
+    return feeds.rows(kinds).withColumns({"file": F.input_file_name(), "delivered_on": day})
 
 
 def _listing(feeds: Feeds, kinds: Sequence[str]) -> DataFrame:
-    return feeds.files(f"{force}_{kind}" for force in feeds.forces for kind in kinds)
+    """The files of those feeds that are there. A delivery need not hold all of them, but must hold some."""
+    names = [f"{force}_{kind}" for force in feeds.forces for kind in kinds]
+    return feeds.files(list(filter(feeds.has_table, names)) or names)
 
 
 def _checksums(feeds: Feeds, kinds: Sequence[str]) -> DataFrame:

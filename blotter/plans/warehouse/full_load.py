@@ -97,8 +97,9 @@ def load_warehouse(source: DerivedWarehouse, store: TableStore, stop_after: str
         raise ValueError(f"stop_after must be one of {', '.join([CASE_FILES, *CONSTRAINTS])}.")
     feeds = source.feeds
     inputs = warehouse_inputs(feeds.forces)
-    feeds.check_schemas(inputs)
-    with store.transaction(f"{__version__} {source.calendar} {feeds.fingerprint(inputs)}") as transaction:
+    checks = [partial(feeds.check_schemas, inputs), partial(feeds.fingerprint, inputs)]
+    _, fingerprint = run_together(store.spark, checks)
+    with store.transaction(f"{__version__} {source.calendar} {fingerprint}") as transaction:
 
         def finish(step: _Step) -> None:
             if not all(transaction.has_saved(name) for name in step.tables):

@@ -21,7 +21,7 @@ from blotter.plans.warehouse.further_deliveries import load_delivery
 from blotter.sources.schemas import DEFAULT_FORCES, WEATHER_TABLES, SchemaError, feed_tables
 from blotter.sources.store import TableStore
 from blotter.streaming.runner import follow_inbox
-from tests.made_up import ASB, messy_tables, report, rewrite_table, write_table, write_tables
+from tests.made_up import ASB, messy_tables, outcome, report, rewrite_table, write_table, write_tables
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
 
@@ -54,13 +54,16 @@ def test_a_second_delivery_gives_the_warehouse_of_a_rebuild_and_counts_once(
         assert_matches_sql(JOBS[name](spark, store.folder), messy, spec_sql(name))
 
 
-def test_appending_a_loaded_force_takes_in_its_new_files(spark, town, tmp_path):
+def test_a_loaded_force_takes_new_files_and_a_delivery_of_outcomes_alone(spark, town, tmp_path):
     folder, store = town(river_outcome=[]).feeds.folder, TableStore(spark, tmp_path)
     deliveries = {"june": [report("a", "2016-07")], "late": [report("a"), report(None, crime_type=ASB)]}
     for name, rows in deliveries.items():
         write_table(Path(folder, "river_street.parquet", f"{name}.parquet"), "river_street", rows)
         append_force(store, folder, "river")
     assert_rows(store.read("fact_crime").select("source_id", "crime_date"), [("a", 201606), (None, 201606)])
+    write_table(tmp_path / "delivery" / "river_outcome.parquet", "river_outcome", [outcome("a", delivered=None)])
+    load_delivery(spark, str(tmp_path / "delivery"), store.folder)
+    assert_rows(store.read("fact_crime").select("source_id", "outcome_date"), [("a", 201607), (None, None)])
 
 
 @pytest.fixture
