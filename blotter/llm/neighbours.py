@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.probing import CELL_MASK, HashTables
@@ -107,20 +107,14 @@ def _rerank(visits: pa.Table, entries: pa.Table, count: int) -> pa.Table:
     return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
 
 
-def _meet(visits: DataFrame, entries: DataFrame, count: int, block_rows: int, keep: Keep) -> DataFrame:
-    """Bring visits and entries together cell by cell, in bounded blocks, and merge the blocks' candidates."""
+def _meet(visits: DataFrame, entries: DataFrame, count: int) -> DataFrame:
+    """Bring a cell's ``visit_parts`` and ``entry_parts`` together in blocks, and merge the blocks' candidates."""
 
-    def parts_per_cell(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_parts"))
-
-    grid = keep(parts_per_cell(visits, "visit").join(parts_per_cell(entries, "entry"), "cell"))
-
-    def in_blocks(rows: DataFrame, side: str, other: str):
-        own_part = F.pmod(F.xxhash64("vec_id", "vector"), F.col(f"{side}_parts")) + 1
+    def in_blocks(rows: DataFrame, side: str, other: str) -> GroupedData:
+        own_part = F.pmod(F.xxhash64("vec_id"), F.col(f"{side}_parts")) + 1
         other_parts = F.explode(F.sequence(F.lit(1), F.col(f"{other}_parts")))
-        placed = join_lookup(rows, grid, "cell")
-        placed = placed.select(*rows.columns, own_part.alias(f"{side}_part"), other_parts.alias(f"{other}_part"))
-        return placed.groupBy("cell", "visit_part", "entry_part")
+        placed = rows.withColumns({f"{side}_part": own_part, f"{other}_part": other_parts})
+        return placed.drop("visit_parts", "entry_parts").groupBy("cell", "visit_part", "entry_part")
 
     blocks = in_blocks(visits, "visit", "entry").cogroup(in_blocks(entries, "entry", "visit"))
     candidates = blocks.applyInArrow(
@@ -132,11 +126,22 @@ def _meet(visits: DataFrame, entries: DataFrame, count: int, block_rows: int, ke
     return ranked.filter(F.col("rank") <= count).distinct()
 
 
-def _scan(queries: DataFrame, rows: DataFrame, count: int, block_rows: int, keep: Keep) -> DataFrame:
+def _probe(visits: DataFrame, entries: DataFrame, count: int, block_rows: int, keep: Keep) -> DataFrame:
+    """The nearest entries in the probed buckets. Each cell is cut into as many parts as its size asks for."""
+
+    def parts_per_cell(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_parts"))
+
+    grid = keep(parts_per_cell(visits, "visit").join(parts_per_cell(entries, "entry"), "cell"))
+    return _meet(join_lookup(visits, grid, "cell"), join_lookup(entries, grid, "cell"), count)
+
+
+def _scan(queries: DataFrame, rows: DataFrame, count: int, block_rows: int) -> DataFrame:
     """The true neighbours: all rows lie in one bucket, which every query probes."""
-    only = F.lit(0).cast("long")
-    visits = queries.withColumns({"buckets": F.array(only), "cell": only})
-    return _meet(visits, rows.withColumns({"bucket": only, "cell": only}), count, block_rows, keep)
+    sizes = {"cell": 0, "visit_parts": queries.count() // block_rows + 1, "entry_parts": rows.count() // block_rows + 1}
+    grid = {name: F.lit(size).cast("long") for name, size in sizes.items()}
+    visits = queries.withColumns(grid).withColumn("buckets", F.array("cell"))
+    return _meet(visits, rows.withColumns(grid).withColumn("bucket", F.col("cell")), count)
 
 
 def _comparable(embeddings: DataFrame, queries: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame, int, int]:
@@ -158,7 +163,7 @@ def _fit_tables(rows: DataFrame, dimension: int, size: int, count: int, search:
     if size < 2:
         return tables
     sample = keep(rows.orderBy(F.xxhash64("vec_id", F.lit(search.seed))).limit(search.sample_size))
-    truth = keep(_scan(sample, rows, count, block_rows, keep))
+    truth = keep(_scan(sample, rows, count, block_rows))
     neighbours, queries = join_lookup(rows, truth, "vec_id").toArrow(), sample.toArrow().sort_by("vec_id")
     owners = np.searchsorted(queries["vec_id"].to_numpy(), neighbours["query_id"].to_numpy())
     return tables.tuned(_matrix(queries["vector"]), owners, _matrix(neighbours["vector"]), search.recall)
@@ -181,13 +186,14 @@ def nearest_neighbours(
         rows, queries, dimension, size = _comparable(embeddings, queries, keep)
         block_rows = max(search.block_values // dimension, 1)
         tables = _fit_tables(rows, dimension, size, count, search, keep)
-        found = snapshot(_meet(keep(_visits(queries, tables)), _entries(rows, tables, keep), count, block_rows, keep))
+        visits, entries = keep(_visits(queries, tables)), _entries(rows, tables, keep)
+        found = snapshot(_probe(visits, entries, count, block_rows, keep))
 
         served = found.filter(F.col("rank") == count).select("query_id")
         remote = keep(queries.join(served, F.col("vec_id") == F.col("query_id"), "left_anti"))
         if remote.isEmpty():
             return found
-        rest = _scan(remote, rows, count, block_rows, keep)
+        rest = _scan(remote, rows, count, block_rows)
         return snapshot(found.join(served, "query_id", "left_semi").unionByName(rest))
 
 
@@ -196,6 +202,6 @@ def measure_recall(embeddings: DataFrame, queries: DataFrame, found: DataFrame,
     ship_package(embeddings.sparkSession)
     with passing_snapshots(embeddings.sparkSession) as keep:
         rows, queries, dimension, _ = _comparable(embeddings, queries, keep)
-        truth = keep(_scan(queries, rows, count, max(Search.block_values // dimension, 1), keep))
+        truth = keep(_scan(queries, rows, count, max(Search.block_values // dimension, 1)))
         missed = truth.join(found, ["query_id", "vec_id"], "left_anti")
         return 1 - missed.count() / max(truth.count(), 1)
