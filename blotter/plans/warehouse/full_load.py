@@ -50,17 +50,11 @@ class _Step:
 
 
 def _cleaning_steps(transaction: Transaction, source: DerivedWarehouse) -> list[_Step]:
-    feeds = source.feeds
-
-    def write_cases() -> None:
-        transaction.accumulate(CASE_FILES, case_files(feeds.rows(), feeds.forces), CASE_KEY, afresh=True)
-
-    def write_months() -> None:
-        write_calendar(transaction, source.calendar, feeds.street(), afresh=True)
-
+    cases, street = case_files(source.feeds.rows(), source.feeds.forces), source.feeds.street()
     return [
-        _Step([CASE_FILES], write_cases),
-        _Step([DIM_DATE, STREET_MONTHS], write_months),
+        _Step([CASE_FILES], partial(transaction.accumulate, CASE_FILES, cases, CASE_KEY, afresh=True)),
+        _Step([DIM_DATE, STREET_MONTHS], partial(write_calendar, transaction, source.calendar, street, afresh=True)),
+        _Step([RECEIPTS], lambda: transaction.replace(RECEIPTS, receipts_for(source.feeds))),
         *(_Step([name], partial(write_dimension, transaction, source, name)) for name in LOOKUP_TABLES),
     ]
 
@@ -71,10 +65,7 @@ def _timeline(transaction: Transaction) -> DataFrame:
 
 def _dictionary_steps(transaction: Transaction, source: DerivedWarehouse) -> list[_Step]:
     entries = build_dictionaries(_timeline(transaction))
-    return [
-        _Step(list(DICTIONARIES.values()), partial(write_dictionaries, transaction, entries)),
-        _Step([RECEIPTS], lambda: transaction.replace(RECEIPTS, receipts_for(source.feeds))),
-    ]
+    return [_Step(list(DICTIONARIES.values()), partial(write_dictionaries, transaction, entries))]
 
 
 def _incident_steps(transaction: Transaction, source: DerivedWarehouse) -> list[_Step]:

@@ -126,18 +126,16 @@ class Feeds:
 
     def files(self, names: Iterable[str]) -> DataFrame:
         """Each ``file`` of these tables, its ``table_name``, and a ``version`` from its size and time. None is read."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        version = F.xxhash64("length", "modificationTime").alias("version")
-        return union_all(
-            reader.load(self._paths(name)).select(
-                F.lit(name).alias("table_name"), F.input_file_name().alias("file"), version
-            )
-            for name in names
-        )
+        return union_all(self._listing(self._paths(name)).withColumn("table_name", F.lit(name)) for name in names)
 
     def fingerprint(self, names: Iterable[str]) -> int:
         """A digest of the path, size and time of every file, which tells whether the tables changed between runs."""
-        return self.files(names).agg(F.bit_xor(F.xxhash64("file", "version"))).first()[0] or 0
+        files = self._listing([path for name in names for path in self._paths(name)])
+        return files.selectExpr("bit_xor(xxhash64(file, version))").first()[0] or 0
+
+    def _listing(self, paths: list[str]) -> DataFrame:
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("input_file_name() AS file", "xxhash64(length, modificationTime) AS version")
 
     @cached_property
     def _store(self) -> TableStore:
