@@ -22,7 +22,15 @@ PROCESS_WIDE_FIXTURES = {"monkeypatch", "caplog", "capsys"}
 
 @pytest.fixture(scope="module", autouse=True)
 def side_by_side(request, tmp_path_factory):
-    """Run a module's Spark tests on a few threads, as small jobs mostly wait. Each then reports its own outcome."""
+    """Run a module's Spark tests on a few threads, as small jobs mostly wait. Each then reports its own outcome.
+
+    Apart from ``tmp_path``, their fixtures must last at least as long as the module.
+    """
+
+    def can_share(test):
+        has_varying_fixture = hasattr(test, "callspec") and not test.get_closest_marker("parametrize")
+        runs_alone = has_varying_fixture or PROCESS_WIDE_FIXTURES.intersection(test.fixturenames)
+        return "spark" in test.fixturenames and not runs_alone
 
     def argument(test, name):
         if hasattr(test, "callspec") and name in test.callspec.params:
@@ -31,8 +39,7 @@ def side_by_side(request, tmp_path_factory):
 
     with ThreadPoolExecutor(max_workers=6) as pool:
         for test in request.session.items:
-            can_share = "spark" in test.fixturenames and PROCESS_WIDE_FIXTURES.isdisjoint(test.fixturenames)
-            if test.module is request.module and can_share:
+            if test.module is request.module and can_share(test):
                 arguments = {name: argument(test, name) for name in signature(test.obj).parameters}
                 test.runtest = pool.submit(test.obj, **arguments).result
 

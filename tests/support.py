@@ -3,12 +3,15 @@
 import contextlib
 import io
 import math
+import threading
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+_PRINTING = threading.Lock()
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -36,7 +39,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.explain()
     return printed.getvalue()
 

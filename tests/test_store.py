@@ -11,12 +11,8 @@ from blotter.sources.store import TableStore
 from tests.support import assert_rows
 
 
-@pytest.fixture
-def store(spark, tmp_path):
-    return TableStore(spark, tmp_path / "a store")
-
-
-def test_readers_see_a_transaction_whole_or_not_at_all(spark, store):
+def test_readers_see_a_transaction_whole_or_not_at_all(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "a store")
     before = store.publish("numbers", spark.range(2))
     with pytest.raises(RuntimeError), store.transaction() as transaction:
         transaction.replace("numbers", spark.range(5))
@@ -32,14 +28,16 @@ def test_readers_see_a_transaction_whole_or_not_at_all(spark, store):
     assert len(store.superseded_paths()) == 3 and not set(store.superseded_paths()) & set(store.paths("numbers"))
 
 
-def test_the_later_of_two_overlapping_writers_fails(spark, store):
+def test_the_later_of_two_overlapping_writers_fails(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "a store")
     with pytest.raises(FileExistsError), store.transaction() as slow:
         slow.replace("numbers", spark.range(1))
         TableStore(spark, store.folder).publish("numbers", spark.range(2))
     assert store.read("numbers").count() == 2
 
 
-def test_the_latest_of_many_commits_is_found(spark, store):
+def test_the_latest_of_many_commits_is_found(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "a store")
     for batch in range(13):
         with store.transaction() as transaction:
             transaction.mark_applied("stream", batch)
@@ -47,7 +45,8 @@ def test_the_latest_of_many_commits_is_found(spark, store):
     assert store.has_applied("stream", 12) and not store.has_applied("stream", 13)
 
 
-def test_appended_rows_are_conformed_to_the_declared_schema(spark, store):
+def test_appended_rows_are_conformed_to_the_declared_schema(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "a store")
     with store.transaction() as transaction:
         transaction.create("table", spark.createDataFrame([], "month int, amount bigint").schema, ["month"])
         assert transaction.read("table").isEmpty()
@@ -59,7 +58,8 @@ def test_appended_rows_are_conformed_to_the_declared_schema(spark, store):
     assert_rows(store.read("table"), [(1, 5), (2, 5)])
 
 
-def test_a_split_also_publishes_the_tables_that_get_no_rows(spark, store):
+def test_a_split_also_publishes_the_tables_that_get_no_rows(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "a store")
     with store.transaction() as transaction:
         transaction.split(
             spark.range(3),
@@ -69,7 +69,8 @@ def test_a_split_also_publishes_the_tables_that_get_no_rows(spark, store):
     assert [store.read(name).count() for name in ("low", "high", "none")] == [2, 1, 0]
 
 
-def test_a_split_loses_no_row_to_an_odd_or_unlisted_table_name(spark, store):
+def test_a_split_loses_no_row_to_an_odd_or_unlisted_table_name(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "a store")
     with store.transaction() as transaction:
         transaction.split(spark.range(3), F.lit("st mary's"), {"st mary's": ["id"]})
         with pytest.raises(ValueError, match="none of the tables"):
@@ -77,7 +78,8 @@ def test_a_split_loses_no_row_to_an_odd_or_unlisted_table_name(spark, store):
     assert store.read("st mary's").count() == 3
 
 
-def test_revisions_insert_update_and_delete_and_rewrite_only_their_partitions(spark, store):
+def test_revisions_insert_update_and_delete_and_rewrite_only_their_partitions(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "a store")
     batches = [{"a": 1, "b": 1, "c": None, "z": 9}, {"a": 2, "d": 0}, {"a": None, "b": 3}, {"x": None}, {"d": None}]
     expected, untouched_files = {}, set()
 
@@ -95,7 +97,8 @@ def test_revisions_insert_update_and_delete_and_rewrite_only_their_partitions(sp
     assert len(untouched_files) == 1
 
 
-def test_a_bucketed_table_shows_only_the_batches_that_were_published(spark, store):
+def test_a_bucketed_table_shows_only_the_batches_that_were_published(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "a store")
     def add(*ids, afresh=False):
         return transaction.accumulate("table", spark.range(*ids), ["id"], afresh)
 
@@ -117,7 +120,8 @@ def test_a_bucketed_table_shows_only_the_batches_that_were_published(spark, stor
     assert_rows(store.read("table"), [(7,)])
 
 
-def test_an_unpublished_table_is_named_in_the_error(store):
+def test_an_unpublished_table_is_named_in_the_error(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "a store")
     with pytest.raises(LookupError, match="absent"):
         store.read("absent")
 

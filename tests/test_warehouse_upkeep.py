@@ -66,8 +66,7 @@ def test_a_loaded_force_takes_new_files_and_a_delivery_of_outcomes_alone(spark,
     assert_rows(store.read("fact_crime").select("source_id", "outcome_date"), [("a", 201607), (None, None)])
 
 
-@pytest.fixture
-def later_town(town) -> str:
+def later_tables(town) -> str:
     """Raw tables with incidents and weather in 2019, but no population for that year yet."""
     weather = dict.fromkeys(WEATHER_TABLES.values(), [("2016-06", 100, "9"), ("2019-06", 100, "9")])
     months = {"old": "2011-12", "known": "2016-06", "new": "2019-06", "dry": "2019-07", "undated": None}
@@ -78,7 +77,8 @@ def add_population_of_2019(folder: str) -> None:
     rewrite_table(folder, "borough_pop", lambda sheet: sheet.append_column("pop_2019", pa.array([4000, 1], pa.int32())))
 
 
-def test_later_years_reach_a_report_through_its_parameters(spark, later_town, caplog):
+def test_later_years_reach_a_report_through_its_parameters(spark, town, caplog):
+    later_town = later_tables(town)
     add_population_of_2019(later_town)
     assert_rows(police_efficiency(spark, later_town).select("year"), [(2016,)])
     assert "3 street rows lie outside the calendar of 201201 to 201812" in caplog.text
@@ -89,8 +89,8 @@ def test_later_years_reach_a_report_through_its_parameters(spark, later_town, ca
     assert_rows(mart.select("year", "crime_rate"), [(2016, 1 / 3), (2019, 0.25)])
 
 
-def test_advancing_the_calendar_releases_what_waited_without_the_feeds(spark, later_town, tmp_path):
-    store = TableStore(spark, tmp_path)
+def test_advancing_the_calendar_releases_what_waited_without_the_feeds(spark, town, tmp_path):
+    later_town, store = later_tables(town), TableStore(spark, tmp_path)
     build_warehouse(spark, later_town, store.folder)
     assert store.latest().notes["waiting_incidents"] == {"before_calendar": 1, "after_calendar": 2}
     write_table(Path(later_town, "city_street.parquet"), "city_street", [])
