@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, each called as ``job(spark, folder)``.
 
-The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as ``<table>.parquet``. Vocabulary files lie
-in ``tokenizer_dir``, or else in the folder that the environment variable ``TOKENIZER_DIR`` names.
+The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as ``<table>.parquet``. It may also hold a
+team's own ``secret_labels`` (``text``, ``path``, ``is_secret``) and ``url_labels`` (``url``, ``blocked``). Vocabulary
+files lie in ``tokenizer_dir``, or else in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 import os
@@ -16,10 +17,11 @@ from blotter.llm.packing import Packer
 from blotter.llm.pseudo_likelihood import score_documents
 from blotter.llm.quality import judge_quality
 from blotter.llm.secret_examples import starter_findings
-from blotter.llm.secret_scan import find_secrets, fit_secret_forest
+from blotter.llm.secret_scan import SecretForest, find_secrets, fit_secret_forest
 from blotter.llm.simhash import near_duplicate_groups
 from blotter.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from blotter.llm.url_filter import Rule, judge_urls, page_word_counts
+from blotter.sources.filesystem import Location
 from blotter.sources.scratch import fresh_folder
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
@@ -37,6 +39,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return Location(spark, f"{folder}/{name}.parquet").exists()
+
+
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
@@ -50,6 +56,12 @@ def toxicity_model(documents: DataFrame, folder: str) -> ToxicityModel:
     return fit_toxicity(documents, read_table(documents.sparkSession, folder, "labels").filter(~_is_held_out()))
 
 
+def secret_forest(spark: SparkSession, folder: str) -> SecretForest:
+    """The forest learned from the folder's ``secret_labels``, or without them from the starter findings."""
+    is_labelled = has_table(spark, folder, "secret_labels")
+    return fit_secret_forest(read_table(spark, folder, "secret_labels") if is_labelled else starter_findings(spark))
+
+
 def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of sequences of 1,024 byte-level ids, each with a checksum before its ``ids``."""
     pieces = Packer(_tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=0, capacity=1024).pieces(documents)
@@ -96,7 +108,8 @@ def multiprobe_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page's address. Names are split into the words that the pages themselves use."""
     pages = read_table(spark, folder, "pages")
-    return judge_urls(pages, page_word_counts(pages), URL_RULES)
+    examples = read_table(spark, folder, "url_labels") if has_table(spark, folder, "url_labels") else None
+    return judge_urls(pages, page_word_counts(pages), URL_RULES, examples)
 
 
 def differencing_packing(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -105,9 +118,8 @@ def differencing_packing(spark: SparkSession, folder: str, tokenizer_dir: str |
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """List what looks like a credential in any document, with the verdict of the starter forest."""
-    forest = fit_secret_forest(starter_findings(spark))
-    return find_secrets(read_table(spark, folder, "documents"), forest, path_column="source")
+    """List what looks like a credential in any document, with the forest's verdict."""
+    return find_secrets(read_table(spark, folder, "documents"), secret_forest(spark, folder), path_column="source")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
