@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
-    spark-submit corpus_pipeline.py /data/corpus /data/sequences
+    spark-submit corpus_pipeline.py /data/corpus /data/sequences --work-dir /data/stages
 
-Each stage takes the documents that the one before it kept. Its result is written to the cluster's shared folder and
-read back, so a lost executor repeats only part of one stage.
+Each stage takes the documents that the one before it kept. Its result is written as Parquet and read back, so a lost
+executor repeats only part of one stage. With a work folder, a restarted run repeats no finished stage either.
 """
 
 import argparse
@@ -11,15 +11,18 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter import __version__
 from blotter.llm import jobs
 from blotter.llm.columns import spare_name
 from blotter.llm.mixing import mix
-from blotter.llm.secret_examples import starter_findings
-from blotter.llm.secret_scan import fit_secret_forest, redact_secrets
+from blotter.llm.secret_scan import redact_secrets
 from blotter.llm.simhash import drop_near_duplicates
 from blotter.llm.toxicity import drop_toxic
 from blotter.session import get_session
-from blotter.sources.scratch import fresh_folder, passing_snapshots
+from blotter.sources.feeds import Feeds
+from blotter.sources.filesystem import Location, OwnFolder
+from blotter.sources.scratch import fresh_folder, shared_folder
+from blotter.sources.store import TableStore
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +41,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Redact credentials, and restate ``n_chars`` where a text changed. Every row stays, and a null text stays null."""
     original = spare_name(docs, "original")
-    forest = fit_secret_forest(starter_findings(spark))
+    forest = jobs.secret_forest(spark, sf_dir)
     redacted = redact_secrets(docs.withColumn(original, F.col("text")), forest, path_column="source")
     n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).drop(original)
@@ -63,26 +66,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """Changes with any input file, with the stages and their settings, and with the library's version."""
+    tables = [name for name in ("documents", "labels", "secret_labels") if jobs.has_table(spark, sf_dir, name)]
+    settings = [name for name, _ in STAGES], jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE, jobs.RECIPE
+    return f"{__version__} {Feeds(spark, sf_dir).fingerprint(tables)} {settings}"
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, write the pieces to a new folder, and return them.
 
+    A ``work_dir`` keeps the documents after each stage before packing, under the stage's name. A later run on the
+    same input files then skips those stages. Without it, they are removed when the run ends.
+
     Further columns pass through as far as packing, and no rows give no pieces.
     """
     *cleaning, (_, last_stage) = STAGES
+    version = _input_version(spark, sf_dir)
     docs, output_dir = jobs.read_table(spark, sf_dir, "documents"), output_dir or fresh_folder(spark, "sequences")
-    with passing_snapshots(spark) as keep:
-        for _, stage in cleaning:
-            docs = keep(stage(spark, docs, sf_dir))
+    if Location(spark, output_dir).exists():
+        raise FileExistsError(f"{output_dir} exists already. Name a new folder for the pieces.")
+    with OwnFolder(Location(spark, shared_folder(spark))) as scratch:
+        store = TableStore(spark, work_dir or scratch.path)
+        for name, stage in cleaning:
+            if store.latest().notes.get(name, {}).get("input_version") != version:
+                with store.transaction() as transaction:
+                    kept = transaction.replace(name, stage(spark, docs, sf_dir))
+                    transaction.note(name, documents=kept.count(), input_version=version)
+            docs = store.read(name)
         last_stage(spark, docs, sf_dir).write.parquet(output_dir, compression="zstd")
     return spark.read.parquet(output_dir)
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
-    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet and perhaps secret_labels.parquet")
     parser.add_argument("output", help="a new folder for the pieces of the sequences")
+    parser.add_argument("--work-dir", help="keeps each stage's documents, so that a stopped run can be resumed")
     options = parser.parse_args()
-    run(get_session(), options.folder, options.output)
+    run(get_session(), options.folder, options.output, options.work_dir)
 
 
 if __name__ == "__main__":
