@@ -1,7 +1,7 @@
 """The raw inputs, and one common shape for the rows that police forces deliver."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +11,8 @@ from pyspark.sql.types import StructType
 from blotter.operators.reshape import no_rows, union_all
 from blotter.session import run_together
 from blotter.sources.filesystem import Location
-from blotter.sources.schemas import (
-    DEFAULT_FORCES,
-    OUTCOME,
-    STREET,
-    WEATHER_TABLES,
-    SchemaError,
-    column_types,
-    schema_of,
-)
+from blotter.sources.layouts import read_checked
+from blotter.sources.schemas import DEFAULT_FORCES, OUTCOME, STREET, WEATHER_TABLES, SchemaError, schema_of
 from blotter.sources.store import TableFiles, TableStore
 
 # How each kind of feed fills the columns that street and outcome rows share.
@@ -35,32 +28,6 @@ _COMMON_SHAPE = {
 }
 
 
-@lru_cache(maxsize=1024)
-def _stored_types(spark: SparkSession, file: str, version: tuple[int, int]) -> dict[str, str]:
-    """The type of each column of a Parquet file. Its ``version`` only keeps a rewritten file out of the cache."""
-    return {name.lower(): data_type for name, data_type in spark.read.parquet(file).dtypes}
-
-
-def read_checked(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
-    """Parquet files under a table's declared schema. Raises ``SchemaError`` if the first or last one departs from it.
-
-    Without the check, Parquet would fill a missing column with nulls and a job would lose its rows.
-    """
-    rows = spark.read.schema(schema_of(name)).parquet(*paths)
-    files = sorted(map(unquote, rows.inputFiles()))
-    layouts = [_stored_types(spark, file, Location(spark, file).version()) for file in {*files[:1], *files[-1:]}]
-    schema = schema_of(name, [column for found in layouts for column in found])
-    faults = [
-        f"{name}.{column} should be {data_type} but is {found.get(column, 'missing')}"
-        for column, data_type in column_types(schema).items()
-        for found in layouts
-        if found.get(column) != data_type
-    ]
-    if faults:
-        raise SchemaError("; ".join(dict.fromkeys(faults)))
-    return rows if schema == schema_of(name) else spark.read.schema(schema).parquet(*paths)
-
-
 class Feeds:
     """The raw tables in a folder.
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.plans.incremental.deliveries import Delivery, Merge, apply_once
-from blotter.sources.feeds import Feeds, read_checked
+from blotter.sources.feeds import Feeds
 from blotter.sources.filesystem import Location
 from blotter.sources.flat_files import CSV_OPTIONS
+from blotter.sources.layouts import stream_checked
 from blotter.sources.schemas import DEFAULT_FORCES, schema_of
 from blotter.sources.store import TableStore
 
@@ -38,11 +39,11 @@ class Inbox(Feeds):
         self.trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def table(self, name: str) -> DataFrame:
-        """The stream of one table's files, under its declared schema, against which those present are checked."""
+        """The stream of one table's files, under its declared schema. A file that lacks a column stops it."""
         arrivals = Location(self.spark, f"{self.folder}/{name}")
         arrivals.make_folder()
         if self.file_format == "parquet":
-            read_checked(self.spark, name, [arrivals.path])
+            return stream_checked(self.spark, name, arrivals.path, self.options)
         return self.spark.readStream.load(arrivals.path, self.file_format, schema_of(name), **self.options)
 
     def start(self, name: str, results: DataFrame, mode: str, store: TableStore, merge: Merge) -> StreamingQuery:
