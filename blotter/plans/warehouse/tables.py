@@ -1,14 +1,16 @@
 """The ten tables of the warehouse, their keys, and the check that guards them."""
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.operators.constraints import Constraints, ForeignKey, violations
 from blotter.operators.dictionaries import LABEL_KINDS
 from blotter.operators.facts import FACT_COLUMNS
+from blotter.session import run_together
 
 DIM_BOROUGH = "dim_borough"
 DIM_GEOGRAPHY = "dim_geography"
@@ -94,8 +96,15 @@ def check_tables(tables: Mapping[str, DataFrame], names: Iterable[str] | None =
     A foreign key is checked if its parent is among ``tables``. Raised inside a transaction, the
     error keeps every table of that transaction from being published.
     """
-    offenders = violations(tables, {name: CONSTRAINTS[name] for name in names or tables})
-    broken = offenders.groupBy("constraint").agg(F.sum("row_count"), F.min("value")).collect()
+
+    def broken_in(group: set[str]) -> list[Row]:
+        offenders = violations(tables, {name: CONSTRAINTS[name] for name in sorted(group)})
+        return offenders.groupBy("constraint").agg(F.sum("row_count"), F.min("value")).collect()
+
+    # The two large tables share one shuffle of their ids, which need not wait until the many small ones are planned.
+    checked, large = set(names or tables), {DIM_CRIME, FACT_CRIME}
+    audits = [partial(broken_in, group) for group in (checked & large, checked - large) if group]
+    broken = [row for rows in run_together(tables[min(checked)].sparkSession, audits) for row in rows]
     if broken:
         raise ConstraintError(
             "; ".join(f"{name} fails for {rows} rows, such as {value}" for name, rows, value in sorted(broken))
