@@ -52,6 +52,8 @@ CANDIDATE = (
 )
 _CLASS_CHANGE = "[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])|[^A-Za-z0-9](?=[A-Za-z0-9])"
 _CONTEXT_CHARACTERS = 40
+# No candidate is shorter than six characters, so this many gaps and candidates in a row cover the context.
+_CONTEXT_PIECES = 2 * (_CONTEXT_CHARACTERS // 6 + 1)
 
 
 def kind_of(value: Column) -> Column:
@@ -88,17 +90,22 @@ def candidates(text: Column, path: Column, dictionary: Sequence[str] = DICTIONAR
 
     The features are the value's length; how often its character class changes and a character repeats; its shares
     of digits, other signs and dictionary words; whether it has a known format; what the path says of the file; and
-    whether the neighbouring words speak of a secret, a checksum or an example.
+    whether the neighbouring words speak of a secret, a checksum or an example. Other candidates are neighbours too.
     """
 
     def described(values: Column, gaps: Column) -> Column:
-        def describe(value: Column, place: Column) -> Column:
-            before = F.lower(F.right(gaps[place], F.lit(_CONTEXT_CHARACTERS)))
-            after = F.lower(F.left(gaps[place + 1], F.lit(_CONTEXT_CHARACTERS)))
+        def describe(pieces: Column, value: Column, place: Column) -> Column:
+            # Cutting the context out of the whole text would walk it from its start for every candidate.
+            earlier = F.least(2 * place + 1, F.lit(_CONTEXT_PIECES))
+            leading = F.concat_ws("", F.slice(pieces, 2 * place + 2 - earlier, earlier))
+            trailing = F.concat_ws("", F.slice(pieces, 2 * place + 3, _CONTEXT_PIECES))
+            before = F.lower(F.right(leading, F.lit(_CONTEXT_CHARACTERS)))
+            after = F.lower(F.left(trailing, F.lit(_CONTEXT_CHARACTERS)))
             features = let(before, lambda near: _features(value, near, after, F.lower(path), dictionary))
             return F.struct(value.alias("value"), gaps[place].alias("before"), features.alias("features"))
 
-        return F.transform(values, describe)
+        in_order = F.flatten(F.zip_with(gaps, values, lambda gap, value: F.array(gap, value)))
+        return let(in_order, lambda pieces: F.transform(values, lambda value, place: describe(pieces, value, place)))
 
     def in_context(values: Column) -> Column:
         # Most texts have no candidate, and are not scanned a second time.
@@ -106,3 +113,9 @@ def candidates(text: Column, path: Column, dictionary: Sequence[str] = DICTIONAR
         return let(gaps, lambda bound: described(values, bound))
 
     return let(matches(text, CANDIDATE), in_context)
+
+
+def names_next(found: Column, place: Column) -> Column:
+    """Whether the candidate at a place among ``candidates`` is the name to which the next one is assigned."""
+    joint = F.concat(F.right(found[place]["value"], F.lit(1)), F.get(found, place + 1)["before"])
+    return F.coalesce(joint.rlike(r"""^(?:\w["']? ?)?[=:] ?["']?\z"""), F.lit(False))

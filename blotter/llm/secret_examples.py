@@ -20,6 +20,9 @@ _ASSIGNMENTS = (
     "Authorization: Bearer %s",
     "postgres://app:%s@db.example.com/orders",
     "GET /v1/items?access_token=%s&page=2",
+    "S3_SECRET_ACCESS_KEY=%s",
+    "OAUTH2_CLIENT_SECRET=%s",
+    "env: API_KEY=%s",
 )
 _ILLUSTRATIONS = ("password=%s  # dummy value", "for example token = '%s'", 'fake secret: "%s"')
 _CHECKSUMS = ("commit %s", "sha256: %s", "md5=%s", 'etag: "%s"', "request_id=%s", '"integrity": "%s"', "version = %s")

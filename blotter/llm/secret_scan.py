@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.columns import document_id, spare_name, whole_text
-from blotter.llm.secret_candidates import DICTIONARY, candidates, kind_of
+from blotter.llm.secret_candidates import DICTIONARY, candidates, kind_of, names_next
 from blotter.sources.scratch import passing_snapshots
 
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
@@ -58,9 +58,12 @@ def fit_secret_forest(
 
     At most ``max_findings`` are used, chosen by a hash. Rows without a label or without a candidate are ignored.
     If none is left, there is nothing to tell false alarms by, and every candidate counts as a secret.
+    In ``NAME=value`` the label is that of the value. The name is learned as no secret.
     """
-    features = F.explode(candidates(whole_text(), whole_text("path"), dictionary)["features"])
-    labelled = findings.select(F.col("is_secret").cast("double").alias("label"), features.alias("features")).dropna()
+    found = findings.select("is_secret", candidates(whole_text(), whole_text("path"), dictionary).alias("found"))
+    label = F.col("is_secret").cast("double") * (~names_next(F.col("found"), F.col("pos"))).cast("double")
+    each = found.select("*", F.posexplode_outer("found.features"))
+    labelled = each.select(label.alias("label"), F.col("col").alias("features")).dropna()
     with passing_snapshots(findings.sparkSession) as keep:
         sample = keep(labelled.orderBy(F.xxhash64("features", F.lit(seed)), "label").limit(max_findings))
         if sample.isEmpty():
