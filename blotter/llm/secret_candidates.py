@@ -40,16 +40,35 @@ _SAMPLE_WORDS = r"\b(?:example|sample|dummy|fake|placeholder|mock)\b(?!\.)"
 _SAMPLE_PATHS = "test|example|sample|fixture|mock|docs?/|readme"
 _SETTINGS_PATHS = r"\.env|config|setting|secret|credential|deploy|prod"
 
-# A key block, even if cut short; a value assigned with = or :; or a long run with a digit or a key id's prefix.
-# Every branch starts after a character that is no letter or digit, and backtracks little, so a scan is linear.
 _KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# All up to a key block's END, however its lines are quoted. The next BEGIN stops the search, which keeps it linear.
+_WHOLE_KEY = f"(?:[^-]++|-(?!----(?:BEGIN|END) {_KEY_LABEL}))*+-----END {_KEY_LABEL}"
+# Without an END: its headers, its lines of base64, and a short last line that is no word. Line breaks may be escaped.
+_BREAK = r"(?:\s|\\++[rn])++"
+_KEY_HEADER = r"(?:Version|Comment|Hash|Charset|MessageID|Proc-Type|DEK-Info):(?:[^\r\n\\]|\\++(?![rn]))*+"
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\/)"
+_LAST_LINE = rf"""(?=.[a-z]*+[A-Z0-9+/=]){_BASE64}++(?![^\r\n\\"'])"""
+_BROKEN_KEY = f"(?:{_BREAK}(?:{_KEY_HEADER}|{_BASE64}{{16,}}+))*+(?:{_BREAK}{_LAST_LINE})?+"
+
+
+def _quoted(quote: str) -> str:
+    """All up to the closing quote, after a secret's name. Other strings, such as addresses, are searched inside."""
+    opening = rf"""(?<={quote})(?<=(?i:{_SECRET_WORDS})["'\] \t]{{0,4}}[=:][=> \t]{{0,4}}{quote})"""
+    return rf"{opening}(?!//|Bearer |-----BEGIN |[,;)]*+\s)(?:[^{quote}\\\r\n]|\\.|{quote}{quote}){{6,}}+(?={quote})"
+
+
+# A key block; a quoted secret; a value assigned with = or :; or a long run with a digit or a key id's prefix.
+# Every branch starts after a character that is no letter or digit, and backtracks little, so a scan is linear.
+_QUOTED = "|".join(map(_quoted, "\"'"))
 CANDIDATE = (
     "(?<![A-Za-z0-9])(?:"
-    rf"-----BEGIN {_KEY_LABEL}(?:(?s:.{{0,8000}}?)-----END {_KEY_LABEL}|(?:\s++[A-Za-z0-9+/=]{{16,}}+)*+)"
+    f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_BROKEN_KEY})|{_QUOTED}"
     r"""|(?<=[=:]|[=:][ "']|[=:] ["'])(?!//|Bearer )[^\s"'=:,;@&]{6,}+={0,2}"""
     r"|(?=[\w+/-]{16})(?<![_+/-])(?=AKIA|ASIA|[A-Za-z_+/-]*+\d)[\w+/-]++(?:\.[\w-]{10,}+){0,2}={0,2}"
     ")"
 )
+# A quoted value may hold a known format anywhere.
+_ANY_FORMAT = "(?<![A-Za-z0-9])(?:" + "|".join(FORMATS.values()).replace("$", r"(?![\w-])") + ")"
 _CLASS_CHANGE = "[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])|[^A-Za-z0-9](?=[A-Za-z0-9])"
 _CONTEXT_CHARACTERS = 40
 # No candidate is shorter than six characters, so this many gaps and candidates in a row cover the context.
@@ -75,7 +94,7 @@ def _features(value: Column, before: Column, after: Column, path: Column, dictio
         share("[0-9]"),
         share("[^a-z0-9]"),
         share(words),
-        kind_of(value) != "generic",
+        value.rlike(_ANY_FORMAT),
         path.rlike(_SAMPLE_PATHS),
         path.rlike(_SETTINGS_PATHS),
         before.rlike(rf"(?:(?:{_SECRET_WORDS})(?: is)?\W{{1,6}}|://[^\s/:]+:)\z"),

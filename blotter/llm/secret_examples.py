@@ -24,6 +24,7 @@ _ASSIGNMENTS = (
     "OAUTH2_CLIENT_SECRET=%s",
     "env: API_KEY=%s",
 )
+_QUOTED = tuple(line for line in _ASSIGNMENTS if "'%s'" in line or '"%s"' in line)
 _ILLUSTRATIONS = ("password=%s  # dummy value", "for example token = '%s'", 'fake secret: "%s"')
 _CHECKSUMS = ("commit %s", "sha256: %s", "md5=%s", 'etag: "%s"', "request_id=%s", '"integrity": "%s"', "version = %s")
 _SETTINGS = ("name: %s", "Note: %s", 'class="%s"', "output = %s", "ref=%s", "title: '%s'")
@@ -66,6 +67,10 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     ]
     opaque = [some("hex", 12, 64), F.upper(some("hex", 16, 64)), some("mixed", 10, 48), some("base64", 20, 64)]
     chosen = [F.concat(some("mixed", 6, 12), one_of("sign", ["!", "#", "$", "%%", "*"]), some("digits", 1, 3))]
+    punctuated = [
+        F.concat(some("mixed", 1, 9), one_of("sign", "@&:;,= "), F.right("mixed", 5 + number("tail", 12))),
+        F.concat(F.lit("p"), F.translate(some("base64", 9, 40), "+/abcABC", "@&:;,!#=")),
+    ]
     stand_ins = [
         one_of("stand_in", ["your_api_key_here", "<password>", "${DB_PASSWORD}", "changeme", "INSERT-TOKEN-HERE"]),
         one_of("code", ["config.secret_value", "getPassword()", "required", "undefined", "[REDACTED]", "string"]),
@@ -89,6 +94,7 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
         case(True, _PROSE, formatted),
         case(True, _ASSIGNMENTS, opaque),
         case(True, _ASSIGNMENTS, opaque + chosen),
+        case(True, _QUOTED, punctuated),
         case(False, _ASSIGNMENTS, stand_ins),
         case(False, _ASSIGNMENTS + _PROSE, stand_ins + blanked),
         case(False, _ILLUSTRATIONS, opaque, _SAMPLE_PATHS),
