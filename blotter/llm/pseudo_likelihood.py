@@ -1,8 +1,9 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., "Masked language model scoring", 2020).
 
-Words and punctuation marks are hashed to a fixed number of slots, so the model's size does not depend on the corpus.
-The slots are counted over the whole corpus and binned by frequency into classes. The probability of a token given
-both sides is that of its class under a window network, times the token's share of its class.
+Words and punctuation marks are counted by their 64-bit hashes, in a table that grows with the corpus. The frequent
+ones are broadcast, each in a slot of its own, and one more slot stands for the rest. Slots are binned by frequency into
+classes. The probability of a token given both sides is that of its class under a window network, times the token's
+share of its class. That share comes from the token's own count, which for the rest is joined in from the table.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,16 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.columns import ids_and_texts
 from blotter.llm.window_network import EDGE, NetworkShape, WindowNetwork
 from blotter.llm.words import split_tokens
-from blotter.llm.workers import binary_rows, chunks, flat_values, ship_package
-from blotter.sources.scratch import passing_snapshots, snapshot
+from blotter.llm.workers import binary_rows, chunks, flat_values, offsets_of, ship_package
+from blotter.sources.scratch import Keep, passing_snapshots, snapshot
 
-_SLOT_TYPE = "<u4"
+_HASH_TYPE = "<i8"
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,8 @@ class Training:
 
     An epoch has several ``phases``, each over its own share of the documents. In a phase every task starts from the
     same weights and learns from its rows; the results are averaged, weighted by the tokens behind them.
+
+    At most ``slots`` tokens are broadcast. This bounds a task's memory, not the number of tokens that are told apart.
     """
 
     shape: NetworkShape = NetworkShape()
@@ -51,8 +55,7 @@ class Vocabulary:
     @classmethod
     def from_counts(cls, counts: np.ndarray, shape: NetworkShape) -> "Vocabulary":
         """Classes have equal mass, so the commonest tokens each get their own. Rare ones share an input per class."""
-        # As in Good-Turing smoothing, unseen tokens together weigh as much as those seen once.
-        weights = counts + (np.count_nonzero(counts == 1) + 1) / len(counts)
+        weights = counts.clip(1)
         by_frequency = np.argsort(-counts, kind="stable")
         mass = np.concatenate([[0], np.cumsum(weights[by_frequency])])
         classes, first = np.zeros(len(counts), np.int16), 0
@@ -81,58 +84,101 @@ class Vocabulary:
         return places, [(inputs[at : at + step + 2 * radius], classes[at : at + step]) for at in range(0, length, step)]
 
 
+@dataclass(frozen=True)
+class Head:
+    """The sorted hashes of the frequent ``tokens``, and their ``counts`` followed by that of the rest."""
+
+    tokens: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, counts: DataFrame, size: int) -> "Head":
+        """At most ``size`` of the commonest tokens. Equally common ones are all inside or all outside."""
+        histogram = counts.groupBy("count").agg(F.count("*").alias("kinds")).collect()
+        times, kinds = np.array(sorted(histogram, reverse=True), np.int64).reshape(-1, 2).T
+        is_rest = np.cumsum(kinds) > size
+        frequent = counts.filter(F.col("count") > int(times[is_rest].max(initial=0))).toArrow().sort_by("token")
+        # As in Good-Turing smoothing, unseen tokens together weigh as much as those seen once.
+        rest = times[is_rest] @ kinds[is_rest] + kinds[times == 1].sum() + 1
+        return cls(frequent["token"].to_numpy(), np.append(frequent["count"].to_numpy(), rest))
+
+    def slots(self, tokens: np.ndarray) -> np.ndarray:
+        """For each token its place in the head, or else the last slot."""
+        coded = pa.array(tokens).dictionary_encode()
+        distinct = coded.dictionary.to_numpy()
+        places = np.searchsorted(self.tokens, distinct)
+        if len(self.tokens):
+            places[self.tokens.take(places, mode="clip") != distinct] = len(self.tokens)
+        return places[coded.indices.to_numpy()]
+
+
 @dataclass(frozen=True)
 class MaskedModel:
+    """``counts`` has every ``token`` of the training corpus with its ``count``, and is never collected."""
+
     training: Training
+    counts: DataFrame
+    head: Head
     vocabulary: Vocabulary
     weights: np.ndarray
 
 
-def hash_tokens(documents: DataFrame, slots: int = Training.slots) -> DataFrame:
-    """``doc_id`` and the ``slots`` of each text's tokens: the form in which documents are trained on and scored."""
+def hash_tokens(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and the hashes of each text's ``tokens``: the form in which documents are trained on and scored."""
     ship_package(documents.sparkSession)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             tokens = split_tokens(chunk["text"], with_marks=True)
-            hashed = (tokens.hashes() % np.uint64(slots)).astype(_SLOT_TYPE)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "slots": binary_rows(hashed, tokens.rows)})
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "tokens": binary_rows(tokens.hashes(), tokens.rows)})
+
+    return ids_and_texts(documents).mapInArrow(encode, "doc_id long, tokens binary")
 
-    return ids_and_texts(documents).mapInArrow(encode, "doc_id long, slots binary")
+
+def count_tokens(hashed: DataFrame) -> DataFrame:
+    """Each distinct ``token`` in rows of ``hash_tokens``, with its ``count``."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pc.value_counts(flat_values(batch["tokens"], _HASH_TYPE)[0])
+            yield pa.record_batch(counted.flatten(), names=["token", "count"])
+
+    partial = hashed.select("tokens").mapInArrow(count, "token long, count long")
+    return partial.groupBy("token").agg(F.sum("count").alias("count"))
 
 
 def _sum_over_tasks(hashed: DataFrame, size: int, vector_of_task) -> np.ndarray:
     """Add up one vector per task by a shuffle on its positions, so that only the sum is ever collected."""
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = vector_of_task(flat_values(chunk["slots"], _SLOT_TYPE) for chunk in chunks(batches, "slots"))
+        vector = vector_of_task(flat_values(chunk["tokens"], _HASH_TYPE) for chunk in chunks(batches, "tokens"))
         positions = np.flatnonzero(vector)
         yield pa.record_batch({"position": positions.astype(np.int32), "value": vector[positions].astype(float)})
 
-    rows = hashed.select("slots").mapInArrow(entries, "position int, value double")
+    rows = hashed.select("tokens").mapInArrow(entries, "position int, value double")
     sums = rows.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(size)
     total[sums["position"].to_numpy()] = sums["value"].to_numpy()
     return total
 
 
-def fit_masked_model(hashed: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Count and learn from all rows of ``hash_tokens``, which are read several times and so should be stored."""
-    context = hashed.sparkSession.sparkContext
+def fit_masked_model(hashed: DataFrame, training: Training = Training(), keep: Keep = snapshot) -> MaskedModel:
+    """Count and learn from all rows of ``hash_tokens``, which are read several times and so should be stored.
 
-    def count(token_chunks) -> np.ndarray:
-        each = (np.bincount(slots, minlength=training.slots) for slots, _ in token_chunks)
-        return sum(each, np.zeros(training.slots, np.int64))
-
-    vocabulary = Vocabulary.from_counts(_sum_over_tasks(hashed, training.slots, count), training.shape)
-    shared = context.broadcast(vocabulary)
+    The model can be used for as long as ``keep`` stores its counts.
+    """
+    counts = keep(count_tokens(hashed))
+    head = Head.of(counts, training.slots)
+    vocabulary = Vocabulary.from_counts(head.counts, training.shape)
+    shared = hashed.sparkSession.sparkContext.broadcast((head, vocabulary))
 
     def after_phase(rows: DataFrame, start: np.ndarray) -> np.ndarray:
         def learn(token_chunks) -> np.ndarray:
+            head, vocabulary = shared.value
             network, seen = WindowNetwork(training.shape, start), 0
-            for slots, offsets in token_chunks:
-                seen += len(slots)
-                for inputs, classes in shared.value.stretches(slots, offsets, training)[1]:
+            for tokens, offsets in token_chunks:
+                seen += len(tokens)
+                for inputs, classes in vocabulary.stretches(head.slots(tokens), offsets, training)[1]:
                     network.learn(inputs, classes, training.learning_rate)
             return np.append(network.weights - start, 1).astype(float) * seen
 
@@ -140,30 +186,48 @@ def fit_masked_model(hashed: DataFrame, training: Training = Training()) -> Mask
         return start + (total[:-1] / max(total[-1], 1)).astype(np.float32)
 
     weights = training.shape.first_weights(vocabulary.class_log_shares, training.seed)
-    share = F.pmod(F.xxhash64("doc_id", "slots", F.lit(training.seed)), training.phases)
+    share = F.pmod(F.xxhash64("doc_id", "tokens", F.lit(training.seed)), training.phases)
     for number in range(training.epochs * training.phases):
         weights = after_phase(hashed.filter(share == number % training.phases), weights)
     shared.unpersist()
-    return MaskedModel(training, vocabulary, weights)
+    return MaskedModel(training, counts, head, vocabulary, weights)
 
 
-def score_tokens(hashed: DataFrame, model: MaskedModel) -> DataFrame:
-    """Score rows of ``hash_tokens`` with a model, which may come from another corpus."""
-    shared = hashed.sparkSession.sparkContext.broadcast(model)
+def _score_slots(hashed: DataFrame, model: MaskedModel) -> DataFrame:
+    """Scores as if each token outside the head had been seen once. Those tokens are listed as the ``rest``."""
+    shared = hashed.sparkSession.sparkContext.broadcast((model.training, model.head, model.vocabulary, model.weights))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        training, vocabulary = shared.value.training, shared.value.vocabulary
-        network = WindowNetwork(training.shape, shared.value.weights)
-        for chunk in chunks(batches, "slots"):
-            slots, offsets = flat_values(chunk["slots"], _SLOT_TYPE)
+        training, head, vocabulary, weights = shared.value
+        network = WindowNetwork(training.shape, weights)
+        for chunk in chunks(batches, "tokens"):
+            tokens, offsets = flat_values(chunk["tokens"], _HASH_TYPE)
+            slots, sizes = head.slots(tokens), np.diff(offsets)
+            is_rest = slots == len(head.tokens)
             places, stretches = vocabulary.stretches(slots, offsets, training)
             of_classes = np.concatenate([[], *(network.log_probabilities(*stretch) for stretch in stretches)])
-            owners = np.repeat(np.arange(len(chunk)), np.diff(offsets))
-            sums = np.bincount(owners, of_classes[places] + vocabulary.log_shares[slots], len(chunk)).astype(float)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": np.diff(offsets), "log_likelihood": sums})
+            each = of_classes[places] + vocabulary.log_shares[slots] - is_rest * np.log(head.counts[-1])
+            sums = np.bincount(np.repeat(np.arange(len(chunk)), sizes), each, len(chunk)).astype(float)
+            rest = pa.ListArray.from_arrays(offsets_of(is_rest)[offsets], tokens[is_rest])
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": sizes, "log_likelihood": sums, "rest": rest})
 
-    scores = hashed.mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
-    return scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    return hashed.mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double, rest array<long>")
+
+
+def score_tokens(hashed: DataFrame, model: MaskedModel) -> DataFrame:
+    """Score rows of ``hash_tokens`` with a model, which may come from another corpus, and store the result.
+
+    A token that the model has never seen is scored like a rare one that it has seen once.
+    """
+    with passing_snapshots(hashed.sparkSession) as keep:
+        # Ids may be null or repeated, so the rows are numbered. Storing them fixes the numbers.
+        rows = keep(_score_slots(hashed, model).withColumn("row", F.monotonically_increasing_id()))
+        rest = rows.select("row", F.explode("rest").alias("token"))
+        counted = rest.groupBy("row", "token").agg(F.count("*").alias("times")).join(model.counts, "token")
+        gains = counted.groupBy("row").agg(F.sum(F.col("times") * F.log("count")).alias("gain"))
+        log_likelihood = (F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood")
+        scores = rows.join(gains, "row", "left").select("doc_id", "n_tokens", log_likelihood)
+        return snapshot(scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens"))))
 
 
 def score_documents(documents: DataFrame, training: Training = Training()) -> DataFrame:
@@ -176,5 +240,5 @@ def score_documents(documents: DataFrame, training: Training = Training()) -> Da
     Every row gets a result, also if its ``doc_id`` is null or repeated; no rows give none. Other columns are ignored.
     """
     with passing_snapshots(documents.sparkSession) as keep:
-        hashed = keep(hash_tokens(documents, training.slots))
-        return snapshot(score_tokens(hashed, fit_masked_model(hashed, training)))
+        hashed = keep(hash_tokens(documents))
+        return score_tokens(hashed, fit_masked_model(hashed, training, keep))

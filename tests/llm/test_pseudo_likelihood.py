@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from blotter.llm.pseudo_likelihood import (
@@ -64,7 +65,7 @@ def chain(seed: int) -> list[str]:
 
 def test_unseen_text_beats_its_own_words_shuffled_and_scores_token_by_token(spark):
     def hashed(texts):
-        return snapshot(hash_tokens(documents(spark, list(enumerate(map(" ".join, texts)))), SMALL.slots))
+        return snapshot(hash_tokens(documents(spark, list(enumerate(map(" ".join, texts))))))
 
     model = fit_masked_model(hashed(map(chain, range(300))), SMALL)
     unseen = hashed([chain(1000), random.Random(0).sample(chain(1000), 100), chain(1001)[:1]])
@@ -73,12 +74,24 @@ def test_unseen_text_beats_its_own_words_shuffled_and_scores_token_by_token(spar
 
     network, vocabulary = WindowNetwork(SMALL.shape, model.weights), model.vocabulary
     for doc_id, stored in unseen.collect():
-        slots = np.frombuffer(stored, "<u4")
+        slots = model.head.slots(np.frombuffer(stored, "<i8"))
         inputs = np.array([EDGE, EDGE, *vocabulary.inputs[slots], EDGE, EDGE])
         each = [network.log_probabilities(inputs[at:][:5], [own]) for at, own in enumerate(vocabulary.classes[slots])]
         assert scores[doc_id].log_likelihood == approx(np.sum(each) + vocabulary.log_shares[slots].sum(), rel=1e-4)
 
 
+@pytest.mark.parametrize("slots", [1, 8, 2**10])
+def test_every_token_is_scored_by_its_own_count_however_few_are_broadcast(spark, slots):
+    counts = dict(zip(VOCABULARY, range(1, 41)))
+    rows = [((None, 7)[count % 2], " ".join([word] * count)) for word, count in counts.items()]
+    # With a single class, a token's probability is its share of the corpus. Unseen tokens weigh 2 here.
+    unigram = Training(NetworkShape(classes=1), slots=slots, phases=1)
+    scores = score_documents(documents(spark, rows), unigram).orderBy("n_tokens").collect()
+    total = sum(counts.values()) + 2
+    expected = [count * math.log(count / total) for count in counts.values()]
+    assert [row.log_likelihood for row in scores] == approx(expected, rel=1e-5)
+
+
 def test_odd_rows_and_empty_tables_are_scored(spark):
     scores = score_documents(documents(spark, odd_rows()), Training(slots=2**12, phases=1)).collect()
     counts = [0, 0, 0, 1, 2, 8, 14, 6, 1, 40_000, 80, 0, 80, 80, 80, 80]
