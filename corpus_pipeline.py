@@ -7,6 +7,8 @@ executor repeats only part of one stage. With a work folder, a restarted run rep
 """
 
 import argparse
+from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,6 @@ from blotter.session import get_session
 from blotter.sources.feeds import Feeds
 from blotter.sources.filesystem import Location, OwnFolder
 from blotter.sources.scratch import fresh_folder, shared_folder
-from blotter.sources.store import TableStore
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,14 +71,20 @@ def _input_version(spark: SparkSession, sf_dir: str) -> str:
     """Changes with any input file, with the stages and their settings, and with the library's version."""
     tables = [name for name in ("documents", "labels", "secret_labels") if jobs.has_table(spark, sf_dir, name)]
     settings = [name for name, _ in STAGES], jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE, jobs.RECIPE
-    return f"{__version__} {Feeds(spark, sf_dir).fingerprint(tables)} {settings}"
+    return sha256(f"{__version__} {Feeds(spark, sf_dir).fingerprint(tables)} {settings}".encode()).hexdigest()[:32]
+
+
+def _finished_attempt(folder: Location) -> Location | None:
+    """A stage's completely written result, if it has one. What a stopped run left behind is passed over."""
+    attempts = (folder / name for name in folder.children())
+    return next((attempt for attempt in attempts if (attempt / "_SUCCESS").exists()), None)
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, write the pieces to a new folder, and return them.
 
-    A ``work_dir`` keeps the documents after each stage before packing, under the stage's name. A later run on the
-    same input files then skips those stages. Without it, they are removed when the run ends.
+    A ``work_dir`` keeps the documents after each stage before packing, in ``<stage>/<input version>/<attempt>``. A
+    later run on the same input files then skips those stages. Without it, they are removed when the run ends.
 
     Further columns pass through as far as packing, and no rows give no pieces.
     """
@@ -87,13 +94,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, work_di
     if Location(spark, output_dir).exists():
         raise FileExistsError(f"{output_dir} exists already. Name a new folder for the pieces.")
     with OwnFolder(Location(spark, shared_folder(spark))) as scratch:
-        store = TableStore(spark, work_dir or scratch.path)
         for name, stage in cleaning:
-            if store.latest().notes.get(name, {}).get("input_version") != version:
-                with store.transaction() as transaction:
-                    kept = transaction.replace(name, stage(spark, docs, sf_dir))
-                    transaction.note(name, documents=kept.count(), input_version=version)
-            docs = store.read(name)
+            folder = Location(spark, work_dir or scratch.path) / name / version
+            kept = _finished_attempt(folder)
+            if kept is None:
+                kept = folder / uuid4().hex
+                stage(spark, docs, sf_dir).write.parquet(kept.path)
+            docs = spark.read.parquet(kept.path)
         last_stage(spark, docs, sf_dir).write.parquet(output_dir, compression="zstd")
     return spark.read.parquet(output_dir)
 

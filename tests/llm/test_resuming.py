@@ -3,7 +3,6 @@
 import pytest
 
 import corpus_pipeline
-from blotter.sources.store import TableStore
 from tests.llm.made_up import documents
 from tests.support import assert_rows
 
@@ -35,7 +34,13 @@ def test_a_restart_repeats_only_unfinished_stages_unless_the_input_changed(spark
     failing.clear()
     assert_rows(run("resumed"), [(4,)])
     assert calls == ["second", "last"]
-    assert_rows(TableStore(spark, f"{tmp_path}/work").read("first").select("doc_id"), [(2,), (3,), (4,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/work/first/*/*").select("doc_id"), [(2,), (3,), (4,)])
+
+    (marker,) = tmp_path.glob("work/second/*/*/_SUCCESS")
+    marker.unlink()
+    unfinished = set(marker.parent.iterdir())
+    assert_rows(run("rewritten"), [(4,)])
+    assert calls == ["second", "last"] and set(marker.parent.iterdir()) == unfinished
 
     deliver(5)
     with pytest.raises(FileExistsError):
