@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.sources.filesystem import Location, OwnFolder
 
 # Stores a frame for as long as the block that handed out this function lasts, and returns the stored copy.
-Keep = Callable[[DataFrame], DataFrame]
+# Keyword arguments are options for the Parquet writer.
+Keep = Callable[..., DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,9 +35,9 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def _write_and_read(spark: SparkSession, folder: str, frame: DataFrame) -> DataFrame:
+def _write_and_read(spark: SparkSession, folder: str, frame: DataFrame, **options: str) -> DataFrame:
     path = f"{folder}/snapshot-{uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
