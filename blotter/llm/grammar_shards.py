@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from blotter.llm.columns import ids_and_texts
 from blotter.llm.grammar import Grammar, compress
 from blotter.llm.tokenizing import ID_TYPE, EncodedRows, row_encoder
-from blotter.llm.workers import binary_rows, offsets_of, ship_package
+from blotter.llm.workers import LARGE_ROW_FILES, binary_rows, offsets_of, ship_package
 from blotter.operators.joins import join_lookup
 
 _GRAMMAR_ARRAYS = ("lefts", "rights", "lengths", "sequence")
@@ -32,14 +32,6 @@ _SHARD = pa.schema(
 _DOCUMENT = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
 _SPAN = pa.schema({"start": pa.int64(), "ids": pa.binary()})
 
-# A shard is one large row. Small row groups bound a reader's memory and let it skip the shards that it does not need.
-_SHARD_FILES = {
-    "compression": "zstd",
-    "parquet.block.size": str(8 * 2**20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.enable.dictionary": "false",
-}
-
 
 def _to_planes(numbers: np.ndarray) -> bytes:
     """All first bytes of 32-bit numbers, then all second bytes and so on, so that the high bytes compress away."""
@@ -99,7 +91,7 @@ def write_token_shards(
     order = F.col("doc_id"), F.xxhash64("text")
     ordered = ids_and_texts(documents).repartitionByRange(*order).sortWithinPartitions(*order)
     shards = ordered.mapInArrow(compress_part, from_arrow_schema(_SHARD))
-    shards.write.options(**_SHARD_FILES).parquet(f"{folder}/shards")
+    shards.write.options(**LARGE_ROW_FILES).parquet(f"{folder}/shards")
 
     # This window has one row per task of the write above.
     sizes = _shards(spark, folder).groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))

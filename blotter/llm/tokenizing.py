@@ -1,5 +1,7 @@
-"""Token ids from a vocabulary file of the ``tokenizers`` library, with each distinct word encoded only once."""
+"""Token ids from a vocabulary file, with each distinct word encoded only once."""
 
+from abc import ABC, abstractmethod
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import product
@@ -38,32 +40,54 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return places[np.where(data[places] <= 32, is_visible, _IS_LETTER[last])]
 
 
-class Encoder:
-    """Encodes batches of texts. The strings of special tokens are ordinary text.
+class _Shelf:
+    """Binary values that grow at the end without being copied. The first is empty."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + self._offsets.itemsize * len(self._offsets)
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = flat_values(values)
+        self._offsets.frombytes((offsets[1:] + len(self._data)).astype(np.int32).tobytes())
+        self._data += data.data
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(places)
+
+    def truncate(self, count: int) -> None:
+        del self._data[self._offsets[count] :], self._offsets[count + 1 :]
+
+
+class WordwiseEncoder(ABC):
+    """Encodes batches of texts, and remembers the ids of the words that it has met.
 
     Many vocabularies never merge across the end of a word, so a text's ids are those of its words laid end to
     end. That is tried out on awkward samples first. A vocabulary that fails has its texts encoded whole.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words, self._ids, self._places = pa.array([""]), pa.array([b""]), np.zeros(_SLOTS, np.int32)
-        trials = pa.array(map("".join, product(_TRIAL_PARTS, repeat=3)))
+    def __init__(self, text_prefix: str = ""):
+        self._words, self._ids, self._places = _Shelf(), _Shelf(), np.zeros(_SLOTS, np.int32)
+        trials = pa.array(text_prefix + "".join(parts) for parts in product(_TRIAL_PARTS, repeat=3))
         self.cuts_at_words = True
-        self.cuts_at_words = binary_rows(*self.encode(trials)).equals(self._encode_each(trials))
+        self.cuts_at_words = binary_rows(*self.encode(trials)).equals(self._encode_whole(trials))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it."""
+        if not self.cuts_at_words:
+            return flat_values(self._encode_whole(texts), ID_TYPE)
         data, offsets = flat_values(texts)
         is_edge = np.zeros(len(data) + 1, bool)
-        if self.cuts_at_words:
-            is_edge[_word_ends(data)] = True
-        is_edge[offsets] = True
+        is_edge[self._cuts(data)] = is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
-        words = binary_rows(data, edges, pa.string()).dictionary_encode()
+        words = binary_rows(data, edges).dictionary_encode()
         ids, word_offsets = flat_values(self._look_up(words.dictionary).take(words.indices), ID_TYPE)
         return ids, word_offsets[np.searchsorted(edges, offsets)]
 
@@ -73,18 +97,41 @@ class Encoder:
         places = self._places[slots].clip(max=len(self._words) - 1)
         missing = pc.indices_nonzero(pc.not_equal(self._words.take(places), words)).to_numpy()
         places[missing] = self._places[slots[missing]] = len(self._words) + np.arange(len(missing))
-        self._words = pa.concat_arrays([self._words, words.take(missing)])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(words.take(missing))])
+        self._words.extend(new_words := words.take(missing))
+        self._ids.extend(self._encode_words(new_words.cast(pa.string())))
         found = self._ids.take(places)
         while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._words, self._ids = self._words[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
+            # Frequent words are met early, so the older ones are those worth keeping.
+            older = len(self._words) * 3 // 4
+            self._words.truncate(older)
+            self._ids.truncate(older)
         return found
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        return _word_ends(data)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        return self._encode_words(texts)
+
+    @abstractmethod
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as one binary value."""
+
+
+class Encoder(WordwiseEncoder):
+    """For a vocabulary of the ``tokenizers`` library. The strings of special tokens are ordinary text."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        super().__init__()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.binary())]
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
             parts.append(binary_rows(np.array(encoding.ids, ID_TYPE), offsets))
@@ -110,8 +157,6 @@ def row_encoder(
     def encode_rows(batches: Iterable[pa.RecordBatch]) -> EncodedRows:
         for chunk in chunks(batches):
             ids, offsets = _encoder(definition.value).encode(chunk["text"])
-            # Arrow would hold on to the memory of every earlier copy of the remembered words.
-            pa.default_memory_pool().release_unused()
             for doc_id, start, end in zip(chunk["doc_id"].to_pylist(), offsets, offsets[1:]):
                 yield doc_id, np.concatenate([ids[start:end], ending])
 

@@ -17,6 +17,14 @@ from blotter.sources.scratch import fresh_folder
 
 CHUNK_BYTES = 2**20
 
+# For Parquet rows of megabytes each. Small row groups bound a reader's memory, and let it skip rows it does not need.
+LARGE_ROW_FILES = {
+    "compression": "zstd",
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "blotter_for_workers.zip"
 _SHIPPING = threading.Lock()
@@ -50,9 +58,19 @@ def row_ranges(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
         first = last
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches small enough for the arrays derived from one column to fit in memory."""
-    return (batch[rows] for batch in batches for rows in row_ranges(batch[column]))
+    return (batch[rows] for batch in batches for rows in row_ranges(batch[column], limit))
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The first place, and every place where one of the columns differs from the place before."""
+    is_start = np.arange(len(columns[0])) == 0
+    for column in columns:
+        is_start[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(is_start)
 
 
 def flat_values(values: pa.Array, dtype="u1") -> tuple[np.ndarray, np.ndarray]:
