@@ -10,6 +10,9 @@
 ``secret_scan``        finds credentials, and tells them from look-alikes with a random forest
 ``mixing``             draws documents from overlapping sources to meet target weights
 ``toxicity``           finds toxic passages, and scores documents by them
+``alignment``          aligns the tokens of two vocabularies, whose links ``link_counts`` counts over the corpus
+``collocations``       ranks the phrases whose words belong together, from a de Bruijn graph of the corpus
+``chat``               formats conversations of text and attachments, with a loss mask
 
 Each takes and returns DataFrames. ``jobs`` applies them to the tables of a folder.
 """

@@ -1,8 +1,8 @@
 """The corpus operators with their production settings, each called as ``job(spark, folder)``.
 
-The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as ``<table>.parquet``. It may also hold a
-team's own ``secret_labels`` (``text``, ``path``, ``is_secret``) and ``url_labels`` (``url``, ``blocked``). Vocabulary
-files lie in ``tokenizer_dir``, or else in the folder that the environment variable ``TOKENIZER_DIR`` names.
+The folder holds ``documents``, ``labels``, ``embeddings``, ``pages`` and ``conversations`` as ``<table>.parquet``. It may
+also hold a team's own ``secret_labels`` (``text``, ``path``, ``is_secret``) and ``url_labels`` (``url``, ``blocked``).
+Vocabulary files lie in ``tokenizer_dir``, or else in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 import os
@@ -10,7 +10,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.alignment import align_tokens
+from blotter.llm.chat import format_chats
+from blotter.llm.collocations import mine_collocations
 from blotter.llm.grammar_shards import read_documents, write_token_shards
+from blotter.llm.link_counts import count_links
 from blotter.llm.mixing import Recipe, allocate
 from blotter.llm.neighbours import nearest_neighbours
 from blotter.llm.packing import Packer
@@ -139,6 +143,36 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _aligned(spark: SparkSession, folder: str, tokenizer_dir: str | None) -> DataFrame:
+    files = (_tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(read_table(spark, folder, "documents"), *files)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's tokens under two vocabularies, and say how usual its links are in the corpus."""
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = _aligned(spark, folder, tokenizer_dir).withColumn("groups_sha256", digest).drop("groups")
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return count_links(aligned).documents.select("doc_id", *counts, "groups_sha256")
+
+
+def vocabulary_map(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """List the linked ids of two vocabularies with their counts, and mark the best partner of each piece."""
+    return count_links(_aligned(spark, folder, tokenizer_dir).select("links")).pairs
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank the 2,000 strongest collocations of two to five words in each language."""
+    return mine_collocations(read_table(spark, folder, "documents"))
+
+
+def formatted_chats(
+    spark: SparkSession, folder: str, content: str = "text", segment_turns: int | None = None
+) -> DataFrame:
+    """Turn every conversation into training text, with its loss mask and attachments."""
+    return format_chats(read_table(spark, folder, "conversations"), content=content, segment_turns=segment_turns)
+
+
 JOBS = (
     pseudo_likelihood_scores,
     grammar_token_shards,
@@ -150,4 +184,8 @@ JOBS = (
     secret_findings,
     source_mix,
     toxicity_scores,
+    tokenizer_alignment,
+    vocabulary_map,
+    phrase_collocations,
+    formatted_chats,
 )
