@@ -1,7 +1,12 @@
 """CSV files in the RFC 4180 dialect, read and written without altering a value."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.sources.filesystem import Location
+from blotter.sources.split_csv import read_split_csv
+
 # Spark's defaults would escape quotes with backslashes, drop NUL characters near them, trim values on
 # writing, end a record at a quoted line break and accept any header. Empty text reads back as null.
 CSV_OPTIONS = {
@@ -23,16 +28,38 @@ CSV_OPTIONS = {
 EXPORT_WRITE_OPTIONS = {**CSV_OPTIONS, "quoteAll": "false"}
 EXPORT_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\uffff"}
 
+# Spark reads a file whose records may span lines with one task. One that would fill more tasks than this is split.
+_TASKS_WORTH_A_SPLIT = 4
+_UNSPLITTABLE = (".gz", ".zst", ".deflate", ".snappy", ".lz4")
+
+
+def read_records(spark: SparkSession, paths: Sequence[str], schema: str, options: Mapping[str, object]) -> DataFrame:
+    """CSV files under a variant of ``CSV_OPTIONS``.
+
+    A large file is read by many tasks, unless it is compressed or faulty records are to be tolerated.
+    """
+    reader = spark.read.schema(schema).options(**options)
+    rows = reader.csv(list(paths))
+    if not options["multiLine"] or options["mode"] != "FAILFAST":
+        return rows
+    limit = _TASKS_WORTH_A_SPLIT * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    files = [Location.from_uri(spark, uri) for uri in rows.inputFiles()]
+    large = {file.path for file in files if not file.path.endswith(_UNSPLITTABLE) and file.file_bytes() > limit}
+    if not large:
+        return rows
+    split = read_split_csv(spark, sorted(large), schema, options)
+    small = [file.path for file in files if file.path not in large]
+    return split.union(reader.csv(small)) if small else split
+
 
 def read_csv(spark: SparkSession, path: str, schema: str, crlf: bool = False, multi_line: bool = True) -> DataFrame:
     """A CSV file, or a folder of them, under a declared schema.
 
-    Reading fails on a header that differs from the schema and on a record that does not fit it.
-    While a record may span lines, each file is read by one task. Turn ``multi_line`` off for a very
-    large file that is known to have no line breaks inside values, and Spark splits it.
+    Reading fails on a header that differs from the schema and on a record that does not fit it. Splitting a large
+    file takes a shuffle while its records may span lines, so turn ``multi_line`` off if they are known not to.
     """
     options = {**CSV_OPTIONS, "lineSep": "\r\n" if crlf else "\n", "multiLine": multi_line}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return read_records(spark, [path], schema, options)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

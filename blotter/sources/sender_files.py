@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from blotter.operators.reshape import literal_rows, no_rows, union_all
 from blotter.session import run_together
 from blotter.sources.filesystem import Location
-from blotter.sources.flat_files import CSV_OPTIONS
+from blotter.sources.flat_files import CSV_OPTIONS, read_records
 from blotter.sources.schemas import OUTCOME, STREET, WEATHER_TABLES, column_types, schema_of
 
 # For a table or a kind of feed, the column that each of a sender's headers stands for.
@@ -111,4 +111,4 @@ class SenderFiles:
     def _read(self, layout: Layout, types: Sequence[str], mode: str) -> DataFrame:
         own = {"lineSep": layout.line_end, "multiLine": self._multi_line, "mode": mode, "enforceSchema": "true"}
         schema = ", ".join(f"_{position} {data_type}" for position, data_type in enumerate(types))
-        return self.spark.read.schema(schema).options(**CSV_OPTIONS | own).csv(self._files[layout])
+        return read_records(self.spark, self._files[layout], schema, CSV_OPTIONS | own)
