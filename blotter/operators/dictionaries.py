@@ -1,12 +1,14 @@
 """Integer ids for crime types and outcomes. Spellings that fold alike are one label."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.text import fold
 from blotter.operators.incidents import NO_OUTCOME
 from blotter.operators.joins import join_lookup
+from blotter.operators.numbering import fill_numbers
 from blotter.operators.reshape import literal_rows, union_all
+from blotter.sources.scratch import Keep, snapshot
 
 # Each kind of label is named after the timeline column that holds it.
 CRIME_TYPE = "crime_type"
@@ -27,30 +29,24 @@ def labels_of(timeline: DataFrame, *kept: str) -> DataFrame:
     return timeline.unpivot(list(kept), list(LABEL_KINDS), "label_kind", "label").where("label IS NOT NULL")
 
 
-def extend_dictionaries(stored: DataFrame, timeline: DataFrame) -> DataFrame:
+def extend_dictionaries(stored: DataFrame, timeline: DataFrame, keep: Keep = snapshot) -> DataFrame:
     """The stored entries unchanged, and after them the timeline's unseen labels.
 
-    New labels are numbered in the order of their folded form and take their least spelling, so
-    the ids do not depend on row order. Only distinct labels reach the numbering window.
+    New labels are numbered in the order of their folded form and take their least spelling, so the ids do not depend
+    on row order. The distinct labels are stored with ``keep`` and numbered range by range, however many they are.
     """
-    is_stored = F.isnotnull("label_id")
-    of_kind = Window.partitionBy("label_kind")
-    highest_id = F.coalesce(F.max("label_id").over(of_kind), F.lit(0))
-    new_so_far = F.count_if(~is_stored).over(of_kind.orderBy("label_key"))
-    return (
+    spelling = F.coalesce(F.min(F.when(F.isnotnull("label_id"), F.col("label"))), F.min("label"))
+    entries = (
         union_all([stored, labels_of(timeline).distinct()])
         .groupBy("label_kind", fold("label").alias("label_key"))
-        .agg(
-            F.min("label_id").alias("label_id"),
-            F.coalesce(F.min(F.when(is_stored, F.col("label"))), F.min("label")).alias("label"),
-        )
-        .select("label_kind", F.coalesce("label_id", highest_id + new_so_far).cast("int").alias("label_id"), "label")
+        .agg(F.min("label_id").alias("label_id"), spelling.alias("label"))
     )
+    return fill_numbers(entries, "label_id", "label_kind", "label_key", keep).drop("label_key")
 
 
-def build_dictionaries(timeline: DataFrame) -> DataFrame:
+def build_dictionaries(timeline: DataFrame, keep: Keep = snapshot) -> DataFrame:
     """The three dictionaries of a timeline: ``label_kind``, ``label_id`` from 1, and ``label``."""
-    return extend_dictionaries(reserved_entries(timeline.sparkSession), timeline)
+    return extend_dictionaries(reserved_entries(timeline.sparkSession), timeline, keep)
 
 
 def _entries(dictionaries: DataFrame, kind: str) -> DataFrame:
