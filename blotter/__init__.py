@@ -2,9 +2,9 @@
 
 ``functions``  column expressions: month keys, label folding, ratios
 ``sources``    raw feeds, flat files and the folders that results are published to
-``operators``  DataFrame-to-DataFrame steps, free of paths and side effects
+``operators``  DataFrame-to-DataFrame steps, which name no path and publish nothing
 ``plans``      batch jobs, each called as ``job(spark, folder, **options)``
 ``streaming``  jobs that keep tables current while files arrive
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -16,3 +16,12 @@ def content_digest(*values: ColumnOrName) -> Column:
     texts = [as_column(value).cast("string") for value in values]
     framed = [F.concat_ws(":", F.length(text), text) for text in texts]
     return F.sha2(F.concat_ws("|", *framed), 256)
+
+
+def rows_checksum(*values: ColumnOrName) -> Column:
+    """Aggregate: a checksum of a group's rows that ignores their order. Those of two groups add up to that of both.
+
+    Spark's hash skips nulls, so each value is followed by whether it is one.
+    """
+    of_row = F.xxhash64(*(part for value in values for part in (value, F.isnull(value))))
+    return F.sum(of_row.cast("decimal(20)"))

@@ -80,8 +80,8 @@ def _ranked_report() -> Column:
     )
 
 
-def case_files(rows: DataFrame, outcome_forces: Sequence[str] = ()) -> DataFrame:
-    """Everything that delivered rows say about each incident id, in one row.
+def case_files(rows: DataFrame, outcome_forces: Sequence[str] = (), per: Sequence[str] = ()) -> DataFrame:
+    """Everything that delivered rows say about each incident id, in one row, or in one ``per`` further columns.
 
     ``crime_id``     the delivered id, or a digest of the report if ``generated``
     ``report``       the surviving street row: the least by force, month, area, type and outcome
@@ -108,7 +108,7 @@ def case_files(rows: DataFrame, outcome_forces: Sequence[str] = ()) -> DataFrame
         rows.where(is_identifiable())
         .withColumn("date_key", parse_month("month_text"))
         .withColumns(prepared)
-        .groupBy(*CASE_KEY)
+        .groupBy(*CASE_KEY, *per)
         .agg(*contents)
     )
 

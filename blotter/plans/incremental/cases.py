@@ -1,29 +1,56 @@
 """The stored case files, which are all that a merge needs to remember of earlier deliveries.
 
-Case files combine by ``min`` and ``sum``, so each delivery just adds its own to a table bucketed by id.
+Case files combine by ``min`` and ``sum``, so each delivery just adds its own to a table bucketed by id. That history
+streams past a hash table of the delivery's ids, bucket by bucket, and is neither shuffled nor sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from blotter.operators.incidents import CASE_KEY, case_files, combine_cases, revise_cases
 from blotter.operators.reshape import no_rows
+from blotter.sources.filesystem import Location
 from blotter.sources.store import Transaction
 
+Combine = Callable[[DataFrame], DataFrame]
+
+# A bucket is never made of more files than this.
+MAX_BATCHES = 16
+
+# A hash table cannot spill, so a batch with more bytes than this in a bucket is joined by sorting.
+HASH_JOIN_LIMIT_BYTES = 64 * 2**20
+
+
+def accumulate(
+    transaction: Transaction, table: str, batch: DataFrame, key: Sequence[str], combine: Combine
+) -> tuple[DataFrame | None, DataFrame]:
+    """Add a batch to a bucketed table. Returns the table's earlier rows, if it has any, and the stored batch.
+
+    When the table has ``MAX_BATCHES``, ``combine`` first folds them into one, within each bucket.
+    """
+    if table in transaction and transaction.files(table).buckets.batches >= MAX_BATCHES:
+        transaction.accumulate(table, combine(transaction.read(table)), key, afresh=True)
+    earlier = transaction.read(table) if table in transaction else None
+    return earlier, transaction.accumulate(table, batch, key)
+
 
 def add_batch(
-    transaction: Transaction, table: str, batch: DataFrame, key: Sequence[str]
+    transaction: Transaction, table: str, batch: DataFrame, key: Sequence[str], combine: Combine
 ) -> tuple[DataFrame, DataFrame]:
-    """Add a batch to a bucketed table. Returns the earlier rows that share a key with it, and the stored batch."""
-    earlier = transaction.read(table) if table in transaction else None
-    added = transaction.accumulate(table, batch, key)
+    """Like ``accumulate``, but of the earlier rows only those are returned that share a key with the batch."""
+    earlier, added = accumulate(transaction, table, batch, key, combine)
     if earlier is None:
         return no_rows(added.sparkSession, added.schema), added
-    return earlier.join(added, list(key), "left_semi"), added
+    # Keys are spread evenly, so a few buckets tell the size of all.
+    sizes = [Location.from_uri(added.sparkSession, uri).file_bytes() for uri in added.inputFiles()[:8]]
+    strategy = "shuffle_hash" if max(sizes, default=0) <= HASH_JOIN_LIMIT_BYTES else "merge"
+    return earlier.join(added.hint(strategy), list(key), "left_semi"), added
 
 
 def merge_cases(transaction: Transaction, table: str, rows: DataFrame, forces: Sequence[str]) -> DataFrame:
     """Merge delivered rows into the case files stored as ``table``; return the touched ones with their ``before``."""
-    earlier, arrived = add_batch(transaction, table, case_files(rows, forces), CASE_KEY)
-    return revise_cases(combine_cases(earlier, forces), arrived)
+    combine = partial(combine_cases, outcome_forces=forces)
+    earlier, arrived = add_batch(transaction, table, case_files(rows, forces), CASE_KEY, combine)
+    return revise_cases(combine(earlier), arrived)

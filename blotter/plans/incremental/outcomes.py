@@ -28,7 +28,8 @@ def merge_outcomes(transaction: Transaction, outcome_rows: DataFrame, table: str
     ``<table>_revisions`` lists every id that the merge touched, with its outcome before and after.
     The first load revises nothing.
     """
-    earlier, arrived = add_batch(transaction, f"{table}_by_delivery", final_outcomes(outcome_rows), OUTCOME_GROUPING)
+    batch = final_outcomes(outcome_rows)
+    earlier, arrived = add_batch(transaction, f"{table}_by_delivery", batch, OUTCOME_GROUPING, combine_outcomes)
     revisions = revise_outcomes(combine_outcomes(earlier), arrived)
     if table in transaction:
         revisions = transaction.replace(f"{table}_revisions", revisions)

@@ -1,74 +1,140 @@
-"""Receipts: which delivered files a stored table has taken in, and what each of them held for each day.
+"""Receipts: every file that was offered to a stored table, what it held, and what became of it.
 
-A receipt has a ``table_name``, ``file`` and ``delivered_on``, a ``checksum`` of those rows, and the ``version`` of
-the file once all of it is in. A file with a receipt for its version is never read again, so a day may arrive in any
-number of parts, however late. The checksums recognise rows that come back in a rewritten, moved or copied file.
+A *part* is the rows of a file that share a delivery day. It is *known* if its feed has taken in the same rows before,
+equally often and in any order. That is decided by content, so neither a file's name nor the fate of the earlier files
+matters. Checksums add up, so a day is also recognised when it comes back divided among other files.
+
+There is one receipt per offer, file and part, and one with no day for an empty file:
+
+``checksum``, ``row_count``  the part's content
+``is_known``                 whether it repeated earlier rows
+``status``                   that of its file: ``loaded`` if no part was known, ``resent`` if all were, and otherwise
+                             ``refused``, or ``extended`` if the other parts were taken in
+``version``                  the file's size and time, by which it is passed over unread once it ``is_finished``
+``is_withdrawn``             whether the delivery was taken out again
 """
 
 from collections.abc import Sequence
-from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.sources.feeds import ChosenFiles, Feeds
+from blotter.functions.keys import rows_checksum
+from blotter.functions.measures import total
+from blotter.operators.reshape import union_all
+from blotter.sources.feeds import ChosenFiles, Feeds, delivery_day
 from blotter.sources.schemas import OUTCOME, STREET
 
-RECEIPT_KEY = ["table_name", "file", "delivered_on"]
-RECEIPT_COLUMNS = [*RECEIPT_KEY, "checksum", "version"]
+LOADED, RESENT, REFUSED, EXTENDED = "loaded", "resent", "refused", "extended"
+
+_FILE, _DAY, _CONTENT = ["table_name", "file"], ["table_name", "delivered_on"], ["checksum", "row_count"]
+RECEIPT_KEY = [*_FILE, "delivered_on"]
 
 
 class RewrittenDelivery(ValueError):
     """Rows that were already taken in have come again among others, and the two cannot be told apart."""
 
 
-def rows_by_file(feeds: Feeds, kinds: Sequence[str]) -> DataFrame:
-    """Feed rows with their ``file``. One without a day counts as delivered long ago, so that it has a receipt too."""
-    day = F.coalesce("delivered_on", F.lit(date(1970, 1, 1)))
-    return feeds.rows(kinds).withColumns({"file": F.input_file_name(), "delivered_on": day})
+def is_taken_in() -> Column:
+    """Whether the rows of a judged part go into the table."""
+    return F.col("status").isin(LOADED, EXTENDED) & ~F.col("is_known") & (F.col("row_count") > 0)
 
 
-def _listing(feeds: Feeds, kinds: Sequence[str]) -> DataFrame:
-    """The files of those feeds that are there. A delivery need not hold all of them, but must hold some."""
-    names = [f"{force}_{kind}" for force in feeds.forces for kind in kinds]
-    return feeds.files(list(filter(feeds.has_table, names)) or names)
+def parts_of(rows: DataFrame, table: str, file: Column) -> DataFrame:
+    """The content of each part of a raw table's rows."""
+    parts = rows.groupBy(F.lit(table).alias("table_name"), file.alias("file"), delivery_day())
+    return parts.agg(rows_checksum(*rows.columns).alias("checksum"), F.count("*").alias("row_count"))
 
 
-def _checksums(feeds: Feeds, kinds: Sequence[str]) -> DataFrame:
-    """Sums of row hashes, so that the checksums of the parts of a day add up to that of the whole."""
-    of_row = F.xxhash64("crime_id", "month_text", "lsoa_code", "crime_type", "outcome").cast("decimal(20)")
-    return rows_by_file(feeds, kinds).groupBy(*RECEIPT_KEY).agg(F.sum(of_row).alias("checksum"))
+def _with_empty_files(parts: DataFrame, files: DataFrame) -> DataFrame:
+    return files.join(parts, _FILE, "left").fillna(0, "row_count")
 
 
-def receipts_for(feeds: Feeds, kinds: Sequence[str] = (STREET, OUTCOME)) -> DataFrame:
-    """The receipts of a job that takes in these feeds whole."""
-    return _checksums(feeds, kinds).join(_listing(feeds, kinds), ["table_name", "file"]).select(*RECEIPT_COLUMNS)
+def _content(group: Sequence[str] | None = None, only: Column | None = None) -> Column:
+    """The summed content of a group of parts: as an aggregate, or as a window over the ``group``."""
+    sums = [F.sum(name if only is None else F.when(only, F.col(name))) for name in _CONTENT]
+    return F.concat_ws(" ", *(one.over(Window.partitionBy(*group)) if group else one for one in sums))
 
 
-def compare_with_receipts(feeds: Feeds, kinds: Sequence[str], receipts: DataFrame) -> tuple[Feeds, DataFrame]:
-    """The files that have to be read, and the receipts as they will be afterwards.
+def judge_files(parts: DataFrame, files: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The parts of the offered ``files``, with whether each ``is_known`` and the ``status`` of its file.
 
-    A receipt ``is_new`` if its rows have yet to be merged. It ``is_unclear`` if its day differs from what was taken
-    in, and either its file was rewritten or other days show that the new files repeat earlier ones.
+    Of wholly equal files in one offer, all but the first by name count as resent.
     """
-    finished = receipts.selectExpr("file", "version", "true AS is_finished").distinct()
-    listing = _listing(feeds, kinds).join(finished, ["file", "version"], "left")
-    unread = listing.where("is_finished IS NULL").groupBy("table_name").agg(F.collect_list("file")).collect()
-    chosen = ChosenFiles(feeds, dict(unread))
-
-    before = receipts.withColumnsRenamed({"checksum": "before", "version": "version_before"})
-    both = before.join(_checksums(chosen, kinds), RECEIPT_KEY, "full").join(listing, ["table_name", "file"], "left")
-    both = both.withColumn("now", F.expr("IF(is_finished, before, checksum)"))
-    differs = F.expr("now IS DISTINCT FROM before")
-    of_day, of_table = Window.partitionBy("table_name", "delivered_on"), Window.partitionBy("table_name")
-    gone, come = (F.sum(F.when(differs, F.col(side))).over(of_day) for side in ("before", "now"))
-    both = both.withColumns({"has_moved": differs & (gone == come), "lost_a_file": gone.isNotNull()})
-    is_new = differs & F.isnotnull("now") & ~F.col("has_moved").eqNullSafe(True)
-    repeats_earlier = F.isnotnull("before") | F.col("lost_a_file") & F.bool_or("has_moved").over(of_table)
-    return chosen, both.where("now IS NOT NULL OR has_moved IS NOT TRUE").select(
-        *RECEIPT_KEY,
-        F.coalesce("now", "before").alias("checksum"),
-        F.coalesce("version", "version_before").alias("version"),
-        is_new.alias("is_new"),
-        (is_new & repeats_earlier).alias("is_unclear"),
+    taken = receipts.where(is_taken_in() & ~F.col("is_withdrawn"))
+    known = taken.rollup(*_DAY, "offer_no", "file").agg(_content().alias("content")).select(*_DAY, "content").distinct()
+
+    def mark_known(rows: DataFrame, content: Column) -> DataFrame:
+        found = rows.withColumn("content", content).join(known.selectExpr("*", "true AS found"), known.columns, "left")
+        return found.withColumn("is_known", F.expr("is_known OR found IS NOT NULL")).drop("content", "found")
+
+    twins = Window.partitionBy("table_name", "of_file")
+    judged = _with_empty_files(parts, files).withColumn("of_file", _content(_FILE))
+    judged = judged.withColumn("is_known", (F.col("file") > F.min("file").over(twins)) & (F.col("row_count") > 0))
+    judged = mark_known(judged.drop("of_file"), _content(_DAY, only=~F.col("is_known")))
+    judged = mark_known(judged, F.concat_ws(" ", *_CONTENT))
+    every, some = (test("is_known").over(Window.partitionBy(*_FILE)) for test in (F.bool_and, F.bool_or))
+    return judged.withColumn("status", F.when(every, RESENT).when(some, REFUSED).otherwise(LOADED))
+
+
+def issue_receipts(judged: DataFrame, offer_no: int, is_finished: Column | bool = True) -> DataFrame:
+    """Judged parts in the form in which they are stored."""
+    state = F.lit(is_finished).alias("is_finished"), F.lit(False).alias("is_withdrawn")
+    own = *RECEIPT_KEY, *_CONTENT, "is_known", "status", F.col("version").cast("long")
+    return judged.select(F.lit(offer_no).alias("offer_no"), *own, *state)
+
+
+def offered_files(receipts: DataFrame) -> DataFrame:
+    """One row per offer and file: its ``status``, ``row_count``, ``known_rows`` and the ``repeated_days``."""
+    repeated = F.sort_array(F.collect_list(F.when(F.col("is_known"), F.col("delivered_on"))))
+    return receipts.groupBy("offer_no", *_FILE, "status").agg(
+        total("row_count").alias("row_count"),
+        total("row_count", F.col("is_known")).alias("known_rows"),
+        repeated.alias("repeated_days"),
     )
+
+
+def _present(feeds: Feeds, kinds: Sequence[str]) -> list[str]:
+    """Those feeds that are there. A delivery need not hold all of them, but must hold some."""
+    names = [f"{force}_{kind}" for force in feeds.forces for kind in kinds]
+    return list(filter(feeds.has_table, names)) or names
+
+
+def _parts_by_file(feeds: Feeds, names: Sequence[str]) -> DataFrame:
+    return union_all(parts_of(feeds.table(name), name, F.input_file_name()) for name in names)
+
+
+def accept_folder(feeds: Feeds, kinds: Sequence[str] = (STREET, OUTCOME)) -> DataFrame:
+    """The parts of a first load, which takes its feeds whole."""
+    names = _present(feeds, kinds)
+    parts = _with_empty_files(_parts_by_file(feeds, names), feeds.files(names))
+    return parts.withColumns({"is_known": F.lit(False), "status": F.lit(LOADED)})
+
+
+def judge_folder(feeds: Feeds, kinds: Sequence[str], receipts: DataFrame) -> tuple[Feeds, DataFrame] | None:
+    """The files of a folder that have to be read, if any, and those of their parts that have no receipt yet.
+
+    A feed may be kept as one growing file. So a file is ``extended`` instead of refused if all that is new in it lies
+    on new days. A part ``is_unclear`` if it could double rows: it differs from what was taken in for its day, and
+    either its file repeats other days or that same file held the day before.
+    """
+    names = _present(feeds, kinds)
+    files = feeds.files(names).join(receipts.where("is_finished"), [*_FILE, "version"], "left_anti")
+    unread = files.groupBy("table_name").agg(F.collect_list("file")).collect()
+    if not unread:
+        return None
+    chosen = ChosenFiles(feeds, {table: list(map(unquote, uris)) for table, uris in unread})
+
+    held = receipts.where((F.col("status") != REFUSED) & ~F.col("is_withdrawn"))
+    versions = held.groupBy(*RECEIPT_KEY).agg(F.collect_set("version").alias("versions"))
+    days = held.selectExpr(*_DAY, "true AS has_day").distinct()
+    judged = judge_files(_parts_by_file(chosen, names), files, receipts)
+    judged = judged.join(versions, RECEIPT_KEY, "left").join(days, _DAY, "left")
+    # A run may have ended between two batches of one file.
+    judged = judged.where("array_contains(versions, version) IS NOT TRUE")
+
+    every, some = (test("is_known").over(Window.partitionBy(*_FILE)) for test in (F.bool_and, F.bool_or))
+    is_unclear = ~F.col("is_known") & (F.isnotnull("versions") | F.isnotnull("has_day") & some)
+    status = F.when(every, RESENT).when(some, EXTENDED).otherwise(LOADED)
+    return chosen, judged.withColumns({"is_unclear": is_unclear, "status": status}).drop("versions", "has_day")

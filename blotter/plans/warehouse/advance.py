@@ -87,7 +87,7 @@ def advance_calendar(
     store = TableStore(spark, folder)
     before = require_warehouse(store)
     calendar = Calendar(before.calendar.start, max(as_of or date.today(), before.calendar.as_of))
-    source = DerivedWarehouse(Feeds(spark, lookups or before.feeds.folder), calendar)
+    source = DerivedWarehouse(Feeds(spark, lookups or before.feeds.folder), calendar, before.boroughs)
     with store.transaction() as transaction:
         writes = [
             partial(write_calendar, transaction, calendar),

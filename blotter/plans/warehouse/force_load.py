@@ -19,11 +19,12 @@ from blotter.operators.incidents import (
     with_own_outcome,
 )
 from blotter.operators.outcomes import final_outcomes
-from blotter.plans.incremental.receipts import receipts_for
+from blotter.plans.incremental.receipts import accept_folder, issue_receipts
 from blotter.plans.staging.cleaning import CLEAN_INCIDENTS, CLEAN_OUTCOMES, UNLOCATED_INCIDENTS
 from blotter.plans.warehouse.dimensions import LOOKUP_TABLES, write_calendar, write_dimension
 from blotter.plans.warehouse.further_deliveries import merge_new_files
 from blotter.plans.warehouse.incidents import FACT_TABLES, note_waiting, write_dim_crime, write_facts
+from blotter.plans.warehouse.journal import write_journal
 from blotter.plans.warehouse.labels import merge_labels
 from blotter.plans.warehouse.model import DerivedWarehouse, StoredWarehouse, note_settings, stored_warehouse
 from blotter.plans.warehouse.tables import (
@@ -86,13 +87,14 @@ def append_force(store: TableStore, folder: str, force: str, calendar: Calendar
         merge_new_files(store, feeds)
         return
     feeds.check_schemas(feed_tables([force]) if existing else warehouse_inputs([force]))
-    origin = existing or DerivedWarehouse(feeds, calendar)
+    origin, offer_no = existing or DerivedWarehouse(feeds, calendar), store.next_batch(RECEIPTS)
     with store.transaction() as transaction:
         writes = [
             partial(_stage_cases, transaction, feeds, f"{force}_{CLEAN_INCIDENTS}"),
             partial(transaction.replace, f"{force}_{CLEAN_OUTCOMES}", final_outcomes(feeds.outcomes())),
             partial(write_calendar, transaction, origin.calendar, feeds.street(), afresh=not existing),
-            partial(transaction.append, RECEIPTS, receipts_for(feeds)),
+            partial(transaction.append, RECEIPTS, issue_receipts(accept_folder(feeds), offer_no)),
+            partial(write_journal, transaction, feeds.rows(), afresh=not existing),
         ]
         if not existing:
             writes += [partial(write_dimension, transaction, origin, name) for name in LOOKUP_TABLES]
@@ -109,6 +111,7 @@ def append_force(store: TableStore, folder: str, force: str, calendar: Calendar
         check_tables(lookups | added, added if existing else None)
         note_waiting(transaction, origin.calendar)
         note_settings(transaction, origin, [*earlier_forces, force])
+        transaction.mark_applied(RECEIPTS, offer_no)
 
 
 def loaded_incidents(store: TableStore) -> DataFrame:

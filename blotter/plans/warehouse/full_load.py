@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from blotter import __version__
 from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
-from blotter.operators.dictionaries import build_dictionaries, encode_labels
+from blotter.operators.dictionaries import encode_labels
 from blotter.operators.incidents import CASE_KEY, case_files, itemise, located_incidents, with_own_outcome
 from blotter.operators.reshape import union_all, with_groups
-from blotter.plans.incremental.receipts import receipts_for
+from blotter.plans.incremental.receipts import accept_folder, issue_receipts
 from blotter.plans.warehouse.dimensions import LOOKUP_TABLES, write_calendar, write_dimension
 from blotter.plans.warehouse.incidents import FACT_TABLES, note_waiting, write_dim_crime, write_facts
-from blotter.plans.warehouse.labels import write_dictionaries
+from blotter.plans.warehouse.journal import write_journal
+from blotter.plans.warehouse.labels import merge_labels
 from blotter.plans.warehouse.model import DerivedWarehouse, StoredWarehouse, note_settings
 from blotter.plans.warehouse.tables import (
     CASE_FILES,
@@ -26,9 +27,12 @@ from blotter.plans.warehouse.tables import (
     DIM_CRIME,
     DIM_DATE,
     FACT_CRIME,
+    JOURNAL,
     QUARANTINED_FACTS,
     RECEIPTS,
+    RETIRED_IDS,
     STREET_MONTHS,
+    WITHDRAWALS,
     check_tables,
 )
 from blotter.session import run_together
@@ -50,11 +54,13 @@ class _Step:
 
 
 def _cleaning_steps(transaction: Transaction, source: DerivedWarehouse) -> list[_Step]:
-    cases, street = case_files(source.feeds.rows(), source.feeds.forces), source.feeds.street()
+    rows, street, offer_no = source.feeds.rows(), source.feeds.street(), transaction.store.next_batch(RECEIPTS)
+    cases = case_files(rows, source.feeds.forces)
     return [
         _Step([CASE_FILES], partial(transaction.accumulate, CASE_FILES, cases, CASE_KEY, afresh=True)),
         _Step([DIM_DATE, STREET_MONTHS], partial(write_calendar, transaction, source.calendar, street, afresh=True)),
-        _Step([RECEIPTS], lambda: transaction.replace(RECEIPTS, receipts_for(source.feeds))),
+        _Step([RECEIPTS], lambda: transaction.replace(RECEIPTS, issue_receipts(accept_folder(source.feeds), offer_no))),
+        _Step([JOURNAL, WITHDRAWALS, RETIRED_IDS], partial(write_journal, transaction, rows, afresh=True)),
         *(_Step([name], partial(write_dimension, transaction, source, name)) for name in LOOKUP_TABLES),
     ]
 
@@ -64,8 +70,8 @@ def _timeline(transaction: Transaction) -> DataFrame:
 
 
 def _dictionary_steps(transaction: Transaction, source: DerivedWarehouse) -> list[_Step]:
-    entries = build_dictionaries(_timeline(transaction))
-    return [_Step(list(DICTIONARIES.values()), partial(write_dictionaries, transaction, entries))]
+    write = partial(merge_labels, transaction, _timeline(transaction), afresh=True)
+    return [_Step(list(DICTIONARIES.values()), write)]
 
 
 def _incident_steps(transaction: Transaction, source: DerivedWarehouse) -> list[_Step]:
@@ -106,6 +112,7 @@ def load_warehouse(source: DerivedWarehouse, store: TableStore, stop_after: str
         check = partial(check_tables, {name: transaction.read(name) for name in CONSTRAINTS})
         run_together(store.spark, [check, partial(note_waiting, transaction, source.calendar)])
         note_settings(transaction, source, feeds.forces)
+        transaction.mark_applied(RECEIPTS, store.next_batch(RECEIPTS))
 
 
 def build_warehouse(

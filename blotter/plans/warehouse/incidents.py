@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import names_where
 from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
-from blotter.operators.dictionaries import LABEL_KINDS, build_dictionaries, encode_labels
+from blotter.operators.dictionaries import LABEL_KINDS, encode_labels
 from blotter.operators.facts import FACT_COLUMNS, with_population, with_weather
 from blotter.operators.incidents import itemise
-from blotter.plans.warehouse.labels import write_dictionaries
+from blotter.plans.warehouse.labels import merge_labels
 from blotter.plans.warehouse.model import DerivedWarehouse, Warehouse, store_for_single_table, warn_outside_calendar
 from blotter.plans.warehouse.tables import (
     DIM_CRIME,
@@ -66,6 +66,12 @@ def sort_candidates(candidates: DataFrame, warehouse: Warehouse) -> DataFrame:
     return known.select(*STORED_FACT_COLUMNS, reason.alias("reason"), table.alias("table"))
 
 
+def facts_by_table(encoded: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The rows that an encoded timeline gives each of the ``FACT_TABLES``."""
+    candidates = sort_candidates(warehouse.candidates_among(encoded), warehouse)
+    return {name: candidates.where(F.col("table") == name).selectExpr(*own) for name, own in FACT_TABLES.items()}
+
+
 def write_candidates(
     transaction: Transaction, candidates: DataFrame, warehouse: Warehouse, append: Collection[str] = ()
 ) -> dict[str, DataFrame]:
@@ -99,8 +105,7 @@ def dim_crime(
         labelled = snapshot(
             timeline.selectExpr("crime_id", "source_id", "force_name", "generated", "incidents", *LABEL_KINDS)
         )
-        dictionaries = write_dictionaries(transaction, build_dictionaries(labelled))
-        encoded = encode_labels(itemise(labelled), dictionaries)
+        encoded = encode_labels(itemise(labelled), merge_labels(transaction, labelled, afresh=True))
         stored = transaction.replace(DIM_CRIME, encoded.selectExpr("crime_id", "source_id", "force_name", *LABEL_IDS))
         check_additions(transaction.read, {DIM_CRIME: stored})
     return stored.drop("force_name")

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.measures import total
 from blotter.functions.text import fold
 from blotter.operators.categories import LEGACY_ID_LISTS, IdLists, categorise_labels, category_by_id, category_id
-from blotter.operators.dictionaries import (
-    LABEL_KINDS,
-    build_dictionaries,
-    extend_dictionaries,
-    labels_of,
-    reserved_entries,
-)
+from blotter.operators.dictionaries import LABEL_KINDS, extend_dictionaries, labels_of, reserved_entries
 from blotter.operators.joins import join_lookup
 from blotter.operators.reshape import union_all
 from blotter.plans.warehouse.model import DerivedWarehouse, open_warehouse, read_dictionaries, store_for_single_table
@@ -32,11 +26,13 @@ def write_dictionaries(transaction: Transaction, entries: DataFrame) -> DataFram
     return read_dictionaries(transaction.read)
 
 
-def merge_labels(transaction: Transaction, timeline: DataFrame) -> DataFrame:
-    """Add a timeline's unseen labels to the stored dictionaries, creating them if need be."""
-    if not all(table in transaction for table in DICTIONARIES.values()):
-        return write_dictionaries(transaction, build_dictionaries(timeline))
-    return write_dictionaries(transaction, extend_dictionaries(read_dictionaries(transaction.read), timeline))
+def merge_labels(transaction: Transaction, timeline: DataFrame, afresh: bool = False) -> DataFrame:
+    """Add a timeline's unseen labels to the stored dictionaries, creating them if need be or if asked ``afresh``."""
+    spark = transaction.store.spark
+    is_new = afresh or not all(table in transaction for table in DICTIONARIES.values())
+    stored = reserved_entries(spark) if is_new else read_dictionaries(transaction.read)
+    with passing_snapshots(spark) as snapshot:
+        return write_dictionaries(transaction, extend_dictionaries(stored, timeline, snapshot))
 
 
 def label_dictionaries(
@@ -44,7 +40,7 @@ def label_dictionaries(
 ) -> DataFrame:
     """Load the dictionaries of crime types, first outcomes and final outcomes over all forces."""
     with store_for_single_table(spark, output_dir).transaction() as transaction:
-        return write_dictionaries(transaction, DerivedWarehouse(Feeds(spark, folder, forces)).dictionaries)
+        return merge_labels(transaction, DerivedWarehouse(Feeds(spark, folder, forces)).timeline, afresh=True)
 
 
 def dictionary_extend(

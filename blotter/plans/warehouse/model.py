@@ -37,9 +37,10 @@ from blotter.operators.places import borough_dimension, geography_dimension, pop
 from blotter.operators.reshape import union_all
 from blotter.operators.weather import parse_readings, relevant_readings, weather_dimension
 from blotter.plans.warehouse import tables
+from blotter.plans.warehouse.journal import read_journal
 from blotter.sources.feeds import Feeds
 from blotter.sources.filesystem import Location
-from blotter.sources.schemas import DEFAULT_FORCES, STREET
+from blotter.sources.schemas import DEFAULT_FORCES, OUTCOME, STREET
 from blotter.sources.scratch import Keep
 from blotter.sources.store import TableStore, Transaction
 
@@ -61,6 +62,10 @@ class Warehouse(ABC):
     dictionaries: DataFrame
     timeline: DataFrame
 
+    @abstractmethod
+    def delivered_rows(self, kinds: Sequence[str] = (STREET, OUTCOME)) -> DataFrame:
+        """The feed rows that the warehouse rests on, in the shape of ``Feeds.rows``."""
+
     @abstractmethod
     def facts(self, categorise: Sequence[str] = (), itemised: bool = False) -> DataFrame:
         """The facts with their borough and ``crime_type``; if ``itemised``, strictly one row each.
@@ -125,11 +130,13 @@ class Warehouse(ABC):
 
 
 class DerivedWarehouse(Warehouse):
-    """The warehouse that the raw feeds give, computed whenever it is read."""
+    """The warehouse that the raw feeds give, computed whenever it is read. Given ``boroughs`` replace their own."""
 
-    def __init__(self, feeds: Feeds, calendar: Calendar = Calendar()):
+    def __init__(self, feeds: Feeds, calendar: Calendar = Calendar(), boroughs: DataFrame | None = None):
         self.feeds = feeds
         self.calendar = calendar
+        if boroughs is not None:
+            self.boroughs = boroughs
 
     @cached_property
     def boroughs(self) -> DataFrame:
@@ -168,6 +175,9 @@ class DerivedWarehouse(Warehouse):
     def timeline(self) -> DataFrame:
         return with_own_outcome(located_incidents(case_files(self.feeds.rows(), self.feeds.forces)))
 
+    def delivered_rows(self, kinds: Sequence[str] = (STREET, OUTCOME)) -> DataFrame:
+        return self.feeds.rows(kinds)
+
     def facts(self, categorise: Sequence[str] = (), itemised: bool = False) -> DataFrame:
         incidents = itemise(self.incidents) if itemised else self.incidents
         return self._categorised(self.facts_among(incidents), categorise)
@@ -177,7 +187,7 @@ class DerivedWarehouse(Warehouse):
 
     def labelled_facts(self, snapshot: Keep) -> DataFrame:
         timeline = snapshot(self.timeline.selectExpr(*TIMELINE_COLUMNS, "generated", "incidents"))
-        facts = respell_labels(self.facts_among(itemise(timeline)), snapshot(build_dictionaries(timeline)))
+        facts = respell_labels(self.facts_among(itemise(timeline)), snapshot(build_dictionaries(timeline, snapshot)))
         return self._categorised(facts, LABEL_KINDS)
 
 
@@ -211,7 +221,22 @@ class StoredWarehouse(Warehouse):
 
     @cached_property
     def timeline(self) -> DataFrame:
-        return with_own_outcome(located_incidents(self.cases))
+        retired = self.read(tables.RETIRED_IDS).groupBy(F.col("report_id").alias("crime_id")).count()
+        numbered = join_lookup(with_own_outcome(located_incidents(self.cases)), retired, "crime_id", "left")
+        remaining = numbered.withColumn("incidents", F.expr("incidents - IF(generated, coalesce(count, 0), 0)"))
+        return remaining.where("incidents > 0").drop("count")
+
+    def itemised_timeline(self, areas: DataFrame | None = None) -> DataFrame:
+        """One timeline row per incident under its stored id, or per incident in some ``areas``."""
+        incidents = with_own_outcome(located_incidents(self.cases))
+        if areas is not None:
+            incidents = join_lookup(incidents, areas, "lsoa_code", "left_semi")
+        itemised = itemise(incidents).selectExpr(*TIMELINE_COLUMNS)
+        return join_lookup(itemised, self.read(tables.RETIRED_IDS), "crime_id", "left_anti")
+
+    def delivered_rows(self, kinds: Sequence[str] = (STREET, OUTCOME)) -> DataFrame:
+        rows = read_journal(self.read).where(F.col("feed").isin(*kinds) & ~F.col("is_withdrawn"))
+        return rows.drop("offer_no", "is_withdrawn")
 
     @cached_property
     def cases(self) -> DataFrame:

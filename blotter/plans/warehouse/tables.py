@@ -29,6 +29,11 @@ WAITING_INCIDENTS = "waiting_incidents"
 CASE_FILES = "case_files"
 STREET_MONTHS = "street_months"
 RECEIPTS = "delivery_receipts"
+JOURNAL = "delivered_rows"
+
+# The deliveries that were taken out again, and the generated ids that went with them.
+WITHDRAWALS = "withdrawn_deliveries"
+RETIRED_IDS = "retired_ids"
 
 # Every table of incidents is partitioned by this column.
 MONTH = "crime_date"

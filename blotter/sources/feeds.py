@@ -1,10 +1,10 @@
 """The raw inputs, and one common shape for the rows that police forces deliver."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import cached_property, partial
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,11 @@ _COMMON_SHAPE = {
 }
 
 
+def delivery_day() -> Column:
+    """The day on which a row was delivered. One without a day counts as delivered long ago."""
+    return F.coalesce("delivered_on", F.lit(date(1970, 1, 1))).alias("delivered_on")
+
+
 class Feeds:
     """The raw tables in a folder.
 
@@ -127,7 +132,7 @@ class Feeds:
 
 
 class ChosenFiles(Feeds):
-    """Feeds of which only some files are read, given as URIs by table."""
+    """Feeds of which only some files are read, given as paths by table."""
 
     def __init__(self, feeds: Feeds, files: Mapping[str, Sequence[str]]):
         super().__init__(feeds.spark, feeds.folder, feeds.forces)
@@ -136,4 +141,15 @@ class ChosenFiles(Feeds):
     def table(self, name: str) -> DataFrame:
         if name not in self._files:
             return no_rows(self.spark, StructType.fromDDL(schema_of(name)))
-        return read_checked(self.spark, name, [unquote(uri) for uri in self._files[name]])
+        return read_checked(self.spark, name, self._files[name])
+
+
+class AmendedFeeds(Feeds):
+    """The tables of a folder and, where it lacks one, that of other feeds."""
+
+    def __init__(self, feeds: Feeds, folder: str):
+        super().__init__(feeds.spark, folder, feeds.forces)
+        self._others = feeds
+
+    def table(self, name: str) -> DataFrame:
+        return super().table(name) if self.has_table(name) else self._others.table(name)

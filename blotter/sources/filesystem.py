@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders whose unique names this run has made up. No other path is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 class Location:
     """A file or folder on HDFS, an object store or a local disk."""
@@ -35,6 +39,10 @@ class Location:
     def file_bytes(self) -> int:
         return self._system.getFileStatus(self._path).getLen()
 
+    def total_bytes(self) -> int:
+        """The size of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def version(self) -> tuple[int, int]:
         """A file's size and modification time, one of which changes when it is rewritten."""
         status = self._system.getFileStatus(self._path)
@@ -91,3 +99,21 @@ class OwnFolder(Location):
 
     def __exit__(self, *error) -> None:
         self._system.delete(self._path, True)
+
+
+def name_own_folder(parent: Location, purpose: str) -> str:
+    """A unique name for a folder that this run is about to make, and so may remove again."""
+    name = f"{purpose}-{uuid4().hex}"
+    _OWN_FOLDERS.add(f"{parent.qualified()}/{name}")
+    return name
+
+
+def remove_own_folders(parent: Location, but: Collection[str]) -> None:
+    """Remove the folders that this run has named in a parent, but for some names. All else there is left alone."""
+    own_parent = parent.qualified()
+    for path in list(_OWN_FOLDERS):
+        folder, _, name = path.rpartition("/")
+        if folder == own_parent and name not in but:
+            own = Location(parent.spark, path)
+            own._system.delete(own._path, True)
+            _OWN_FOLDERS.remove(path)

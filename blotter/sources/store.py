@@ -3,7 +3,7 @@
 Spark writes every table version to a new folder under ``data/``. A small JSON file under
 ``_commits/`` then says which folders make up each table, and which batches they contain. Readers
 see only what the latest commit lists, so a failed job leaves the previous tables readable and a
-rerun never doubles a row. Nothing is overwritten or removed. One job writes to a store at a time.
+rerun never doubles a row. Nothing is overwritten. One job writes to a store at a time.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from pyspark.sql.types import StructType
 from blotter.operators.joins import join_lookup
 from blotter.operators.reshape import no_rows, union_all
 from blotter.sources.buckets import Buckets
-from blotter.sources.filesystem import Location
+from blotter.sources.filesystem import Location, name_own_folder, remove_own_folders
 from blotter.sources.flat_files import EXPORT_READ_OPTIONS, EXPORT_WRITE_OPTIONS
 from blotter.sources.scratch import fresh_folder
 
@@ -79,6 +78,7 @@ class TableStore:
         self.spark = spark
         self.folder = str(folder or fresh_folder(spark, "tables")).rstrip("/")
         self._commits = Location(spark, f"{self.folder}/_commits")
+        self._data = Location(spark, f"{self.folder}/data")
         self._last_seen = Commit()
         self._listed: dict[str, DataFrame] = {}
 
@@ -110,13 +110,22 @@ class TableStore:
         applied = self.latest().applied
         return source in applied and applied[source] >= batch
 
+    def next_batch(self, source: str) -> int:
+        """The number for a further batch of a delivery or stream."""
+        return self.latest().applied.get(source, -1) + 1
+
     def superseded_paths(self) -> list[str]:
         """Folders that the latest commit does not need, for a retention job to expire while no job writes."""
-        latest = self.latest()
-        tables = [*latest.tables.values(), *latest.draft.values()]
-        needed = {folder.split("/")[1] for files in tables for folder in files.folders}
-        data = self.locate("data")
-        return [f"{data.path}/{name}" for name in data.children() if name not in needed]
+        needed = self._needed_folders()
+        return [f"{self._data.path}/{name}" for name in self._data.children() if name not in needed]
+
+    def remove_own_superseded(self) -> None:
+        """Remove those ``superseded_paths`` that this run wrote itself. No transaction may be open."""
+        remove_own_folders(self._data, but=self._needed_folders())
+
+    def new_folder(self, name: str) -> str:
+        """Where a new version of a table goes, relative to the store."""
+        return f"data/{name_own_folder(self._data, name)}"
 
     def publish(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace one table, and return its stored rows."""
@@ -149,6 +158,11 @@ class TableStore:
         self._commits.create_file(_commit_name(commit.number), json.dumps(asdict(commit)))
         self._last_seen = commit
 
+    def _needed_folders(self) -> set[str]:
+        latest = self.latest()
+        tables = [*latest.tables.values(), *latest.draft.values()]
+        return {folder.split("/")[1] for files in tables for folder in files.folders}
+
     def _published(self, name: str) -> TableFiles:
         tables = self.latest().tables
         if name not in tables:
@@ -192,19 +206,28 @@ class Transaction:
         """Whether this transaction, or the one it resumes, has recorded the table as finished."""
         return name in self._saved
 
+    def files(self, name: str) -> TableFiles:
+        """Where a table will lie once this transaction is published."""
+        return self._written.get(name) or self._base.tables[name]
+
     def read(self, name: str) -> DataFrame:
         """A table as it will be once this transaction is published."""
-        return self.store.scan(self._files(name))
+        return self.store.scan(self.files(name))
 
     def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Declare an empty table. Rows appended later are conformed to its schema."""
         self._written[name] = TableFiles((), schema.jsonValue(), partition_by=partition_by)
 
     def replace(
-        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
+        self,
+        name: str,
+        frame: DataFrame,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Write a new version of a table, and return its stored rows."""
-        folder = self._write(name, frame, partition_by, file_format)
+        """Write a new version of a table, with any further ``options`` for the writer, and return its stored rows."""
+        folder = self._write(name, frame, partition_by, file_format, **options or {})
         self._written[name] = TableFiles([folder], frame.schema.jsonValue(), file_format, partition_by)
         return self.read(name)
 
@@ -212,7 +235,7 @@ class Transaction:
         """Add rows to a table, creating it if need be, and return the added rows as stored."""
         if name not in self:
             return self.replace(name, frame)
-        files = self._files(name)
+        files = self.files(name)
         conformed = frame.to(StructType.fromJson(files.schema).toNullable())
         return self._add(name, [self._write(name, conformed, files.partition_by, files.file_format)])
 
@@ -249,9 +272,9 @@ class Transaction:
         """
         if afresh or name not in self:
             buckets = Buckets(list(key), int(self.store.spark.conf.get("spark.sql.shuffle.partitions")))
-            files = TableFiles([_new_folder(name)], frame.schema.jsonValue(), buckets=buckets)
+            files = TableFiles([self.store.new_folder(name)], frame.schema.jsonValue(), buckets=buckets)
         else:
-            files = self._files(name)
+            files = self.files(name)
         folder, schema = self.store.locate(*files.folders), StructType.fromJson(files.schema)
         buckets = files.buckets.add(folder, schema, frame)
         self._written[name] = replace(files, buckets=buckets)
@@ -277,7 +300,7 @@ class Transaction:
         staying = join_lookup(stored.where(is_touched), keys, keys.columns, "left_anti")
         rewritten = self._write(name, staying.unionByName(gathered.select(*stored.columns)), [partition])
 
-        files = self._files(name)
+        files = self.files(name)
         replaced = {f"{partition}={_NULL_PARTITION if value is None else value}" for value in touched}
         earlier = [part for folder in files.folders for part in self._partitions(folder, partition)]
         untouched = [part for part in earlier if part.rpartition("/")[2] not in replaced]
@@ -285,7 +308,7 @@ class Transaction:
 
     def reserve(self, name: str) -> str:
         """A new path, published under this name, for something that writes itself, such as a trained model."""
-        folder = _new_folder(name)
+        folder = self.store.new_folder(name)
         self._written[name] = TableFiles([folder])
         return f"{self.store.folder}/{folder}"
 
@@ -324,33 +347,26 @@ class Transaction:
         self.store.write_commit(commit)
         self._base = commit
 
-    def _files(self, name: str) -> TableFiles:
-        return self._written.get(name) or self._base.tables[name]
-
     def _partitions(self, folder: str, column: str) -> list[str]:
         if folder.rpartition("/")[2].startswith(f"{column}="):
             return [folder]
         return [f"{folder}/{name}" for name in self.store.locate(folder).children() if name.startswith(f"{column}=")]
 
     def _add(self, name: str, folders: Sequence[str]) -> DataFrame:
-        files = self._files(name)
+        files = self.files(name)
         if files.buckets:
             raise ValueError(f"{name} is bucketed, and grows only through accumulate.")
         self._written[name] = replace(files, folders=[*files.folders, *folders])
         return self.store.scan(replace(files, folders=folders))
 
     def _write(
-        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", **options
     ) -> str:
-        folder = _new_folder(name)
-        writer = frame.write.format(file_format).options(**WRITE_OPTIONS[file_format])
+        folder = self.store.new_folder(name)
+        writer = frame.write.format(file_format).options(**WRITE_OPTIONS[file_format] | options)
         writer.partitionBy(*partition_by).save(f"{self.store.folder}/{folder}")
         return folder
 
 
 def _commit_name(number: int) -> str:
     return f"{number:010d}.json"
-
-
-def _new_folder(name: str) -> str:
-    return f"data/{name}-{uuid4().hex}"

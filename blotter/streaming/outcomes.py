@@ -10,7 +10,7 @@ from blotter.functions.months import month_gap, parse_month
 from blotter.functions.text import fold
 from blotter.operators.incidents import NO_OUTCOME
 from blotter.operators.outcomes import OUTCOME_GROUPING, OUTCOME_KEY
-from blotter.plans.incremental.cases import add_batch
+from blotter.plans.incremental.cases import accumulate, add_batch
 from blotter.plans.incremental.outcomes import merge_outcomes
 from blotter.sources.schemas import OUTCOME
 from blotter.sources.store import TableStore, Transaction
@@ -52,12 +52,16 @@ def _new_matches(sightings: DataFrame, max_months: int) -> DataFrame:
     )
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 def merge_matches(transaction: Transaction, rows: DataFrame, max_months: int = 12) -> None:
     """Append the matches that newly delivered rows complete, among themselves or with earlier rows."""
-    known, arrived = add_batch(transaction, _SIGHTINGS, _sightings(rows), OUTCOME_GROUPING)
+    known, arrived = add_batch(transaction, _SIGHTINGS, _sightings(rows), OUTCOME_GROUPING, _distinct)
     both = arrived.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
     touched = both.groupBy(*arrived.columns).agg(F.min("is_new").alias("is_new"))
-    transaction.accumulate(OUTCOME_MATCHES, _new_matches(touched, max_months), OUTCOME_GROUPING)
+    accumulate(transaction, OUTCOME_MATCHES, _new_matches(touched, max_months), OUTCOME_GROUPING, _distinct)
 
 
 def start_outcome_match(inbox: Inbox, store: TableStore, max_months: int = 12) -> StreamingQuery:
