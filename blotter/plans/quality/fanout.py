@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.measures import total
 from blotter.operators.reshape import with_groups
+from blotter.plans.warehouse.model import open_warehouse
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES, STREET
 
@@ -61,13 +62,14 @@ def join_row_balance(spark: SparkSession, folder: str, forces: Sequence[str] = D
 
 
 def incident_lookup(
-    spark: SparkSession, folder: str, crime_id: str | None = None, forces: Sequence[str] = DEFAULT_FORCES
+    spark: SparkSession, folder: str, crime_id: str | None = None, forces: Sequence[str] | None = None
 ) -> DataFrame:
     """Every delivered row of one incident, to see why it multiplies.
 
-    Without a ``crime_id``, each force's reported incident with the most outcome rows is shown.
+    Without a ``crime_id``, each force's reported incident with the most outcome rows is shown. Of feeds that were
+    staged with ``index_ids``, and of a compacted warehouse, only the row groups that may hold the id are read.
     """
-    rows = Feeds(spark, folder, forces).rows()
+    rows = open_warehouse(spark, folder, forces).delivered_rows()
     if crime_id is None:
         busiest = (
             rows_per_id(rows.where("crime_id IS NOT NULL"))

@@ -15,6 +15,7 @@ from blotter.session import run_together
 from blotter.sources.feeds import Feeds
 from blotter.sources.filesystem import Location
 from blotter.sources.flat_files import read_csv
+from blotter.sources.layouts import bloom_filter_on
 from blotter.sources.schemas import DEFAULT_FORCES, SchemaError, warehouse_inputs
 from blotter.sources.sender_files import SENDER_HEADERS, Headers, SenderFiles
 from blotter.sources.store import TableStore
@@ -47,9 +48,12 @@ def _csv(folder: str, table: str) -> str:
     return f"{str(folder).rstrip('/')}/{table}.csv"
 
 
-def _stage(spark: SparkSession, output_dir: str | None, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def _stage(
+    spark: SparkSession, output_dir: str | None, tables: Mapping[str, DataFrame], index_ids: bool
+) -> dict[str, DataFrame]:
     with TableStore(spark, output_dir).transaction() as transaction:
-        return dict(zip(tables, run_together(spark, [partial(transaction.replace, *item) for item in tables.items()])))
+        write = partial(transaction.replace, options=bloom_filter_on("crime_id") if index_ids else None)
+        return dict(zip(tables, run_together(spark, [partial(write, *item) for item in tables.items()])))
 
 
 def stage_feeds(
@@ -60,6 +64,7 @@ def stage_feeds(
     crlf: bool = False,
     multi_line: bool = True,
     headers: Headers | None = None,
+    index_ids: bool = False,
 ) -> DataFrame:
     """Import the delivered ``<table>.csv`` files into typed staging tables, and count what arrived.
 
@@ -69,7 +74,8 @@ def stage_feeds(
 
     With ``headers``, a mapping from the senders' headers to columns for each table or kind of feed,
     columns may come in any order and others are skipped. ``crlf`` is for files with Windows line ends.
-    Without ``multi_line``, values cannot hold line breaks, but a large file is read by many tasks.
+    Without ``multi_line``, values cannot hold line breaks, but a large file is split without a shuffle.
+    With ``index_ids`` the feeds get Bloom filters, so that ``incident_lookup`` reads few of their rows.
     """
     tables = {}
     for files in _delivered(spark, folder, forces, headers or {}, multi_line):
@@ -79,7 +85,7 @@ def stage_feeds(
             raise SchemaError("; ".join(f"{file} lacks {', '.join(columns)}" for file, columns in faults.items()))
         else:
             tables[files.table] = files.accepted()
-    return profile_columns(_stage(spark, output_dir, tables), _import_statistics)
+    return profile_columns(_stage(spark, output_dir, tables, index_ids), _import_statistics)
 
 
 def import_sender_files(
@@ -89,6 +95,7 @@ def import_sender_files(
     forces: Sequence[str] = DEFAULT_FORCES,
     multi_line: bool = True,
     headers: Headers = SENDER_HEADERS,
+    index_ids: bool = False,
 ) -> DataFrame:
     """Import the files in each ``<table>.csv`` by their own headers, setting aside those that lack a column.
 
@@ -98,7 +105,8 @@ def import_sender_files(
     """
     delivered = _delivered(spark, folder, forces, headers, multi_line)
     tables = {files.table: files.accepted() for files in delivered}
-    staged = _stage(spark, output_dir, tables | {REJECTED_FILES: union_all(files.rejected() for files in delivered)})
+    tables[REJECTED_FILES] = union_all(files.rejected() for files in delivered)
+    staged = _stage(spark, output_dir, tables, index_ids)
     lost = (
         staged.pop(REJECTED_FILES)
         .withColumn("column_name", F.explode("missing_columns"))

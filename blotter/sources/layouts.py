@@ -95,3 +95,16 @@ def stream_checked(spark: SparkSession, name: str, folder: str, options: Mapping
 
     rows = spark.readStream.load(folder, "parquet", _with_markers(arrived.schema), **options)
     return rows.select(*map(required, arrived.schema))
+
+
+def bloom_filter_on(column: str) -> dict[str, str]:
+    """Options under which Parquet gives each row group a Bloom filter of a column, sized to its values.
+
+    The least and greatest of random ids rule out no row group. With the filter, a search for one id skips nearly all.
+    """
+    return {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.candidates.number#{column}": "10",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(8 * 2**20),
+    }
