@@ -26,13 +26,15 @@ def borough_dimension(boroughs: DataFrame) -> DataFrame:
     )
 
 
-def resolve_borough(rows: DataFrame, name: Column, boroughs: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the ``borough_id`` that a name stands for. An inner join drops the rows whose name is unknown.
+def name_owners(boroughs: DataFrame) -> DataFrame:
+    """The ``borough_id`` that each folded name stands for. If several boroughs share a name, the lowest id takes it."""
+    return boroughs.groupBy(fold("borough_name").alias("name_key")).agg(F.min("borough_id").alias("borough_id"))
+
 
-    Names match folded. If several boroughs share a name, the lowest id takes it.
-    """
-    by_name = boroughs.groupBy(fold("borough_name").alias("name_key")).agg(F.min("borough_id").alias("borough_id"))
-    return join_lookup(rows.withColumn("name_key", fold(name)), by_name, "name_key", how).drop("name_key")
+def resolve_borough(rows: DataFrame, name: Column, boroughs: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the ``borough_id`` that a name stands for. An inner join drops the rows whose name is unknown."""
+    named = rows.withColumn("name_key", fold(name))
+    return join_lookup(named, name_owners(boroughs), "name_key", how).drop("name_key")
 
 
 def geography_dimension(area_lookup: DataFrame, boroughs: DataFrame) -> DataFrame:
@@ -42,6 +44,32 @@ def geography_dimension(area_lookup: DataFrame, boroughs: DataFrame) -> DataFram
     return resolve_borough(named, F.replace("area_name", suffix), boroughs).select("lsoa_code", "borough_id")
 
 
+def area_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each area that was added, moved or removed between two geographies, with its boroughs in both."""
+    both = old.withColumnRenamed("borough_id", "old_borough_id").join(new, "lsoa_code", "full")
+    change = (
+        F.when(F.isnull("old_borough_id"), "area_added")
+        .when(F.isnull("borough_id"), "area_removed")
+        .when(F.expr("borough_id != old_borough_id"), "area_moved")
+    )
+    return both.select(change.alias("change"), "lsoa_code", "old_borough_id", "borough_id").dropna(subset="change")
+
+
+def borough_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each borough that was added, removed, renamed or given another weather grid, with its grids before and after."""
+    before = old.toDF(*(f"old_{column}" for column in old.columns))
+    both = before.join(new, F.expr("old_borough_id = borough_id"), "full")
+    same_name = "borough_name <=> old_borough_name AND name_length <=> old_name_length"
+    tests = {
+        "borough_added": "old_borough_id IS NULL",
+        "borough_removed": "borough_id IS NULL",
+        "borough_renamed": f"borough_id = old_borough_id AND NOT ({same_name})",
+        "grid_changed": "grid_id != old_grid_id",
+    }
+    change = F.explode(F.array_compact(F.array(*(F.when(F.expr(test), name) for name, test in tests.items()))))
+    return both.select(change.alias("change"), "old_borough_id", "borough_id", "old_grid_id", "grid_id")
+
+
 def population_figures(sheet: DataFrame, boroughs: DataFrame) -> DataFrame:
     """The ``lowest`` and ``highest`` positive figure that the sheet's ``pop_<year>`` columns give each borough-year."""
     years = {

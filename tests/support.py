@@ -10,6 +10,9 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from blotter.plans.warehouse.tables import CONSTRAINTS, QUARANTINED_FACTS, WAITING_INCIDENTS
+from blotter.sources.store import TableStore
+
 _PRINTING = threading.Lock()
 
 _SPARK_TYPES = {
@@ -75,3 +78,9 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     ]
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
     assert_rows(frame, connection.execute(sql).fetchall())
+
+
+def assert_same_warehouse(store: TableStore, rebuilt: TableStore, ignoring: Sequence[str] = ()) -> None:
+    """The same rows in the ten tables and in those held back. ``ignoring`` names tables or columns that may differ."""
+    for name in {*CONSTRAINTS, QUARANTINED_FACTS, WAITING_INCIDENTS} - set(ignoring):
+        assert_rows(store.read(name).drop(*ignoring), rebuilt.read(name).drop(*ignoring))
