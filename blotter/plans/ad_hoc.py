@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators.incidents import TIMELINE_COLUMNS, itemise
-from blotter.plans.marts.dashboard import BOROUGH_MONTHS, publish_dashboard_views
+from blotter.plans.marts.dashboard import BOROUGH_MONTHS
+from blotter.plans.marts.live_views import define_dashboard_views
 from blotter.plans.warehouse.model import stored_warehouse
 from blotter.sources.store import TableStore
 from blotter.sources.views import publish_view
@@ -18,9 +18,9 @@ def publish_store_views(store: TableStore) -> None:
         if files.schema:
             publish_view(f"`{name}`", store.scan(files))
     if warehouse := stored_warehouse(store):
-        publish_view("incident_timeline", itemise(warehouse.timeline).select(*TIMELINE_COLUMNS))
+        publish_view("incident_timeline", warehouse.itemised_timeline())
     if BOROUGH_MONTHS in tables:
-        publish_dashboard_views(store)
+        define_dashboard_views(store.spark, store.folder, database=None)
 
 
 def run_sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:

@@ -18,33 +18,25 @@ from blotter.operators.forecast import (
     with_forecast,
 )
 from blotter.operators.marts import EFFICIENCY_HEADERS, MART_KEY, TREND_HEADERS, efficiency_mart, trend_mart
-from blotter.operators.reshape import row_per, union_all
-from blotter.plans.forecast.next_month import COUNT_CHANGE_FORECAST, RATE_FORECAST, publish_range_view
-from blotter.plans.marts.panels import POLICE_EFFICIENCY, WEATHER_TREND, publish_trend_view
-from blotter.plans.marts.seasons import publish_seasonal_views
+from blotter.operators.reshape import literal_rows, row_per, union_all
+from blotter.plans.forecast.next_month import COUNT_CHANGE_FORECAST, RATE_FORECAST
+from blotter.plans.marts.live_views import CHANGE_SOURCE, TREND_SOURCE, define_dashboard_views
+from blotter.plans.marts.panels import POLICE_EFFICIENCY, WEATHER_TREND
 from blotter.plans.warehouse.full_load import LoadStopped, load_warehouse
 from blotter.plans.warehouse.model import DerivedWarehouse, Warehouse, stored_warehouse
 from blotter.plans.warehouse.reports import report
 from blotter.session import run_together
-from blotter.sources.editions import export_path, new_edition, read_export, write_export
+from blotter.sources.editions import Editions, export_path, read_export, write_export
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
 from blotter.sources.store import WRITE_OPTIONS, TableStore
 
-# The counts, rates and weather of every borough-month, from which the exports and views are drawn.
+# The counts, rates and weather of every borough-month, from which the exports are drawn.
 BOROUGH_MONTHS = "borough_months"
 
 EXPORTS = (POLICE_EFFICIENCY, WEATHER_TREND, RATE_FORECAST, COUNT_CHANGE_FORECAST)
 
 
-def publish_dashboard_views(store: TableStore) -> None:
-    """Publish the six dashboard views over a store's exports. Views last as long as the session."""
-    panel = store.read(BOROUGH_MONTHS)
-    publish_trend_view(panel)
-    publish_seasonal_views(panel)
-    publish_range_view(store.read(f"export_{COUNT_CHANGE_FORECAST}"))
-
-
 def _column_counts(name: str, export: DataFrame) -> DataFrame:
     return export.select(
         row_per(
@@ -65,16 +57,17 @@ def _check_format(file_format: str) -> None:
         raise ValueError(f"file_format must be one of {', '.join(WRITE_OPTIONS)}.")
 
 
-def _publish_edition(
+def write_edition(
     warehouse: Warehouse,
     store: TableStore,
     months: tuple[int, int],
-    coefficient: float,
-    file_format: str,
+    coefficient: float = WEATHER_COEFFICIENT,
+    file_format: str = "parquet",
     stop_after: str | None = None,
-) -> None:
-    """Publish the four exports in the store, for the views, and at their fixed addresses, for the dashboards."""
-    with new_edition(store.spark, store.folder) as edition, store.transaction() as transaction:
+) -> Editions:
+    """Write the four exports to the store, and as a complete edition that only remains to be published."""
+    editions = Editions(store.spark, store.folder)
+    with editions.draft() as edition, store.transaction() as transaction:
         panel = transaction.replace(BOROUGH_MONTHS, warehouse.full_panel())
         forecast = with_forecast(pair_months(panel, *months), coefficient)
         tables = {
@@ -89,10 +82,12 @@ def _publish_edition(
             write_export(edition, name, stored, file_format)
 
         wanted = EXPORTS[: EXPORTS.index(stop_after) + 1] if stop_after else EXPORTS
-        run_together(store.spark, [partial(export, name) for name in wanted])
+        for_views = {TREND_SOURCE: trend_mart(panel), CHANGE_SOURCE: tables[COUNT_CHANGE_FORECAST]}
+        writes = [partial(write_export, edition, name, table, "parquet") for name, table in for_views.items()]
+        run_together(store.spark, [*(partial(export, name) for name in wanted), *writes])
         if stop_after:
             raise LoadStopped(f"Stopped after {stop_after} in {store.folder}.")
-    publish_dashboard_views(store)
+    return editions
 
 
 def published_values(spark: SparkSession, folder: str, base_month: int) -> DataFrame:
@@ -125,10 +120,24 @@ def republish_dashboard(
     """
     _check_format(file_format)
     store = TableStore(spark, output_dir)
-    _publish_edition(warehouse, store, (base_month, target_month), coefficient, file_format, stop_after)
+    write_edition(warehouse, store, (base_month, target_month), coefficient, file_format, stop_after).publish()
     return published_values(spark, store.folder, base_month)
 
 
+def recover_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish a publish in ``folder`` that was interrupted, from the written files alone, and name the edition.
+
+    The newest complete edition ends up at the fixed addresses. Nothing is computed, and an intact folder is left as
+    it is; ``was_recovered`` tells which was the case. Run it while no other job publishes there.
+    """
+    editions = Editions(spark, folder)
+    found = editions.published()
+    editions.publish()
+    if (edition := editions.published()) is None:
+        raise LookupError(f"{folder} holds no complete edition.")
+    return literal_rows(spark, [{"edition": edition, "was_recovered": edition != found}])
+
+
 def dashboard_export(
     spark: SparkSession,
     folder: str,
@@ -153,5 +162,6 @@ def dashboard_export(
     if warehouse is None:
         load_warehouse(DerivedWarehouse(Feeds(spark, folder, forces), Calendar(start, as_of)), store)
         warehouse = stored_warehouse(store)
-    _publish_edition(warehouse, store, (base_month, target_month), coefficient, file_format)
+    write_edition(warehouse, store, (base_month, target_month), coefficient, file_format).publish()
+    define_dashboard_views(spark, store.folder, database=None)
     return union_all(_column_counts(name, store.read(f"export_{name}")) for name in EXPORTS)

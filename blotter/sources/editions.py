@@ -1,7 +1,9 @@
 """Exports at fixed addresses, for programs that know nothing of a store's commits.
 
-An edition is written to a folder of its own under ``editions/``, which is then renamed to ``exports``. So all its
-tables appear together, at ``exports/<name>``. The edition before it goes back to its own folder; none is deleted.
+An edition is written to a numbered folder of its own under ``editions/``, and sealed with the size of each of its
+tables. Publishing renames the newest sealed folder to ``exports``, so all its tables appear together. The edition
+before it goes back to its own folder; none is deleted. Publishing needs nothing but these files, so doing it again
+finishes a publish that was interrupted at any point.
 """
 
 import json
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.sources.filesystem import Location
 from blotter.sources.store import READ_OPTIONS, WRITE_OPTIONS
 
-_CURRENT, _ALL, _NAME_FILE, _LAYOUT_FILE = "exports", "editions", "_EDITION", "_LAYOUT"
+_CURRENT, _ALL, _NAME_FILE, _SEAL_FILE, _LAYOUT_FILE = "exports", "editions", "_EDITION", "_SEALED", "_LAYOUT"
 
 
 def export_path(folder: str, name: str) -> str:
@@ -34,25 +36,62 @@ def write_export(edition: Location, name: str, table: DataFrame, file_format: st
     (edition / name).create_file(_LAYOUT_FILE, json.dumps({"format": file_format, "schema": table.schema.toDDL()}))
 
 
-@contextmanager
-def new_edition(spark: SparkSession, folder: str) -> Iterator[Location]:
-    """Gives a new folder, and publishes what is written there when the block ends, unless it raises.
-
-    Between two renames the address is absent for a moment, but it never mixes editions.
-    """
-    root, name = Location(spark, folder), uuid4().hex
-    current, draft = root / _CURRENT, root / _ALL / name
-    if current.exists() and not (current / _NAME_FILE).exists():
-        raise FileExistsError(f"{current.path} holds something other than an edition.")
-    draft.create_file(_NAME_FILE, name)
-    yield draft
-    if not current.exists():
-        draft.move_to(current)
-        return
-    previous = root / _ALL / (current / _NAME_FILE).read_text()
-    current.move_to(previous)
-    try:
-        draft.move_to(current)
-    except BaseException:
-        previous.move_to(current)
-        raise
+def _number(name: str) -> int:
+    digits, separator, _ = name.partition("-")
+    return int(digits) if separator and digits.isdecimal() else 0
+
+
+def _table_sizes(edition: Location) -> dict[str, int]:
+    return {name: (edition / name).total_bytes() for name in edition.children() if not name.startswith(("_", "."))}
+
+
+def _is_complete(edition: Location) -> bool:
+    seal = edition / _SEAL_FILE
+    return seal.exists() and json.loads(seal.read_text()) == _table_sizes(edition)
+
+
+class Editions:
+    """The editions in a publishing folder. One job writes to it at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._address, self._shelf = Location(spark, folder) / _CURRENT, Location(spark, folder) / _ALL
+
+    def published(self) -> str | None:
+        """The name of the edition at the fixed address, if one is there."""
+        if not self._address.exists():
+            return None
+        if not (self._address / _NAME_FILE).exists():
+            raise FileExistsError(f"{self._address.path} holds something other than an edition.")
+        return (self._address / _NAME_FILE).read_text()
+
+    @contextmanager
+    def draft(self) -> Iterator[Location]:
+        """Gives a new folder, and seals what is written there when the block ends, unless it raises."""
+        number = max(map(_number, [self.published() or "", *self._shelf.children()])) + 1
+        name = f"{number:06d}-{uuid4().hex}"
+        edition = self._shelf / name
+        edition.create_file(_NAME_FILE, name)
+        yield edition
+        edition.create_file(_SEAL_FILE, json.dumps(_table_sizes(edition)))
+
+    def unpublish(self) -> None:
+        """Move the published edition back to its own folder, which leaves the address empty."""
+        if name := self.published():
+            self._address.move_to(self._shelf / name)
+
+    def publish(self) -> None:
+        """Put the newest complete edition at the address, unless it is there. Unfinished or damaged ones are skipped.
+
+        Between two renames the address is absent for a moment, but it never mixes editions.
+        """
+        previous = self.published()
+        newer = [name for name in self._shelf.children() if _number(name) > _number(previous or "")]
+        complete = (name for name in sorted(newer, key=_number, reverse=True) if _is_complete(self._shelf / name))
+        if newest := next(complete, None):
+            self.unpublish()
+            try:
+                (self._shelf / newest).move_to(self._address)
+            except BaseException:
+                if previous:
+                    (self._shelf / previous).move_to(self._address)
+                raise

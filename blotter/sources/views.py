@@ -1,9 +1,31 @@
 """Named views that analysts and dashboards query with SQL."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from blotter.sources.filesystem import Location
+
+
+def quoted(name: str) -> str:
+    """A name or path as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def parquet_at(spark: SparkSession, path: str) -> str:
+    """SQL for whatever Parquet files lie at a path when a query runs."""
+    return f"parquet.{quoted(Location(spark, path).qualified())}"
 
 
 def publish_view(name: str, frame: DataFrame) -> DataFrame:
-    """Create or replace a view in the session, and return its rows."""
+    """Create or replace a view in the session, and return its rows. It keeps to the files that the frame reads."""
     frame.createOrReplaceTempView(name)
     return frame.sparkSession.table(name)
+
+
+def define_view(spark: SparkSession, name: str, query: str, database: str | None = None) -> str:
+    """Create or replace a view in a ``database`` of the catalog, or else in the session, and return its full name.
+
+    The view is kept as text, and finds its files anew for every query.
+    """
+    full_name = f"{quoted(database)}.{quoted(name)}" if database else quoted(name)
+    spark.sql(f"CREATE OR REPLACE {'VIEW' if database else 'TEMPORARY VIEW'} {full_name} AS {query}")
+    return full_name
