@@ -51,6 +51,16 @@ def month_gap(start: ColumnOrName, end: ColumnOrName) -> Column:
     return month_number(end) - month_number(start)
 
 
+def next_month(key: ColumnOrName) -> Column:
+    """The month key that follows another."""
+    return F.when(month_of(key) == 12, (year_of(key) + 1) * 100 + 1).otherwise(as_column(key) + 1)
+
+
+def last_day_of(key: ColumnOrName) -> Column:
+    """The last day of the month of a month key."""
+    return F.last_day(F.make_date(year_of(key), month_of(key), F.lit(1)))
+
+
 def season_of(key: ColumnOrName) -> Column:
     """The season code of a month key."""
     return classify(month_of(key), SEASON_MONTHS, WINTER)

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.measures import RESIDENTS_PER_RATE, relative_change
-from blotter.functions.months import month_gap
+from blotter.functions.months import month_gap, next_month
 from blotter.operators.categories import CATEGORY_COLUMNS
 from blotter.operators.facts import in_months
 from blotter.operators.reshape import row_per, with_groups
+from blotter.operators.weather import MEASURES
 
 BASE_MONTH = 201606
 TARGET_MONTH = 201607
@@ -69,6 +70,18 @@ def weather_changes(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(_weather_changes()).drop("base", "target")
 
 
+def outlook_shifts(weather: DataFrame, outlook: DataFrame) -> DataFrame:
+    """The ``shift`` from a grid's observed weather to the outlook for the next month, ``target_date``, if it has one.
+
+    Several outlooks for the same grid and month are averaged.
+    """
+    base = weather.select("grid_id", next_month("date_key").alias("target_date"), F.struct(*MEASURES).alias("base"))
+    expected = F.struct(*(F.avg(measure).alias(measure) for measure in MEASURES)).alias("target")
+    target = outlook.groupBy("grid_id", F.col("date_key").alias("target_date")).agg(expected)
+    pairs = base.join(target, ["grid_id", "target_date"])
+    return pairs.select("grid_id", "target_date", _weather_shift().alias("shift")).where("shift IS NOT NULL")
+
+
 def with_forecast(pairs: DataFrame, coefficient: float = WEATHER_COEFFICIENT) -> DataFrame:
     """Add each category's ``last_`` and ``new_`` rate, and the ``_change`` in incidents between the two."""
     rates = pairs.withColumn("factor", 1 + coefficient * _weather_shift()).selectExpr(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.keys import composite_key
-from blotter.functions.months import parse_period
+from blotter.functions.months import month_of, parse_period
 from blotter.functions.text import parse_number
 from blotter.operators.calendar import Calendar
 from blotter.operators.joins import join_lookup
@@ -74,3 +74,11 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
         .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
         .where("lowest != highest")
     )
+
+
+def normal_weather(weather: DataFrame, months: Column) -> DataFrame:
+    """For each grid and month key in the array ``months``, the mean measures of that month in all earlier years."""
+    observed = F.col("date_key")
+    later = F.filter(months, lambda month: (month > observed) & (month_of(month) == month_of(observed)))
+    lent = weather.withColumn("date_key", F.explode(later))
+    return lent.groupBy("grid_id", "date_key").agg(*(F.avg(measure).alias(measure) for measure in MEASURES))
