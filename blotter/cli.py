@@ -52,7 +52,7 @@ def _add_job(commands, job: Job) -> None:
     )
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name)
+            command.add_argument(parameter.name, **_how_to_read(parameter.annotation) | {"metavar": parameter.name})
         else:
             flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
             shown = " ".join(map(str, default)) if isinstance(default, tuple) else default

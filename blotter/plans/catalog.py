@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from blotter.plans.analysis import areas, boroughs, budgets, cases
-from blotter.plans.forecast import backtests, next_month
+from blotter.plans.forecast import backtests, issues, next_month
 from blotter.plans.incremental import efficiency, outcomes, timeline
-from blotter.plans.marts import dashboard, drilldown, panels, seasons
+from blotter.plans.marts import dashboard, drilldown, live_views, panels, seasons
 from blotter.plans.models import (
     area_clusters,
     count_forecast,
@@ -17,8 +17,19 @@ from blotter.plans.models import (
     weather_effects,
 )
 from blotter.plans.quality import estimates, fanout, feeds, losses
-from blotter.plans.staging import cleaning, imports
-from blotter.plans.warehouse import advance, dimensions, force_load, full_load, further_deliveries, incidents, labels
+from blotter.plans.staging import cleaning, imports, versions
+from blotter.plans.warehouse import (
+    advance,
+    compaction,
+    dimensions,
+    force_load,
+    full_load,
+    further_deliveries,
+    geography,
+    incidents,
+    labels,
+    withdrawals,
+)
 
 Job = Callable[..., DataFrame]
 
@@ -32,6 +43,8 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         cleaning.incident_timeline,
         cleaning.outcome_history,
         cleaning.weather_series,
+        versions.incident_versions,
+        versions.timeline_as_of,
     ),
     "warehouse": (
         full_load.build_warehouse,
@@ -39,7 +52,12 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         force_load.load_first_force,
         force_load.append_second_force,
         further_deliveries.load_delivery,
+        further_deliveries.offer_files,
+        further_deliveries.intake_log,
+        withdrawals.withdraw_deliveries,
         advance.advance_calendar,
+        geography.revise_geography,
+        compaction.compact_warehouse,
         dimensions.dim_borough,
         dimensions.dim_geography,
         dimensions.dim_date,
@@ -56,6 +74,8 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
     "marts": (
         dashboard.dashboard_export,
         dashboard.republish_dashboard,
+        dashboard.recover_dashboard,
+        live_views.define_dashboard_views,
         panels.police_efficiency,
         panels.weather_trend,
         panels.weather_trend_long,
@@ -72,6 +92,8 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         next_month.count_change_forecast,
         next_month.forecast_change_long,
         next_month.forecast_change_range,
+        issues.issue_monthly_forecasts,
+        issues.score_forecasts,
         backtests.category_matrix,
         backtests.forecast_backtest,
         backtests.forecast_inaccuracy,
