@@ -62,13 +62,27 @@ def _overlapped(kinds: np.ndarray, touching: np.ndarray) -> np.ndarray:
     return repeats[(repeats - run_starts) % 2 == 0]
 
 
-def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
+def compress(ids: np.ndarray, min_count: int = 4, window: int = 2**19) -> Grammar:
     """Replace frequent pairs by new symbols until no pair occurs ``min_count`` times.
 
     Instead of one pair, each pass replaces every pair that is more frequent than the two that overlap it. A gap
     between two symbols whose pair is rare can never hold a frequent pair later, so each pass has fewer to look at.
+    Equally frequent pairs are ranked by a fixed scrambling of the order in which they first occur.
+
+    A longer sequence is compressed ``window`` ids at a time, which bounds the working memory.
     """
     alphabet = int(ids.max(initial=0)) + 1
+    parts, next_symbol = [], alphabet
+    for start in range(0, max(len(ids), 1), window):
+        part = _compress_window(ids[start : start + window], alphabet, min_count)
+        for symbols in (part.lefts, part.rights, part.sequence):
+            symbols[symbols >= alphabet] += next_symbol - alphabet
+        parts.append((part.lefts, part.rights, part.lengths, part.sequence))
+        next_symbol += len(part.lefts)
+    return Grammar(alphabet, *map(np.concatenate, zip(*parts)))
+
+
+def _compress_window(ids: np.ndarray, alphabet: int, min_count: int) -> Grammar:
     symbols, remains = ids.astype(np.int64), np.ones(len(ids), bool)
     sizes, lefts, rights = np.ones(alphabet, np.int64), [symbols[:0]], [symbols[:0]]
     before = np.arange(max(len(ids) - 1, 0))

@@ -60,8 +60,9 @@ def write_token_shards(
 ) -> None:
     """Encode every ``text``, append ``end_id``, and write the ids in ascending ``doc_id`` order to a new folder.
 
-    A shard holds whole documents of up to ``shard_tokens`` ids in all; a longer document has a shard to itself.
-    A pair becomes a rule if it occurs ``min_count`` times in its shard.
+    A shard holds whole documents of up to ``shard_tokens`` ids in all; a longer document has a shard to itself,
+    and is compressed that many ids at a time. A pair becomes a rule if it occurs ``min_count`` times among them. Ties
+    between pairs fall the same way on every run, and never affect the ids that are read back.
 
     A null or empty text is just the end id. Rows without an id come first. Rows that share an id are all
     stored, ordered by a hash of their text. No rows give an empty but readable folder. Other columns are ignored.
@@ -73,7 +74,7 @@ def write_token_shards(
         offset = 0
         for shard in _in_shards(encode_rows(batches), shard_tokens):
             doc_ids, ids = zip(*shard)
-            grammar = compress(np.concatenate(ids), min_count)
+            grammar = compress(np.concatenate(ids), min_count, shard_tokens)
             row = {
                 "part": TaskContext.get().partitionId(),
                 "offset": offset,

@@ -1,5 +1,6 @@
 """Re-Pair grammars and their files: exact round trips, and access at any position."""
 
+import tracemalloc
 from collections import Counter
 from itertools import accumulate, pairwise
 
@@ -42,6 +43,29 @@ def test_a_long_run_and_a_repeated_passage_collapse():
     assert len(compress(np.tile(passage, 20)).sequence) < 60
 
 
+def plain_grammar_size(ids: list[int], min_count: int) -> int:
+    """The symbols and two per rule that are left when one most frequent pair is replaced at a time."""
+    text, rules = "".join(map(chr, ids)), 0
+    while text.count(pair := max(sorted({one + two for one, two in pairwise(text)}), key=text.count)) >= min_count:
+        text, rules = text.replace(pair, chr(1000 + rules)), rules + 1
+    return len(text) + 2 * rules
+
+
+def test_the_grammar_is_about_as_small_as_that_of_one_pair_at_a_time():
+    ids = list(prose(1, 400).encode())
+    grammar = compress(np.array(ids))
+    assert len(grammar.sequence) + 2 * len(grammar.lefts) <= 1.1 * plain_grammar_size(ids, 4) < len(ids) / 2
+
+
+def test_a_document_longer_than_a_shard_is_compressed_in_bounded_memory():
+    ids = np.tile(np.random.default_rng(0).integers(500, size=300, dtype=np.uint32), 2000)
+    tracemalloc.start()
+    grammar = compress(ids, window=10_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < ids.nbytes and np.array_equal(grammar.expand(0, len(ids)), ids)
+
+
 @pytest.fixture(scope="module")
 def stored(spark, tmp_path_factory):
     session = spark.newSession()
