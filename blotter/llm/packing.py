@@ -98,8 +98,9 @@ class Packer:
     """Encodes documents, ends each with ``end_id``, and packs them into sequences of at most ``capacity`` ids.
 
     A long document first fills whole sequences. What remains of ``pool_size`` documents at a time is shared out
-    by ``fill_windows``, so nothing is shuffled. A pool's padding stays within ``max_padding`` plus one sequence;
-    with a ``max_padding`` of 1, no document that fits a sequence is ever cut.
+    by ``fill_windows``, so nothing is shuffled. Sequences are added until none is over capacity, so a document that
+    fits one is never cut. A ``max_padding`` below 1 instead keeps a pool's padding within that share plus one sequence.
+    Pieces of equal size are taken in the order of their rows.
 
     Sequence ids are unique but not consecutive. A null or empty text is just the end id. Every row is packed,
     also if its ``doc_id`` is null or repeated. No rows give no sequences. Other columns are ignored.
@@ -108,7 +109,7 @@ class Packer:
     tokenizer_file: str
     end_id: int
     capacity: int = 1024
-    max_padding: float = 0.02
+    max_padding: float = 1.0
     pool_size: int = 4096
 
     def pieces(self, documents: DataFrame) -> DataFrame:

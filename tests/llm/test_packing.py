@@ -64,6 +64,7 @@ def test_every_id_lies_in_exactly_one_piece_of_a_gapless_sequence(spark):
     encoded = plain_ids(packer.tokenizer_file, [text for _, text in rows], 0)
     expected = [places(doc_id, len(ids), 0, ids) for (doc_id, _), ids in zip(rows, encoded)]
     assert sorted(place for own in found for place in own) == sorted(place for own in expected for place in own)
+    assert all(row.length == min(96, row.doc_tokens - row.start) for row in pieces)
 
     sequences = defaultdict(list)
     for row in pieces:
