@@ -35,6 +35,10 @@ DICTIONARY = tuple(
 
 # What may stand before a value, or in the path of its file.
 _SECRET_WORDS = "pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth|bearer"
+# A secret's name may go on after such a word, as in API_KEY_PROD, unless it ends in one that is only about the secret.
+_ABOUT_WORDS = "id|name|type|url|uri|file|path|dir|hash|length|size|version|expiry|timeout"
+_SECRET_NAME = rf"(?i:(?:{_SECRET_WORDS})(?:[_-][\w-]{{1,20}}(?<![_-](?:{_ABOUT_WORDS})))?)"
+_SCHEMES = "Basic|Bearer|Token"
 _DIGEST_WORDS = r"sha\d*|md5|hash|checksum|digest|commit|revision|etag|uuid|(?:\b|_)id|integrity|version"
 _SAMPLE_WORDS = r"\b(?:example|sample|dummy|fake|placeholder|mock)\b(?!\.)"
 _SAMPLE_PATHS = "test|example|sample|fixture|mock|docs?/|readme"
@@ -50,19 +54,30 @@ _BASE64 = r"(?:[A-Za-z0-9+/=]|\\/)"
 _LAST_LINE = rf"""(?=.[a-z]*+[A-Z0-9+/=]){_BASE64}++(?![^\r\n\\"'])"""
 _BROKEN_KEY = f"(?:{_BREAK}(?:{_KEY_HEADER}|{_BASE64}{{16,}}+))*+(?:{_BREAK}{_LAST_LINE})?+"
 
+_SIGN = r"[=:][=> \t]{0,8}"
+_ASSIGNED = rf"""{_SECRET_NAME}["'\] \t]{{0,16}}{_SIGN}"""
+
+# After a secret's name, option or scheme: all up to white space, but for a last comma or semicolon. In an address
+# other signs end a value too. The first look back of each kind is a quick one that rules out most places.
+_UNQUOTED = (
+    rf"(?=[^\s=>]\S{{5}})(?:(?<={_SIGN})(?<={_ASSIGNED})(?<!(?:[?&]|://)[\w.-]{{1,40}}[=:])"
+    rf"|(?<=--[\w \t-]{{4,24}})(?<=--[\w-]{{0,12}}{_SECRET_NAME}[ \t]{{1,4}})(?!-)|(?<=: (?:{_SCHEMES}) ))"
+    rf"""(?!//|(?:{_SCHEMES}) )(?:[^\s"',;]|[,;]++(?=[^\s"'])){{6,}}+"""
+)
+
 
 def _quoted(quote: str) -> str:
     """All up to the closing quote, after a secret's name. Other strings, such as addresses, are searched inside."""
-    opening = rf"""(?<={quote})(?<=(?i:{_SECRET_WORDS})["'\] \t]{{0,4}}[=:][=> \t]{{0,4}}{quote})"""
+    opening = f"(?<={quote})(?<={_ASSIGNED}{quote})"
     return rf"{opening}(?!//|Bearer |-----BEGIN |[,;)]*+\s)(?:[^{quote}\\\r\n]|\\.|{quote}{quote}){{6,}}+(?={quote})"
 
 
-# A key block; a quoted secret; a value assigned with = or :; or a long run with a digit or a key id's prefix.
+# A key block; a named secret; any value assigned with = or :; or a long run with a digit or a key id's prefix.
 # Every branch starts after a character that is no letter or digit, and backtracks little, so a scan is linear.
 _QUOTED = "|".join(map(_quoted, "\"'"))
 CANDIDATE = (
     "(?<![A-Za-z0-9])(?:"
-    f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_BROKEN_KEY})|{_QUOTED}"
+    f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_BROKEN_KEY})|{_QUOTED}|{_UNQUOTED}"
     r"""|(?<=[=:]|[=:][ "']|[=:] ["'])(?!//|Bearer )[^\s"'=:,;@&]{6,}+={0,2}"""
     r"|(?=[\w+/-]{16})(?<![_+/-])(?=AKIA|ASIA|[A-Za-z_+/-]*+\d)[\w+/-]++(?:\.[\w-]{10,}+){0,2}={0,2}"
     ")"
@@ -97,7 +112,7 @@ def _features(value: Column, before: Column, after: Column, path: Column, dictio
         value.rlike(_ANY_FORMAT),
         path.rlike(_SAMPLE_PATHS),
         path.rlike(_SETTINGS_PATHS),
-        before.rlike(rf"(?:(?:{_SECRET_WORDS})(?: is)?\W{{1,6}}|://[^\s/:]+:)\z"),
+        before.rlike(rf"(?:(?:{_SECRET_NAME}(?: is)?|authorization: basic)[ \t]*\W{{1,6}}[ \t]*|://[^\s/:]+:)\z"),
         before.rlike(rf"(?:{_DIGEST_WORDS})\W{{1,6}}\z"),
         F.concat_ws(" ", before, after).rlike(_SAMPLE_WORDS),
     ]

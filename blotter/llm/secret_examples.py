@@ -23,8 +23,12 @@ _ASSIGNMENTS = (
     "S3_SECRET_ACCESS_KEY=%s",
     "OAUTH2_CLIENT_SECRET=%s",
     "env: API_KEY=%s",
+    "ACCESS_TOKEN_STAGING=%s",
+    "Authorization: Basic %s",
+    "login --api-token %s --quiet",
+    "passphrase    =  %s",
 )
-_QUOTED = tuple(line for line in _ASSIGNMENTS if "'%s'" in line or '"%s"' in line)
+_OUTSIDE_ADDRESSES = tuple(line for line in _ASSIGNMENTS if "/" not in line)
 _ILLUSTRATIONS = ("password=%s  # dummy value", "for example token = '%s'", 'fake secret: "%s"')
 _CHECKSUMS = ("commit %s", "sha256: %s", "md5=%s", 'etag: "%s"', "request_id=%s", '"integrity": "%s"', "version = %s")
 _SETTINGS = ("name: %s", "Note: %s", 'class="%s"', "output = %s", "ref=%s", "title: '%s'")
@@ -94,7 +98,7 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
         case(True, _PROSE, formatted),
         case(True, _ASSIGNMENTS, opaque),
         case(True, _ASSIGNMENTS, opaque + chosen),
-        case(True, _QUOTED, punctuated),
+        case(True, _OUTSIDE_ADDRESSES, punctuated),
         case(False, _ASSIGNMENTS, stand_ins),
         case(False, _ASSIGNMENTS + _PROSE, stand_ins + blanked),
         case(False, _ILLUSTRATIONS, opaque, _SAMPLE_PATHS),

@@ -8,7 +8,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +28,10 @@ class SecretForest:
     trees: Sequence[str]
     dictionary: Sequence[str] = DICTIONARY
 
+    @classmethod
+    def of(cls, model: RandomForestClassificationModel, dictionary: Sequence[str] = DICTIONARY) -> "SecretForest":
+        return cls([_tree_sql(iter(tree.toDebugString.splitlines())) for tree in model.trees], dictionary)
+
     def with_candidates(self, rows: DataFrame, name: str, path_column: str | None) -> DataFrame:
         """Add a column with the candidates of each ``text``, each with its share of the ``votes``."""
         path = whole_text(path_column) if path_column else F.lit("")
@@ -69,8 +73,7 @@ def fit_secret_forest(
         if sample.isEmpty():
             return SecretForest(["1D"], dictionary)
         learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
-        forest = learner.fit(sample.withColumn("features", array_to_vector("features")))
-    return SecretForest([_tree_sql(iter(tree.toDebugString.splitlines())) for tree in forest.trees], dictionary)
+        return SecretForest.of(learner.fit(sample.withColumn("features", array_to_vector("features"))), dictionary)
 
 
 def find_secrets(
