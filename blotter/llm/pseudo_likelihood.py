@@ -1,13 +1,15 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., "Masked language model scoring", 2020).
 
 Words and punctuation marks are counted by their 64-bit hashes, in a table that grows with the corpus. The frequent
-ones are broadcast, each in a slot of its own, and one more slot stands for the rest. Slots are binned by frequency into
-classes. The probability of a token given both sides is that of its class under a window network, times the token's
-share of its class. That share comes from the token's own count, which for the rest is joined in from the table.
+ones are broadcast, each in a slot of its own, and one more slot stands for the rest. From both sides of a masked token,
+a window network predicts its slot in two steps: a frequency class by a softmax, and the slot within that class by a
+tree of binary decisions. The rest share their slot by their own counts, which are joined in from the table.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.columns import ids_and_texts
+from blotter.llm.token_tree import Decisions, TokenTree
 from blotter.llm.window_network import EDGE, NetworkShape, WindowNetwork
 from blotter.llm.words import split_tokens
 from blotter.llm.workers import binary_rows, chunks, flat_values, offsets_of, ship_package
 from blotter.sources.scratch import Keep, passing_snapshots, snapshot
 
 _HASH_TYPE = "<i8"
+_WEIGHTS_PER_ROW = 2**14
+
+# However many tokens of one class a batch holds, they move its tree no further than this many would.
+_FULL_STEPS = 16
 
 
 @dataclass(frozen=True)
@@ -29,7 +36,8 @@ class Training:
     """How the network is trained. Every token of the corpus is seen once per epoch.
 
     An epoch has several ``phases``, each over its own share of the documents. In a phase every task starts from the
-    same weights and learns from its rows; the results are averaged, weighted by the tokens behind them.
+    same weights and learns from its rows; the results are averaged, weighted by the tokens behind them. Partitions are
+    joined until a task has about ``task_tokens``, because the average of many short walks has not come far.
 
     At most ``slots`` tokens are broadcast. This bounds a task's memory, not the number of tokens that are told apart.
     """
@@ -39,18 +47,21 @@ class Training:
     epochs: int = 1
     phases: int = 3
     batch_tokens: int = 1024
+    task_tokens: int = 2**21
     learning_rate: float = 0.005
+    tree_rate: float = 0.05
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """For each slot, its input to the network, its class, and the log of its share of that class."""
+    """For each slot, its input to the network, its class, the log of its share of that class, and its path."""
 
     inputs: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
     class_log_shares: np.ndarray
+    tree: TokenTree
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, shape: NetworkShape) -> "Vocabulary":
@@ -69,19 +80,24 @@ class Vocabulary:
         inputs[by_frequency[: len(own_inputs)]] = own_inputs
         class_mass = np.bincount(classes, weights, shape.classes).clip(weights.min())
         log_shares = np.log(weights / class_mass[classes]).astype(np.float32)
-        return cls(inputs, classes, log_shares, np.log(class_mass / mass[-1]))
-
-    def stretches(self, slots: np.ndarray, offsets: np.ndarray, training: Training) -> tuple[np.ndarray, list]:
-        """Lay documents end to end with edges between them, and cut that into the network's batches.
+        return cls(inputs, classes, log_shares, np.log(class_mass / mass[-1]), TokenTree.of(classes, weights))
 
-        Also returns the place of each token among the predictions for those batches.
-        """
+    def stretches(
+        self, slots: np.ndarray, places: np.ndarray, training: Training, vectors: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, Decisions]]:
+        """The inputs, classes and decisions of each of the network's batches, for tokens laid out at ``places``."""
         radius, step = training.shape.radius, training.batch_tokens
-        places = np.arange(len(slots)) + radius * np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         length = places[-1] + 1 if len(places) else 0
-        inputs, classes = np.full(length + 2 * radius, EDGE, np.int32), np.zeros(length, np.int64)
-        inputs[places + radius], classes[places] = self.inputs[slots], self.classes[slots]
-        return places, [(inputs[at : at + step + 2 * radius], classes[at : at + step]) for at in range(0, length, step)]
+        inputs, targets = np.full(length + 2 * radius, EDGE, np.int32), np.zeros(length, np.int64)
+        inputs[places + radius], targets[places] = self.inputs[slots], slots
+        for at in range(0, length, step):
+            window, own = inputs[at : at + step + 2 * radius], targets[at : at + step]
+            yield window, self.classes.take(own), Decisions(self.tree, vectors, own, window[radius:-radius] != EDGE)
+
+
+def _places(offsets: np.ndarray, radius: int) -> np.ndarray:
+    """Where each token stands when documents are laid end to end with edges between them."""
+    return np.arange(offsets[-1]) + radius * np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
 @dataclass(frozen=True)
@@ -121,6 +137,7 @@ class MaskedModel:
     head: Head
     vocabulary: Vocabulary
     weights: np.ndarray
+    vectors: np.ndarray
 
 
 def hash_tokens(documents: DataFrame) -> DataFrame:
@@ -143,23 +160,24 @@ def count_tokens(hashed: DataFrame) -> DataFrame:
             counted = pc.value_counts(flat_values(batch["tokens"], _HASH_TYPE)[0])
             yield pa.record_batch(counted.flatten(), names=["token", "count"])
 
-    partial = hashed.select("tokens").mapInArrow(count, "token long, count long")
-    return partial.groupBy("token").agg(F.sum("count").alias("count"))
+    parts = hashed.select("tokens").mapInArrow(count, "token long, count long")
+    return parts.groupBy("token").agg(F.sum("count").alias("count"))
 
 
 def _sum_over_tasks(hashed: DataFrame, size: int, vector_of_task) -> np.ndarray:
-    """Add up one vector per task by a shuffle on its positions, so that only the sum is ever collected."""
+    """Add up one vector per task by a shuffle of its sections, so that only the sum is ever collected."""
+    offsets, schema = np.append(np.arange(0, size, _WEIGHTS_PER_ROW), size), "start long, section binary"
 
-    def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = vector_of_task(flat_values(chunk["tokens"], _HASH_TYPE) for chunk in chunks(batches, "tokens"))
-        positions = np.flatnonzero(vector)
-        yield pa.record_batch({"position": positions.astype(np.int32), "value": vector[positions].astype(float)})
+        yield pa.record_batch({"start": offsets[:-1], "section": binary_rows(vector.astype(np.float32), offsets)})
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        values = flat_values(rows["section"].combine_chunks(), np.float32)[0].reshape(len(rows), -1)
+        return pa.table({"start": rows["start"][:1], "section": [values.sum(axis=0, dtype=float).tobytes()]})
 
-    rows = hashed.select("tokens").mapInArrow(entries, "position int, value double")
-    sums = rows.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(size)
-    total[sums["position"].to_numpy()] = sums["value"].to_numpy()
-    return total
+    sums = hashed.select("tokens").mapInArrow(sections, schema).groupBy("start").applyInArrow(add_up, schema).toArrow()
+    return flat_values(sums.sort_by("start")["section"].combine_chunks(), float)[0] if len(sums) else np.zeros(size)
 
 
 def fit_masked_model(hashed: DataFrame, training: Training = Training(), keep: Keep = snapshot) -> MaskedModel:
@@ -172,41 +190,50 @@ def fit_masked_model(hashed: DataFrame, training: Training = Training(), keep: K
     vocabulary = Vocabulary.from_counts(head.counts, training.shape)
     shared = hashed.sparkSession.sparkContext.broadcast((head, vocabulary))
 
-    def after_phase(rows: DataFrame, start: np.ndarray) -> np.ndarray:
+    def after_phase(rows: DataFrame, weights: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         def learn(token_chunks) -> np.ndarray:
             head, vocabulary = shared.value
-            network, seen = WindowNetwork(training.shape, start), 0
+            network, moved, seen = WindowNetwork(training.shape, weights), vectors.copy(), 0
             for tokens, offsets in token_chunks:
-                seen += len(tokens)
-                for inputs, classes in vocabulary.stretches(head.slots(tokens), offsets, training)[1]:
-                    network.learn(inputs, classes, training.learning_rate)
-            return np.append(network.weights - start, 1).astype(float) * seen
+                seen, places = seen + len(tokens), _places(offsets, training.shape.radius)
+                for inputs, classes, decisions in vocabulary.stretches(head.slots(tokens), places, training, moved):
+                    rates = training.tree_rate * np.minimum(_FULL_STEPS / np.bincount(classes)[classes], 1)
+                    within_classes = partial(decisions.learn, rates=rates.astype(np.float32))
+                    network.learn(inputs, classes, training.learning_rate, within_classes)
+            return np.concatenate([network.weights - weights, (moved - vectors).ravel(), [1]]) * seen
 
-        total = _sum_over_tasks(rows, len(start) + 1, learn)
-        return start + (total[:-1] / max(total[-1], 1)).astype(np.float32)
+        total = _sum_over_tasks(rows, weights.size + vectors.size + 1, learn)
+        steps = (total[:-1] / max(total[-1], 1)).astype(np.float32)
+        return weights + steps[: weights.size], vectors + steps[weights.size :].reshape(vectors.shape)
 
     weights = training.shape.first_weights(vocabulary.class_log_shares, training.seed)
+    vectors = np.zeros((training.shape.nodes, training.shape.node_width), np.float32)
     share = F.pmod(F.xxhash64("doc_id", "tokens", F.lit(training.seed)), training.phases)
+    tasks = math.ceil(head.counts.sum() / training.phases / training.task_tokens)
     for number in range(training.epochs * training.phases):
-        weights = after_phase(hashed.filter(share == number % training.phases), weights)
+        rows = hashed.filter(share == number % training.phases).coalesce(tasks)
+        weights, vectors = after_phase(rows, weights, vectors)
     shared.unpersist()
-    return MaskedModel(training, counts, head, vocabulary, weights)
+    return MaskedModel(training, counts, head, vocabulary, weights, vectors)
 
 
 def _score_slots(hashed: DataFrame, model: MaskedModel) -> DataFrame:
     """Scores as if each token outside the head had been seen once. Those tokens are listed as the ``rest``."""
-    shared = hashed.sparkSession.sparkContext.broadcast((model.training, model.head, model.vocabulary, model.weights))
+    parts = model.training, model.head, model.vocabulary, model.weights, model.vectors
+    shared = hashed.sparkSession.sparkContext.broadcast(parts)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        training, head, vocabulary, weights = shared.value
+        training, head, vocabulary, weights, vectors = shared.value
         network = WindowNetwork(training.shape, weights)
         for chunk in chunks(batches, "tokens"):
             tokens, offsets = flat_values(chunk["tokens"], _HASH_TYPE)
             slots, sizes = head.slots(tokens), np.diff(offsets)
-            is_rest = slots == len(head.tokens)
-            places, stretches = vocabulary.stretches(slots, offsets, training)
-            of_classes = np.concatenate([[], *(network.log_probabilities(*stretch) for stretch in stretches)])
-            each = of_classes[places] + vocabulary.log_shares[slots] - is_rest * np.log(head.counts[-1])
+            is_rest, places = slots == len(head.tokens), _places(offsets, training.shape.radius)
+            predicted = [
+                network.log_probabilities(inputs, classes, decisions.log_probabilities)
+                for inputs, classes, decisions in vocabulary.stretches(slots, places, training, vectors)
+            ]
+            each = np.concatenate([[], *predicted])[places] - is_rest * np.log(head.counts[-1])
             sums = np.bincount(np.repeat(np.arange(len(chunk)), sizes), each, len(chunk)).astype(float)
             rest = pa.ListArray.from_arrays(offsets_of(is_rest)[offsets], tokens[is_rest])
             yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": sizes, "log_likelihood": sums, "rest": rest})

@@ -1,6 +1,7 @@
 """A small network that predicts the class of a masked token from the tokens on both sides of it."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,16 +13,24 @@ EDGE = 0
 
 _MEMORY = 0.99
 
+# A further output layer, which is given the hidden values with one column per token.
+Further = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class NetworkShape:
-    """``radius`` tokens on each side are embedded, laid side by side, and passed through one tanh layer."""
+    """``radius`` tokens on each side are embedded, laid side by side, and passed through one tanh layer.
+
+    The first ``node_width`` hidden values also choose the token within its class, together with ``nodes`` vectors.
+    """
 
     radius: int = 2
     inputs: int = 4096
     embedding: int = 16
     hidden: int = 32
     classes: int = 64
+    nodes: int = 2**17
+    node_width: int = 4
 
     def layers(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views of one flat vector as embeddings, hidden weights and bias, and output weights and bias."""
@@ -76,14 +85,17 @@ class WindowNetwork:
         logits -= logits.max(axis=0)
         return contexts, hidden, logits
 
-    def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """For each token, the log-probability of its class given its neighbours alone."""
-        logits = self._forward(inputs)[2]
-        own = logits[classes, np.arange(len(classes))]
+    def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray, further: Further | None = None) -> np.ndarray:
+        """For each token, the log-probability of its class given its neighbours alone, plus what ``further`` gives."""
+        _, hidden, logits = self._forward(inputs)
+        own = logits[classes, np.arange(len(classes))] + (further(hidden) if further else 0)
         return own - np.log(np.exp(logits, out=logits).sum(axis=0))
 
-    def gradient(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The gradient of the summed negative log-probabilities of all tokens but edges."""
+    def gradient(self, inputs: np.ndarray, classes: np.ndarray, further: Further | None = None) -> np.ndarray:
+        """The gradient of the summed negative log-probabilities of all tokens but edges.
+
+        ``further`` gives the gradient of a further loss by the first hidden values.
+        """
         _, hidden_weights, _, output_weights, _ = self._layers
         by_embeddings, by_hidden, by_hidden_bias, by_output, by_output_bias = self._layer_gradients
         count, width = len(classes), self.shape.embedding
@@ -96,6 +108,9 @@ class WindowNetwork:
         by_output[:], by_output_bias[:, 0] = errors @ hidden.T, errors.sum(axis=1)
 
         errors = output_weights.T @ errors
+        if further:
+            added = further(hidden)
+            errors[: len(added)] += added
         errors *= 1 - hidden * hidden
         by_hidden[:], by_hidden_bias[:, 0] = errors @ contexts.T, errors.sum(axis=1)
 
@@ -107,9 +122,9 @@ class WindowNetwork:
         np.add.at(by_embeddings.ravel(), cells.ravel(), by_position.ravel())
         return self._gradient
 
-    def learn(self, inputs: np.ndarray, classes: np.ndarray, rate: float) -> None:
+    def learn(self, inputs: np.ndarray, classes: np.ndarray, rate: float, further: Further | None = None) -> None:
         """Take one RMSProp step."""
-        gradient = self.gradient(inputs, classes)
+        gradient = self.gradient(inputs, classes, further)
         self._steps += 1
         self._mean_squares *= _MEMORY
         self._mean_squares += (1 - _MEMORY) * gradient * gradient + 1e-8

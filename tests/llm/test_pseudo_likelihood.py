@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from blotter.llm.pseudo_likelihood import (
     score_documents,
     score_tokens,
 )
+from blotter.llm.token_tree import Decisions, TokenTree
 from blotter.llm.window_network import EDGE, NetworkShape, WindowNetwork
 from blotter.sources.scratch import snapshot
 from tests.llm.made_up import VOCABULARY, documents, odd_rows
@@ -63,29 +65,77 @@ def chain(seed: int) -> list[str]:
     return [VOCABULARY[(seed + place) % 30] for place in np.cumsum(steps)]
 
 
-def test_unseen_text_beats_its_own_words_shuffled_and_scores_token_by_token(spark):
-    def hashed(texts):
-        return snapshot(hash_tokens(documents(spark, list(enumerate(map(" ".join, texts))))))
+def test_the_tree_gives_each_token_its_own_chance_and_learns_down_the_slope():
+    draw, classes = np.random.default_rng(1), np.array([1, 0, 1, 1, 2, 1, 1, 2])
+    tree, vectors = TokenTree.of(classes, draw.integers(1, 9, 8)), draw.normal(size=(5, 2))
+
+    def decisions(own: np.ndarray) -> Decisions:
+        return Decisions(tree, own, np.arange(8), np.ones(8, bool))
+
+    def slopes(values: np.ndarray, loss) -> np.ndarray:
+        nudges = 1e-6 * np.eye(values.size).reshape(-1, *values.shape)
+        return np.reshape([(loss(values + nudge) - loss(values - nudge)) / 2e-6 for nudge in nudges], values.shape)
+
+    hidden, moved = draw.normal(size=(2, 1)).repeat(8, axis=1), vectors.copy()
+    assert np.bincount(classes, np.exp(decisions(vectors).log_probabilities(hidden))) == approx(np.ones(3))
+    by_hidden = decisions(moved).learn(hidden, rates=np.ones(8))
+    assert by_hidden == approx(slopes(hidden, lambda own: -decisions(vectors).log_probabilities(own).sum()), abs=1e-6)
+    by_vectors = slopes(vectors, lambda own: -decisions(own).log_probabilities(hidden).sum())
+    assert vectors - moved == approx(by_vectors, abs=1e-6)
+
+
+def hashed(spark, texts):
+    return snapshot(hash_tokens(documents(spark, list(enumerate(map(" ".join, texts))))))
+
 
-    model = fit_masked_model(hashed(map(chain, range(300))), SMALL)
-    unseen = hashed([chain(1000), random.Random(0).sample(chain(1000), 100), chain(1001)[:1]])
+def plain_log_likelihood(model, slots) -> float:
+    """The model's arithmetic, one token and one decision at a time."""
+    embeddings, into_hidden, hidden_bias, into_classes, class_bias = model.training.shape.layers(model.weights)
+    vocabulary, tree, total = model.vocabulary, model.vocabulary.tree, 0.0
+    inputs = [EDGE, EDGE, *vocabulary.inputs[slots], EDGE, EDGE]
+    for at, slot in enumerate(slots):
+        context = np.concatenate([embeddings[inputs[at + shift]] for shift in (0, 1, 3, 4)])
+        hidden = np.tanh(into_hidden @ context + hidden_bias[:, 0])
+        odds = np.exp(into_classes @ hidden + class_bias[:, 0])
+        total += math.log(odds[vocabulary.classes[slot]] / odds.sum())
+        path = f"{tree.leaves[slot]:b}"
+        for depth in range(1, len(path)):
+            node = tree.origins[slot] + int(path[:depth], 2)
+            right = 1 / (1 + math.exp(-tree.log_odds[node] - model.vectors[node] @ hidden[:4]))
+            total += math.log(right if path[depth] == "1" else 1 - right)
+    return total
+
+
+def test_unseen_text_beats_its_own_words_shuffled_and_scores_token_by_token(spark):
+    model = fit_masked_model(hashed(spark, map(chain, range(300))), SMALL)
+    unseen = hashed(spark, [chain(1000), random.Random(0).sample(chain(1000), 100), chain(1001)[:1]])
     scores = {row.doc_id: row for row in score_tokens(unseen, model).collect()}
     assert scores[0].perplexity < 3 and scores[1].perplexity > 30
-
-    network, vocabulary = WindowNetwork(SMALL.shape, model.weights), model.vocabulary
     for doc_id, stored in unseen.collect():
-        slots = model.head.slots(np.frombuffer(stored, "<i8"))
-        inputs = np.array([EDGE, EDGE, *vocabulary.inputs[slots], EDGE, EDGE])
-        each = [network.log_probabilities(inputs[at:][:5], [own]) for at, own in enumerate(vocabulary.classes[slots])]
-        assert scores[doc_id].log_likelihood == approx(np.sum(each) + vocabulary.log_shares[slots].sum(), rel=1e-4)
+        expected = plain_log_likelihood(model, model.head.slots(np.frombuffer(stored, "<i8")))
+        assert scores[doc_id].log_likelihood == approx(expected, rel=1e-4)
+
+
+def test_context_tells_the_tokens_of_one_class_apart_however_the_corpus_is_partitioned(spark):
+    training = replace(SMALL, shape=NetworkShape(inputs=128, classes=1))
+    corpus = hashed(spark, map(chain, range(300)))
+    unseen, gains = hashed(spark, [chain(1000), random.Random(0).sample(chain(1000), 100)]), []
+    for partitions in (2, 64):
+        model = fit_masked_model(corpus.repartition(partitions), training)
+        right, swapped = score_tokens(unseen, model).orderBy("doc_id").collect()
+        assert right.perplexity < 10 and swapped.perplexity > 30
+        gains.append(math.log(30 / right.perplexity))
+    slots = model.head.slots(np.frombuffer(unseen.where("doc_id = 0").first().tokens, "<i8"))
+    assert right.log_likelihood == approx(plain_log_likelihood(model, slots), rel=1e-4)
+    assert gains[1] == approx(gains[0], rel=0.1)
 
 
 @pytest.mark.parametrize("slots", [1, 8, 2**10])
 def test_every_token_is_scored_by_its_own_count_however_few_are_broadcast(spark, slots):
     counts = dict(zip(VOCABULARY, range(1, 41)))
     rows = [((None, 7)[count % 2], " ".join([word] * count)) for word, count in counts.items()]
-    # With a single class, a token's probability is its share of the corpus. Unseen tokens weigh 2 here.
-    unigram = Training(NetworkShape(classes=1), slots=slots, phases=1)
+    # With a single class and an untrained tree, a token's probability is its share. Unseen tokens weigh 2 here.
+    unigram = Training(NetworkShape(classes=1), slots=slots, phases=1, tree_rate=0)
     scores = score_documents(documents(spark, rows), unigram).orderBy("n_tokens").collect()
     total = sum(counts.values()) + 2
     expected = [count * math.log(count / total) for count in counts.values()]
