@@ -27,7 +27,7 @@ class LexiconSettings:
     """A term's counts are shrunk towards the corpus by a prior worth ``prior_documents`` documents.
 
     It enters the lexicon with log-odds of at least ``min_log_odds`` and a likelihood-ratio statistic of at least
-    ``min_significance``. If more than ``max_terms`` do, those found in the most toxic documents are taken.
+    ``min_significance``. They are broadcast, so fitting fails if there are more than ``max_terms``.
     """
 
     prior_documents: float = 4.0
@@ -112,7 +112,9 @@ def fit_lexicon(examples: DataFrame, settings: LexiconSettings, keep: Keep) -> L
             "without_toxic": weight(toxic - 1, clean),
         }
     )
-    terms = weighed.filter("without_clean > 0").orderBy(F.desc("toxic"), "term").limit(settings.max_terms).toArrow()
+    terms = weighed.filter("without_clean > 0").orderBy("term").limit(settings.max_terms + 1).toArrow()
+    if len(terms) > settings.max_terms:
+        raise ValueError(f"Over {settings.max_terms} terms are significant. Raise max_terms or min_significance.")
     # The log-odds of any other word: clean texts have a greater share of those than toxic texts do.
     listed_toxic, listed_clean = (pc.sum(terms[name], min_count=0).as_py() for name in ("toxic", "clean"))
     penalty = np.log1p(-listed_clean / (all_clean + 1)) - np.log1p(-listed_toxic / (all_toxic + 1))

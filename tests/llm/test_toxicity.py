@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from blotter.llm.lexicon import Lexicon
+from blotter.llm.lexicon import Lexicon, LexiconSettings, fit_lexicon
 from blotter.llm.segments import maximal_segments
 from blotter.llm.toxicity import drop_toxic, fit_toxicity, scan_texts, score_toxicity
+from blotter.sources.scratch import snapshot
 from tests.llm.made_up import documents, odd_rows, prose
 from tests.support import assert_rows
 
@@ -91,3 +92,11 @@ def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), spark.createDataFrame([], LABELS))
     assert_rows(score_toxicity(documents(spark, [(1, abusive(1))]), model), [(1, 0.0, [])])
     assert score_toxicity(documents(spark, []), model).isEmpty()
+
+
+def test_a_lexicon_too_large_to_broadcast_fails_instead_of_losing_terms(spark):
+    # The insults are made up for the test.
+    rows = [("you grobnak vexlur", True), ("you kind soul", False)] * 40
+    examples = spark.createDataFrame(rows, "text string, toxic boolean")
+    with pytest.raises(ValueError, match="max_terms"):
+        fit_lexicon(examples, LexiconSettings(max_terms=1), snapshot)
