@@ -56,7 +56,8 @@ class ChatTemplate:
         """The flattened parts of a turn between its markup."""
         one_line = F.replace(escape(role), F.lit("\n"), F.lit(_LINE_FEED))
         opening = flat_part(_OPENING, F.concat(F.lit(self.turn_start), one_line, F.lit("\n")))
-        return F.concat(F.array(opening), flat_parts, F.array(flat_part(_CLOSING, self.turn_end), flat_part(_GAP, "\n")))
+        closing = F.array(flat_part(_CLOSING, self.turn_end), flat_part(_GAP, "\n"))
+        return F.concat(F.array(opening), flat_parts, closing)
 
     def read_turns(self, formatted: Column) -> Column:
         """The ``role`` and ``text`` of each turn of a formatted conversation. Placeholders stay in the texts."""
@@ -107,8 +108,8 @@ def format_chats(
     """
     turn = F.col("turn").cast("long")
     segment = F.floor(turn / segment_turns) if segment_turns else F.lit(0).cast("long")
-    parts = content_parts(turns, content).alias("parts")
-    rows = turns.select("conv_id", segment.alias("segment"), turn.alias("turn"), whole_text("role").alias("role"), parts)
+    role, parts = whole_text("role").alias("role"), content_parts(turns, content).alias("parts")
+    rows = turns.select("conv_id", segment.alias("segment"), turn.alias("turn"), role, parts)
 
     chat = Window.partitionBy("conv_id", "segment")
     numbered = rows.withColumn("turn_no", F.row_number().over(chat.orderBy(F.asc_nulls_last("turn"), "role", "parts")))

@@ -20,8 +20,8 @@ def _unabsorbed(candidates: DataFrame, absorb_percent: int) -> DataFrame:
     A longer phrase is never more frequent than its parts, so only those one word longer need to be asked.
     """
     inner = F.col("n_words") - 1
-    ends = candidates.where(inner > 1).select("lang", F.explode(F.array(_first_words(inner), _first_words(-inner))), "a")
-    heaviest = ends.groupBy("lang", F.col("col").alias("phrase")).agg(F.max("a").alias("longer"))
+    nodes = F.explode(F.array(_first_words(inner), _first_words(-inner)))
+    heaviest = candidates.where(inner > 1).withColumn("phrase", nodes).groupBy(_PHRASE).agg(F.max("a").alias("longer"))
     is_absorbed = F.col("longer").cast("decimal(20)") * 100 >= F.col("a").cast("decimal(20)") * absorb_percent
     return candidates.join(heaviest, _PHRASE, "left").where(~is_absorbed.eqNullSafe(True)).drop("longer")
 
@@ -29,8 +29,8 @@ def _unabsorbed(candidates: DataFrame, absorb_percent: int) -> DataFrame:
 def score_phrases(counts: DataFrame, absorb_percent: int = 100) -> DataFrame:
     """Score each phrase of ``count_phrases`` that has several words and is not just part of a longer one.
 
-    A phrase occurs ``a`` times among the ``n`` words of its ``lang``. Cut in two, its parts occur ``l`` and ``r`` times,
-    and the cut scores ``floor(1000 * a * n / (l * r))`` in exact arithmetic. The lowest ``score`` counts, and of
+    A phrase occurs ``a`` times among the ``n`` words of its ``lang``. Cut in two, its parts occur ``l`` and ``r``
+    times, and the cut scores ``floor(1000 * a * n / (l * r))`` in exact arithmetic. The lowest ``score`` counts, and of
     equal ones the earliest cut. A phrase is left out if a longer one around it has ``absorb_percent`` of its count.
     """
 

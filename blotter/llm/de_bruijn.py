@@ -103,7 +103,7 @@ class Graph:
     def records(self) -> tuple[np.ndarray, np.ndarray]:
         """The edges and the corrections for piece ends as rows of ``order`` codes, and their weights.
 
-        A correction is one of the last words of a path with those after it. The weights add up to the words of the text.
+        A correction is one of the last words of a path with those after it. The weights add up to the text's words.
         """
         left = _words_left(self.lengths)
         weights = np.where(left >= self.order, self.weights.repeat(self.lengths), self.endings.repeat(self.lengths))

@@ -1,8 +1,8 @@
 """The corpus operators with their production settings, each called as ``job(spark, folder)``.
 
-The folder holds ``documents``, ``labels``, ``embeddings``, ``pages`` and ``conversations`` as ``<table>.parquet``. It may
-also hold a team's own ``secret_labels`` (``text``, ``path``, ``is_secret``) and ``url_labels`` (``url``, ``blocked``).
-Vocabulary files lie in ``tokenizer_dir``, or else in the folder that the environment variable ``TOKENIZER_DIR`` names.
+The folder holds ``documents``, ``labels``, ``embeddings``, ``pages`` and ``conversations`` as ``<table>.parquet``. It
+may also hold a team's own ``secret_labels`` (``text``, ``path``, ``is_secret``) and ``url_labels`` (``url``,
+``blocked``). Vocabulary files lie in ``tokenizer_dir``, or else where the environment variable ``TOKENIZER_DIR`` says.
 """
 
 import os

@@ -132,7 +132,7 @@ def deal(graph: Graph, crowded: np.ndarray, buckets: int, salt: int) -> dict[str
 def count_phrases(
     documents: DataFrame, max_words: int = 5, min_count: int = 100, counting: Counting = Counting()
 ) -> DataFrame:
-    """Every ``phrase`` of up to ``max_words`` that occurs ``min_count`` times in a ``lang``, with ``n_words`` and ``count``.
+    """Each ``lang``, ``phrase``, ``n_words`` and ``count``, up to ``max_words`` and from ``min_count`` on.
 
     A to Z count as lower case. Phrases lie within the pieces between ``.,;:!?`` and line ends, their words are
     divided by spaces and tabs, and occurrences may overlap. Each language also has the empty phrase, which counts all

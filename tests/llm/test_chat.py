@@ -86,7 +86,8 @@ def test_a_template_and_a_visitor_of_ones_own(spark):
             return flat_part(IMAGE, uri=part["uri"], tokens=F.lit(64))
 
     template = ChatTemplate("<|turn|>", "<|eot|>", ["model"], learns_turn_end=True)
-    turns = turns_of(spark, [(1, 0, "model", [("image", None), ("text", "ok")])], "array<struct<type:string,text:string>>")
+    parts = [("image", None), ("text", "ok")]
+    turns = turns_of(spark, [(1, 0, "model", parts)], "array<struct<type:string,text:string>>")
     formatted = format_chats(turns, template, FixedImages())
     shown = formatted.select("text", masked_text(F.col("text"), F.col("loss_spans")), "expanded_tokens")
     assert_rows(shown, [("<|turn|>model\n<|image_1|>ok<|eot|>\n", "ok<|eot|>", 64)])

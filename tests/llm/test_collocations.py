@@ -52,7 +52,7 @@ def plain_collocations(rows, min_count: int, percent: int, places: int):
 
 def corpus() -> list[tuple]:
     draw = random.Random(3)
-    parts = ["of", "Of", "the", "a", "É", "é", "🙂", "ｚ", "new york", ".", ",", "\t", "\r\n", "all rights are reserved to us"]
+    parts = ["of", "Of", "the", "a", "É", "é", "🙂", "ｚ", "new york", ".", ",", "\t", "\r\n", "we keep all rights to it"]
     texts = [" ".join(draw.choices(parts, [9, 1, 9, *[1] * 11], k=draw.randrange(90))) for _ in range(400)]
     drawn = [(number, text, draw.choice(["en", "en", "fr", "und", None])) for number, text in enumerate(texts)]
     return [*drawn, *drawn[:9], (0, "la " * 700, "fr"), *((*row, None) for row in odd_rows())]
