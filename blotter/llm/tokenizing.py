@@ -1,5 +1,6 @@
 """Token ids from a vocabulary file, with each distinct word encoded only once."""
 
+import string
 from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Callable, Iterable, Iterator
@@ -29,6 +30,15 @@ _IS_STOP_OR_SPACE = bytes(byte in _STOPS + _SPACES for byte in range(256))
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _TRIAL_PARTS = ("the", "A", "é", "7", "'s", ".", "?", "#", " ", "\n", "\t", "\u0301", "\u00a0", "\u2003", "\u4e2d")
 
+# The letters of ASCII and Latin-1. A plain word is a run of them, perhaps after a space.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+
+
+def packed_ids(lists: list[list[int]]) -> pa.Array:
+    """Each list of ids as one binary value."""
+    ids = pa.array(lists, pa.list_(pa.uint32()))
+    return binary_rows(ids.values.to_numpy(), ids.offsets.to_numpy())
+
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """The places in UTF-8 text where a stop follows an ASCII letter, or a space follows a visible character."""
@@ -110,28 +120,51 @@ class WordwiseEncoder(ABC):
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         return _word_ends(data)
 
+    @abstractmethod
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
-        return self._encode_words(texts)
+        """The ids that the tokenizer's own library gives each text, as one binary value."""
 
     @abstractmethod
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The ids of each word, as one binary value."""
+        """The ids of each word as a part of a text, as one binary value."""
 
 
 class Encoder(WordwiseEncoder):
-    """For a vocabulary of the ``tokenizers`` library. The strings of special tokens are ordinary text."""
+    """For a vocabulary of the ``tokenizers`` library. The strings of special tokens are ordinary text.
+
+    Three quarters of the time for a word go into normalising and splitting it. If that merely respells plain words
+    letter by letter, which is tried out with every letter, they are respelt here and given straight to the model.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._respelling = {ord(letter): self._respell(letter) for letter in _PLAIN_LETTERS}
+        self._respelling[ord(" ")] = self._respell(" a").removesuffix("a")
+        trials = pa.array(map("".join, product(("", " ", " a", "A", "é"), _PLAIN_LETTERS, ("", "a", "Ab"))))
+        self.respells = all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
+        self.respells &= self._encode_words(trials).equals(self._encode_whole(trials))
         super().__init__()
 
+    def _respell(self, word: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        word = normalizer.normalize_str(word) if normalizer else word
+        return "".join(part for part, _ in splitter.pre_tokenize_str(word)) if splitter else word
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.and_(pc.match_substring_regex(words, f"^ ?[{_PLAIN_LETTERS}]+$"), self.respells)
+        is_other, tokenize = pc.invert(is_plain), self._tokenizer.model.tokenize
+        plain = words.filter(is_plain).to_numpy(zero_copy_only=False)
+        of_plain = packed_ids([[token.id for token in tokenize(word.translate(self._respelling))] for word in plain])
+        ids = pa.concat_arrays([of_plain, self._encode_whole(words.filter(is_other))])
+        return ids.take(pc.sort_indices(pc.sort_indices(is_other)))
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.binary())]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+        for first in range(0, len(texts), _WORDS_PER_CALL):
+            some = texts.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
             parts.append(binary_rows(np.array(encoding.ids, ID_TYPE), offsets))

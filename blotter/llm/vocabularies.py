@@ -7,8 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from blotter.llm.tokenizing import Encoder, WordwiseEncoder
-from blotter.llm.workers import binary_rows, flat_values
+from blotter.llm.tokenizing import Encoder, WordwiseEncoder, packed_ids
+from blotter.llm.workers import flat_values
 
 # Byte-level vocabularies write these bytes as themselves, and all others, in order, as the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -56,12 +56,7 @@ class PieceEncoder(WordwiseEncoder):
         return places[~self._stand_together[data[places - 1], data[places]]]
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
-        return _piece_ids(self._model, pc.utf8_slice_codeunits(texts, 1))
+        return packed_ids(self._model.encode(pc.utf8_slice_codeunits(texts, 1).to_pylist(), num_threads=1))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        return _piece_ids(self._for_words, words)
-
-
-def _piece_ids(model: SentencePieceProcessor, texts: pa.Array) -> pa.Array:
-    ids = pa.array(model.encode(texts.to_numpy(zero_copy_only=False).tolist(), num_threads=1), pa.list_(pa.uint32()))
-    return binary_rows(ids.values.to_numpy(), ids.offsets.to_numpy())
+        return packed_ids(self._for_words.encode(words.to_numpy(zero_copy_only=False).tolist(), num_threads=1))

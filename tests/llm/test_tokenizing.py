@@ -18,8 +18,10 @@ FRAGMENTS = [*"aZé×Σİ中ก🙂19'.,;:!?#<- \t\r\n\x0b\x1c\x00\x85\u00a0\u16
 def assert_encodes_like_the_library(file: str, cuts_at_words: bool) -> None:
     draw = random.Random(1)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(40))) for _ in range(3000)] + ODD_TEXTS[1:]
+    letters = [chr(code) for code in range(0x140) if chr(code).isalpha()]
+    texts += ["".join(draw.choices([*letters, *" " * 40], k=60)) for _ in range(1000)]
     encoder = Encoder(Tokenizer.from_file(file).to_str())
-    assert encoder.cuts_at_words == cuts_at_words
+    assert encoder.cuts_at_words == encoder.respells == cuts_at_words
     for rows in row_ranges(pa.array(texts), limit=20_000):
         ids, offsets = encoder.encode(pa.array(texts)[rows])
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == plain_ids(file, texts[rows])

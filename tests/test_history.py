@@ -44,7 +44,8 @@ def test_the_timeline_of_a_past_day_is_that_of_the_rows_delivered_by_then(spark,
 
 
 def test_overlapping_versions_are_found(spark):
-    spans = {"sound": [(0, 1), (1, 2), (4, None)], "open": [(0, None), (1, 2)], "long": [(0, 2), (1, 3)], "void": [(1, 1)]}
+    spans = {"open": [(0, None), (1, 2)], "long": [(0, 2), (1, 3)], "void": [(1, 1)]}
+    spans["sound"] = [(0, 1), (1, 2), (4, None)]
     rows = [(name, DAYS[first], last and DAYS[last]) for name, own in spans.items() for first, last in own]
     versions = spark.createDataFrame(rows, "crime_id string, known_from date, known_to date")
     assert_rows(overlapping_versions(versions).select("crime_id"), [("open",), ("long",), ("void",)])
