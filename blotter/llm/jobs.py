@@ -90,10 +90,13 @@ def grammar_token_shards(
     return read_documents(spark, output_dir).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def adaptive_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every document by the base rules and by the limits of its language and source."""
+def adaptive_quality(spark: SparkSession, folder: str, limits_dir: str | None = None) -> DataFrame:
+    """Judge every document by the base rules and by the limits of its language and source.
+
+    The first run stores its limits in ``limits_dir``, and later ones judge by them.
+    """
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    judged = judge_quality(read_table(spark, folder, "documents"))
+    judged = judge_quality(read_table(spark, folder, "documents"), limits_dir=limits_dir)
     failed_rules = F.concat_ws(",", "failed_rules").alias("failed_rules")
     return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 

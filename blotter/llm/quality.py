@@ -1,8 +1,9 @@
 """Quality rules whose limits are learned for each language and source. Only built-in Spark functions are used.
 
-Every signal is summarised in a KLL quantile sketch per language and source. A document fails a rule if its signal
-lies far outside its group's quartiles, so a clean group loses nothing. A group too small to judge by is measured
-against its merged language, or else against the merged corpus.
+Every signal is summarised in KLL quantile sketches per language and source, and its limits are fences around their
+quartiles. A signal such as symbols per word is mostly zero, so its quartiles coincide. Its fence then widens with how
+many documents have any, and with how much the mildest of those have. A small group leans on its language, and a small
+language on the corpus. A document fails a rule if its count lies further beyond the limit than chance explains.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,48 +14,59 @@ from pyspark.sql import functions as F
 
 from blotter.llm.columns import WORD, document_id, let, matches, whole_text
 from blotter.operators.joins import join_lookup
-from blotter.sources.scratch import snapshot
+from blotter.sources.filesystem import Location
+from blotter.sources.scratch import fresh_folder, passing_snapshots, snapshot
 
 SYMBOL = "[#*$%&|<>]"
 
+# The sketches of a language's sources are first merged in this many shares, so that no task meets them all.
+_MERGE_SHARES = 64
+
 
 @dataclass(frozen=True)
 class Signal:
-    """The ratio of two counts. ``least_spread`` stands in for the interquartile range where that is narrower."""
+    """The ratio of two counts. A single event adds ``clump`` to the numerator, as a repeated window adds six words."""
 
     name: str
     numerator: str
     denominator: str
-    least_spread: float
+    clump: int = 1
     has_lower_limit: bool = False
 
-    def value(self) -> Column:
-        return F.try_divide(self.numerator, self.denominator)
+    def sketched(self) -> dict[str, Column]:
+        """What its two sketches take in: every value, and only those that are not zero."""
+        value = F.try_divide(self.numerator, self.denominator)
+        return {self.name: value, f"{self.name}_if_any": F.when(value > 0, value)}
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.6, has_lower_limit=True),
-    Signal("symbols_per_word", "n_symbols", "n_words", 0.03),
-    Signal("capital_share", "n_capitals", "word_chars", 0.08),
-    Signal("duplicate_line_share", "n_dup_lines", "n_lines", 0.15),
-    Signal("repeated_word_share", "n_repeat_words", "n_words", 0.12),
+    Signal("word_length", "word_chars", "n_words", has_lower_limit=True),
+    Signal("symbols_per_word", "n_symbols", "n_words"),
+    Signal("capital_share", "n_capitals", "word_chars"),
+    Signal("duplicate_line_share", "n_dup_lines", "n_lines"),
+    Signal("repeated_word_share", "n_repeat_words", "n_words", clump=6),
 )
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits lie ``fence`` interquartile ranges beyond the quartiles of a group of at least ``min_group`` documents.
+    """Limits lie ``fence`` spreads beyond the quartiles, and a count may pass them by ``leeway`` standard errors.
 
+    A group's own limits weigh in proportion to its documents, and alone from ``full_group`` documents on.
     Two base rules hold everywhere: at least ``min_words`` words, at most ``max_repeat_percent`` of them repeated.
     """
 
     signals: Sequence[Signal] = SIGNALS
     fence: float = 3.0
-    min_group: int = 50
+    leeway: float = 3.0
+    full_group: int = 50
     min_words: int = 50
     max_repeat_percent: int = 50
     sketch_size: int = 8192
 
+    def sketched(self) -> dict[str, Column]:
+        return {name: value for signal in self.signals for name, value in signal.sketched().items()}
+
 
 def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items of an array whose key another item shares."""
@@ -120,39 +132,60 @@ def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) ->
 
     The rows can be stored, and united with those of later batches before they go to ``learn_limits``.
     """
-    sketches = (F.kll_sketch_agg_double(one.value(), rules.sketch_size).alias(one.name) for one in rules.signals)
+    sketches = (F.kll_sketch_agg_double(one, rules.sketch_size).alias(name) for name, one in rules.sketched().items())
     return measured.filter(F.col("n_words") > 0).groupBy("lang", "source").agg(F.count("*").alias("rows"), *sketches)
 
 
-def learn_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each ``group`` of language and source, the ``limits`` of every signal and the ``scope`` behind them."""
+def _merged(sketches: DataFrame, rules: QualityRules, *keys: str) -> DataFrame:
+    merges = (F.kll_merge_agg_double(name, rules.sketch_size).alias(name) for name in rules.sketched())
+    return sketches.groupBy(*keys).agg(F.sum("rows").alias("rows"), *merges)
 
-    def fences(signal: Signal) -> Column:
-        def around(quartiles: Column) -> Column:
-            reach = rules.fence * F.greatest(quartiles[1] - quartiles[0], F.lit(signal.least_spread))
-            low = quartiles[0] - reach if signal.has_lower_limit else F.lit(0.0)
-            return F.struct(low.alias("low"), (quartiles[1] + reach).alias("high"))
 
-        merged = F.kll_merge_agg_double(signal.name, rules.sketch_size)
-        return let(F.kll_sketch_get_quantile_double(merged, F.lit([0.25, 0.75])), around).alias(signal.name)
+def _fences(signal: Signal, rules: QualityRules) -> Column:
+    """The ``low`` and ``high`` limit that a group's own sketches give a signal."""
+    every, if_any = signal.sketched()
+    with_any = F.kll_sketch_get_n_double(if_any)
+    mildest = F.when(with_any > 0, F.kll_sketch_get_quantile_double(if_any, F.lit(0.25))).otherwise(0.0)
 
-    group = F.array("lang", "source")
-    scoped = sketches.withColumn("scope", F.explode(F.array(*(F.slice(group, 1, depth) for depth in range(3)))))
-    by_scope = scoped.groupBy("scope").agg(
-        F.sum("rows").alias("rows"), F.struct(*map(fences, rules.signals)).alias("limits")
-    )
-    trusted = by_scope.filter((F.col("rows") >= rules.min_group) | (F.size("scope") == 0))
-    choices = scoped.select(group.alias("group"), "scope").join(trusted, "scope")
-    narrowest = F.max_by(F.struct("scope", "limits"), F.size("scope"))
-    return choices.groupBy("group").agg(narrowest.alias("chosen")).select("group", "chosen.*")
+    def around(quartiles: Column) -> Column:
+        lower, upper = quartiles[0], quartiles[1]
+        reach = rules.fence * (upper - lower + with_any / F.col("rows") * (mildest - lower))
+        low = lower - reach if signal.has_lower_limit else F.lit(0.0)
+        return F.struct(low.alias("low"), (upper + reach).alias("high"))
+
+    return let(F.kll_sketch_get_quantile_double(every, F.lit([0.25, 0.75])), around).alias(signal.name)
+
+
+def learn_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """For each ``group`` of language and source, its ``rows`` and the ``limits`` of every signal."""
+    parent = F.slice("group", 1, F.size("group") - 1)
+    levels = [_merged(sketches.withColumn("group", F.array("lang", "source")), rules, "group")]
+    for _ in ("languages", "corpus"):
+        shares = levels[-1].withColumns({"share": F.pmod(F.xxhash64("group"), _MERGE_SHARES), "group": parent})
+        levels.append(_merged(_merged(shares, rules, "group", "share"), rules, "group"))
+
+    def blended(signal: Signal) -> Column:
+        own, wider = F.col("limits")[signal.name], F.col("wider")[signal.name]
+        weight = F.least(F.col("rows") / rules.full_group, F.lit(1.0))
+        ends = ((weight * own[end] + (1 - weight) * wider[end]).alias(end) for end in ("low", "high"))
+        return F.struct(*ends).alias(signal.name)
+
+    fences = F.struct(*(_fences(signal, rules) for signal in rules.signals)).alias("limits")
+    limits, *narrower = (level.select("group", "rows", fences) for level in reversed(levels))
+    for level in narrower:
+        both = level.withColumn("parent", parent).join(limits.selectExpr("group AS parent", "limits AS wider"), "parent")
+        limits = both.select("group", "rows", F.struct(*map(blended, rules.signals)).alias("limits"))
+    return limits
 
 
 def apply_limits(measured: DataFrame, limits: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add ``base_failed``, ``kept`` and the names of the ``failed_rules``. A group without limits fails none."""
 
     def if_broken(signal: Signal) -> Column:
-        limit = F.col("limits")[signal.name]
-        return F.when(~signal.value().between(limit["low"], limit["high"]), signal.name)
+        limit, count = F.col("limits")[signal.name], F.col(signal.numerator)
+        chance = rules.leeway * F.sqrt(signal.clump * count)
+        least, most = (F.try_divide(bound, signal.denominator) for bound in (count - chance, count + chance))
+        return F.when((least > limit["high"]) | (most < limit["low"]), signal.name)
 
     n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeat_percent * n_words)
@@ -165,15 +198,24 @@ def apply_limits(measured: DataFrame, limits: DataFrame, rules: QualityRules = Q
     )
 
 
-def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def judge_quality(
+    documents: DataFrame, rules: QualityRules = QualityRules(), limits_dir: str | None = None
+) -> DataFrame:
     """Each document's ``doc_id``, counts and verdict, under limits learned from all of them. Texts are read once.
 
+    The limits are written to the new folder ``limits_dir``, or read from it if an earlier run has finished them. That
+    makes reruns agree, as the sketch of a group above ``sketch_size`` documents is randomised.
+
     A null or blank text has counts of 0 and fails the base rules. Long texts are measured whole. A null language
     or source is a group like any other. A value equal to a limit passes. Every row gets a result, also if its
     ``doc_id`` is null or repeated; no rows give none. Other columns are ignored.
     """
-    measured = snapshot(measure(documents, document_id()))
-    return apply_limits(measured, snapshot(learn_limits(sketch_signals(measured, rules), rules)), rules)
+    spark = documents.sparkSession
+    measured, folder = snapshot(measure(documents, document_id())), limits_dir or fresh_folder(spark, "limits")
+    if not (Location(spark, folder) / "_SUCCESS").exists():
+        with passing_snapshots(spark) as keep:
+            learn_limits(keep(sketch_signals(measured, rules)), rules).write.parquet(folder)
+    return apply_limits(measured, spark.read.parquet(folder), rules)
 
 
 def keep_quality(documents: DataFrame, limits: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

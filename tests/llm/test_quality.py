@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pytest import approx
 
 from blotter.llm.columns import WORD, document_id
-from blotter.llm.quality import judge_quality, keep_quality, learn_limits, measure, sketch_signals
+from blotter.llm.jobs import read_table
+from blotter.llm.quality import SIGNALS, QualityRules, judge_quality, keep_quality, learn_limits, measure, sketch_signals
 from blotter.sources.scratch import snapshot
 from tests.llm.made_up import documents, odd_rows, prose
 from tests.support import assert_rows, plan_of
@@ -67,3 +69,47 @@ def test_sketches_of_two_batches_merge_into_limits_that_filter_without_python(sp
     kept = keep_quality(later, limits)
     assert kept.columns == later.columns and not re.search("Python|Arrow|Exchange hash", plan_of(kept))
     assert_rows(kept, later.where("doc_id != 2"))
+
+
+def exact_fences(values: np.ndarray) -> np.ndarray:
+    lower, upper = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+    mildest = np.quantile(values[values > 0], 0.25, method="inverted_cdf") if values.any() else 0
+    spread = upper - lower + (values > 0).mean() * (mildest - lower)
+    return np.array([lower - 3 * spread, upper + 3 * spread])
+
+
+def test_the_verdicts_are_those_of_exact_quantiles_and_agree_with_the_labels(spark, sample_data, tmp_path):
+    folder, limits_dir = str(sample_data / "sf0.1"), str(tmp_path / "limits")
+    corpus, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    judged = judge_quality(corpus, limits_dir=limits_dir).where("n_words > 0").join(labels, "doc_id", "left").toPandas()
+    fails = judged.base_failed.to_numpy(copy=True)
+    for signal in SIGNALS:
+        counts, sizes = judged[signal.numerator].to_numpy(), judged[signal.denominator].to_numpy()
+        values, chance = counts / sizes, 3 * np.sqrt(signal.clump * counts) / sizes
+        for (lang, _), members in judged.groupby(["lang", "source"]).indices.items():
+            limits = exact_fences(values)
+            for peers in (values[judged.lang == lang], values[members]):
+                limits += min(len(peers) / 50, 1) * (exact_fences(peers) - limits)
+            beyond = (values - chance > limits[1]) | (values + chance < limits[0]) & signal.has_lower_limit
+            fails[members] |= beyond[members]
+    assert (judged.kept == ~fails).all()
+
+    kept_share = judged[~judged.base_failed].groupby("quality").kept.mean()
+    assert kept_share[0] < 0.05 and kept_share[1] > 0.98
+    highs = spark.read.parquet(limits_dir).selectExpr(*(f"limits.{one.name}.high AS {one.name}" for one in SIGNALS))
+    assert highs.toPandas().nunique().min() > 30
+
+
+def test_a_value_at_its_limit_passes_and_stored_limits_are_used_again(spark, tmp_path):
+    def rejected(rows):
+        judged = judge_quality(documents(spark, rows), QualityRules(leeway=0), str(tmp_path / "limits"))
+        return judged.where("NOT kept").select("doc_id", "failed_rules")
+
+    assert_rows(rejected([(number, markup(number)) for number in range(50)]), [])
+    later = [(1, markup(1)), (2, "#" + markup(2)[1:]), (3, markup(3)[1:])]
+    assert_rows(rejected(later), [(2, ["symbols_per_word"]), (3, ["word_length"])])
+
+
+def test_a_few_symbols_are_chance_even_where_no_other_document_has_any(spark):
+    rows = [*((number, prose(number)) for number in range(60)), (60, prose(60) + " R&D <b>5%</b>"), (61, markup(61))]
+    assert_rows(judge_quality(documents(spark, rows)).where("NOT kept").select("doc_id"), [(61,)])
