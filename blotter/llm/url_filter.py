@@ -3,6 +3,10 @@
 Names like ``bestcasinobonus`` are split into their likeliest words under a unigram model, and a multinomial naive
 Bayes classifier weighs the words of host and path. Each distinct name is split once, and meets the word counts in
 a join, so neither the vocabulary nor the classifier has to fit in memory.
+
+Without labelled addresses, a few seed words label them. The seeds are then hidden from the classifier, which would
+otherwise learn nothing but that list. So it learns the company they keep, which can block an address that has no seed
+word and clear one that has.
 """
 
 import math
@@ -10,13 +14,16 @@ import string
 from collections.abc import Iterable, Iterator, Sequence
 from typing import Literal, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from blotter.llm.columns import matches, whole_text
-from blotter.llm.workers import ship_package
+from blotter.llm.workers import CHUNK_BYTES, chunks, ship_package
 from blotter.operators.joins import join_lookup
+from blotter.operators.reshape import union_all
 from blotter.sources.scratch import Keep, passing_snapshots, snapshot
 
 # Words that mark gambling, adult, pharmacy, advertising and piracy sites. They label addresses if nobody else has.
@@ -28,9 +35,9 @@ SEED_WORDS = (
     *("warez", "keygen"),
 )
 
-# A name is a run of letters. One longer than the longest host label is taken in several parts.
-_NAME = r"\p{L}{1,63}"
-_LONGEST_WORD = 20
+# A name is a run of letters.
+_NAME = r"\p{L}+"
+_SPARK_HASH_SEED = 42
 _SEED_SHARE = 1e-4
 _UNKNOWN_LETTER_COST = math.log(10)
 _ADDRESS = "://([^/?#]*)([^?#]*)"
@@ -47,15 +54,15 @@ class Rule(NamedTuple):
 
 def segment(name: str, counts: dict[str, float], total: float) -> list[str]:
     """The likeliest split of a name into words. Unknown ones are ten times less likely with each letter."""
-    costs, starts, log_total = [0.0], [0], math.log(total)
-
-    def cost_of(start: int, end: int) -> float:
-        count = counts.get(name[start:end])
-        return costs[start] + log_total + (-math.log(count) if count else (end - start) * _UNKNOWN_LETTER_COST)
-
+    costs, starts, log_total, lengths = [0.0], [0], math.log(total), set(map(len, counts))
+    unknown_cost, unknown_start = math.inf, 0
     for end in range(1, len(name) + 1):
-        cost, start = min((cost_of(start, end), start) for start in range(end))
-        costs.append(cost)
+        unknown_cost, unknown_start = min((unknown_cost, unknown_start), (costs[-1], end - 1))
+        unknown_cost += _UNKNOWN_LETTER_COST
+        endings = (name[end - length : end] for length in lengths if length <= end)
+        known = ((end - len(word), counts[word]) for word in endings if word in counts)
+        cost, start = min([(unknown_cost, unknown_start), *((costs[at] - math.log(count), at) for at, count in known)])
+        costs.append(cost + log_total)
         starts.append(start)
     words, end = [], len(name)
     while end:
@@ -71,28 +78,44 @@ def page_word_counts(pages: DataFrame) -> DataFrame:
     return words.groupBy(F.lower("word").alias("word")).count()
 
 
+def _inner_hashes(name: str, lengths: Sequence[int]) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for each stretch of a name that has one of these lengths."""
+    stretches = (name[start : start + length] for length in lengths for start in range(len(name) - length + 1))
+    hashes = {xxh64_intdigest(stretch.encode(), _SPARK_HASH_SEED) for stretch in stretches}
+    return np.fromiter(hashes, np.uint64).view(np.int64)
+
+
 def segment_names(names: DataFrame, word_counts: DataFrame, known_words: Sequence[str] = ()) -> DataFrame:
-    """The ``words`` of each distinct ``name``. The ``known_words`` count as common even if the corpus lacks them."""
+    """The ``words`` of each distinct ``name``. The ``known_words`` count as common even if the corpus lacks them.
+
+    Names and words may have any length. A split ``is_clear`` if it needs neither an unknown word nor a lone letter.
+    """
     ship_package(names.sparkSession)
-    total = max(word_counts.agg(F.sum("count")).first()[0] or 0, 1 / _SEED_SHARE)
+    total, lengths = word_counts.agg(F.sum("count"), F.collect_set(F.length("word"))).first()
+    total = max(total or 0, 1 / _SEED_SHARE)
     floors = dict.fromkeys(known_words, _SEED_SHARE * total)
 
+    def hash_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "name", CHUNK_BYTES // max(len(lengths), 1)):
+            hashes = [_inner_hashes(name, lengths) for name in chunk["name"].to_pylist()]
+            yield pa.record_batch({"key": chunk["key"], "hashes": pa.array(hashes, pa.list_(pa.int64()))})
+
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = []
+            splits, is_clear = [], []
             for name, counted in zip(batch["name"], batch["counted"]):
-                counts = {word: max(count, floors.get(word, 0)) for word, count in counted.as_py()}
-                words.append(segment(name.as_py(), floors | counts, total))
-            yield pa.record_batch({"name": batch["name"], "words": pa.array(words, pa.list_(pa.string()))})
-
-    def from_place(start: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.least(F.length("name") - start + 1, F.lit(_LONGEST_WORD)))
-        return F.transform(lengths, lambda length: F.col("name").substr(start, length))
+                counts = floors | {word: max(count, floors.get(word, 0)) for word, count in counted.as_py() or ()}
+                splits.append(segment(name.as_py(), counts, total))
+                is_clear.append(all(len(word) > 1 and word in counts for word in splits[-1]))
+            columns = batch["name"], pa.array(splits, pa.list_(pa.string())), pa.array(is_clear, pa.bool_())
+            yield pa.record_batch(list(columns), ["name", "words", "is_clear"])
 
-    inner_words = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length("name")), from_place)))
-    lattice = names.select("name", F.explode(inner_words).alias("word")).join(word_counts, "word", "left")
-    counted = F.map_from_entries(F.collect_list(F.when(F.col("count") > 0, F.struct("word", "count"))))
-    return lattice.groupBy("name").agg(counted.alias("counted")).mapInArrow(split, "name string, words array<string>")
+    keyed = names.select("name", F.xxhash64("name").alias("key"))
+    lattice = keyed.mapInArrow(hash_stretches, "key long, hashes array<long>").withColumn("hash", F.explode("hashes"))
+    vocabulary = word_counts.filter("count > 0 AND word != ''").withColumn("hash", F.xxhash64("word"))
+    counted = F.map_from_entries(F.collect_set(F.struct("word", "count"))).alias("counted")
+    inside = lattice.join(vocabulary, "hash").groupBy("key").agg(counted)
+    return keyed.join(inside, "key", "left").mapInArrow(split, "name string, words array<string>, is_clear boolean")
 
 
 def _addresses(rows: DataFrame, carried: str) -> DataFrame:
@@ -109,18 +132,42 @@ def _tokens(addresses: DataFrame, word_counts: DataFrame, known_words: Sequence[
     parts = distinct.unpivot("address", ["host", "path"], "part", "text")
     names = keep(parts.select("address", "part", F.explode(matches(F.lower("text"), _NAME)).alias("name")))
     segmented = keep(segment_names(names.select("name").distinct(), word_counts, known_words))
-    return join_lookup(names, segmented, "name").select("address", "part", F.explode("words").alias("word"))
+    return join_lookup(names, segmented, "name").select("address", "part", "is_clear", F.explode("words").alias("word"))
 
 
-def fit_naive_bayes(tokens: DataFrame, labels: DataFrame, smoothing: float, keep: Keep) -> tuple[DataFrame, float]:
-    """The log-likelihood ratio ``weight`` of each ``part`` and ``word``, and the prior log-odds of being blocked."""
+def weigh_addresses(
+    tokens: DataFrame, labels: DataFrame, smoothing: float, leave_own_out: bool, keep: Keep
+) -> tuple[DataFrame, float]:
+    """Naive Bayes: the summed log-likelihood ratio ``evidence`` of each ``address``, and the prior log-odds.
+
+    With ``leave_own_out``, an address is weighed by the other addresses' counts, so a wrong label cannot confirm
+    itself. A word that no labelled address is left to vouch for is no evidence.
+    """
     by_class = F.count_if("blocked").alias("in_blocked"), F.count_if(~F.col("blocked")).alias("in_allowed")
-    counts = keep(tokens.join(labels, "address").groupBy("part", "word").agg(*by_class))
-    totals = counts.agg(*(F.sum(F.col(name) + smoothing) for name in ("in_blocked", "in_allowed"))).first()
+    labelled = tokens.join(labels, "address", "left")
+    own = keep(labelled.groupBy("address", "part", "word").agg(F.struct(F.count("*").alias("n"), *by_class).alias("own")))
+    classes = "in_blocked", "in_allowed"
+    counts = own.groupBy("part", "word").agg(*(F.sum(f"own.{name}").alias(name) for name in classes))
+    counts = keep(counts.filter("in_blocked + in_allowed > 0"))
+    totals = counts.agg(*(F.sum(F.col(name) + smoothing) for name in classes)).first()
     blocked, allowed = labels.agg(*by_class).first()
-    ratio = (F.col("in_blocked") + smoothing) / (F.col("in_allowed") + smoothing) * (totals[1] or 1) / (totals[0] or 1)
+
+    in_blocked, in_allowed = (F.col(name) - F.col(f"own.{name}") * int(leave_own_out) for name in classes)
+    ratio = (in_blocked + smoothing) / (in_allowed + smoothing) * (totals[1] or 1) / (totals[0] or 1)
+    vouched = join_lookup(own, counts, ["part", "word"]).filter(in_blocked + in_allowed > 0)
     prior = -math.inf if not blocked else math.log(blocked / allowed) if allowed else math.inf
-    return counts.select("part", "word", F.log(ratio).alias("weight")), prior
+    return vouched.groupBy("address").agg(F.sum(F.col("own.n") * F.log(ratio)).alias("evidence")), prior
+
+
+def _learn_from_seeds(
+    tokens: DataFrame, seed_words: Sequence[str], seed_odds: float, smoothing: float, keep: Keep
+) -> tuple[DataFrame, float]:
+    """``weigh_addresses`` with the seed words as labels. They are no features, but raise the prior to ``seed_odds``."""
+    is_seed = F.col("word").isin(list(seed_words))
+    labels = keep(tokens.groupBy("address").agg(F.bool_or(is_seed & F.col("is_clear")).alias("blocked")))
+    evidence, prior = weigh_addresses(tokens.filter(~is_seed), labels, smoothing, leave_own_out=True, keep=keep)
+    suspicion = labels.filter("blocked").select("address", F.lit(max(math.log(seed_odds) - prior, 0.0)))
+    return evidence.union(suspicion).groupBy("address").agg(F.sum("evidence").alias("evidence")), prior
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
@@ -140,12 +187,14 @@ def judge_urls(
     examples: DataFrame | None = None,
     seed_words: Sequence[str] = SEED_WORDS,
     smoothing: float = 0.1,
+    seed_odds: float = 9.0,
 ) -> DataFrame:
     """Judge the ``url`` of every page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``block_probability``.
 
     The longest fitting rule decides, and of equally long ones a blocking one. Without a rule, an address is blocked
     if its probability is above one half. The classifier learns from ``examples`` with ``url`` and ``blocked``. If
-    there are none, it learns from all the pages, of which those with a seed word count as blocked.
+    there are none, it learns from all the pages. Those with a seed word in a clearly split name then count as blocked,
+    and start from ``seed_odds`` instead of the prior.
 
     A null address, or one without ``://``, has an empty host and path, no rule, and the prior probability. Long
     addresses count whole, and repeated ones count once in training. If only one class has examples, everything
@@ -155,15 +204,13 @@ def judge_urls(
     with passing_snapshots(pages.sparkSession) as keep:
         if examples is None:
             tokens = _tokens(addresses, keep(word_counts), seed_words, keep)
-            marked = tokens.withColumn("blocked", F.col("word").isin(list(seed_words)))
+            evidence, prior = _learn_from_seeds(tokens, seed_words, seed_odds, smoothing, keep)
         else:
             marked = _addresses(examples.filter(F.col("blocked").isNotNull()), "blocked")
-            both = addresses.unionByName(marked, allowMissingColumns=True)
-            tokens = _tokens(both, keep(word_counts), seed_words, keep)
-        labels = keep(marked.groupBy("address").agg(F.max(F.col("blocked").cast("boolean")).alias("blocked")))
-        weights, prior = fit_naive_bayes(tokens, labels, smoothing, keep)
-        weighed = join_lookup(tokens, weights, ["part", "word"])
-        evidence = snapshot(weighed.groupBy("address").agg(F.sum("weight").alias("evidence")))
+            tokens = _tokens(union_all([addresses, marked]), keep(word_counts), seed_words, keep)
+            labels = keep(marked.groupBy("address").agg(F.bool_or(F.col("blocked").cast("boolean")).alias("blocked")))
+            evidence, prior = weigh_addresses(tokens, labels, smoothing, leave_own_out=False, keep=keep)
+        evidence = snapshot(evidence)
 
     log_odds = F.coalesce("evidence", F.lit(0.0)) + prior
     judged = addresses.join(evidence, "address", "left").withColumn("ruling", _longest_rule(rules))

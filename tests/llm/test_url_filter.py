@@ -7,8 +7,8 @@ from itertools import combinations, pairwise
 
 from pytest import approx
 
-from blotter.llm.jobs import URL_RULES
-from blotter.llm.url_filter import Rule, judge_urls, page_word_counts, segment
+from blotter.llm.jobs import URL_RULES, read_table
+from blotter.llm.url_filter import Rule, judge_urls, page_word_counts, segment, segment_names
 from tests.llm.made_up import with_clashing_columns
 from tests.support import assert_rows
 
@@ -39,6 +39,14 @@ def test_the_likeliest_of_all_splits_is_found():
     assert segment("luckyzzzspinbonus", COUNTS, total) == ["lucky", "zzz", "spin", "bonus"]
 
 
+def test_names_and_words_of_any_length_are_split_whole(spark):
+    long_word = "donaudampfschifffahrtsgesellschaftskapitän" * 2
+    splits = [["garden"] * 11 + [long_word, "club"], ["win"] * 3000, ["a", "club"], ["zzz"]]
+    names = spark.createDataFrame([("".join(words),) for words in splits], "name string")
+    counts = word_counts(spark).union(page_word_counts(spark.createDataFrame([(long_word,)], "html string")))
+    assert_rows(segment_names(names, counts).drop("name"), zip(splits, [True, True, False, False]))
+
+
 def test_only_visible_words_are_counted(spark):
     html = ["<p class='x'>Café café&amp;tea</p><script>var p='</p>';</script>", None, "<style>" + "a{} " * 50_000]
     assert_rows(page_word_counts(spark.createDataFrame(zip(html), "html string")), [("café", 2), ("tea", 1)])
@@ -89,3 +97,25 @@ def test_seed_words_inside_names_teach_the_words_around_them(spark):
     plain = [site(words) for words in combinations(PLAIN, 3)]
     judged = judge_urls(pages(spark, [site(["lucky", "spin", "bonus"]), *seeded, *plain]), word_counts(spark))
     assert_rows(judged.where("verdict = 'block'").select("page_id"), zip(range(1 + len(seeded))))
+
+
+def test_the_other_words_clear_a_name_that_holds_a_seed_word(spark):
+    seeded = [site([one, "casino", other]) for one, other in combinations(SHADY, 2)]
+    plain = [site(words) for words in [*combinations(PLAIN, 3), ("adult", "library")]]
+    by_accident = [f"https://oilspills.net/{page}" for page in range(20)]
+    judged = judge_urls(pages(spark, [site(["poker"]), *seeded, *plain, *by_accident]), word_counts(spark))
+    assert_rows(judged.where("verdict = 'block'").select("page_id"), zip(range(1 + len(seeded))))
+
+
+def test_what_the_sample_teaches_differs_from_the_list_of_seed_words(spark, sample_data):
+    verdicts = {
+        "https://freewin.example.com/": "block",
+        "https://track-free.com/en/": "block",
+        "https://casinopoker.com/": "block",
+        "https://oilspills.net/": "allow",
+        "https://adulteducation.net/": "allow",
+    }
+    known = read_table(spark, str(sample_data / "sf0.1"), "pages")
+    both = pages(spark, verdicts).selectExpr("-1 - page_id AS page_id", "url").union(known.select("page_id", "url"))
+    judged = judge_urls(both, page_word_counts(known)).where("page_id < 0")
+    assert_rows(judged.selectExpr("-1 - page_id", "verdict"), enumerate(verdicts.values()))
