@@ -18,10 +18,11 @@ def content_digest(*values: ColumnOrName) -> Column:
     return F.sha2(F.concat_ws("|", *framed), 256)
 
 
-def rows_checksum(*values: ColumnOrName) -> Column:
-    """Aggregate: a checksum of a group's rows that ignores their order. Those of two groups add up to that of both.
+def row_checksum(*values: ColumnOrName) -> Column:
+    """A checksum of one row. Spark's hash skips nulls, so each value is followed by whether it is one."""
+    return F.xxhash64(*(part for value in values for part in (value, F.isnull(value)))).cast("decimal(20)")
+
 
-    Spark's hash skips nulls, so each value is followed by whether it is one.
-    """
-    of_row = F.xxhash64(*(part for value in values for part in (value, F.isnull(value))))
-    return F.sum(of_row.cast("decimal(20)"))
+def rows_checksum(*values: ColumnOrName) -> Column:
+    """Aggregate: a checksum of a group's rows that ignores their order. Those of two groups add up to that of both."""
+    return F.sum(row_checksum(*values))

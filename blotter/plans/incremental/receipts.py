@@ -2,7 +2,8 @@
 
 A *part* is the rows of a file that share a delivery day. It is *known* if its feed has taken in the same rows before,
 equally often and in any order. That is decided by content, so neither a file's name nor the fate of the earlier files
-matters. Checksums add up, so a day is also recognised when it comes back divided among other files.
+matters. Checksums add up, so a day is also recognised when it comes back divided among other files. Of equal parts
+that are offered together, all but one are known.
 
 There is one receipt per offer, file and part, and one with no day for an empty file:
 
@@ -57,10 +58,21 @@ def _content(group: Sequence[str] | None = None, only: Column | None = None) ->
     return F.concat_ws(" ", *(one.over(Window.partitionBy(*group)) if group else one for one in sums))
 
 
-def judge_files(parts: DataFrame, files: DataFrame, receipts: DataFrame) -> DataFrame:
+def _with_repeats(judged: DataFrame) -> DataFrame:
+    """Add whether a part ``is_repeat``: it is known, or a file with a better claim offers an equal one."""
+    of_file = Window.partitionBy(*_FILE)
+    claim = F.struct(F.bool_or("is_known").over(of_file), -F.sum("row_count").over(of_file), "file")
+    is_outdone = F.col("claim") != F.min("claim").over(Window.partitionBy(*_DAY, *_CONTENT))
+    is_repeat = F.col("is_known") | is_outdone & (F.col("row_count") > 0)
+    return judged.withColumn("claim", claim).withColumn("is_repeat", is_repeat).drop("claim")
+
+
+def judge_files(parts: DataFrame, files: DataFrame, receipts: DataFrame, are_cut_freely: bool = False) -> DataFrame:
     """The parts of the offered ``files``, with whether each ``is_known`` and the ``status`` of its file.
 
-    Of wholly equal files in one offer, all but the first by name count as resent.
+    A part that several of the files hold is new in one: that without known parts, then with most rows, then the first
+    by name. Files that ``are_cut_freely`` from one table may share a small part by chance, so theirs count as repeats
+    only in a file that holds nothing else.
     """
     taken = receipts.where(is_taken_in() & ~F.col("is_withdrawn"))
     known = taken.rollup(*_DAY, "offer_no", "file").agg(_content().alias("content")).select(*_DAY, "content").distinct()
@@ -73,11 +85,18 @@ def judge_files(parts: DataFrame, files: DataFrame, receipts: DataFrame) -> Data
     judged = _with_empty_files(parts, files).withColumn("of_file", _content(_FILE))
     judged = judged.withColumn("is_known", (F.col("file") > F.min("file").over(twins)) & (F.col("row_count") > 0))
     judged = mark_known(judged.drop("of_file"), _content(_DAY, only=~F.col("is_known")))
-    judged = mark_known(judged, F.concat_ws(" ", *_CONTENT))
+    judged = _with_repeats(mark_known(judged, F.concat_ws(" ", *_CONTENT)))
+    is_repeat = F.bool_and("is_repeat").over(Window.partitionBy(*_FILE)) if are_cut_freely else F.col("is_repeat")
+    judged = judged.withColumn("is_known", F.col("is_known") | is_repeat).drop("is_repeat")
     every, some = (test("is_known").over(Window.partitionBy(*_FILE)) for test in (F.bool_and, F.bool_or))
     return judged.withColumn("status", F.when(every, RESENT).when(some, REFUSED).otherwise(LOADED))
 
 
+def accept_files(parts: DataFrame, files: DataFrame) -> DataFrame:
+    """Like ``judge_files``, but every file is loaded."""
+    return _with_empty_files(parts, files).withColumns({"is_known": F.lit(False), "status": F.lit(LOADED)})
+
+
 def issue_receipts(judged: DataFrame, offer_no: int, is_finished: Column | bool = True) -> DataFrame:
     """Judged parts in the form in which they are stored."""
     state = F.lit(is_finished).alias("is_finished"), F.lit(False).alias("is_withdrawn")
@@ -108,8 +127,7 @@ def _parts_by_file(feeds: Feeds, names: Sequence[str]) -> DataFrame:
 def accept_folder(feeds: Feeds, kinds: Sequence[str] = (STREET, OUTCOME)) -> DataFrame:
     """The parts of a first load, which takes its feeds whole."""
     names = _present(feeds, kinds)
-    parts = _with_empty_files(_parts_by_file(feeds, names), feeds.files(names))
-    return parts.withColumns({"is_known": F.lit(False), "status": F.lit(LOADED)})
+    return accept_files(_parts_by_file(feeds, names), feeds.files(names))
 
 
 def judge_folder(feeds: Feeds, kinds: Sequence[str], receipts: DataFrame) -> tuple[Feeds, DataFrame] | None:
@@ -129,7 +147,7 @@ def judge_folder(feeds: Feeds, kinds: Sequence[str], receipts: DataFrame) -> tup
     held = receipts.where((F.col("status") != REFUSED) & ~F.col("is_withdrawn"))
     versions = held.groupBy(*RECEIPT_KEY).agg(F.collect_set("version").alias("versions"))
     days = held.selectExpr(*_DAY, "true AS has_day").distinct()
-    judged = judge_files(_parts_by_file(chosen, names), files, receipts)
+    judged = judge_files(_parts_by_file(chosen, names), files, receipts, are_cut_freely=True)
     judged = judged.join(versions, RECEIPT_KEY, "left").join(days, _DAY, "left")
     # A run may have ended between two batches of one file.
     judged = judged.where("array_contains(versions, version) IS NOT TRUE")

@@ -40,6 +40,9 @@ class Feeds:
     ``stage_feeds`` published there.
     """
 
+    # Columns that a subclass adds to its tables, and that ``rows`` passes on.
+    added_columns: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, folder: str, forces: Sequence[str] = DEFAULT_FORCES):
         if isinstance(forces, str) or not forces:
             raise ValueError("forces must be a list of at least one force name.")
@@ -70,7 +73,7 @@ class Feeds:
         """
         return union_all(
             self.table(f"{force}_{kind}")
-            .selectExpr(*_COMMON_SHAPE[kind], "delivered_on")
+            .selectExpr(*_COMMON_SHAPE[kind], "delivered_on", *self.added_columns)
             .withColumns({"force_name": F.lit(force), "feed": F.lit(kind), "table_name": F.lit(f"{force}_{kind}")})
             for kind in kinds
             for force in self.forces

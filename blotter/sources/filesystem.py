@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Iterable
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -108,12 +108,10 @@ def name_own_folder(parent: Location, purpose: str) -> str:
     return name
 
 
-def remove_own_folders(parent: Location, but: Collection[str]) -> None:
-    """Remove the folders that this run has named in a parent, but for some names. All else there is left alone."""
+def remove_own_folders(parent: Location, among: Iterable[str]) -> None:
+    """Remove the folders that this run has named in a parent, if they are ``among`` some names, and nothing else."""
     own_parent = parent.qualified()
-    for path in list(_OWN_FOLDERS):
-        folder, _, name = path.rpartition("/")
-        if folder == own_parent and name not in but:
-            own = Location(parent.spark, path)
-            own._system.delete(own._path, True)
-            _OWN_FOLDERS.remove(path)
+    for path in _OWN_FOLDERS & {f"{own_parent}/{name}" for name in among}:
+        own = Location(parent.spark, path)
+        own._system.delete(own._path, True)
+        _OWN_FOLDERS.remove(path)

@@ -70,6 +70,11 @@ class Commit:
             fields[section] = {name: TableFiles.from_fields(files) for name, files in fields[section].items()}
         return cls(**fields)
 
+    def needed_folders(self) -> set[str]:
+        """The names of the folders under ``data/`` that hold any of its rows."""
+        tables = [*self.tables.values(), *self.draft.values()]
+        return {folder.split("/")[1] for files in tables for folder in files.folders}
+
 
 class TableStore:
     """The published tables in a folder. Without a folder, a new one is taken in the shared folder."""
@@ -94,7 +99,7 @@ class TableStore:
             else:
                 stride //= 2
         if number != self._last_seen.number:
-            self._last_seen = Commit.from_json((self._commits / _commit_name(number)).read_text())
+            self._last_seen = self._read_commit(number)
         return self._last_seen
 
     def read(self, name: str) -> DataFrame:
@@ -116,12 +121,19 @@ class TableStore:
 
     def superseded_paths(self) -> list[str]:
         """Folders that the latest commit does not need, for a retention job to expire while no job writes."""
-        needed = self._needed_folders()
+        needed = self.latest().needed_folders()
         return [f"{self._data.path}/{name}" for name in self._data.children() if name not in needed]
 
     def remove_own_superseded(self) -> None:
         """Remove those ``superseded_paths`` that this run wrote itself. No transaction may be open."""
-        remove_own_folders(self._data, but=self._needed_folders())
+        remove_own_folders(self._data, among=set(self._data.children()) - self.latest().needed_folders())
+
+    def remove_own_expired(self, keep_versions: int) -> None:
+        """After a commit, remove what this run wrote for the one that now lies more than ``keep_versions`` back."""
+        oldest_kept = self.latest().number - max(keep_versions, 0)
+        if oldest_kept > 1:
+            expired, kept = (self._read_commit(number).needed_folders() for number in (oldest_kept - 1, oldest_kept))
+            remove_own_folders(self._data, among=expired - kept)
 
     def new_folder(self, name: str) -> str:
         """Where a new version of a table goes, relative to the store."""
@@ -158,10 +170,8 @@ class TableStore:
         self._commits.create_file(_commit_name(commit.number), json.dumps(asdict(commit)))
         self._last_seen = commit
 
-    def _needed_folders(self) -> set[str]:
-        latest = self.latest()
-        tables = [*latest.tables.values(), *latest.draft.values()]
-        return {folder.split("/")[1] for files in tables for folder in files.folders}
+    def _read_commit(self, number: int) -> Commit:
+        return Commit.from_json((self._commits / _commit_name(number)).read_text())
 
     def _published(self, name: str) -> TableFiles:
         tables = self.latest().tables

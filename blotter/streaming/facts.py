@@ -1,5 +1,6 @@
 """Loading the fact table, and keeping the efficiency mart live."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,23 +8,44 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.calendar import Calendar
 from blotter.operators.facts import FACT_COLUMNS
-from blotter.operators.incidents import timeline_changes
+from blotter.operators.incidents import combine_cases, itemise, located_incidents, timeline_changes
 from blotter.plans.incremental.cases import merge_cases
 from blotter.plans.incremental.efficiency import CURRENT_EFFICIENCY, refresh_efficiency
 from blotter.plans.incremental.timeline import revise_months
 from blotter.plans.warehouse.model import DerivedWarehouse, warn_outside_calendar
+from blotter.plans.warehouse.tables import MONTH, by_month
+from blotter.session import run_together
 from blotter.sources.feeds import Feeds
 from blotter.sources.store import TableStore, Transaction
 from blotter.streaming.inbox import Inbox
 
 LIVE_FACTS = "live_facts"
 
+_CASES = "fact_cases"
 
-def _merge_facts(transaction: Transaction, street: DataFrame, dimensions: DerivedWarehouse) -> None:
-    """Write the facts that a batch of street rows adds or corrects, and delete those that are facts no longer."""
-    warn_outside_calendar(street, dimensions.calendar)
-    added, withdrawn = timeline_changes(merge_cases(transaction, "fact_cases", street, dimensions.feeds.forces))
-    revise_months(transaction, LIVE_FACTS, dimensions.facts_among(added).selectExpr(*FACT_COLUMNS), withdrawn)
+
+def _merge_facts(
+    transaction: Transaction, street: DataFrame, folder: str, forces: Sequence[str], calendar: Calendar
+) -> None:
+    """Write the facts that a batch of street rows adds or corrects, and delete those that are facts no longer.
+
+    If the geography or the calendar has changed since the last batch, all stored cases are placed afresh.
+    """
+    source = DerivedWarehouse(Feeds(transaction.store.spark, folder, forces), calendar)
+    steps = [
+        partial(merge_cases, transaction, _CASES, street, forces),
+        partial(source.feeds.fingerprint, ["area_lookup", "boroughs"]),
+        partial(warn_outside_calendar, street, calendar),
+    ]
+    revised, geography, _ = run_together(source.feeds.spark, steps)
+    basis = {"geography": geography, "months": [calendar.first, calendar.last]}
+    if transaction.noted(LIVE_FACTS) == basis:
+        added, withdrawn = timeline_changes(revised)
+        revise_months(transaction, LIVE_FACTS, source.facts_among(added).selectExpr(*FACT_COLUMNS), withdrawn)
+    else:
+        incidents = itemise(located_incidents(combine_cases(transaction.read(_CASES), forces)))
+        transaction.replace(LIVE_FACTS, by_month(source.facts_among(incidents).selectExpr(*FACT_COLUMNS)), [MONTH])
+        transaction.note(LIVE_FACTS, **basis)
 
 
 def start_fact_load(inbox: Inbox, store: TableStore, folder: str, calendar: Calendar = Calendar()) -> StreamingQuery:
@@ -31,9 +53,9 @@ def start_fact_load(inbox: Inbox, store: TableStore, folder: str, calendar: Cale
 
     A later report of an id takes over only if it sorts first, and then replaces or removes the stored
     fact. Generated ids never change once written. Rows outside the calendar are counted in a warning.
-    A change to the calendar, or to the geography in ``folder``, does not revisit earlier rows.
+    A change to the calendar, or to the geography in ``folder``, reaches all earlier facts with the next batch.
     """
-    merge = partial(_merge_facts, dimensions=DerivedWarehouse(Feeds(inbox.spark, folder, inbox.forces), calendar))
+    merge = partial(_merge_facts, folder=folder, forces=inbox.forces, calendar=calendar)
     return inbox.start(LIVE_FACTS, inbox.street(), "append", store, merge)
 
 

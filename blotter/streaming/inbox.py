@@ -1,6 +1,7 @@
 """Arriving feed files as streams, and running a stream into a store exactly once."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,9 @@ from blotter.sources.flat_files import CSV_OPTIONS
 from blotter.sources.layouts import stream_checked
 from blotter.sources.schemas import DEFAULT_FORCES, schema_of
 from blotter.sources.store import TableStore
+from blotter.streaming.screening import ORIGIN_COLUMNS, merge_screened, with_origin
+
+KEPT_VERSIONS = 8
 
 
 class Inbox(Feeds):
@@ -19,6 +23,12 @@ class Inbox(Feeds):
 
     Without an ``interval`` a job takes in the files that are there and stops; with one, such as
     ``"5 minutes"``, it keeps running. ``files_per_batch`` limits how many files of a table a batch takes.
+
+    Every row of every file counts, unless the job is to ``screen_files``. Then a file whose delivery days all repeat
+    loaded rows is passed over, and one of whose days only some do is refused. The monitor still counts them all.
+
+    A running job removes the files that it wrote itself once they are more than ``keep_versions`` batches out of date.
+    A reader must finish within that time.
     """
 
     def __init__(
@@ -29,9 +39,12 @@ class Inbox(Feeds):
         files_per_batch: int | None = None,
         interval: str | None = None,
         file_format: str = "parquet",
+        screen_files: bool = False,
+        keep_versions: int = KEPT_VERSIONS,
     ):
         super().__init__(spark, folder, forces)
-        self.file_format = file_format
+        self.file_format, self.screen_files, self.keep_versions = file_format, screen_files, keep_versions
+        self.added_columns = ORIGIN_COLUMNS if screen_files else ()
         # By default Spark would ignore a file whose timestamp is a week older than the newest one's.
         self.options = {"maxFileAge": "36500d", **(CSV_OPTIONS if file_format == "csv" else {})}
         if files_per_batch:
@@ -43,8 +56,10 @@ class Inbox(Feeds):
         arrivals = Location(self.spark, f"{self.folder}/{name}")
         arrivals.make_folder()
         if self.file_format == "parquet":
-            return stream_checked(self.spark, name, arrivals.path, self.options)
-        return self.spark.readStream.load(arrivals.path, self.file_format, schema_of(name), **self.options)
+            rows = stream_checked(self.spark, name, arrivals.path, self.options)
+        else:
+            rows = self.spark.readStream.load(arrivals.path, self.file_format, schema_of(name), **self.options)
+        return with_origin(rows) if self.screen_files else rows
 
     def start(self, name: str, results: DataFrame, mode: str, store: TableStore, merge: Merge) -> StreamingQuery:
         """Run a streaming frame, merging each batch of its results into the store.
@@ -55,11 +70,14 @@ class Inbox(Feeds):
         source, checkpoint = f"stream {name}", Location(self.spark, f"{store.folder}/_checkpoints/{name}")
         if store.has_applied(source) and not checkpoint.exists():
             raise FileNotFoundError(f"{checkpoint.path} is gone, so new batches would be mistaken for applied ones.")
+        if set(ORIGIN_COLUMNS) <= set(results.columns):
+            merge = partial(merge_screened, merge=merge, receipts=f"{name}_receipts")
 
         def write_batch(rows: DataFrame, number: int) -> None:
             if not apply_once(store, Delivery(source, rows, number), merge):
                 # The batch must still run, or its state would not be saved.
                 rows.write.format("noop").mode("append").save()
+            store.remove_own_expired(self.keep_versions)
 
         writer = results.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**self.trigger)
         return writer.option("checkpointLocation", checkpoint.path).start()

@@ -11,7 +11,7 @@ from blotter.plans.incremental.efficiency import CURRENT_EFFICIENCY
 from blotter.sources.schemas import DEFAULT_FORCES
 from blotter.sources.store import TableStore
 from blotter.streaming.facts import LIVE_FACTS, start_fact_load, start_police_efficiency
-from blotter.streaming.inbox import Inbox
+from blotter.streaming.inbox import KEPT_VERSIONS, Inbox
 from blotter.streaming.monitor import DELIVERY_HEALTH, start_delivery_monitor
 from blotter.streaming.outcomes import LIVE_OUTCOMES, OUTCOME_MATCHES, start_latest_outcomes, start_outcome_match
 
@@ -28,6 +28,8 @@ def follow_inbox(
     file_format: str = "parquet",
     start: date = DEFAULT_START,
     as_of: date = DEFAULT_AS_OF,
+    screen_files: bool = False,
+    keep_versions: int = KEPT_VERSIONS,
 ) -> DataFrame:
     """Keep a table in ``output_dir`` current from the ``parquet`` or ``csv`` files that arrive in ``inbox``.
 
@@ -35,6 +37,10 @@ def follow_inbox(
     and ``folder`` holds the lookups. Without an ``interval`` the job returns the table once it has
     caught up, or an empty frame if no file has come yet; run again, it carries on from there. With
     one it runs until it is stopped. Set ``as_of`` beyond the last month that is to arrive.
+
+    With ``screen_files``, a file that is sent again under any name adds nothing, and one that partly
+    repeats loaded rows is refused; ``intake_log`` lists them. Files that this run wrote itself are
+    removed once they are more than ``keep_versions`` batches out of date.
     """
     calendar = Calendar(start, as_of)
     starters = {
@@ -47,5 +53,6 @@ def follow_inbox(
     if table not in starters:
         raise ValueError(f"table must be one of {', '.join(starters)}.")
     store = TableStore(spark, output_dir)
-    starters[table](Inbox(spark, inbox, forces, files_per_batch, interval, file_format), store).awaitTermination()
+    arrivals = Inbox(spark, inbox, forces, files_per_batch, interval, file_format, screen_files, keep_versions)
+    starters[table](arrivals, store).awaitTermination()
     return store.read(table) if table in store else spark.range(0).select()

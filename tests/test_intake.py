@@ -38,6 +38,21 @@ def street_file(path: Path, *rows: tuple) -> str:
     return str(path)
 
 
+def judged_offer(spark, loaded: list[tuple], offer: dict[str, list], **options):
+    """The status of each offered file, after a first one with the ``loaded`` rows."""
+
+    def parts(files: dict[str, list]):
+        rows = [(row, name) for name, own in files.items() for row in own]
+        named = spark.createDataFrame(rows, f"row struct<{schema_of('city_street')}>, file string").coalesce(1)
+        frames = [parts_of(named.where(F.col("file") == name).select("row.*"), "t", F.lit(name)) for name in files]
+        return snapshot(union_all(frames))
+
+    state = {"is_known": F.lit(False), "status": F.lit("loaded"), "version": F.lit(0)}
+    receipts = issue_receipts(parts({"first": loaded}).withColumns(state), 0)
+    files = spark.createDataFrame([("t", name) for name in offer], "table_name string, file string")
+    return judge_files(parts(offer), files, receipts, **options).select("file", "status").distinct()
+
+
 def test_a_part_is_known_only_if_it_has_the_same_rows_equally_often(spark):
     a, b, c = report("a", area=None, crime_type="x"), report("b"), report("c", delivered=TUESDAY)
     offers = {
@@ -52,18 +67,22 @@ def test_a_part_is_known_only_if_it_has_the_same_rows_equally_often(spark):
         "void 1": ([], "loaded"),
         "void 2": ([], "loaded"),
     }
+    judged = judged_offer(spark, [a, b, b, c], {name: rows for name, (rows, _) in offers.items()})
+    assert_rows(judged, [(name, status) for name, (_, status) in offers.items()])
 
-    def parts(files: dict[str, list]):
-        rows = [(row, name) for name, own in files.items() for row in own]
-        named = spark.createDataFrame(rows, f"row struct<{schema_of('city_street')}>, file string").coalesce(1)
-        frames = [parts_of(named.where(F.col("file") == name).select("row.*"), "t", F.lit(name)) for name in files]
-        return snapshot(union_all(frames))
 
-    state = {"is_known": F.lit(False), "status": F.lit("loaded"), "version": F.lit(0)}
-    receipts = issue_receipts(parts({"first": [a, b, b, c]}).withColumns(state), 0)
-    files = spark.createDataFrame([("t", name) for name in offers], "table_name string, file string")
-    judged = judge_files(parts({name: rows for name, (rows, _) in offers.items()}), files, receipts)
-    assert_rows(judged.select("file", "status").distinct(), [(name, status) for name, (_, status) in offers.items()])
+@pytest.mark.parametrize(("are_cut_freely", "of_overlap"), [(False, "refused"), (True, "loaded")])
+def test_a_part_that_comes_twice_in_one_offer_is_taken_from_the_larger_file(spark, are_cut_freely, of_overlap):
+    old, fresh = report("old", delivered=date(2016, 7, 1)), report("fresh", delivered=date(2016, 9, 1))
+    offers = {
+        "an extract": ([idless(MONDAY)], "resent"),
+        "the week": ([idless(MONDAY), idless(TUESDAY), idless(TUESDAY, "S1")], "loaded"),
+        "an overlap": ([idless(MONDAY), idless(WEDNESDAY)], of_overlap),
+        "old and fresh": ([old, fresh], "resent"),
+        "only fresh": ([fresh], "loaded"),
+    }
+    judged = judged_offer(spark, [old], {name: own[0] for name, own in offers.items()}, are_cut_freely=are_cut_freely)
+    assert_rows(judged, [(name, status) for name, (_, status) in offers.items()])
 
 
 def test_offered_files_are_loaded_once_refused_or_passed_over_and_all_are_logged(spark, town, tmp_path):

@@ -5,11 +5,13 @@ import time
 from collections import defaultdict
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from blotter.plans.specs import spec_sql
+from blotter.plans.warehouse.further_deliveries import intake_log
 from blotter.sources.feeds import Feeds
 from blotter.sources.flat_files import write_csv
 from blotter.sources.schemas import DEFAULT_FORCES, feed_tables
@@ -17,7 +19,7 @@ from blotter.sources.store import TableStore
 from blotter.streaming.inbox import Inbox
 from blotter.streaming.outcomes import start_latest_outcomes
 from blotter.streaming.runner import follow_inbox
-from tests.made_up import messy_tables, outcome, report, write_table, write_tables
+from tests.made_up import ASB, messy_tables, outcome, report, write_table, write_tables
 from tests.support import assert_rows, sql_rows
 
 
@@ -122,6 +124,57 @@ def test_a_longer_calendar_admits_later_months(spark, town, tmp_path):
     assert follow_inbox(spark, *folders, "live_facts", as_of=date(2040, 1, 1)).first().pop_id == 20317
 
 
+def idless(day: int) -> tuple:
+    return report(None, crime_type=ASB, delivered=date(2016, 8, day))
+
+
+@pytest.mark.parametrize(
+    ("table", "facts"), [("live_facts", "count(*)"), ("current_efficiency", "sum(crime_rate) * 3")]
+)
+def test_a_screened_stream_takes_each_delivery_once_under_any_name(spark, town, crashes, tmp_path, table, facts):
+    folder, inbox, output_dir = town().feeds.folder, tmp_path / "inbox", str(tmp_path / "tables")
+    follow = partial(follow_inbox, spark, folder, str(inbox), output_dir, table, ["city"], screen_files=True)
+
+    def send(**files: list[int]) -> None:
+        for name, days in files.items():
+            write_table(inbox / "city_street" / name, "city_street", list(map(idless, days)))
+
+    send(first=[1, 1, 2], twin=[2, 1, 1])
+    assert_rows(follow().selectExpr(facts), [(3,)])
+    send(again=[2], partly=[1, 1, 3], further=[1, 4])
+    crashes[output_dir] = "before"
+    with pytest.raises(StreamingQueryException, match="crashed before"):
+        follow()
+    assert_rows(follow().selectExpr(facts), [(5,)])
+    verdicts = {"first": "loaded", "twin": "resent", "again": "resent", "partly": "refused", "further": "loaded"}
+    log = intake_log(spark, output_dir, table).selectExpr("substring_index(file, '/', -1)", "status")
+    assert_rows(log, verdicts.items())
+
+
+def test_a_running_stream_removes_its_own_old_versions_and_no_others(spark, messy, tmp_path):
+    store, foreign = TableStore(spark, tmp_path / "tables"), tmp_path / "tables" / "data" / "of another run"
+    foreign.mkdir(parents=True)
+    for number in range(5):
+        write_table(tmp_path / "inbox" / "city_outcome" / f"{number}.parquet", "city_outcome", [outcome("a")])
+    options = {"forces": ["city"], "files_per_batch": 1, "keep_versions": 1}
+    result = follow_inbox(spark, messy, str(tmp_path / "inbox"), store.folder, "live_outcomes", **options)
+    assert_rows(result, [("city", "a", 201607, "Fined", 5)])
+    left = sorted(Path(path).name.partition("-")[0] for path in store.superseded_paths())
+    assert left == ["live_outcomes", "live_outcomes_revisions", foreign.name]
+
+
+def test_a_changed_geography_reaches_the_earlier_facts_of_a_stream(spark, town, tmp_path):
+    street = [report("moved"), report("removed", area="N2"), report("added", area="X1"), idless(1), idless(2)]
+    areas = [("N1", "South Vale 002A"), ("X1", "North Vale 003A")]
+    folder, inbox = town(city_street=street).feeds.folder, tmp_path / "inbox"
+    follow = partial(follow_inbox, spark, folder, str(inbox), str(tmp_path / "tables"), "live_facts")
+    write_table(inbox / "city_street" / "1.parquet", "city_street", street[:-1])
+    assert_rows(follow().select("source_id", "borough_id"), [("moved", 7), ("removed", 7), (None, 7)])
+    write_table(Path(folder, "area_lookup.parquet"), "area_lookup", areas)
+    write_table(inbox / "city_street" / "2.parquet", "city_street", street[-1:])
+    assert_rows(follow(), EXPECTED["live_facts"](folder))
+
+
 def test_an_inbox_without_files_is_no_error(spark, messy, tmp_path):
     assert follow_inbox(spark, messy, str(tmp_path / "inbox"), str(tmp_path / "tables"), "delivery_health").isEmpty()
 
