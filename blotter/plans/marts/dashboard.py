@@ -26,7 +26,7 @@ from blotter.plans.warehouse.full_load import LoadStopped, load_warehouse
 from blotter.plans.warehouse.model import DerivedWarehouse, Warehouse, stored_warehouse
 from blotter.plans.warehouse.reports import report
 from blotter.session import run_together
-from blotter.sources.editions import Editions, export_path, read_export, write_export
+from blotter.sources.editions import COMPLETE, Editions, export_path, read_export, write_export
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES
 from blotter.sources.store import WRITE_OPTIONS, TableStore
@@ -127,17 +127,37 @@ def republish_dashboard(
 def recover_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Finish a publish in ``folder`` that was interrupted, from the written files alone, and name the edition.
 
-    The newest complete edition ends up at the fixed addresses. Nothing is computed, and an intact folder is left as
-    it is; ``was_recovered`` tells which was the case. Run it while no other job publishes there.
+    The newest complete edition ends up at the fixed addresses, also in place of one that has lost files. Nothing is
+    computed, and an intact folder is left as it is; ``was_recovered`` tells which was the case. Run it while no other
+    job publishes there.
     """
     editions = Editions(spark, folder)
     found = editions.published()
     editions.publish()
-    if (edition := editions.published()) is None:
+    if editions.states().get(edition := editions.published()) != COMPLETE:
         raise LookupError(f"{folder} holds no complete edition.")
     return literal_rows(spark, [{"edition": edition, "was_recovered": edition != found}])
 
 
+def list_editions(spark: SparkSession, folder: str) -> DataFrame:
+    """List the editions in ``folder``, with the ``state`` of each and whether it ``is_published``."""
+    editions = Editions(spark, folder)
+    states, published = editions.states(), editions.published()
+    if not states:
+        raise LookupError(f"{folder} holds no edition.")
+    rows = [{"edition": name, "state": states[name], "is_published": name == published} for name in sorted(states)]
+    return literal_rows(spark, rows)
+
+
+def retract_edition(spark: SparkSession, folder: str, reason: str) -> DataFrame:
+    """Take back the edition published in ``folder``, so that addresses and views show the one before; list them all.
+
+    Nothing is computed or deleted. The ``reason`` is kept with the retracted edition, which no recovery brings back.
+    """
+    Editions(spark, folder).retract(reason)
+    return list_editions(spark, folder)
+
+
 def dashboard_export(
     spark: SparkSession,
     folder: str,

@@ -3,7 +3,7 @@
 An edition is written to a numbered folder of its own under ``editions/``, and sealed with the size of each of its
 tables. Publishing renames the newest sealed folder to ``exports``, so all its tables appear together. The edition
 before it goes back to its own folder; none is deleted. Publishing needs nothing but these files, so doing it again
-finishes a publish that was interrupted at any point.
+finishes a publish that was interrupted at any point, and replaces an edition that was damaged or retracted.
 """
 
 import json
@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.sources.filesystem import Location
 from blotter.sources.store import READ_OPTIONS, WRITE_OPTIONS
 
-_CURRENT, _ALL, _NAME_FILE, _SEAL_FILE, _LAYOUT_FILE = "exports", "editions", "_EDITION", "_SEALED", "_LAYOUT"
+_CURRENT, _ALL = "exports", "editions"
+_NAME_FILE, _SEAL_FILE, _RETRACTION_FILE, _LAYOUT_FILE = "_EDITION", "_SEALED", "_RETRACTED", "_LAYOUT"
+
+COMPLETE, UNFINISHED, DAMAGED, RETRACTED = "complete", "unfinished", "damaged", "retracted"
 
 
 def export_path(folder: str, name: str) -> str:
@@ -45,9 +48,13 @@ def _table_sizes(edition: Location) -> dict[str, int]:
     return {name: (edition / name).total_bytes() for name in edition.children() if not name.startswith(("_", "."))}
 
 
-def _is_complete(edition: Location) -> bool:
+def _state(edition: Location) -> str:
     seal = edition / _SEAL_FILE
-    return seal.exists() and json.loads(seal.read_text()) == _table_sizes(edition)
+    if (edition / _RETRACTION_FILE).exists():
+        return RETRACTED
+    if not seal.exists():
+        return UNFINISHED
+    return COMPLETE if json.loads(seal.read_text()) == _table_sizes(edition) else DAMAGED
 
 
 class Editions:
@@ -64,6 +71,13 @@ class Editions:
             raise FileExistsError(f"{self._address.path} holds something other than an edition.")
         return (self._address / _NAME_FILE).read_text()
 
+    def states(self) -> dict[str, str]:
+        """Whether each edition is complete, unfinished, damaged or retracted, by name."""
+        folders = {name: self._shelf / name for name in self._shelf.children() if _number(name)}
+        if name := self.published():
+            folders[name] = self._address
+        return {name: _state(folder) for name, folder in folders.items()}
+
     @contextmanager
     def draft(self) -> Iterator[Location]:
         """Gives a new folder, and seals what is written there when the block ends, unless it raises."""
@@ -79,15 +93,21 @@ class Editions:
         if name := self.published():
             self._address.move_to(self._shelf / name)
 
+    def retract(self, reason: str) -> None:
+        """Replace the published edition by the newest other complete one, and never publish it again."""
+        if not (self.published() and self._newest_complete()):
+            raise LookupError(f"{self._shelf.path} holds no complete edition to go back to.")
+        if _state(self._address) != RETRACTED:
+            self._address.create_file(_RETRACTION_FILE, reason)
+        self.publish()
+
     def publish(self) -> None:
-        """Put the newest complete edition at the address, unless it is there. Unfinished or damaged ones are skipped.
+        """Put the newest complete edition at the address, unless it is there.
 
         Between two renames the address is absent for a moment, but it never mixes editions.
         """
         previous = self.published()
-        newer = [name for name in self._shelf.children() if _number(name) > _number(previous or "")]
-        complete = (name for name in sorted(newer, key=_number, reverse=True) if _is_complete(self._shelf / name))
-        if newest := next(complete, None):
+        if newest := self._newest_complete(_number(previous) if previous and _state(self._address) == COMPLETE else 0):
             self.unpublish()
             try:
                 (self._shelf / newest).move_to(self._address)
@@ -95,3 +115,7 @@ class Editions:
                 if previous:
                     (self._shelf / previous).move_to(self._address)
                 raise
+
+    def _newest_complete(self, after: int = 0) -> str | None:
+        newer = sorted((name for name in self._shelf.children() if _number(name) > after), key=_number, reverse=True)
+        return next((name for name in newer if _state(self._shelf / name) == COMPLETE), None)

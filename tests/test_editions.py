@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from blotter.plans.marts.dashboard import recover_dashboard, republish_dashboard
+from blotter.plans.marts.dashboard import list_editions, recover_dashboard, republish_dashboard, retract_edition
 from blotter.plans.marts.live_views import define_dashboard_views
 from blotter.plans.specs import spec_sql
 from blotter.sources.editions import Editions
@@ -62,3 +62,32 @@ def test_recovery_passes_over_unfinished_and_damaged_editions(spark, tmp_path):
     editions.unpublish()
     recover_dashboard(spark, str(tmp_path))
     assert (tmp_path / "exports" / "table" / "rows").read_text() == "sound"
+
+
+def test_recovery_replaces_a_published_edition_that_has_lost_rows(spark, tmp_path):
+    editions, shown = Editions(spark, tmp_path), tmp_path / "exports" / "table" / "rows"
+    for text in ("first", "to be cut short for the test"):
+        write(editions, text)
+        editions.publish()
+    shown.write_text("to be")
+    assert recover_dashboard(spark, str(tmp_path)).first().was_recovered and shown.read_text() == "first"
+    assert_rows(list_editions(spark, str(tmp_path)).drop("edition"), [("complete", True), ("damaged", False)])
+    shown.write_text("")
+    with pytest.raises(LookupError, match="no complete edition"):
+        recover_dashboard(spark, str(tmp_path))
+
+
+def test_a_retracted_edition_gives_way_to_the_one_before_and_never_comes_back(spark, tmp_path):
+    editions, shown = Editions(spark, tmp_path), tmp_path / "exports" / "table" / "rows"
+    for text in ("right", "wrong"):
+        write(editions, text)
+        editions.publish()
+    listed = retract_edition(spark, str(tmp_path), "loaded in error")
+    assert_rows(listed.drop("edition"), [("complete", True), ("retracted", False)])
+    assert not recover_dashboard(spark, str(tmp_path)).first().was_recovered
+    with pytest.raises(LookupError, match="to go back to"):
+        retract_edition(spark, str(tmp_path), "the only one left")
+    assert shown.read_text() == "right"
+    write(editions, "corrected")
+    editions.publish()
+    assert shown.read_text() == "corrected"
