@@ -65,6 +65,7 @@ def stage_feeds(
     multi_line: bool = True,
     headers: Headers | None = None,
     index_ids: bool = False,
+    split_above: int | None = None,
 ) -> DataFrame:
     """Import the delivered ``<table>.csv`` files into typed staging tables, and count what arrived.
 
@@ -74,17 +75,19 @@ def stage_feeds(
 
     With ``headers``, a mapping from the senders' headers to columns for each table or kind of feed,
     columns may come in any order and others are skipped. ``crlf`` is for files with Windows line ends.
-    Without ``multi_line``, values cannot hold line breaks, but a large file is split without a shuffle.
-    With ``index_ids`` the feeds get Bloom filters, so that ``incident_lookup`` reads few of their rows.
+    A file of more than ``split_above`` bytes, by default four tasks' worth, is read by many tasks. Without
+    ``multi_line``, values cannot hold line breaks, but any file is split without a shuffle. With ``index_ids``
+    the feeds get Bloom filters, so that ``incident_lookup`` and ``row_fates`` read few of their rows.
     """
     tables = {}
     for files in _delivered(spark, folder, forces, headers or {}, multi_line):
         if headers is None:
-            tables[files.table] = read_csv(spark, _csv(folder, files.table), files.schema, crlf, multi_line)
+            path = _csv(folder, files.table)
+            tables[files.table] = read_csv(spark, path, files.schema, crlf, multi_line, split_above)
         elif faults := files.missing_columns():
             raise SchemaError("; ".join(f"{file} lacks {', '.join(columns)}" for file, columns in faults.items()))
         else:
-            tables[files.table] = files.accepted()
+            tables[files.table] = files.accepted(split_above)
     return profile_columns(_stage(spark, output_dir, tables, index_ids), _import_statistics)
 
 

@@ -33,18 +33,22 @@ _TASKS_WORTH_A_SPLIT = 4
 _UNSPLITTABLE = (".gz", ".zst", ".deflate", ".snappy", ".lz4")
 
 
-def read_records(spark: SparkSession, paths: Sequence[str], schema: str, options: Mapping[str, object]) -> DataFrame:
+def read_records(
+    spark: SparkSession, paths: Sequence[str], schema: str, options: Mapping[str, object], split_above: int | None
+) -> DataFrame:
     """CSV files under a variant of ``CSV_OPTIONS``.
 
-    A large file is read by many tasks, unless it is compressed or faulty records are to be tolerated.
+    A file of more than ``split_above`` bytes, by default a few tasks' worth, is read by many tasks, unless it is
+    compressed or faulty records are to be tolerated.
     """
     reader = spark.read.schema(schema).options(**options)
     rows = reader.csv(list(paths))
     if not options["multiLine"] or options["mode"] != "FAILFAST":
         return rows
-    limit = _TASKS_WORTH_A_SPLIT * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if split_above is None:
+        split_above = _TASKS_WORTH_A_SPLIT * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     files = [Location.from_uri(spark, uri) for uri in rows.inputFiles()]
-    large = {file.path for file in files if not file.path.endswith(_UNSPLITTABLE) and file.file_bytes() > limit}
+    large = {file.path for file in files if not file.path.endswith(_UNSPLITTABLE) and file.file_bytes() > split_above}
     if not large:
         return rows
     split = read_split_csv(spark, sorted(large), schema, options)
@@ -52,14 +56,21 @@ def read_records(spark: SparkSession, paths: Sequence[str], schema: str, options
     return split.union(reader.csv(small)) if small else split
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, crlf: bool = False, multi_line: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    crlf: bool = False,
+    multi_line: bool = True,
+    split_above: int | None = None,
+) -> DataFrame:
     """A CSV file, or a folder of them, under a declared schema.
 
     Reading fails on a header that differs from the schema and on a record that does not fit it. Splitting a large
     file takes a shuffle while its records may span lines, so turn ``multi_line`` off if they are known not to.
     """
     options = {**CSV_OPTIONS, "lineSep": "\r\n" if crlf else "\n", "multiLine": multi_line}
-    return read_records(spark, [path], schema, options)
+    return read_records(spark, [path], schema, options, split_above)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

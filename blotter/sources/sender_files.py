@@ -80,13 +80,13 @@ class SenderFiles:
         lacking = {layout: columns for layout in self._files if (columns := self._lacks(layout))}
         return {file: columns for layout, columns in lacking.items() for file in self._files[layout]}
 
-    def accepted(self) -> DataFrame:
+    def accepted(self, split_above: int | None = None) -> DataFrame:
         """The typed records of the files that have every column. A record that does not fit fails the read."""
         types, parts = column_types(self.schema), [no_rows(self.spark, StructType.fromDDL(self.schema))]
         for layout in self._files:
             if not self._lacks(layout):
                 names = self._names(layout)
-                records = self._read(layout, [types.get(name, "string") for name in names], "FAILFAST")
+                records = self._read(layout, [types.get(name, "string") for name in names], "FAILFAST", split_above)
                 parts.append(records.selectExpr(*(f"_{names.index(column)} AS {column}" for column in types)))
         return union_all(parts)
 
@@ -108,7 +108,7 @@ class SenderFiles:
     def _lacks(self, layout: Layout) -> list[str]:
         return [column for column in column_types(self.schema) if column not in self._names(layout)]
 
-    def _read(self, layout: Layout, types: Sequence[str], mode: str) -> DataFrame:
+    def _read(self, layout: Layout, types: Sequence[str], mode: str, split_above: int | None = None) -> DataFrame:
         own = {"lineSep": layout.line_end, "multiLine": self._multi_line, "mode": mode, "enforceSchema": "true"}
         schema = ", ".join(f"_{position} {data_type}" for position, data_type in enumerate(types))
-        return read_records(self.spark, self._files[layout], schema, CSV_OPTIONS | own)
+        return read_records(self.spark, self._files[layout], schema, CSV_OPTIONS | own, split_above)
