@@ -16,7 +16,7 @@ from blotter.plans.models import (
     seasonal_factors,
     weather_effects,
 )
-from blotter.plans.quality import estimates, fanout, feeds, losses
+from blotter.plans.quality import estimates, fanout, feeds, lineage, losses
 from blotter.plans.staging import cleaning, imports, versions
 from blotter.plans.warehouse import (
     advance,
@@ -56,6 +56,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         further_deliveries.intake_log,
         withdrawals.withdraw_deliveries,
         advance.advance_calendar,
+        geography.preview_geography,
         geography.revise_geography,
         compaction.compact_warehouse,
         dimensions.dim_borough,
@@ -74,8 +75,6 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
     "marts": (
         dashboard.dashboard_export,
         dashboard.republish_dashboard,
-        dashboard.recover_dashboard,
-        live_views.define_dashboard_views,
         panels.police_efficiency,
         panels.weather_trend,
         panels.weather_trend_long,
@@ -93,13 +92,19 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         next_month.forecast_change_long,
         next_month.forecast_change_range,
         issues.issue_monthly_forecasts,
-        issues.score_forecasts,
         backtests.category_matrix,
         backtests.forecast_backtest,
         backtests.forecast_inaccuracy,
         backtests.rolling_backtest,
         backtests.coefficient_sweep,
     ),
+    "published results": (
+        dashboard.recover_dashboard,
+        dashboard.retract_edition,
+        dashboard.list_editions,
+        live_views.define_dashboard_views,
+        issues.score_forecasts,
+    ),
     "quality": (
         feeds.feed_profile,
         feeds.not_null_audit,
@@ -110,6 +115,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         fanout.join_fanout_audit,
         fanout.join_row_balance,
         fanout.incident_lookup,
+        lineage.row_fates,
         losses.out_of_area_incidents,
         losses.out_of_calendar_incidents,
         losses.reconcile_counts,

@@ -1,5 +1,5 @@
 -- The least row of each id, and every anti-social row without an id, located or not.
--- uses: street_rows
+-- uses: street_rows, idless_reports
 SELECT crime_id, crime_id AS source_id, force_name, crime_date, lsoa_code, crime_type, last_outcome
 FROM street_rows
 WHERE crime_id IS NOT NULL
@@ -9,14 +9,6 @@ QUALIFY row_number() OVER (
              lower(rtrim(crime_type, ' ')) NULLS LAST, lower(rtrim(last_outcome, ' ')) NULLS LAST,
              crime_type, last_outcome) = 1
 UNION ALL
-SELECT 'asb-' || left(sha256(content), 40) || '-' || row_number() OVER (PARTITION BY content),
+SELECT report_id || '-' || row_number() OVER (PARTITION BY report_id),
        NULL, force_name, crime_date, lsoa_code, crime_type, last_outcome
-FROM (SELECT *,
-             concat_ws('|',
-                       concat_ws(':', length(force_name), force_name),
-                       concat_ws(':', length(CAST(crime_date AS VARCHAR)), crime_date),
-                       concat_ws(':', length(lsoa_code), lsoa_code),
-                       concat_ws(':', length(crime_type), crime_type),
-                       concat_ws(':', length(last_outcome), last_outcome)) AS content
-      FROM street_rows
-      WHERE crime_id IS NULL AND antisocial)
+FROM idless_reports

@@ -11,7 +11,8 @@ from blotter.operators.places import area_changes, borough_changes, name_owners
 from blotter.operators.reshape import union_all
 from blotter.plans.warehouse.dimensions import POPULATION_CONFLICTS, WEATHER_CONFLICTS, write_dimension
 from blotter.plans.warehouse.incidents import FACT_TABLES, facts_by_table, note_waiting
-from blotter.plans.warehouse.model import DerivedWarehouse, StoredWarehouse, require_warehouse
+from blotter.plans.warehouse.model import DerivedWarehouse, StoredWarehouse, Warehouse, require_warehouse
+from blotter.plans.warehouse.reports import report
 from blotter.plans.warehouse.tables import (
     DIM_BOROUGH,
     DIM_CRIME,
@@ -72,6 +73,21 @@ def _rekey_facts(transaction: Transaction, after: StoredWarehouse, areas: DataFr
     run_together(spark, [*revisions, check])
 
 
+@report
+def preview_geography(spark: SparkSession, warehouse: Warehouse, lookups: str) -> DataFrame:
+    """List the areas that the ``area_lookup`` and ``boroughs`` in ``lookups`` would add, move or remove.
+
+    Beside each stand the ``facts`` that would come, move or go with it, quarantined ones included, and the first and
+    last month whose figures that would restate. Nothing is changed, so run it before ``revise_geography``.
+    """
+    changes = area_changes(warehouse.geography, DerivedWarehouse(Feeds(spark, lookups)).geography)
+    placeable = warehouse.timeline.where(F.isnotnull("crime_type") & warehouse.calendar.covers(MONTH))
+    counts = placeable.groupBy("lsoa_code").agg(
+        F.sum("incidents").alias("facts"), F.min(MONTH).alias("first_month"), F.max(MONTH).alias("last_month")
+    )
+    return changes.join(counts, "lsoa_code", "left").fillna(0, "facts")
+
+
 def revise_geography(spark: SparkSession, folder: str, lookups: str) -> DataFrame:
     """Revise the warehouse in ``folder`` to the ``area_lookup`` and ``boroughs`` in ``lookups``, and list the changes.
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from blotter.operators.dictionaries import extend_dictionaries
 from blotter.plans.quality.fanout import incident_lookup
+from blotter.plans.quality.lineage import row_fates
 from blotter.plans.staging.imports import import_sender_files, stage_feeds
 from blotter.sources.feeds import Feeds
 from blotter.sources.flat_files import read_csv
 from blotter.sources.schemas import schema_of
 from blotter.sources.scratch import snapshot
 from tests.made_up import DELIVERED, report
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 from tests.test_flat_files import PIECES, deliver
 
 STREET = schema_of("city_street")
@@ -91,12 +92,18 @@ def test_with_an_index_a_lookup_skips_most_row_groups(spark, tmp_path, index_ids
     rows_read = sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
     assert least <= rows_read <= most
 
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    fates = row_fates(session, str(tmp_path / "staged"), ids[:20])
+    assert all("In(crime_id" in line for line in plan_of(fates).splitlines() if "PushedFilters" in line)
+    assert_rows(fates.select("crime_id", "fate"), [(crime_id, "incident") for crime_id in ids[:20]])
+
 
 def test_a_million_labels_are_numbered_in_order_and_no_task_holds_a_kind(spark):
     labels = spark.range(1_000_000).selectExpr(
         "format_string('Type %07d', id) AS crime_type", "'Fined' AS first_outcome", "string(NULL) AS final_outcome"
     )
-    stored = spark.createDataFrame([("crime_type", 40, "TYPE 0000000")], "label_kind string, label_id int, label string")
+    schema = "label_kind string, label_id int, label string"
+    stored = spark.createDataFrame([("crime_type", 40, "TYPE 0000000")], schema)
     kept = []
 
     def keep(rows):

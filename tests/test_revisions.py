@@ -13,7 +13,7 @@ from blotter.plans.warehouse.advance import advance_calendar
 from blotter.plans.warehouse.compaction import SUPERSEDED, compact_warehouse, file_usage
 from blotter.plans.warehouse.full_load import LoadStopped, build_warehouse
 from blotter.plans.warehouse.further_deliveries import load_delivery
-from blotter.plans.warehouse.geography import revise_geography
+from blotter.plans.warehouse.geography import preview_geography, revise_geography
 from blotter.plans.warehouse.tables import DICTIONARIES, LABEL_IDS, ConstraintError
 from blotter.plans.warehouse.withdrawals import withdraw_deliveries
 from blotter.sources.schemas import DEFAULT_FORCES, feed_tables
@@ -51,7 +51,7 @@ def test_a_withdrawal_gives_the_warehouse_of_the_remaining_rows(spark, messy_war
     withdraw_deliveries(spark, store.folder, feeds, *span)
     assert store.latest() == commit
     assert_same_warehouse(store, built_from(spark, folder), ["crime_id", *LABEL_IDS, *DICTIONARIES.values()])
-    for name in ("police_efficiency", "label_categories", "incident_versions", "incident_lookup"):
+    for name in ("police_efficiency", "label_categories", "incident_versions", "incident_lookup", "row_fates"):
         assert_matches_sql(JOBS[name](spark, store.folder), folder, spec_sql(name))
 
 
@@ -118,6 +118,21 @@ def test_a_revision_reads_no_feed_and_refuses_broken_keys(spark, town, tmp_path)
     assert_rows(store.read("fact_crime").select("crime_id", "weather_id", "pop_id"), [("a", 201606100, 20168)])
 
 
+def test_a_preview_counts_the_facts_that_a_revision_would_touch_and_changes_nothing(spark, town, tmp_path):
+    street = [report("a"), report("b", "2013-01"), report("c", "2031-01"), *[report(None, "2016-07", "X1", ASB)] * 2]
+    store = built_from(spark, town(city_street=street).feeds.folder)
+    areas, commit = [("N1", "South Vale 002A"), ("S1", "South Vale 001A"), ("X1", "North Vale 003A")], store.latest()
+    assert_rows(
+        preview_geography(spark, store.folder, only(tmp_path, area_lookup=areas, boroughs=small_town()["boroughs"])),
+        [
+            ("N1", "area_moved", 7, 8, 2, 201301, 201606),
+            ("N2", "area_removed", 7, None, 0, None, None),
+            ("X1", "area_added", None, 7, 2, 201607, 201607),
+        ],
+    )
+    assert store.latest() == commit
+
+
 def test_compaction_keeps_every_row_and_leaves_as_few_files_as_one_load(spark, town, tmp_path):
     street = [report(f"id{number}", f"2016-0{6 + number % 3}") for number in range(30)] + [report(None, crime_type=ASB)]
     store = built_from(spark, town(city_street=street[::2]).feeds.folder)
