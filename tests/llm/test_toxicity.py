@@ -1,7 +1,9 @@
 """Toxic passages and scores. The insults are made-up words."""
 
+import math
 import random
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, product
 
 import pyarrow as pa
 import pytest
@@ -100,3 +102,39 @@ def test_a_lexicon_too_large_to_broadcast_fails_instead_of_losing_terms(spark):
     examples = spark.createDataFrame(rows, "text string, toxic boolean")
     with pytest.raises(ValueError, match="max_terms"):
         fit_lexicon(examples, LexiconSettings(max_terms=1), snapshot)
+
+
+def plain_terms(text: str) -> set[str]:
+    words = text.split()
+    return {*words, *(f"{word[:length]}-" for word in words for length in range(3, 8) if len(word) > length)}
+
+
+def test_the_weights_are_the_shrunk_log_odds_of_plain_counts(spark):
+    rows = [(text, doc_id % 5 == 0) for doc_id, text in labelled(range(200))] + [("zarp aside", False)] * 3
+    toxic, clean = (Counter(t for text, own in rows if own == label for t in plain_terms(text)) for label in (1, 0))
+    share, expected = toxic.total() / (toxic + clean).total(), {}
+    for term in toxic:
+        sides = (toxic[term], share), (clean[term], 1 - share)
+        statistic = sum(2 * seen * math.log(seen / part / (toxic[term] + clean[term])) for seen, part in sides if seen)
+        rates = [(seen + 4 * part) / counts.total() for (seen, part), counts in zip(sides, (toxic, clean))]
+        if statistic >= 10.8 and (log_odds := math.log(rates[0] / rates[1])) >= 1.5:
+            expected[term] = log_odds
+    terms = fit_lexicon(spark.createDataFrame(rows, "text string, toxic boolean"), LexiconSettings(), snapshot).terms
+    assert {*INSULTS, "grob-"} <= expected.keys()
+    assert_rows([(row["term"], row["weight"]) for row in terms.to_pylist() if row["weight"]], expected.items())
+
+
+def test_a_p_value_is_about_the_share_of_clean_texts_with_as_strong_a_passage(spark):
+    rude = ["".join(letters) for letters in product("qxz", "aeiou", "vw")]
+
+    def with_rude_words(seed: int, rate: float) -> str:
+        draw = random.Random(-seed)
+        return " ".join(draw.choice(rude) if draw.random() < rate else word for word in prose(seed, 200).split())
+
+    rows = [(number, with_rude_words(number, 0.003 if number % 5 else 0.04)) for number in range(1, 2000)]
+    labels = spark.createDataFrame([(number, int(number % 5 == 0)) for number, _ in rows], LABELS)
+    unseen = documents(spark, [(number, with_rude_words(number, 0.003)) for number in range(2000, 5000)])
+    scores = score_toxicity(unseen, fit_toxicity(documents(spark, rows), labels), max_p_value=1).collect()
+    least = [min((passage.p_value for passage in row.passages), default=1) for row in scores]
+    for level in (0.02, 0.05, 0.2):
+        assert level / 3 < sum(p_value <= level for p_value in least) / len(least) < level * 3
