@@ -4,6 +4,8 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and read back, so a lost
 executor repeats only part of one stage. With a work folder, a restarted run repeats no finished stage either.
+
+Documents need ``doc_id``, ``text`` and ``source``.
 """
 
 import argparse
@@ -29,32 +31,48 @@ from blotter.sources.scratch import fresh_folder, shared_folder
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the folder's labels finds toxic.
 
-    Null and empty texts have the least score. Repeated rows share a verdict. Without a toxic example all rows stay.
+    Null and empty texts have the least score, long ones are scanned whole, and a score of just one half goes. Repeated
+    rows share a verdict. Without a toxic example all rows stay. Further columns pass through, and no rows give none.
     """
     return drop_toxic(docs, jobs.toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row of least id of each SimHash group. Repeated rows are one group, as are all blank texts."""
+    """Keep the row of least id of each SimHash group. Repeated rows are one group, as are all blank texts.
+
+    A null text is blank, and long texts count whole. Of rows that tie for the least id, one stays. Further columns
+    pass through, and no rows give none.
+    """
     return drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials, and restate ``n_chars`` where a text changed. Every row stays, and a null text stays null."""
+    """Redact credentials, and restate any ``n_chars`` where a text changed. Every row stays, repeated or not.
+
+    A null text stays null, and long texts are searched whole. Further columns pass through, and no rows give none.
+    """
     original = spare_name(docs, "original")
     forest = jobs.secret_forest(spark, sf_dir)
     redacted = redact_secrets(docs.withColumn(original, F.col("text")), forest, path_column="source")
+    if "n_chars" not in docs.columns:
+        return redacted.drop(original)
     n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole rows until each source, null included, has its share. A repeat keeps its id."""
+    """Leave out or repeat whole rows until each source, null included, has its share. A repeat keeps its id.
+
+    A null or blank text has no words, and a long one counts whole. Further columns pass through, and no rows give none.
+    """
     return mix(docs, jobs.RECIPE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a training sequence. A repeated row is packed again, and a null text is just the end id."""
+    """One row per piece of a training sequence. A repeated row is packed again, and a null text is just the end id.
+
+    A long text is cut into as many pieces as it needs. Further columns are dropped, and no rows give none.
+    """
     return jobs.packed_pieces(docs)
 
 
