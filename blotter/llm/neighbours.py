@@ -2,42 +2,68 @@
 
 Vectors and probes meet in cells, which are sets of neighbouring buckets. A cell with too many vectors or queries
 for one task is cut into a grid of bounded blocks, so a crowd of equal vectors is spread over the cluster and none
-is left out. Each block returns only its nearest candidates per query, and these are merged over all tables.
+is left out. A pair's distance is computed once, in the first table in which the two collide, and each block returns
+only its nearest candidates per query.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.llm.probing import CELL_MASK, HashTables
-from blotter.llm.workers import offsets_of, ship_package
+from blotter.llm.workers import ship_package
 from blotter.operators.joins import join_lookup
+from blotter.operators.reshape import union_all
 from blotter.sources.scratch import Keep, passing_snapshots, snapshot
 
-_VECTORS_PER_STEP = 1024
+_VECTORS_PER_STEP, _LEAST_BLOCK_ROWS = 512, 256
+_CELL = ["table", "cell"]
+_CANDIDATE = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "n_compared": pa.int64()})
+
+# Given a table, queries and vectors, yields the places of each query's candidates.
+_Chooser = Callable[[int, np.ndarray, np.ndarray], Iterable[np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Search:
-    """The shape of the index. A query visits ``probes`` buckets in each of the ``tables``.
+    """The shape of the index. A query visits at most ``probes`` buckets in each of the ``tables``.
 
-    The bucket width is fitted so that ``sample_size`` rows find the share ``recall`` of their true neighbours.
-    A block holds about ``block_values`` vector components on either side.
+    The hashes, the probes and the bucket width are fitted so that ``sample_size`` queries find the share ``recall`` of
+    their true neighbours with the least work, as judged from ``sample_rows`` rows. A block holds at most about
+    ``block_values`` vector components on either side.
     """
 
     tables: int = 12
-    probes: int = 128
-    recall: float = 0.98
+    probes: int = 256
+    recall: float = 0.94
     sample_size: int = 128
+    sample_rows: int = 512
     block_values: int = 2**20
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class _Space:
+    """The ``size`` rows of one ``dimension``, and the queries of that dimension."""
+
+    rows: DataFrame
+    queries: DataFrame
+    dimension: int
+    size: int
+
+    def block_rows(self, search: Search, copies: int) -> int:
+        """Few enough to fit in memory, and for so many copies of the rows to give every task a block."""
+        tasks = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return min(max(search.block_values // self.dimension, 1), max(copies * self.size // tasks, _LEAST_BLOCK_ROWS))
+
+
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` of the rows with an id and an ``embedding`` that is complete, finite and not zero."""
     vector = F.col("embedding")
@@ -56,117 +82,133 @@ def _in_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _entries(rows: DataFrame, tables: HashTables, keep: Keep) -> DataFrame:
-    """Every row once per table, with its ``bucket`` and ``cell``. Each vector is stored only once."""
+    """Every row once per ``table``, with its ``cell``. Each vector is stored only once."""
 
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_steps(batches):
-            keys = tables.buckets(_matrix(batch["vector"]))
-            edges = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
-            yield batch.append_column("buckets", pa.ListArray.from_arrays(edges, keys.ravel()))
+            cells = tables.buckets(_matrix(batch["vector"])) & CELL_MASK
+            edges = np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32)
+            yield batch.append_column("cells", pa.ListArray.from_arrays(edges, cells.ravel()))
 
-    index = keep(rows.mapInArrow(locate, f"{rows.schema.toDDL()}, buckets array<long>"))
-    entries = index.select("vec_id", "vector", F.explode("buckets").alias("bucket"))
-    return entries.withColumn("cell", F.col("bucket").bitwiseAND(CELL_MASK))
+    index = keep(rows.mapInArrow(locate, f"{rows.schema.toDDL()}, cells array<long>"))
+    return index.select("vec_id", "vector", F.posexplode("cells").alias(*_CELL))
 
 
 def _visits(queries: DataFrame, tables: HashTables) -> DataFrame:
-    """Every query once per ``cell`` that it probes, with the ``buckets`` that it wants there, likeliest first."""
+    """Every query once per ``table`` and ``cell`` that it probes."""
 
     def plan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_steps(batches):
-            keys = tables.probes(_matrix(batch["vector"])).reshape(len(batch), -1)
-            keys = np.take_along_axis(keys, np.argsort(keys & CELL_MASK, axis=1, kind="stable"), axis=1)
-            firsts = np.flatnonzero(np.diff(keys & CELL_MASK, axis=1, prepend=-1))
-            buckets = pa.ListArray.from_arrays(np.append(firsts, keys.size).astype(np.int32), keys.ravel())
-            visits = batch.take(firsts // keys.shape[1]).append_column("buckets", buckets)
-            yield visits.append_column("cell", pa.array(keys.ravel()[firsts] & CELL_MASK))
-
-    return queries.mapInArrow(plan, f"{queries.schema.toDDL()}, buckets array<long>, cell long")
-
-
-def _rerank(visits: pa.Table, entries: pa.Table, count: int) -> pa.Table:
-    """For each visit to one block, the nearest ``count`` entries in the buckets that it probes."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(visits) and len(entries):
-        entries = entries.sort_by("bucket")
-        buckets, ids, vectors = entries["bucket"].to_numpy(), entries["vec_id"].to_numpy(), _matrix(entries["vector"])
-        wanted = visits["buckets"].to_numpy()
-        for query_id, query, probes in zip(visits["vec_id"].to_numpy(), _matrix(visits["vector"]), wanted):
-            firsts = np.searchsorted(buckets, probes)
-            edges = offsets_of(np.searchsorted(buckets, probes, side="right") - firsts)
-            places = np.arange(edges[-1]) + np.repeat(firsts - edges[:-1], np.diff(edges))
-            places = places[ids[places] != query_id]
-            gaps = vectors.take(places, axis=0)
-            gaps -= query
-            distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
-            if len(places) > count:
-                near = distances <= np.partition(distances, count - 1)[count - 1]
-                places, distances = places[near], distances[near]
-            best = np.lexsort((ids[places], distances))[:count]
-            found.append((np.full(len(best), query_id), ids[places[best]], distances[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
-
-
-def _meet(visits: DataFrame, entries: DataFrame, count: int) -> DataFrame:
-    """Bring a cell's ``visit_parts`` and ``entry_parts`` together in blocks, and merge the blocks' candidates."""
+            cells = np.sort(tables.probes(_matrix(batch["vector"])) & CELL_MASK)
+            owners, in_table, probe = np.nonzero(np.diff(cells, prepend=-1))
+            visits = batch.take(owners).append_column("table", pa.array(in_table, pa.int32()))
+            yield visits.append_column("cell", pa.array(cells[owners, in_table, probe]))
+
+    return queries.mapInArrow(plan, f"{queries.schema.toDDL()}, table int, cell long")
+
+
+def _rerank(visits: pa.Table, entries: pa.Table, choose: _Chooser, count: int) -> pa.Table:
+    """For each visit to one block, its nearest ``count`` candidates. The first carries how many it had."""
+    if not len(visits) or not len(entries):
+        return _CANDIDATE.empty_table()
+    ids, vectors, queries = entries["vec_id"].to_numpy(), _matrix(entries["vector"]), _matrix(visits["vector"])
+    chosen, found = choose(visits["table"][0].as_py(), queries, vectors), []
+    for query_id, query, places in zip(visits["vec_id"].to_numpy(), queries, chosen):
+        places = places[ids[places] != query_id]
+        gaps = vectors.take(places, axis=0)
+        gaps -= query
+        distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
+        if len(places) > count:
+            near = distances <= np.partition(distances, count - 1)[count - 1]
+            places, distances = places[near], distances[near]
+        best = np.lexsort((ids[places], distances))[:count]
+        compared = len(gaps) * (np.arange(len(best)) == 0)
+        found.append((np.full(len(best), query_id), ids[places[best]], distances[best], compared))
+    return pa.table(list(map(np.concatenate, zip(*found))), schema=_CANDIDATE)
+
+
+def _meet(visits: DataFrame, entries: DataFrame, choose: _Chooser, count: int) -> DataFrame:
+    """The candidates of all blocks, in which a cell's ``visit_parts`` and ``entry_parts`` are brought together."""
 
     def in_blocks(rows: DataFrame, side: str, other: str) -> GroupedData:
         own_part = F.pmod(F.xxhash64("vec_id"), F.col(f"{side}_parts")) + 1
         other_parts = F.explode(F.sequence(F.lit(1), F.col(f"{other}_parts")))
         placed = rows.withColumns({f"{side}_part": own_part, f"{other}_part": other_parts})
-        return placed.drop("visit_parts", "entry_parts").groupBy("cell", "visit_part", "entry_part")
+        return placed.drop("visit_parts", "entry_parts").groupBy(*_CELL, "visit_part", "entry_part")
 
     blocks = in_blocks(visits, "visit", "entry").cogroup(in_blocks(entries, "entry", "visit"))
-    candidates = blocks.applyInArrow(
-        lambda left, right: _rerank(left, right, count), "query_id long, vec_id long, score double"
-    )
-    # A candidate that several tables found has one dense rank. Each task drops the lower ranks before the shuffle.
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    ranked = candidates.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.filter(F.col("rank") <= count).distinct()
+    return blocks.applyInArrow(lambda left, right: _rerank(left, right, choose, count), from_arrow_schema(_CANDIDATE))
+
 
+def _nearest(candidates: DataFrame, count: int) -> DataFrame:
+    """Each query's first candidates, with their ``rank``. Each task drops the lower ranks before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= count)
 
-def _probe(visits: DataFrame, entries: DataFrame, count: int, block_rows: int, keep: Keep) -> DataFrame:
-    """The nearest entries in the probed buckets. Each cell is cut into as many parts as its size asks for."""
 
-    def parts_per_cell(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_parts"))
+def _probe(space: _Space, tables: HashTables, count: int, search: Search, keep: Keep) -> DataFrame:
+    """The candidates in the probed buckets. Each cell is cut into as many parts as its size asks for."""
+    visits, entries = keep(_visits(space.queries, tables)), _entries(space.rows, tables, keep)
+    parts = F.ceil(F.count("*") / space.block_rows(search, search.tables))
+    visited = visits.groupBy(_CELL).agg(parts.alias("visit_parts"))
+    grid = keep(visited.join(entries.groupBy(_CELL).agg(parts.alias("entry_parts")), _CELL))
+    return _meet(join_lookup(visits, grid, _CELL), join_lookup(entries, grid, _CELL), tables.candidates, count)
 
-    grid = keep(parts_per_cell(visits, "visit").join(parts_per_cell(entries, "entry"), "cell"))
-    return _meet(join_lookup(visits, grid, "cell"), join_lookup(entries, grid, "cell"), count)
 
+def _scan(space: _Space, queries: DataFrame, count: int, search: Search) -> DataFrame:
+    """Candidates that include the true neighbours: all rows lie in one bucket, which every query probes."""
+    block_rows = space.block_rows(search, copies=1)
+    sizes = {"visit_parts": queries.count() // block_rows + 1, "entry_parts": space.size // block_rows + 1}
+    grid = {name: F.lit(value).cast("long") for name, value in (dict.fromkeys(_CELL, 0) | sizes).items()}
 
-def _scan(queries: DataFrame, rows: DataFrame, count: int, block_rows: int) -> DataFrame:
-    """The true neighbours: all rows lie in one bucket, which every query probes."""
-    sizes = {"cell": 0, "visit_parts": queries.count() // block_rows + 1, "entry_parts": rows.count() // block_rows + 1}
-    grid = {name: F.lit(size).cast("long") for name, size in sizes.items()}
-    visits = queries.withColumns(grid).withColumn("buckets", F.array("cell"))
-    return _meet(visits, rows.withColumns(grid).withColumn("bucket", F.col("cell")), count)
+    def every_row(table: int, own: np.ndarray, vectors: np.ndarray) -> Iterable[np.ndarray]:
+        return repeat(np.arange(len(vectors)))
 
+    return _meet(queries.withColumns(grid), space.rows.withColumns(grid), every_row, count)
 
-def _comparable(embeddings: DataFrame, queries: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame, int, int]:
-    """The usable rows and queries of the commonest dimension, one per id; that dimension; and the number of rows."""
-    rows, queries = (
-        keep(usable_vectors(frame).groupBy("vec_id").agg(F.min("vector").alias("vector")))
-        for frame in (embeddings, queries)
-    )
-    sizes = rows.groupBy(F.size("vector").alias("dimension")).count()
-    dimension, size = sizes.orderBy(F.desc("count"), "dimension").first() or (1, 0)
-    return rows.filter(F.size("vector") == dimension), queries.filter(F.size("vector") == dimension), dimension, size
 
+def _spaces(embeddings: DataFrame, queries: DataFrame, keep: Keep) -> Iterator[_Space]:
+    """The usable rows and queries, one per id, of each dimension that has both. There is always one."""
+    conflict = F.raise_error(F.format_string("The rows with vec_id %d have different vectors.", "vec_id"))
+    agreed = F.when(F.min("vector") == F.max("vector"), F.min("vector")).otherwise(conflict).alias("vector")
+    rows, queries = (keep(usable_vectors(frame).groupBy("vec_id").agg(agreed)) for frame in (embeddings, queries))
+    length = F.size("vector").alias("dimension")
+    sizes = rows.groupBy(length).count().join(queries.select(length).distinct(), "dimension").collect()
+    for dimension, size in sorted(sizes) or [(1, 0)]:
+        yield _Space(rows.filter(length == dimension), queries.filter(length == dimension), dimension, size)
 
-def _fit_tables(rows: DataFrame, dimension: int, size: int, count: int, search: Search, keep: Keep) -> HashTables:
-    block_rows = max(search.block_values // dimension, 1)
+
+def _fit_tables(space: _Space, count: int, search: Search, keep: Keep) -> HashTables:
+    """Of a few shapes, each tuned to the recall, the one that takes the least work."""
     # A hash splits the rows roughly in two, so more rows need more hashes for buckets and cells of the same size.
-    hashes, cell_hashes = size.bit_length() + 2, (4 * size // block_rows).bit_length()
-    tables = HashTables.draw(dimension, search.tables, hashes, cell_hashes, search.probes, search.seed)
-    if size < 2:
-        return tables
-    sample = keep(rows.orderBy(F.xxhash64("vec_id", F.lit(search.seed))).limit(search.sample_size))
-    truth = keep(_scan(sample, rows, count, block_rows))
-    neighbours, queries = join_lookup(rows, truth, "vec_id").toArrow(), sample.toArrow().sort_by("vec_id")
-    owners = np.searchsorted(queries["vec_id"].to_numpy(), neighbours["query_id"].to_numpy())
-    return tables.tuned(_matrix(queries["vector"]), owners, _matrix(neighbours["vector"]), search.recall)
+    cell_hashes = (4 * space.size * space.dimension // search.block_values).bit_length()
+    shapes = [
+        HashTables.draw(space.dimension, search.tables, hashes, cell_hashes, probes, search.seed)
+        for hashes in (max(space.size.bit_length() + more, 1) for more in (6, 2, -2))
+        for probes in (max(search.probes // fewer, 1) for fewer in (1, 4, 16))
+    ]
+    at_random = F.xxhash64("vec_id", F.lit(search.seed))
+    sample = keep(space.queries.orderBy(at_random).limit(search.sample_size))
+    truth = keep(_nearest(_scan(space, sample, count, search), count))
+    neighbours = join_lookup(space.rows, truth, "vec_id").toArrow()
+    if not len(neighbours):
+        return shapes[-1]
+    asked = sample.toArrow().sort_by("vec_id")
+    others = space.rows.orderBy(at_random).limit(search.sample_rows).toArrow()
+    owners = np.searchsorted(asked["vec_id"].to_numpy(), neighbours["query_id"].to_numpy())
+    queries, near, far = (_matrix(rows["vector"]) for rows in (asked, neighbours, others))
+    tuned = (tables.tuned(queries, owners, near, search.recall) for tables in shapes)
+    return min(tuned, key=lambda tables: tables.work(queries, far, space.size))
+
+
+def _candidates(space: _Space, count: int, search: Search, keep: Keep) -> DataFrame:
+    """Those of the hash tables or, for a query to which they give too few, those of a scan."""
+    found = keep(_probe(space, _fit_tables(space, count, search, keep), count, search, keep))
+    served = found.groupBy("query_id").count().filter(F.col("count") >= count)
+    remote = keep(space.queries.join(served, F.col("vec_id") == F.col("query_id"), "left_anti"))
+    if remote.isEmpty():
+        return found
+    return found.join(served, "query_id", "left_semi").unionByName(keep(_scan(space, remote, count, search)))
 
 
 def nearest_neighbours(
@@ -174,34 +216,26 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``count`` nearest rows found for each query. Both frames have ``vec_id`` and ``embedding``.
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact distance in double precision. Every
-    row is indexed. A query so remote that its probes find too few candidates is compared with all rows instead.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``, the exact distance in double precision, and
+    ``n_compared``, the number of the query's candidates. Every row is indexed. A query so remote that its probes find
+    too few candidates is compared with all rows instead.
 
-    A row with the query's id is no candidate, and ties go to the lesser id. Rows without an id take no part, nor do
-    vectors that are null, empty, zero, hold a null or non-finite value, or differ from the commonest length. Of
-    rows that share an id the least vector counts. No rows give no result. Other columns are ignored.
+    A row with the query's id is no candidate, nor is one of another length, and ties go to the lesser id. Rows without
+    an id take no part, nor do vectors that are null, empty, zero, or hold a null or non-finite value. Repeated rows
+    count once, but two different vectors under one id fail the search. No rows give none. Other columns are ignored.
     """
     ship_package(embeddings.sparkSession)
     with passing_snapshots(embeddings.sparkSession) as keep:
-        rows, queries, dimension, size = _comparable(embeddings, queries, keep)
-        block_rows = max(search.block_values // dimension, 1)
-        tables = _fit_tables(rows, dimension, size, count, search, keep)
-        visits, entries = keep(_visits(queries, tables)), _entries(rows, tables, keep)
-        found = snapshot(_probe(visits, entries, count, block_rows, keep))
-
-        served = found.filter(F.col("rank") == count).select("query_id")
-        remote = keep(queries.join(served, F.col("vec_id") == F.col("query_id"), "left_anti"))
-        if remote.isEmpty():
-            return found
-        rest = _scan(remote, rows, count, block_rows)
-        return snapshot(found.join(served, "query_id", "left_semi").unionByName(rest))
+        found = union_all(_candidates(space, count, search, keep) for space in _spaces(embeddings, queries, keep))
+        compared = found.groupBy("query_id").agg(F.sum("n_compared").alias("n_compared"))
+        return snapshot(_nearest(found, count).join(compared, "query_id"))
 
 
 def measure_recall(embeddings: DataFrame, queries: DataFrame, found: DataFrame, count: int = 10) -> float:
     """The share of these queries' true neighbours, by comparison with every row, that ``found`` holds."""
     ship_package(embeddings.sparkSession)
     with passing_snapshots(embeddings.sparkSession) as keep:
-        rows, queries, dimension, _ = _comparable(embeddings, queries, keep)
-        truth = keep(_scan(queries, rows, count, max(Search.block_values // dimension, 1)))
+        scans = (_scan(space, space.queries, count, Search()) for space in _spaces(embeddings, queries, keep))
+        truth = keep(_nearest(union_all(scans), count))
         missed = truth.join(found, ["query_id", "vec_id"], "left_anti")
         return 1 - missed.count() / max(truth.count(), 1)

@@ -3,15 +3,31 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from blotter.llm.workers import offsets_of
 
 # The low bits of a bucket key depend only on its table and leading hashes. They name its cell, the unit that goes
 # to one task, so that the many buckets which a query probes lie in few cells.
 CELL_MASK = 2**32 - 1
 
 _BISECTIONS = 6
+_VECTORS_PER_STEP = 256
+
+
+def _in_steps(vectors: np.ndarray) -> list[np.ndarray]:
+    return np.split(vectors, range(_VECTORS_PER_STEP, len(vectors), _VECTORS_PER_STEP))
+
+
+def _collide(keys: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """For each row of bucket keys, whether any of them is probed."""
+    is_probed = pc.is_in(keys.ravel(), pa.array(probes.ravel())).to_numpy(zero_copy_only=False)
+    return is_probed.reshape(keys.shape).any(axis=1)
 
 
 def perturbation_sets(hashes: int, count: int) -> np.ndarray:
@@ -76,7 +92,32 @@ class HashTables:
         keys, depths = self._locate(vectors)
         nearest_first = np.argsort(np.concatenate([depths, 1 - depths], axis=2), axis=2, kind="stable")
         steps = np.concatenate([-self.multipliers, self.multipliers])[nearest_first]
-        return keys[:, :, None] + steps @ self.perturbations.T
+        crossed = self.perturbations.any(axis=0)
+        return keys[:, :, None] + steps[:, :, crossed] @ self.perturbations[:, crossed].T
+
+    def candidates(self, table: int, queries: np.ndarray, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """For each query, the places of the vectors that its probes find in this table and in no earlier one.
+
+        That merges the tables' candidates without bringing them together: a pair belongs to the first that finds it.
+        """
+        shifts = self.shifts[: table + 1]
+        so_far = replace(
+            self, projections=self.projections[:, : shifts.size], shifts=shifts, salts=self.salts[: table + 1]
+        )
+        keys = np.concatenate([so_far.buckets(some) for some in _in_steps(vectors)])
+        in_order = np.argsort(keys[:, table], kind="stable")
+        buckets = keys[in_order, table]
+        for probes in (own for some in _in_steps(queries) for own in so_far.probes(some)):
+            firsts = np.searchsorted(buckets, probes[table])
+            edges = offsets_of(np.searchsorted(buckets, probes[table], side="right") - firsts)
+            places = in_order[np.arange(edges[-1]) + np.repeat(firsts - edges[:-1], np.diff(edges))]
+            yield places[~_collide(keys[places, :table], probes[:table])]
+
+    def work(self, queries: np.ndarray, sample: np.ndarray, size: int) -> float:
+        """The probes of a query plus its candidates among ``size`` rows, estimated from a sample of them."""
+        keys = self.buckets(sample)
+        collisions = 1 + sum(_collide(keys, probes).sum() for probes in self.probes(queries))
+        return len(self.salts) * len(self.perturbations) + size * collisions / len(queries) / len(sample)
 
     def tuned(self, queries: np.ndarray, owners: np.ndarray, neighbours: np.ndarray, recall: float) -> HashTables:
         """These tables with about the least width at which the probes reach that share of known neighbours.

@@ -4,10 +4,12 @@ import math
 from itertools import product
 
 import numpy as np
-from pytest import approx
+from pyspark.sql import functions as F
+from pytest import approx, raises
 
 from blotter.llm.neighbours import Search, measure_recall, nearest_neighbours
 from blotter.llm.probing import CELL_MASK, HashTables, perturbation_sets
+from blotter.sources.scratch import snapshot
 from tests.llm.made_up import with_clashing_columns
 from tests.support import assert_rows
 
@@ -31,6 +33,28 @@ def test_earlier_probes_find_more_neighbours_and_share_few_cells():
     assert max(len(set(own & CELL_MASK)) for own in probes[:, 0]) <= 3
 
 
+def test_each_colliding_pair_is_a_candidate_of_exactly_one_table():
+    draw, tables = np.random.default_rng(2), HashTables.draw(4, tables=6, hashes=3, cell_hashes=1, probes=8, seed=0)
+    queries, vectors = draw.normal(0, 0.5, (300, 4)), draw.normal(0, 0.5, (400, 4))
+    per_table = [tables.candidates(table, queries, vectors) for table in range(6)]
+    collisions = (tables.probes(queries)[:, None] == tables.buckets(vectors)[:, :, None]).sum(axis=(2, 3))
+    assert collisions.min() == 0 and collisions.max() > 1
+    for own, *places in zip(collisions, *per_table, strict=True):
+        assert sorted(np.concatenate(places)) == np.flatnonzero(own).tolist()
+
+
+def test_the_share_of_rows_compared_falls_with_their_number_at_the_same_recall(spark):
+    def share_compared(size: int) -> float:
+        vectors = np.random.default_rng(size).normal(size=(size, 12)).tolist()
+        rows = snapshot(spark.createDataFrame(list(enumerate(vectors)), SCHEMA))
+        queries = rows.where("vec_id < 500")
+        found = nearest_neighbours(rows, queries)
+        assert measure_recall(rows, queries, found) >= 0.9
+        return found.agg(F.avg("n_compared")).first()[0] / size
+
+    assert 2 * share_compared(20_000) < share_compared(1000) < 0.6
+
+
 def test_most_true_neighbours_are_found_though_a_third_of_the_vectors_are_equal(spark):
     draw = np.random.default_rng(1)
     vectors = (draw.normal(size=(30, 12))[draw.integers(30, size=1500)] + draw.normal(0, 0.4, (1500, 12))).astype("f4")
@@ -60,5 +84,18 @@ def test_odd_vectors_take_no_part_and_a_remote_query_still_gets_all_candidates(s
     rows = with_clashing_columns(rows, "vector", "bucket", "cell", "rank", "query_id")
     found = nearest_neighbours(rows, rows.where("vec_id NOT IN (1, 2)"))
     expected = [(0, 1, 1, 5.0), (0, 2, 2, 5.0), (0, 3, 3, 2.0**40)]
-    assert_rows(found, expected + [(3, 1, 1, 2.0**40 - 4), (3, 2, 0, 2.0**40), (3, 3, 2, 2.0**40 + 4)])
+    expected += [(3, 1, 1, 2.0**40 - 4), (3, 2, 0, 2.0**40), (3, 3, 2, 2.0**40 + 4)]
+    assert_rows(found, [(*row, 3) for row in expected])
     assert nearest_neighbours(rows.limit(0), rows).isEmpty()
+
+
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    rows = spark.createDataFrame(list(enumerate([[1.0], [3.0], [4.0], [1.0, 1.0], [4.0, 5.0]])), SCHEMA)
+    found = nearest_neighbours(rows, rows.where("vec_id IN (0, 3)"), count=1)
+    assert_rows(found.drop("n_compared"), [(0, 1, 1, 2.0), (3, 1, 4, 5.0)])
+
+
+def test_two_vectors_under_one_id_fail_the_search(spark):
+    rows = spark.createDataFrame([(7, [1.0]), (7, [2.0])], SCHEMA)
+    with raises(Exception, match="vec_id 7 have different vectors"):
+        nearest_neighbours(rows, rows)
