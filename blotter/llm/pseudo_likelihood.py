@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.columns import ids_and_texts
 from blotter.llm.token_tree import Decisions, TokenTree
-from blotter.llm.window_network import EDGE, NetworkShape, WindowNetwork
+from blotter.llm.window_network import EDGE, NetworkShape, WindowNetwork, working_copy
 from blotter.llm.words import split_tokens
 from blotter.llm.workers import binary_rows, chunks, flat_values, offsets_of, ship_package
 from blotter.sources.scratch import Keep, passing_snapshots, snapshot
@@ -122,7 +122,8 @@ class Head:
         """For each token its place in the head, or else the last slot."""
         coded = pa.array(tokens).dictionary_encode()
         distinct = coded.dictionary.to_numpy()
-        places = np.searchsorted(self.tokens, distinct)
+        in_order, places = np.argsort(distinct), np.empty(len(distinct), np.intp)
+        places[in_order] = np.searchsorted(self.tokens, distinct[in_order])
         if len(self.tokens):
             places[self.tokens.take(places, mode="clip") != distinct] = len(self.tokens)
         return places[coded.indices.to_numpy()]
@@ -193,7 +194,7 @@ def fit_masked_model(hashed: DataFrame, training: Training = Training(), keep: K
     def after_phase(rows: DataFrame, weights: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         def learn(token_chunks) -> np.ndarray:
             head, vocabulary = shared.value
-            network, moved, seen = WindowNetwork(training.shape, weights), vectors.copy(), 0
+            network, moved, seen = WindowNetwork(training.shape, weights), working_copy(vectors), 0
             for tokens, offsets in token_chunks:
                 seen, places = seen + len(tokens), _places(offsets, training.shape.radius)
                 for inputs, classes, decisions in vocabulary.stretches(head.slots(tokens), places, training, moved):

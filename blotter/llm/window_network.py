@@ -58,16 +58,20 @@ class NetworkShape:
         ]
 
 
+def working_copy(weights: np.ndarray) -> np.ndarray:
+    """A copy with NumPy's own type object. With that of an unpickled array, ``add.at`` is twenty times slower."""
+    return weights.view(weights.dtype.type).copy()
+
+
 class WindowNetwork:
     """Works on a stretch of tokens: their ``classes``, and their ``inputs`` with a radius more at each end."""
 
     def __init__(self, shape: NetworkShape, weights: np.ndarray):
         self.shape = shape
-        self.weights = weights.copy()
+        self.weights = working_copy(weights)
         self._layers = shape.layers(self.weights)
-        self._gradient = np.zeros_like(weights)
+        self._gradient, self._mean_squares, self._step = (np.zeros_like(self.weights) for _ in range(3))
         self._layer_gradients = shape.layers(self._gradient)
-        self._mean_squares = np.zeros_like(weights)
         self._steps = 0
         self._sides = [shift for shift in range(2 * shape.radius + 1) if shift != shape.radius]
 
@@ -98,21 +102,21 @@ class WindowNetwork:
         """
         _, hidden_weights, _, output_weights, _ = self._layers
         by_embeddings, by_hidden, by_hidden_bias, by_output, by_output_bias = self._layer_gradients
-        count, width = len(classes), self.shape.embedding
+        count, width, ones = len(classes), self.shape.embedding, np.ones(len(classes), self.weights.dtype)
         is_token = inputs[self.shape.radius : -self.shape.radius] != EDGE
 
         contexts, hidden, errors = self._forward(inputs)
         np.exp(errors, out=errors)
         errors *= is_token / errors.sum(axis=0)
         errors[classes, np.arange(count)] -= is_token
-        by_output[:], by_output_bias[:, 0] = errors @ hidden.T, errors.sum(axis=1)
+        by_output[:], by_output_bias[:, 0] = errors @ hidden.T, errors @ ones
 
         errors = output_weights.T @ errors
         if further:
             added = further(hidden)
             errors[: len(added)] += added
         errors *= 1 - hidden * hidden
-        by_hidden[:], by_hidden_bias[:, 0] = errors @ contexts.T, errors.sum(axis=1)
+        by_hidden[:], by_hidden_bias[:, 0] = errors @ contexts.T, errors @ ones
 
         by_position = np.zeros((width, len(inputs)), errors.dtype)
         for shift, side in zip(self._sides, (hidden_weights.T @ errors).reshape(-1, width, count)):
@@ -124,8 +128,13 @@ class WindowNetwork:
 
     def learn(self, inputs: np.ndarray, classes: np.ndarray, rate: float, further: Further | None = None) -> None:
         """Take one RMSProp step."""
-        gradient = self.gradient(inputs, classes, further)
+        gradient, step = self.gradient(inputs, classes, further), self._step
         self._steps += 1
+        np.square(gradient, out=step)
+        step *= 1 - _MEMORY
+        step += 1e-8
         self._mean_squares *= _MEMORY
-        self._mean_squares += (1 - _MEMORY) * gradient * gradient + 1e-8
-        self.weights -= rate * math.sqrt(1 - _MEMORY**self._steps) * gradient / np.sqrt(self._mean_squares)
+        self._mean_squares += step
+        np.divide(gradient, np.sqrt(self._mean_squares, out=step), out=step)
+        step *= rate * math.sqrt(1 - _MEMORY**self._steps)
+        self.weights -= step
