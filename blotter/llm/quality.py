@@ -173,7 +173,8 @@ def learn_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -> D
     fences = F.struct(*(_fences(signal, rules) for signal in rules.signals)).alias("limits")
     limits, *narrower = (level.select("group", "rows", fences) for level in reversed(levels))
     for level in narrower:
-        both = level.withColumn("parent", parent).join(limits.selectExpr("group AS parent", "limits AS wider"), "parent")
+        parents = limits.selectExpr("group AS parent", "limits AS wider")
+        both = level.withColumn("parent", parent).join(parents, "parent")
         limits = both.select("group", "rows", F.struct(*map(blended, rules.signals)).alias("limits"))
     return limits
 

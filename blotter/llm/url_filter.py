@@ -144,8 +144,8 @@ def weigh_addresses(
     itself. A word that no labelled address is left to vouch for is no evidence.
     """
     by_class = F.count_if("blocked").alias("in_blocked"), F.count_if(~F.col("blocked")).alias("in_allowed")
-    labelled = tokens.join(labels, "address", "left")
-    own = keep(labelled.groupBy("address", "part", "word").agg(F.struct(F.count("*").alias("n"), *by_class).alias("own")))
+    by_word = tokens.join(labels, "address", "left").groupBy("address", "part", "word")
+    own = keep(by_word.agg(F.struct(F.count("*").alias("n"), *by_class).alias("own")))
     classes = "in_blocked", "in_allowed"
     counts = own.groupBy("part", "word").agg(*(F.sum(f"own.{name}").alias(name) for name in classes))
     counts = keep(counts.filter("in_blocked + in_allowed > 0"))

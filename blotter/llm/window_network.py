@@ -59,7 +59,7 @@ class NetworkShape:
 
 
 def working_copy(weights: np.ndarray) -> np.ndarray:
-    """A copy with NumPy's own type object. With that of an unpickled array, ``add.at`` is twenty times slower."""
+    """A copy with NumPy's own type object. With that of an unpickled array, ``add.at`` is many times slower."""
     return weights.view(weights.dtype.type).copy()
 
 

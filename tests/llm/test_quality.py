@@ -9,7 +9,15 @@ from pytest import approx
 
 from blotter.llm.columns import WORD, document_id
 from blotter.llm.jobs import read_table
-from blotter.llm.quality import SIGNALS, QualityRules, judge_quality, keep_quality, learn_limits, measure, sketch_signals
+from blotter.llm.quality import (
+    SIGNALS,
+    QualityRules,
+    judge_quality,
+    keep_quality,
+    learn_limits,
+    measure,
+    sketch_signals,
+)
 from blotter.sources.scratch import snapshot
 from tests.llm.made_up import documents, odd_rows, prose
 from tests.support import assert_rows, plan_of
