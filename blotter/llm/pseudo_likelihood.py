@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from blotter.llm.columns import ids_and_texts
 from blotter.llm.token_tree import Decisions, TokenTree
-from blotter.llm.window_network import EDGE, NetworkShape, WindowNetwork, working_copy
+from blotter.llm.window_network import EDGE, NetworkShape, WindowNetwork, unbuffered_rows, working_copy
 from blotter.llm.words import split_tokens
 from blotter.llm.workers import binary_rows, chunks, flat_values, offsets_of, ship_package
 from blotter.sources.scratch import Keep, passing_snapshots, snapshot
 
 _HASH_TYPE = "<i8"
 _WEIGHTS_PER_ROW = 2**14
+_BATCHES_AT_ONCE = 8
+_SCORED_AT_ONCE = 4096
 
 # However many tokens of one class a batch holds, they move its tree no further than this many would.
 _FULL_STEPS = 16
@@ -83,16 +85,18 @@ class Vocabulary:
         return cls(inputs, classes, log_shares, np.log(class_mass / mass[-1]), TokenTree.of(classes, weights))
 
     def stretches(
-        self, slots: np.ndarray, places: np.ndarray, training: Training, vectors: np.ndarray
+        self, slots: np.ndarray, places: np.ndarray, radius: int, step: int, vectors: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, Decisions]]:
-        """The inputs, classes and decisions of each of the network's batches, for tokens laid out at ``places``."""
-        radius, step = training.shape.radius, training.batch_tokens
+        """The inputs, classes and decisions of each batch of ``step`` tokens, which are laid out at ``places``."""
         length = places[-1] + 1 if len(places) else 0
-        inputs, targets = np.full(length + 2 * radius, EDGE, np.int32), np.zeros(length, np.int64)
+        inputs, targets = np.full(length + 2 * radius, EDGE, np.intp), np.zeros(length, np.intp)
         inputs[places + radius], targets[places] = self.inputs[slots], slots
-        for at in range(0, length, step):
-            window, own = inputs[at : at + step + 2 * radius], targets[at : at + step]
-            yield window, self.classes.take(own), Decisions(self.tree, vectors, own, window[radius:-radius] != EDGE)
+        classes, is_token = self.classes.take(targets).astype(np.intp), inputs[radius:-radius] != EDGE
+        for first in range(0, length, span := step * _BATCHES_AT_ONCE):
+            decisions = Decisions(self.tree, vectors, targets[first : first + span], is_token[first : first + span])
+            for at in range(first, min(first + span, length), step):
+                own = decisions.part(at - first, at - first + step)
+                yield inputs[at : at + step + 2 * radius], classes[at : at + step], own
 
 
 def _places(offsets: np.ndarray, radius: int) -> np.ndarray:
@@ -190,17 +194,19 @@ def fit_masked_model(hashed: DataFrame, training: Training = Training(), keep: K
     head = Head.of(counts, training.slots)
     vocabulary = Vocabulary.from_counts(head.counts, training.shape)
     shared = hashed.sparkSession.sparkContext.broadcast((head, vocabulary))
+    radius, step = training.shape.radius, training.batch_tokens
+    rate_by_count = (training.tree_rate * _FULL_STEPS / np.arange(step + 1).clip(_FULL_STEPS)).astype(np.float32)
 
     def after_phase(rows: DataFrame, weights: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         def learn(token_chunks) -> np.ndarray:
             head, vocabulary = shared.value
             network, moved, seen = WindowNetwork(training.shape, weights), working_copy(vectors), 0
             for tokens, offsets in token_chunks:
-                seen, places = seen + len(tokens), _places(offsets, training.shape.radius)
-                for inputs, classes, decisions in vocabulary.stretches(head.slots(tokens), places, training, moved):
-                    rates = training.tree_rate * np.minimum(_FULL_STEPS / np.bincount(classes)[classes], 1)
-                    within_classes = partial(decisions.learn, rates=rates.astype(np.float32))
-                    network.learn(inputs, classes, training.learning_rate, within_classes)
+                seen, slots, places = seen + len(tokens), head.slots(tokens), _places(offsets, radius)
+                with unbuffered_rows():
+                    for inputs, classes, paths in vocabulary.stretches(slots, places, radius, step, moved):
+                        within_classes = partial(paths.learn, rates=rate_by_count[np.bincount(classes)][classes])
+                        network.learn(inputs, classes, training.learning_rate, within_classes)
             return np.concatenate([network.weights - weights, (moved - vectors).ravel(), [1]]) * seen
 
         total = _sum_over_tasks(rows, weights.size + vectors.size + 1, learn)
@@ -225,15 +231,16 @@ def _score_slots(hashed: DataFrame, model: MaskedModel) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         training, head, vocabulary, weights, vectors = shared.value
-        network = WindowNetwork(training.shape, weights)
+        network, radius = WindowNetwork(training.shape, weights), training.shape.radius
         for chunk in chunks(batches, "tokens"):
             tokens, offsets = flat_values(chunk["tokens"], _HASH_TYPE)
             slots, sizes = head.slots(tokens), np.diff(offsets)
-            is_rest, places = slots == len(head.tokens), _places(offsets, training.shape.radius)
-            predicted = [
-                network.log_probabilities(inputs, classes, decisions.log_probabilities)
-                for inputs, classes, decisions in vocabulary.stretches(slots, places, training, vectors)
-            ]
+            is_rest, places = slots == len(head.tokens), _places(offsets, radius)
+            with unbuffered_rows():
+                predicted = [
+                    network.log_probabilities(inputs, classes, paths.log_probabilities)
+                    for inputs, classes, paths in vocabulary.stretches(slots, places, radius, _SCORED_AT_ONCE, vectors)
+                ]
             each = np.concatenate([[], *predicted])[places] - is_rest * np.log(head.counts[-1])
             sums = np.bincount(np.repeat(np.arange(len(chunk)), sizes), each, len(chunk)).astype(float)
             rest = pa.ListArray.from_arrays(offsets_of(is_rest)[offsets], tokens[is_rest])

@@ -5,6 +5,7 @@ of going right are those of the counts below it, plus the product of the node's
 hidden values. So every token has a probability of its own in each context, and those of a class add up to one.
 """
 
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,38 +46,48 @@ class Decisions:
     def __init__(self, tree: TokenTree, vectors: np.ndarray, tokens: np.ndarray, is_token: np.ndarray):
         leaves = np.where(is_token, tree.leaves.take(tokens), 1)
         depths = np.frexp(leaves)[1] - 1
-        self._deep = np.flatnonzero(depths)
-        offsets = offsets_of(depths).astype(np.int32)
-        self._starts = offsets[self._deep]
+        self._offsets = offsets_of(depths).astype(np.int32)
         self._owners = np.repeat(np.arange(len(tokens)), depths)
-        steps = np.arange(offsets[-1], dtype=np.int32) - offsets.take(self._owners)
+        steps = np.arange(self._offsets[-1], dtype=np.int32) - self._offsets.take(self._owners)
         children = leaves.take(self._owners) >> steps
         nodes = tree.origins.take(tokens).take(self._owners) + (children >> 1)
         self._signs = (2 * (children & 1) - 1).astype(np.float32)
         self._log_odds = tree.log_odds.take(nodes)
         self._vectors, self._rows = vectors, (nodes - nodes // len(vectors) * len(vectors)).astype(np.intp)
 
-    def _forward(self, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each decision, its token's context, its node's vector, and the odds against the way that it goes."""
-        width = self._vectors.shape[1]
-        contexts = np.ascontiguousarray(hidden[:width].T).take(self._owners, axis=0)
+    def part(self, start: int, stop: int) -> "Decisions":
+        """The paths to some consecutive tokens. Those of many batches are cheaper to lay out together."""
+        part, offsets = copy(self), self._offsets[start : stop + 1]
+        own = slice(offsets[0], offsets[-1])
+        part._offsets, part._owners = offsets - offsets[0], self._owners[own] - start
+        part._signs, part._log_odds, part._rows = self._signs[own], self._log_odds[own], self._rows[own]
+        return part
+
+    def _forward(self, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each decision, its node's vector and the log-odds of going right."""
+        contexts = np.ascontiguousarray(hidden[: self._vectors.shape[1]].T).take(self._owners, axis=0)
         vectors = self._vectors.take(self._rows, axis=0)
-        log_odds = (contexts * vectors) @ np.ones(width, vectors.dtype) + self._log_odds
-        return contexts, vectors, np.exp(np.minimum(-self._signs * log_odds, _SUREST))
+        return vectors, sum((contexts * vectors).T, self._log_odds)
 
     def log_probabilities(self, hidden: np.ndarray) -> np.ndarray:
         """For each token, its log-probability within its class, given a column of hidden values."""
-        sums = np.zeros(hidden.shape[1], hidden.dtype)
-        sums[self._deep] = -np.add.reduceat(np.log(1 + self._forward(hidden)[2]), self._starts)
-        return sums
+        odds_against = np.exp(np.minimum(-self._signs * self._forward(hidden)[1], _SUREST))
+        return -np.bincount(self._owners, np.log(1 + odds_against), hidden.shape[1])
 
     def learn(self, hidden: np.ndarray, rates: np.ndarray) -> np.ndarray:
         """Move the vectors down the gradient at each token's rate. Returns the gradient by the hidden values used."""
-        contexts, vectors, odds = self._forward(hidden)
-        errors = -self._signs * odds / (1 + odds)
-        steps = -errors * rates.take(self._owners)
-        by_hidden = np.zeros((vectors.shape[1], hidden.shape[1]), hidden.dtype)
-        for column, own in enumerate(by_hidden):
-            np.add.at(own, self._owners, errors * vectors[:, column])
-            np.add.at(self._vectors[:, column], self._rows, steps * contexts[:, column])
-        return by_hidden
+        vectors, log_odds = self._forward(hidden)
+        errors = ((np.tanh(log_odds * 0.5) - self._signs) * 0.5).repeat(vectors.shape[1]).reshape(vectors.shape)
+        steps = np.ascontiguousarray((hidden[: vectors.shape[1]] * -rates).T).take(self._owners, axis=0)
+        by_hidden = np.zeros((hidden.shape[1], vectors.shape[1]), hidden.dtype)
+        _add_rows(by_hidden, self._owners, np.multiply(vectors, errors, out=vectors))
+        _add_rows(self._vectors, self._rows, np.multiply(steps, errors, out=steps))
+        return by_hidden.T
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add values to rows that may repeat. NumPy does so quickly for one column, so two go as one of complex numbers."""
+    if table.shape[1] % 2 == 0:
+        table, values = (array.view(np.promote_types(array.dtype, np.complex64)) for array in (table, values))
+    for column, added in zip(table.T, values.T):
+        np.add.at(column, rows, added)

@@ -1,11 +1,15 @@
 """A small network that predicts the class of a masked token from the tokens on both sides of it."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import iadd
 
 import numpy as np
 
+from blotter.llm.exponentials import odds_of
 from blotter.llm.workers import offsets_of
 
 # The input that stands beyond either end of a document. It is never predicted.
@@ -63,6 +67,30 @@ def working_copy(weights: np.ndarray) -> np.ndarray:
     return weights.view(weights.dtype.type).copy()
 
 
+@contextmanager
+def unbuffered_rows() -> Iterator[None]:
+    """Have NumPy work on the rows of a batch where they lie, instead of copying several into one longer buffer."""
+    with np.errstate():
+        np.setbufsize(512)
+        yield
+
+
+class _RmsProp:
+    """Steps for some rows of a matrix. The others stay, and their mean squares fade only when they next move."""
+
+    def __init__(self, weights: np.ndarray):
+        self._weights, self._mean_squares = weights, np.zeros_like(weights)
+        self._steps, self._last_steps = 0, np.zeros(len(weights))
+
+    def step(self, rows: np.ndarray | slice, gradient: np.ndarray, rate: float) -> None:
+        self._steps += 1
+        filled = 1 - _MEMORY**self._steps
+        fading = np.exp((self._steps - self._last_steps[rows]) * math.log(_MEMORY)).astype(gradient.dtype)
+        squares = self._mean_squares[rows] * fading[:, None] + (1 - _MEMORY) * gradient * gradient
+        self._mean_squares[rows], self._last_steps[rows] = squares, self._steps
+        self._weights[rows] -= rate * math.sqrt(filled) * gradient / np.sqrt(squares + 1e-6 * filled)
+
+
 class WindowNetwork:
     """Works on a stretch of tokens: their ``classes``, and their ``inputs`` with a radius more at each end."""
 
@@ -70,71 +98,89 @@ class WindowNetwork:
         self.shape = shape
         self.weights = working_copy(weights)
         self._layers = shape.layers(self.weights)
-        self._gradient, self._mean_squares, self._step = (np.zeros_like(self.weights) for _ in range(3))
-        self._layer_gradients = shape.layers(self._gradient)
-        self._steps = 0
+        self._upper = slice(self._layers[0].size, None)
+        self._steppers = _RmsProp(self._layers[0]), _RmsProp(self.weights[None, self._upper])
         self._sides = [shift for shift in range(2 * shape.radius + 1) if shift != shape.radius]
+        self._tables: list[np.ndarray] | None = None
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Contexts, hidden values and logits, each with one column per token."""
-        embeddings, hidden_weights, hidden_bias, output_weights, output_bias = self._layers
+        """Contexts, hidden values and the odds of the classes, each with one column per token."""
+        embeddings, hidden_weights, hidden_bias = self._layers[:3]
         count = len(inputs) - 2 * self.shape.radius
         embedded = np.ascontiguousarray(embeddings.take(inputs, axis=0).T)
         contexts = np.concatenate([embedded[:, shift : shift + count] for shift in self._sides])
         hidden = hidden_weights @ contexts
         hidden += hidden_bias
         np.tanh(hidden, out=hidden)
-        logits = output_weights @ hidden
-        logits += output_bias
-        logits -= logits.max(axis=0)
-        return contexts, hidden, logits
+        return contexts, hidden, self._odds(hidden)
+
+    def _odds(self, hidden: np.ndarray) -> np.ndarray:
+        weights, bias = (layer / math.log(2) for layer in self._layers[3:])
+        exponents = weights @ hidden
+        exponents += bias
+        return odds_of(exponents)
+
+    def _looked_up_hidden(self, inputs: np.ndarray) -> np.ndarray:
+        """The hidden values from tables of what each input adds at each side, which hold until the next step."""
+        if self._tables is None:
+            embeddings, hidden_weights, hidden_bias = self._layers[:3]
+            self._tables = [embeddings @ side.T for side in np.hsplit(hidden_weights, len(self._sides))]
+            self._tables[0] += hidden_bias.T
+        count = len(inputs) - 2 * self.shape.radius
+        parts = (table.take(inputs[shift : shift + count], axis=0) for table, shift in zip(self._tables, self._sides))
+        hidden = reduce(iadd, parts)
+        return np.tanh(hidden, out=hidden).T
 
     def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray, further: Further | None = None) -> np.ndarray:
         """For each token, the log-probability of its class given its neighbours alone, plus what ``further`` gives."""
-        _, hidden, logits = self._forward(inputs)
-        own = logits[classes, np.arange(len(classes))] + (further(hidden) if further else 0)
-        return own - np.log(np.exp(logits, out=logits).sum(axis=0))
-
-    def gradient(self, inputs: np.ndarray, classes: np.ndarray, further: Further | None = None) -> np.ndarray:
-        """The gradient of the summed negative log-probabilities of all tokens but edges.
+        hidden = self._looked_up_hidden(inputs)
+        odds = self._odds(hidden)
+        shares = odds[classes, np.arange(len(classes))] / odds.sum(axis=0).astype(float)
+        return np.log(shares) + (further(hidden) if further else 0)
 
-        ``further`` gives the gradient of a further loss by the first hidden values.
-        """
+    def _slopes(self, inputs: np.ndarray, classes: np.ndarray, further: Further | None) -> tuple[np.ndarray, ...]:
+        """The distinct inputs, the gradient by their embeddings, and that by all the weights above the embeddings."""
         _, hidden_weights, _, output_weights, _ = self._layers
-        by_embeddings, by_hidden, by_hidden_bias, by_output, by_output_bias = self._layer_gradients
         count, width, ones = len(classes), self.shape.embedding, np.ones(len(classes), self.weights.dtype)
         is_token = inputs[self.shape.radius : -self.shape.radius] != EDGE
 
         contexts, hidden, errors = self._forward(inputs)
-        np.exp(errors, out=errors)
         errors *= is_token / errors.sum(axis=0)
         errors[classes, np.arange(count)] -= is_token
-        by_output[:], by_output_bias[:, 0] = errors @ hidden.T, errors @ ones
+        by_output = errors @ hidden.T, errors @ ones
 
         errors = output_weights.T @ errors
         if further:
             added = further(hidden)
             errors[: len(added)] += added
-        errors *= 1 - hidden * hidden
-        by_hidden[:], by_hidden_bias[:, 0] = errors @ contexts.T, errors @ ones
+        hidden *= hidden
+        errors *= np.subtract(1, hidden, out=hidden)
+        by_hidden = errors @ contexts.T, errors @ ones
 
         by_position = np.zeros((width, len(inputs)), errors.dtype)
-        for shift, side in zip(self._sides, (hidden_weights.T @ errors).reshape(-1, width, count)):
+        by_contexts = np.matmul(hidden_weights.T, errors, out=contexts)
+        for shift, side in zip(self._sides, by_contexts.reshape(-1, width, count)):
             by_position[:, shift : shift + count] += side
-        cells = inputs.astype(np.int64) * width + np.arange(width)[:, None]
-        by_embeddings[:] = 0
+        rows, numbers = np.bincount(inputs).astype(bool).nonzero()[0], np.empty(self.shape.inputs, np.intp)
+        numbers[rows] = np.arange(0, len(rows) * width, width)
+        by_embeddings = np.zeros((len(rows), width), errors.dtype)
+        cells = numbers.take(inputs) + np.arange(width)[:, None]
         np.add.at(by_embeddings.ravel(), cells.ravel(), by_position.ravel())
-        return self._gradient
+        return rows, by_embeddings, np.concatenate([*by_hidden, *by_output], axis=None)
+
+    def gradient(self, inputs: np.ndarray, classes: np.ndarray, further: Further | None = None) -> np.ndarray:
+        """The gradient of the summed negative log-probabilities of all tokens but edges.
+
+        ``further`` gives the gradient of a further loss by the first hidden values.
+        """
+        gradient = np.zeros_like(self.weights)
+        rows, by_embeddings, gradient[self._upper] = self._slopes(inputs, classes, further)
+        self.shape.layers(gradient)[0][rows] = by_embeddings
+        return gradient
 
     def learn(self, inputs: np.ndarray, classes: np.ndarray, rate: float, further: Further | None = None) -> None:
         """Take one RMSProp step."""
-        gradient, step = self.gradient(inputs, classes, further), self._step
-        self._steps += 1
-        np.square(gradient, out=step)
-        step *= 1 - _MEMORY
-        step += 1e-8
-        self._mean_squares *= _MEMORY
-        self._mean_squares += step
-        np.divide(gradient, np.sqrt(self._mean_squares, out=step), out=step)
-        step *= rate * math.sqrt(1 - _MEMORY**self._steps)
-        self.weights -= step
+        rows, by_embeddings, by_upper = self._slopes(inputs, classes, further)
+        self._steppers[0].step(rows, by_embeddings, rate)
+        self._steppers[1].step(slice(None), by_upper, rate)
+        self._tables = None

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from blotter.llm.exponentials import LARGEST_EXPONENT, odds_by_polynomial, odds_of
 from blotter.llm.pseudo_likelihood import (
     Training,
     Vocabulary,
@@ -43,6 +44,40 @@ def test_the_gradient_is_the_slope_of_the_loss():
     assert network.gradient(inputs, classes) == approx(slopes, abs=1e-6)
 
 
+def test_steps_on_the_inputs_that_occur_equal_steps_on_all_weights():
+    network, draw = random_network(), np.random.default_rng(2)
+    weights, mean_squares = network.weights.copy(), 0
+    for number in range(1, 30):
+        inputs, classes = draw.integers(SHAPE.inputs, size=6), draw.integers(SHAPE.classes, size=2)
+        plain = WindowNetwork(SHAPE, weights)
+        assert network.log_probabilities(inputs, classes) == approx(plain.log_probabilities(inputs, classes))
+        gradient = plain.gradient(inputs, classes)
+        mean_squares = 0.99 * mean_squares + 0.01 * gradient**2 + 1e-8
+        weights = weights - 0.05 * math.sqrt(1 - 0.99**number) * gradient / np.sqrt(mean_squares)
+        network.learn(inputs, classes, 0.05)
+    assert network.weights == approx(weights)
+
+
+def test_odds_are_proportional_to_powers_of_two_and_never_overflow():
+    exponents = np.linspace(-LARGEST_EXPONENT, LARGEST_EXPONENT, 50_001, dtype=np.float32)
+    ratios = odds_by_polynomial(exponents.copy()) / np.exp2(exponents.astype(float))
+    assert np.abs(ratios / ratios.mean() - 1).max() < 5e-6
+    odds = odds_of(np.array([[900, -900], [901, -898], [0, -5000]], np.float32))
+    assert odds / odds.sum(axis=0) == approx(np.array([[1 / 3, 0.2], [2 / 3, 0.8], [0, 0]]), abs=1e-6)
+
+
+def test_a_token_has_the_same_chance_in_batches_of_any_size():
+    draw, network = np.random.default_rng(3), random_network()
+    vocabulary, vectors = Vocabulary.from_counts(draw.integers(1, 50, 40), SHAPE), draw.normal(size=(7, 3))
+    slots, places = draw.integers(40, size=100), np.arange(100) + np.arange(100) // 30 * SHAPE.radius
+
+    def chances(step: int) -> np.ndarray:
+        batches = vocabulary.stretches(slots, places, SHAPE.radius, step, vectors)
+        return np.concatenate([network.log_probabilities(*batch, paths.log_probabilities) for *batch, paths in batches])
+
+    assert chances(1) == approx(chances(200)) and chances(7) == approx(chances(200))
+
+
 def test_a_token_is_predicted_from_both_sides_but_not_from_itself():
     def chances(window):
         return [math.exp(*random_network().log_probabilities(np.array(window), [own])) for own in range(SHAPE.classes)]
