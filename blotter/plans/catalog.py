@@ -28,6 +28,7 @@ from blotter.plans.warehouse import (
     geography,
     incidents,
     labels,
+    verification,
     withdrawals,
 )
 
@@ -59,6 +60,8 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         geography.preview_geography,
         geography.revise_geography,
         compaction.compact_warehouse,
+        verification.verify_warehouse,
+        verification.repair_warehouse,
         dimensions.dim_borough,
         dimensions.dim_geography,
         dimensions.dim_date,

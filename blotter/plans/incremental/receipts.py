@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 from blotter.functions.keys import rows_checksum
 from blotter.functions.measures import total
+from blotter.operators.joins import join_lookup
 from blotter.operators.reshape import union_all
 from blotter.sources.feeds import ChosenFiles, Feeds, delivery_day
 from blotter.sources.schemas import OUTCOME, STREET
+from blotter.sources.scratch import snapshot
 
 LOADED, RESENT, REFUSED, EXTENDED = "loaded", "resent", "refused", "extended"
 
@@ -92,6 +94,17 @@ def judge_files(parts: DataFrame, files: DataFrame, receipts: DataFrame, are_cut
     return judged.withColumn("status", F.when(every, RESENT).when(some, REFUSED).otherwise(LOADED))
 
 
+def extend_by_new_days(judged: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Judged parts in which a refused file is ``extended`` if all that is new in it lies on days that its feed lacks.
+
+    A file that repeats some days and differs on another loaded one stays refused, as it could double that day's rows.
+    """
+    days = receipts.where(is_taken_in() & ~F.col("is_withdrawn")).selectExpr(*_DAY, "true AS has_day").distinct()
+    is_clear = F.bool_and(F.col("is_known") | F.isnull("has_day")).over(Window.partitionBy(*_FILE))
+    status = F.when((F.col("status") == REFUSED) & is_clear, EXTENDED).otherwise(F.col("status"))
+    return judged.join(days, _DAY, "left").withColumn("status", status).drop("has_day")
+
+
 def accept_files(parts: DataFrame, files: DataFrame) -> DataFrame:
     """Like ``judge_files``, but every file is loaded."""
     return _with_empty_files(parts, files).withColumns({"is_known": F.lit(False), "status": F.lit(LOADED)})
@@ -130,6 +143,16 @@ def accept_folder(feeds: Feeds, kinds: Sequence[str] = (STREET, OUTCOME)) -> Dat
     return accept_files(_parts_by_file(feeds, names), feeds.files(names))
 
 
+def screen_folder(feeds: Feeds) -> tuple[DataFrame, DataFrame]:
+    """The parts of a first load and its ``Feeds.rows``, without the files that only repeat what others hold."""
+    names = _present(feeds, (STREET, OUTCOME))
+    parts, files = snapshot(_parts_by_file(feeds, names)), feeds.files(names)
+    no_receipts = issue_receipts(accept_files(parts, files), 0).limit(0)
+    judged = snapshot(judge_files(parts, files, no_receipts, are_cut_freely=True))
+    rows, copies = feeds.rows(), judged.where(F.col("status") == RESENT)
+    return judged, join_lookup(rows.withColumn("file", F.input_file_name()), copies, _FILE, "left_anti")[rows.columns]
+
+
 def judge_folder(feeds: Feeds, kinds: Sequence[str], receipts: DataFrame) -> tuple[Feeds, DataFrame] | None:
     """The files of a folder that have to be read, if any, and those of their parts that have no receipt yet.
 

@@ -14,7 +14,7 @@ from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
 from blotter.operators.dictionaries import encode_labels
 from blotter.operators.incidents import CASE_KEY, case_files, itemise, located_incidents, with_own_outcome
 from blotter.operators.reshape import union_all, with_groups
-from blotter.plans.incremental.receipts import accept_folder, issue_receipts
+from blotter.plans.incremental.receipts import accept_folder, issue_receipts, screen_folder
 from blotter.plans.warehouse.dimensions import LOOKUP_TABLES, write_calendar, write_dimension
 from blotter.plans.warehouse.incidents import FACT_TABLES, note_waiting, write_dim_crime, write_facts
 from blotter.plans.warehouse.journal import write_journal
@@ -37,7 +37,7 @@ from blotter.plans.warehouse.tables import (
 )
 from blotter.session import run_together
 from blotter.sources.feeds import Feeds
-from blotter.sources.schemas import DEFAULT_FORCES, warehouse_inputs
+from blotter.sources.schemas import DEFAULT_FORCES, STREET, warehouse_inputs
 from blotter.sources.store import TableStore, Transaction
 
 
@@ -53,13 +53,18 @@ class _Step:
     write: Callable[[], object]
 
 
-def _cleaning_steps(transaction: Transaction, source: DerivedWarehouse) -> list[_Step]:
-    rows, street, offer_no = source.feeds.rows(), source.feeds.street(), transaction.store.next_batch(RECEIPTS)
-    cases = case_files(rows, source.feeds.forces)
+def _cleaning_steps(transaction: Transaction, source: DerivedWarehouse, screen_files: bool) -> list[_Step]:
+    screened, rows = screen_folder(source.feeds) if screen_files else (None, source.feeds.rows())
+    cases, street = case_files(rows, source.feeds.forces), rows.where(F.col("feed") == STREET)
+
+    def write_receipts() -> None:
+        parts = screened if screen_files else accept_folder(source.feeds)
+        transaction.replace(RECEIPTS, issue_receipts(parts, transaction.store.next_batch(RECEIPTS)))
+
     return [
         _Step([CASE_FILES], partial(transaction.accumulate, CASE_FILES, cases, CASE_KEY, afresh=True)),
         _Step([DIM_DATE, STREET_MONTHS], partial(write_calendar, transaction, source.calendar, street, afresh=True)),
-        _Step([RECEIPTS], lambda: transaction.replace(RECEIPTS, issue_receipts(accept_folder(source.feeds), offer_no))),
+        _Step([RECEIPTS], write_receipts),
         _Step([JOURNAL, WITHDRAWALS, RETIRED_IDS], partial(write_journal, transaction, rows, afresh=True)),
         *(_Step([name], partial(write_dimension, transaction, source, name)) for name in LOOKUP_TABLES),
     ]
@@ -83,7 +88,9 @@ def _incident_steps(transaction: Transaction, source: DerivedWarehouse) -> list[
     ]
 
 
-def load_warehouse(source: DerivedWarehouse, store: TableStore, stop_after: str | None = None) -> None:
+def load_warehouse(
+    source: DerivedWarehouse, store: TableStore, stop_after: str | None = None, screen_files: bool = False
+) -> None:
     """Write all tables in dependency order, check their keys, and only then publish them.
 
     Each finished table is recorded in the store. A later call with the same input files and
@@ -96,14 +103,14 @@ def load_warehouse(source: DerivedWarehouse, store: TableStore, stop_after: str
     inputs = warehouse_inputs(feeds.forces)
     checks = [partial(feeds.check_schemas, inputs), partial(feeds.fingerprint, inputs)]
     _, fingerprint = run_together(store.spark, checks)
-    with store.transaction(f"{__version__} {source.calendar} {fingerprint}") as transaction:
+    with store.transaction(f"{__version__} {source.calendar} {fingerprint} {screen_files}") as transaction:
 
         def finish(step: _Step) -> None:
             if not all(transaction.has_saved(name) for name in step.tables):
                 step.write()
                 transaction.save_progress(step.tables)
 
-        for plan_steps in (_cleaning_steps, _dictionary_steps, _incident_steps):
+        for plan_steps in (partial(_cleaning_steps, screen_files=screen_files), _dictionary_steps, _incident_steps):
             steps = plan_steps(transaction, source)
             stop = next((number + 1 for number, step in enumerate(steps) if stop_after in step.tables), None)
             run_together(store.spark, [partial(finish, step) for step in steps[:stop]])
@@ -123,15 +130,19 @@ def build_warehouse(
     start: date = DEFAULT_START,
     as_of: date = DEFAULT_AS_OF,
     stop_after: str | None = None,
+    screen_files: bool = False,
 ) -> DataFrame:
     """Build, check and publish the ten warehouse tables, and count the rows stored in and kept out of each.
 
     Nothing is published if a key is broken. A rerun replaces the tables, and a run that failed,
     or was told to ``stop_after`` a table, carries on from its last finished one. ``output_dir`` can
     then be the ``folder`` of any report.
+
+    With ``screen_files``, a feed file that only repeats days of other files is logged as resent and left out.
+    Without it every row counts, because equal reports without an id are separate incidents.
     """
-    store = TableStore(spark, output_dir)
-    load_warehouse(DerivedWarehouse(Feeds(spark, folder, forces), Calendar(start, as_of)), store, stop_after)
+    store, feeds = TableStore(spark, output_dir), Feeds(spark, folder, forces)
+    load_warehouse(DerivedWarehouse(feeds, Calendar(start, as_of)), store, stop_after, screen_files)
     rows = [store.read(name).selectExpr(f"'{name}' AS table_name", "true AS is_stored") for name in CONSTRAINTS]
     rows.append(store.read(QUARANTINED_FACTS).selectExpr(f"'{FACT_CRIME}' AS table_name", "false AS is_stored"))
     return (
