@@ -19,9 +19,9 @@ from blotter.llm.columns import ids_and_texts
 from blotter.llm.vocabularies import ByteLevelEncoder, PieceEncoder
 from blotter.llm.workers import binary_rows, chunks, flat_values, offsets_of, ship_package
 
+_COUNTS = ("n_a", "n_b", "n_groups")
 _ALIGNED = pa.schema(
-    [(name, pa.int64()) for name in ("doc_id", "n_a", "n_b", "n_groups")]
-    + [("groups", pa.string()), ("links", pa.binary())]
+    [(name, pa.int64()) for name in ("doc_id", *_COUNTS)] + [("groups", pa.string()), ("links", pa.binary())]
 )
 
 # What follows an id in ``groups``: within a side, after the last of side A, and after the last of side B.
@@ -87,6 +87,28 @@ class Aligner:
             "links": binary_rows(np.stack([a.ids[last_a], b.ids[last_b]], axis=1).ravel(), 2 * group_rows),
         }
 
+    def align_long(self, text: bytes, stretch_bytes: int) -> dict[str, pa.Array | np.ndarray]:
+        """What ``align`` gives for one text, with only about ``stretch_bytes`` of it encoded at a time."""
+        parts = [self.align(pa.array([stretch], pa.string())) for stretch in self._stretches(text, stretch_bytes)]
+        if not all(part["n_groups"][0] for part in parts):
+            return self.align(pa.array([""]))
+        return {
+            **{name: sum(part[name] for part in parts) for name in _COUNTS},
+            "groups": pa.array([";".join(part["groups"][0].as_py() for part in parts)]),
+            "links": pa.array([b"".join(part["links"][0].as_py() for part in parts)]),
+        }
+
+    def _stretches(self, text: bytes, size: int) -> Iterator[bytes]:
+        """A text divided at spaces before which both sides end a token. ``align`` puts each space back."""
+        start = 0
+        if all(encoder.cuts_at_words for encoder in self._encoders):
+            for first in range(0, len(text) - size, size):
+                spaces = first + self._encoders[1].dividing_spaces(np.frombuffer(text, np.uint8, size, first))
+                if len(spaces):
+                    yield text[start : spaces[-1]]
+                    start = spaces[-1] + 1
+        yield text[start:]
+
     def _sides(self, texts: pa.Array) -> list[_Side]:
         """The tokens of both sides. A text that either side fails to spell gets none."""
         sides = [_Side.of(encoder, texts) for encoder in self._encoders]
@@ -101,22 +123,28 @@ def _aligner(a_definition: str, b_model: bytes) -> Aligner:
     return Aligner(a_definition, b_model)
 
 
-def align_tokens(documents: DataFrame, a_file: str, b_file: str) -> DataFrame:
+def align_tokens(documents: DataFrame, a_file: str, b_file: str, chunk_bytes: int = _CHUNK_BYTES) -> DataFrame:
     """Encode each ``text``, after a space, with both vocabularies, and align the two sequences of tokens.
 
     Returns ``doc_id``, the numbers of tokens ``n_a`` and ``n_b``, ``n_groups``, the ``groups`` as text of the form
     ``a1,a2|b1;a3|b2,b3``, and the ``links`` as pairs of an A and a B id (little-endian uint32).
 
     A null or empty text has no tokens, and nor has one that a side's tokens do not spell byte for byte, such as
-    a text with U+2581. The strings of special tokens are ordinary text. Long texts are aligned whole. Every row
-    gets a result, also if its ``doc_id`` is null or repeated; no rows give none. Other columns are ignored.
+    a text with U+2581. The strings of special tokens are ordinary text. Long texts are aligned whole, ``chunk_bytes``
+    at a time, which bounds a task's memory and changes no result. Every row gets a result, also if its ``doc_id`` is
+    null or repeated; no rows give none. Other columns are ignored.
     """
     spark = documents.sparkSession
     ship_package(spark)
     files = spark.sparkContext.broadcast((Path(a_file).read_text(encoding="utf-8"), Path(b_file).read_bytes()))
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, limit=_CHUNK_BYTES):
-            yield pa.record_batch({"doc_id": chunk["doc_id"], **_aligner(*files.value).align(chunk["text"])}, _ALIGNED)
+        for chunk in chunks(batches, limit=chunk_bytes):
+            aligner, first_text = _aligner(*files.value), chunk["text"][0].as_buffer()
+            if first_text.size > chunk_bytes:
+                columns = aligner.align_long(first_text.to_pybytes(), chunk_bytes)
+            else:
+                columns = aligner.align(chunk["text"])
+            yield pa.record_batch({"doc_id": chunk["doc_id"], **columns}, _ALIGNED)
 
     return ids_and_texts(documents).mapInArrow(align, from_arrow_schema(_ALIGNED))

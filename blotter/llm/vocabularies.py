@@ -47,6 +47,11 @@ class PieceEncoder(WordwiseEncoder):
         self._stand_together[data[inner - 1], data[inner]] = True
         super().__init__(text_prefix=" ")
 
+    def dividing_spaces(self, data: np.ndarray) -> np.ndarray:
+        """The places of the spaces in UTF-8 text at which it may be cut, for this and any other wordwise encoder."""
+        places = self._cuts(data)
+        return places[data[places] == ord(" ")]
+
     def _spelling(self, token: int) -> bytes:
         piece = self._model.id_to_piece(token)
         return bytes.fromhex(piece[3:5]) if self._model.is_byte(token) else piece.replace(_SPACE_MARK, " ").encode()

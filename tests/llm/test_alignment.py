@@ -1,17 +1,20 @@
 """Aligning two tokenizers and counting their links, against both libraries and plain counters."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import accumulate
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from blotter.llm.alignment import align_tokens
+from blotter.llm.alignment import Aligner, align_tokens
 from blotter.llm.link_counts import Spilling, count_links, merge_runs
 from blotter.llm.vocabularies import PieceEncoder
-from tests.llm.made_up import CLASHING, documents, odd_rows, plain_ids, tokenizer_file, with_clashing_columns
+from tests.llm.made_up import CLASHING, documents, odd_rows, plain_ids, prose, tokenizer_file, with_clashing_columns
 from tests.support import assert_rows
 
 FILES = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
@@ -78,6 +81,25 @@ def test_groups_and_counts_equal_those_of_plain_counters(spark, spilling):
     assert groups[-1] == groups[0] == groups[1] == [] and all(groups[2:10])
 
 
+@pytest.mark.parametrize("chunk_bytes", [5, 23])
+def test_texts_are_aligned_alike_in_stretches_of_any_size(spark, chunk_bytes):
+    texts = documents(spark, [row for row in rows() if len(row[1] or "") < 1000] + [(7, "it ends in a space ")])
+    assert_rows(align_tokens(texts, *FILES, chunk_bytes), align_tokens(texts, *FILES))
+
+
+def test_a_long_text_takes_far_less_memory_in_stretches():
+    aligner, text = Aligner(Path(FILES[0]).read_text("utf-8"), Path(FILES[1]).read_bytes()), prose(0, 150_000)
+
+    def peak_bytes(align, *arguments) -> int:
+        tracemalloc.start()
+        align(*arguments)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak
+
+    assert peak_bytes(aligner.align_long, text.encode(), 2**14) < peak_bytes(aligner.align, pa.array([text])) / 2
+
+
 def test_the_pieces_are_encoded_word_by_word():
     with open(FILES[1], "rb") as model:
         assert PieceEncoder(model.read()).cuts_at_words
