@@ -5,8 +5,9 @@ a row, weighted by how often they occur. It leads from the *node* of all its wor
 the first. A phrase occurs as often as weight flows out of it, plus once for each piece that ends with it.
 """
 
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -129,6 +130,21 @@ class Graph:
         return binary_rows(data, np.append(0, np.flatnonzero(data == ord(_WORD_END)) + 1))
 
 
+def graphs_of(text: bytes, order: int, block_bytes: int) -> Iterator[Graph]:
+    """Graphs of one or two ``block_bytes`` each, whose records add up to those of normalised text with a word.
+
+    A longer piece is cut at a node, whose words then stand on both sides, so that no edge is lost. The first side
+    seems to end there. A graph of that node alone takes those corrections back, by a negative weight.
+    """
+    nodes, start = re.compile(rb" (?:[^ \n]+ +){%d}" % (order - 1)), 0
+    while len(text) - start > 2 * block_bytes and (node := nodes.search(text, start + block_bytes)):
+        yield Graph.of(text[start : node.end()] + PIECE_END, order)
+        seam = Graph.of(node[0] + PIECE_END, order)
+        yield replace(seam, endings=-seam.endings)
+        start = node.start()
+    yield Graph.of(text[start:], order)
+
+
 def flows(text: np.ndarray, weights: np.ndarray, order: int) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
     """From spelt records of any graphs: for each size from ``order`` down to 0, the phrases and their counts.
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh32_intdigest
 
 from blotter.llm.columns import whole_text
-from blotter.llm.de_bruijn import PIECE_END, Graph, flows, normalise
+from blotter.llm.de_bruijn import PIECE_END, Graph, flows, graphs_of, normalise
 from blotter.llm.workers import LARGE_ROW_FILES, binary_rows, chunks, flat_values, run_starts, ship_package
 from blotter.sources.scratch import passing_snapshots, snapshot
 
@@ -79,8 +79,7 @@ def _graphs(documents: DataFrame, order: int, counting: Counting) -> DataFrame:
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in _blocks(batches, counting.block_bytes):
-            if text.strip():
-                graph = Graph.of(text, order)
+            for graph in graphs_of(text, order, counting.block_bytes) if text.strip() else ():
                 records, _ = graph.records()
                 is_probed = np.random.default_rng(xxh32_intdigest(text)).random(len(records)) < counting.probe_rate
                 row = {name: getattr(graph, name).astype(np.int32).tobytes() for name in _ARRAYS}
@@ -138,8 +137,8 @@ def count_phrases(
     divided by spaces and tabs, and occurrences may overlap. Each language also has the empty phrase, which counts all
     its words.
 
-    A null ``lang`` is ``und``, and a null or blank text has no words. Long texts count whole; only a single piece has
-    to fit in memory. Repeated rows all count, and no rows give none. Other columns are ignored.
+    A null ``lang`` is ``und``, and a null or blank text has no words. Long texts count whole, block by block, even
+    without any punctuation. Repeated rows all count, and no rows give none. Other columns are ignored.
     """
     if not 2 <= max_words <= 100:
         raise ValueError("max_words must lie between 2 and 100.")

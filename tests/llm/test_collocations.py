@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blotter.llm.collocations import mine_collocations, score_phrases
-from blotter.llm.de_bruijn import Graph, flows, normalise
+from blotter.llm.de_bruijn import Graph, flows, graphs_of, normalise
 from blotter.llm.phrase_counts import Counting, count_phrases, deal
-from tests.llm.made_up import documents, odd_rows, with_clashing_columns
+from tests.llm.made_up import documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows
 
 CRAMPED = Counting(block_bytes=20_000, bucket_records=4000, max_crowded=60)
@@ -126,3 +126,19 @@ def test_scores_are_exact_beyond_64_bits(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " .\n")]])
 def test_no_words_give_no_collocations(spark, rows):
     assert mine_collocations(documents(spark, rows)).isEmpty()
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.text("aab    .", max_size=120), st.integers(2, 5), st.integers(1, 20))
+def test_the_graphs_of_a_text_that_is_cut_inside_its_pieces_add_up_to_its_counts(text, order, block_bytes):
+    found = Counter()
+    for graph in graphs_of(normalise(f"a{text}".encode()), order, block_bytes):
+        records, weights = graph.records()
+        for _, phrases, counts in flows(graph.spell(records)[0], weights, order):
+            found.update(dict(zip(phrases.to_pylist(), counts.tolist())))
+    assert found == plain_counts([f"a{text}"], order)
+
+
+def test_a_long_text_without_punctuation_gives_graphs_of_bounded_size():
+    sizes = [len(graph.records()[0]) for graph in graphs_of(normalise(prose(0, 40_000).encode()), 5, 7000)]
+    assert len(sizes) > 40 and max(sizes) < 2100
