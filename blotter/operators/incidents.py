@@ -63,6 +63,12 @@ def is_located() -> Column:
     return F.isnotnull("lsoa_code")
 
 
+def case_id(date_key: Column) -> Column:
+    """The id of the case that a delivered row with this month belongs to: its own, or else a digest of its report."""
+    digest = content_digest("force_name", date_key, "lsoa_code", "crime_type", "outcome")
+    return F.coalesce("crime_id", F.concat(F.lit(_GENERATED_PREFIX), F.substring(digest, 1, _DIGEST_LENGTH)))
+
+
 def _ranked_report() -> Column:
     """A street row as a struct whose least value is the one that survives. Each flag sorts nulls last."""
     return F.struct(
@@ -92,11 +98,9 @@ def case_files(rows: DataFrame, outcome_forces: Sequence[str] = (), per: Sequenc
     surviving report counts. A case whose report has not arrived has a null ``report``.
     """
     is_report = F.col("feed") == STREET
-    digest = content_digest("force_name", "date_key", "lsoa_code", "crime_type", "outcome")
-    stand_in_id = F.concat(F.lit(_GENERATED_PREFIX), F.substring(digest, 1, _DIGEST_LENGTH))
     prepared = {
         "generated": is_report & F.isnull("crime_id"),
-        "crime_id": F.coalesce("crime_id", stand_in_id),
+        "crime_id": case_id(F.col("date_key")),
         "report": F.when(is_report, _ranked_report()),
     }
     contents = [F.min("report").alias("report"), F.count("report").alias("report_rows")]

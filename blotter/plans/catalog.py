@@ -21,6 +21,7 @@ from blotter.plans.staging import cleaning, imports, versions
 from blotter.plans.warehouse import (
     advance,
     compaction,
+    corrections,
     dimensions,
     force_load,
     full_load,
@@ -28,6 +29,7 @@ from blotter.plans.warehouse import (
     geography,
     incidents,
     labels,
+    restatements,
     verification,
     withdrawals,
 )
@@ -55,10 +57,14 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         further_deliveries.load_delivery,
         further_deliveries.offer_files,
         further_deliveries.intake_log,
+        corrections.compare_deliveries,
+        corrections.correct_deliveries,
         withdrawals.withdraw_deliveries,
         advance.advance_calendar,
         geography.preview_geography,
         geography.revise_geography,
+        restatements.preview_figures,
+        restatements.restate_figures,
         compaction.compact_warehouse,
         verification.verify_warehouse,
         verification.repair_warehouse,

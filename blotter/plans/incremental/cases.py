@@ -19,7 +19,8 @@ Combine = Callable[[DataFrame], DataFrame]
 # A bucket is never made of more files than this.
 MAX_BATCHES = 16
 
-# A hash table cannot spill, so a batch with more bytes than this in a bucket is joined by sorting.
+# A hash table cannot spill, so a batch with more bytes than this in a bucket is joined by sorting. As the buckets
+# multiply with the history, only a batch of about half its size or more comes to that.
 HASH_JOIN_LIMIT_BYTES = 64 * 2**20
 
 
@@ -28,10 +29,13 @@ def accumulate(
 ) -> tuple[DataFrame | None, DataFrame]:
     """Add a batch to a bucketed table. Returns the table's earlier rows, if it has any, and the stored batch.
 
-    When the table has ``MAX_BATCHES``, ``combine`` first folds them into one, within each bucket.
+    When the table has ``MAX_BATCHES``, ``combine`` first folds them into one, within each bucket. It does so
+    too when the table needs twice its buckets, and gets them. So history is shuffled only once each time it doubles.
     """
-    if table in transaction and transaction.files(table).buckets.batches >= MAX_BATCHES:
-        transaction.accumulate(table, combine(transaction.read(table)), key, afresh=True)
+    if table in transaction:
+        buckets = transaction.files(table).buckets
+        if buckets.batches >= MAX_BATCHES or transaction.buckets_needed(table) >= 2 * buckets.count:
+            transaction.accumulate(table, combine(transaction.read(table)), key, afresh=True)
     earlier = transaction.read(table) if table in transaction else None
     return earlier, transaction.accumulate(table, batch, key)
 

@@ -13,6 +13,7 @@ There is one receipt per offer, file and part, and one with no day for an empty
                              ``refused``, or ``extended`` if the other parts were taken in
 ``version``                  the file's size and time, by which it is passed over unread once it ``is_finished``
 ``is_withdrawn``             whether the delivery was taken out again
+``is_superseded``            whether a correction took it out. Such a part stays known, so it cannot come back.
 """
 
 from collections.abc import Sequence
@@ -76,8 +77,9 @@ def judge_files(parts: DataFrame, files: DataFrame, receipts: DataFrame, are_cut
     by name. Files that ``are_cut_freely`` from one table may share a small part by chance, so theirs count as repeats
     only in a file that holds nothing else.
     """
-    taken = receipts.where(is_taken_in() & ~F.col("is_withdrawn"))
-    known = taken.rollup(*_DAY, "offer_no", "file").agg(_content().alias("content")).select(*_DAY, "content").distinct()
+    taken = receipts.where(is_taken_in() & (~F.col("is_withdrawn") | F.col("is_superseded")))
+    contents = taken.rollup(*_DAY, "is_superseded", "offer_no", "file").agg(_content().alias("content"))
+    known = contents.select(*_DAY, "content").distinct()
 
     def mark_known(rows: DataFrame, content: Column) -> DataFrame:
         found = rows.withColumn("content", content).join(known.selectExpr("*", "true AS found"), known.columns, "left")
@@ -112,11 +114,39 @@ def accept_files(parts: DataFrame, files: DataFrame) -> DataFrame:
 
 def issue_receipts(judged: DataFrame, offer_no: int, is_finished: Column | bool = True) -> DataFrame:
     """Judged parts in the form in which they are stored."""
-    state = F.lit(is_finished).alias("is_finished"), F.lit(False).alias("is_withdrawn")
+    flags = {"is_finished": is_finished, "is_withdrawn": False, "is_superseded": False}
+    state = [F.lit(value).alias(name) for name, value in flags.items()]
     own = *RECEIPT_KEY, *_CONTENT, "is_known", "status", F.col("version").cast("long")
     return judged.select(F.lit(offer_no).alias("offer_no"), *own, *state)
 
 
+def judge_among_themselves(parts: DataFrame, files: DataFrame, offer_no: int) -> DataFrame:
+    """The receipts of files that are all loaded, whatever came before, unless they only repeat others of the offer."""
+    no_receipts = issue_receipts(accept_files(parts, files), 0).limit(0)
+    return issue_receipts(judge_files(parts, files, no_receipts, are_cut_freely=True), offer_no)
+
+
+def day_contents(receipts: DataFrame) -> DataFrame:
+    """For each feed and day, the ``content`` of all its parts that count."""
+    return receipts.where(is_taken_in() & ~F.col("is_withdrawn")).groupBy(*_DAY).agg(_content().alias("content"))
+
+
+def mark_withdrawn(receipts: DataFrame, is_named: Column) -> DataFrame:
+    """Receipts of which some no longer count, so that their rows can be loaded again."""
+    is_named = is_named.eqNullSafe(True)
+    return receipts.withColumns(
+        {"is_withdrawn": F.col("is_withdrawn") | is_named, "is_superseded": F.col("is_superseded") & ~is_named}
+    )
+
+
+def supersede(receipts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Both kinds of receipts together, where those of the corrections replace all others of their days."""
+    days = day_contents(corrections)
+    is_replaced = F.isnotnull("content") & ~F.col("is_withdrawn")
+    marks = {name: F.col(name) | is_replaced for name in ("is_withdrawn", "is_superseded")}
+    return join_lookup(receipts, days, _DAY, "left").withColumns(marks)[receipts.columns].unionByName(corrections)
+
+
 def offered_files(receipts: DataFrame) -> DataFrame:
     """One row per offer and file: its ``status``, ``row_count``, ``known_rows`` and the ``repeated_days``."""
     repeated = F.sort_array(F.collect_list(F.when(F.col("is_known"), F.col("delivered_on"))))

@@ -17,7 +17,7 @@ from blotter.operators.reshape import union_all, with_groups
 from blotter.plans.incremental.receipts import accept_folder, issue_receipts, screen_folder
 from blotter.plans.warehouse.dimensions import LOOKUP_TABLES, write_calendar, write_dimension
 from blotter.plans.warehouse.incidents import FACT_TABLES, note_waiting, write_dim_crime, write_facts
-from blotter.plans.warehouse.journal import write_journal
+from blotter.plans.warehouse.journal import JOURNAL_TABLES, write_journal
 from blotter.plans.warehouse.labels import merge_labels
 from blotter.plans.warehouse.model import DerivedWarehouse, StoredWarehouse, note_settings
 from blotter.plans.warehouse.tables import (
@@ -27,12 +27,9 @@ from blotter.plans.warehouse.tables import (
     DIM_CRIME,
     DIM_DATE,
     FACT_CRIME,
-    JOURNAL,
     QUARANTINED_FACTS,
     RECEIPTS,
-    RETIRED_IDS,
     STREET_MONTHS,
-    WITHDRAWALS,
     check_tables,
 )
 from blotter.session import run_together
@@ -65,7 +62,7 @@ def _cleaning_steps(transaction: Transaction, source: DerivedWarehouse, screen_f
         _Step([CASE_FILES], partial(transaction.accumulate, CASE_FILES, cases, CASE_KEY, afresh=True)),
         _Step([DIM_DATE, STREET_MONTHS], partial(write_calendar, transaction, source.calendar, street, afresh=True)),
         _Step([RECEIPTS], write_receipts),
-        _Step([JOURNAL, WITHDRAWALS, RETIRED_IDS], partial(write_journal, transaction, rows, afresh=True)),
+        _Step(JOURNAL_TABLES, partial(write_journal, transaction, rows, afresh=True)),
         *(_Step([name], partial(write_dimension, transaction, source, name)) for name in LOOKUP_TABLES),
     ]
 

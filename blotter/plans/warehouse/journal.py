@@ -3,6 +3,7 @@
 Case files keep only the report and the outcomes that won, which is enough to load further deliveries. To take one out
 again, or to go back to an earlier day, the rows that lost are needed too. The journal is written without a shuffle and
 only ever grows. A withdrawn delivery stays in it, and is struck out by an entry in ``withdrawn_deliveries``.
+An entry in ``struck_cases`` strikes out just what a delivery said of one case.
 """
 
 from collections.abc import Callable
@@ -11,14 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.functions.months import parse_month
+from blotter.operators.incidents import case_id
 from blotter.operators.joins import join_lookup
-from blotter.plans.warehouse.tables import JOURNAL, RECEIPTS, RETIRED_IDS, WITHDRAWALS
+from blotter.plans.warehouse.tables import JOURNAL, RECEIPTS, RETIRED_IDS, STRUCK_CASES, WITHDRAWALS
 from blotter.sources.feeds import delivery_day
 from blotter.sources.store import Transaction
 
+JOURNAL_TABLES = [JOURNAL, WITHDRAWALS, STRUCK_CASES, RETIRED_IDS]
+
 DELIVERY_KEY = ["table_name", "delivered_on"]
+DELIVERED_CASE = [*DELIVERY_KEY, "case_id"]
 
 _WITHDRAWAL = "table_name string, delivered_on date, row_count bigint, last_offer_no int, withdrawal_no int"
+_STRUCK_CASE = "table_name string, delivered_on date, case_id string, struck_by int"
 _RETIRED_ID = "crime_id string, report_id string"
 
 
@@ -29,12 +36,24 @@ def write_journal(transaction: Transaction, rows: DataFrame, afresh: bool = Fals
     if afresh:
         transaction.create(JOURNAL, entries.schema)
         transaction.create(WITHDRAWALS, StructType.fromDDL(_WITHDRAWAL))
+        transaction.create(STRUCK_CASES, StructType.fromDDL(_STRUCK_CASE))
         transaction.create(RETIRED_IDS, StructType.fromDDL(_RETIRED_ID))
     transaction.append(JOURNAL, entries)
 
 
+def with_case_id(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("case_id", case_id(parse_month("month_text")))
+
+
+def with_strikes(rows: DataFrame, struck_cases: DataFrame) -> DataFrame:
+    """Add to delivered rows the last offer that their delivery's case was ``struck_by``, if any."""
+    latest = struck_cases.groupBy(*DELIVERED_CASE).agg(F.max("struck_by").alias("struck_by"))
+    return join_lookup(with_case_id(rows), latest, DELIVERED_CASE, "left").drop("case_id")
+
+
 def read_journal(read: Callable[[str], DataFrame]) -> DataFrame:
     """The journal's rows, each with whether it ``is_withdrawn``. One that was loaded after a withdrawal is not."""
     struck_out = read(WITHDRAWALS).groupBy(*DELIVERY_KEY).agg(F.max("last_offer_no").alias("last_offer_no"))
-    rows = join_lookup(read(JOURNAL), struck_out, DELIVERY_KEY, "left")
-    return rows.withColumn("is_withdrawn", F.expr("(offer_no <= last_offer_no) IS TRUE")).drop("last_offer_no")
+    rows = with_strikes(join_lookup(read(JOURNAL), struck_out, DELIVERY_KEY, "left"), read(STRUCK_CASES))
+    is_withdrawn = F.expr("(offer_no <= last_offer_no OR offer_no < struck_by) IS TRUE")
+    return rows.withColumn("is_withdrawn", is_withdrawn).drop("last_offer_no", "struck_by")

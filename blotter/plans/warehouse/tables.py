@@ -31,8 +31,9 @@ STREET_MONTHS = "street_months"
 RECEIPTS = "delivery_receipts"
 JOURNAL = "delivered_rows"
 
-# The deliveries that were taken out again, and the generated ids that went with them.
+# The deliveries, and the single cases of a delivery, that were taken out again, and the generated ids that went too.
 WITHDRAWALS = "withdrawn_deliveries"
+STRUCK_CASES = "struck_cases"
 RETIRED_IDS = "retired_ids"
 
 # Every table of incidents is partitioned by this column.

@@ -16,11 +16,11 @@ from blotter.operators.incidents import (
     timeline_changes,
 )
 from blotter.operators.joins import join_lookup
-from blotter.plans.incremental.receipts import is_taken_in
+from blotter.plans.incremental.receipts import is_taken_in, mark_withdrawn
 from blotter.plans.warehouse.dimensions import write_calendar
 from blotter.plans.warehouse.further_deliveries import revise_incidents
 from blotter.plans.warehouse.journal import DELIVERY_KEY, read_journal
-from blotter.plans.warehouse.model import StoredWarehouse, require_warehouse
+from blotter.plans.warehouse.model import require_warehouse
 from blotter.plans.warehouse.tables import CASE_FILES, MONTH, RECEIPTS, RETIRED_IDS, WITHDRAWALS
 from blotter.session import run_together
 from blotter.sources.schemas import STREET, feed_tables
@@ -38,12 +38,13 @@ def _leaving_copies(history: DataFrame) -> DataFrame:
     return leaving.select("crime_id", MONTH, "report_id")
 
 
-def _take_out(transaction: Transaction, warehouse: StoredWarehouse, is_named: Column, snapshot: Keep) -> None:
-    """Work out afresh, from the rows that stay, just those cases that the named deliveries mention."""
+def take_out(transaction: Transaction, journal: DataFrame, is_named: Column, snapshot: Keep) -> None:
+    """Work out afresh, from the rows that stay, just those cases that the named rows of ``read_journal`` mention."""
+    warehouse = require_warehouse(transaction.store)
     spark, forces = transaction.store.spark, warehouse.feeds.forces
     is_loaded = ~F.col("is_withdrawn")
     fates = {"is_leaving": is_loaded & is_named, "is_staying": is_loaded & ~is_named}
-    journal = read_journal(warehouse.read).withColumns(fates)
+    journal = journal.withColumns(fates)
     touched = snapshot(case_files(journal.where("is_leaving")).select(*CASE_KEY))
     by_delivery = case_files(journal, forces, per=["offer_no", "delivered_on", *fates])
     history = snapshot(join_lookup(by_delivery, touched, CASE_KEY, "left_semi"))
@@ -92,12 +93,11 @@ def withdraw_deliveries(
         .withColumn("withdrawal_no", F.lit(number + 1))
     )
     if not deliveries.isEmpty():
-        struck_out = receipts.withColumn("is_withdrawn", F.col("is_withdrawn") | is_named.eqNullSafe(True))
         with store.transaction() as transaction, passing_snapshots(spark) as snapshot:
             writes = [
-                partial(_take_out, transaction, warehouse, is_named, snapshot),
+                partial(take_out, transaction, read_journal(warehouse.read), is_named, snapshot),
                 partial(transaction.append, WITHDRAWALS, deliveries),
-                partial(transaction.replace, RECEIPTS, struck_out),
+                partial(transaction.replace, RECEIPTS, mark_withdrawn(receipts, is_named)),
             ]
             run_together(spark, writes)
             transaction.mark_applied(WITHDRAWALS, number)

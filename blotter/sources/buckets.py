@@ -1,6 +1,7 @@
 """Parquet folders that grow batch by batch, and that Spark buckets so that joins on their key need no shuffle."""
 
 import hashlib
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -12,6 +13,15 @@ from blotter.sources.filesystem import Location
 
 _BATCH = "batch_no"
 
+# A table that is written anew gets a bucket for every so many of its bytes.
+BUCKET_BYTES = 64 * 2**20
+
+
+def buckets_needed(folder: Location) -> int:
+    """How many buckets the rows in a folder fill, up to the most that Spark allows."""
+    most = int(folder.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(math.ceil(folder.total_bytes() / BUCKET_BYTES), most) if folder.exists() else 0
+
 
 @dataclass(frozen=True)
 class Buckets:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from blotter.operators.joins import join_lookup
 from blotter.operators.reshape import no_rows, union_all
-from blotter.sources.buckets import Buckets
+from blotter.sources.buckets import Buckets, buckets_needed
 from blotter.sources.filesystem import Location, name_own_folder, remove_own_folders
 from blotter.sources.flat_files import EXPORT_READ_OPTIONS, EXPORT_WRITE_OPTIONS
 from blotter.sources.scratch import fresh_folder
@@ -278,10 +278,12 @@ class Transaction:
         """Add a batch to a table that is bucketed by ``key``, or with ``afresh`` start it anew. Returns the batch.
 
         The stored batch can be joined on that key to the table's earlier rows without shuffling either.
-        A table keeps the number of buckets that it starts with, which is the session's shuffle partitions.
+        A table keeps the number of buckets that it starts with: the session's shuffle partitions, or as many as the
+        table that it replaces had come to need.
         """
         if afresh or name not in self:
-            buckets = Buckets(list(key), int(self.store.spark.conf.get("spark.sql.shuffle.partitions")))
+            count = max(int(self.store.spark.conf.get("spark.sql.shuffle.partitions")), self.buckets_needed(name))
+            buckets = Buckets(list(key), count)
             files = TableFiles([self.store.new_folder(name)], frame.schema.jsonValue(), buckets=buckets)
         else:
             files = self.files(name)
@@ -290,6 +292,11 @@ class Transaction:
         self._written[name] = replace(files, buckets=buckets)
         return buckets.read(folder, schema, first_batch=buckets.batches - 1)
 
+    def buckets_needed(self, name: str) -> int:
+        """How many buckets a table's rows fill. One that does not exist fills none."""
+        folders = self.files(name).folders if name in self else ()
+        return sum(buckets_needed(self.store.locate(folder)) for folder in folders)
+
     def revise(self, name: str, added: DataFrame, removed: DataFrame, partition: str) -> None:
         """Add and remove rows by rewriting the partitions that they lie in. The others keep their files.
 
