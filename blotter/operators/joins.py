@@ -5,12 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.ids import pack_ids, unpack_ids
 from blotter.sources.filesystem import Location
 
 # A lookup is broadcast only if the files that it is derived from stay within both limits.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 BROADCAST_LIMIT_FILES = 256
 
+# A sieve has a 64-bit word for every few keys, up to a fixed number. Further keys only make it let more rows through.
+SIEVE_LIMIT_WORDS = 2**21
+_KEYS_PER_WORD = 4
+
+# The low bits of a key's hash choose four bits of a word, and the high ones choose the word.
+_KEY_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in (0, 6, 12, 18))
+
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether the files behind a frame are small. A frame that is not read from files is not vouched for."""
@@ -29,3 +37,39 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Co
     """
     condition = on if isinstance(on, (str, Column)) else list(on)
     return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, condition, how)
+
+
+def _needs_sieve(lookup: DataFrame) -> bool:
+    return bool(lookup.inputFiles()) and not fits_broadcast(lookup)
+
+
+def _split_by_sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys, and those that certainly have none, by a broadcast Bloom filter."""
+    words = min(keys.count() // _KEYS_PER_WORD + 1, SIEVE_LIMIT_WORDS)
+    hashed = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+
+    def placed(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_hash", hashed).withColumn("_word", F.shiftrightunsigned("_hash", 24) % words)
+
+    bits = placed(keys).groupBy("_word").agg(F.bit_or(F.expr(_KEY_BITS)).alias("_bits"))
+    tested = placed(rows).join(F.broadcast(bits), "_word", "left")
+    may_match = F.expr(f"(~coalesce(_bits, 0L) & ({_KEY_BITS})) = 0")
+    return tested.where(may_match).select(rows.columns), tested.where(~may_match).select(rows.columns)
+
+
+def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most rows that have none of some stored keys. An exact join has to follow."""
+    return _split_by_sieve(rows, keys, on)[0] if _needs_sieve(keys) else join_lookup(rows, keys, on, "left_semi")
+
+
+def join_sparse(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A ``left``, ``left_semi`` or ``left_anti`` join to a stored lookup that concerns only a part of the rows.
+
+    If the lookup is too large to broadcast, only the rows that pass its ``sieve`` are shuffled to meet it. The others
+    stay where they are. Both frames are read more than once.
+    """
+    if not _needs_sieve(lookup):
+        return join_lookup(rows, lookup, on, how)
+    likely, others = _split_by_sieve(rows, lookup, on)
+    joined = unpack_ids(pack_ids(likely).join(pack_ids(lookup), list(on), how))
+    return joined if how == "left_semi" else joined.unionByName(others, allowMissingColumns=True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blotter.operators.incidents import (
     CASE_KEY,
     case_files,
+    case_files_of,
     combine_cases,
     itemise,
     located_incidents,
@@ -46,8 +47,7 @@ def take_out(transaction: Transaction, journal: DataFrame, is_named: Column, sna
     fates = {"is_leaving": is_loaded & is_named, "is_staying": is_loaded & ~is_named}
     journal = journal.withColumns(fates)
     touched = snapshot(case_files(journal.where("is_leaving")).select(*CASE_KEY))
-    by_delivery = case_files(journal, forces, per=["offer_no", "delivered_on", *fates])
-    history = snapshot(join_lookup(by_delivery, touched, CASE_KEY, "left_semi"))
+    history = snapshot(case_files_of(touched, journal, forces, per=["offer_no", "delivered_on", *fates]))
 
     # The case of an id-less report stays as it is, so that the numbers of its retired copies are never given again.
     restated = partial(join_lookup, warehouse.read(CASE_FILES), touched.where("NOT generated"), CASE_KEY)

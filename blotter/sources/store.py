@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.operators.joins import join_lookup
+from blotter.operators.joins import join_sparse
 from blotter.operators.reshape import no_rows, union_all
 from blotter.sources.buckets import Buckets, buckets_needed
 from blotter.sources.filesystem import Location, name_own_folder, remove_own_folders
@@ -314,7 +314,7 @@ class Transaction:
         is_touched = F.col(partition).isin(touched) | F.isnull(partition) & F.lit(None in touched)
         keys = removed.drop(partition)
         stored = self.read(name)
-        staying = join_lookup(stored.where(is_touched), keys, keys.columns, "left_anti")
+        staying = join_sparse(stored.where(is_touched), keys, keys.columns, "left_anti")
         rewritten = self._write(name, staying.unionByName(gathered.select(*stored.columns)), [partition])
 
         files = self.files(name)
