@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.ids import pack_ids, unpack_ids
 from blotter.operators.incidents import COPIES_PER_BLOCK
 from blotter.operators.joins import join_lookup
 from blotter.plans.incremental.receipts import RewrittenDelivery, day_contents, judge_among_themselves, supersede
@@ -35,7 +36,7 @@ def tally_rows(loaded: DataFrame, offered: DataFrame) -> DataFrame:
     """
     both = loaded.withColumn("is_offered", F.lit(False)).unionByName(offered.withColumn("is_offered", F.lit(True)))
     counts = F.count_if(~F.col("is_offered")).alias("loaded"), F.count_if("is_offered").alias("offered")
-    return both.groupBy(*offered.columns).agg(*counts)
+    return unpack_ids(pack_ids(both).groupBy(*pack_ids(offered).columns).agg(*counts))
 
 
 def differences_by_day(tally: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from blotter.functions.months import parse_month
 from blotter.operators.incidents import case_id
-from blotter.operators.joins import join_lookup
+from blotter.operators.joins import join_lookup, join_sparse
 from blotter.plans.warehouse.tables import JOURNAL, RECEIPTS, RETIRED_IDS, STRUCK_CASES, WITHDRAWALS
 from blotter.sources.feeds import delivery_day
 from blotter.sources.store import Transaction
@@ -48,7 +48,7 @@ def with_case_id(rows: DataFrame) -> DataFrame:
 def with_strikes(rows: DataFrame, struck_cases: DataFrame) -> DataFrame:
     """Add to delivered rows the last offer that their delivery's case was ``struck_by``, if any."""
     latest = struck_cases.groupBy(*DELIVERED_CASE).agg(F.max("struck_by").alias("struck_by"))
-    return join_lookup(with_case_id(rows), latest, DELIVERED_CASE, "left").drop("case_id")
+    return join_sparse(with_case_id(rows), latest, DELIVERED_CASE, "left").drop("case_id")
 
 
 def read_journal(read: Callable[[str], DataFrame]) -> DataFrame:

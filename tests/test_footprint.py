@@ -6,6 +6,7 @@ from blotter.operators import joins
 from blotter.operators.ids import pack_ids, unpack_ids
 from blotter.operators.incidents import CASE_KEY, case_files, case_files_of
 from blotter.operators.joins import join_sparse
+from blotter.plans.warehouse.journal import with_strikes
 from blotter.sources.scratch import snapshot
 from blotter.sources.store import TableStore
 from tests.support import assert_rows, shuffled_bytes
@@ -82,3 +83,12 @@ def test_some_cases_are_worked_out_without_shuffling_the_rows_of_all(large, monk
     cases = case_files_of(snapshot(expected.select(*CASE_KEY)), delivered(large))
     assert shuffled_bytes(large, cases.collect) < ID_BYTES / 2
     assert_rows(cases, expected)
+
+
+def test_many_strikes_are_marked_without_shuffling_the_journal(large, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    rows = snapshot(delivered(large))
+    struck = rows.where("crime_id < '1'").selectExpr("*", "crime_id AS case_id", "3 AS struck_by")
+    marked = with_strikes(rows, snapshot(struck)).select("crime_id", "struck_by")
+    assert shuffled_bytes(large, marked.collect) < ID_BYTES / 2
+    assert_rows(marked, rows.selectExpr("crime_id", "IF(crime_id < '1', 3, NULL)"))
