@@ -7,6 +7,7 @@ from blotter.operators.ids import pack_ids, unpack_ids
 from blotter.operators.incidents import CASE_KEY, case_files, case_files_of
 from blotter.operators.joins import join_sparse
 from blotter.plans.warehouse.journal import with_strikes
+from blotter.plans.warehouse.tables import by_month
 from blotter.sources.scratch import snapshot
 from blotter.sources.store import TableStore
 from tests.support import assert_rows, shuffled_bytes
@@ -92,3 +93,9 @@ def test_many_strikes_are_marked_without_shuffling_the_journal(large, monkeypatc
     marked = with_strikes(rows, snapshot(struck)).select("crime_id", "struck_by")
     assert shuffled_bytes(large, marked.collect) < ID_BYTES / 2
     assert_rows(marked, rows.selectExpr("crime_id", "IF(crime_id < '1', 3, NULL)"))
+
+
+def test_gathering_by_month_shuffles_less_than_the_text_of_the_ids(large):
+    gathered = by_month(incidents(large))
+    assert shuffled_bytes(large, gathered.collect) < ID_BYTES * 0.8
+    assert_rows(gathered, incidents(large))
