@@ -60,3 +60,8 @@ def unpack_ids(rows: DataFrame) -> DataFrame:
 def rebalance(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows gathered by some columns into partitions of an even size, with their ids packed on the way."""
     return unpack_ids(pack_ids(rows).hint("rebalance", *columns))
+
+
+def compression_for(schema: StructType) -> dict[str, str]:
+    """Parquet options for rows of a schema. Zstandard halves hexadecimal ids, which Snappy leaves as they are."""
+    return {"compression": "zstd"} if ID in schema.names else {}

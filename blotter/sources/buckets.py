@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.operators.ids import compression_for
 from blotter.sources.filesystem import Location
 
 _BATCH = "batch_no"
@@ -52,9 +53,11 @@ class Buckets:
         table = f"blotter_{hashlib.sha256(path.encode()).hexdigest()[:32]}"
         if not spark.catalog.tableExists(table):
             folder.make_folder()
+            codec = compression_for(schema).get("compression")
+            options = f" OPTIONS (compression '{codec}')" if codec else ""
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {table} ({schema.toNullable().toDDL()}, {_BATCH} int) USING parquet"
-                f" PARTITIONED BY ({_BATCH}) CLUSTERED BY ({', '.join(self.key)}) INTO {self.count} BUCKETS"
+                f"{options} PARTITIONED BY ({_BATCH}) CLUSTERED BY ({', '.join(self.key)}) INTO {self.count} BUCKETS"
                 " LOCATION {path}",
                 path=path,
             )

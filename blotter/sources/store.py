@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.operators.ids import rebalance
+from blotter.operators.ids import compression_for, rebalance
 from blotter.operators.joins import join_sparse
 from blotter.operators.reshape import no_rows, union_all
 from blotter.sources.buckets import Buckets, buckets_needed
@@ -381,6 +381,8 @@ class Transaction:
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", **options
     ) -> str:
         folder = self.store.new_folder(name)
+        if file_format == "parquet":
+            options = compression_for(frame.schema) | options
         writer = frame.write.format(file_format).options(**WRITE_OPTIONS[file_format] | options)
         writer.partitionBy(*partition_by).save(f"{self.store.folder}/{folder}")
         return folder

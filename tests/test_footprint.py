@@ -8,6 +8,7 @@ from blotter.operators.incidents import CASE_KEY, case_files, case_files_of
 from blotter.operators.joins import join_sparse
 from blotter.plans.warehouse.journal import with_strikes
 from blotter.plans.warehouse.tables import by_month
+from blotter.sources.filesystem import Location
 from blotter.sources.scratch import snapshot
 from blotter.sources.store import TableStore
 from tests.support import assert_rows, shuffled_bytes
@@ -51,6 +52,10 @@ def odd_ids(spark):
     return spark.createDataFrame([(a, b) for a in ODD_IDS for b in ODD_IDS], "crime_id string, source_id string")
 
 
+def stored_bytes(rows):
+    return sum(Location.from_uri(rows.sparkSession, uri).file_bytes() for uri in rows.inputFiles())
+
+
 def test_any_id_survives_packing_and_stays_apart_from_the_others(spark):
     rows = odd_ids(spark)
     assert_rows(unpack_ids(pack_ids(rows).repartition(2)), rows)
@@ -99,3 +104,10 @@ def test_gathering_by_month_shuffles_less_than_the_text_of_the_ids(large):
     gathered = by_month(incidents(large))
     assert shuffled_bytes(large, gathered.collect) < ID_BYTES * 0.8
     assert_rows(gathered, incidents(large))
+
+
+def test_tables_buckets_and_snapshots_compress_their_ids(spark):
+    rows = incidents(spark).drop("source_id")
+    with TableStore(spark).transaction() as transaction:
+        copies = transaction.replace("plain", rows), transaction.accumulate("kept", rows, ["crime_id"]), snapshot(rows)
+    assert all(0 < stored_bytes(copy) < ID_BYTES * 0.7 for copy in copies)
