@@ -104,13 +104,14 @@ def check_tables(tables: Mapping[str, DataFrame], names: Iterable[str] | None =
     error keeps every table of that transaction from being published.
     """
 
-    def broken_in(group: set[str]) -> list[Row]:
-        offenders = violations(tables, {name: CONSTRAINTS[name] for name in sorted(group)})
-        return offenders.groupBy("constraint").agg(F.sum("row_count"), F.min("value")).collect()
+    def broken_in(group: set[str], by_hash: bool) -> list[Row]:
+        offenders = violations(tables, {name: CONSTRAINTS[name] for name in sorted(group)}, by_hash)
+        found = offenders.groupBy("constraint").agg(F.sum("row_count"), F.min("value")).collect()
+        return broken_in(group, by_hash=False) if found and by_hash else found
 
-    # The two large tables share one shuffle of their ids, which need not wait until the many small ones are planned.
+    # The two large tables share one shuffle of hashed ids, which need not wait until the many small ones are planned.
     checked, large = set(names or tables), {DIM_CRIME, FACT_CRIME}
-    audits = [partial(broken_in, group) for group in (checked & large, checked - large) if group]
+    audits = [partial(broken_in, group, group <= large) for group in (checked & large, checked - large) if group]
     broken = [row for rows in run_together(tables[min(checked)].sparkSession, audits) for row in rows]
     if broken:
         raise ConstraintError(

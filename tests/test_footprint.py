@@ -7,7 +7,7 @@ from blotter.operators.ids import pack_ids, unpack_ids
 from blotter.operators.incidents import CASE_KEY, case_files, case_files_of
 from blotter.operators.joins import join_sparse
 from blotter.plans.warehouse.journal import with_strikes
-from blotter.plans.warehouse.tables import by_month
+from blotter.plans.warehouse.tables import DIM_CRIME, FACT_CRIME, ConstraintError, by_month, check_tables
 from blotter.sources.filesystem import Location
 from blotter.sources.scratch import snapshot
 from blotter.sources.store import TableStore
@@ -111,3 +111,13 @@ def test_tables_buckets_and_snapshots_compress_their_ids(spark):
     with TableStore(spark).transaction() as transaction:
         copies = transaction.replace("plain", rows), transaction.accumulate("kept", rows, ["crime_id"]), snapshot(rows)
     assert all(0 < stored_bytes(copy) < ID_BYTES * 0.7 for copy in copies)
+
+
+def test_sound_keys_are_checked_by_their_hashes_and_broken_ones_are_named(large):
+    rows = incidents(large).selectExpr("*", "'A1' AS lsoa_code")
+    moved = shuffled_bytes(large, lambda: check_tables({DIM_CRIME: rows, FACT_CRIME: rows}, [FACT_CRIME]))
+    assert moved < ID_BYTES * 0.8
+    least = rows.selectExpr("min(crime_id)").first()[0]
+    is_least = rows.crime_id == least
+    with pytest.raises(ConstraintError, match=f"in dim_crime fails for 2 rows, such as {least}; .* unique .* {least}"):
+        check_tables({DIM_CRIME: rows.where(~is_least), FACT_CRIME: rows.union(rows.where(is_least))}, [FACT_CRIME])
