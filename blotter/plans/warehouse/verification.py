@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.keys import row_checksum
 from blotter.operators.dictionaries import encode_labels
-from blotter.operators.incidents import CASE_KEY, case_files
-from blotter.operators.joins import join_lookup
+from blotter.operators.ids import pack_ids, unpack_ids
+from blotter.operators.incidents import CASE_KEY, case_files_of
+from blotter.operators.joins import join_lookup, join_sparse
 from blotter.operators.reshape import union_all
 from blotter.plans.warehouse.force_load import REJECTED_INCIDENTS
 from blotter.plans.warehouse.incidents import facts_by_table, note_waiting
@@ -48,11 +49,13 @@ def compare_rows(expected: DataFrame, stored: DataFrame, by: Sequence[str]) -> D
         return rows.select(*by, row_checksum(*values).alias(side))
 
     both = union_all([checksums(expected, "expected"), checksums(stored, "stored")])
-    return both.groupBy(*by).agg(
+    packed = pack_ids(both)
+    compared = packed.groupBy(*packed.drop("expected", "stored").columns).agg(
         F.count("expected").alias("expected_rows"),
         F.count("stored").alias("stored_rows"),
         F.sum("expected").eqNullSafe(F.sum("stored")).alias("agrees"),
     )
+    return unpack_ids(compared)
 
 
 def _compare_tables(expected: Tables, stored: Tables, by: Sequence[str]) -> DataFrame:
@@ -91,20 +94,21 @@ def _check_cases(store: TableStore, warehouse: StoredWarehouse, faults: DataFram
         ids = ids.join(store.read(REJECTED_INCIDENTS), "crime_id", "left_anti")
 
     def decisive(cases: DataFrame) -> DataFrame:
-        reported = join_lookup(cases, ids, "crime_id", "left_semi").where("report IS NOT NULL")
+        reported = cases.where("report IS NOT NULL")
         outcome, copies = "try_element_at(outcomes, report.force_name)", "IF(generated, report_rows, 1)"
         return reported.selectExpr(*CASE_KEY, "report", f"{outcome} AS outcome", f"{copies} AS copies")
 
     # The case of an id-less report goes on counting its withdrawn copies.
     delivered = read_journal(warehouse.read).where("NOT is_withdrawn OR crime_id IS NULL")
-    sides = decisive(case_files(delivered, warehouse.feeds.forces)), decisive(warehouse.cases)
+    stored = join_lookup(warehouse.cases, ids, "crime_id", "left_semi")
+    sides = decisive(case_files_of(ids, delivered, warehouse.feeds.forces)), decisive(stored)
     if doubtful := compare_rows(*sides, CASE_KEY).where("NOT agrees").first():
         raise ConstraintError(f"The case files and the journal disagree on {doubtful.crime_id}; rebuild the warehouse.")
 
 
 def _put_right(transaction: Transaction, name: str, expected: DataFrame, faults: DataFrame) -> None:
     own = faults.where(F.col("table_name") == name).select("crime_id", MONTH)
-    transaction.revise(name, join_lookup(expected, own.drop(MONTH), "crime_id", "left_semi"), own, MONTH)
+    transaction.revise(name, join_sparse(expected, own.drop(MONTH), ["crime_id"], "left_semi"), own, MONTH)
 
 
 def verify_warehouse(spark: SparkSession, folder: str) -> DataFrame:

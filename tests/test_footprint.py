@@ -8,6 +8,7 @@ from blotter.operators.incidents import CASE_KEY, case_files, case_files_of
 from blotter.operators.joins import join_sparse
 from blotter.plans.warehouse.journal import with_strikes
 from blotter.plans.warehouse.tables import DIM_CRIME, FACT_CRIME, ConstraintError, by_month, check_tables
+from blotter.plans.warehouse.verification import compare_rows
 from blotter.sources.filesystem import Location
 from blotter.sources.scratch import snapshot
 from blotter.sources.store import TableStore
@@ -121,3 +122,10 @@ def test_sound_keys_are_checked_by_their_hashes_and_broken_ones_are_named(large)
     is_least = rows.crime_id == least
     with pytest.raises(ConstraintError, match=f"in dim_crime fails for 2 rows, such as {least}; .* unique .* {least}"):
         check_tables({DIM_CRIME: rows.where(~is_least), FACT_CRIME: rows.union(rows.where(is_least))}, [FACT_CRIME])
+
+
+def test_comparing_id_by_id_shuffles_less_than_the_text_of_the_ids(large):
+    rows = incidents(large)
+    differing = compare_rows(rows, rows.where("crime_id >= '01'"), ["crime_id"]).where("NOT agrees").select("crime_id")
+    assert shuffled_bytes(large, differing.collect) < 2 * ID_BYTES
+    assert_rows(differing, rows.where("crime_id < '01'").select("crime_id"))
