@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.dictionaries import encode_labels
-from blotter.operators.joins import join_lookup
+from blotter.operators.joins import join_lookup, join_sparse
 from blotter.operators.places import area_changes, borough_changes, name_owners
 from blotter.operators.reshape import union_all
 from blotter.plans.warehouse.dimensions import POPULATION_CONFLICTS, WEATHER_CONFLICTS, write_dimension
@@ -67,7 +67,7 @@ def _rekey_facts(transaction: Transaction, after: StoredWarehouse, areas: DataFr
     )
     encoded, removed = run_together(spark, [partial(snapshot, rows) for rows in changes])
     additions = facts_by_table(encoded, after)
-    incidents = join_lookup(after.read(DIM_CRIME), encoded.select("crime_id"), "crime_id", "left_semi")
+    incidents = join_sparse(after.read(DIM_CRIME), encoded.select("crime_id"), ["crime_id"], "left_semi")
     check = partial(check_additions, transaction.read, {FACT_CRIME: additions[FACT_CRIME], DIM_CRIME: incidents})
     revisions = [partial(transaction.revise, name, new, removed, MONTH) for name, new in additions.items()]
     run_together(spark, [*revisions, check])

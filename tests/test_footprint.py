@@ -11,7 +11,7 @@ from blotter.plans.warehouse.tables import DIM_CRIME, FACT_CRIME, ConstraintErro
 from blotter.plans.warehouse.verification import compare_rows
 from blotter.sources.filesystem import Location
 from blotter.sources.scratch import snapshot
-from blotter.sources.store import TableStore
+from blotter.sources.store import TableFiles, TableStore
 from tests.support import assert_rows, shuffled_bytes
 
 ROWS = 20_000
@@ -129,3 +129,16 @@ def test_comparing_id_by_id_shuffles_less_than_the_text_of_the_ids(large):
     differing = compare_rows(rows, rows.where("crime_id >= '01'"), ["crime_id"]).where("NOT agrees").select("crime_id")
     assert shuffled_bytes(large, differing.collect) < 2 * ID_BYTES
     assert_rows(differing, rows.where("crime_id < '01'").select("crime_id"))
+
+
+def test_a_source_id_that_repeats_the_id_is_stored_once_and_any_other_is_kept(spark):
+    store = TableStore(spark)
+    for keep in (snapshot, lambda rows: store.publish("table", rows)):
+        assert stored_bytes(keep(incidents(spark))) < ID_BYTES * 0.7
+        assert_rows(keep(odd_ids(spark)), odd_ids(spark))
+
+
+def test_files_that_spell_out_every_source_id_stay_readable(spark):
+    store, rows = TableStore(spark), odd_ids(spark)
+    rows.write.parquet(f"{store.folder}/data/earlier")
+    assert_rows(store.scan(TableFiles(["data/earlier"], rows.schema.jsonValue())), rows)
