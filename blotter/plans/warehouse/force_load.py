@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
 from blotter.operators.dictionaries import encode_labels
+from blotter.operators.ids import pack_ids, unpack_ids
 from blotter.operators.incidents import (
     CASE_KEY,
     INCIDENT_COLUMNS,
@@ -117,7 +118,7 @@ def append_force(store: TableStore, folder: str, force: str, calendar: Calendar
 def loaded_incidents(store: TableStore) -> DataFrame:
     """Every row of the stored incident dimension beside its stored fact, if it has one."""
     facts = store.read(FACT_CRIME).selectExpr("crime_id", "crime_date", "lsoa_code", "weather_id", "pop_id")
-    return store.read(DIM_CRIME).drop(MONTH).join(facts, "crime_id", "left")
+    return unpack_ids(pack_ids(store.read(DIM_CRIME).drop(MONTH)).join(pack_ids(facts), "crime_id", "left"))
 
 
 def load_first_force(

@@ -6,6 +6,7 @@ from blotter.operators import joins
 from blotter.operators.ids import pack_ids, unpack_ids
 from blotter.operators.incidents import CASE_KEY, case_files, case_files_of
 from blotter.operators.joins import join_sparse
+from blotter.plans.warehouse.force_load import loaded_incidents
 from blotter.plans.warehouse.journal import with_strikes
 from blotter.plans.warehouse.tables import DIM_CRIME, FACT_CRIME, ConstraintError, by_month, check_tables
 from blotter.plans.warehouse.verification import compare_rows
@@ -142,3 +143,11 @@ def test_files_that_spell_out_every_source_id_stay_readable(spark):
     store, rows = TableStore(spark), odd_ids(spark)
     rows.write.parquet(f"{store.folder}/data/earlier")
     assert_rows(store.scan(TableFiles(["data/earlier"], rows.schema.jsonValue())), rows)
+
+
+def test_incidents_meet_their_facts_by_packed_ids(large):
+    store, keys = TableStore(large), ("'A1' AS lsoa_code", "1L AS weather_id", "2L AS pop_id")
+    facts = store.publish(FACT_CRIME, store.publish(DIM_CRIME, incidents(large)).selectExpr("*", *keys))
+    listed = loaded_incidents(store)
+    assert shuffled_bytes(large, listed.collect) < 2 * ID_BYTES * 0.8
+    assert_rows(listed, facts)
