@@ -13,6 +13,7 @@ from blotter.operators.incidents import (
     CASE_KEY,
     INCIDENT_COLUMNS,
     case_files,
+    case_files_of,
     is_located,
     itemise,
     located_incidents,
@@ -20,6 +21,7 @@ from blotter.operators.incidents import (
     with_own_outcome,
 )
 from blotter.operators.outcomes import final_outcomes
+from blotter.operators.reshape import union_all
 from blotter.plans.incremental.receipts import accept_folder, issue_receipts
 from blotter.plans.staging.cleaning import CLEAN_INCIDENTS, CLEAN_OUTCOMES, UNLOCATED_INCIDENTS
 from blotter.plans.warehouse.dimensions import LOOKUP_TABLES, write_calendar, write_dimension
@@ -42,7 +44,6 @@ from blotter.plans.warehouse.tables import (
 from blotter.session import run_together
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import feed_tables, warehouse_inputs
-from blotter.sources.scratch import passing_snapshots
 from blotter.sources.store import TableStore, Transaction
 
 # Incidents whose id an earlier force has already used.
@@ -58,21 +59,18 @@ def _stage_cases(transaction: Transaction, feeds: Feeds, name: str) -> DataFrame
     """Stage a force's clean incidents as ``name``, and store and return its case files.
 
     An id is taken even if the earlier force's report had no area. The stored ids are bucketed, so
-    only the new force's are shuffled to meet them.
+    only the new force's are shuffled to meet them, and that same shuffle deals them into their buckets.
     """
     cases = case_files(feeds.rows(), feeds.forces)
     stored = transaction.read(CASE_FILES) if CASE_FILES in transaction else cases.limit(0)
-    taken = stored.where("report_rows > 0").groupBy(*CASE_KEY).agg(F.lit(True).alias("is_taken"))
-    with passing_snapshots(feeds.spark) as snapshot:
-        cases = snapshot(cases.join(taken, list(CASE_KEY), "left"))
-        incidents = itemise(surviving_reports(cases)).selectExpr(*INCIDENT_COLUMNS, "is_taken")
-        table = F.when(F.col("is_taken"), REJECTED_INCIDENTS).when(is_located(), name).otherwise(UNLOCATED_INCIDENTS)
-        columns = dict.fromkeys((name, UNLOCATED_INCIDENTS, REJECTED_INCIDENTS), INCIDENT_COLUMNS)
-        writes = [
-            partial(transaction.accumulate, CASE_FILES, cases.where("is_taken IS NULL").drop("is_taken"), CASE_KEY),
-            partial(transaction.split, incidents, table, columns, append=columns),
-        ]
-        return run_together(feeds.spark, writes)[0]
+    taken = stored.where("report_rows > 0").select(*CASE_KEY)
+    rejected = case_files_of(taken, feeds.street()).withColumn("is_taken", F.lit(True))
+    added = transaction.accumulate(CASE_FILES, cases.join(taken.hint("merge"), list(CASE_KEY), "left_anti"), CASE_KEY)
+    incidents = itemise(surviving_reports(union_all([added, rejected]))).selectExpr(*INCIDENT_COLUMNS, "is_taken")
+    table = F.when(F.col("is_taken"), REJECTED_INCIDENTS).when(is_located(), name).otherwise(UNLOCATED_INCIDENTS)
+    columns = dict.fromkeys((name, UNLOCATED_INCIDENTS, REJECTED_INCIDENTS), INCIDENT_COLUMNS)
+    transaction.split(incidents, table, columns, append=columns)
+    return added
 
 
 def append_force(store: TableStore, folder: str, force: str, calendar: Calendar = Calendar()) -> None:

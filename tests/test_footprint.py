@@ -6,13 +6,15 @@ from blotter.operators import joins
 from blotter.operators.ids import pack_ids, unpack_ids
 from blotter.operators.incidents import CASE_KEY, case_files, case_files_of
 from blotter.operators.joins import join_sparse
-from blotter.plans.warehouse.force_load import loaded_incidents
+from blotter.plans.warehouse.force_load import REJECTED_INCIDENTS, _stage_cases, loaded_incidents
 from blotter.plans.warehouse.journal import with_strikes
 from blotter.plans.warehouse.tables import DIM_CRIME, FACT_CRIME, ConstraintError, by_month, check_tables
 from blotter.plans.warehouse.verification import compare_rows
+from blotter.sources.feeds import Feeds
 from blotter.sources.filesystem import Location
 from blotter.sources.scratch import snapshot
 from blotter.sources.store import TableFiles, TableStore
+from tests.made_up import report
 from tests.support import assert_rows, shuffled_bytes
 
 ROWS = 20_000
@@ -151,3 +153,14 @@ def test_incidents_meet_their_facts_by_packed_ids(large):
     listed = loaded_incidents(store)
     assert shuffled_bytes(large, listed.collect) < 2 * ID_BYTES * 0.8
     assert_rows(listed, facts)
+
+
+def test_the_cases_of_a_further_force_are_shuffled_once(large, town, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    reports = [report(row.crime_id) for row in incidents(large).collect()]
+    folder, store = town(city_street=reports[:5], metro_street=reports).feeds.folder, TableStore(large)
+    with store.transaction() as transaction:
+        _stage_cases(transaction, Feeds(large, folder, ["city"]), "first")
+        moved = shuffled_bytes(large, lambda: _stage_cases(transaction, Feeds(large, folder, ["metro"]), "second"))
+    assert moved < 2 * ID_BYTES
+    assert [store.read(name).count() for name in ("first", "second", REJECTED_INCIDENTS)] == [5, ROWS - 5, 5]
