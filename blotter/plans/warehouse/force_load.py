@@ -101,11 +101,10 @@ def append_force(store: TableStore, folder: str, force: str, calendar: Calendar
         timeline = with_own_outcome(located_incidents(run_together(store.spark, writes)[0]))
         encoded = encode_labels(itemise(timeline), merge_labels(transaction, timeline))
         loaded = StoredWarehouse(transaction.read, origin.feeds, origin.calendar)
-        appends = {
-            DIM_CRIME: partial(write_dim_crime, transaction, encoded, append=True),
-            FACT_CRIME: partial(write_facts, transaction, encoded, loaded, append=True),
+        added = {
+            DIM_CRIME: write_dim_crime(transaction, encoded, append=True),
+            FACT_CRIME: write_facts(transaction, loaded, append=True),
         }
-        added = dict(zip(appends, run_together(store.spark, appends.values())))
         lookups = {name: transaction.read(name) for name in CONSTRAINTS if name not in added}
         check_tables(lookups | added, added if existing else None)
         note_waiting(transaction, origin.calendar)

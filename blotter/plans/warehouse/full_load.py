@@ -37,6 +37,9 @@ from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import DEFAULT_FORCES, STREET, warehouse_inputs
 from blotter.sources.store import TableStore, Transaction
 
+# Rises when a step needs more from the files of earlier ones, so that a load stopped before that starts afresh.
+_DRAFT_LAYOUT = 2
+
 
 class LoadStopped(Exception):
     """The load stopped where it was asked to. Running it again finishes it."""
@@ -79,10 +82,12 @@ def _dictionary_steps(transaction: Transaction, source: DerivedWarehouse) -> lis
 def _incident_steps(transaction: Transaction, source: DerivedWarehouse) -> list[_Step]:
     loaded = StoredWarehouse(transaction.read, source.feeds, source.calendar)
     encoded = encode_labels(itemise(_timeline(transaction)), loaded.dictionaries)
-    return [
-        _Step([DIM_CRIME], partial(write_dim_crime, transaction, encoded)),
-        _Step(list(FACT_TABLES), partial(write_facts, transaction, encoded, loaded)),
-    ]
+    return [_Step([DIM_CRIME], partial(write_dim_crime, transaction, encoded))]
+
+
+def _fact_steps(transaction: Transaction, source: DerivedWarehouse) -> list[_Step]:
+    loaded = StoredWarehouse(transaction.read, source.feeds, source.calendar)
+    return [_Step(list(FACT_TABLES), partial(write_facts, transaction, loaded))]
 
 
 def load_warehouse(
@@ -100,14 +105,16 @@ def load_warehouse(
     inputs = warehouse_inputs(feeds.forces)
     checks = [partial(feeds.check_schemas, inputs), partial(feeds.fingerprint, inputs)]
     _, fingerprint = run_together(store.spark, checks)
-    with store.transaction(f"{__version__} {source.calendar} {fingerprint} {screen_files}") as transaction:
+    resume_key = f"{__version__} {_DRAFT_LAYOUT} {source.calendar} {fingerprint} {screen_files}"
+    with store.transaction(resume_key) as transaction:
 
         def finish(step: _Step) -> None:
             if not all(transaction.has_saved(name) for name in step.tables):
                 step.write()
                 transaction.save_progress(step.tables)
 
-        for plan_steps in (partial(_cleaning_steps, screen_files=screen_files), _dictionary_steps, _incident_steps):
+        cleaning_steps = partial(_cleaning_steps, screen_files=screen_files)
+        for plan_steps in (cleaning_steps, _dictionary_steps, _incident_steps, _fact_steps):
             steps = plan_steps(transaction, source)
             stop = next((number + 1 for number, step in enumerate(steps) if stop_after in step.tables), None)
             run_together(store.spark, [partial(finish, step) for step in steps[:stop]])

@@ -13,6 +13,7 @@ from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
 from blotter.operators.dictionaries import LABEL_KINDS, encode_labels
 from blotter.operators.facts import FACT_COLUMNS, with_population, with_weather
 from blotter.operators.incidents import itemise
+from blotter.operators.joins import fits_broadcast
 from blotter.plans.warehouse.labels import merge_labels
 from blotter.plans.warehouse.model import DerivedWarehouse, Warehouse, store_for_single_table, warn_outside_calendar
 from blotter.plans.warehouse.tables import (
@@ -28,6 +29,7 @@ from blotter.plans.warehouse.tables import (
     by_month,
     check_additions,
     check_tables,
+    declared_schema,
 )
 from blotter.session import run_together
 from blotter.sources.feeds import Feeds
@@ -46,11 +48,17 @@ FACT_TABLES = {
     WAITING_INCIDENTS: HELD_FACT_COLUMNS,
 }
 
+# All that a fact needs to know of its incident.
+_FACT_INPUTS = (*DIM_CRIME_COLUMNS, "lsoa_code", "outcome_date")
+
 
 def write_dim_crime(transaction: Transaction, encoded: DataFrame, append: bool = False) -> DataFrame:
-    """Write the incident dimension of an encoded timeline, and return the written rows."""
-    rows = by_month(encoded.selectExpr(*DIM_CRIME_COLUMNS))
-    return transaction.append(DIM_CRIME, rows) if append else transaction.replace(DIM_CRIME, rows, [MONTH])
+    """Write the incident dimension of an encoded timeline, and return the written rows.
+
+    Beyond the table's columns, the files hold those that ``write_facts`` needs.
+    """
+    rows, columns = by_month(encoded.selectExpr(*_FACT_INPUTS)), {DIM_CRIME: DIM_CRIME_COLUMNS}
+    return transaction.split(rows, F.lit(DIM_CRIME), columns, [MONTH], columns if append else ())[DIM_CRIME]
 
 
 def sort_candidates(candidates: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -73,17 +81,31 @@ def facts_by_table(encoded: DataFrame, warehouse: Warehouse) -> dict[str, DataFr
 
 
 def write_candidates(
-    transaction: Transaction, candidates: DataFrame, warehouse: Warehouse, append: Collection[str] = ()
+    transaction: Transaction,
+    candidates: DataFrame,
+    warehouse: Warehouse,
+    append: Collection[str] = (),
+    stored_by_month: bool = False,
 ) -> dict[str, DataFrame]:
-    """Write would-be facts to the ``FACT_TABLES`` in one pass, and return the rows written to each."""
-    rows = by_month(sort_candidates(candidates, warehouse))
+    """Write would-be facts to the ``FACT_TABLES`` in one pass, and return the rows written to each.
+
+    Rows that are read from tables ``stored_by_month`` are not gathered again, unless a large lookup scatters them.
+    """
+    rows = sort_candidates(candidates, warehouse)
+    if not (stored_by_month and all(map(fits_broadcast, (warehouse.areas, warehouse.population, warehouse.weather)))):
+        rows = by_month(rows)
     return transaction.split(rows, F.col("table"), FACT_TABLES, [MONTH], append)
 
 
-def write_facts(transaction: Transaction, encoded: DataFrame, warehouse: Warehouse, append: bool = False) -> DataFrame:
-    """Write the facts of an encoded timeline and the incidents held back, and return the written facts."""
-    candidates = warehouse.candidates_among(encoded)
-    return write_candidates(transaction, candidates, warehouse, FACT_TABLES if append else ())[FACT_CRIME]
+def write_facts(transaction: Transaction, warehouse: Warehouse, append: bool = False) -> DataFrame:
+    """Sort the incidents that ``write_dim_crime`` has just written into facts and those held back; return the facts.
+
+    They are read back from its files, so that the two tables share one shuffle.
+    """
+    incidents = transaction.read_unpublished(DIM_CRIME, declared_schema(_FACT_INPUTS))
+    candidates = warehouse.candidates_among(incidents.withColumn("crime_type", F.col("crime_type_id")))
+    written = write_candidates(transaction, candidates, warehouse, FACT_TABLES if append else (), stored_by_month=True)
+    return written[FACT_CRIME]
 
 
 def note_waiting(transaction: Transaction, calendar: Calendar) -> None:

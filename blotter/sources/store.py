@@ -235,6 +235,13 @@ class Transaction:
         """A table as it will be once this transaction is published."""
         return self.store.scan(self.files(name))
 
+    def read_unpublished(self, name: str, schema: StructType) -> DataFrame:
+        """The rows in a table's new folders. The schema may name columns that ``split`` wrote beside the table's."""
+        files = self.files(name)
+        published = self._base.tables[name].folders if name in self._base.tables else ()
+        folders = [folder for folder in files.folders if folder not in published]
+        return self.store.scan(replace(files, folders=folders, schema=schema.jsonValue()))
+
     def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Declare an empty table. Rows appended later are conformed to its schema."""
         self._written[name] = TableFiles((), schema.jsonValue(), partition_by=partition_by)

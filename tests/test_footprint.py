@@ -3,11 +3,14 @@
 import pytest
 
 from blotter.operators import joins
+from blotter.operators.dictionaries import encode_labels
 from blotter.operators.ids import pack_ids, unpack_ids
 from blotter.operators.incidents import CASE_KEY, case_files, case_files_of
 from blotter.operators.joins import join_sparse
 from blotter.plans.warehouse.force_load import REJECTED_INCIDENTS, _stage_cases, loaded_incidents
+from blotter.plans.warehouse.incidents import write_dim_crime, write_facts
 from blotter.plans.warehouse.journal import with_strikes
+from blotter.plans.warehouse.model import open_warehouse
 from blotter.plans.warehouse.tables import DIM_CRIME, FACT_CRIME, ConstraintError, by_month, check_tables
 from blotter.plans.warehouse.verification import compare_rows
 from blotter.sources.feeds import Feeds
@@ -164,3 +167,12 @@ def test_the_cases_of_a_further_force_are_shuffled_once(large, town, monkeypatch
         moved = shuffled_bytes(large, lambda: _stage_cases(transaction, Feeds(large, folder, ["metro"]), "second"))
     assert moved < 2 * ID_BYTES
     assert [store.read(name).count() for name in ("first", "second", REJECTED_INCIDENTS)] == [5, ROWS - 5, 5]
+
+
+def test_facts_follow_the_written_dimension_without_a_shuffle(large, messy_warehouse):
+    warehouse, store = open_warehouse(large, messy_warehouse), TableStore(large)
+    with store.transaction() as transaction:
+        write_dim_crime(transaction, encode_labels(warehouse.itemised_timeline(), warehouse.dictionaries))
+        assert shuffled_bytes(large, lambda: write_facts(transaction, warehouse)) == 0
+    for name in store.latest().tables:
+        assert_rows(store.read(name), warehouse.read(name))
