@@ -45,8 +45,8 @@ def _extend_dimension(transaction: Transaction, source: DerivedWarehouse, name:
 def _release_held(transaction: Transaction, warehouse: StoredWarehouse) -> DataFrame:
     """Sort the held incidents afresh, add those that are facts now to the fact table, and return them."""
     held = union_all(map(transaction.read, (WAITING_INCIDENTS, QUARANTINED_FACTS))).drop("reason")
-    written = write_candidates(transaction, with_borough(held, warehouse.boroughs), warehouse, append=[FACT_CRIME])
-    return written[FACT_CRIME]
+    candidates = with_borough(held, warehouse.boroughs)
+    return write_candidates(transaction, candidates, warehouse, append=[FACT_CRIME], stored_by_month=True)[FACT_CRIME]
 
 
 def holdings(store: TableStore, released: DataFrame) -> DataFrame:

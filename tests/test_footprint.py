@@ -1,5 +1,7 @@
 """How many bytes the steps of a load shuffle and store. All ids and incidents are made up for the tests."""
 
+import shutil
+
 import pytest
 
 from blotter.operators import joins
@@ -7,6 +9,7 @@ from blotter.operators.dictionaries import encode_labels
 from blotter.operators.ids import pack_ids, unpack_ids
 from blotter.operators.incidents import CASE_KEY, case_files, case_files_of
 from blotter.operators.joins import join_sparse
+from blotter.plans.warehouse.advance import _release_held
 from blotter.plans.warehouse.force_load import REJECTED_INCIDENTS, _stage_cases, loaded_incidents
 from blotter.plans.warehouse.incidents import write_dim_crime, write_facts
 from blotter.plans.warehouse.journal import with_strikes
@@ -18,7 +21,7 @@ from blotter.sources.filesystem import Location
 from blotter.sources.scratch import snapshot
 from blotter.sources.store import TableFiles, TableStore
 from tests.made_up import report
-from tests.support import assert_rows, shuffled_bytes
+from tests.support import assert_rows, assert_same_warehouse, shuffled_bytes
 
 ROWS = 20_000
 
@@ -176,3 +179,10 @@ def test_facts_follow_the_written_dimension_without_a_shuffle(large, messy_wareh
         assert shuffled_bytes(large, lambda: write_facts(transaction, warehouse)) == 0
     for name in store.latest().tables:
         assert_rows(store.read(name), warehouse.read(name))
+
+
+def test_held_incidents_are_sorted_afresh_without_a_shuffle(large, messy_warehouse, tmp_path):
+    store = TableStore(large, shutil.copytree(messy_warehouse, tmp_path / "warehouse"))
+    with store.transaction() as transaction:
+        assert shuffled_bytes(large, lambda: _release_held(transaction, open_warehouse(large, store.folder))) == 0
+    assert_same_warehouse(store, TableStore(large, messy_warehouse))
