@@ -9,6 +9,7 @@ from blotter.operators.dictionaries import encode_labels
 from blotter.operators.ids import pack_ids, unpack_ids
 from blotter.operators.incidents import CASE_KEY, case_files, case_files_of
 from blotter.operators.joins import join_sparse
+from blotter.plans.incremental.timeline import CURRENT_TIMELINE, merge_timeline
 from blotter.plans.warehouse.advance import _release_held
 from blotter.plans.warehouse.force_load import REJECTED_INCIDENTS, _stage_cases, loaded_incidents
 from blotter.plans.warehouse.incidents import write_dim_crime, write_facts
@@ -186,3 +187,11 @@ def test_held_incidents_are_sorted_afresh_without_a_shuffle(large, messy_warehou
     with store.transaction() as transaction:
         assert shuffled_bytes(large, lambda: _release_held(transaction, open_warehouse(large, store.folder))) == 0
     assert_same_warehouse(store, TableStore(large, messy_warehouse))
+
+
+def test_a_merged_timeline_and_its_cases_take_less_than_their_ids_as_text(spark):
+    store = TableStore(spark)
+    with store.transaction() as transaction:
+        merge_timeline(transaction, delivered(spark))
+    assert all(stored_bytes(store.read(name)) < ID_BYTES * 0.8 for name in store.latest().tables)
+    assert_rows(store.read(CURRENT_TIMELINE).select("crime_id", "source_id"), incidents(spark).drop("crime_date"))
