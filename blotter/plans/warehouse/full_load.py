@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from blotter import __version__
 from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
 from blotter.operators.dictionaries import encode_labels
+from blotter.operators.ids import pack_ids
 from blotter.operators.incidents import CASE_KEY, case_files, itemise, located_incidents, with_own_outcome
 from blotter.operators.reshape import union_all, with_groups
 from blotter.plans.incremental.receipts import accept_folder, issue_receipts, screen_folder
@@ -156,6 +157,25 @@ def build_warehouse(
     )
 
 
+def reconcile_facts(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per force and month, the facts, their distinct and generated ids, and those found in an incident dimension."""
+    known = pack_ids(dimension.selectExpr("crime_id", "true AS is_known"))
+    return (
+        pack_ids(facts.selectExpr("crime_id", "force_name", "crime_date", "source_id IS NULL AS is_generated"))
+        .join(known, "crime_id", "left")
+        # The join leaves the rows of an id together, so they are counted there without a second shuffle of the ids.
+        .groupBy("crime_id", "force_name", "crime_date")
+        .agg(F.count("*").alias("own"), F.count_if("is_generated").alias("made"), F.count("is_known").alias("found"))
+        .groupBy("force_name", "crime_date")
+        .agg(
+            F.sum("own").alias("fact_rows"),
+            F.count("crime_id").alias("distinct_ids"),
+            F.sum("made").alias("generated_ids"),
+            F.sum("found").alias("matched_rows"),
+        )
+    )
+
+
 def resume_warehouse_load(
     spark: SparkSession,
     folder: str,
@@ -172,16 +192,6 @@ def resume_warehouse_load(
     store, calendar = TableStore(spark, output_dir), Calendar(start, as_of)
     with suppress(LoadStopped):
         load_warehouse(DerivedWarehouse(Feeds(spark, folder, forces), calendar), store, stop_after=DIM_CRIME)
-    known = store.scan(store.latest().draft[DIM_CRIME]).selectExpr("crime_id", "true AS is_known")
+    first_dimension = store.scan(store.latest().draft[DIM_CRIME])
     load_warehouse(DerivedWarehouse(Feeds(spark, folder, forces), calendar), TableStore(spark, store.folder))
-    return (
-        store.read(FACT_CRIME)
-        .join(known, "crime_id", "left")
-        .groupBy("force_name", "crime_date")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.count_distinct("crime_id").alias("distinct_ids"),
-            F.count_if(F.isnull("source_id")).alias("generated_ids"),
-            F.count("is_known").alias("matched_rows"),
-        )
-    )
+    return reconcile_facts(store.read(FACT_CRIME), first_dimension)

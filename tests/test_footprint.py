@@ -12,6 +12,7 @@ from blotter.operators.joins import join_sparse
 from blotter.plans.incremental.timeline import CURRENT_TIMELINE, merge_timeline
 from blotter.plans.warehouse.advance import _release_held
 from blotter.plans.warehouse.force_load import REJECTED_INCIDENTS, _stage_cases, loaded_incidents
+from blotter.plans.warehouse.full_load import reconcile_facts
 from blotter.plans.warehouse.incidents import write_dim_crime, write_facts
 from blotter.plans.warehouse.journal import with_strikes
 from blotter.plans.warehouse.model import open_warehouse
@@ -195,3 +196,11 @@ def test_a_merged_timeline_and_its_cases_take_less_than_their_ids_as_text(spark)
         merge_timeline(transaction, delivered(spark))
     assert all(stored_bytes(store.read(name)) < ID_BYTES * 0.8 for name in store.latest().tables)
     assert_rows(store.read(CURRENT_TIMELINE).select("crime_id", "source_id"), incidents(spark).drop("crime_date"))
+
+
+def test_facts_are_reconciled_in_one_shuffle_of_packed_ids(large):
+    rows = incidents(large).selectExpr("crime_id", "source_id", "'city' AS force_name", "201601 AS crime_date")
+    strays = large.range(2).selectExpr("'asb-1'", "string(NULL)", "'city'", "201601")
+    counts = reconcile_facts(rows.union(strays), rows)
+    assert shuffled_bytes(large, counts.collect) < 2 * ID_BYTES * 0.8
+    assert_rows(counts, [("city", 201601, ROWS + 2, ROWS + 1, 2, ROWS)])
