@@ -3,7 +3,7 @@
 Any text comes back from them as it was. Frames without the columns pass through unchanged.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -48,13 +48,17 @@ def pack_ids(rows: DataFrame) -> DataFrame:
     return fold_source_id(rows).withColumn(ID, F.when(F.lower(F.hex(digits)) == text, as_digits).otherwise(as_text))
 
 
+def unpacked_id() -> Column:
+    """The text of a ``crime_id`` that ``pack_ids`` has packed."""
+    form, content = F.substring(ID, 1, 1), F.substr(ID, F.lit(2))
+    return F.when(form == F.lit(_HEX), F.lower(F.hex(content))).otherwise(content.cast("string"))
+
+
 def unpack_ids(rows: DataFrame) -> DataFrame:
     """Undo ``pack_ids``."""
     if (ID, "binary") not in rows.dtypes:
         return rows
-    form, content = F.substring(ID, 1, 1), F.substr(ID, F.lit(2))
-    text = F.when(form == F.lit(_HEX), F.lower(F.hex(content))).otherwise(content.cast("string"))
-    return unfold_source_id(rows.withColumn(ID, text))
+    return unfold_source_id(rows.withColumn(ID, unpacked_id()))
 
 
 def rebalance(rows: DataFrame, *columns: str) -> DataFrame:

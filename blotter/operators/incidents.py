@@ -13,11 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.columns import ColumnOrName
 from blotter.functions.keys import content_digest
+from blotter.functions.measures import total
 from blotter.functions.months import month_gap, parse_month
 from blotter.functions.text import fold
+from blotter.operators.ids import pack_ids, unpacked_id
 from blotter.operators.joins import join_lookup, sieve
 from blotter.operators.outcomes import OUTCOME_KEY, ranked_outcome, unrank_outcome
+from blotter.sources.buckets import Batch, tasks_needed
 from blotter.sources.schemas import STREET
 
 # The only crime type, folded, that forces report without an id.
@@ -48,6 +52,15 @@ _DIGEST_LENGTH = 40
 # Copies of one report are numbered in blocks of this size, which are spread over the cluster.
 COPIES_PER_BLOCK = 50_000
 
+# A case with about this many rows would burden the one task that its id leads to.
+CROWDED_ROWS = 20_000
+
+# The share of a delivery from which its size and its crowded cases are estimated. No result depends on it.
+_PROBED_SHARE = 0.001
+
+# All that a case file needs to know of a delivered row. Values that repeat come first, where they compress as one.
+_STATEMENT = ("is_report", "date_key", "force_name", "outcome", "crime_type", "lsoa_code", "crime_id")
+
 
 def is_antisocial() -> Column:
     """Whether a row's ``crime_type`` is anti-social behaviour. Never null."""
@@ -64,10 +77,10 @@ def is_located() -> Column:
     return F.isnotnull("lsoa_code")
 
 
-def case_id(date_key: Column) -> Column:
+def case_id(date_key: Column, own_id: ColumnOrName = "crime_id") -> Column:
     """The id of the case that a delivered row with this month belongs to: its own, or else a digest of its report."""
     digest = content_digest("force_name", date_key, "lsoa_code", "crime_type", "outcome")
-    return F.coalesce("crime_id", F.concat(F.lit(_GENERATED_PREFIX), F.substring(digest, 1, _DIGEST_LENGTH)))
+    return F.coalesce(own_id, F.concat(F.lit(_GENERATED_PREFIX), F.substring(digest, 1, _DIGEST_LENGTH)))
 
 
 def _ranked_report() -> Column:
@@ -87,6 +100,33 @@ def _ranked_report() -> Column:
     )
 
 
+def _statements(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """What the delivered rows that belong to a case say of it. Each stands for some ``copies``, here for one."""
+    parsed = {"copies": F.lit(1), "is_report": F.col("feed") == STREET, "date_key": parse_month("month_text")}
+    return rows.where(is_identifiable()).withColumns(parsed).select(*dict.fromkeys(["copies", *_STATEMENT, *per]))
+
+
+def _case_key(own_id: ColumnOrName = "crime_id") -> dict[str, Column]:
+    """The ``CASE_KEY`` of a statement."""
+    return {"crime_id": case_id(F.col("date_key"), own_id), "generated": F.col("is_report") & F.isnull("crime_id")}
+
+
+def _ranks() -> tuple[Column, Column]:
+    """A statement as a ranked report and as a ranked outcome. The one that it is not is null."""
+    is_report = F.col("is_report")
+    return F.when(is_report, _ranked_report()), F.when(~is_report, ranked_outcome("date_key", "outcome"))
+
+
+def _file_statements(keyed: DataFrame, outcome_forces: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """The wide ranks are built inside the aggregation, so that the sort before it holds only the statements."""
+    report, outcome = _ranks()
+    contents = [F.min(report).alias("report"), total("copies", F.col("is_report")).alias("report_rows")]
+    if outcome_forces:
+        finals = [F.min(F.when(F.col("force_name") == force, outcome)) for force in outcome_forces]
+        contents.append(F.map_from_arrays(F.lit(list(outcome_forces)), F.array(*finals)).alias("outcomes"))
+    return keyed.groupBy(*CASE_KEY, *per).agg(*contents)
+
+
 def case_files(rows: DataFrame, outcome_forces: Sequence[str] = (), per: Sequence[str] = ()) -> DataFrame:
     """Everything that delivered rows say about each incident id, in one row, or in one ``per`` further columns.
 
@@ -98,24 +138,46 @@ def case_files(rows: DataFrame, outcome_forces: Sequence[str] = (), per: Sequenc
     Outcomes are kept per force because an id may occur in several, and only the force of the
     surviving report counts. A case whose report has not arrived has a null ``report``.
     """
-    is_report = F.col("feed") == STREET
-    prepared = {
-        "generated": is_report & F.isnull("crime_id"),
-        "crime_id": case_id(F.col("date_key")),
-        "report": F.when(is_report, _ranked_report()),
-    }
-    contents = [F.min("report").alias("report"), F.count("report").alias("report_rows")]
-    if outcome_forces:
-        prepared["ranked"] = F.when(~is_report, ranked_outcome("date_key", "outcome"))
-        finals = [F.min(F.when(F.col("force_name") == force, F.col("ranked"))) for force in outcome_forces]
-        contents.append(F.map_from_arrays(F.lit(list(outcome_forces)), F.array(*finals)).alias("outcomes"))
-    return (
-        rows.where(is_identifiable())
-        .withColumn("date_key", parse_month("month_text"))
-        .withColumns(prepared)
-        .groupBy(*CASE_KEY, *per)
-        .agg(*contents)
+    return _file_statements(_statements(rows, per).withColumns(_case_key()), outcome_forces, per)
+
+
+def _case_hash() -> Column:
+    return F.xxhash64(case_id(F.col("date_key")))
+
+
+def _probe(rows: DataFrame) -> tuple[float, list[int]]:
+    """About how many statements a delivery makes, and the ``_case_hash`` of its crowded cases."""
+    cases = _statements(rows.sample(fraction=_PROBED_SHARE, seed=0)).groupBy(_case_hash().alias("hash")).count()
+    crowded = F.when(F.col("count") >= CROWDED_ROWS * _PROBED_SHARE, F.col("hash"))
+    probed, hashes = cases.agg(total("count"), F.collect_list(crowded)).first()
+    return probed / _PROBED_SHARE, hashes
+
+
+def _thin_out(statements: DataFrame, is_crowded: Column) -> DataFrame:
+    """Of each crowded case, keep only the best statement of each feed, which then stands for all of them."""
+    key = [value.alias(f"case_{name}") for name, value in _case_key().items()]
+    best = (
+        statements.where(is_crowded)
+        .groupBy(*key, "is_report", "force_name")
+        .agg(F.sum("copies").alias("copies"), F.min_by(F.struct(*_STATEMENT), F.struct(*_ranks())).alias("best"))
     )
+    return statements.where(~is_crowded).unionByName(best.select("copies", "best.*"))
+
+
+def case_batch(rows: DataFrame, outcome_forces: Sequence[str] = ()) -> Batch:
+    """The ``case_files`` of a delivery, worked out in the buckets of the table that is to store them.
+
+    Rows go to their bucket unsorted and with packed ids, and the buckets grow in number with the rows, so that no sort
+    outgrows its task. Only crowded cases are combined before the shuffle. The rows are read more than once.
+    """
+    statements, (row_count, crowded) = _statements(rows), _probe(rows)
+    packed = pack_ids(_thin_out(statements, _case_hash().isin(crowded)) if crowded else statements)
+    key = _case_key(unpacked_id())
+
+    def deal(count: int) -> DataFrame:
+        return _file_statements(packed.repartition(count, *key.values()).withColumns(key), outcome_forces)
+
+    return Batch(deal, tasks_needed(rows.sparkSession, row_count))
 
 
 def case_files_of(

@@ -1,5 +1,6 @@
 """Loading the warehouse one police force at a time, without touching what earlier forces put there."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -12,6 +13,7 @@ from blotter.operators.ids import pack_ids, unpack_ids
 from blotter.operators.incidents import (
     CASE_KEY,
     INCIDENT_COLUMNS,
+    case_batch,
     case_files,
     case_files_of,
     is_located,
@@ -42,6 +44,7 @@ from blotter.plans.warehouse.tables import (
     declared_schema,
 )
 from blotter.session import run_together
+from blotter.sources.buckets import tasks_needed
 from blotter.sources.feeds import Feeds
 from blotter.sources.schemas import feed_tables, warehouse_inputs
 from blotter.sources.store import TableStore, Transaction
@@ -61,11 +64,12 @@ def _stage_cases(transaction: Transaction, feeds: Feeds, name: str) -> DataFrame
     An id is taken even if the earlier force's report had no area. The stored ids are bucketed, so
     only the new force's are shuffled to meet them, and that same shuffle deals them into their buckets.
     """
-    cases = case_files(feeds.rows(), feeds.forces)
-    stored = transaction.read(CASE_FILES) if CASE_FILES in transaction else cases.limit(0)
+    cases = case_batch(feeds.rows(), feeds.forces)
+    stored = transaction.read(CASE_FILES) if CASE_FILES in transaction else case_files(feeds.street()).limit(0)
     taken = stored.where("report_rows > 0").select(*CASE_KEY)
     rejected = case_files_of(taken, feeds.street()).withColumn("is_taken", F.lit(True))
-    added = transaction.accumulate(CASE_FILES, cases.join(taken.hint("merge"), list(CASE_KEY), "left_anti"), CASE_KEY)
+    free = replace(cases, deal=lambda count: cases.deal(count).join(taken.hint("merge"), list(CASE_KEY), "left_anti"))
+    added = transaction.accumulate(CASE_FILES, free, CASE_KEY)
     incidents = itemise(surviving_reports(union_all([added, rejected]))).selectExpr(*INCIDENT_COLUMNS, "is_taken")
     table = F.when(F.col("is_taken"), REJECTED_INCIDENTS).when(is_located(), name).otherwise(UNLOCATED_INCIDENTS)
     columns = dict.fromkeys((name, UNLOCATED_INCIDENTS, REJECTED_INCIDENTS), INCIDENT_COLUMNS)
@@ -115,7 +119,11 @@ def append_force(store: TableStore, folder: str, force: str, calendar: Calendar
 def loaded_incidents(store: TableStore) -> DataFrame:
     """Every row of the stored incident dimension beside its stored fact, if it has one."""
     facts = store.read(FACT_CRIME).selectExpr("crime_id", "crime_date", "lsoa_code", "weather_id", "pop_id")
-    return unpack_ids(pack_ids(store.read(DIM_CRIME).drop(MONTH)).join(pack_ids(facts), "crime_id", "left"))
+    incidents, facts = pack_ids(store.read(DIM_CRIME).drop(MONTH)), pack_ids(facts)
+    tasks = tasks_needed(store.spark, incidents.count())
+    if tasks > int(store.spark.conf.get("spark.sql.shuffle.partitions")):
+        incidents, facts = (side.repartition(tasks, "crime_id") for side in (incidents, facts))
+    return unpack_ids(incidents.join(facts, "crime_id", "left"))
 
 
 def load_first_force(

@@ -13,7 +13,7 @@ from blotter import __version__
 from blotter.operators.calendar import DEFAULT_AS_OF, DEFAULT_START, Calendar
 from blotter.operators.dictionaries import encode_labels
 from blotter.operators.ids import pack_ids
-from blotter.operators.incidents import CASE_KEY, case_files, itemise, located_incidents, with_own_outcome
+from blotter.operators.incidents import CASE_KEY, case_batch, itemise, located_incidents, with_own_outcome
 from blotter.operators.reshape import union_all, with_groups
 from blotter.plans.incremental.receipts import accept_folder, issue_receipts, screen_folder
 from blotter.plans.warehouse.dimensions import LOOKUP_TABLES, write_calendar, write_dimension
@@ -56,14 +56,17 @@ class _Step:
 
 def _cleaning_steps(transaction: Transaction, source: DerivedWarehouse, screen_files: bool) -> list[_Step]:
     screened, rows = screen_folder(source.feeds) if screen_files else (None, source.feeds.rows())
-    cases, street = case_files(rows, source.feeds.forces), rows.where(F.col("feed") == STREET)
+    street = rows.where(F.col("feed") == STREET)
+
+    def write_cases() -> None:
+        transaction.accumulate(CASE_FILES, case_batch(rows, source.feeds.forces), CASE_KEY, afresh=True)
 
     def write_receipts() -> None:
         parts = screened if screen_files else accept_folder(source.feeds)
         transaction.replace(RECEIPTS, issue_receipts(parts, transaction.store.next_batch(RECEIPTS)))
 
     return [
-        _Step([CASE_FILES], partial(transaction.accumulate, CASE_FILES, cases, CASE_KEY, afresh=True)),
+        _Step([CASE_FILES], write_cases),
         _Step([DIM_DATE, STREET_MONTHS], partial(write_calendar, transaction, source.calendar, street, afresh=True)),
         _Step([RECEIPTS], write_receipts),
         _Step(JOURNAL_TABLES, partial(write_journal, transaction, rows, afresh=True)),

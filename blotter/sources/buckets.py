@@ -2,10 +2,10 @@
 
 import hashlib
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,11 +17,34 @@ _BATCH = "batch_no"
 # A table that is written anew gets a bucket for every so many of its bytes.
 BUCKET_BYTES = 64 * 2**20
 
+# So many rows of a feed or an incident table are sorted in about 150 MB.
+ROWS_PER_TASK = 500_000
+
+
+def _most_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+
+
+def tasks_needed(spark: SparkSession, row_count: float) -> int:
+    """Among how many tasks or buckets some rows must be shared for each to sort its part in memory."""
+    return min(math.ceil(row_count / ROWS_PER_TASK), _most_buckets(spark))
+
 
 def buckets_needed(folder: Location) -> int:
     """How many buckets the rows in a folder fill, up to the most that Spark allows."""
-    most = int(folder.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    return min(math.ceil(folder.total_bytes() / BUCKET_BYTES), most) if folder.exists() else 0
+    return min(math.ceil(folder.total_bytes() / BUCKET_BYTES), _most_buckets(folder.spark)) if folder.exists() else 0
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Rows for a bucketed table, and the buckets that they need. ``deal`` works them out for a number of buckets."""
+
+    deal: Callable[[int], DataFrame]
+    buckets_needed: int = 0
+
+    @classmethod
+    def of(cls, rows: "DataFrame | Batch") -> "Batch":
+        return rows if isinstance(rows, Batch) else cls(lambda count: rows)
 
 
 @dataclass(frozen=True)

@@ -32,7 +32,7 @@ from blotter.operators.ids import (
 )
 from blotter.operators.joins import join_sparse
 from blotter.operators.reshape import no_rows, union_all
-from blotter.sources.buckets import Buckets, buckets_needed
+from blotter.sources.buckets import Batch, Buckets, buckets_needed
 from blotter.sources.filesystem import Location, name_own_folder, remove_own_folders
 from blotter.sources.flat_files import EXPORT_READ_OPTIONS, EXPORT_WRITE_OPTIONS
 from blotter.sources.scratch import fresh_folder
@@ -294,21 +294,24 @@ class Transaction:
             written[name] = self._add(name, filled.get(name, []))
         return written
 
-    def accumulate(self, name: str, frame: DataFrame, key: Sequence[str], afresh: bool = False) -> DataFrame:
+    def accumulate(self, name: str, frame: DataFrame | Batch, key: Sequence[str], afresh: bool = False) -> DataFrame:
         """Add a batch to a table that is bucketed by ``key``, or with ``afresh`` start it anew. Returns the batch.
 
         The stored batch can be joined on that key to the table's earlier rows without shuffling either.
         A table keeps the number of buckets that it starts with: the session's shuffle partitions, or as many as the
-        table that it replaces had come to need.
+        batch needs or the table that it replaces had come to need.
         """
+        batch = Batch.of(frame)
         if afresh or name not in self:
-            count = max(int(self.store.spark.conf.get("spark.sql.shuffle.partitions")), self.buckets_needed(name))
-            buckets = Buckets(list(key), count)
-            files = TableFiles([self.store.new_folder(name)], frame.schema.jsonValue(), buckets=buckets)
+            least = int(self.store.spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = Buckets(list(key), max(least, batch.buckets_needed, self.buckets_needed(name)))
+            rows = batch.deal(buckets.count)
+            files = TableFiles([self.store.new_folder(name)], rows.schema.jsonValue(), buckets=buckets)
         else:
             files = self.files(name)
+            rows = batch.deal(files.buckets.count)
         folder, schema = self.store.locate(*files.folders), StructType.fromJson(files.schema)
-        buckets = files.buckets.add(folder, schema, frame)
+        buckets = files.buckets.add(folder, schema, rows)
         self._written[name] = replace(files, buckets=buckets)
         return buckets.read(folder, schema, first_batch=buckets.batches - 1)
 

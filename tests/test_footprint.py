@@ -4,20 +4,22 @@ import shutil
 
 import pytest
 
+from blotter.operators import incidents as incident_operators
 from blotter.operators import joins
 from blotter.operators.dictionaries import encode_labels
 from blotter.operators.ids import pack_ids, unpack_ids
-from blotter.operators.incidents import CASE_KEY, case_files, case_files_of
+from blotter.operators.incidents import CASE_KEY, case_batch, case_files, case_files_of
 from blotter.operators.joins import join_sparse
 from blotter.plans.incremental.timeline import CURRENT_TIMELINE, merge_timeline
 from blotter.plans.warehouse.advance import _release_held
 from blotter.plans.warehouse.force_load import REJECTED_INCIDENTS, _stage_cases, loaded_incidents
-from blotter.plans.warehouse.full_load import reconcile_facts
+from blotter.plans.warehouse.full_load import LoadStopped, load_warehouse, reconcile_facts
 from blotter.plans.warehouse.incidents import write_dim_crime, write_facts
 from blotter.plans.warehouse.journal import with_strikes
 from blotter.plans.warehouse.model import open_warehouse
-from blotter.plans.warehouse.tables import DIM_CRIME, FACT_CRIME, ConstraintError, by_month, check_tables
+from blotter.plans.warehouse.tables import CASE_FILES, DIM_CRIME, FACT_CRIME, ConstraintError, by_month, check_tables
 from blotter.plans.warehouse.verification import compare_rows
+from blotter.sources import buckets
 from blotter.sources.feeds import Feeds
 from blotter.sources.filesystem import Location
 from blotter.sources.scratch import snapshot
@@ -204,3 +206,43 @@ def test_facts_are_reconciled_in_one_shuffle_of_packed_ids(large):
     counts = reconcile_facts(rows.union(strays), rows)
     assert shuffled_bytes(large, counts.collect) < 2 * ID_BYTES * 0.8
     assert_rows(counts, [("city", 201601, ROWS + 2, ROWS + 1, 2, ROWS)])
+
+
+def test_a_first_load_shuffles_packed_ids_once_into_as_many_buckets_as_its_rows_need(spark, town, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_TASK", 500)
+    source, store = town(metro_street=[report(row.crime_id) for row in incidents(spark).collect()]), TableStore(spark)
+
+    def load_cases():
+        with pytest.raises(LoadStopped):
+            load_warehouse(source, store, stop_after=CASE_FILES)
+
+    assert shuffled_bytes(spark, load_cases) < ID_BYTES * 0.9
+    stored = store.latest().draft[CASE_FILES]
+    assert 20 <= stored.buckets.count <= 80
+    assert_rows(store.scan(stored), case_files(source.feeds.rows(), source.feeds.forces))
+
+
+@pytest.mark.parametrize("crowded_rows", [1, 3, 10**9])
+def test_case_files_are_the_same_whichever_cases_count_as_crowded(spark, messy, monkeypatch, crowded_rows):
+    monkeypatch.setattr(incident_operators, "_PROBED_SHARE", 1.0)
+    monkeypatch.setattr(incident_operators, "CROWDED_ROWS", crowded_rows)
+    feeds = Feeds(spark, messy)
+    odd = odd_ids(spark).select("crime_id").crossJoin(delivered(spark).drop("crime_id").limit(1))
+    rows = feeds.rows().unionByName(odd)
+    assert_rows(case_batch(rows, feeds.forces).deal(3), case_files(rows, feeds.forces))
+
+
+def test_the_differing_rows_of_a_crowded_id_are_combined_before_they_are_shuffled(spark):
+    areas = spark.range(0, 5 * ROWS, numPartitions=2).selectExpr("'a' AS crime_id", "md5(string(id)) AS lsoa_code")
+    rows = snapshot(areas.crossJoin(delivered(spark).drop(*areas.columns).limit(1)))
+    cases = case_batch(rows).deal(3)
+    assert shuffled_bytes(spark, cases.collect) < 10_000
+    assert_rows(cases, case_files(rows))
+
+
+def test_many_incidents_meet_their_facts_in_more_tasks_than_the_session_has_partitions(large, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_TASK", 1000)
+    store, keys = TableStore(large), ("'A1' AS lsoa_code", "1L AS weather_id", "2L AS pop_id")
+    facts = store.publish(FACT_CRIME, store.publish(DIM_CRIME, incidents(large)).selectExpr("*", *keys))
+    assert loaded_incidents(store).rdd.getNumPartitions() == ROWS / 1000
+    assert_rows(loaded_incidents(store), facts)
