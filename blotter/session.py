@@ -1,7 +1,10 @@
-"""Starting a Spark session, and running independent Spark actions side by side."""
+"""Starting a Spark session, sizing its tasks, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -22,6 +25,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Stored incidents take six to eight times their file bytes in a sort.
+SORTED_BYTES_PER_TASK = 32 * 2**20
+
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+
+# For each session inside ``small_splits``, the number of open blocks and the split size that it had been given, if any.
+_narrowed: dict[SparkSession, tuple[int, str | None]] = {}
+_narrowing = Lock()
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit these jobs. Any other session gives the same results."""
@@ -31,6 +43,35 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def _byte_count(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task of the session reads no more of its files than it can sort in memory.
+
+    Blocks may overlap on several threads. The session has its own setting back when the last of them ends.
+    """
+    with _narrowing:
+        blocks, given = _narrowed.get(spark) or (0, spark.conf.get(_SPLIT_SIZE, None))
+        if _byte_count(spark.conf.get(_SPLIT_SIZE)) > SORTED_BYTES_PER_TASK:
+            spark.conf.set(_SPLIT_SIZE, str(SORTED_BYTES_PER_TASK))
+        _narrowed[spark] = blocks + 1, given
+    try:
+        yield
+    finally:
+        with _narrowing:
+            blocks, given = _narrowed.pop(spark)
+            if blocks > 1:
+                _narrowed[spark] = blocks - 1, given
+            elif given is None:
+                spark.conf.unset(_SPLIT_SIZE)
+            else:
+                spark.conf.set(_SPLIT_SIZE, given)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that small jobs do not queue behind a large one.
 

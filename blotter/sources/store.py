@@ -12,7 +12,7 @@ import json
 import logging
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
 from urllib.parse import unquote
@@ -32,6 +32,7 @@ from blotter.operators.ids import (
 )
 from blotter.operators.joins import join_sparse
 from blotter.operators.reshape import no_rows, union_all
+from blotter.session import small_splits
 from blotter.sources.buckets import Batch, Buckets, buckets_needed
 from blotter.sources.filesystem import Location, name_own_folder, remove_own_folders
 from blotter.sources.flat_files import EXPORT_READ_OPTIONS, EXPORT_WRITE_OPTIONS
@@ -406,7 +407,9 @@ class Transaction:
         if file_format == "parquet":
             frame, options = fold_source_id(frame), compression_for(frame.schema) | options
         writer = frame.write.format(file_format).options(**WRITE_OPTIONS[file_format] | options)
-        writer.partitionBy(*partition_by).save(f"{self.store.folder}/{folder}")
+        # Each task of a partitioned write sorts all its rows, even if they were read partition by partition.
+        with small_splits(self.store.spark) if partition_by else nullcontext():
+            writer.partitionBy(*partition_by).save(f"{self.store.folder}/{folder}")
         return folder
 
 

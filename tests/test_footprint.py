@@ -1,9 +1,11 @@
 """How many bytes the steps of a load shuffle and store. All ids and incidents are made up for the tests."""
 
 import shutil
+from contextlib import ExitStack
 
 import pytest
 
+from blotter import session as sessions
 from blotter.operators import incidents as incident_operators
 from blotter.operators import joins
 from blotter.operators.dictionaries import encode_labels
@@ -246,3 +248,28 @@ def test_many_incidents_meet_their_facts_in_more_tasks_than_the_session_has_part
     facts = store.publish(FACT_CRIME, store.publish(DIM_CRIME, incidents(large)).selectExpr("*", *keys))
     assert loaded_incidents(store).rdd.getNumPartitions() == ROWS / 1000
     assert_rows(loaded_incidents(store), facts)
+
+
+def test_a_task_that_rewrites_stored_months_sorts_a_bounded_part_of_them(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "SORTED_BYTES_PER_TASK", 100_000)
+    rows = incidents(spark).coalesce(1)
+    with TableStore(spark).transaction() as transaction:
+        stored = transaction.replace("table", rows, ["crime_date"], options={"parquet.block.size": "50000"})
+        rewritten = transaction.replace("table", stored, ["crime_date"])
+    tasks = rewritten.selectExpr("regexp_extract(input_file_name(), 'part-([0-9]+)') AS task").groupBy("task").count()
+    assert max(count for _, count in tasks.collect()) < ROWS / 5
+    assert_rows(rewritten, rows)
+
+
+@pytest.mark.parametrize("given, within", [(None, "33554432"), ("1GB", "33554432"), ("16m", "16m")])
+def test_a_session_has_its_split_size_back_when_the_last_of_overlapping_writes_ends(spark, given, within):
+    session, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    if given:
+        session.conf.set(setting, given)
+    first = ExitStack()
+    first.enter_context(sessions.small_splits(session))
+    with pytest.raises(RuntimeError), sessions.small_splits(session):
+        first.close()
+        assert session.conf.get(setting) == within
+        raise RuntimeError
+    assert session.conf.get(setting, None) == given
