@@ -9,8 +9,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from blotter.operators.incidents import CASE_KEY, case_files, combine_cases, revise_cases
+from blotter.operators.incidents import CASE_KEY, case_batch, combine_cases, revise_cases
 from blotter.operators.reshape import no_rows
+from blotter.sources.buckets import Batch
 from blotter.sources.filesystem import Location
 from blotter.sources.store import Transaction
 
@@ -25,23 +26,27 @@ HASH_JOIN_LIMIT_BYTES = 64 * 2**20
 
 
 def accumulate(
-    transaction: Transaction, table: str, batch: DataFrame, key: Sequence[str], combine: Combine
+    transaction: Transaction, table: str, batch: DataFrame | Batch, key: Sequence[str], combine: Combine
 ) -> tuple[DataFrame | None, DataFrame]:
     """Add a batch to a bucketed table. Returns the table's earlier rows, if it has any, and the stored batch.
 
     When the table has ``MAX_BATCHES``, ``combine`` first folds them into one, within each bucket. It does so
-    too when the table needs twice its buckets, and gets them. So history is shuffled only once each time it doubles.
+    too when the table or the batch needs twice the buckets, and the table gets them. So history is shuffled only once
+    each time they double.
     """
+    batch = Batch.of(batch)
     if table in transaction:
-        buckets = transaction.files(table).buckets
-        if buckets.batches >= MAX_BATCHES or transaction.buckets_needed(table) >= 2 * buckets.count:
-            transaction.accumulate(table, combine(transaction.read(table)), key, afresh=True)
+        buckets, needed = transaction.files(table).buckets, max(transaction.buckets_needed(table), batch.buckets_needed)
+        is_outgrown = needed >= 2 * buckets.count
+        if is_outgrown or buckets.batches >= MAX_BATCHES:
+            folded = combine(transaction.read(table))
+            transaction.accumulate(table, Batch(lambda count: folded, needed if is_outgrown else 0), key, afresh=True)
     earlier = transaction.read(table) if table in transaction else None
     return earlier, transaction.accumulate(table, batch, key)
 
 
 def add_batch(
-    transaction: Transaction, table: str, batch: DataFrame, key: Sequence[str], combine: Combine
+    transaction: Transaction, table: str, batch: DataFrame | Batch, key: Sequence[str], combine: Combine
 ) -> tuple[DataFrame, DataFrame]:
     """Like ``accumulate``, but of the earlier rows only those are returned that share a key with the batch."""
     earlier, added = accumulate(transaction, table, batch, key, combine)
@@ -56,5 +61,5 @@ def add_batch(
 def merge_cases(transaction: Transaction, table: str, rows: DataFrame, forces: Sequence[str]) -> DataFrame:
     """Merge delivered rows into the case files stored as ``table``; return the touched ones with their ``before``."""
     combine = partial(combine_cases, outcome_forces=forces)
-    earlier, arrived = add_batch(transaction, table, case_files(rows, forces), CASE_KEY, combine)
+    earlier, arrived = add_batch(transaction, table, case_batch(rows, forces), CASE_KEY, combine)
     return revise_cases(combine(earlier), arrived)

@@ -10,7 +10,8 @@ from blotter.operators import incidents as incident_operators
 from blotter.operators import joins
 from blotter.operators.dictionaries import encode_labels
 from blotter.operators.ids import pack_ids, unpack_ids
-from blotter.operators.incidents import CASE_KEY, case_batch, case_files, case_files_of
+from blotter.operators.incidents import CASE_KEY, case_batch, case_files, case_files_of, combine_cases
+from blotter.plans.incremental.cases import merge_cases
 from blotter.operators.joins import join_sparse
 from blotter.plans.incremental.timeline import CURRENT_TIMELINE, merge_timeline
 from blotter.plans.warehouse.advance import _release_held
@@ -273,3 +274,14 @@ def test_a_session_has_its_split_size_back_when_the_last_of_overlapping_writes_e
         assert session.conf.get(setting) == within
         raise RuntimeError
     assert session.conf.get(setting, None) == given
+
+
+def test_a_large_batch_after_a_small_one_is_shuffled_packed_into_the_buckets_that_it_needs(large, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_TASK", 500)
+    rows = delivered(large)
+    early = rows.where("crime_id < '01'")
+    with TableStore(large).transaction() as transaction:
+        merge_cases(transaction, "cases", early, ["city"])
+        assert shuffled_bytes(large, lambda: merge_cases(transaction, "cases", rows, ["city"])) < ID_BYTES * 0.9
+        assert 20 <= transaction.files("cases").buckets.count <= 80
+        assert_rows(combine_cases(transaction.read("cases"), ["city"]), case_files(rows.union(early), ["city"]))
